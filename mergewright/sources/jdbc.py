@@ -1,0 +1,190 @@
+"""Extracting from and loading into SQL databases."""
+
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
+
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructField
+
+from mergewright.errors import MergewrightError, VerificationFailed
+from mergewright.session import map_concurrently
+from mergewright.sources.schemas import TableSpec
+from mergewright.sources.snapshot import Snapshot
+from mergewright.sources.target import Target
+from mergewright.workspace import new_folder
+
+# The SQL state with which the embedded database confirms that it has been dropped.
+_DROPPED = "08006"
+
+_STRICT = {"mode": "FAILFAST"}
+
+
+@dataclass(frozen=True)
+class Database:
+    """How to reach a database. `options` are Spark's JDBC options, such as ``user`` and ``password``."""
+
+    spark: SparkSession
+    url: str = field(repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 4
+    batch_rows: int = 10_000
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The declared columns of a table, divided among the connections by ranges of its serial column.
+
+        Every action reads the database again, so stage the result before using it twice.
+        """
+        ranges = self._even_ranges(spec.name, spec.serial) if spec.serial else None
+        rows = self.spark.read.jdbc(self.url, self._quote(spec.name), predicates=ranges, properties=self._settings())
+
+        def declared(column: StructField) -> Column:
+            value, is_text = F.col(f"`{column.name}`"), isinstance(rows.schema[column.name].dataType, StringType)
+            return F.from_json(value, column.dataType, _STRICT) if is_text and _is_nested(column) else value.cast(column.dataType)
+
+        return rows.select(*(declared(column).alias(column.name) for column in spec.schema))
+
+    def replace_rows(self, table: str, rows: DataFrame) -> None:
+        """Replace a table's content in one transaction, creating the table if need be.
+
+        Tasks commit on their own, and one that is run again after a lost executor inserts twice. So they
+        fill a side table, which takes effect only if it holds the right number of rows. Lists and structs
+        are stored as JSON text, which every database can hold and `read` turns back.
+        """
+        rows = rows.withColumns({column.name: F.to_json(column.name) for column in rows.schema if _is_nested(column)})
+        final, side = self._quote(table), self._quote(f"load_{uuid.uuid4().hex}")
+        settings = self._settings() | {"numPartitions": str(self.connections)}
+        columns = ", ".join(map(self._quote, rows.columns))
+        rows.limit(0).write.jdbc(self.url, side, properties=settings)
+        try:
+            rows.repartition(self.connections).write.jdbc(self.url, side, "append", settings)
+            loaded, expected = self._first_row(f"SELECT COUNT(*) AS loaded FROM {side}")[0], rows.count()
+            if loaded != expected:
+                raise VerificationFailed(f"{table}: {loaded} rows arrived instead of {expected}")
+            rows.limit(0).write.jdbc(self.url, final, "ignore", settings)
+            self.execute(f"DELETE FROM {final}", f"INSERT INTO {final} ({columns}) SELECT {columns} FROM {side}")
+        finally:
+            self.execute(f"DROP TABLE {side}")
+
+    def table_names(self) -> list[str]:
+        """The tables of the connection's default schema."""
+        with self.transaction() as connection:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            names = []
+            while found.next():
+                if found.getString("TABLE_TYPE") in ("TABLE", "PARTITIONED TABLE"):
+                    names.append(found.getString("TABLE_NAME"))
+            return names
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self.transaction() as connection, closing(connection.createStatement()) as runner:
+            for statement in statements:
+                runner.execute(statement)
+
+    @contextmanager
+    def transaction(self) -> Iterator[JavaObject]:
+        """A ``java.sql.Connection`` that commits when the block ends, and rolls back if it raises."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        properties.update(self.options)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _even_ranges(self, table: str, key: str) -> list[str] | None:
+        """Conditions that split a table into about equal parts, however far apart its keys lie."""
+        source, column = self._quote(table), self._quote(key)
+        low, high = self._first_row(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {source}")
+        if low == high or self.connections == 1:
+            return None
+        keys = self.spark.read.jdbc(self.url, source, key, low, high, self.connections, properties=self._settings())
+        shares = [part / self.connections for part in range(1, self.connections)]
+        cuts = sorted({int(cut) for cut in keys.approxQuantile(key, shares, 0.001) if low < cut < high})
+        if not cuts:
+            return None
+        between = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+    def _first_row(self, query: str) -> Sequence:
+        return self.spark.read.jdbc(self.url, f"({query}) answer", properties=self._settings()).collect()[0]
+
+    def _settings(self) -> dict[str, str]:
+        batch = str(self.batch_rows)
+        return {"fetchsize": batch, "batchsize": batch, "preferTimestampNTZ": "true", **self.options}
+
+    def _quote(self, identifier: str) -> str:
+        return '"{}"'.format(identifier.replace('"', '""'))
+
+
+@contextmanager
+def embedded_database(spark: SparkSession, *, from_backup: Path | None = None) -> Iterator[Database]:
+    """A Derby database in the memory of Spark's own process, gone when the block ends.
+
+    It needs no server and opens no port, so only a session in local mode can use it.
+    """
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:db{uuid.uuid4().hex}"
+    Database(spark, f"{url};createFrom={from_backup}" if from_backup else f"{url};create=true").execute()
+    try:
+        yield Database(spark, url)
+    finally:
+        try:
+            Database(spark, f"{url};drop=true").execute()
+        except Py4JJavaError as outcome:
+            if outcome.java_exception.getSQLState() != _DROPPED:
+                raise
+
+
+@contextmanager
+def one_instant(database: Database) -> Iterator[Database]:
+    """A way into `database` through which all connections see the same instant, while writers go on."""
+    if database.url.startswith("jdbc:postgresql:"):
+        # An exported snapshot can be joined for as long as the transaction that exported it stays open.
+        isolate = "SET TRANSACTION ISOLATION LEVEL REPEATABLE READ, READ ONLY"
+        with database.transaction() as connection, closing(connection.createStatement()) as runner:
+            runner.execute(isolate)
+            exported = runner.executeQuery("SELECT pg_export_snapshot()")
+            exported.next()
+            join = f"{isolate}; SET TRANSACTION SNAPSHOT '{exported.getString(1)}'"
+            yield replace(database, options={**database.options, "sessionInitStatement": join})
+    elif database.url.startswith("jdbc:derby:"):
+        # Derby keeps no old row versions, but its online backup holds whole transactions only.
+        backup = Path(urlparse(new_folder(database.spark, "backup")).path)
+        database.execute(f"CALL SYSCS_UTIL.SYSCS_BACKUP_DATABASE('{backup}')")
+        with embedded_database(database.spark, from_backup=next(backup.iterdir())) as copy:
+            yield replace(database, url=copy.url)
+    else:
+        raise MergewrightError("a consistent extract is supported for PostgreSQL and Derby only")
+
+
+def stage_tables(database: Database, specs: Sequence[TableSpec], staging: Target) -> Snapshot:
+    """Extract each table once and publish them together, so that later steps all see the same rows.
+
+    Unless the database is idle, pass it through `one_instant` first.
+    """
+    inventory = frozenset(database.table_names())
+    draft = staging.draft()
+
+    def stage(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, draft.write(spec.name, database.read(spec))
+
+    tables = dict(map_concurrently(database.spark, stage, [spec for spec in specs if spec.name in inventory]))
+    draft.publish()
+    return Snapshot(tables, inventory)
+
+
+def _is_nested(column: StructField) -> bool:
+    return not isinstance(column.dataType, AtomicType)
