@@ -16,12 +16,12 @@ _DATE_TEXT = r'\A"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"\z'
 def parse_strictly(text: Column, data_type: str) -> Column:
     """Parse `text` as `data_type`; null unless all of it is one valid JSON value of that shape.
 
-    Spark's parser stops after the first value and ignores the rest. Here the text is parsed inside
-    an envelope whose last member is reached only if nothing else follows the value.
+    Spark's parser stops after the first value and ignores the rest. Here the text is parsed as the first
+    element of a list, whose closing null comes second only if nothing else follows the value.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"value {data_type}, complete boolean", _STRICT)
-    return F.transform(F.array(parsed), lambda found: F.when(found["complete"], found["value"]))[0]
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
+    # The lambda lets the list be looked at several times although it is parsed once.
+    return F.transform(F.array(parsed), lambda pair: F.when((F.size(pair) == 2) & pair[1].isNull(), pair[0]))[0]
 
 
 def members(text: Column, names: Iterable[str]) -> Column:

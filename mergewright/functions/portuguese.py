@@ -1,4 +1,4 @@
-"""A light Portuguese stemmer, as a few regular expressions over a whole text."""
+"""Portuguese stop words and a light stemmer."""
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
@@ -16,18 +16,14 @@ _ENDINGS = (
 ).split()
 
 
-def stems(text: Column) -> Column:
-    """The stems of the words of `text`, leaving out stop words; case, accents and Unicode form are ignored."""
-    plain = F.translate(F.regexp_replace(F.lower(text), r"\p{M}+", ""), _ACCENTED, _PLAIN)
-    # From here on, every word has a space on either side.
-    spaced = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{Nd}]+", " "), F.lit(" "))
-    spaced = F.regexp_replace(spaced, f" (?:{'|'.join(_stop_words())})(?= )", "")
-    for plural, singular in _PLURALS.items():
-        spaced = F.regexp_replace(spaced, rf"(?<=\S\S){plural} ", f"{singular} ")
-    stemmed = F.regexp_replace(spaced, rf"(?<=\S{{4}})(?:{'|'.join(_ENDINGS)}) |(?<=\S{{3}})[aeo] ", " ")
-    return F.array_remove(F.split(stemmed, " "), "")
+def stop_words() -> list[str]:
+    """Articles, pronouns and the like, in lower case."""
+    return StopWordsRemover.loadDefaultStopWords("portuguese")
 
 
-def _stop_words() -> list[str]:
-    unaccent = str.maketrans(_ACCENTED, _PLAIN)
-    return sorted({word.translate(unaccent) for word in StopWordsRemover.loadDefaultStopWords("portuguese")})
+def stem(word: Column) -> Column:
+    """A lower-case word without its accents, its plural and one verb or gender ending."""
+    plain = F.translate(F.regexp_replace(word, r"\p{M}+", ""), _ACCENTED, _PLAIN)
+    for plural, singular in _PLURALS.items():
+        plain = F.regexp_replace(plain, f"(?<=..){plural}$", singular)
+    return F.regexp_replace(plain, f"(?<=....)(?:{'|'.join(_ENDINGS)})$|(?<=...)[aeo]$", "")

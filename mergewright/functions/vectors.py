@@ -11,13 +11,11 @@ def squared_length(vector: Column) -> Column:
 
 def is_usable(vector: Column, dimensions: int) -> Column:
     """True if the vector has a direction: `dimensions` finite elements that are not all zero."""
-    has_direction = F.aggregate(
-        vector.cast("array<double>"),
-        F.lit(0.0),
-        lambda total, x: total + F.abs(x),
-        lambda total: (total > 0) & (total < float("inf")),
-    )
-    return (F.size(vector) == dimensions) & has_direction
+    infinity = float("inf")
+    # Looking for an element gives null if there is a null one, and NaN is the greatest of all numbers.
+    no_nulls = ~F.array_contains(vector, F.lit(infinity).cast("float"))
+    magnitude = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return (F.size(vector) == dimensions) & no_nulls & (magnitude > 0) & (magnitude < infinity)
 
 
 def unit_vector(vector: Column) -> Column:

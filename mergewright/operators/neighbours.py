@@ -10,12 +10,10 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.functions.vectors import unit_vector
+from mergewright.functions.vectors import mean_vector, unit_vector
 from mergewright.operators.ordering import top_per_group
 from mergewright.operators.vector_math import MATCH_COLUMNS, best_matches, nearest_cells, probes_needed
 from mergewright.session import parallelism
@@ -32,6 +30,7 @@ MAX_CELLS = 65_536
 
 _CALIBRATION_QUERIES = 512
 _TRAINING_POINTS_PER_CELL = 40
+_TRAINING_STEPS = 2
 
 
 def exact_neighbours(queries: DataFrame, points: DataFrame, k: int, *, exclude_self: bool = True) -> DataFrame:
@@ -54,7 +53,7 @@ def approximate_neighbours(points: DataFrame, k: int, *, recall: float = 0.96, s
     """
     points = points.select("id", "vector")
     # Ties go to the lower id, so only the first k + 1 copies of a vector can be anyone's neighbour.
-    candidates, count = materialize_counted(top_per_group(points, ["vector"], ["id"], k + 1).drop("position"))
+    candidates, count = materialize_counted(top_per_group(points, [F.xxhash64("vector")], ["id"], k + 1).drop("position"))
     if count <= _CALIBRATION_QUERIES:
         return exact_neighbours(points, candidates, k)
     centres = _train_centres(candidates, count, seed)
@@ -64,11 +63,19 @@ def approximate_neighbours(points: DataFrame, k: int, *, recall: float = 0.96, s
 
 
 def _train_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """A few k-means steps on a sample. Rough cells cost extra probes at worst, never recall."""
     cells = min(isqrt(count), MAX_CELLS)
-    training = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / count), seed)
-    features = training.select(array_to_vector(unit_vector(F.col("vector"))).alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=seed).fit(features)
-    return np.unique(np.array(model.clusterCenters(), dtype=np.float32), axis=0)
+    sample = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / count), seed)
+    training = materialize(sample.withColumn("vector", unit_vector(F.col("vector"))))
+    centres = _distinct_rows(training.orderBy(F.xxhash64("id", F.lit(seed))).limit(cells))
+    for _ in range(_TRAINING_STEPS):
+        mean = mean_vector("vector", centres.shape[1]).alias("vector")
+        centres = _distinct_rows(_route(training, centres, 1).groupBy("cell").agg(mean))
+    return centres
+
+
+def _distinct_rows(centres: DataFrame) -> np.ndarray:
+    return np.unique(np.array(centres.toArrow()["vector"].to_pylist(), dtype=np.float32), axis=0)
 
 
 def _calibrate_probes(points: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:

@@ -1,24 +1,60 @@
-"""Full-text search for a handful of queries, in one scan and without a shuffle."""
+"""Finding the documents, rows of ``id`` and ``text``, that contain every word of a query.
+
+Both searches return ``query_text``, ``id`` and ``hits``: how often the query's words occur in the text.
+A query of nothing but stop words finds nothing.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Analyzer = Callable[[Column], Column]
+from mergewright.functions.text import words
+from mergewright.operators.skew import salted_join
+from mergewright.sources.tables import small_table
+from mergewright.workspace import materialize
+
 
+def query_words(query: Column, stop_words: Sequence[str]) -> Column:
+    """The distinct words of a query that are not stop words."""
+    return F.array_except(words(query), words(F.lit(" ".join(stop_words))))
 
-def hits(tokens: Column, wanted: Column) -> Column:
-    """How many `tokens` are among `wanted`, provided there are wanted ones and all occur; else null."""
-    complete = (F.size(wanted) > 0) & F.forall(wanted, lambda word: F.array_contains(tokens, word))
-    return F.when(complete, F.size(F.filter(tokens, lambda token: F.array_contains(wanted, token))))
 
+def hits(text_words: Column, wanted: Column) -> Column:
+    """How many of `text_words` are `wanted`, provided there are wanted ones and all occur; else null."""
+    complete = (F.size(wanted) > 0) & F.forall(wanted, lambda word: F.array_contains(text_words, word))
+    return F.when(complete, F.size(F.filter(text_words, lambda word: F.array_contains(wanted, word))))
 
-def match_queries(rows: DataFrame, tokens: Column, queries: Sequence[str], analyze_query: Analyzer) -> DataFrame:
-    """Repeat each row for every query whose tokens it all has, adding ``query_text`` and ``hits``."""
+
+def match_words(documents: DataFrame, queries: Sequence[str], stop_words: Sequence[str]) -> DataFrame:
+    """Match words as they are written, in one scan and without a shuffle."""
     outcomes = [
-        F.struct(F.lit(query).alias("query_text"), hits(F.col("_tokens"), analyze_query(F.lit(query))).alias("hits"))
-        for query in queries
+        F.struct(query.alias("query_text"), hits(F.col("words"), query_words(query, stop_words)).alias("hits"))
+        for query in map(F.lit, dict.fromkeys(queries))
     ]
-    tokenized = rows.withColumn("_tokens", tokens)
-    return tokenized.select(*rows.columns, F.inline(F.array(*outcomes))).where("hits IS NOT NULL")
+    tokenized = documents.select("id", words(F.col("text")).alias("words"))
+    found = tokenized.select("id", F.inline(F.array(*outcomes))).where("hits IS NOT NULL")
+    return found.select("query_text", "id", "hits")
+
+
+def match_stems(
+    documents: DataFrame, queries: Sequence[str], stop_words: Sequence[str], stem: Callable[[Column], Column]
+) -> DataFrame:
+    """Match words by their stem.
+
+    Stemming costs far more than reading, so each distinct word is stemmed only once, to learn which spellings
+    stand for the queries' words. A second scan looks for those.
+    """
+    asked = small_table(documents.sparkSession, [(query,) for query in dict.fromkeys(queries)], "query_text string")
+    stems = F.array_distinct(F.transform(query_words(F.col("query_text"), stop_words), lambda word: stem(word)))
+    wanted = asked.select("query_text", F.size(stems).alias("needed"), F.explode(stems).alias("stem"))
+
+    occurrences = documents.select("id", F.explode(words(F.col("text"))).alias("word"))
+    vocabulary = materialize(occurrences.select("word").distinct())
+    meaningful = vocabulary.where(~F.array_contains(words(F.lit(" ".join(stop_words))), F.col("word")))
+    # `wanted` has one row per word of the queries.
+    spellings = materialize(meaningful.withColumn("stem", stem(F.col("word"))).join(F.broadcast(wanted), "stem"))
+
+    found = salted_join(occurrences, spellings, ["word"], spread_by=["id"]).groupBy("query_text", "id", "needed")
+    counted = found.agg(F.count_distinct("stem").alias("stems"), F.count("*").cast("int").alias("hits"))
+    return counted.where("stems = needed").select("query_text", "id", "hits")

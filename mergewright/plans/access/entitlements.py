@@ -47,17 +47,24 @@ def grants(catalog: DataFrame, kind: str = "table") -> DataFrame:
 
 def summarize(catalog: DataFrame) -> DataFrame:
     """The privileges that each role holds directly on each table, and how far the role reaches overall."""
-    role, table = ["db_id", "role_name"], ["db_id", "role_name", "table_name"]
-    named = grants(catalog).withColumnsRenamed({"grantee": "role_name", "object_name": "table_name"})
+    role = ["db_id", "role_name"]
+    # A catalog row is one table or column, so one row per role in its access list counts each column once.
+    complete = F.filter("acl", lambda entry: entry["grantee"].isNotNull() & entry["privilege"].isNotNull())
+    holdings = (
+        catalog.where(is_object("main", "table"))
+        .select("db_id", F.col("object_name").alias("table_name"), "column_name", complete.alias("acl"))
+        .withColumn("role_name", F.explode(F.array_distinct("acl.grantee")))
+        .withColumn("held", F.filter("acl", lambda entry: entry["grantee"] == F.col("role_name"))["privilege"])
+    )
 
     def privileges(where: Column) -> Column:
-        held = F.sort_array(F.collect_set(F.when(where, F.col("privilege"))))
+        held = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.when(where, F.col("held"))))))
         return F.when(F.size(held) > 0, F.array_join(held, ", "))
 
-    per_table = named.groupBy(*table).agg(
+    per_table = holdings.groupBy(*role, "table_name").agg(
         privileges(F.isnull("column_name")).alias("table_privileges"),
         privileges(F.isnotnull("column_name")).alias("column_privileges"),
-        F.count_distinct("column_name").alias("granted_columns"),
+        F.count("column_name").alias("granted_columns"),
     )
     reach = (F.count("*").alias("role_tables"), F.sum("granted_columns").alias("role_columns"))
     return with_group_totals(materialize(per_table), role, *reach, spread_by=["table_name"])

@@ -2,19 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from mergewright.operators.conform import conform
-from mergewright.operators.statistics import distinct_sketch
+from mergewright.operators.skew import estimated_bytes
 from mergewright.plans.merging.masters import TableOutcome
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.target import Draft
 
 log = logging.getLogger(__name__)
 
-# A sum of row hashes depends on the rows but not on their order, and needs no shuffle.
-_CHECKSUM = "sum(CAST(_hash AS decimal(20,0))) AS checksum"
+# Combining row hashes gives a checksum that ignores order and needs no shuffle. Equal rows cancel out of
+# the XOR, so a few bits of each hash are also summed.
+_CHECKSUM = "array(bit_xor(_hash), sum(shiftright(_hash, 42))) AS checksum"
 
 
 def reload_table(draft: Draft, spec: TableSpec, source_rows: DataFrame, *, allow_drift: bool = False) -> TableOutcome:
@@ -23,36 +24,29 @@ def reload_table(draft: Draft, spec: TableSpec, source_rows: DataFrame, *, allow
     sent = Observation()
     draft.declare(spec)
     written = draft.append(spec.name, _hashed(wanted).observe(sent, F.expr(_CHECKSUM)).drop("_hash"))
-    target_rows, checksum = record_statistics(draft, spec.name)
+    arrived = record_statistics(draft, spec.name, F.expr(_CHECKSUM))
     source_count = source_rows.count()
-    divergent = 0 if checksum == sent.get["checksum"] else written.exceptAll(wanted).count()
-    outcome = TableOutcome(spec.name, source_count, source_count, source_count, target_rows, divergent)
+    divergent = 0 if arrived.checksum == sent.get["checksum"] else written.exceptAll(wanted).count()
+    outcome = TableOutcome(spec.name, source_count, source_count, source_count, arrived.rows, divergent)
     log.info("reloaded %s", outcome)
     return outcome
 
 
-def record_statistics(draft: Draft, name: str) -> tuple[int, object]:
-    """Store a table's ``row_count``, ``next_key`` and ``columns`` statistics; return its rows and checksum."""
+def record_statistics(draft: Draft, name: str, *aggregates: Column) -> Row:
+    """Store a table's ``row_count``, ``size_bytes``, ``null_counts`` and ``next_key`` as its properties.
+
+    Further `aggregates`, which may use each row's ``_hash``, are computed in the same pass and returned.
+    """
     table, rows = draft.tables[name], draft.read(name)
-    found = (
-        _hashed(rows)
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(_CHECKSUM),
-            F.max(table.spec.serial or F.lit(None)).alias("max_key"),
-            F.array(*(F.count(f"`{column}`") for column in rows.columns)).alias("filled"),
-            F.array(*(F.hll_sketch_estimate(distinct_sketch(column)) for column in rows.columns)).alias("distinct"),
-        )
-        .first()
+    nulls = ", ".join(f"count_if(`{column}` IS NULL)" for column in rows.columns)
+    max_key = F.max(table.spec.serial or F.lit(None)).alias("max_key")
+    found = _hashed(rows).agg(F.count("*").alias("rows"), F.expr(f"array({nulls}) AS nulls"), max_key, *aggregates).first()
+    table.properties.update(
+        row_count=found.rows, size_bytes=estimated_bytes(rows), null_counts=dict(zip(rows.columns, found.nulls, strict=True))
     )
-    table.properties["row_count"] = found.rows
-    table.properties["columns"] = {
-        column: {"null_count": found.rows - filled, "distinct_estimate": distinct}
-        for column, filled, distinct in zip(rows.columns, found.filled, found.distinct, strict=True)
-    }
     if table.spec.serial:
         table.properties["next_key"] = (found.max_key or 0) + 1
-    return found.rows, found.checksum
+    return found
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

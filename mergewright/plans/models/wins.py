@@ -33,7 +33,7 @@ def train(deals: DataFrame) -> PipelineModel | None:
         return None
     stages = [
         FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=_CATEGORY_SLOTS),
-        VectorAssembler(inputCols=[*SCORE_PARTS, *_QUANTITIES, "categories"], outputCol="features"),
+        VectorAssembler(inputCols=[*SCORE_PARTS, *_QUANTITIES, "has_amount", "categories"], outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -66,4 +66,6 @@ def evaluate(predicted: DataFrame, deals: DataFrame) -> dict[str, float | None]:
 
 def _inputs(deals: DataFrame, kept: str) -> DataFrame:
     magnitudes = [F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in _QUANTITIES]
-    return with_scores(deals).select(kept, *_CATEGORIES, *SCORE_PARTS, *magnitudes)
+    # Without this flag, an unknown amount would look like a very small one.
+    has_amount = F.coalesce(F.col("amount") > 0, F.lit(False)).alias("has_amount")
+    return with_scores(deals).select(kept, *_CATEGORIES, *SCORE_PARTS, *magnitudes, has_amount)

@@ -13,7 +13,7 @@ from mergewright.functions.vectors import is_usable, mean_vector
 from mergewright.operators.neighbours import exact_neighbours
 from mergewright.operators.ordering import number_rows, top_per_group
 from mergewright.operators.skew import salted_join
-from mergewright.operators.text_search import hits
+from mergewright.operators.text_search import hits, query_words
 from mergewright.plans.profiles import search, views
 from mergewright.sources.schemas import EMBEDDING_DIMENSIONS
 from mergewright.workspace import materialize
@@ -50,7 +50,7 @@ def hybrid_search(executives: DataFrame, brief: Brief) -> DataFrame:
         "by_vector": F.isnotnull("similarity"),
         "by_industry": reduce(or_, map(search.mentions_industry, brief.industries), F.lit(False)),
         "by_title": F.exists("all_job_titles", lambda title: F.lower(title).contains(brief.title_fragment.lower())),
-        "by_text": hits(F.col("words"), search.query_words(F.lit(brief.text_query))).isNotNull(),
+        "by_text": hits(F.col("words"), query_words(F.lit(brief.text_query), search.QUERY_STOP_WORDS)).isNotNull(),
     }
     # There are at most `vector_candidates` nearest profiles.
     joined = pool.join(F.broadcast(nearest), F.col("id") == F.col("neighbor_id"), "left")

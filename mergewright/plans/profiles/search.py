@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.functions.portuguese import stems
-from mergewright.functions.text import words
+from mergewright.functions import portuguese
 from mergewright.operators.neighbours import exact_neighbours
 from mergewright.operators.ordering import top_per_group
 from mergewright.operators.substring import substring_join
-from mergewright.operators.text_search import match_queries
+from mergewright.operators.text_search import match_stems, match_words
 from mergewright.plans.profiles import views
 from mergewright.workspace import materialize
 
@@ -23,10 +22,6 @@ def mentions_industry(term: str) -> Column:
     return F.lower("industries_experience").contains(term.lower()) & F.lit("," not in term)
 
 
-def query_words(query: Column) -> Column:
-    return F.array_except(words(query), F.lit(list(QUERY_STOP_WORDS)))
-
-
 def by_industry(executives: DataFrame, terms: Sequence[str]) -> DataFrame:
     """The available executives whose industries mention any of the terms, with those that matched."""
     matched = F.array_compact(F.array(*(F.when(mentions_industry(term), term) for term in dict.fromkeys(terms))))
@@ -42,9 +37,12 @@ def by_titles(executives: DataFrame, titles: Sequence[str]) -> DataFrame:
 
 def by_text(executives: DataFrame, queries: Sequence[str], *, stemmed: bool = False) -> DataFrame:
     """For each query, the executives whose text has all its words, as written or in any inflected form."""
-    analyze_text, analyze_query = (stems, stems) if stemmed else (words, query_words)
-    found = match_queries(executives, analyze_text(views.searchable_text()), queries, analyze_query)
-    return found.select("query_text", F.col("id").alias("exec_id"), "hits")
+    documents = executives.select("id", views.searchable_text().alias("text"))
+    if stemmed:
+        found = match_stems(documents, queries, portuguese.stop_words(), portuguese.stem)
+    else:
+        found = match_words(documents, queries, QUERY_STOP_WORDS)
+    return found.withColumnRenamed("id", "exec_id")
 
 
 def former_employees(deals: DataFrame, executives: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ class Database:
 
         return rows.select(*(declared(column).alias(column.name) for column in spec.schema))
 
+    def describe(self, spec: TableSpec) -> TableSpec:
+        """`spec` with the columns that the table really has."""
+        found = self.spark.read.jdbc(self.url, self._quote(spec.name), properties=self._settings()).schema
+        return spec.with_columns_of(found)
+
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace a table's content in one transaction, creating the table if need be.
 
@@ -171,10 +176,7 @@ def one_instant(database: Database) -> Iterator[Database]:
 
 
 def stage_tables(database: Database, specs: Sequence[TableSpec], staging: Target) -> Snapshot:
-    """Extract each table once and publish them together, so that later steps all see the same rows.
-
-    Unless the database is idle, pass it through `one_instant` first.
-    """
+    """Extract the declared columns once and publish them together, so that later steps see the same rows."""
     inventory = frozenset(database.table_names())
     draft = staging.draft()
 
@@ -186,5 +188,12 @@ def stage_tables(database: Database, specs: Sequence[TableSpec], staging: Target
     return Snapshot(tables, inventory)
 
 
+def snapshot_database(database: Database, specs: Sequence[TableSpec], staging: Target) -> Snapshot:
+    """Stage whole tables of a live database as of one instant, with any undeclared columns as drift."""
+    with one_instant(database) as frozen:
+        present = frozen.table_names()
+        return stage_tables(frozen, [frozen.describe(spec) for spec in specs if spec.name in present], staging)
+
+
 def _is_nested(column: StructField) -> bool:
     return not isinstance(column.dataType, AtomicType)

@@ -1,7 +1,7 @@
 """Declarations of the marketplace's tables. Jobs read with these and never infer a schema."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,12 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def with_columns_of(self, found: StructType) -> "TableSpec":
+        """This declaration for the columns that a source really has; those it knows keep their declared type."""
+        declared = {column.name: column for column in self.schema}
+        columns = StructType([declared.get(column.name, column) for column in found])
+        return replace(self, columns=columns.toDDL(), serial=self.serial if self.serial in found.names else None)
+
 
 _SPECS = (
     TableSpec(

@@ -1,16 +1,23 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from mergewright.session import build_session
 from mergewright.sources.target import Target
-from tests.support import settings
+from tests.support import spark_settings
+
+# Every example is a Spark job, so there are few of them, and they are the same in every run.
+hypothesis.settings.register_profile(
+    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -29,5 +36,5 @@ def target(spark, tmp_path) -> Target:
 @pytest.fixture
 def at_scale(spark):
     """Make small tables take the paths of large ones: nothing is broadcast, and no partitions are merged."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

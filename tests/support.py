@@ -1,17 +1,20 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from mergewright.sources.schemas import TABLES
+from mergewright.sources.tables import small_table
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -32,6 +35,14 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name].schema)
 
 
+def evaluate(spark: SparkSession, function: Callable[..., Column], values: Iterable, types: str = "string") -> list:
+    """A column function's result for each value, or for each tuple if `types` names several with semicolons."""
+    names = {f"argument{index}": data_type for index, data_type in enumerate(types.split(";"))}
+    rows = [value if len(names) > 1 else (value,) for value in values]
+    inputs = small_table(spark, rows, ", ".join(map(" ".join, names.items())))
+    return [row[0] for row in inputs.select(function(*map(F.col, names))).collect()]
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Make `folder` a data folder with the given tables."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -40,10 +51,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def rows_of(result: DataFrame | pa.Table, *columns: str) -> Counter:
+def rows_of(result: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples, with lists and structs as tuples and doubles to nine decimals."""
-    arrow = result.toArrow() if isinstance(result, DataFrame) else result
-    return Counter(_comparable(row) for row in (arrow.select(columns) if columns else arrow).to_pylist())
+    return Counter(map(_comparable, (result.select(*columns) if columns else result).collect()))
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
@@ -62,13 +72,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     """The result has the columns, types and rows that the SQL gives."""
     expected = run_sql(sql, data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
-    found, wanted = rows_of(result), rows_of(expected)
+    found, wanted = (Counter(map(_comparable, rows.to_pylist())) for rows in (result.toArrow(), expected))
     unexpected, missing = list(found - wanted), list(wanted - found)
     assert not unexpected and not missing, f"unexpected {sorted(map(str, unexpected))[:3]}, missing {sorted(map(str, missing))[:3]}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def spark_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
