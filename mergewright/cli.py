@@ -1,4 +1,4 @@
-"""Consolidate tables, check them and run reports. The exit status is 1 if a check fails or a load is refused."""
+"""Consolidate tables, check them and run reports. A failed check or a refused load exits with status 1."""
 
 import argparse
 import inspect
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mergewright.errors import MergewrightError
 from mergewright.jobs import all_jobs
-from mergewright.plans.loading.consolidation import MERGES, Mode, adopt_masters, consolidate
+from mergewright.plans.loading.consolidation import Mode, adopt_masters, consolidate
 from mergewright.plans.loading.manifest import Manifest
+from mergewright.plans.merging.masters import MERGES
 from mergewright.plans.quality import jobs as quality
 from mergewright.session import build_session
-from mergewright.sources.jdbc import Database, snapshot_database
+from mergewright.sources.extract import snapshot_database
+from mergewright.sources.jdbc import Database
 from mergewright.sources.schemas import TABLES
 from mergewright.sources.snapshot import snapshot_folder
 from mergewright.sources.target import Target
@@ -51,7 +53,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
-def _run(spark: SparkSession, job: Callable[..., DataFrame], data: str, output: str | None, **options) -> bool:
+def _run(
+    spark: SparkSession, job: Callable[..., DataFrame], data: str, output: str | None, **options
+) -> bool:
     result = job(spark, data, **options)
     if output:
         result.write.parquet(output)
@@ -74,7 +78,9 @@ def _consolidate(
     specs = {merge.source: TABLES[merge.source] for merge in MERGES if mode.merges}
     specs |= {spec.name: spec for spec in plan.load}
     if source.startswith("jdbc:"):
-        snapshot = snapshot_database(Database(spark, source, jdbc_options), list(specs.values()), Target(spark))
+        snapshot = snapshot_database(
+            Database(spark, source, jdbc_options), list(specs.values()), Target(spark)
+        )
     else:
         snapshot = snapshot_folder(spark, source, specs.values())
     if masters and mode.merges:
@@ -84,6 +90,15 @@ def _consolidate(
     return passed
 
 
+def _export(spark: SparkSession, target: str, database: str, jdbc_options: dict) -> bool:
+    release = Target(spark, target).current()
+    parents = {name: table.spec.parents for name, table in release.tables.items()}
+    Database(spark, database, jdbc_options).replace_tables(
+        {name: release.read(name) for name in parents}, parents
+    )
+    return True
+
+
 def _check(spark: SparkSession, data: str) -> bool:
     failures = {
         "broken foreign keys": quality.check_foreign_keys(spark, data),
@@ -106,12 +121,20 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_consolidate)
     load.add_argument("--source", required=True, help=f"{data_help}, or a JDBC URL")
     load.add_argument("--target", required=True, help="folder to publish to")
-    load.add_argument("--manifest", required=True, type=_json_file, help="JSON file of tables to load and exclude")
+    load.add_argument(
+        "--manifest", required=True, type=_json_file, help="JSON file of tables to load and exclude"
+    )
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.LOAD)
     load.add_argument("--masters", help="folder with the master tables, for a target that has none yet")
-    load.add_argument("--jdbc-options", type=_json_file, default={}, help="JSON file with user, password and so on")
     load.add_argument("--allow-drift", action="store_true", help="leave undecided tables and columns behind")
 
+    export = commands.add_parser("export", help="load a target's tables into a database in one transaction")
+    export.set_defaults(command=_export)
+    export.add_argument("--target", required=True, help="folder that was published to")
+    export.add_argument("--database", required=True, help="JDBC URL")
+    for command in (load, export):
+        command.add_argument("--jdbc-options", type=_json_file, default={}, help="JSON file with the login")
+
     check = commands.add_parser("check", help="count what breaks the tables' constraints")
     check.set_defaults(command=_check)
     check.add_argument("--data", required=True, help=data_help)
@@ -122,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
         run = jobs.add_parser(name, help=description.splitlines()[0], description=description)
         run.set_defaults(command=_run, job=job)
         run.add_argument("--data", required=True, help=data_help)
-        run.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
+        run.add_argument(
+            "--output", help="new folder for the whole result; without it, the first rows are shown"
+        )
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_KINDS:
                 flag, kind = f"--{option.name.replace('_', '-')}", _OPTION_KINDS[option.annotation]

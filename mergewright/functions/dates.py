@@ -17,7 +17,7 @@ def day_of(name: str) -> Column:
 
 
 def on_days(name: str, first: date | None, last: date) -> Column:
-    """True if a timestamp column lies on the days from `first` to `last`, in a form that scans can skip by."""
+    """True if a timestamp column is on a day from `first` to `last`, in a form that scans can skip by."""
     until = F.col(name) < wall_clock(last + timedelta(days=1))
     return until if first is None else (F.col(name) >= wall_clock(first)) & until
 

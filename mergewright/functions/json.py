@@ -21,7 +21,9 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
     # The lambda lets the list be looked at several times although it is parsed once.
-    return F.transform(F.array(parsed), lambda pair: F.when((F.size(pair) == 2) & pair[1].isNull(), pair[0]))[0]
+    return F.transform(
+        F.array(parsed), lambda pair: F.when((F.size(pair) == 2) & pair[1].isNull(), pair[0])
+    )[0]
 
 
 def members(text: Column, names: Iterable[str]) -> Column:

@@ -18,11 +18,24 @@ from mergewright.plans.quality import jobs as quality
 from mergewright.plans.workload import jobs as workload
 from mergewright.streaming import jobs as streaming
 
-_MODULES = (loading, merging, quality, cutover, access, finance, leads, engagement, profiles, workload, models, streaming)
+_MODULES = (
+    loading,
+    merging,
+    quality,
+    cutover,
+    access,
+    finance,
+    leads,
+    engagement,
+    profiles,
+    workload,
+    models,
+    streaming,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the ``jobs`` modules. Each takes a session, a data folder and keyword options."""
+    """The public functions of the ``jobs`` modules. Each takes a session, a data folder and options."""
     return {
         name: job
         for module in _MODULES

@@ -44,7 +44,9 @@ def active_per_day(visitor_days: DataFrame, rule: ActivityRule, by: Sequence[str
     """
     in_order = Window.partitionBy(*by, "visitor").orderBy("day")
     lapses = F.date_add(F.lag("day", rule.min_days - 1).over(in_order), rule.window_days - 1)
-    visits = visitor_days.select(*by, "day", lapses.alias("lapses"), F.lead("day").over(in_order).alias("next_day"))
+    visits = visitor_days.select(
+        *by, "day", lapses.alias("lapses"), F.lead("day").over(in_order).alias("next_day")
+    )
     spans = visits.where("lapses IS NOT NULL").select(
         *by,
         F.greatest("day", F.lit(rule.first_day)).alias("first"),
@@ -56,12 +58,16 @@ def active_per_day(visitor_days: DataFrame, rule: ActivityRule, by: Sequence[str
 
 
 def merge_spans(spans: DataFrame, key: str, gap: timedelta, weight: str) -> DataFrame:
-    """Join each key's spans from ``started_at`` to ``ended_at`` that lie at most `gap` apart, summing `weight`.
+    """Join each key's spans (``started_at``, ``ended_at``) at most `gap` apart, summing `weight`.
 
     Spans that start within one gap-sized slot of the clock always join, so they are reduced first. The
     window that follows then sees at most one row per slot of time, however many rows a key has.
     """
-    totals = (F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum(weight).alias(weight))
+    totals = (
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum(weight).alias(weight),
+    )
     slots = spans.groupBy(key, *_clock_slot(F.col("started_at"), gap)).agg(*totals)
     in_order = Window.partitionBy(key).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

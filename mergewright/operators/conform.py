@@ -42,7 +42,9 @@ def conform(rows: DataFrame, spec: TableSpec, *, allow_drift: bool = False) -> D
         log.info("%s: filling the target-only columns %s with their defaults", spec.name, defaulted)
 
     def value(column: StructField) -> Column:
-        return _default(spec, column) if column.name in defaulted else F.col(f"`{column.name}`").cast(column.dataType)
+        return _default(spec, column) if column.name in defaulted else F.col(f"`{column.name}`").cast(
+            column.dataType
+        )
 
     # Renaming by position keeps a dropped column from shadowing one that differs only in case.
     kept = rows.toDF(*(f"_dropped_{name}" if name in dropped else name for name in rows.columns))
@@ -50,9 +52,11 @@ def conform(rows: DataFrame, spec: TableSpec, *, allow_drift: bool = False) -> D
 
 
 def add_missing_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Append the columns of `spec` that `rows` lacks, filled with their defaults; the others stay as they are."""
+    """Append the columns of `spec` that `rows` lacks, filled with their defaults."""
     present = set(rows.columns)
-    return rows.withColumns({column.name: _default(spec, column) for column in spec.schema if column.name not in present})
+    return rows.withColumns(
+        {column.name: _default(spec, column) for column in spec.schema if column.name not in present}
+    )
 
 
 def require_only(rows: DataFrame, allowed: Collection[str]) -> DataFrame:

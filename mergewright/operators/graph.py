@@ -22,25 +22,28 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     runs into a cycle.
     """
     arrived = F.col("arrived")
-    walking = known = links.select(*scope, "node", "parent", F.lit(1).alias("depth"), F.lit(False).alias("arrived"))
-    finished = []
+    walks = links.select(*scope, "node", "parent", F.lit(1).alias("depth"), F.lit(False).alias("arrived"))
+    arrived_before = 0
     while True:
-        jumped = _with_onward(walking, known, scope, "left").select(
+        jumped = _with_onward(walks.where(~arrived), walks, scope, "left").selectExpr(
             *scope,
             "node",
-            F.coalesce("onward.parent", "parent").alias("parent"),
-            (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-            F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
+            "coalesce(onward.parent, parent) AS parent",
+            "depth + coalesce(onward.depth, 0) AS depth",
+            "coalesce(onward.arrived, true) AS arrived",
+        )
+        walks, counts = materialize_measured(
+            walks.where(arrived).unionByName(jumped), arrived=F.count_if(arrived), total=F.count("*")
         )
-        jumped, counts = materialize_measured(jumped, arrived=F.count_if(arrived), total=F.count("*"))
-        known = union_all([*finished, jumped])
         # Depths have no gaps, so if nobody arrived in this pass, only cycles are left.
-        if counts["arrived"] in (0, counts["total"]):
+        if counts["arrived"] in (arrived_before, counts["total"]):
             break
-        finished.append(jumped.where(arrived))
-        walking = jumped.where(~arrived)
-    return known.select(
-        *scope, "node", F.when(arrived, F.col("parent")).alias("root"), F.when(arrived, F.col("depth")).alias("depth")
+        arrived_before = counts["arrived"]
+    return walks.select(
+        *scope,
+        "node",
+        F.when(arrived, F.col("parent")).alias("root"),
+        F.when(arrived, F.col("depth")).alias("depth"),
     )
 
 
@@ -72,7 +75,10 @@ def dependency_levels(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     unsettled_before = None
     while True:
         extended = _with_onward(walks.where(unended), walks, scope, "left").select(
-            *scope, "node", "onward.parent", (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth")
+            *scope,
+            "node",
+            "onward.parent",
+            (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
         )
         longest = walks.where(~unended).unionByName(extended).groupBy(*scope, "node", "parent")
         walks = materialize(longest.agg(F.max("depth").alias("depth")))
@@ -116,5 +122,7 @@ def _downhill(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _relabel(links: DataFrame, roots: DataFrame, end: str) -> DataFrame:
-    joined = salted_join(links, roots.withColumnRenamed("node", end), [end], "left", spread_by=["node", "parent"])
+    joined = salted_join(
+        links, roots.withColumnRenamed("node", end), [end], "left", spread_by=["node", "parent"]
+    )
     return joined.withColumn(end, F.coalesce("root", end)).drop("root")

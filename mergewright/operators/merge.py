@@ -27,7 +27,12 @@ def update_from(
 
 
 def compare_to_source(
-    master: DataFrame, source: DataFrame, key: str, columns: Sequence[str], *, json_columns: Collection[str] = ()
+    master: DataFrame,
+    source: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    *,
+    json_columns: Collection[str] = (),
 ) -> DataFrame:
     """For each master row that has a source row, its key and the list of ``differing`` columns.
 
@@ -43,5 +48,22 @@ def compare_to_source(
     return master.join(_packed(source, key, columns), key).select(key, differing.alias("differing"))
 
 
+def count_changes(master: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """What `update_from` would do to each column: matched rows, and values filled, replaced and blanked."""
+
+    def effect(name: str) -> Column:
+        stored, wanted = F.col(name), F.col(_SOURCE)[name]
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("matched_rows"),
+            F.count_if(stored.isNull() & wanted.isNotNull()).alias("filled"),
+            F.count_if(stored != wanted).alias("replaced"),
+            F.count_if(stored.isNotNull() & wanted.isNull()).alias("blanked"),
+        )
+
+    matched = master.join(_packed(source, key, columns), key)
+    return matched.agg(F.array(*map(effect, columns)).alias("effects")).select(F.inline("effects"))
+
+
 def _packed(source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return source.select(key, F.struct(*columns).alias(_SOURCE))

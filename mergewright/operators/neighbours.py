@@ -33,7 +33,9 @@ _TRAINING_POINTS_PER_CELL = 40
 _TRAINING_STEPS = 2
 
 
-def exact_neighbours(queries: DataFrame, points: DataFrame, k: int, *, exclude_self: bool = True) -> DataFrame:
+def exact_neighbours(
+    queries: DataFrame, points: DataFrame, k: int, *, exclude_self: bool = True
+) -> DataFrame:
     """The `k` points nearest to each query, ties going to the lower id.
 
     With `exclude_self`, a point that has the query's id is passed over.
@@ -42,7 +44,9 @@ def exact_neighbours(queries: DataFrame, points: DataFrame, k: int, *, exclude_s
     few = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if few.num_rows <= MAX_BROADCAST_QUERIES:
         return _scan(few, points, k, exclude_self)
-    return _search_cells(queries.withColumn("cell", F.lit(0)), points.withColumn("cell", F.lit(0)), k, exclude_self)
+    return _search_cells(
+        queries.withColumn("cell", F.lit(0)), points.withColumn("cell", F.lit(0)), k, exclude_self
+    )
 
 
 def approximate_neighbours(points: DataFrame, k: int, *, recall: float = 0.96, seed: int = 7) -> DataFrame:
@@ -53,13 +57,17 @@ def approximate_neighbours(points: DataFrame, k: int, *, recall: float = 0.96, s
     """
     points = points.select("id", "vector")
     # Ties go to the lower id, so only the first k + 1 copies of a vector can be anyone's neighbour.
-    candidates, count = materialize_counted(top_per_group(points, [F.xxhash64("vector")], ["id"], k + 1).drop("position"))
+    candidates, count = materialize_counted(
+        top_per_group(points, [F.xxhash64("vector")], ["id"], k + 1).drop("position")
+    )
     if count <= _CALIBRATION_QUERIES:
         return exact_neighbours(points, candidates, k)
     centres = _train_centres(candidates, count, seed)
     probes = _calibrate_probes(points, candidates, centres, k, recall)
     log.info("searching %d of %d cells for each point", probes, len(centres))
-    return _search_cells(_route(points, centres, probes), _route(candidates, centres, 1), k, exclude_self=True)
+    return _search_cells(
+        _route(points, centres, probes), _route(candidates, centres, 1), k, exclude_self=True
+    )
 
 
 def _train_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
@@ -78,9 +86,13 @@ def _distinct_rows(centres: DataFrame) -> np.ndarray:
     return np.unique(np.array(centres.toArrow()["vector"].to_pylist(), dtype=np.float32), axis=0)
 
 
-def _calibrate_probes(points: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+def _calibrate_probes(
+    points: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, recall: float
+) -> int:
     sample = points.orderBy(F.xxhash64("id")).limit(_CALIBRATION_QUERIES).toArrow()
-    truth = _scan(sample, candidates, k, exclude_self=True).select("query_id", F.col("neighbor_id").alias("id"))
+    truth = _scan(sample, candidates, k, exclude_self=True).select(
+        "query_id", F.col("neighbor_id").alias("id")
+    )
     # At most k rows for each sampled query.
     pairs = candidates.join(F.broadcast(truth), "id").toArrow()
     query_vectors = sample["vector"].take(pc.index_in(pairs["query_id"], sample["id"]))
@@ -108,9 +120,11 @@ def _scan(queries: pa.Table, points: DataFrame, k: int, exclude_self: bool) -> D
 
 
 def _search_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    """Compare the queries and points that share a ``cell``. A crowded cell is cut into tiles for many tasks."""
+    """Compare the queries and points that share a ``cell``. A crowded cell is cut into many tiles."""
     is_query = F.col("is_query")
-    both = materialize(queries.withColumn("is_query", F.lit(True)).unionByName(points.withColumn("is_query", F.lit(False))))
+    both = materialize(
+        queries.withColumn("is_query", F.lit(True)).unionByName(points.withColumn("is_query", F.lit(False)))
+    )
 
     def blocks(side: Column) -> Column:
         return (F.count_if(side) / TILE_ROWS).cast("int") + 1
@@ -121,7 +135,9 @@ def _search_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: b
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        return best_matches(tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), k, exclude_self)
+        return best_matches(
+            tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), k, exclude_self
+        )
 
     grid = both.groupBy("cell").agg(blocks(is_query).alias("rows"), blocks(~is_query).alias("columns"))
     tile_key = ("cell", "row", "column")

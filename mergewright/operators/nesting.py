@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from mergewright.operators.ordering import number_rows
 
 
-def nest_children(parents: DataFrame, children: DataFrame, key: str, name: str, order: Sequence[str]) -> DataFrame:
+def nest_children(
+    parents: DataFrame, children: DataFrame, key: str, name: str, order: Sequence[str]
+) -> DataFrame:
     """Add to each parent the list of its children's other columns, ascending by `order` with nulls last.
 
     A parent without children gets an empty list, and children without a parent are dropped. A list is one
@@ -21,13 +23,19 @@ def nest_children(parents: DataFrame, children: DataFrame, key: str, name: str,
     return parents.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
-def page_children(children: DataFrame, key: str, name: str, order: Sequence[str], page_size: int) -> DataFrame:
+def page_children(
+    children: DataFrame, key: str, name: str, order: Sequence[str], page_size: int
+) -> DataFrame:
     """The lists of `nest_children` cut into rows of `page_size` elements, with ``page`` counting from 1.
 
     No task holds more of a parent than some of its pages, however many children it has.
     """
     element = F.struct(*(column for column in children.columns if column != key))
     nulls_last = [F.asc_nulls_last(column) for column in order]
-    numbered = number_rows(children.where(F.col(key).isNotNull()), nulls_last, "_index", within=[key], start=0)
+    numbered = number_rows(
+        children.where(F.col(key).isNotNull()), nulls_last, "_index", within=[key], start=0
+    )
     in_order = F.sort_array(F.collect_list(F.struct("_index", element.alias("element"))))["element"]
-    return numbered.groupBy(key, F.expr(f"_index div {page_size} + 1").alias("page")).agg(in_order.alias(name))
+    return numbered.groupBy(
+        key, F.expr(f"_index div {page_size} + 1").alias("page")
+    ).agg(in_order.alias(name))

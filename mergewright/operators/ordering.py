@@ -32,14 +32,18 @@ def top_per_group(rows: DataFrame, within: Order, order: Order, limit: int) -> D
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, *, within: Sequence[str] = (), start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, name: str, *, within: Sequence[str] = (), start: int = 1
+) -> DataFrame:
     """Add a bigint column that counts from `start` in `order`, overall or `within` groups of any size.
 
     `order` must be total within a group, or the numbers of tied rows are arbitrary.
     """
     group = F.struct(*within) if within else F.lit(0)
     sliced = _sorted_slices(rows, [*within, *order]).withColumn("_group", group)
-    runs = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    runs = sliced.groupBy("_group", "_slice").agg(
+        F.count("*").alias("_rows"), F.min("_place").alias("_first")
+    )
     so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_slice"))
     shifts = runs.select("_group", "_slice", (so_far - F.col("_rows") - F.col("_first")).alias("_shift"))
     # Without groups there is exactly one shift per slice.
@@ -47,21 +51,30 @@ def number_rows(rows: DataFrame, order: Order, name: str, *, within: Sequence[st
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift") + start).alias(name))
 
 
-def with_neighbours(rows: DataFrame, within: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, within: Sequence[str], order: Order, columns: Sequence[str]
+) -> DataFrame:
     """Add the structs ``previous`` and ``next``: `columns` of the adjacent rows of the group, or null."""
     sliced = _sorted_slices(rows, [*within, *order])
     group = F.struct(*within)
     this = F.struct(group.alias("group"), F.struct(*columns).alias("values"))
-    ends = sliced.groupBy("_slice").agg(F.min_by(this, "_place").alias("_first"), F.max_by(this, "_place").alias("_last"))
+    ends = sliced.groupBy("_slice").agg(
+        F.min_by(this, "_place").alias("_first"), F.max_by(this, "_place").alias("_last")
+    )
     across, inside = Window.orderBy("_slice"), Window.partitionBy("_slice").orderBy("_place")
-    seams = ends.select("_slice", F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after"))
+    seams = ends.select(
+        "_slice", F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after")
+    )
     adjacent = sliced.join(F.broadcast(seams), "_slice").withColumns(
         {
             "previous": F.coalesce(F.lag(this).over(inside), "_before"),
             "next": F.coalesce(F.lead(this).over(inside), "_after"),
         }
     )
-    in_group = [F.when(F.col(f"{side}.group") == group, F.col(f"{side}.values")).alias(side) for side in ("previous", "next")]
+    in_group = [
+        F.when(F.col(f"{side}.group") == group, F.col(f"{side}.values")).alias(side)
+        for side in ("previous", "next")
+    ]
     return adjacent.select(*rows.columns, *in_group)
 
 
@@ -83,4 +96,6 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     The slices are written down because Spark samples their bounds anew in every evaluation.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    return materialize(
+        in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )

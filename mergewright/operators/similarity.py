@@ -9,7 +9,7 @@ set then rejects most chance meetings inside the join (Sandes et al., Informatio
 from bisect import bisect
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergewright.workspace import materialize_counted
@@ -26,7 +26,7 @@ MAX_COMBINED_SET = 40
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction, *, signature_length: int | None = None) -> DataFrame:
-    """From rows of ``id`` and distinct ``tokens``, each pair with a Jaccard similarity of at least `threshold`.
+    """From rows of ``id`` and distinct ``tokens``, each pair whose Jaccard similarity reaches `threshold`.
 
     Returns ``left_id``, the higher ``right_id`` and ``similarity``. `signature_length` affects only speed.
     """
@@ -45,14 +45,17 @@ def similar_sets(sets: DataFrame, threshold: Fraction, *, signature_length: int
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set as sorted numbers: a counted token's rank from the rarest, and any other's negative hash."""
     occurrences = sets.select("id", F.explode("tokens").alias("token"))
     counts = occurrences.groupBy("token").count().orderBy(F.desc("count"), "token").limit(MAX_COUNTED_TOKENS)
+    ranks = counts.select("token", F.row_number().over(Window.orderBy("count", "token")).alias("rank"))
     return (
-        occurrences.join(F.broadcast(counts), "token", "left")
+        occurrences.join(F.broadcast(ranks), "token", "left")
+        .selectExpr("id", "coalesce(rank, xxhash64(token) | shiftleft(1L, 63)) AS number")
         .groupBy("id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
-            F.expr("bit_xor(shiftleft(1L, hash(token) & 63))").alias("bits"),
+            F.sort_array(F.collect_list("number")).alias("tokens"),
+            F.expr("bit_xor(shiftleft(1L, hash(number) & 63))").alias("bits"),
         )
     )
 
@@ -64,7 +67,9 @@ def _candidates(ordered: DataFrame, threshold: Fraction, longest: int) -> DataFr
         return _share_of(size, 2 * threshold / (1 + threshold))
 
     def length_for(size: Column) -> Column:
-        return F.when(size <= MAX_COMBINED_SET, F.least(overlap_with_larger(size), F.lit(longest))).otherwise(1)
+        return F.when(
+            size <= MAX_COMBINED_SET, F.least(overlap_with_larger(size), F.lit(longest))
+        ).otherwise(1)
 
     size = F.size("tokens")
     smallest_partner = _share_of(size, threshold)
@@ -82,13 +87,17 @@ def _candidates(ordered: DataFrame, threshold: Fraction, longest: int) -> DataFr
     )
     # Spark's size estimates ignore exploding, so without the hint it might broadcast the signatures.
     met = small.hint("merge").join(large, "signature").where(plausible)
-    return met.select(F.least("small.id", "large.id").alias("left_id"), F.greatest("small.id", "large.id").alias("right_id")).distinct()
+    return met.select(
+        F.least("small.id", "large.id").alias("left_id"), F.greatest("small.id", "large.id").alias("right_id")
+    ).distinct()
 
 
 def _signatures(ordered: DataFrame, overlap: Column, lengths: Column, longest: int) -> DataFrame:
-    """A hash of each choice of tokens that could be the first ones shared with a set overlapping this much."""
+    """A hash of each choice of tokens that could be the first shared with a set overlapping this much."""
     size = F.size("tokens")
-    chosen = ordered.select("*", size.alias("size"), (size - overlap).alias("slack"), F.explode(lengths).alias("length"))
+    chosen = ordered.select(
+        "*", size.alias("size"), (size - overlap).alias("slack"), F.explode(lengths).alias("length")
+    )
     chosen = chosen.withColumns({"place": F.lit(0), "signature": F.xxhash64("length")})
     for step in range(1, longest + 1):
         places = F.expr(

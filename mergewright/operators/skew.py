@@ -59,6 +59,8 @@ def salted_join(
     return salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT)
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column, spread_by: Sequence[str]) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, spread_by: Sequence[str]
+) -> DataFrame:
     """Add aggregates of each row's group, null where a key is. Unlike a window, it never gathers a group."""
     return salted_join(rows, rows.groupBy(*keys).agg(*totals), keys, "left", spread_by=spread_by)

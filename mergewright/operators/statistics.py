@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mergewright.operators.stacking import union_all
+from mergewright.sources.tables import small_table
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -16,8 +17,7 @@ SKETCH_BITS = 14
 COMMON_SHARE = 0.015
 _TOP_ITEMS, _TRACKED_ITEMS = 100, 2000
 
-# A value of any column travels in one of these, so that all columns of all tables share one aggregation.
-_SLOTS = {"whole": "bigint", "fixed": "decimal(38,10)", "time": "timestamp_ntz", "text": "string", "other": "string"}
+_EXTREME = "decimal(22,2)"
 
 
 def distinct_sketch(name: str) -> Column:
@@ -30,23 +30,37 @@ def exact_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is scanned once, and repeated values are counted before they are shuffled.
     """
-    cells = union_all(_cells(name, rows) for name, rows in tables.items())
-    values = cells.groupBy("table_name", "column_name", *_SLOTS).agg(F.sum("rows").alias("rows"))
-    is_null = F.expr(" AND ".join(f"`{slot}` IS NULL" for slot in _SLOTS))
-
-    def number(extreme) -> Column:
-        return F.coalesce(extreme("whole"), extreme("fixed")).cast("decimal(22,2)")
+    described, cells = [], []
+    for table, rows in tables.items():
+        numbered = list(enumerate(rows.schema, start=len(described)))
+        described += [(number, table, column.name, _kind(column.dataType)) for number, column in numbered]
+        stacked = ", ".join(_cell(number, column) for number, column in numbered)
+        cells.append(rows.selectExpr(f"stack({len(numbered)}, {stacked}) AS (number, whole, moment, text)"))
+    columns = small_table(
+        cells[0].sparkSession, described, "number int, table_name string, column_name string, kind string"
+    )
 
-    return values.groupBy("table_name", "column_name").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
+    is_null = F.isnull("whole") & F.isnull("moment") & F.isnull("text")
+    is_decimal = F.col("number").isin([number for number, *_, kind in described if kind == "decimal"])
+    decimal = F.when(is_decimal, F.col("text").try_cast(_EXTREME))
+    values = union_all(cells).groupBy("number", "whole", "moment", "text").count()
+    found = values.groupBy("number").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
         F.count_if(~is_null).alias("distinct_count"),
-        number(F.min).alias("min_number"),
-        number(F.max).alias("max_number"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
+        F.coalesce(F.min("whole"), F.min(decimal)).cast(_EXTREME).alias("min_number"),
+        F.coalesce(F.max("whole"), F.max(decimal)).cast(_EXTREME).alias("max_number"),
+        F.min("moment").alias("min_time"),
+        F.max("moment").alias("max_time"),
         F.max(F.length("text")).alias("max_length"),
     )
+    # Both sides have at most one row per column; those of an empty table have no values.
+    return (
+        columns.join(F.broadcast(found), "number", "left")
+        .withColumn("max_length", F.when(F.col("kind") == "text", F.col("max_length")))
+        .fillna(0, ["row_count", "null_count", "distinct_count"])
+        .drop("number", "kind")
+    )
 
 
 def estimated_statistics(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -70,9 +84,16 @@ def estimated_statistics(tables: Mapping[str, DataFrame], columns: Mapping[str,
         totals = tables[table].agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
         return totals.select(F.lit(table).alias("table_name"), "row_count", F.inline("columns"))
 
-    common = F.filter("frequent", lambda top: top["item"].isNotNull() & (top["count"] >= F.col("row_count") * COMMON_SHARE))
+    common = F.filter(
+        "frequent", lambda top: top["item"].isNotNull() & (top["count"] >= F.col("row_count") * COMMON_SHARE)
+    )
     return union_all(map(sketch, columns)).select(
-        "table_name", "column_name", "row_count", "null_count", "distinct_estimate", common["item"].alias("common_values")
+        "table_name",
+        "column_name",
+        "row_count",
+        "null_count",
+        "distinct_estimate",
+        common["item"].alias("common_values"),
     )
 
 
@@ -82,29 +103,25 @@ def tables_without_statistics(tables: Mapping[str, DataFrame], statistics: DataF
     return [name for name, rows in tables.items() if name not in covered and not rows.isEmpty()]
 
 
-def _cells(table: str, rows: DataFrame) -> DataFrame:
-    """One row per cell. A row of nulls that weighs nothing makes the columns of an empty table appear too."""
-
-    def cell(column: T.StructField) -> str:
-        own, value = _slot(column)
-        slots = (f"CAST({value if slot == own else 'NULL'} AS {kind}) AS `{slot}`" for slot, kind in _SLOTS.items())
-        return f"struct({column.name!r} AS column_name, {', '.join(slots)})"
-
-    blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_rows"))
-    weighted = union_all([rows.withColumn("_rows", F.lit(1)), blank])
-    return weighted.selectExpr(f"{table!r} AS table_name", "_rows AS rows", f"inline(array({', '.join(map(cell, rows.schema))}))")
-
-
-def _slot(column: T.StructField) -> tuple[str, str]:
-    """The slot for a column's values, and the SQL expression to put there."""
-    value = f"`{column.name}`"
-    match column.dataType:
+def _kind(data_type: T.DataType) -> str:
+    match data_type:
         case T.IntegralType():
-            return "whole", value
-        case T.DecimalType(precision=precision, scale=scale) if scale <= 10 and precision - scale <= 20:
-            return "fixed", value
+            return "whole"
+        case T.DecimalType():
+            return "decimal"
         case T.DateType() | T.TimestampNTZType() | T.TimestampType():
-            return "time", value
+            return "moment"
         case T.StringType():
-            return "text", value
-    return "other", f"IF({value} IS NULL, NULL, to_json(array({value})))"
+            return "text"
+    return "other"
+
+
+def _cell(number: int, column: T.StructField) -> str:
+    """SQL for a column's number, and its value in one of three slots so that all share one aggregation."""
+    value, kind = f"`{column.name}`", _kind(column.dataType)
+    whole = value if kind == "whole" else "NULL"
+    moment = value if kind == "moment" else "NULL"
+    text = value if kind in ("text", "decimal") else "NULL"
+    if kind == "other":
+        text = f"IF({value} IS NULL, NULL, to_json(array({value})))"
+    return f"{number}, CAST({whole} AS bigint), CAST({moment} AS timestamp_ntz), CAST({text} AS string)"

@@ -22,23 +22,29 @@ MAX_BROADCAST_TERMS = 200_000
 
 
 def substring_join(rows: DataFrame, text: str, terms: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
-    """Join each row to every row of `terms` whose distinct, non-empty ``term`` occurs in its column `text`."""
+    """Join each row to every row of `terms` whose distinct, non-empty ``term`` occurs in its `text`."""
     terms = materialize(terms)
     length = F.length("term")
     width = F.greatest(*(F.when(length >= candidate, candidate) for candidate in ANCHOR_WIDTHS))
     shapes = terms.select(width.alias("width"), F.left("term", width).alias("anchor"), length.alias("length"))
-    tiers = shapes.groupBy("width").agg(F.count("*").alias("terms"), F.max("length").alias("longest")).collect()
+    tiers = (
+        shapes.groupBy("width").agg(F.count("*").alias("terms"), F.max("length").alias("longest")).collect()
+    )
 
     texts = rows.select(F.col(text).alias("text")).distinct().repartition(parallelism(rows.sparkSession))
     few = [tier for tier in tiers if tier.terms <= MAX_BROADCAST_TERMS]
     anchored = [_positions(texts, few).join(F.broadcast(_anchors(shapes, few)), "anchor")]
     if many := [tier for tier in tiers if tier not in few]:
-        anchored.append(salted_join(_positions(texts, many), _anchors(shapes, many), ["anchor"], spread_by=["_text_hash"]))
+        # Spark's size estimates ignore exploding, so without the hint it might broadcast the positions.
+        positions = _positions(texts, many).hint("merge")
+        anchored.append(salted_join(positions, _anchors(shapes, many), ["anchor"], spread_by=["_text_hash"]))
     cut = union_all(anchored).withColumn("length", F.explode("lengths"))
     candidates = materialize(cut.select("_text_hash", F.left("rest", "length").alias("term")).distinct())
 
     matches = salted_join(candidates, terms, ["term"], spread_by=["_text_hash"])
-    joined = salted_join(rows.withColumn("_text_hash", F.xxhash64(text)), matches, ["_text_hash"], spread_by=spread_by)
+    joined = salted_join(
+        rows.withColumn("_text_hash", F.xxhash64(text)), matches, ["_text_hash"], spread_by=spread_by
+    )
     # Texts travel as hashes; looking once more at the text itself rules out a collision.
     return joined.where(F.contains(text, "term")).drop("_text_hash")
 
@@ -56,5 +62,7 @@ def _positions(texts: DataFrame, tiers: Sequence[Row]) -> DataFrame:
         .select("*", F.inline(listed.cast("array<struct<width: int, longest: int>>")))
         .where("length(text) >= width")
         .selectExpr("*", "explode(sequence(1, length(text) - width + 1)) AS start")
-        .selectExpr("_text_hash", "substr(text, start, width) AS anchor", "substr(text, start, longest) AS rest")
+        .selectExpr(
+            "_text_hash", "substr(text, start, width) AS anchor", "substr(text, start, longest) AS rest"
+        )
     )

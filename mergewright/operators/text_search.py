@@ -29,7 +29,9 @@ def hits(text_words: Column, wanted: Column) -> Column:
 def match_words(documents: DataFrame, queries: Sequence[str], stop_words: Sequence[str]) -> DataFrame:
     """Match words as they are written, in one scan and without a shuffle."""
     outcomes = [
-        F.struct(query.alias("query_text"), hits(F.col("words"), query_words(query, stop_words)).alias("hits"))
+        F.struct(
+            query.alias("query_text"), hits(F.col("words"), query_words(query, stop_words)).alias("hits")
+        )
         for query in map(F.lit, dict.fromkeys(queries))
     ]
     tokenized = documents.select("id", words(F.col("text")).alias("words"))
@@ -45,16 +47,24 @@ def match_stems(
     Stemming costs far more than reading, so each distinct word is stemmed only once, to learn which spellings
     stand for the queries' words. A second scan looks for those.
     """
-    asked = small_table(documents.sparkSession, [(query,) for query in dict.fromkeys(queries)], "query_text string")
-    stems = F.array_distinct(F.transform(query_words(F.col("query_text"), stop_words), lambda word: stem(word)))
+    asked = small_table(
+        documents.sparkSession, [(query,) for query in dict.fromkeys(queries)], "query_text string"
+    )
+    stems = F.array_distinct(
+        F.transform(query_words(F.col("query_text"), stop_words), lambda word: stem(word))
+    )
     wanted = asked.select("query_text", F.size(stems).alias("needed"), F.explode(stems).alias("stem"))
 
     occurrences = documents.select("id", F.explode(words(F.col("text"))).alias("word"))
     vocabulary = materialize(occurrences.select("word").distinct())
     meaningful = vocabulary.where(~F.array_contains(words(F.lit(" ".join(stop_words))), F.col("word")))
     # `wanted` has one row per word of the queries.
-    spellings = materialize(meaningful.withColumn("stem", stem(F.col("word"))).join(F.broadcast(wanted), "stem"))
+    spellings = materialize(
+        meaningful.withColumn("stem", stem(F.col("word"))).join(F.broadcast(wanted), "stem")
+    )
 
-    found = salted_join(occurrences, spellings, ["word"], spread_by=["id"]).groupBy("query_text", "id", "needed")
+    found = salted_join(
+        occurrences, spellings, ["word"], spread_by=["id"]
+    ).groupBy("query_text", "id", "needed")
     counted = found.agg(F.count_distinct("stem").alias("stems"), F.count("*").cast("int").alias("hits"))
     return counted.where("stems = needed").select("query_text", "id", "hits")

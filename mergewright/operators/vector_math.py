@@ -44,7 +44,11 @@ def best_matches(queries: Batch, points: Batch, k: int, exclude_self: bool) -> I
         rank = np.arange(len(row)) - np.searchsorted(row, row)
         best = np.lexsort((point_ids[column], -similarity, row))[rank < k]
         yield pa.record_batch(
-            {"query_id": query_ids[chunk][row[best]], "neighbor_id": point_ids[column[best]], "similarity": similarity[best]}
+            {
+                "query_id": query_ids[chunk][row[best]],
+                "neighbor_id": point_ids[column[best]],
+                "similarity": similarity[best],
+            }
         )
 
 

@@ -39,9 +39,14 @@ class AccessCheck(NamedTuple):
     meant_for: Collection[str]
 
 
+_ACCESS_CHECK = "struct<privilege: string, table_name: string, column_name: string, meant_for: array<string>>"
+
+
 def grants(catalog: DataFrame, kind: str = "table") -> DataFrame:
     """The access list entries of the main area's tables or roles, one per row, repeats included."""
-    entries = catalog.where(is_object("main", kind)).select("db_id", "object_name", "column_name", F.inline("acl"))
+    entries = catalog.where(is_object("main", kind)).select(
+        "db_id", "object_name", "column_name", F.inline("acl")
+    )
     return entries.dropna(subset=["grantee", "privilege"])
 
 
@@ -54,7 +59,9 @@ def summarize(catalog: DataFrame) -> DataFrame:
         catalog.where(is_object("main", "table"))
         .select("db_id", F.col("object_name").alias("table_name"), "column_name", complete.alias("acl"))
         .withColumn("role_name", F.explode(F.array_distinct("acl.grantee")))
-        .withColumn("held", F.filter("acl", lambda entry: entry["grantee"] == F.col("role_name"))["privilege"])
+        .withColumn(
+            "held", F.filter("acl", lambda entry: entry["grantee"] == F.col("role_name"))["privilege"]
+        )
     )
 
     def privileges(where: Column) -> Column:
@@ -78,17 +85,22 @@ def inherited_roles(catalog: DataFrame, members: Collection[str] | None = None)
     if members is not None:
         # Other members matter only if they pass rights on, which leaves out the mass of plain logins.
         groups = links.select("db_id", F.col("parent").alias("node")).distinct()
-        passing_on = salted_join(links.where(~wanted), groups, ["db_id", "node"], "left_semi", spread_by=["parent"])
+        passing_on = salted_join(
+            links.where(~wanted), groups, ["db_id", "node"], "left_semi", spread_by=["parent"]
+        )
         links = links.where(wanted).unionByName(passing_on)
     reached = ancestors(links, ["db_id"]).where(wanted)
     return reached.withColumnsRenamed({"node": "member_name", "ancestor": "role_name"})
 
 
 def audit(catalog: DataFrame, roles: Sequence[str], checks: Sequence[AccessCheck]) -> DataFrame:
-    """Every check for every role in every database: what is expected, and what direct or inherited grants allow."""
+    """Every check for every role in every database: what is expected, and what is really allowed."""
     matrix = F.array(
-        *(F.struct(*map(F.lit, (check.privilege, check.table, check.column, list(check.meant_for)))) for check in checks)
-    ).cast("array<struct<privilege: string, table_name: string, column_name: string, meant_for: array<string>>>")
+        *(
+            F.struct(*map(F.lit, (check.privilege, check.table, check.column, list(check.meant_for))))
+            for check in checks
+        )
+    ).cast(f"array<{_ACCESS_CHECK}>")
     each_check = F.posexplode(matrix).alias("check_number", "check")
 
     # A grant on a whole table covers each of its columns.
@@ -97,12 +109,24 @@ def audit(catalog: DataFrame, roles: Sequence[str], checks: Sequence[AccessCheck
         AND (column_name IS NULL OR column_name = check.column_name)"""
     )
     relevant = grants(catalog.where(F.col("object_name").isin([check.table for check in checks])))
-    direct = relevant.select("*", each_check).where(covers).select("db_id", F.col("grantee").alias("role_name"), "check_number").distinct()
+    direct = (
+        relevant.select("*", each_check)
+        .where(covers)
+        .select("db_id", F.col("grantee").alias("role_name"), "check_number")
+        .distinct()
+    )
     inherited = direct.join(inherited_roles(catalog, roles), ["db_id", "role_name"])
-    holders = union_all([direct, inherited.select("db_id", F.col("member_name").alias("role_name"), "check_number")])
+    holders = union_all(
+        [direct, inherited.select("db_id", F.col("member_name").alias("role_name"), "check_number")]
+    )
     held = holders.where(F.col("role_name").isin(*roles)).distinct().withColumn("held", F.lit(True))
 
-    cases = catalog.select("db_id").distinct().withColumn("role_name", F.explode(F.lit(list(roles)))).select("*", each_check)
+    cases = (
+        catalog.select("db_id")
+        .distinct()
+        .withColumn("role_name", F.explode(F.lit(list(roles))))
+        .select("*", each_check)
+    )
     expected, allowed = F.array_contains("check.meant_for", F.col("role_name")), F.isnotnull("held")
     return cases.join(held, ["db_id", "role_name", "check_number"], "left").select(
         "db_id",
@@ -125,15 +149,25 @@ def derive(catalog: DataFrame, rule: Derivation, target: Target) -> DataFrame:
     denied = table.isin(*rule.denied_tables)
     for denied_table, denied_column in rule.denied_columns:
         denied |= (table == denied_table) & column.eqNullSafe(denied_column)
-    readable = F.exists("acl", lambda entry: (entry["grantee"] == rule.from_role) & (entry["privilege"] == "SELECT"))
-    kept = catalog.where(is_object("main", "table") & ~denied & readable).select("db_id", table.alias("table_name"), column)
+    readable = F.exists(
+        "acl", lambda entry: (entry["grantee"] == rule.from_role) & (entry["privilege"] == "SELECT")
+    )
+    kept = catalog.where(is_object("main", "table") & ~denied & readable).select(
+        "db_id", table.alias("table_name"), column
+    )
 
     with_columns = union_all([catalog.select("db_id"), kept.where(column.isNotNull())])
     counts = with_columns.groupBy("db_id").agg(F.count_distinct("table_name").alias("tables"))
     draft = target.draft()
-    verdicts = draft.write("database_verdicts", counts.withColumn("accepted", F.col("tables") >= rule.min_tables))
+    verdicts = draft.write(
+        "database_verdicts", counts.withColumn("accepted", F.col("tables") >= rule.min_tables)
+    )
     derived = salted_join(kept, verdicts, ["db_id"], spread_by=["table_name", "column_name"]).select(
-        "db_id", F.explode(F.lit(list(rule.to_roles))).alias("role_name"), "table_name", "column_name", "accepted"
+        "db_id",
+        F.explode(F.lit(list(rule.to_roles))).alias("role_name"),
+        "table_name",
+        "column_name",
+        "accepted",
     )
     draft.write("derived_grants", derived.where("accepted").drop("accepted"))
     draft.publish()

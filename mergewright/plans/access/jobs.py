@@ -24,7 +24,11 @@ TEAM_READ_ACCESS = Derivation(
     from_role="service_user",
     to_roles=("team_lead", "worker", "reader"),
     denied_tables=("bank_accounts", "tickets", "ticket_comments"),
-    denied_columns=(("executives", "document"), ("executives", "oauth_token"), ("executives", "oauth_expires")),
+    denied_columns=(
+        ("executives", "document"),
+        ("executives", "oauth_token"),
+        ("executives", "oauth_expires"),
+    ),
     min_tables=21,
 )
 
@@ -39,7 +43,9 @@ AGENT_CHECKS = (
 )
 
 
-def publish_allowed_columns(spark: SparkSession, data_dir: str, *, target_dir: str | None = None) -> DataFrame:
+def publish_allowed_columns(
+    spark: SparkSession, data_dir: str, *, target_dir: str | None = None
+) -> DataFrame:
     """Publish copies with only the allowed columns, so that their readers never get personal data."""
     return publish_allowed(read_tables(spark, data_dir, *SHARED_TABLES), ALLOWLIST, Target(spark, target_dir))
 
@@ -49,7 +55,11 @@ def derive_entitlements(spark: SparkSession, data_dir: str, *, target_dir: str |
     target = Target(spark, target_dir)
     derived = entitlements.derive(read_table(spark, data_dir, "db_catalog"), TEAM_READ_ACCESS, target)
     if refused := target.current().read("database_verdicts").where("NOT accepted").count():
-        log.warning("%d databases keep too few tables and were refused; see database_verdicts in %s", refused, target.root)
+        log.warning(
+            "%d databases keep too few tables and were refused; see database_verdicts in %s",
+            refused,
+            target.root,
+        )
     return derived
 
 
@@ -58,7 +68,11 @@ def audit_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     results = entitlements.audit(read_table(spark, data_dir, "db_catalog"), AGENTS, AGENT_CHECKS)
     passes = F.col("status") == "PASS"
     results, counts = materialize_measured(results, passed=F.count_if(passes), failed=F.count_if(~passes))
-    log.log(logging.WARNING if counts["failed"] else logging.INFO, "access checks: %(passed)d passed, %(failed)d failed", counts)
+    log.log(
+        logging.WARNING if counts["failed"] else logging.INFO,
+        "access checks: %(passed)d passed, %(failed)d failed",
+        counts,
+    )
     return results
 
 

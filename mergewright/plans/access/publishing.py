@@ -16,7 +16,9 @@ log = logging.getLogger(__name__)
 _REPORT = "table_name string, column_name string, outcome string, row_count bigint, filled_count bigint"
 
 
-def publish_allowed(tables: Mapping[str, DataFrame], allowlist: Mapping[str, Collection[str]], target: Target) -> DataFrame:
+def publish_allowed(
+    tables: Mapping[str, DataFrame], allowlist: Mapping[str, Collection[str]], target: Target
+) -> DataFrame:
     """Make `target` hold exactly the allowed columns, and report each as published, missing or withheld.
 
     Whatever is not listed is withheld, so a new table or column never leaks by default, and one that is
@@ -34,7 +36,10 @@ def publish_allowed(tables: Mapping[str, DataFrame], allowlist: Mapping[str, Col
         report += [(name, column, "missing", None, None) for column in missing]
         if published := [column for column in present if column in allowed]:
             row_count, *filled = _write_copy(draft, name, tables[name].select(*published), allowed)
-            report += [(name, column, "published", row_count, count) for column, count in zip(published, filled, strict=True)]
+            report += [
+                (name, column, "published", row_count, count)
+                for column, count in zip(published, filled, strict=True)
+            ]
         return report
 
     reports = map_concurrently(target.spark, publish, dict.fromkeys([*tables, *allowlist]))

@@ -57,19 +57,27 @@ def manifest_audit(catalog: DataFrame, *, allow_drift: bool = False) -> DataFram
 
     verdict = F.col("verdict")
     tolerated = ["backup", "undecided"] if allow_drift else ["backup"]
-    status = F.when(verdict.isin("loaded", "excluded"), "OK").when(verdict.isin(tolerated), "WARN").otherwise("ERROR")
-    return verdicts.where(verdict.isNotNull()).select("db_id", "area", "table_name", "verdict", status.alias("status"))
+    status = (
+        F.when(verdict.isin("loaded", "excluded"), "OK")
+        .when(verdict.isin(tolerated), "WARN")
+        .otherwise("ERROR")
+    )
+    return verdicts.where(verdict.isNotNull()).select(
+        "db_id", "area", "table_name", "verdict", status.alias("status")
+    )
 
 
 def blocked_tables(catalog: DataFrame) -> DataFrame:
     """The listed tables that cannot be emptied, because a table that is not reloaded refers to them."""
     listed = _listed(catalog)
     from_outside = salted_join(_foreign_keys(catalog), listed, _TABLE, "left_anti", spread_by=["parent"])
-    return listed.join(from_outside.select("db_id", F.col("parent").alias("table_name")).distinct(), _TABLE, "left_semi")
+    return listed.join(
+        from_outside.select("db_id", F.col("parent").alias("table_name")).distinct(), _TABLE, "left_semi"
+    )
 
 
 def load_order(catalog: DataFrame) -> DataFrame:
-    """Each listed table's ``load_level``, parents first and null behind a cycle, and whether it is blocked."""
+    """Each listed table's ``load_level``, null behind a cycle, and whether it is blocked."""
     listed = _listed(catalog)
     links = _foreign_keys(catalog).where("parent != table_name").withColumnRenamed("table_name", "node")
     for end in ("node", "parent"):
@@ -106,7 +114,9 @@ def key_counters(catalog: DataFrame) -> DataFrame:
 def key_counter_report(catalog: DataFrame) -> DataFrame:
     """`key_counters`, with the number of lagging counters of the same database in each row."""
     behind = F.count_if(F.col("status") == "ERROR").alias("counters_behind")
-    return with_group_totals(key_counters(catalog), ["db_id"], behind, spread_by=["table_name", "column_name"])
+    return with_group_totals(
+        key_counters(catalog), ["db_id"], behind, spread_by=["table_name", "column_name"]
+    )
 
 
 def compare_markers(catalog: DataFrame, seed: str = SEED_MARKER) -> DataFrame:
@@ -116,8 +126,12 @@ def compare_markers(catalog: DataFrame, seed: str = SEED_MARKER) -> DataFrame:
         versions = F.sort_array(F.collect_set(area))
         return F.when(F.size(versions) > 0, F.array_join(versions, ",")).alias(f"{area}_marker")
 
-    versions = [F.when(is_object(area, "marker"), F.col("object_name")).alias(area) for area in ("source", "target")]
-    markers = catalog.select("db_id", *versions).distinct().groupBy("db_id").agg(joined("source"), joined("target"))
+    versions = [
+        F.when(is_object(area, "marker"), F.col("object_name")).alias(area) for area in ("source", "target")
+    ]
+    markers = (
+        catalog.select("db_id", *versions).distinct().groupBy("db_id").agg(joined("source"), joined("target"))
+    )
     return markers.withColumns(
         {
             "status": F.when(F.col("source_marker") == F.col("target_marker"), "OK").otherwise("INFO"),
@@ -139,7 +153,9 @@ def readiness(catalog: DataFrame) -> DataFrame:
     ]
     stacked = union_all(rows.select("db_id", finding.alias("finding")) for rows, finding in findings)
     kinds = ("manifest_errors", "backup_warnings", "drift_columns", "blocked_tables", "counters_behind")
-    counts = stacked.groupBy("db_id").agg(*(F.count_if(F.col("finding") == kind).alias(kind) for kind in kinds))
+    counts = stacked.groupBy("db_id").agg(
+        *(F.count_if(F.col("finding") == kind).alias(kind) for kind in kinds)
+    )
     clear = F.expr("manifest_errors + drift_columns + blocked_tables + counters_behind = 0")
     return counts.withColumn("verdict", F.when(clear, "GO").otherwise("NO_GO"))
 

@@ -11,24 +11,33 @@ from mergewright.operators.stacking import union_all
 
 def monthly_activity(page_views: DataFrame, visitor: str, rule: ActivityRule) -> DataFrame:
     """Per month, as ``period``: its reported ``days``, and the sum of their ``active`` visitor counts."""
-    relevant = page_views.where(F.isnotnull(visitor) & on_days("created_at", rule.first_relevant_day, rule.as_of))
-    visitor_days = relevant.select(F.col(visitor).alias("visitor"), day_of("created_at").alias("day")).distinct()
+    relevant = page_views.where(
+        F.isnotnull(visitor) & on_days("created_at", rule.first_relevant_day, rule.as_of)
+    )
+    visitor_days = relevant.select(
+        F.col(visitor).alias("visitor"), day_of("created_at").alias("day")
+    ).distinct()
     calendar = rule.calendar(page_views.sparkSession).withColumns({"active": F.lit(0), "days": F.lit(1)})
-    months = union_all([calendar, active_per_day(visitor_days, rule)]).groupBy(month_of(F.col("day")).alias("period"))
+    months = union_all([calendar, active_per_day(visitor_days, rule)]).groupBy(
+        month_of(F.col("day")).alias("period")
+    )
     return months.agg(F.sum("days").alias("days"), F.sum("active").alias("active"))
 
 
 def executive_actives(page_views: DataFrame, rule: ActivityRule) -> DataFrame:
     """The mean daily number of active executives per month; a day without any counts as 0."""
     return monthly_activity(page_views, "exec_id", rule).select(
-        _month_label().alias("month"), rounded_ratio(F.col("active"), F.col("days"), 18, 2).alias("avg_active_users")
+        _month_label().alias("month"),
+        rounded_ratio(F.col("active"), F.col("days"), 18, 2).alias("avg_active_users"),
     )
 
 
 def company_base(parties: DataFrame) -> DataFrame:
-    """The currently active companies by sign-up month, with a running total. Months without any have no row."""
+    """The currently active companies by sign-up month, for months that have any, with a running total."""
     companies = parties.where((F.col("kind") == "company") & (F.col("status") == "active"))
-    months = companies.groupBy(month_of(F.col("created_at")).alias("month")).agg(F.count("*").alias("new_companies"))
+    months = companies.groupBy(month_of(F.col("created_at")).alias("month")).agg(
+        F.count("*").alias("new_companies")
+    )
     # The window sees one row per calendar month.
     return months.withColumn("total_companies", F.sum("new_companies").over(Window.orderBy("month")))
 
@@ -45,7 +54,11 @@ def company_active_share(
     base = company_base(parties).withColumnRenamed("month", "period")
     if carry_forward:
         so_far = F.max("total_companies").over(Window.orderBy("period"))
-        months = months.join(base, "period", "full").withColumn("total_companies", so_far).where("days IS NOT NULL")
+        months = (
+            months.join(base, "period", "full")
+            .withColumn("total_companies", so_far)
+            .where("days IS NOT NULL")
+        )
     else:
         months = months.join(base, "period", "left")
     active, days, total = F.col("active"), F.col("days"), F.col("total_companies")

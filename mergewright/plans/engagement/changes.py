@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from mergewright.operators.conform import require_only
 from mergewright.operators.ordering import with_neighbours
 
-TRANSITION_COLUMNS = ("id", "item_type", "item_id", "event", "created_at", "whodunnit", "old_status", "new_status")
+TRANSITION_COLUMNS = (
+    "id",
+    "item_type",
+    "item_id",
+    "event",
+    "created_at",
+    "whodunnit",
+    "old_status",
+    "new_status",
+)
 SAVE_COLUMNS = ("item_id", "event", "created_at")
 
 
@@ -32,7 +41,14 @@ def status_transitions(audit_log: DataFrame) -> DataFrame:
     old, new = old_and_new("status")
     mentions = profile_changes(audit_log).where(F.col("object_changes").contains("\nstatus:\n"))
     transitions = mentions.select(
-        "id", "item_type", "item_id", "event", "created_at", "whodunnit", old.alias("old_status"), new.alias("new_status")
+        "id",
+        "item_type",
+        "item_id",
+        "event",
+        "created_at",
+        "whodunnit",
+        old.alias("old_status"),
+        new.alias("new_status"),
     )
     return require_only(transitions, TRANSITION_COLUMNS)
 
@@ -40,12 +56,17 @@ def status_transitions(audit_log: DataFrame) -> DataFrame:
 def top_transitions(transitions: DataFrame, limit: int) -> DataFrame:
     """The most frequent pairs of old and new status; null is a status like any other."""
     order = (F.desc("transitions"), F.asc_nulls_last("old_status"), F.asc_nulls_last("new_status"))
-    top = transitions.groupBy("old_status", "new_status").agg(F.count("*").alias("transitions")).orderBy(*order).limit(limit)
+    top = (
+        transitions.groupBy("old_status", "new_status")
+        .agg(F.count("*").alias("transitions"))
+        .orderBy(*order)
+        .limit(limit)
+    )
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
 def status_periods(transitions: DataFrame) -> DataFrame:
-    """How long each status lasted. A chain is broken where a change does not start from the status before it."""
+    """How long each status lasted. A chain is broken where a change does not start from the last status."""
     dated = transitions.where("created_at IS NOT NULL AND coalesce(old_status, new_status) IS NOT NULL")
     changes = dated.select("id", "item_id", "created_at", "old_status", "new_status")
     return with_neighbours(changes, ["item_id"], ["created_at", "id"], ["created_at", "new_status"]).select(
@@ -54,7 +75,9 @@ def status_periods(transitions: DataFrame) -> DataFrame:
         F.col("new_status").alias("status"),
         F.col("created_at").alias("valid_from"),
         F.col("next.created_at").alias("valid_to"),
-        (F.isnotnull("previous") & ~F.col("previous.new_status").eqNullSafe(F.col("old_status"))).alias("chain_broken"),
+        (
+            F.isnotnull("previous") & ~F.col("previous.new_status").eqNullSafe(F.col("old_status"))
+        ).alias("chain_broken"),
     )
 
 

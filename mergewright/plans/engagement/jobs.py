@@ -21,7 +21,12 @@ def refresh_executive_actives(
 
 
 def refresh_company_active_share(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, carry_forward: bool = False, target_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    carry_forward: bool = False,
+    target_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the monthly average of active companies, and their share of the company base."""
     tables = read_tables(spark, data_dir, "page_views", "parties")
@@ -56,7 +61,14 @@ def executive_engagement(
 ) -> DataFrame:
     """Rebuild each executive's engagement record from visits, profile saves and status changes."""
     tables = read_tables(spark, data_dir, "executives", "page_views", "audit_log")
-    return Target(spark, target_dir).replace("engagement", records.engagement(**tables, rule=ActivityRule(as_of)))
+    return Target(spark, target_dir).replace(
+        "engagement", records.engagement(**tables, rule=ActivityRule(as_of))
+    )
+
+
+def activation_funnel(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Follow each month's sign-ups through approval, to see where executives stall and how long they wait."""
+    return records.activation_funnel(**read_tables(spark, data_dir, "executives", "audit_log"), as_of=as_of)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,26 @@
-"""One engagement record per executive."""
+"""How far each executive has come, and how far each month's sign-ups have."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.functions.dates import day_of, on_days
+from mergewright.functions.dates import day_of, month_of, on_days
+from mergewright.functions.numbers import rounded_ratio
 from mergewright.operators.activity import ActivityRule
 from mergewright.plans.engagement.changes import old_and_new, profile_changes
 
+# The status whose first appearance marks each milestone.
+MILESTONES = {"submitted": "waiting_approval", "activated": "active", "rejected": "rejected"}
 
-def engagement(executives: DataFrame, page_views: DataFrame, audit_log: DataFrame, rule: ActivityRule) -> DataFrame:
+
+def engagement(
+    executives: DataFrame, page_views: DataFrame, audit_log: DataFrame, rule: ActivityRule
+) -> DataFrame:
     """Recent visits, last visit, saves and first activation of every executive, as of the rule's day."""
     so_far = on_days("created_at", None, rule.as_of)
     recent = on_days("created_at", rule.as_of - timedelta(rule.window_days - 1), rule.as_of)
-    # Only recent views need their id, to drop repeats; all older ones of a visitor collapse before the shuffle.
+    # Only recent views need their id, to drop repeats; a visitor's older ones collapse before the shuffle.
     days = (
         page_views.where(so_far & F.isnotnull("exec_id"))
         .groupBy("exec_id", F.when(recent, day_of("created_at")).alias("recent_day"))
@@ -45,3 +51,27 @@ def engagement(executives: DataFrame, page_views: DataFrame, audit_log: DataFram
         "saves",
         "first_activated_at",
     )
+
+
+def activation_funnel(executives: DataFrame, audit_log: DataFrame, as_of: date) -> DataFrame:
+    """Per sign-up month: how many have ever asked for approval, been activated or rejected, and how soon."""
+    _, new_status = old_and_new("status")
+    so_far = on_days("created_at", None, as_of)
+    changes = profile_changes(audit_log.where(so_far)).withColumn("reached", new_status)
+    firsts = [
+        F.min(F.when(F.col("reached") == status, day_of("created_at"))).alias(name)
+        for name, status in MILESTONES.items()
+    ]
+    milestones = changes.groupBy(F.col("item_id").alias("id")).agg(*firsts)
+    signed_up = executives.where(so_far).select("id", day_of("created_at").alias("day"))
+    days_waited = F.sum(F.datediff("activated", "day"))
+    return (
+        signed_up.join(milestones, "id", "left")
+        .groupBy(month_of(F.col("day")).alias("month"))
+        .agg(
+            F.count("*").alias("signed_up"),
+            *(F.count(name).alias(name) for name in MILESTONES),
+            rounded_ratio(F.count("activated"), F.count("*"), 5, 4).alias("activation_rate"),
+            rounded_ratio(days_waited, F.count("activated"), 9, 1).alias("mean_days_to_activation"),
+        )
+    )

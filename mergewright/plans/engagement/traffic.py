@@ -17,14 +17,20 @@ _VISITOR_COLUMNS = {"executives": "exec_id", "companies": "company_id", "browser
 def device() -> Column:
     """The kind of device behind a view. Tablets also call themselves mobile, so they are tested first."""
     agent = F.col("user_agent")
-    return F.when(agent.rlike("(?i)tablet"), "tablet").when(agent.rlike("(?i)mobile"), "mobile").otherwise("desktop")
+    return (
+        F.when(agent.rlike("(?i)tablet"), "tablet")
+        .when(agent.rlike("(?i)mobile"), "mobile")
+        .otherwise("desktop")
+    )
 
 
 def company_profile_views(page_views: DataFrame) -> DataFrame:
     """The views of profile pages by companies, with the number in the path as ``viewed_id``, or null."""
     path = F.col("path")
     viewed = F.get(F.regexp_extract_all(path, F.lit(PROFILE_PATH), 1), 0).try_cast("bigint")
-    return page_views.where(F.isnotnull("company_id") & path.startswith("/executives/")).withColumn("viewed_id", viewed)
+    return page_views.where(
+        F.isnotnull("company_id") & path.startswith("/executives/")
+    ).withColumn("viewed_id", viewed)
 
 
 def daily_summary(page_views: DataFrame) -> DataFrame:
@@ -48,16 +54,22 @@ def daily_summary(page_views: DataFrame) -> DataFrame:
 def profile_ranking(page_views: DataFrame, executives: DataFrame) -> DataFrame:
     """The executives that companies have looked at, ranked by the number of such views."""
     views = company_profile_views(page_views).select("id", "viewed_id", "company_id").distinct()
-    counts = views.groupBy("viewed_id").agg(F.count("*").alias("view_count"), F.count_distinct("company_id").alias("companies"))
+    counts = views.groupBy("viewed_id").agg(
+        F.count("*").alias("view_count"), F.count_distinct("company_id").alias("companies")
+    )
     known = counts.join(executives.select(F.col("id").alias("viewed_id")), "viewed_id", "left_semi")
     return rank_by_count(materialize(known), "view_count", "demand_rank")
 
 
 def estimated_visitors(page_views: DataFrame) -> DataFrame:
-    """Estimated distinct visitors per month, and for period ``ALL`` from the union of the months' sketches."""
+    """Estimated distinct visitors per month, and for ``ALL`` from the union of the months' sketches."""
     sketches = [distinct_sketch(column).alias(name) for name, column in _VISITOR_COLUMNS.items()]
     months = page_views.groupBy(month_of(F.col("created_at")).alias("month")).agg(*sketches)
-    overall = months.agg(F.lit("ALL").alias("period"), *(F.hll_union_agg(name).alias(name) for name in _VISITOR_COLUMNS))
-    labelled = months.select(F.left(F.col("month").cast("string"), F.lit(7)).alias("period"), *_VISITOR_COLUMNS)
+    overall = months.agg(
+        F.lit("ALL").alias("period"), *(F.hll_union_agg(name).alias(name) for name in _VISITOR_COLUMNS)
+    )
+    labelled = months.select(
+        F.left(F.col("month").cast("string"), F.lit(7)).alias("period"), *_VISITOR_COLUMNS
+    )
     estimates = [F.hll_sketch_estimate(name).alias(name) for name in _VISITOR_COLUMNS]
     return labelled.unionByName(overall).select("period", *estimates)

@@ -23,13 +23,14 @@ RENEWAL_HORIZON_MONTHS = 3
 BILLING_CYCLE = timedelta(days=30)
 
 
-def renewing_contracts(service_contracts: DataFrame, parties: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
-    """Active recurring contracts soon to be invoiced. Any invoice, even a void one, covers the current cycle."""
+def renewing_contracts(
+    service_contracts: DataFrame, parties: DataFrame, invoices: DataFrame, as_of: date
+) -> DataFrame:
+    """Active recurring contracts soon to be invoiced. Even a void invoice covers the current cycle."""
     own = ("contract_uuid", "customer_uuid", "customer_name")
     active = service_contracts.where((F.upper("status") == "ATIVO") & (F.col("recurring_value") > 0))
-    dated = active.select(*own, "recurring_value", members(F.col("raw_payload"), BILLING_DATES.values())).select(
-        *own, "recurring_value", *(as_date(F.col(member)).alias(name) for name, member in BILLING_DATES.items())
-    )
+    parsed = active.select(*own, "recurring_value", members(F.col("raw_payload"), BILLING_DATES.values()))
+    dated = parsed.withColumns({name: as_date(F.col(member)) for name, member in BILLING_DATES.items()})
     due = dated.where(F.col("next_issue").between(as_of, F.add_months(F.lit(as_of), RENEWAL_HORIZON_MONTHS)))
     invoiced = invoices.where(terms.invoice_date() >= as_of - BILLING_CYCLE).groupBy("contract_uuid").count()
     named = terms.with_party(due, parties, "customer_uuid", "party", spread_by=["contract_uuid"])
@@ -47,7 +48,14 @@ def active_recurring(service_contracts: DataFrame, as_of: date) -> DataFrame:
     running = F.isnull("end_date") | (F.col("end_date") >= as_of)
     billing = F.isnull("status") | ~F.upper("status").isin(*terms.ENDED_STATUSES)
     return service_contracts.where((F.col("recurring_value") > 0) & running & billing).select(
-        "contract_uuid", "customer_uuid", "customer_name", "periodicity", "start_date", "end_date", "recurring_value", "status"
+        "contract_uuid",
+        "customer_uuid",
+        "customer_name",
+        "periodicity",
+        "start_date",
+        "end_date",
+        "recurring_value",
+        "status",
     )
 
 
@@ -73,7 +81,12 @@ def receivables_aging(ledger_entries: DataFrame, parties: DataFrame, as_of: date
     )
     paid, unpaid = (as_decimal(F.col(member), terms.PAYLOAD_AMOUNT) for member in ("pago", "nao_pago"))
     days_late = F.datediff(F.lit(as_of), "due_date")
-    bucket = F.when(days_late <= 30, "0-30").when(days_late <= 60, "31-60").when(days_late <= 90, "61-90").otherwise("90+")
+    bucket = (
+        F.when(days_late <= 30, "0-30")
+        .when(days_late <= 60, "31-60")
+        .when(days_late <= 90, "61-90")
+        .otherwise("90+")
+    )
     figures = {
         "amount": F.col("amount"),
         "paid_amount": F.zeroifnull(paid),
@@ -83,7 +96,9 @@ def receivables_aging(ledger_entries: DataFrame, parties: DataFrame, as_of: date
         "bucket": bucket,
     }
     aged = overdue.select("*", members(F.col("raw_payload"), ("pago", "nao_pago"))).withColumns(figures)
-    named = terms.with_party(aged.where("open_amount > 0"), parties, "party_uuid", "customer", spread_by=["entry_uuid"])
+    named = terms.with_party(
+        aged.where("open_amount > 0"), parties, "party_uuid", "customer", spread_by=["entry_uuid"]
+    )
     return named.select("entry_uuid", "party_uuid", "customer_name", "customer_document", *figures)
 
 
@@ -91,18 +106,30 @@ def customer_revenue(invoices: DataFrame, parties: DataFrame, as_of: date, month
     """Each customer's valid invoices dated from `months` before `as_of` on, future ones included."""
     recent = terms.valid_invoices(invoices).where(terms.invoice_date() >= F.add_months(F.lit(as_of), -months))
     return terms.with_party(_billed(recent, "customer_uuid"), parties, "customer_uuid", "customer").select(
-        "customer_uuid", "customer_name", "customer_document", "revenue", "invoice_count", "first_invoice", "last_invoice"
+        "customer_uuid",
+        "customer_name",
+        "customer_document",
+        "revenue",
+        "invoice_count",
+        "first_invoice",
+        "last_invoice",
     )
 
 
 def holding_revenue(parties: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each party's top holding, own revenue and group revenue. Ownership that runs in a cycle has no top."""
     # A party whose owner has been deleted is a top itself.
-    links = parties.where("parent_id IS NOT NULL").select(F.col("id").alias("node"), F.col("parent_id").alias("parent"))
-    owned = salted_join(links, parties.select(F.col("id").alias("parent")), ["parent"], "left_semi", spread_by=["node"])
+    links = parties.where("parent_id IS NOT NULL").select(
+        F.col("id").alias("node"), F.col("parent_id").alias("parent")
+    )
+    owned = salted_join(
+        links, parties.select(F.col("id").alias("parent")), ["parent"], "left_semi", spread_by=["node"]
+    )
     chains = follow_chains(owned).withColumn("id", F.col("node"))
     is_top = F.isnull("node")
-    billed = _billed(terms.valid_invoices(invoices), "customer_uuid").withColumnRenamed("customer_uuid", "party_uuid")
+    billed = _billed(
+        terms.valid_invoices(invoices), "customer_uuid"
+    ).withColumnRenamed("customer_uuid", "party_uuid")
     placed = (
         parties.join(chains, "id", "left")
         .join(billed, "party_uuid", "left")
@@ -118,6 +145,19 @@ def holding_revenue(parties: DataFrame, invoices: DataFrame) -> DataFrame:
     return grouped.select(*placed.columns, "group_revenue")
 
 
+def repeated_invoices(invoices: DataFrame) -> DataFrame:
+    """The valid invoices that repeat an earlier one's customer, contract, day and amount, with its id.
+
+    An invoice without a contract repeats only others without one; one that lacks anything else repeats none.
+    """
+    dated = terms.valid_invoices(invoices).withColumn("invoice_date", terms.invoice_date())
+    alike = ("customer_uuid", "contract_uuid", "invoice_date", "amount")
+    complete = dated.dropna(subset=["customer_uuid", "invoice_date", "amount"])
+    keyed = complete.select("id", "invoice_uuid", F.struct(*alike).alias("content"))
+    paired = with_group_totals(keyed, ["content"], F.min("id").alias("original_id"), spread_by=["id"])
+    return paired.where("id != original_id").select("id", "invoice_uuid", "original_id", "content.*")
+
+
 def customer_documents(parties: DataFrame, service_contracts: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each party with all its contracts and invoices as lists in date order."""
     owner = F.col("customer_uuid").alias("party_uuid")

@@ -12,7 +12,7 @@ from mergewright.sources.target import Target
 
 
 def classify_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from its name whether a ledger category is a centralised payout, a decentralised one or neither."""
+    """Tell by name whether a ledger category is a centralised payout, a decentralised one or neither."""
     return monthly.categories(read_table(spark, data_dir, "ledger_entries"))
 
 
@@ -54,7 +54,9 @@ def contract_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_aging(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """List overdue receivables with the amount still open, the days late and an aging bucket."""
-    return accounts.receivables_aging(**read_tables(spark, data_dir, "ledger_entries", "parties"), as_of=as_of)
+    return accounts.receivables_aging(
+        **read_tables(spark, data_dir, "ledger_entries", "parties"), as_of=as_of
+    )
 
 
 def customer_revenue_12m(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -62,6 +64,11 @@ def customer_revenue_12m(spark: SparkSession, data_dir: str, *, as_of: date = AS
     return accounts.customer_revenue(**read_tables(spark, data_dir, "invoices", "parties"), as_of=as_of)
 
 
+def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the invoices that seem to have been issued twice, and so inflate every revenue report."""
+    return accounts.repeated_invoices(read_table(spark, data_dir, "invoices"))
+
+
 def holding_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll revenue up ownership chains of any depth to each company's top holding."""
     return accounts.holding_revenue(**read_tables(spark, data_dir, "parties", "invoices"))
@@ -69,15 +76,19 @@ def holding_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one document per party that lists all its contracts and invoices in date order."""
-    return accounts.customer_documents(**read_tables(spark, data_dir, "parties", "service_contracts", "invoices"))
+    return accounts.customer_documents(
+        **read_tables(spark, data_dir, "parties", "service_contracts", "invoices")
+    )
 
 
 def page_customer_invoices(spark: SparkSession, data_dir: str, *, page_size: int = 100) -> DataFrame:
-    """List each party's invoices in pages of bounded size, so that even the largest customer can be served."""
+    """List each party's invoices in pages, so that even the largest customer can be served."""
     return accounts.invoice_pages(**read_tables(spark, data_dir, "parties", "invoices"), page_size=page_size)
 
 
-def finance_refresh(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, target_dir: str | None = None) -> DataFrame:
+def finance_refresh(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, target_dir: str | None = None
+) -> DataFrame:
     """Publish the ten finance reports together from the same rows, with a control total for each."""
     tables = read_tables(spark, data_dir, "service_contracts", "invoices", "ledger_entries", "parties")
     return refresh_reports(**tables, as_of=as_of, target=Target(spark, target_dir))

@@ -27,12 +27,21 @@ def totals(invoices: DataFrame, ledger_entries: DataFrame) -> DataFrame:
     )
     kind, flow = F.col("kind"), F.col("flow")
     entries = ledger_entries.withColumn(
-        "flow", F.when(kind == terms.RECEIVABLE, "receivable").when(kind == terms.PAYABLE, terms.classification())
+        "flow",
+        F.when(kind == terms.RECEIVABLE, "receivable").when(kind == terms.PAYABLE, terms.classification()),
     )
     # Cash has no fallback date, and an entry that has an accrual date is in the same month on both bases.
-    settled = (F.col("status") == "ACQUITTED") & F.isnotnull("accrual_date") & flow.isin("receivable", terms.CENTRALISED)
-    paid = as_decimal(parse_strictly(F.col("raw_payload"), "struct<pago: variant>")["pago"], terms.PAYLOAD_AMOUNT)
-    booked = entries.select(month_of(terms.entry_date()).alias("month"), "flow", "amount", F.when(settled, paid).alias("paid"))
+    settled = (
+        (F.col("status") == "ACQUITTED")
+        & F.isnotnull("accrual_date")
+        & flow.isin("receivable", terms.CENTRALISED)
+    )
+    paid = as_decimal(
+        parse_strictly(F.col("raw_payload"), "struct<pago: variant>")["pago"], terms.PAYLOAD_AMOUNT
+    )
+    booked = entries.select(
+        month_of(terms.entry_date()).alias("month"), "flow", "amount", F.when(settled, paid).alias("paid")
+    )
 
     months = union_all([billed, booked]).groupBy("month")
     return months.agg(
@@ -45,7 +54,9 @@ def totals(invoices: DataFrame, ledger_entries: DataFrame) -> DataFrame:
         F.bool_or(flow.isin("invoice", terms.DECENTRALISED)).alias("has_volume"),
     ).where("month IS NOT NULL").withColumns(
         {
-            "accrual_commission": F.when(F.col("has_commission"), F.col("invoiced") - F.col("centralised")).cast(MONEY),
+            "accrual_commission": F.when(
+                F.col("has_commission"), F.col("invoiced") - F.col("centralised")
+            ).cast(MONEY),
             "total_volume": (F.col("invoiced") + F.col("decentralised")).cast(MONEY),
         }
     )
@@ -84,7 +95,9 @@ def payouts(ledger_entries: DataFrame, parties: DataFrame) -> DataFrame:
     )
     group = ("month", "party_uuid", "category_name", "classification")
     summed = (
-        payables.where(F.isnotnull("month") & F.col("classification").isin(terms.CENTRALISED, terms.DECENTRALISED))
+        payables.where(
+            F.isnotnull("month") & F.col("classification").isin(terms.CENTRALISED, terms.DECENTRALISED)
+        )
         .groupBy(*group)
         .agg(F.sum("amount").cast(MONEY).alias("total_amount"), F.count("*").alias("entry_count"))
     )

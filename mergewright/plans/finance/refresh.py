@@ -24,7 +24,7 @@ def refresh_reports(
     as_of: date,
     target: Target,
 ) -> DataFrame:
-    """Replace the ten reports in one release, and return each one's row count and control total as written."""
+    """Replace the ten reports in one release, and return their row counts and control totals as written."""
     totals = materialize(monthly.totals(invoices, ledger_entries))
     # Each report, with the column whose sum is its control total.
     reports: dict[str, tuple[Callable[[], DataFrame], str | None]] = {
@@ -33,10 +33,22 @@ def refresh_reports(
         "monthly_payment_volume": (lambda: monthly.payment_volume(totals), "total_volume"),
         "monthly_take_rate": (lambda: monthly.take_rate(totals, as_of), "accrual_commission"),
         "monthly_payouts": (lambda: monthly.payouts(ledger_entries, parties), "total_amount"),
-        "renewing_contracts": (lambda: accounts.renewing_contracts(service_contracts, parties, invoices, as_of), "recurring_value"),
-        "active_recurring_contracts": (lambda: accounts.active_recurring(service_contracts, as_of), "recurring_value"),
-        "contract_lifetime_value": (lambda: accounts.lifetime_value(service_contracts, invoices), "invoiced_total"),
-        "receivables_aging": (lambda: accounts.receivables_aging(ledger_entries, parties, as_of), "open_amount"),
+        "renewing_contracts": (
+            lambda: accounts.renewing_contracts(service_contracts, parties, invoices, as_of),
+            "recurring_value",
+        ),
+        "active_recurring_contracts": (
+            lambda: accounts.active_recurring(service_contracts, as_of),
+            "recurring_value",
+        ),
+        "contract_lifetime_value": (
+            lambda: accounts.lifetime_value(service_contracts, invoices),
+            "invoiced_total",
+        ),
+        "receivables_aging": (
+            lambda: accounts.receivables_aging(ledger_entries, parties, as_of),
+            "open_amount",
+        ),
         "customer_revenue_12m": (lambda: accounts.customer_revenue(invoices, parties, as_of), "revenue"),
     }
     draft = target.draft()
@@ -49,4 +61,6 @@ def refresh_reports(
     summary = map_concurrently(target.spark, write, reports)
     draft.properties["as_of"] = as_of.isoformat()
     draft.publish()
-    return small_table(target.spark, summary, f"report string, row_count bigint, control_total {_CONTROL_TOTAL}")
+    return small_table(
+        target.spark, summary, f"report string, row_count bigint, control_total {_CONTROL_TOTAL}"
+    )

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from mergewright.operators.skew import salted_join
 
 # Statuses of an invoice that does not count. They compare exactly, and a null status counts.
-VOID_STATUSES = ("CANCELADA", "CANCELLED", "INUTILIZADA", "INUTILIZED", "REJEITADA", "REJECTED", "NEGADA", "NEGATED")
+VOID_STATUSES = (
+    "CANCELADA",
+    "CANCELLED",
+    "INUTILIZADA",
+    "INUTILIZED",
+    "REJEITADA",
+    "REJECTED",
+    "NEGADA",
+    "NEGATED",
+)
 
 # Statuses of a contract that no longer bills, in upper case.
 ENDED_STATUSES = ("CANCELADO", "CANCELLED", "ENCERRADO", "FINALIZADO", "INATIVO")
@@ -49,10 +58,14 @@ def classification() -> Column:
     return F.when(F.isnotnull("category_uuid") & name.isNotNull(), F.coalesce(*matches, F.lit(OTHER)))
 
 
-def with_party(rows: DataFrame, parties: DataFrame, key: str, role: str, *, spread_by: Sequence[str] = ()) -> DataFrame:
+def with_party(
+    rows: DataFrame, parties: DataFrame, key: str, role: str, *, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``<role>_name`` and ``<role>_document`` of the party that `key` names, null if there is none.
 
     Where a party can have any number of rows, `spread_by` names columns that tell them apart.
     """
     details = parties.select("party_uuid", "name", "document").toDF(key, f"{role}_name", f"{role}_document")
-    return salted_join(rows, details, [key], "left", spread_by=spread_by) if spread_by else rows.join(details, key, "left")
+    return salted_join(
+        rows, details, [key], "left", spread_by=spread_by
+    ) if spread_by else rows.join(details, key, "left")

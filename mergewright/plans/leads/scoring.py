@@ -20,7 +20,14 @@ PERSONAL_PROVIDERS = (
 # Words of the titles that the CRM gives to deals that nobody has named.
 PLACEHOLDER_TITLE_WORDS = ("negócio", "negocio", "lead")
 
-SCORE_PARTS = ("org_points", "contact_points", "email_points", "phone_points", "activity_points", "title_points")
+SCORE_PARTS = (
+    "org_points",
+    "contact_points",
+    "email_points",
+    "phone_points",
+    "activity_points",
+    "title_points",
+)
 
 
 def email_type(email: Column) -> Column:
@@ -38,7 +45,10 @@ def phone_is_valid(phone: Column) -> Column:
 def with_contact_classes(deals: DataFrame) -> DataFrame:
     """Add ``email_type`` and ``phone_valid``."""
     return deals.withColumns(
-        {"email_type": email_type(F.col("person_email")), "phone_valid": phone_is_valid(F.col("person_phone"))}
+        {
+            "email_type": email_type(F.col("person_email")),
+            "phone_valid": phone_is_valid(F.col("person_phone")),
+        }
     )
 
 
@@ -52,7 +62,9 @@ def with_scores(deals: DataFrame) -> DataFrame:
     parts = {
         "org_points": points(is_filled(F.col("org_name")), 15),
         "contact_points": points(is_filled(F.col("person_name")), 15),
-        "email_points": F.when(email == "corporate", 40).when(email == "personal", 20).otherwise(points(phone, 15)),
+        "email_points": F.when(email == "corporate", 40)
+        .when(email == "personal", 20)
+        .otherwise(points(phone, 15)),
         "phone_points": points(phone, 10),
         "activity_points": points((F.col("activities_count") > 0) | (F.col("notes_count") > 0), 10),
         "title_points": points(~F.lower("title").rlike("|".join(PLACEHOLDER_TITLE_WORDS)), 10),

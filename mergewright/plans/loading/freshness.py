@@ -18,7 +18,11 @@ def change_time() -> Column:
 def census(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The row count and the latest change time of each table."""
     return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.max(change_time()).alias("last_change"))
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.max(change_time()).alias("last_change"),
+        )
         for name, rows in tables.items()
     )
 

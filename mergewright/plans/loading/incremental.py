@@ -43,7 +43,12 @@ class IncrementalLoad:
         if until > watermark:
             changed_at = F.col(self.changed_at)
             changes = source.where((changed_at >= wall_clock(watermark)) & (changed_at < wall_clock(until)))
-            self._publish(draft, changes.withColumn("_deleted", F.isnotnull(self.deleted_at)), progress["run"] + 1, until)
+            self._publish(
+                draft,
+                changes.withColumn("_deleted", F.isnotnull(self.deleted_at)),
+                progress["run"] + 1,
+                until,
+            )
 
     def read(self) -> DataFrame:
         return self._stored.read(self.target.current()).drop("_deleted")
@@ -54,7 +59,9 @@ class IncrementalLoad:
 
     @property
     def _stored(self) -> KeyedTable:
-        return KeyedTable(self.table, lambda rows: best_per_key(rows, [self.key], ["loaded_by"]).where("NOT _deleted"))
+        return KeyedTable(
+            self.table, lambda rows: best_per_key(rows, [self.key], ["loaded_by"]).where("NOT _deleted")
+        )
 
     def _publish(self, draft: Draft, changes: DataFrame, run: int, watermark: datetime) -> None:
         self._stored.upsert(draft, changes.withColumn("loaded_by", F.lit(run)))

@@ -18,12 +18,14 @@ log = logging.getLogger(__name__)
 _CHECKSUM = "array(bit_xor(_hash), sum(shiftright(_hash, 42))) AS checksum"
 
 
-def reload_table(draft: Draft, spec: TableSpec, source_rows: DataFrame, *, allow_drift: bool = False) -> TableOutcome:
+def reload_table(
+    draft: Draft, spec: TableSpec, source_rows: DataFrame, *, allow_drift: bool = False
+) -> TableOutcome:
     """Copy a table with one read of the source and one of the copy, and store its statistics."""
     wanted = conform(source_rows, spec, allow_drift=allow_drift)
     sent = Observation()
     draft.declare(spec)
-    written = draft.append(spec.name, _hashed(wanted).observe(sent, F.expr(_CHECKSUM)).drop("_hash"))
+    written = draft.write(spec.name, _hashed(wanted).observe(sent, F.expr(_CHECKSUM)).drop("_hash"))
     arrived = record_statistics(draft, spec.name, F.expr(_CHECKSUM))
     source_count = source_rows.count()
     divergent = 0 if arrived.checksum == sent.get["checksum"] else written.exceptAll(wanted).count()
@@ -40,9 +42,15 @@ def record_statistics(draft: Draft, name: str, *aggregates: Column) -> Row:
     table, rows = draft.tables[name], draft.read(name)
     nulls = ", ".join(f"count_if(`{column}` IS NULL)" for column in rows.columns)
     max_key = F.max(table.spec.serial or F.lit(None)).alias("max_key")
-    found = _hashed(rows).agg(F.count("*").alias("rows"), F.expr(f"array({nulls}) AS nulls"), max_key, *aggregates).first()
+    found = (
+        _hashed(rows)
+        .agg(F.count("*").alias("rows"), F.expr(f"array({nulls}) AS nulls"), max_key, *aggregates)
+        .first()
+    )
     table.properties.update(
-        row_count=found.rows, size_bytes=estimated_bytes(rows), null_counts=dict(zip(rows.columns, found.nulls, strict=True))
+        row_count=found.rows,
+        size_bytes=estimated_bytes(rows),
+        null_counts=dict(zip(rows.columns, found.nulls, strict=True)),
     )
     if table.spec.serial:
         table.properties["next_key"] = (found.max_key or 0) + 1

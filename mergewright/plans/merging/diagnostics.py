@@ -21,7 +21,9 @@ FIDELITY_COLUMNS = ("all_job_titles", "enrichment_meta", "enrichment_status", "i
 def source_conflicts(profile_sources: DataFrame) -> DataFrame:
     """One row per id text and column on which the two sources differ, saying which side is null."""
     active, everyone = (
-        profile_sources.where(F.col("source_table") == name).select("id", F.struct(*CONFLICT_COLUMNS).alias(name))
+        profile_sources.where(F.col("source_table") == name).select(
+            "id", F.struct(*CONFLICT_COLUMNS).alias(name)
+        )
         for name in PROFILE_SOURCES
     )
 
@@ -47,13 +49,17 @@ def merge_discards(profile_sources: DataFrame, executives: DataFrame) -> DataFra
         .when(~is_digits(text), "malformed_key")
         .when(numeric_key(text).isNull(), "overflow")
     )
-    rows = profile_sources.select("id", "source_table", numeric_key(text).alias("exec_id"), unusable.alias("reason"))
+    rows = profile_sources.select(
+        "id", "source_table", numeric_key(text).alias("exec_id"), unusable.alias("reason")
+    )
 
     winners = PROFILE_MERGE.winners(profile_sources, "source_key", "source_table")
     applied = winners.join(executives, "id", "left_semi").select(
         F.col("id").alias("exec_id"), F.array("source_key", "source_table").alias("applied")
     )
-    lost = F.when(F.isnull("applied"), "no_match").when(F.col("applied") != F.array("id", "source_table"), "outranked")
+    lost = F.when(F.isnull("applied"), "no_match").when(
+        F.col("applied") != F.array("id", "source_table"), "outranked"
+    )
     contenders = rows.where("reason IS NULL").join(applied, "exec_id", "left").withColumn("reason", lost)
     return rows.unionByName(contenders.drop("applied")).where("reason IS NOT NULL")
 
@@ -61,5 +67,7 @@ def merge_discards(profile_sources: DataFrame, executives: DataFrame) -> DataFra
 def fidelity(executives: DataFrame, profile_sources: DataFrame) -> DataFrame:
     """For each executive that has a source row, the merged columns that no longer equal it."""
     winners = PROFILE_MERGE.winners(profile_sources, *FIDELITY_COLUMNS)
-    compared = compare_to_source(executives, winners, "id", FIDELITY_COLUMNS, json_columns={"enrichment_meta"})
+    compared = compare_to_source(
+        executives, winners, "id", FIDELITY_COLUMNS, json_columns={"enrichment_meta"}
+    )
     return compared.withColumn("status", F.when(F.size("differing") == 0, "OK").otherwise("DIVERGE"))

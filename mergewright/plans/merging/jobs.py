@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from mergewright.errors import VerificationFailed
 from mergewright.functions.dates import wall_clock
+from mergewright.operators.stacking import union_all
 from mergewright.operators.upsert import current_versions, supersede
 from mergewright.plans.merging import diagnostics, lead_tables
-from mergewright.plans.merging.masters import DEAL_MERGE, PROFILE_MERGE, MasterMerge
+from mergewright.plans.merging.masters import DEAL_MERGE, MERGES, PROFILE_MERGE, MasterMerge
 from mergewright.plans.settings import HISTORY_END
 from mergewright.sources.tables import read_table, read_tables
 from mergewright.sources.target import Draft, Release, Target
@@ -29,7 +30,17 @@ def merge_profiles(spark: SparkSession, data_dir: str, *, target_dir: str | None
 def merge_deals(spark: SparkSession, data_dir: str, *, target_dir: str | None = None) -> DataFrame:
     """Give each master deal the notes, files, origin and campaign of its current version; insert nothing."""
     merged = _publish_merge(DEAL_MERGE, data_dir, Target(spark, target_dir))
-    return merged.select("id", "crm_id", "title", "person_role", "updated_at", "matched", *DEAL_MERGE.owned.schema.names)
+    return merged.select(
+        "id", "crm_id", "title", "person_role", "updated_at", "matched", *DEAL_MERGE.owned.schema.names
+    )
+
+
+def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, without writing, the values that both merges would fill, replace or blank in each column."""
+    return union_all(
+        merge.preview(read_table(spark, data_dir, merge.master), read_table(spark, data_dir, merge.source))
+        for merge in MERGES
+    )
 
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +63,9 @@ def upsert_lead_candidates(
 ) -> DataFrame:
     """Upsert deals by company and contact, history first; each conflict raises the candidate's version."""
     deals, target = read_table(spark, data_dir, "deals"), Target(spark, target_dir)
-    return lead_tables.read_candidates(_history_then_rest(deals, history_end, target, lead_tables.upsert_candidates))
+    return lead_tables.read_candidates(
+        _history_then_rest(deals, history_end, target, lead_tables.upsert_candidates)
+    )
 
 
 def upsert_landing_leads(
@@ -60,7 +73,9 @@ def upsert_landing_leads(
 ) -> DataFrame:
     """Upsert landing page submissions by email address, history first, counting how often each came."""
     deals, target = read_table(spark, data_dir, "deals"), Target(spark, target_dir)
-    return lead_tables.read_landing_leads(_history_then_rest(deals, history_end, target, lead_tables.upsert_submissions))
+    return lead_tables.read_landing_leads(
+        _history_then_rest(deals, history_end, target, lead_tables.upsert_submissions)
+    )
 
 
 def supersede_deal_versions(
@@ -74,9 +89,13 @@ def supersede_deal_versions(
     """Give each live deal that has changed a new active version, retiring its old ones in the same write."""
     deals = read_table(spark, data_dir, "deals")
     changed = deals.where((F.col("updated_at") >= wall_clock(changed_since)) & F.isnull("deleted_at"))
-    changes = changed.select(F.col("crm_id").alias("deal_id"), "person_role", wall_clock(now).alias("created_at"))
+    changes = changed.select(
+        F.col("crm_id").alias("deal_id"), "person_role", wall_clock(now).alias("created_at")
+    )
     draft = Target(spark, target_dir).draft()
-    history = draft.write("deal_versions", supersede(read_table(spark, data_dir, "deal_versions"), changes, "deal_id", now))
+    history = draft.write(
+        "deal_versions", supersede(read_table(spark, data_dir, "deal_versions"), changes, "deal_id", now)
+    )
     draft.properties["retired_rows"] = history.where("action = 'retired'").count()
     draft.publish()
     log.info("retired %d deal versions", draft.properties["retired_rows"])

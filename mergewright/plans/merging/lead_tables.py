@@ -57,7 +57,11 @@ def read_candidates(release: Release) -> DataFrame:
 def upsert_submissions(draft: Draft, deals: DataFrame) -> None:
     """Apply the landing page submissions among a batch of deals; those without an email are skipped."""
     submissions = deals.where(F.col("source_name") == "landing_page").withColumns(
-        {"dedupe_key": F.lower(F.trim("person_email")), "payload": F.col("raw_payload"), "updated_at": F.col("created_at")}
+        {
+            "dedupe_key": F.lower(F.trim("person_email")),
+            "payload": F.col("raw_payload"),
+            "updated_at": F.col("created_at"),
+        }
     )
     _LANDING_LEADS.upsert(draft, _LANDING_LEAD.summarize(submissions.where(F.col("dedupe_key") != "")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.keys import numeric_key
 from mergewright.operators.conform import add_missing_columns
-from mergewright.operators.merge import compare_to_source, update_from
+from mergewright.operators.merge import compare_to_source, count_changes, update_from
 from mergewright.operators.ordering import best_per_key
 from mergewright.operators.stacking import stack_by_priority, union_all
 from mergewright.sources.schemas import TableSpec
@@ -39,8 +39,9 @@ class TableOutcome:
 
     def __str__(self) -> str:
         return (
-            f"{self.table_name}: {self.source_rows} source, {self.matched_rows} matched, {self.discarded_rows} "
-            f"discarded, {self.target_rows} of {self.expected_rows} written, {self.divergent_rows} divergent"
+            f"{self.table_name}: {self.source_rows} source, {self.matched_rows} matched, "
+            f"{self.discarded_rows} discarded, {self.target_rows} of {self.expected_rows} written, "
+            f"{self.divergent_rows} divergent"
         )
 
 
@@ -68,12 +69,21 @@ class MasterMerge:
         return best_per_key(keyed.select(self.key, "rank", *columns), [self.key], ["rank"])
 
     def apply(self, master_rows: DataFrame, source_rows: DataFrame, *, flag: str | None = None) -> DataFrame:
-        """The master table after the merge. Owned columns that it lacks are added with their defaults first."""
+        """The master table after the merge. Owned columns that it lacks first get their defaults."""
         columns = self.owned.schema.names
         complete = add_missing_columns(master_rows, self.owned)
         return update_from(complete, self.winners(source_rows, *columns), self.key, columns, flag=flag)
 
-    def write(self, draft: Draft, master_rows: DataFrame, source_rows: DataFrame, *, flag: str | None = None) -> TableOutcome:
+    def preview(self, master_rows: DataFrame, source_rows: DataFrame) -> DataFrame:
+        """Per owned column, how many values `apply` would fill, replace and blank."""
+        columns = self.owned.schema.names
+        complete = add_missing_columns(master_rows, self.owned)
+        effects = count_changes(complete, self.winners(source_rows, *columns), self.key, columns)
+        return effects.select(F.lit(self.master).alias("table_name"), "*")
+
+    def write(
+        self, draft: Draft, master_rows: DataFrame, source_rows: DataFrame, *, flag: str | None = None
+    ) -> TableOutcome:
         """Write the merged master table into `draft`, and check the written files against the source."""
         written = draft.write(self.master, self.apply(master_rows, source_rows, flag=flag))
         columns = self.owned.schema.names
@@ -86,7 +96,9 @@ class MasterMerge:
             "target_rows": written,
             "divergent_rows": compared.where(F.size("differing") > 0),
         }
-        counts = union_all(rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in counted.items())
+        counts = union_all(
+            rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in counted.items()
+        )
         outcome = TableOutcome(self.master, **dict(counts.collect()))
         log.info("merged %s", outcome)
         return outcome
@@ -127,8 +139,12 @@ PROFILE_MERGE = MasterMerge(
 DEAL_MERGE = MasterMerge(
     source="deal_versions",
     owned=TableSpec(
-        "deals", "notes string, files string, origin string, utm_source string", defaults={"notes": "[]", "files": "[]"}
+        "deals",
+        "notes string, files string, origin string, utm_source string",
+        defaults={"notes": "[]", "files": "[]"},
     ),
     key="crm_id",
     candidates=_deal_candidates,
 )
+
+MERGES = (PROFILE_MERGE, DEAL_MERGE)

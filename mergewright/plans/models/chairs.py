@@ -20,7 +20,9 @@ def train(labelled: DataFrame) -> PipelineModel | None:
         return None
     regression = LogisticRegression(family="multinomial", regParam=0.02, maxIter=15, tol=1e-4)
     model = regression.fit(indexer.transform(_with_features(labelled)))
-    return PipelineModel([model, IndexToString(inputCol="prediction", outputCol="chair_inferred", labels=chairs)])
+    return PipelineModel(
+        [model, IndexToString(inputCol="prediction", outputCol="chair_inferred", labels=chairs)]
+    )
 
 
 def infer(model: PipelineModel | None, profiles: DataFrame) -> DataFrame:
@@ -28,7 +30,9 @@ def infer(model: PipelineModel | None, profiles: DataFrame) -> DataFrame:
     if model is None:
         return profiles.selectExpr("id", "string(NULL) AS chair_inferred", "double(NULL) AS confidence")
     predicted = model.transform(_with_features(profiles.select("id", "vector")))
-    return predicted.select("id", "chair_inferred", F.array_max(vector_to_array("probability")).alias("confidence"))
+    return predicted.select(
+        "id", "chair_inferred", F.array_max(vector_to_array("probability")).alias("confidence")
+    )
 
 
 def evaluate(inferred: DataFrame, executives: DataFrame) -> dict[str, float | None]:

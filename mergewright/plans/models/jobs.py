@@ -42,6 +42,8 @@ def deal_win_probability(
     return predicted
 
 
-def profile_segments(spark: SparkSession, data_dir: str, *, segments: int = 8, target_dir: str | None = None) -> DataFrame:
+def profile_segments(
+    spark: SparkSession, data_dir: str, *, segments: int = 8, target_dir: str | None = None
+) -> DataFrame:
     """Divide the profiles into segments of similar vectors, with each one's distance from its centre."""
     return publish_segments(read_table(spark, data_dir, "executives"), segments, Target(spark, target_dir))

@@ -25,7 +25,9 @@ def publish_segments(executives: DataFrame, count: int, target: Target, *, seed:
         members = model.transform(examples)
     else:
         members = profiles.withColumn("segment", F.lit(0))
-    means = members.groupBy("segment").agg(mean_vector("vector", EMBEDDING_DIMENSIONS).alias("centre"), F.count("*").alias("members"))
+    means = members.groupBy("segment").agg(
+        mean_vector("vector", EMBEDDING_DIMENSIONS).alias("centre"), F.count("*").alias("members")
+    )
     centres = target.replace("segment_centres", means)
     # There are at most `count` centres.
     return members.join(F.broadcast(centres), "segment").select(

@@ -33,7 +33,9 @@ def train(deals: DataFrame) -> PipelineModel | None:
         return None
     stages = [
         FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=_CATEGORY_SLOTS),
-        VectorAssembler(inputCols=[*SCORE_PARTS, *_QUANTITIES, "has_amount", "categories"], outputCol="features"),
+        VectorAssembler(
+            inputCols=[*SCORE_PARTS, *_QUANTITIES, "has_amount", "categories"], outputCol="features"
+        ),
         LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -51,7 +53,9 @@ def evaluate(predicted: DataFrame, deals: DataFrame) -> dict[str, float | None]:
     """Over the predicted deals that have closed: area under the ROC curve, mean probability and share won."""
     outcomes = predicted.join(closed(deals).select("crm_id", "label"), "crm_id")
     steps = outcomes.groupBy(F.round("win_probability", _CURVE_DECIMALS).alias("step")).agg(
-        F.sum("label").alias("won"), F.sum(1 - F.col("label")).alias("lost"), F.sum("win_probability").alias("expected")
+        F.sum("label").alias("won"),
+        F.sum(1 - F.col("label")).alias("lost"),
+        F.sum("win_probability").alias("expected"),
     )
     # The window sees one row per step of the curve.
     outranked = F.sum("lost").over(Window.orderBy("step")) - F.col("lost") / 2

@@ -23,7 +23,7 @@ NAME_SIMILARITY = Fraction("0.7")
 def similar_names(executives: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> DataFrame:
     """Every pair of executives whose names share at least `threshold` of their trigrams.
 
-    The result itself is quadratic in the number of namesakes; `clusters` gives the same links in one row each.
+    The result itself is quadratic in the number of namesakes; `clusters` needs only one row for each.
     """
     members = _name_groups(executives)
     with_namesakes = members.where("id != group").select("group").distinct()
@@ -34,8 +34,12 @@ def similar_names(executives: DataFrame, threshold: Fraction = NAME_SIMILARITY)
     others = members.select(F.col("group").alias("right_id"), F.col("id").alias("other"))
     halves = salted_join(ones, group_pairs, ["left_id"], spread_by=["one"])
     halves = halves.repartition(parallelism(executives.sparkSession), "one")
-    pairs = salted_join(halves, others, ["right_id"], spread_by=["one"]).where("left_id != right_id OR one < other")
-    return pairs.select(F.least("one", "other").alias("left_id"), F.greatest("one", "other").alias("right_id"), "similarity")
+    pairs = salted_join(halves, others, ["right_id"], spread_by=["one"]).where(
+        "left_id != right_id OR one < other"
+    )
+    return pairs.select(
+        F.least("one", "other").alias("left_id"), F.greatest("one", "other").alias("right_id"), "similarity"
+    )
 
 
 def clusters(executives: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> DataFrame:
@@ -44,7 +48,9 @@ def clusters(executives: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> Da
     Those who share a name or number are linked to the lowest id among them, never to each other.
     """
     by_name = _name_groups(executives)
-    by_document = _with_lowest_id(executives.where(is_filled(F.col("document"))).select("id", "document"), "document")
+    by_document = _with_lowest_id(
+        executives.where(is_filled(F.col("document"))).select("id", "document"), "document"
+    )
     links = [
         by_name.select("id", "group"),
         by_document.select("id", "group"),

@@ -24,12 +24,16 @@ def normalize_profiles(spark: SparkSession, data_dir: str, *, active_only: bool
     return views.normalized(_executives(spark, data_dir), active_only=active_only)
 
 
-def search_industries(spark: SparkSession, data_dir: str, *, terms: Sequence[str] = FINANCE_INDUSTRIES) -> DataFrame:
+def search_industries(
+    spark: SparkSession, data_dir: str, *, terms: Sequence[str] = FINANCE_INDUSTRIES
+) -> DataFrame:
     """Find the available executives whose industries mention any of the terms."""
     return search.by_industry(_executives(spark, data_dir), terms)
 
 
-def match_job_titles(spark: SparkSession, data_dir: str, *, titles: Sequence[str] = FINANCE_TITLES) -> DataFrame:
+def match_job_titles(
+    spark: SparkSession, data_dir: str, *, titles: Sequence[str] = FINANCE_TITLES
+) -> DataFrame:
     """Find the executives who have held any, or all, of the titles."""
     return search.by_titles(_executives(spark, data_dir), titles)
 
@@ -39,7 +43,9 @@ def text_search(spark: SparkSession, data_dir: str, *, queries: Sequence[str] =
     return search.by_text(_executives(spark, data_dir), queries)
 
 
-def stemmed_text_search(spark: SparkSession, data_dir: str, *, queries: Sequence[str] = INFLECTED_QUERIES) -> DataFrame:
+def stemmed_text_search(
+    spark: SparkSession, data_dir: str, *, queries: Sequence[str] = INFLECTED_QUERIES
+) -> DataFrame:
     """Find the profiles that contain every word of a Portuguese query in any inflected form."""
     return search.by_text(_executives(spark, data_dir), queries, stemmed=True)
 
@@ -65,17 +71,23 @@ def hybrid_search(spark: SparkSession, data_dir: str, *, brief: matching.Brief =
     return matching.hybrid_search(_executives(spark, data_dir), brief)
 
 
-def fuzzy_duplicate_names(spark: SparkSession, data_dir: str, *, threshold: Fraction = duplicates.NAME_SIMILARITY) -> DataFrame:
+def fuzzy_duplicate_names(
+    spark: SparkSession, data_dir: str, *, threshold: Fraction = duplicates.NAME_SIMILARITY
+) -> DataFrame:
     """List the pairs of executives whose names are so alike that they may be one person."""
     return duplicates.similar_names(_executives(spark, data_dir), threshold)
 
 
-def duplicate_clusters(spark: SparkSession, data_dir: str, *, threshold: Fraction = duplicates.NAME_SIMILARITY) -> DataFrame:
+def duplicate_clusters(
+    spark: SparkSession, data_dir: str, *, threshold: Fraction = duplicates.NAME_SIMILARITY
+) -> DataFrame:
     """Group executives linked by similar names or a shared tax number, and pick the record to keep."""
     return duplicates.clusters(_executives(spark, data_dir), threshold)
 
 
-def score_profiles(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, target_dir: str | None = None) -> DataFrame:
+def score_profiles(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, target_dir: str | None = None
+) -> DataFrame:
     """Score every profile's completeness and attractiveness, and add the day's snapshot to earlier ones."""
     current = scores.profile_scores(**read_tables(spark, data_dir, "executives", "page_views"), as_of=as_of)
     return scores.keep_snapshot(current, as_of, Target(spark, target_dir))

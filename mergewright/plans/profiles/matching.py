@@ -22,7 +22,13 @@ from mergewright.workspace import materialize
 SEARCH_WEIGHTS = {"by_vector": 1.0, "by_industry": 1.0, "by_title": 1.5, "by_text": 1.5}
 
 # The share of each signal, all between 0 and 1, in how well a shortlisted candidate fits an opening.
-FIT_WEIGHTS = {"similarity": 0.5, "same_chair": 0.15, "held_title": 0.15, "knows_industry": 0.1, "quality": 0.1}
+FIT_WEIGHTS = {
+    "similarity": 0.5,
+    "same_chair": 0.15,
+    "held_title": 0.15,
+    "knows_industry": 0.1,
+    "quality": 0.1,
+}
 
 
 @dataclass(frozen=True)
@@ -49,20 +55,30 @@ def hybrid_search(executives: DataFrame, brief: Brief) -> DataFrame:
     searches = {
         "by_vector": F.isnotnull("similarity"),
         "by_industry": reduce(or_, map(search.mentions_industry, brief.industries), F.lit(False)),
-        "by_title": F.exists("all_job_titles", lambda title: F.lower(title).contains(brief.title_fragment.lower())),
-        "by_text": hits(F.col("words"), query_words(F.lit(brief.text_query), search.QUERY_STOP_WORDS)).isNotNull(),
+        "by_title": F.exists(
+            "all_job_titles", lambda title: F.lower(title).contains(brief.title_fragment.lower())
+        ),
+        "by_text": hits(
+            F.col("words"), query_words(F.lit(brief.text_query), search.QUERY_STOP_WORDS)
+        ).isNotNull(),
     }
     # There are at most `vector_candidates` nearest profiles.
     joined = pool.join(F.broadcast(nearest), F.col("id") == F.col("neighbor_id"), "left")
     flags = F.struct(*(_holds(found).alias(name) for name, found in searches.items()))
     # The generator keeps the filter below from running each search a second time.
-    flagged = joined.withColumn("words", words(views.searchable_text())).select("id", "similarity", F.inline(F.array(flags)))
+    flagged = joined.withColumn("words", words(views.searchable_text())).select(
+        "id", "similarity", F.inline(F.array(flags))
+    )
     score = _weighted_sum(SEARCH_WEIGHTS) + F.greatest("similarity", F.lit(0.0))
-    found = flagged.where(" OR ".join(searches)).select(F.col("id").alias("exec_id"), *searches, score.alias("score"))
+    found = flagged.where(" OR ".join(searches)).select(
+        F.col("id").alias("exec_id"), *searches, score.alias("score")
+    )
     return number_rows(materialize(found), [F.desc("score"), "exec_id"], "position")
 
 
-def rank_candidates(executives: DataFrame, openings: DataFrame, *, shortlist: int = 50, keep: int = 10) -> DataFrame:
+def rank_candidates(
+    executives: DataFrame, openings: DataFrame, *, shortlist: int = 50, keep: int = 10
+) -> DataFrame:
     """The best `keep` candidates for each opening.
 
     `openings` has ``opening_id``, ``title``, ``chair``, ``industry`` and ``embedding``. Every available
@@ -71,9 +87,16 @@ def rank_candidates(executives: DataFrame, openings: DataFrame, *, shortlist: in
     pool = views.with_vectors(views.available(executives))
     briefs = views.with_vectors(openings).withColumnRenamed("opening_id", "id")
     nearest = materialize(exact_neighbours(briefs, pool, shortlist, exclude_self=False).drop("position"))
-    wanted = briefs.select(F.col("id").alias("query_id"), F.struct("title", "chair", "industry").alias("wanted"))
+    wanted = briefs.select(
+        F.col("id").alias("query_id"), F.struct("title", "chair", "industry").alias("wanted")
+    )
     offered = pool.select(
-        F.col("id").alias("neighbor_id"), "chair", "job_title", "all_job_titles", "industries_experience", "quality_score"
+        F.col("id").alias("neighbor_id"),
+        "chair",
+        "job_title",
+        "all_job_titles",
+        "industries_experience",
+        "quality_score",
     )
     pairs = salted_join(nearest, offered, ["neighbor_id"], spread_by=["query_id"]).join(wanted, "query_id")
 
@@ -86,7 +109,9 @@ def rank_candidates(executives: DataFrame, openings: DataFrame, *, shortlist: in
         _holds(F.col("chair") == F.col("wanted.chair")).alias("same_chair"),
         _holds((F.col("job_title") == title) | F.array_contains("all_job_titles", title)).alias("held_title"),
         _holds(F.array_contains(industries, F.lower("wanted.industry"))).alias("knows_industry"),
-        F.least(F.greatest(F.col("quality_score").cast("double") / 100, F.lit(0.0)), F.lit(1.0)).alias("quality"),
+        F.least(
+            F.greatest(F.col("quality_score").cast("double") / 100, F.lit(0.0)), F.lit(1.0)
+        ).alias("quality"),
     )
     fitted = signals.withColumn("fit", F.round(_weighted_sum(FIT_WEIGHTS), 9))
     return top_per_group(fitted, ["opening_id"], [F.desc("fit"), "exec_id"], keep)

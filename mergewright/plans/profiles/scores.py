@@ -58,21 +58,28 @@ def profile_scores(executives: DataFrame, page_views: DataFrame, as_of: date) ->
 
     interest = F.zeroifnull("interest")
     scored = executives.select("id", quality_score().alias("quality_score")).join(demand, "id", "left")
-    scored = scored.withColumn("attractiveness_score", F.round(10 * interest / (interest + MIDDLING_INTEREST), 4))
+    scored = scored.withColumn(
+        "attractiveness_score", F.round(10 * interest / (interest + MIDDLING_INTEREST), 4)
+    )
     quality, attractiveness = F.col("quality_score"), F.col("attractiveness_score")
     return scored.select(
         F.lit(as_of).alias("snapshot_date"),
         F.col("id").alias("exec_id"),
         quality,
-        F.when(quality >= 80, "complete").when(quality >= 50, "partial").otherwise("thin").alias("quality_class"),
+        F.when(quality >= 80, "complete")
+        .when(quality >= 50, "partial")
+        .otherwise("thin")
+        .alias("quality_class"),
         attractiveness,
-        F.when(attractiveness >= 5, "sought").when(attractiveness > 0, "seen").otherwise("unseen").alias("attractiveness_class"),
+        F.when(attractiveness >= 5, "sought")
+        .when(attractiveness > 0, "seen")
+        .otherwise("unseen")
+        .alias("attractiveness_class"),
     )
 
 
 def keep_snapshot(scores: DataFrame, as_of: date, target: Target) -> DataFrame:
     """Add the scores of `as_of` to the stored snapshots, replacing only that day's, and return them all."""
     draft = target.draft()
-    draft.drop_period(_SNAPSHOTS, as_of)
-    draft.append(_SNAPSHOTS, scores, period=F.col("snapshot_date"))
+    draft.replace_period(_SNAPSHOTS, scores, as_of)
     return draft.publish().read(_SNAPSHOTS)

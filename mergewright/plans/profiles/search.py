@@ -24,8 +24,14 @@ def mentions_industry(term: str) -> Column:
 
 def by_industry(executives: DataFrame, terms: Sequence[str]) -> DataFrame:
     """The available executives whose industries mention any of the terms, with those that matched."""
-    matched = F.array_compact(F.array(*(F.when(mentions_industry(term), term) for term in dict.fromkeys(terms))))
-    return views.available(executives).select("id", "name", matched.alias("matched_terms")).where("size(matched_terms) > 0")
+    matched = F.array_compact(
+        F.array(*(F.when(mentions_industry(term), term) for term in dict.fromkeys(terms)))
+    )
+    return (
+        views.available(executives)
+        .select("id", "name", matched.alias("matched_terms"))
+        .where("size(matched_terms) > 0")
+    )
 
 
 def by_titles(executives: DataFrame, titles: Sequence[str]) -> DataFrame:

@@ -22,12 +22,16 @@ def available(executives: DataFrame) -> DataFrame:
 
 def with_vectors(executives: DataFrame) -> DataFrame:
     """The executives whose embedding can be compared with others, which is renamed to ``vector``."""
-    return executives.where(is_usable(F.col("embedding"), EMBEDDING_DIMENSIONS)).withColumnRenamed("embedding", "vector")
+    return executives.where(
+        is_usable(F.col("embedding"), EMBEDDING_DIMENSIONS)
+    ).withColumnRenamed("embedding", "vector")
 
 
 def searchable_text() -> Column:
     """Resume, job title and cases as one text without markup."""
-    return F.concat_ws(" ", strip_tags(F.col("resume_experience")), "job_title", strip_tags(F.col("important_cases")))
+    return F.concat_ws(
+        " ", strip_tags(F.col("resume_experience")), "job_title", strip_tags(F.col("important_cases"))
+    )
 
 
 def normalized(executives: DataFrame, *, active_only: bool = False) -> DataFrame:

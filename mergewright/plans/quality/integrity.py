@@ -29,7 +29,7 @@ def audit(
     conventions: Mapping[str, str] = NAMING_CONVENTIONS,
     exclude: Collection[str] = (),
 ) -> DataFrame:
-    """One row per check, hard ones first: key counters, primary keys, and orphans of implied relationships."""
+    """One row per check, hard ones first: key counters, primary keys, and orphans of implied keys."""
     target = catalog.where(is_object("target", "table"))
     keyed = target.groupBy("db_id", "object_name").agg(F.count_if("is_key").alias("key_columns"))
     findings = [
@@ -37,7 +37,9 @@ def audit(
         _finding("primary_keys", "INFO", keyed.agg(F.count("*"), F.count_if(F.col("key_columns") == 0))),
     ]
     for key in implied_keys(tables, conventions, exclude):
-        findings.append(_finding(f"{key.table}.{key.column}", "AUDIT", orphan_counts(tables, key)).where("checked > 0"))
+        findings.append(
+            _finding(f"{key.table}.{key.column}", "AUDIT", orphan_counts(tables, key)).where("checked > 0")
+        )
 
     # The windows see one row per check.
     in_order = Window.orderBy(F.col("check_class") != "HARD", "item")
@@ -56,4 +58,6 @@ def audit(
 
 def _finding(item: str, check_class: str, counts: DataFrame) -> DataFrame:
     status = F.when(F.col("bad") > 0, _STATUS_IF_BAD[check_class]).otherwise("OK")
-    return counts.toDF("checked", "bad").withColumns({"item": F.lit(item), "check_class": F.lit(check_class), "status": status})
+    return counts.toDF("checked", "bad").withColumns(
+        {"item": F.lit(item), "check_class": F.lit(check_class), "status": status}
+    )

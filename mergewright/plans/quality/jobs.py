@@ -50,7 +50,11 @@ def integrity_audit(spark: SparkSession, data_dir: str, *, exclude: Sequence[str
 
 
 def table_statistics(
-    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = ANALYZED_TABLES, target_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = ANALYZED_TABLES,
+    target_dir: str | None = None,
 ) -> DataFrame:
     """Store exact statistics of every column, and warn about tables with rows that still have none."""
     loaded = read_tables(spark, data_dir, *tables)
@@ -60,7 +64,9 @@ def table_statistics(
     return stored
 
 
-def approx_column_statistics(spark: SparkSession, data_dir: str, *, target_dir: str | None = None) -> DataFrame:
+def approx_column_statistics(
+    spark: SparkSession, data_dir: str, *, target_dir: str | None = None
+) -> DataFrame:
     """Store sketched distinct counts and dominant values of the join columns, to see skew coming."""
     estimates = estimated_statistics(read_tables(spark, data_dir, *JOIN_COLUMNS), JOIN_COLUMNS)
     return Target(spark, target_dir).replace("join_column_statistics", estimates)

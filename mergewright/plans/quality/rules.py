@@ -13,7 +13,11 @@ UNIQUE_KEYS = (
 
 ROW_RULES = (
     RowRule("name_present", "executives", "name IS NOT NULL"),
-    RowRule("status_allowed", "executives", "status IN ('active', 'pending', 'waiting_approval', 'inactive', 'rejected')"),
+    RowRule(
+        "status_allowed",
+        "executives",
+        "status IN ('active', 'pending', 'waiting_approval', 'inactive', 'rejected')",
+    ),
     RowRule("vector_size", "executives", f"array_size(embedding) = {EMBEDDING_DIMENSIONS}"),
     RowRule("time_order", "executives", "updated_at >= created_at"),
     RowRule("score_range", "profile_sources", "quality_score BETWEEN 0 AND 100"),

@@ -23,9 +23,17 @@ QUANTILE_ACCURACY = 2000
 
 def top_statements(db_sessions: DataFrame, limit: int) -> DataFrame:
     """Each database's statements with the most total time, grouped by role and their full text."""
-    calls = _once(db_sessions.dropna(subset=["exec_ms", "query_text"]), "role_name", "query_text", "exec_ms", "row_count")
+    calls = _once(
+        db_sessions.dropna(subset=["exec_ms", "query_text"]),
+        "role_name",
+        "query_text",
+        "exec_ms",
+        "row_count",
+    )
     totals = calls.groupBy("db_id", "role_name", "query_text").agg(
-        F.count("*").alias("calls"), F.sum("exec_ms").alias("exec_ms"), sum_or_zero("row_count", "bigint").alias("total_rows")
+        F.count("*").alias("calls"),
+        F.sum("exec_ms").alias("exec_ms"),
+        sum_or_zero("row_count", "bigint").alias("total_rows"),
     )
     order = (F.desc("exec_ms"), F.asc_nulls_last("role_name"), "query_text")
     return top_per_group(totals, ["db_id"], order, min(max(limit, 1), MAX_TOP_STATEMENTS)).select(
@@ -45,14 +53,17 @@ def latency_quantiles(db_sessions: DataFrame) -> DataFrame:
     calls = _once(db_sessions.where("exec_ms IS NOT NULL"), "role_name", "exec_ms")
     quantiles = F.percentile_approx("exec_ms", list(LATENCY_QUANTILES.values()), QUANTILE_ACCURACY)
     return calls.groupBy(day_of("captured_at").alias("capture_date"), "role_name").agg(
-        F.count("*").alias("calls"), *(quantiles[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES))
+        F.count("*").alias("calls"),
+        *(quantiles[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES)),
     )
 
 
 def ages(db_sessions: DataFrame) -> DataFrame:
     """How long each client has been in its statement, or else connected, numbered by state and start."""
     age = micros_between(F.coalesce("query_start", "backend_start"), F.col("captured_at"))
-    clients = _once(_clients(db_sessions), "role_name", "state", age.alias("age_micros"), _statement(), "query_start")
+    clients = _once(
+        _clients(db_sessions), "role_name", "state", age.alias("age_micros"), _statement(), "query_start"
+    )
     order = (F.asc_nulls_last("state"), F.asc_nulls_last("query_start"), "pid")
     numbered = number_rows(clients, order, "position", within=CAPTURE)
     return numbered.withColumn("position", F.col("position").cast("int")).drop("query_start")
@@ -88,7 +99,9 @@ def blocking_roots(db_sessions: DataFrame) -> DataFrame:
     """For each waiting session, the one at the head of its chain of waits, or that it is deadlocked."""
     waits = _once(db_sessions, F.get("blockers", 0).alias("parent")).where("parent IS NOT NULL")
     chains = follow_chains(materialize(waits.withColumnRenamed("pid", "node")), CAPTURE)
-    counted = with_group_totals(chains, [*CAPTURE, "root"], F.count("*").alias("root_waiters"), spread_by=["node"])
+    counted = with_group_totals(
+        chains, [*CAPTURE, "root"], F.count("*").alias("root_waiters"), spread_by=["node"]
+    )
     return counted.select(
         *CAPTURE,
         F.col("node").alias("pid"),

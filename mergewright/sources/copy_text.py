@@ -46,7 +46,10 @@ def read_copy_text(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     complaint = F.format_string(f"expected {len(schema)} fields, found %d", found)
     checked = lines.where(F.assert_true(found == len(schema), complaint).isNull())
     return checked.select(
-        *(_decode_field(F.col("fields")[index], column).alias(column.name) for index, column in enumerate(schema))
+        *(
+            _decode_field(F.col("fields")[index], column).alias(column.name)
+            for index, column in enumerate(schema)
+        )
     )
 
 

@@ -1,7 +1,9 @@
 """Small metadata files on whatever file system the cluster is configured for."""
 
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,32 +17,23 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._matching(pattern)]
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or []]
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        entries = self._matching(pattern)
+        """The last of `names`, without fetching the others from the JVM."""
+        entries = self._files.globStatus(self._child(pattern))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a complete file appear in one step; false if the name is already taken."""
         final, pending = self._child(name), self._child(f"_pending-{uuid.uuid4().hex}")
-        stream = self._files.create(pending, False)
-        try:
+        with closing(self._files.create(pending, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         return not self._files.exists(final) and self._files.rename(pending, final)
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
-
-    def _matching(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []

@@ -2,30 +2,26 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field, replace
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 from itertools import pairwise
 from pathlib import Path
-from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
-from mergewright.errors import MergewrightError, VerificationFailed
-from mergewright.session import map_concurrently
+from mergewright.errors import VerificationFailed
 from mergewright.sources.schemas import TableSpec
-from mergewright.sources.snapshot import Snapshot
-from mergewright.sources.target import Target
-from mergewright.workspace import new_folder
+
+_LOAD_ATTEMPTS = 3
 
 # The SQL state with which the embedded database confirms that it has been dropped.
 _DROPPED = "08006"
 
-_STRICT = {"mode": "FAILFAST"}
-
 
 @dataclass(frozen=True)
 class Database:
@@ -43,40 +39,36 @@ class Database:
         Every action reads the database again, so stage the result before using it twice.
         """
         ranges = self._even_ranges(spec.name, spec.serial) if spec.serial else None
-        rows = self.spark.read.jdbc(self.url, self._quote(spec.name), predicates=ranges, properties=self._settings())
+        rows = self._select(self._quote(spec.name), predicates=ranges)
 
         def declared(column: StructField) -> Column:
-            value, is_text = F.col(f"`{column.name}`"), isinstance(rows.schema[column.name].dataType, StringType)
-            return F.from_json(value, column.dataType, _STRICT) if is_text and _is_nested(column) else value.cast(column.dataType)
+            value = F.col(f"`{column.name}`")
+            if _held_as_json(column, rows.schema):
+                return F.from_json(value, column.dataType, {"mode": "FAILFAST"})
+            return value.cast(column.dataType)
 
         return rows.select(*(declared(column).alias(column.name) for column in spec.schema))
 
     def describe(self, spec: TableSpec) -> TableSpec:
         """`spec` with the columns that the table really has."""
-        found = self.spark.read.jdbc(self.url, self._quote(spec.name), properties=self._settings()).schema
-        return spec.with_columns_of(found)
+        return spec.with_columns_of(self._select(self._quote(spec.name)).schema)
 
-    def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's content in one transaction, creating the table if need be.
+    def replace_tables(
+        self, tables: Mapping[str, DataFrame], parents: Mapping[str, Sequence[str]] | None = None
+    ) -> None:
+        """Replace the content of all the tables in one transaction, creating those that do not exist.
 
-        Tasks commit on their own, and one that is run again after a lost executor inserts twice. So they
-        fill a side table, which takes effect only if it holds the right number of rows. Lists and structs
-        are stored as JSON text, which every database can hold and `read` turns back.
+        `parents` names the tables that each has foreign keys to; they are emptied after it and filled before.
         """
-        rows = rows.withColumns({column.name: F.to_json(column.name) for column in rows.schema if _is_nested(column)})
-        final, side = self._quote(table), self._quote(f"load_{uuid.uuid4().hex}")
-        settings = self._settings() | {"numPartitions": str(self.connections)}
-        columns = ", ".join(map(self._quote, rows.columns))
-        rows.limit(0).write.jdbc(self.url, side, properties=settings)
-        try:
-            rows.repartition(self.connections).write.jdbc(self.url, side, "append", settings)
-            loaded, expected = self._first_row(f"SELECT COUNT(*) AS loaded FROM {side}")[0], rows.count()
-            if loaded != expected:
-                raise VerificationFailed(f"{table}: {loaded} rows arrived instead of {expected}")
-            rows.limit(0).write.jdbc(self.url, final, "ignore", settings)
-            self.execute(f"DELETE FROM {final}", f"INSERT INTO {final} ({columns}) SELECT {columns} FROM {side}")
-        finally:
-            self.execute(f"DROP TABLE {side}")
+        dependencies = {name: set((parents or {}).get(name, ())) & tables.keys() - {name} for name in tables}
+        parents_first = list(TopologicalSorter(dependencies).static_order())
+        statements = [f"DELETE FROM {self._quote(name)}" for name in reversed(parents_first)]
+        with ExitStack() as side_tables:
+            for name in parents_first:
+                table, columns = self._quote(name), ", ".join(map(self._quote, tables[name].columns))
+                side = side_tables.enter_context(self._side_table(table, columns, tables[name]))
+                statements.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side}")
+            self.execute(*statements)
 
     def table_names(self) -> list[str]:
         """The tables of the connection's default schema."""
@@ -109,13 +101,47 @@ class Database:
                 connection.rollback()
                 raise
 
+    @contextmanager
+    def _side_table(self, table: str, columns: str, rows: DataFrame) -> Iterator[str]:
+        """A temporary table like `table` that holds exactly `rows`.
+
+        Tasks commit on their own, and one that is run again after losing its executor may insert twice.
+        So the rows are counted, and loaded again if the count is off.
+        """
+        rows, expected = self._as_stored(table, rows), rows.count()
+        side = self._quote(f"load_{uuid.uuid4().hex}")
+        self.execute(f"CREATE TABLE {side} AS SELECT {columns} FROM {table} WITH NO DATA")
+        try:
+            for _ in range(_LOAD_ATTEMPTS):
+                rows.repartition(self.connections).write.jdbc(self.url, side, "append", self._settings())
+                if self._first_row(f"SELECT COUNT(*) AS loaded FROM {side}")[0] == expected:
+                    yield side
+                    return
+                self.execute(f"DELETE FROM {side}")
+            raise VerificationFailed(f"{table} never received exactly its {expected} rows")
+        finally:
+            self.execute(f"DROP TABLE {side}")
+
+    def _as_stored(self, table: str, rows: DataFrame) -> DataFrame:
+        """`rows` in the form that `table` holds. A new table gets JSON text for lists, maps and structs."""
+
+        def with_json(names: list[str]) -> DataFrame:
+            return rows.withColumns({name: F.to_json(name) for name in names})
+
+        nested = [column.name for column in rows.schema if not isinstance(column.dataType, AtomicType)]
+        with_json(nested).limit(0).write.jdbc(self.url, table, "ignore", self._settings())
+        in_database = self._select(table).schema
+        return with_json([column.name for column in rows.schema if _held_as_json(column, in_database)])
+
     def _even_ranges(self, table: str, key: str) -> list[str] | None:
         """Conditions that split a table into about equal parts, however far apart its keys lie."""
         source, column = self._quote(table), self._quote(key)
         low, high = self._first_row(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {source}")
         if low == high or self.connections == 1:
             return None
-        keys = self.spark.read.jdbc(self.url, source, key, low, high, self.connections, properties=self._settings())
+        keys = self._select(
+            source, column=key, lowerBound=low, upperBound=high, numPartitions=self.connections
+        )
         shares = [part / self.connections for part in range(1, self.connections)]
         cuts = sorted({int(cut) for cut in keys.approxQuantile(key, shares, 0.001) if low < cut < high})
         if not cuts:
@@ -124,7 +150,10 @@ class Database:
         return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
     def _first_row(self, query: str) -> Sequence:
-        return self.spark.read.jdbc(self.url, f"({query}) answer", properties=self._settings()).collect()[0]
+        return self._select(f"({query}) answer").collect()[0]
+
+    def _select(self, source: str, **division) -> DataFrame:
+        return self.spark.read.jdbc(self.url, source, properties=self._settings(), **division)
 
     def _settings(self) -> dict[str, str]:
         batch = str(self.batch_rows)
@@ -140,7 +169,9 @@ def embedded_database(spark: SparkSession, *, from_backup: Path | None = None) -
 
     It needs no server and opens no port, so only a session in local mode can use it.
     """
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.getProperties().putIfAbsent(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     url = f"jdbc:derby:memory:db{uuid.uuid4().hex}"
     Database(spark, f"{url};createFrom={from_backup}" if from_backup else f"{url};create=true").execute()
     try:
@@ -153,47 +184,7 @@ def embedded_database(spark: SparkSession, *, from_backup: Path | None = None) -
                 raise
 
 
-@contextmanager
-def one_instant(database: Database) -> Iterator[Database]:
-    """A way into `database` through which all connections see the same instant, while writers go on."""
-    if database.url.startswith("jdbc:postgresql:"):
-        # An exported snapshot can be joined for as long as the transaction that exported it stays open.
-        isolate = "SET TRANSACTION ISOLATION LEVEL REPEATABLE READ, READ ONLY"
-        with database.transaction() as connection, closing(connection.createStatement()) as runner:
-            runner.execute(isolate)
-            exported = runner.executeQuery("SELECT pg_export_snapshot()")
-            exported.next()
-            join = f"{isolate}; SET TRANSACTION SNAPSHOT '{exported.getString(1)}'"
-            yield replace(database, options={**database.options, "sessionInitStatement": join})
-    elif database.url.startswith("jdbc:derby:"):
-        # Derby keeps no old row versions, but its online backup holds whole transactions only.
-        backup = Path(urlparse(new_folder(database.spark, "backup")).path)
-        database.execute(f"CALL SYSCS_UTIL.SYSCS_BACKUP_DATABASE('{backup}')")
-        with embedded_database(database.spark, from_backup=next(backup.iterdir())) as copy:
-            yield replace(database, url=copy.url)
-    else:
-        raise MergewrightError("a consistent extract is supported for PostgreSQL and Derby only")
-
-
-def stage_tables(database: Database, specs: Sequence[TableSpec], staging: Target) -> Snapshot:
-    """Extract the declared columns once and publish them together, so that later steps see the same rows."""
-    inventory = frozenset(database.table_names())
-    draft = staging.draft()
-
-    def stage(spec: TableSpec) -> tuple[str, DataFrame]:
-        return spec.name, draft.write(spec.name, database.read(spec))
-
-    tables = dict(map_concurrently(database.spark, stage, [spec for spec in specs if spec.name in inventory]))
-    draft.publish()
-    return Snapshot(tables, inventory)
-
-
-def snapshot_database(database: Database, specs: Sequence[TableSpec], staging: Target) -> Snapshot:
-    """Stage whole tables of a live database as of one instant, with any undeclared columns as drift."""
-    with one_instant(database) as frozen:
-        present = frozen.table_names()
-        return stage_tables(frozen, [frozen.describe(spec) for spec in specs if spec.name in present], staging)
-
-
-def _is_nested(column: StructField) -> bool:
-    return not isinstance(column.dataType, AtomicType)
+def _held_as_json(column: StructField, in_database: StructType) -> bool:
+    """True for a list, map or struct that the database has a text column for."""
+    is_nested = not isinstance(column.dataType, AtomicType)
+    return is_nested and isinstance(in_database[column.name].dataType, StringType)

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from mergewright.operators.skew import estimated_bytes
-from mergewright.sources.target import Draft, Release
+from mergewright.sources.target import MAX_FOLDERS, Draft, Release
 
-# The table is rewritten once the waiting changes reach this share of its size, or this many folders.
+# A table up to this size is simply rewritten with every batch.
+SMALL_TABLE_BYTES = 16 * 2**20
+# A larger one is rewritten once the waiting changes reach this share of its size.
 REWRITE_SHARE = 0.25
-MAX_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -28,10 +29,14 @@ class KeyedTable:
         if self.name not in draft.tables:
             self._rewrite(draft, changes)
             return
+        table = draft.tables[self.name]
+        size = table.properties.get("combined_bytes", 0)
+        if size <= SMALL_TABLE_BYTES:
+            self._rewrite(draft, draft.read(self.name).unionByName(changes))
+            return
         draft.append(self.name, changes)
-        table, everything = draft.tables[self.name], draft.read(self.name)
-        limit = table.properties.get("combined_bytes", 0) * (1 + REWRITE_SHARE)
-        if len(table.folders) > MAX_FOLDERS or estimated_bytes(everything) > limit:
+        everything = draft.read(self.name)
+        if len(table.folders) > MAX_FOLDERS or estimated_bytes(everything) > size * (1 + REWRITE_SHARE):
             self._rewrite(draft, everything)
 
     def read(self, release: Release) -> DataFrame:

@@ -28,10 +28,12 @@ class TableSpec:
         return StructType.fromDDL(self.columns)
 
     def with_columns_of(self, found: StructType) -> "TableSpec":
-        """This declaration for the columns that a source really has; those it knows keep their declared type."""
+        """This declaration for the columns that a source really has; known ones keep their declared type."""
         declared = {column.name: column for column in self.schema}
         columns = StructType([declared.get(column.name, column) for column in found])
-        return replace(self, columns=columns.toDDL(), serial=self.serial if self.serial in found.names else None)
+        return replace(
+            self, columns=columns.toDDL(), serial=self.serial if self.serial in found.names else None
+        )
 
 
 _SPECS = (

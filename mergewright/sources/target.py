@@ -2,12 +2,14 @@
 
 A run writes its tables to new folders under ``<root>/data`` and then adds one small file under
 ``<root>/releases`` that says which folders make up each table. Readers follow the newest such file,
-so a run that stops early changes nothing. No file is ever overwritten or deleted.
+so a run that stops early changes nothing. No file is ever overwritten or deleted. A target is meant
+to have one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -20,6 +22,9 @@ from mergewright.sources.schemas import TableSpec
 from mergewright.sources.tables import small_table
 from mergewright.workspace import new_folder
 
+# The number of folders that a table, or one period of it, may have before it is rewritten as one.
+MAX_FOLDERS = 64
+
 _PERIOD = "period_start"
 
 
@@ -44,14 +49,15 @@ class Release:
 
     def read(self, name: str, periods: Collection[date] | None = None) -> DataFrame:
         """Read a table; of one that is divided by date, optionally only some of the periods."""
-        table = self.tables[name]
-        folders = [path for path in table.folders if periods is None or _period_of(path) in periods]
-        return self._scan(table.spec, folders)
+        folders = self.tables[name].folders
+        return self.scan(name, [path for path in folders if periods is None or _period_of(path) in periods])
 
-    def _scan(self, spec: TableSpec, folders: list[str]) -> DataFrame:
+    def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Read some of a table's folders."""
+        columns = self.tables[name].spec.columns
         if not folders:
-            return small_table(self.spark, [], spec.columns)
-        return self.spark.read.schema(spec.columns).parquet(*folders)
+            return small_table(self.spark, [], columns)
+        return self.spark.read.schema(columns).parquet(*folders)
 
 
 class Draft(Release):
@@ -65,32 +71,42 @@ class Draft(Release):
         """Create a table, empty or from existing Parquet folders, which are not copied."""
         self.tables[spec.name] = StoredTable(spec, list(folders))
 
-    def write(self, name: str, rows: DataFrame, period: Column | None = None) -> DataFrame:
-        """Replace a table's rows and return them as stored. `period` divides them into folders by a date."""
-        columns = rows.schema.toNullable().toDDL()
-        earlier = self.tables.get(name)
-        self.declare(replace(earlier.spec, columns=columns) if earlier else TableSpec(name, columns))
-        return self.append(name, rows, period)
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table's rows, creating it if need be, and return them as stored."""
+        self._reset(name, rows)
+        return self.scan(name, self.append(name, rows))
 
-    def append(self, name: str, rows: DataFrame, period: Column | None = None) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return just those rows as stored."""
+    def append(self, name: str, rows: DataFrame, period: Column | None = None) -> list[str]:
+        """Add rows to a table and return the new folders: one, or one for each value of the date `period`."""
         if name not in self.tables:
-            return self.write(name, rows, period)
+            self._reset(name, rows)
         path = self.new_folder(name)
         if period is None:
             rows.write.parquet(path)
             folders = [path]
         else:
             # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
-            rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD).write.parquet(path, partitionBy=_PERIOD)
+            dated = rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
+            dated.write.parquet(path, partitionBy=_PERIOD)
             folders = [f"{path}/{child}" for child in Folder(self.spark, path).names(f"{_PERIOD}=*")]
         self.tables[name].folders.extend(folders)
-        return self._scan(self.tables[name].spec, folders)
+        return folders
 
-    def drop_period(self, name: str, period: date) -> None:
-        """Leave one period of a table that is divided by date out of this release, if it has one."""
-        if table := self.tables.get(name):
-            table.folders = [path for path in table.folders if _period_of(path) != period]
+    def replace_period(self, name: str, rows: DataFrame, period: date) -> None:
+        """Make `rows` the whole of one period of a table that is divided by date."""
+        if name not in self.tables:
+            self._reset(name, rows)
+        table, path = self.tables[name], f"{self.new_folder(name)}/{_PERIOD}={period}"
+        rows.write.parquet(path)
+        table.folders = [*(folder for folder in table.folders if _period_of(folder) != period), path]
+
+    def compact(self, name: str) -> None:
+        """Rewrite what many appends have scattered over too many folders: some periods, or the table."""
+        for period, folders in Counter(map(_period_of, self.tables[name].folders)).items():
+            if folders > MAX_FOLDERS and period:
+                self.replace_period(name, self.read(name, {period}), period)
+            elif folders > MAX_FOLDERS:
+                self.write(name, self.read(name))
 
     def publish(self) -> Release:
         """Make every change visible at once, unless another run has published since this one began."""
@@ -100,6 +116,12 @@ class Draft(Release):
             raise PublishConflict(f"release {self.number} of {self.root} was published by another run")
         return Release(self.spark, self.root, self.number, self.tables, self.properties)
 
+    def _reset(self, name: str, rows: DataFrame) -> None:
+        """Empty or create a table with the columns of `rows`, keeping the rest of its declaration."""
+        columns = rows.schema.toNullable().toDDL()
+        earlier = self.tables.get(name)
+        self.declare(replace(earlier.spec, columns=columns) if earlier else TableSpec(name, columns))
+
 
 class Target:
     """A folder of published tables; without `root`, a new one in the shared scratch space."""
@@ -116,10 +138,14 @@ class Target:
             return Release(self.spark, self.root)
         content = json.loads(releases.read_text(newest))
         tables = {
-            table["spec"]["name"]: StoredTable(TableSpec(**table["spec"]), table["folders"], table["properties"])
+            table["spec"]["name"]: StoredTable(
+                TableSpec(**table["spec"]), table["folders"], table["properties"]
+            )
             for table in content["tables"]
         }
-        return Release(self.spark, self.root, int(newest.removesuffix(".json")), tables, content["properties"])
+        return Release(
+            self.spark, self.root, int(newest.removesuffix(".json")), tables, content["properties"]
+        )
 
     def draft(self) -> Draft:
         base = self.current()
@@ -133,5 +159,6 @@ class Target:
         return stored
 
 
-def _period_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def _period_of(folder: str) -> date | None:
+    label, _, period = folder.rpartition("/")[2].partition("=")
+    return date.fromisoformat(period) if label == _PERIOD else None

@@ -6,32 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mergewright.sources.schemas import TABLES
 from mergewright.sources.tables import read_table, table_path
-from mergewright.sources.target import Target
+from mergewright.sources.target import Release, Target
 
 _MAX_ROWS_PER_FILE = 100_000
+_MAX_FILES_PER_BATCH = 10_000
 
 
 def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The files of a marketplace table as they appear in `folder`, read with its declared schema."""
-    return spark.readStream.schema(TABLES[table].columns).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(TABLES[table].columns)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
 
 
 def backfill(data_dir: str, table: str, batches: int, target: Target) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, to bring a new target up to date.
-
-    A stream cannot stop in the middle of a file, so a table of too few files is first cut into more. That
-    happens once per target, so a restart finds the same files again.
-    """
+    """A stored table as a stream of about `batches` batches, or more if huge, to fill a new target."""
     spark = target.spark
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    # A batch cannot end in the middle of a file, so a table of too few files is first cut into more.
     if len(rows.inputFiles()) < max(batches, 2):
-        inbox = Target(spark, f"{target.root}/inbox")
-        release = inbox.current()
-        if table not in release.tables:
-            draft = inbox.draft()
-            folder = draft.new_folder(table)
-            rows.write.option("maxRecordsPerFile", min(ceil(rows.count() / batches), _MAX_ROWS_PER_FILE)).parquet(folder)
-            draft.declare(TABLES[table], folder)
-            release = draft.publish()
-        rows, folder = release.read(table), release.tables[table].folders[0]
-    return arriving_files(spark, folder, table, ceil(len(rows.inputFiles()) / batches))
+        inbox = _cut_once(rows, table, batches, Target(spark, f"{target.root}/inbox"))
+        rows, folder = inbox.read(table), inbox.tables[table].folders[0]
+    files_per_batch = min(ceil(len(rows.inputFiles()) / batches), _MAX_FILES_PER_BATCH)
+    return arriving_files(spark, folder, table, files_per_batch)
+
+
+def _cut_once(rows: DataFrame, table: str, pieces: int, inbox: Target) -> Release:
+    """Copy rows into at least `pieces` files, unless an earlier start has; a restart needs the same files."""
+    if table in (release := inbox.current()).tables:
+        return release
+    draft = inbox.draft()
+    folder = draft.new_folder(table)
+    rows_per_file = min(ceil(rows.count() / pieces), _MAX_ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    draft.declare(TABLES[table], folder)
+    return draft.publish()

@@ -31,7 +31,12 @@ def stream_page_view_ingest(
 
 
 def stream_rolling_actives(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, batches: int = BATCHES, target_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    batches: int = BATCHES,
+    target_dir: str | None = None,
 ) -> DataFrame:
     """Keep the daily numbers of active executives and companies current; late views correct past days."""
     live = page_views.RollingActives(ActivityRule(as_of))
@@ -49,7 +54,9 @@ def stream_profile_merge(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, target_dir: str | None = None
 ) -> DataFrame:
     """Merge source profiles into a copy of the master table as they arrive, whatever their order."""
-    live, target = records.MergedProfiles(read_table(spark, data_dir, "executives")), Target(spark, target_dir)
+    live, target = (
+        records.MergedProfiles(read_table(spark, data_dir, "executives")), Target(spark, target_dir)
+    )
     merged = _catch_up(live, data_dir, "profile_sources", batches, target)
     log.info("discarded %d source profiles", target.current().properties["discarded_rows"])
     return merged.select("id", "won_by", "enrichment_status", "is_deleted", "quality_score", "all_job_titles")
@@ -66,7 +73,9 @@ def stream_landing_leads(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, target_dir: str | None = None
 ) -> DataFrame:
     """Upsert landing page submissions as they arrive; a replayed batch is never counted twice."""
-    return _catch_up(records.LandingLeads(), data_dir, "deals", batches, Target(spark, target_dir)).drop("org_name")
+    return _catch_up(
+        records.LandingLeads(), data_dir, "deals", batches, Target(spark, target_dir)
+    ).drop("org_name")
 
 
 def stream_monthly_revenue(

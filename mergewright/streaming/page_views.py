@@ -19,19 +19,22 @@ LATE_AFTER = timedelta(hours=1)
 
 _ACTIVE_COLUMNS = {"exec_id": "active_executives", "company_id": "active_companies"}
 
+# The tables in which streams remember what they have already counted.
+_VISITOR_DAYS, _COUNTED_VIEWS = "visitor_days", "counted_views"
 
-def append_unseen(draft: Draft, table: str, rows: DataFrame, key: Sequence[str], period: Column) -> DataFrame:
-    """Append the rows whose key the table does not hold yet, once each, and return them.
+
+def append_unseen(draft: Draft, table: str, rows: DataFrame, key: Sequence[str], period: Column) -> list[str]:
+    """Append the rows whose key the table does not hold yet, once each, and return their folders.
 
     Rows with one key are copies and so share their `period`. A repeat, however late, is therefore looked
     for only in the stored folders of the batch's own periods.
     """
+    unseen = rows.dropDuplicates(list(key))
     if table in draft.tables:
+        draft.compact(table)
         periods = {row[0] for row in rows.select(period).distinct().collect()}
-        rows = rows.distinct().join(draft.read(table, periods), list(key), "left_anti")
-    else:
-        rows = rows.distinct()
-    return draft.append(table, rows, period)
+        unseen = unseen.join(draft.read(table, periods), list(key), "left_anti")
+    return draft.append(table, unseen, period)
 
 
 class ViewIngest(LiveTable):
@@ -70,23 +73,31 @@ class RollingActives(LiveTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(on_days("created_at", self.rule.first_relevant_day, self.rule.as_of))
-        visitors = relevant.withColumn("day", day_of("created_at")).unpivot("day", list(_ACTIVE_COLUMNS), "kind", "visitor")
+        visitors = relevant.withColumn("day", day_of("created_at")).unpivot(
+            "day", list(_ACTIVE_COLUMNS), "kind", "visitor"
+        )
         return visitors.where("visitor IS NOT NULL")
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         is_first = self.name not in draft.tables
-        known = batch.limit(0) if is_first else draft.read("visitor_days")
-        gained = append_unseen(draft, "visitor_days", batch, batch.columns, month_of(F.col("day")))
+        known = batch.limit(0) if is_first else draft.read(_VISITOR_DAYS)
+        added = append_unseen(draft, _VISITOR_DAYS, batch, batch.columns, month_of(F.col("day")))
+        gained = draft.scan(_VISITOR_DAYS, added)
 
         # Days further than a window from every new one count the same before and after.
         reach = self.rule.window_days
         earliest, latest = gained.agg(F.min("day") - reach, F.max("day") + reach).first()
         nearby = known.where(F.col("day").between(earliest, latest))
         before = nearby.join(gained.select("kind", "visitor").distinct(), ["kind", "visitor"], "left_semi")
-        signed = union_all([before.withColumn("sign", F.explode(F.lit([-1, 1]))), gained.withColumn("sign", F.lit(1))])
+        signed = union_all(
+            [before.withColumn("sign", F.explode(F.lit([-1, 1]))), gained.withColumn("sign", F.lit(1))]
+        )
         changes = active_per_day(signed, self.rule, by=["kind", "sign"]).select(
             F.col("day").alias("activity_date"),
-            *(F.when(F.col("kind") == kind, F.expr("sign * active")).alias(name) for kind, name in _ACTIVE_COLUMNS.items()),
+            *(
+                F.when(F.col("kind") == kind, F.expr("sign * active")).alias(name)
+                for kind, name in _ACTIVE_COLUMNS.items()
+            ),
         )
 
         stored = self.rule.calendar(draft.spark).toDF("activity_date") if is_first else draft.read(self.name)
@@ -103,10 +114,13 @@ class Visits(LiveTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         signed_in = stream.where("exec_id IS NOT NULL")
-        return signed_in.select("id", "exec_id", "created_at", F.coalesce("event_at", "created_at").alias("seen_at"))
+        return signed_in.select(
+            "id", "exec_id", "created_at", F.coalesce("event_at", "created_at").alias("seen_at")
+        )
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        unseen = append_unseen(draft, "visit_views", batch, ["id"], month_of(F.col("created_at")))
+        added = append_unseen(draft, _COUNTED_VIEWS, batch, ["id"], month_of(F.col("created_at")))
+        unseen = draft.scan(_COUNTED_VIEWS, added)
         spans = unseen.selectExpr("exec_id", "seen_at AS started_at", "seen_at AS ended_at", "1L AS views")
         self._table.upsert(draft, self._table.combine(spans))
 

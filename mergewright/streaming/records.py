@@ -37,7 +37,9 @@ class MergedProfiles(LiveTable):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         owned = PROFILE_MERGE.owned.schema.names
         master = add_missing_columns(self.executives, PROFILE_MERGE.owned)
-        candidates = PROFILE_MERGE.candidates(batch).select("id", *owned, F.col("source_table").alias("won_by"), "rank")
+        candidates = PROFILE_MERGE.candidates(batch).select(
+            "id", *owned, F.col("source_table").alias("won_by"), "rank"
+        )
         versions = candidates.join(master.drop(*owned), "id")
         discarded = batch.count() - versions.count()
         draft.properties["discarded_rows"] = draft.properties.get("discarded_rows", 0) + discarded
@@ -51,13 +53,22 @@ class CurrentStatus(LiveTable):
     """Each executive's latest status and number of changes. Nothing else from the diffs is stored."""
 
     name = "current_status"
-    _rule = Upsert(["exec_id"], ["changed_at", "id"], on_insert=[], on_update=["status", "changed_at"], counter="changes")
+    _rule = Upsert(
+        ["exec_id"], ["changed_at", "id"], on_insert=[], on_update=["status", "changed_at"], counter="changes"
+    )
     _table = KeyedTable(name, _rule.combine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         _, new_status = changes.old_and_new("status")
-        changed = changes.profile_changes(stream).where(F.col("object_changes").rlike(changes.change_pattern("status")))
-        return changed.select("id", F.col("item_id").alias("exec_id"), new_status.alias("status"), F.col("created_at").alias("changed_at"))
+        changed = changes.profile_changes(stream).where(
+            F.col("object_changes").rlike(changes.change_pattern("status"))
+        )
+        return changed.select(
+            "id",
+            F.col("item_id").alias("exec_id"),
+            new_status.alias("status"),
+            F.col("created_at").alias("changed_at"),
+        )
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         self._table.upsert(draft, self._rule.summarize(batch))
@@ -85,7 +96,11 @@ class MonthlyRevenue(LiveTable):
     output_mode = "complete"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = terms.valid_invoices(stream).withColumn("month", month_of(terms.invoice_date())).where("month IS NOT NULL")
+        dated = (
+            terms.valid_invoices(stream)
+            .withColumn("month", month_of(terms.invoice_date()))
+            .where("month IS NOT NULL")
+        )
         return dated.groupBy("month").agg(
             sum_or_zero("amount").alias("revenue"),
             F.count("*").alias("invoice_count"),
@@ -114,3 +129,4 @@ class OrphanWatch(LiveTable):
             F.when(F.col("malformed"), "malformed").otherwise("orphan").alias("problem"),
         )
         draft.append(self.name, findings)
+        draft.compact(self.name)

@@ -30,15 +30,78 @@ DAYS = [None, None, *"2024-06-14 2024-06-15 2025-03-16 2025-03-17 2025-04-15 202
 DAYS += "2025-05-16 2025-05-31 2025-06-01 2025-06-14 2025-06-15 2026-02-28".split()
 AMOUNTS = [None, "0.00", "-12.50", "0.01", "100.00", "333.33", "9999999999.99"]
 FLAGS = [True, True, False, None]
-TEXTS = [None, "", " ", "a", "A", "a ", "é", "e\u0301", "\U0001f600", "\uffee", "\\N", "NULL", 'say "\\t"\t\r\n', "{a,b}"]
-KEY_TEXTS = ["", " 3", "4\n", "-5", "+6", "007", "07", "x8", "\u0663", "9" * 20, "0" * 30 + "9", "1.0", "9223372036854775807"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "a",
+    "A",
+    "a ",
+    "é",
+    "e\u0301",
+    "\U0001f600",
+    "\uffee",
+    "\\N",
+    "NULL",
+    'say "\\t"\t\r\n',
+    "{a,b}",
+]
+KEY_TEXTS = [
+    "",
+    " 3",
+    "4\n",
+    "-5",
+    "+6",
+    "007",
+    "07",
+    "x8",
+    "\u0663",
+    "9" * 20,
+    "0" * 30 + "9",
+    "1.0",
+    "9223372036854775807",
+]
 TITLE_LISTS = [None, [], [None], [""], ["CFO", "CFO"], ["cfo"], ["Diretor Financeiro", None, "CFO"], TEXTS]
-JSON_OBJECTS = [None, "", "{", "null", '{"a":1,"b":[1,2]}', '{ "b":[1,2], "a":1.0 }', '{"a":1e0,"b":[2,1]}', '{"a":true,"b":[1,2]}']
+JSON_OBJECTS = [
+    None,
+    "",
+    "{",
+    "null",
+    '{"a":1,"b":[1,2]}',
+    '{ "b":[1,2], "a":1.0 }',
+    '{"a":1e0,"b":[2,1]}',
+    '{"a":true,"b":[1,2]}',
+]
 NOTES = [None, "", "[]", "[ ]", "[1,[2,3],null]", '{"text":[1]}', '"[1]"', "[1", "[1] x", "['a']", "null"]
-COMPANIES = ["Ação S.A.", "AÇÃO s.a.", " acme ", "Acme Ltda", "%", "a_a", "Z", "zé", "Companhia Muito Comprida de Seguros e Resseguros"]
-NAMES = [None, "", "--", "a", "A!", "brand", "brands", "João da Silva", "SILVA, Joa\u0303o da", "Joao da Silvas", "João Silvas", "\U0001d400\U0001d401"]
+COMPANIES = [
+    "Ação S.A.",
+    "AÇÃO s.a.",
+    " acme ",
+    "Acme Ltda",
+    "%",
+    "a_a",
+    "Z",
+    "zé",
+    "Companhia Muito Comprida de Seguros e Resseguros",
+]
+NAMES = [
+    None,
+    "",
+    "--",
+    "a",
+    "A!",
+    "brand",
+    "brands",
+    "João da Silva",
+    "SILVA, Joa\u0303o da",
+    "Joao da Silvas",
+    "João Silvas",
+    "\U0001d400\U0001d401",
+]
 ROLES = ["agent_lead", "agent_worker", "agent_reader", "service_user", "team_lead", "reader", "Reader"]
-TABLE_NAMES = "executives deals tickets campaigns jobs Jobs logs ca_sales ac_ jobs_bak_20250101 jobs_backup_202501011".split()
+TABLE_NAMES = (
+    "executives deals tickets campaigns jobs Jobs logs ca_sales ac_ jobs_bak_20250101 jobs_backup_202501011"
+).split()
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -60,7 +123,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     optional_stamps = {name: [None, *TIMES] for name in stamps}
     uuids = [None, "", "K1", "gone", *["k1"] * 6, *(f"k{n}" for n in range(2, 12))]
     vectors = [[chance.gauss(0, 1) for _ in range(32)] for _ in range(30)]
-    vectors += [None, [], [1.0], [0.0] * 32, *([odd] + [1.0] * 31 for odd in (None, float("nan"), float("inf")))]
+    vectors += [
+        None,
+        [],
+        [1.0],
+        [0.0] * 32,
+        *([odd] + [1.0] * 31 for odd in (None, float("nan"), float("inf"))),
+    ]
     profile = {
         "enrichment_status": [None, "done", "Done", "\U0001f600" * 20, "x" * 21],
         "is_deleted": [False, False, False, True, None],
@@ -76,7 +145,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "<a\ntitle='dívida'>reestruturac\u0327a\u0303o</a> equipes\u00a0gestão2",
         "auditoria_dívida reestruturação>",
     ]
-    visit_times = [datetime(2025, 3, 9) + timedelta(minutes=30 * step, microseconds=step % 3) for step in range(12)]
+    visit_times = [
+        datetime(2025, 3, 9) + timedelta(minutes=30 * step, microseconds=step % 3) for step in range(12)
+    ]
     visit_times += [datetime(2024, 9, 15) + timedelta(days=chance.randrange(280)) for _ in range(60)] + TIMES
     diffs = [
         None,
@@ -95,7 +166,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {"db_id": db_id, "area": area, "object_kind": kind, "object_name": name, "column_name": column}
         for db_id in (1, 2, 3)
         for area, kind, names, columns in [
-            *((area, "table", TABLE_NAMES, [None, "id", "Id", "name", "document"]) for area in ("source", "target", "main")),
+            *(
+                (area, "table", TABLE_NAMES, [None, "id", "Id", "name", "document"])
+                for area in ("source", "target", "main")
+            ),
             *((area, "marker", ["9", "10", "\uffee", "\U0001f600"], [None]) for area in ("source", "target")),
             *(("manifest", kind, [*TABLE_NAMES, "absent"], [None, "id"]) for kind in ("load", "exclude")),
             ("target", "view", TABLE_NAMES, [None]),
@@ -105,10 +179,36 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for column in columns
         if chance.random() < 0.4
     ]
-    privileges = ["SELECT", "SELECT", "UPDATE", "DELETE", "INHERIT", "INHERIT", "INHERIT", "NOINHERIT", "select", None]
-    access_lists = [None, [], [None], *(draw([{}] * 5, grantee=[None, *ROLES], privilege=privileges) for _ in range(30))]
-    lock_lists = [None, [], [None], *(draw([{}] * 3, lock_type=TEXTS, relation=TEXTS, mode=TEXTS, granted=FLAGS) for _ in range(5))]
-    sessions = [{"db_id": db_id, "captured_at": at, "pid": pid} for db_id in (1, 2) for at in TIMES[5:8] for pid in range(20)]
+    privileges = [
+        "SELECT",
+        "SELECT",
+        "UPDATE",
+        "DELETE",
+        "INHERIT",
+        "INHERIT",
+        "INHERIT",
+        "NOINHERIT",
+        "select",
+        None,
+    ]
+    access_lists = [
+        None,
+        [],
+        [None],
+        *(draw([{}] * 5, grantee=[None, *ROLES], privilege=privileges) for _ in range(30)),
+    ]
+    lock_lists = [
+        None,
+        [],
+        [None],
+        *(draw([{}] * 3, lock_type=TEXTS, relation=TEXTS, mode=TEXTS, granted=FLAGS) for _ in range(5)),
+    ]
+    sessions = [
+        {"db_id": db_id, "captured_at": at, "pid": pid}
+        for db_id in (1, 2)
+        for at in TIMES[5:8]
+        for pid in range(20)
+    ]
 
     return {
         "executives": draw(
@@ -119,8 +219,22 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             status=[None, "active", "active", "ativo", "ACTIVE", "Ativo", "active ", "pending"],
             chair=[None, "CFO", "CFO", "cfo", "CEO", ""],
             job_title=[None, "Diretor Financeiro", "<diretor> FINANCEIRO", "Gestão"],
-            industries_experience=[None, "", " , ,", "Agrofintech", "SERVIÇOS FINANCEIROS , fintech,\tx", "Serviços, Financeiros"],
-            main_companies=[None, "", ",", "aba", "100%, a_a", *(", ".join(chance.sample(COMPANIES, 2)) for _ in range(12))],
+            industries_experience=[
+                None,
+                "",
+                " , ,",
+                "Agrofintech",
+                "SERVIÇOS FINANCEIROS , fintech,\tx",
+                "Serviços, Financeiros",
+            ],
+            main_companies=[
+                None,
+                "",
+                ",",
+                "aba",
+                "100%, a_a",
+                *(", ".join(chance.sample(COMPANIES, 2)) for _ in range(12)),
+            ],
             resume_experience=html,
             important_cases=html,
             embedding=vectors,
@@ -148,8 +262,25 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             org_name=[None, "", "  ", "a, a", *COMPANIES],
             org_document=[None, "", "1", "1"],
             person_name=TEXTS[:5],
-            person_email=[None, "", " ", "A@Gmail.example ", "a@gmail.example", "x@oi.com", "x@oi.com.example", "no at sign"],
-            person_phone=[None, "", "5532101234", "(55) 3210-1234", "+55 11 90000-0000", " 551190000000", "\u0661" * 10],
+            person_email=[
+                None,
+                "",
+                " ",
+                "A@Gmail.example ",
+                "a@gmail.example",
+                "x@oi.com",
+                "x@oi.com.example",
+                "no at sign",
+            ],
+            person_phone=[
+                None,
+                "",
+                "5532101234",
+                "(55) 3210-1234",
+                "+55 11 90000-0000",
+                " 551190000000",
+                "\u0661" * 10,
+            ],
             person_role=TEXTS,
             source_name=[None, "", "landing_page", "landing_page", "Landing_Page"],
             activities_count=[None, -1, 0, 2],
@@ -176,7 +307,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 numbered(400),
                 exec_id=[None, 1, 1, 1, 2, 3, 999],
                 company_id=[None, None, 1, 2, 999],
-                path=[None, "/", "/Executives/1", "/executives/", *(f"/executives/{end}" for end in [*KEY_TEXTS, "7/x", "7?a", "2", "999"])],
+                path=[
+                    None,
+                    "/",
+                    "/Executives/1",
+                    "/executives/",
+                    *(f"/executives/{end}" for end in [*KEY_TEXTS, "7/x", "7?a", "2", "999"]),
+                ],
                 user_agent=[None, "", "TABLET mobile", "xMobilex", "Desktop"],
                 cookie_id=TEXTS,
                 event_at=[None, *visit_times[:14]],
@@ -213,14 +350,26 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             customer_name=TEXTS,
             raw_payload=JSON_OBJECTS[:4]
             + [
-                f'{{"data_proxima_emissao": "{issue}", "data_proximo_vencimento": {due}, "x": {{"data_ultima_emissao": "2025-01-01"}}}}'
-                for issue in ("2025-06-14", "2025-06-15", "2025-09-15", "2025-09-16", "2025-7-1", "2025-07-01T00:00:00")
+                f'{{"data_proxima_emissao": "{issue}", "data_proximo_vencimento": {due}, '
+                '"x": {"data_ultima_emissao": "2025-01-01"}}'
+                for issue in (
+                    "2025-06-14",
+                    "2025-06-15",
+                    "2025-09-15",
+                    "2025-09-16",
+                    "2025-7-1",
+                    "2025-07-01T00:00:00",
+                )
                 for due in ('"2025-02-29"', '"2024-02-29"', "20250701", '""')
             ],
             **stamps,
         ),
         "invoices": draw(
-            [*numbered(120, "invoice_uuid"), {"id": -(2**63), "invoice_uuid": "low"}, {"id": 2**63 - 2, "invoice_uuid": ""}],
+            [
+                *numbered(120, "invoice_uuid"),
+                {"id": -(2**63), "invoice_uuid": "low"},
+                {"id": 2**63 - 2, "invoice_uuid": ""},
+            ],
             status=[None, "", "EMITIDA", "EMITIDA", "CANCELADA", "cancelada", "NEGATED"],
             issue_date=DAYS,
             accrual_date=DAYS,
@@ -235,7 +384,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             status=[None, "ACQUITTED", "OVERDUE"],
             party_uuid=uuids,
             category_uuid=[None, "c1", "c1", "c2"],
-            category_name=[None, "DESCENTRALIZADO", "Centralização", "fora\ndo sistema", "sistema fora", "extraconta", "Juros"],
+            category_name=[
+                None,
+                "DESCENTRALIZADO",
+                "Centralização",
+                "fora\ndo sistema",
+                "sistema fora",
+                "extraconta",
+                "Juros",
+            ],
             amount=AMOUNTS,
             accrual_date=[*DAYS, *(f"2022-{month:02}-01" for month in range(1, 13))],
             due_date=DAYS,
@@ -266,10 +423,25 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 role_name=[None, "", "app", "\uffee", "\U0001f600"],
                 application=TEXTS[:3],
                 backend_type=[None, "client backend", "client backend", "client backend", "walwriter"],
-                state=[None, "active", "Active", "idle", "idle in transaction", "idle in transaction (aborted)"],
+                state=[
+                    None,
+                    "active",
+                    "Active",
+                    "idle",
+                    "idle in transaction",
+                    "idle in transaction (aborted)",
+                ],
                 backend_start=[None, *TIMES],
                 query_start=[None, None, *TIMES],
-                query_text=[None, "", " SELECT\t\n1 ", " SELECT 1 ", "\U0001f600 " * 200, "\U0001f600 " * 201, "a\u00a0b"],
+                query_text=[
+                    None,
+                    "",
+                    " SELECT\t\n1 ",
+                    " SELECT 1 ",
+                    "\U0001f600 " * 200,
+                    "\U0001f600 " * 201,
+                    "a\u00a0b",
+                ],
                 exec_ms=[None, "0.000", "0.005", "-0.050", "1.250", "999999999.999"],
                 row_count=[None, 0, 7],
                 locks=lock_lists,

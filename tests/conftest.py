@@ -10,7 +10,11 @@ from tests.support import spark_settings
 
 # Every example is a Spark job, so there are few of them, and they are the same in every run.
 hypothesis.settings.register_profile(
-    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
 )
 hypothesis.settings.load_profile("spark")
 
@@ -34,7 +38,12 @@ def target(spark, tmp_path) -> Target:
 
 
 @pytest.fixture
-def at_scale(spark):
-    """Make small tables take the paths of large ones: nothing is broadcast, and no partitions are merged."""
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def at_scale(spark, monkeypatch):
+    """Make small tables take the paths of large ones: no broadcasts, merged partitions or eager rewrites."""
+    monkeypatch.setattr("mergewright.sources.keyed_table.SMALL_TABLE_BYTES", 0)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with spark_settings(spark, as_if_large):
         yield

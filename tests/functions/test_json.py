@@ -19,25 +19,53 @@ def test_amounts_keep_every_digit_and_accept_only_numbers_and_decimal_text(spark
         '{"v": 1.5e10}': Decimal("15000000000"),
         '{"v": 1, "v": 2}': Decimal(2),
         '{"other": {"a": 1, "a": 2}, "v": 3}': Decimal(3),
-        **dict.fromkeys(['{"v": "1e3"}', '{"v": " 1"}', '{"v": "1."}', '{"v": true}', '{"v": null}', '{"v": [1]}']),
+        **dict.fromkeys(
+            ['{"v": "1e3"}', '{"v": " 1"}', '{"v": "1."}', '{"v": true}', '{"v": null}', '{"v": [1]}']
+        ),
         **dict.fromkeys(['{"V": 1}', '{"a": {"v": 1}}', '[{"v": 1}]', '{"v": 1e40}', "", None]),
     }
-    assert evaluate(spark, lambda text: as_decimal(member(text), "decimal(24,8)"), cases) == list(cases.values())
+    assert evaluate(
+        spark, lambda text: as_decimal(member(text), "decimal(24,8)"), cases
+    ) == list(cases.values())
 
 
 def test_a_document_that_is_invalid_anywhere_has_no_members(spark):
-    invalid = ['{"v": 1', '{"v": 1} x', '{"v": 1}}', '{"v": 1}, "z": 2', '{"v": 1,}', "{'v': 1}", '{"v": 1, "z": NaN}']
+    invalid = [
+        '{"v": 1',
+        '{"v": 1} x',
+        '{"v": 1}}',
+        '{"v": 1}, "z": 2',
+        '{"v": 1,}',
+        "{'v': 1}",
+        '{"v": 1, "z": NaN}',
+    ]
     assert evaluate(spark, lambda text: member(text).isNull(), invalid) == [True] * len(invalid)
 
 
 def test_dates_must_be_real_and_written_in_full(spark):
-    texts = ['"2024-02-29"', '"2025-02-29"', '"2025-2-1"', '"2025-02-01T00:00:00"', '"2025"', '""', "20250201"]
+    texts = [
+        '"2024-02-29"',
+        '"2025-02-29"',
+        '"2025-2-1"',
+        '"2025-02-01T00:00:00"',
+        '"2025"',
+        '""',
+        "20250201",
+    ]
     found = evaluate(spark, lambda text: as_date(member(text)), [f'{{"v": {text}}}' for text in texts])
     assert found == [date(2024, 2, 29)] + [None] * 6
 
 
 def test_only_an_array_has_a_length(spark):
-    cases = {'[1, [2, 3], null, {"a": 1}]': 4, " [ ] ": 0, '{"a": [1]}': 0, '"[1]"': 0, "[1],[2]": 0, "[1,]": 0, None: 0}
+    cases = {
+        '[1, [2, 3], null, {"a": 1}]': 4,
+        " [ ] ": 0,
+        '{"a": [1]}': 0,
+        '"[1]"': 0,
+        "[1],[2]": 0,
+        "[1,]": 0,
+        None: 0,
+    }
     assert evaluate(spark, array_length, cases) == list(cases.values())
 
 

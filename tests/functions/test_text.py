@@ -7,7 +7,9 @@ from tests.support import evaluate
 
 
 def test_lists_lose_only_spaces_and_empty_items(spark):
-    assert evaluate(spark, split_list, [None, "", " , ,", " a b ,,\tc, a b"]) == [None, [], [], ["a b", "\tc", "a b"]]
+    assert evaluate(
+        spark, split_list, [None, "", " , ,", " a b ,,\tc, a b"]
+    ) == [None, [], [], ["a b", "\tc", "a b"]]
 
 
 def test_tags_become_spaces_and_the_rest_stays(spark):
@@ -24,9 +26,16 @@ def test_a_name_key_ignores_case_accents_order_and_punctuation(spark):
     assert evaluate(spark, name_key, [*spellings, "--", None]) == ["conceicao da joao"] * 3 + ["", None]
 
 
-@given(names=st.lists(st.lists(st.text("ab\U0001d400", min_size=1, max_size=5), min_size=1, max_size=4), min_size=20))
+@given(
+    names=st.lists(
+        st.lists(st.text("ab\U0001d400", min_size=1, max_size=5), min_size=1, max_size=4), min_size=20
+    )
+)
 def test_trigrams_are_those_of_each_padded_word(spark, names):
-    expected = [sorted({f"  {word} "[start : start + 3] for word in name for start in range(len(word) + 1)}) for name in names]
+    expected = [
+        sorted({f"  {word} "[start : start + 3] for word in name for start in range(len(word) + 1)})
+        for name in names
+    ]
     assert list(map(sorted, evaluate(spark, word_trigrams, map(" ".join, names)))) == expected
 
 

@@ -2,12 +2,20 @@ import pytest
 
 from mergewright.errors import ColumnLeak, LoadRefused
 from mergewright.operators.conform import add_missing_columns, conform, require_only
-from mergewright.operators.constraints import ForeignKey, UniqueKey, duplicate_keys, implied_keys, orphan_counts
+from mergewright.operators.constraints import (
+    ForeignKey,
+    UniqueKey,
+    duplicate_keys,
+    implied_keys,
+    orphan_counts,
+)
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.tables import small_table
 from tests.support import assert_rows
 
-SPEC = TableSpec("notes", "id bigint, Author string, state string", defaults={"Author": "nobody", "state": "new"})
+SPEC = TableSpec(
+    "notes", "id bigint, Author string, state string", defaults={"Author": "nobody", "state": "new"}
+)
 
 
 def test_only_columns_that_the_source_lacks_take_their_default(spark):
@@ -30,13 +38,19 @@ def test_an_unlisted_output_column_is_an_error(spark):
 
 
 def test_a_table_without_a_key_is_warned_about(spark, caplog):
-    duplicate_keys({"keyed": spark.range(1), "loose": spark.range(1)}, [UniqueKey("primary", "keyed", ["id"])])
+    duplicate_keys(
+        {"keyed": spark.range(1), "loose": spark.range(1)}, [UniqueKey("primary", "keyed", ["id"])]
+    )
     assert "loose has no declared key" in caplog.text
 
 
 def test_relationships_follow_from_names_unless_excluded(spark):
-    tables = {name: small_table(spark, [], "id int, owner_id int") for name in ("owners", "pets", "cars", "boats")}
-    found = implied_keys(tables, {"owner_id": "owners.id", "pets.id": "cars.id"}, exclude=["owners", "cars.owner_id", "boats"])
+    tables = {
+        name: small_table(spark, [], "id int, owner_id int") for name in ("owners", "pets", "cars", "boats")
+    }
+    found = implied_keys(
+        tables, {"owner_id": "owners.id", "pets.id": "cars.id"}, exclude=["owners", "cars.owner_id", "boats"]
+    )
     assert found == [ForeignKey("pets", "id", "cars", "id"), ForeignKey("pets", "owner_id", "owners", "id")]
 
 

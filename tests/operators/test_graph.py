@@ -32,11 +32,16 @@ def distances(pairs):
     return found
 
 
-@pytest.mark.parametrize("pairs", [CHAIN + CYCLES + STAR, CYCLES, CHAIN[:1], CHAIN[:4]], ids=["mixed", "cycles", "one", "four"])
+@pytest.mark.parametrize(
+    "pairs", [CHAIN + CYCLES + STAR, CYCLES, CHAIN[:1], CHAIN[:4]], ids=["mixed", "cycles", "one", "four"]
+)
 def test_chains_end_at_their_root_or_in_a_cycle(spark, pairs):
     reached = distances(pairs)
     expected = [
-        (node, *next(((other, depth) for other, depth in others.items() if other not in reached), (None, None)))
+        (
+            node,
+            *next(((other, depth) for other, depth in others.items() if other not in reached), (None, None)),
+        )
         for node, others in reached.items()
     ]
     assert_rows(follow_chains(links(spark, pairs)), expected)
@@ -49,18 +54,30 @@ def test_chains_stay_within_their_scope(spark):
 
 def test_ancestors_have_their_shortest_distance(spark):
     pairs = CHAIN + CYCLES + SHORTCUTS
-    expected = [(node, other, depth) for node, others in distances(pairs).items() for other, depth in others.items() if other != node]
+    expected = [
+        (node, other, depth)
+        for node, others in distances(pairs).items()
+        for other, depth in others.items()
+        if other != node
+    ]
     assert_rows(ancestors(links(spark, pairs)), expected)
 
 
 def test_a_level_is_the_longest_walk_unless_a_cycle_can_be_reached(spark):
     pairs = CHAIN + CYCLES + SHORTCUTS
-    expected = {node: node for node, _ in CHAIN} | {node: None for node, _ in CYCLES} | {300: None, 301: 2, 303: 1}
+    expected = (
+        {node: node for node, _ in CHAIN} | {node: None for node, _ in CYCLES} | {300: None, 301: 2, 303: 1}
+    )
     assert_rows(dependency_levels(links(spark, pairs)), expected.items())
 
 
 def test_components_are_named_by_their_lowest_node(spark):
     chance = random.Random(3)
-    pairs = list(pairwise(chance.sample(range(1000, 1200), 200))) + [(chance.randrange(90), chance.randrange(90)) for _ in range(60)]
+    pairs = list(pairwise(chance.sample(range(1000, 1200), 200))) + [
+        (chance.randrange(90), chance.randrange(90)) for _ in range(60)
+    ]
     reached = distances(pairs + [(parent, node) for node, parent in pairs])
-    assert_rows(connected_components(links(spark, pairs)), [(node, min(others)) for node, others in reached.items() if min(others) < node])
+    assert_rows(
+        connected_components(links(spark, pairs)),
+        [(node, min(others)) for node, others in reached.items() if min(others) < node],
+    )

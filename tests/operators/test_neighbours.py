@@ -54,10 +54,14 @@ def test_fewer_points_than_wanted_are_all_returned(spark):
 def test_approximate_search_widens_until_it_reaches_its_recall(spark, copies):
     matrix = np.random.default_rng(2).normal(size=(2100, 32))
     matrix[:copies] = matrix[0]
-    assert recall(neighbours.approximate_neighbours(points(spark, matrix), 10), range(len(matrix)), matrix, 10) >= 0.93
+    assert recall(
+        neighbours.approximate_neighbours(points(spark, matrix), 10), range(len(matrix)), matrix, 10
+    ) >= 0.93
 
 
 def test_similar_profiles_are_nearly_all_found(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    ids, vectors = zip(*with_vectors(read_table(spark, data_dir, "executives")).select("id", "vector").collect(), strict=True)
+    ids, vectors = zip(
+        *with_vectors(read_table(spark, data_dir, "executives")).select("id", "vector").collect(), strict=True
+    )
     assert recall(approx_similar_profiles(spark, data_dir), ids, np.array(vectors), 10) >= 0.93

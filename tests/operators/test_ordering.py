@@ -3,7 +3,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mergewright.operators.nesting import nest_children, page_children
-from mergewright.operators.ordering import best_per_key, number_rows, rank_by_count, top_per_group, with_neighbours
+from mergewright.operators.ordering import (
+    best_per_key,
+    number_rows,
+    rank_by_count,
+    top_per_group,
+    with_neighbours,
+)
 from tests.support import physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -13,7 +19,9 @@ pytestmark = pytest.mark.usefixtures("at_scale")
 def rows(spark):
     """One group spans several slices, another has a null key, and many values tie or are null."""
     return spark.range(600).selectExpr(
-        "id", "CASE WHEN id % 3 < 2 THEN 5 WHEN id % 2 = 0 THEN id % 11 END AS team", "nullif(hash(id) % 7, 0) AS value"
+        "id",
+        "CASE WHEN id % 3 < 2 THEN 5 WHEN id % 2 = 0 THEN id % 11 END AS team",
+        "nullif(hash(id) % 7, 0) AS value",
     )
 
 

@@ -26,7 +26,9 @@ def families_of_sets():
     ("threshold", "signature_length", "counted_tokens"),
     [("0.7", 1, 1000), ("0.7", 2, 1000), ("0.7", 3, 1000), ("0.5", 2, 10), ("1", 3, 1000)],
 )
-def test_similar_sets_equal_comparing_all_pairs(spark, monkeypatch, threshold, signature_length, counted_tokens):
+def test_similar_sets_equal_comparing_all_pairs(
+    spark, monkeypatch, threshold, signature_length, counted_tokens
+):
     monkeypatch.setattr(similarity, "MAX_COUNTED_TOKENS", counted_tokens)
     sets, threshold = families_of_sets(), Fraction(threshold)
     expected = [
@@ -34,7 +36,11 @@ def test_similar_sets_equal_comparing_all_pairs(spark, monkeypatch, threshold, s
         for (left, one), (right, other) in combinations(enumerate(sets), 2)
         if Fraction(len(one & other), len(one | other)) >= threshold
     ]
-    rows = small_table(spark, [(number, list(map(str, tokens))) for number, tokens in enumerate(sets)], "id bigint, tokens array<string>")
+    rows = small_table(
+        spark,
+        [(number, list(map(str, tokens))) for number, tokens in enumerate(sets)],
+        "id bigint, tokens array<string>",
+    )
     assert expected
     assert_rows(similarity.similar_sets(rows, threshold, signature_length=signature_length), expected)
 
@@ -44,8 +50,16 @@ def test_similar_sets_equal_comparing_all_pairs(spark, monkeypatch, threshold, s
 def test_substring_join_equals_trying_every_term(spark, monkeypatch, broadcast_terms):
     monkeypatch.setattr(substring, "MAX_BROADCAST_TERMS", broadcast_terms)
     chance = random.Random(8)
-    texts = ["".join(chance.choices("ab%\n\U0001f600", k=chance.randrange(80))) for _ in range(60)] + ["ab"] * 30 + [""]
-    pieces = {text[start : start + chance.choice([1, 2, 3, 5, 15, 16, 33, 70])] for text in texts for start in (0, 9)}
+    texts = (
+        ["".join(chance.choices("ab%\n\U0001f600", k=chance.randrange(80))) for _ in range(60)]
+        + ["ab"] * 30
+        + [""]
+    )
+    pieces = {
+        text[start : start + chance.choice([1, 2, 3, 5, 15, 16, 33, 70])]
+        for text in texts
+        for start in (0, 9)
+    }
     terms = (pieces | {piece + "_" for piece in pieces}) - {""}
     found = substring.substring_join(
         small_table(spark, [*enumerate(texts), (-1, None)], "id int, body string"),
@@ -53,4 +67,7 @@ def test_substring_join_equals_trying_every_term(spark, monkeypatch, broadcast_t
         small_table(spark, [(term,) for term in terms], "term string"),
         spread_by=["id"],
     )
-    assert_rows(found.select("id", "term"), [(number, term) for number, text in enumerate(texts) for term in terms if term in text])
+    assert_rows(
+        found.select("id", "term"),
+        [(number, term) for number, text in enumerate(texts) for term in terms if term in text],
+    )

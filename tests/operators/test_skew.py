@@ -19,7 +19,9 @@ def lookup(spark):
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_never_changes_the_result(lopsided, lookup, how):
-    assert rows_of(salted_join(lopsided, lookup, ["key"], how, spread_by=["id"])) == rows_of(lopsided.join(lookup, "key", how))
+    assert rows_of(
+        salted_join(lopsided, lookup, ["key"], how, spread_by=["id"])
+    ) == rows_of(lopsided.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("at_scale")

@@ -4,19 +4,30 @@ from tests.support import assert_rows
 
 
 def test_lists_and_flags_are_counted_without_extremes(spark):
-    rows = small_table(spark, [(["a", "b"], True), (["a, b"], True), ([], False), (None, None)], "tags array<string>, flag boolean")
+    rows = small_table(
+        spark,
+        [(["a", "b"], True), (["a, b"], True), ([], False), (None, None)],
+        "tags array<string>, flag boolean",
+    )
     expected = [("t", "tags", 4, 1, 3, *[None] * 5), ("t", "flag", 4, 1, 2, *[None] * 5)]
     assert_rows(exact_statistics({"t": rows}), expected)
 
 
 def test_only_tables_with_rows_can_lack_statistics(spark):
     statistics = exact_statistics({"analyzed": spark.range(2), "grown": spark.range(0)})
-    tables = {"analyzed": spark.range(2), "grown": spark.range(1), "new": spark.range(1), "empty": spark.range(0)}
+    tables = {
+        "analyzed": spark.range(2),
+        "grown": spark.range(1),
+        "new": spark.range(1),
+        "empty": spark.range(0),
+    }
     assert tables_without_statistics(tables, statistics) == ["grown", "new"]
 
 
 def test_common_values_stand_out_from_far_more_values_than_the_sketch_holds(spark):
-    rows = spark.range(200_000).selectExpr("CASE WHEN id % 50 = 0 THEN -1 WHEN id % 101 = 0 THEN -2 WHEN id % 3 > 0 THEN id END AS key")
+    rows = spark.range(200_000).selectExpr(
+        "CASE WHEN id % 50 = 0 THEN -1 WHEN id % 101 = 0 THEN -2 WHEN id % 3 > 0 THEN id END AS key"
+    )
     found = estimated_statistics({"t": rows}, {"t": ["key"]}).first()
     assert found.common_values == ["-1"]
     assert found.null_count == rows.where("key IS NULL").count()

@@ -14,7 +14,10 @@ from tests.support import assert_rows, table
 
 @pytest.fixture
 def tables(spark):
-    return {"people": small_table(spark, [(1, None), (1, None)], "id int, email string"), "log": spark.range(1)}
+    return {
+        "people": small_table(spark, [(1, None), (1, None)], "id int, email string"),
+        "log": spark.range(1),
+    }
 
 
 def test_a_rerun_withdraws_what_is_no_longer_allowed(tables, target, caplog):
@@ -28,16 +31,39 @@ def test_a_rerun_withdraws_what_is_no_longer_allowed(tables, target, caplog):
 
 def test_a_copy_with_an_unlisted_column_is_never_published(tables, target, monkeypatch):
     write = Draft.write
-    monkeypatch.setattr(Draft, "write", lambda draft, name, rows: write(draft, name, rows.withColumn("stray", F.lit(1))))
+    monkeypatch.setattr(
+        Draft, "write", lambda draft, name, rows: write(draft, name, rows.withColumn("stray", F.lit(1)))
+    )
     with pytest.raises(ColumnLeak, match="stray"):
         publish_allowed(tables, {"people": ["id"]}, target)
     assert not target.current().tables
 
 
 def test_grants_are_stored_only_for_databases_with_enough_tables(spark, target):
-    readable = {"area": "main", "object_kind": "table", "acl": [{"grantee": "service_user", "privilege": "SELECT"}]}
-    columns = [(1, "executives", "name"), (1, "executives", "document"), (1, "deals", "id"), (2, "deals", "id"), (2, "jobs", None), (3, "tickets", "id")]
-    catalog = table(spark, "db_catalog", [readable | {"db_id": db_id, "object_name": name, "column_name": column} for db_id, name, column in columns])
+    readable = {
+        "area": "main",
+        "object_kind": "table",
+        "acl": [{"grantee": "service_user", "privilege": "SELECT"}],
+    }
+    columns = [
+        (1, "executives", "name"),
+        (1, "executives", "document"),
+        (1, "deals", "id"),
+        (2, "deals", "id"),
+        (2, "jobs", None),
+        (3, "tickets", "id"),
+    ]
+    catalog = table(
+        spark,
+        "db_catalog",
+        [
+            readable | {"db_id": db_id, "object_name": name, "column_name": column}
+            for db_id, name, column in columns
+        ],
+    )
     entitlements.derive(catalog, replace(TEAM_READ_ACCESS, to_roles=["reader"], min_tables=2), target)
-    assert_rows(target.current().read("derived_grants"), [(1, "reader", "executives", "name"), (1, "reader", "deals", "id")])
+    assert_rows(
+        target.current().read("derived_grants"),
+        [(1, "reader", "executives", "name"), (1, "reader", "deals", "id")],
+    )
     assert_rows(target.current().read("database_verdicts"), [(1, 2, True), (2, 1, False), (3, 0, False)])

@@ -30,7 +30,9 @@ def marketplace(spark, tmp_path):
     return write_tables(
         tmp_path / "data",
         executives=[{"id": 7}],
-        profile_sources=[{"id": key, "source_table": "all", "enrichment_status": key} for key in ("7", "007", "8")],
+        profile_sources=[
+            {"id": key, "source_table": "all", "enrichment_status": key} for key in ("7", "007", "8")
+        ],
         deals=[{"id": 1, "crm_id": 9}],
         deal_versions=[{"id": 1, "deal_id": 9, "is_active": True, "utm_source": "ads"}],
         audit_log=[],
@@ -48,20 +50,30 @@ def declare(target, *specs, **properties):
 def damage_writes(monkeypatch, name, damage):
     """Make the files of one table differ from what was meant to be written."""
     append = Draft.append
-    monkeypatch.setattr(Draft, "append", lambda draft, table, rows, *more: append(draft, table, damage(rows) if table == name else rows, *more))
+    monkeypatch.setattr(
+        Draft,
+        "append",
+        lambda draft, table, rows, *more: append(
+            draft, table, damage(rows) if table == name else rows, *more
+        ),
+    )
 
 
 def test_a_first_load_stores_rows_keys_statistics_and_the_seed_marker(source, target):
     assert consolidate(source, target, MANIFEST).passed
     release = target.current()
     assert_rows(release.read("owners"), [(5,), (6,), (7,)])
-    assert {name: stored.properties["next_key"] for name, stored in release.tables.items()} == {"owners": 8, "pets": 1}
+    assert {
+        name: stored.properties["next_key"] for name, stored in release.tables.items()
+    } == {"owners": 8, "pets": 1}
     assert release.tables["owners"].properties["null_counts"] == {"id": 0}
     assert release.properties["marker"] == "first"
 
 
 def test_a_rerun_keeps_what_the_target_owns(spark, source, target):
-    declare(target, replace(OWNERS, columns="id bigint, tier string", defaults={"tier": "basic"}), marker="later")
+    declare(
+        target, replace(OWNERS, columns="id bigint, tier string", defaults={"tier": "basic"}), marker="later"
+    )
     target.replace("notes", spark.range(2))
     for _ in range(2):
         assert consolidate(source, target, MANIFEST).passed
@@ -77,7 +89,9 @@ def test_excluded_mirrored_and_backup_tables_need_no_further_decision(source, ta
 
 
 def test_drift_is_refused_unless_allowed(source, target):
-    drifted = Snapshot.of(**source.tables | {"pets": source.tables["pets"].withColumn("age", F.lit(1)), "toys": None})
+    drifted = Snapshot.of(
+        **source.tables | {"pets": source.tables["pets"].withColumn("age", F.lit(1)), "toys": None}
+    )
     with pytest.raises(LoadRefused, match="without a decision: toys; source-only columns: pets.age"):
         consolidate(drifted, target, MANIFEST)
     assert not Path(target.root).exists()
@@ -106,7 +120,9 @@ def test_a_missing_table_is_refused_even_if_drift_is_allowed(spark, target):
 def test_a_run_that_dies_between_tables_changes_nothing_and_can_be_restarted(spark, source, target):
     consolidate(source, target, MANIFEST)
     newer = Snapshot.of(owners=spark.range(1), pets=spark.range(1))
-    dying = Snapshot.of(**newer.tables | {"pets": spark.range(1).selectExpr("bigint(raise_error('connection lost')) AS id")})
+    dying = Snapshot.of(
+        **newer.tables | {"pets": spark.range(1).selectExpr("bigint(raise_error('connection lost')) AS id")}
+    )
     with pytest.raises(Exception, match="connection lost"):
         consolidate(dying, target, MANIFEST, workers=1)
     assert consolidate(source, target, MANIFEST, Mode.VALIDATE_ONLY).passed
@@ -122,11 +138,16 @@ def test_a_run_that_dies_between_tables_changes_nothing_and_can_be_restarted(spa
 def test_a_damaged_copy_is_reported_and_not_published(source, target, monkeypatch, damage, counts):
     damage_writes(monkeypatch, "owners", damage)
     report, passed = consolidate(source, target, MANIFEST)
-    assert_rows(report.where("status = 'DIVERGE'").select("table_name", "target_rows", "divergent_rows"), [("owners", *counts)])
+    assert_rows(
+        report.where("status = 'DIVERGE'").select("table_name", "target_rows", "divergent_rows"),
+        [("owners", *counts)],
+    )
     assert not passed and not target.current().tables
 
 
-def test_a_damaged_merge_fails_the_job_and_holds_back_the_reloaded_tables(spark, marketplace, target, monkeypatch):
+def test_a_damaged_merge_fails_the_job_and_holds_back_the_reloaded_tables(
+    spark, marketplace, target, monkeypatch
+):
     damage_writes(monkeypatch, "deals", lambda rows: rows.withColumn("utm_source", F.lit("other")))
     with pytest.raises(VerificationFailed, match="deals"):
         jobs.reload_and_merge(spark, marketplace, target_dir=target.root)
@@ -147,7 +168,14 @@ def test_validation_tells_drift_from_divergence_and_writes_nothing(spark, target
     source = Snapshot.of(owners=spark.range(3).withColumn("age", F.lit(1)), pets=spark.range(2))
     files = set(Path(target.root).rglob("*"))
     report, passed = consolidate(source, target, MANIFEST, Mode.VALIDATE_ONLY)
-    assert_rows(report, [("owners", 3, 3, ["age"], ["tier"], "DRIFT"), ("pets", 2, None, ["id"], [], "DIVERGE"), ("TOTAL", 5, 3, [], [], "DIVERGE")])
+    assert_rows(
+        report,
+        [
+            ("owners", 3, 3, ["age"], ["tier"], "DRIFT"),
+            ("pets", 2, None, ["id"], [], "DIVERGE"),
+            ("TOTAL", 5, 3, [], [], "DIVERGE"),
+        ],
+    )
     assert not passed and set(Path(target.root).rglob("*")) == files
 
 
@@ -162,7 +190,9 @@ def test_a_snapshot_ignores_later_files_and_shows_undeclared_columns(spark, tmp_
 
 def test_an_incremental_run_can_be_stopped_and_repeated(spark, target, monkeypatch):
     load = IncrementalLoad(target, "deals")
-    load.start_from(table(spark, "deals", [{"id": key, "title": "old"} for key in (1, 2, 3)]), datetime(2025, 1, 1))
+    load.start_from(
+        table(spark, "deals", [{"id": key, "title": "old"} for key in (1, 2, 3)]), datetime(2025, 1, 1)
+    )
     source = table(
         spark,
         "deals",
@@ -187,9 +217,17 @@ def test_the_census_notices_lost_rows_and_new_writes(spark, target):
     def deals(*days):
         return table(spark, "deals", [{"created_at": f"2025-01-0{day} 00:00:00"} for day in days])
 
-    freshness.store_baseline({"same": deals(1), "shrunk": deals(1, 2), "written": deals(1), "empty": deals()}, target)
+    freshness.store_baseline(
+        {"same": deals(1), "shrunk": deals(1, 2), "written": deals(1), "empty": deals()}, target
+    )
     now = {"same": deals(1), "shrunk": deals(2), "written": deals(1, 3), "empty": deals(), "new": deals(1)}
     assert_rows(
         freshness.compare_with_baseline(now, target).select("table_name", "not_shrunk", "quiet"),
-        [("same", True, True), ("shrunk", False, True), ("written", True, False), ("empty", True, True), ("new", True, False)],
+        [
+            ("same", True, True),
+            ("shrunk", False, True),
+            ("written", True, False),
+            ("empty", True, True),
+            ("new", True, False),
+        ],
     )

@@ -21,8 +21,13 @@ def close_to(exact):
 def test_visitor_estimates_are_within_five_percent(spark, data_dir):
     views = pd.read_parquet(data_dir / "page_views.parquet")
     periods = dict(list(views.groupby(views.created_at.dt.strftime("%Y-%m")))) | {"ALL": views}
-    exact = {period: close_to(list(rows[["exec_id", "company_id", "cookie_id"]].nunique())) for period, rows in periods.items()}
-    assert {period: counts for period, *counts in approx_monthly_visitors(spark, str(data_dir)).collect()} == exact
+    exact = {
+        period: close_to(list(rows[["exec_id", "company_id", "cookie_id"]].nunique()))
+        for period, rows in periods.items()
+    }
+    assert {
+        period: counts for period, *counts in approx_monthly_visitors(spark, str(data_dir)).collect()
+    } == exact
 
 
 def test_an_empty_log_has_no_visitors_overall(spark, tmp_path):
@@ -33,14 +38,26 @@ def test_column_estimates_hold_every_dominant_value_and_no_rare_one(spark, data_
     estimates = approx_column_statistics(spark, str(data_dir)).collect()
     assert len(estimates) == 7
     for row in estimates:
-        values = pd.read_parquet(data_dir / f"{row.table_name}.parquet", dtype_backend="pyarrow")[row.column_name]
+        values = pd.read_parquet(
+            data_dir / f"{row.table_name}.parquet", dtype_backend="pyarrow"
+        )[row.column_name]
         shares = values.value_counts().rename(index=str) / len(values)
-        assert (row.row_count, row.null_count, row.distinct_estimate) == (len(values), values.isna().sum(), close_to(len(shares)))
-        assert set(shares[shares >= 0.02].index) <= set(row.common_values) <= set(shares[shares >= 0.01].index)
+        assert (row.row_count, row.null_count, row.distinct_estimate) == (
+            len(values),
+            values.isna().sum(),
+            close_to(len(shares)),
+        )
+        assert set(shares[shares >= 0.02].index) <= set(row.common_values) <= set(
+            shares[shares >= 0.01].index
+        )
 
 
 def test_latency_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
-    calls = pd.read_parquet(data_dir / "db_sessions.parquet").drop_duplicates(["db_id", "captured_at", "pid"]).dropna(subset="exec_ms")
+    calls = (
+        pd.read_parquet(data_dir / "db_sessions.parquet")
+        .drop_duplicates(["db_id", "captured_at", "pid"])
+        .dropna(subset="exec_ms")
+    )
     groups = dict(list(calls.groupby([calls.captured_at.dt.date, calls.role_name.map(repr)]).exec_ms))
     estimates = approx_statement_latency(spark, str(data_dir)).collect()
     assert len(estimates) == len(groups)

@@ -9,7 +9,13 @@ AS_OF = date(2025, 6, 15)
 
 
 def payable(category, amount, day):
-    return {"kind": "PAGAR", "category_uuid": "c", "category_name": category, "amount": amount, "due_date": day}
+    return {
+        "kind": "PAGAR",
+        "category_uuid": "c",
+        "category_name": category,
+        "amount": amount,
+        "due_date": day,
+    }
 
 
 def test_take_rate_counts_valid_invoices_and_both_kinds_of_payout_in_closed_months(spark):
@@ -25,7 +31,10 @@ def test_take_rate_counts_valid_invoices_and_both_kinds_of_payout_in_closed_mont
         payable("Juros", 5, "2025-03-10"),
     ]
     totals = monthly.totals(table(spark, "invoices", invoices), table(spark, "ledger_entries", entries))
-    assert_rows(monthly.take_rate(totals, AS_OF), [(date(2025, 5, 1), 1250, 400, Decimal("0.32")), (date(2025, 4, 1), 80, None, None)])
+    assert_rows(
+        monthly.take_rate(totals, AS_OF),
+        [(date(2025, 5, 1), 1250, 400, Decimal("0.32")), (date(2025, 4, 1), 80, None, None)],
+    )
 
 
 def test_aging_buckets_include_their_upper_bound(spark):
@@ -33,14 +42,22 @@ def test_aging_buckets_include_their_upper_bound(spark):
     overdue = {"kind": "RECEBER", "status": "OVERDUE", "amount": 10, "raw_payload": "{}"}
     entries = [overdue | {"due_date": AS_OF - timedelta(days)} for days in buckets]
     entries.append(overdue | {"due_date": AS_OF, "raw_payload": '{"nao_pago": 0}'})
-    aged = accounts.receivables_aging(table(spark, "ledger_entries", entries), table(spark, "parties", []), AS_OF)
+    aged = accounts.receivables_aging(
+        table(spark, "ledger_entries", entries), table(spark, "parties", []), AS_OF
+    )
     assert_rows(aged.select("days_late", "bucket"), buckets.items())
 
 
 def test_a_contract_with_only_void_invoices_has_billed_nothing(spark):
-    invoices = table(spark, "invoices", [{"contract_uuid": "c", "status": "NEGADA", "amount": 5, "issue_date": "2025-01-01"}])
+    invoices = table(
+        spark,
+        "invoices",
+        [{"contract_uuid": "c", "status": "NEGADA", "amount": 5, "issue_date": "2025-01-01"}],
+    )
     value = accounts.lifetime_value(table(spark, "service_contracts", [{"contract_uuid": "c"}]), invoices)
-    assert_rows(value.select("invoiced_total", "invoice_count", "first_invoice", "last_invoice"), [(0, 0, None, None)])
+    assert_rows(
+        value.select("invoiced_total", "invoice_count", "first_invoice", "last_invoice"), [(0, 0, None, None)]
+    )
 
 
 def test_a_refresh_stores_each_report_as_defined_and_a_rerun_replaces_it(spark, data_root, target):

@@ -12,7 +12,12 @@ from tests.support import assert_rows, rows_of, table, write_tables
 
 def test_the_better_source_wins_as_a_whole_row_nulls_included(spark, tmp_path, target):
     def source(key, source_table, quality, attractiveness):
-        return {"id": key, "source_table": source_table, "quality_score": quality, "attractiveness_score": attractiveness}
+        return {
+            "id": key,
+            "source_table": source_table,
+            "quality_score": quality,
+            "attractiveness_score": attractiveness,
+        }
 
     data_dir = write_tables(
         tmp_path / "data",
@@ -30,7 +35,12 @@ def test_the_better_source_wins_as_a_whole_row_nulls_included(spark, tmp_path, t
     merged = jobs.merge_profiles(spark, data_dir, target_dir=target.root)
     assert_rows(
         merged.select("id", "quality_score", "attractiveness_score", "vectorization_status"),
-        [(1, Decimal("88.5"), 7.1, None), (2, None, None, None), (3, Decimal("60.3"), None, None), (4, 9, None, "pending")],
+        [
+            (1, Decimal("88.5"), 7.1, None),
+            (2, None, None, None),
+            (3, Decimal("60.3"), None, None),
+            (4, 9, None, "pending"),
+        ],
     )
     counts = target.current().tables["executives"].properties["merge"]
     assert (counts["source_rows"], counts["matched_rows"], counts["divergent_rows"]) == (6, 5, 0)
@@ -49,14 +59,19 @@ def test_merging_twice_equals_once_and_leaves_other_columns_alone(spark, merge):
 @pytest.mark.parametrize("job", [jobs.upsert_lead_candidates, jobs.upsert_landing_leads])
 def test_upserts_do_not_depend_on_where_the_batches_part(spark, tmp_path, job):
     data_dir = write_tables(tmp_path, deals=awkward_tables(seed=2)["deals"])
-    assert rows_of(job(spark, data_dir, history_end=date(2000, 1, 1))) == rows_of(job(spark, data_dir, history_end=date(2025, 6, 30)))
+    assert rows_of(job(spark, data_dir, history_end=date(2000, 1, 1))) == rows_of(
+        job(spark, data_dir, history_end=date(2025, 6, 30))
+    )
 
 
 def test_rejected_retired_and_assigned_counts_are_stored(spark, tmp_path, target):
     moment = {"created_at": "2025-06-02 00:00:00", "updated_at": "2025-06-02 00:00:00"}
     data_dir = write_tables(
         tmp_path / "data",
-        deals=[{"id": 1, "crm_id": 1, **moment}, {"id": 2, "crm_id": 2, "org_document": "", "person_name": "", "org_name": "", **moment}],
+        deals=[
+            {"id": 1, "crm_id": 1, **moment},
+            {"id": 2, "crm_id": 2, "org_document": "", "person_name": "", "org_name": "", **moment},
+        ],
         deal_versions=[{"id": key, "deal_id": 1, "is_active": True} for key in (3, 40)],
     )
     for job in (jobs.upsert_lead_candidates, jobs.supersede_deal_versions, assign_keys):

@@ -24,19 +24,26 @@ def axis(index):
 
 def test_most_newer_chairs_are_inferred_and_the_saved_model_agrees(spark, data_dir, target):
     inferred = jobs.infer_chair(spark, data_dir, target_dir=target.root)
-    declared = inferred.toPandas().merge(pd.read_parquet(f"{data_dir}/executives.parquet", columns=["id", "chair"]).dropna())
+    declared = inferred.toPandas().merge(
+        pd.read_parquet(f"{data_dir}/executives.parquet", columns=["id", "chair"]).dropna()
+    )
     accuracy = (declared.chair == declared.chair_inferred).mean()
     assert accuracy >= 0.85 and declared.confidence.between(0, 1).all()
     assert target.current().properties[chairs.MODEL_NAME]["accuracy"] == pytest.approx(accuracy)
 
-    again = chairs.infer(load_model(target.current(), chairs.MODEL_NAME), with_vectors(read_table(spark, data_dir, "executives")))
+    again = chairs.infer(
+        load_model(target.current(), chairs.MODEL_NAME),
+        with_vectors(read_table(spark, data_dir, "executives")),
+    )
     assert rows_of(inferred) <= rows_of(again)
 
 
 @pytest.mark.parametrize("taught", [[], ["CFO"], ["CFO", "cfo"]])
 def test_a_newer_profile_gets_a_taught_chair_whatever_it_declares(spark, tmp_path, taught):
     older = [{"id": key, "chair": chair, "embedding": axis(key), **OLD} for key, chair in enumerate(taught)]
-    data_dir = write_tables(tmp_path, executives=[*older, {"id": 9, "chair": "CEO", "embedding": axis(0), **NEW}])
+    data_dir = write_tables(
+        tmp_path, executives=[*older, {"id": 9, "chair": "CEO", "embedding": axis(0), **NEW}]
+    )
     (row,) = jobs.infer_chair(spark, data_dir).collect()
     assert row.chair_inferred == (taught[0] if taught else None)
     assert 0.5 < row.confidence <= 1 if taught else row.confidence is None
@@ -57,7 +64,10 @@ def test_win_probabilities_rank_and_average_like_the_outcomes(spark, data_dir, t
 
 
 def test_a_newer_deal_does_not_learn_from_its_own_outcome(spark, tmp_path):
-    deals = [{"crm_id": key, "status": status, **age} for key, (status, age) in enumerate([("won", OLD), ("lost", OLD), ("won", NEW)])]
+    deals = [
+        {"crm_id": key, "status": status, **age}
+        for key, (status, age) in enumerate([("won", OLD), ("lost", OLD), ("won", NEW)])
+    ]
     assert_rows(jobs.deal_win_probability(spark, write_tables(tmp_path, deals=deals)), [(2, 0.5)])
 
 
@@ -68,7 +78,9 @@ def test_segments_are_tight_and_their_centres_are_the_members_means(spark, data_
     placed = placed.merge(pd.read_parquet(f"{data_dir}/executives.parquet", columns=["id", "embedding"]))
     vectors = np.stack(placed.embedding).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    centres = {row.segment: np.array(row.centre) for row in target.current().read("segment_centres").collect()}
+    centres = {
+        row.segment: np.array(row.centre) for row in target.current().read("segment_centres").collect()
+    }
 
     assert centres.keys() <= set(range(8))
     for segment, centre in centres.items():

@@ -12,13 +12,24 @@ def direction(first, second):
 
 
 def test_the_active_form_keeps_the_known_spellings_only(spark):
-    executives = table(spark, "executives", [{"id": key, "status": status} for key, status in enumerate(["ativo", "Ativo", None])])
+    executives = table(
+        spark,
+        "executives",
+        [{"id": key, "status": status} for key, status in enumerate(["ativo", "Ativo", None])],
+    )
     assert_rows(views.normalized(executives, active_only=True).select("id"), [("0",)])
 
 
 def test_stemming_finds_inflected_forms_that_the_plain_search_does_not(spark):
-    resumes = ["<p>Reestruturou as DÍVIDAS e a divida</p>", "reestruturação de dívida", "reestruturação de equipes", "de a para"]
-    executives = table(spark, "executives", [{"id": key, "resume_experience": resume} for key, resume in enumerate(resumes)])
+    resumes = [
+        "<p>Reestruturou as DÍVIDAS e a divida</p>",
+        "reestruturação de dívida",
+        "reestruturação de equipes",
+        "de a para",
+    ]
+    executives = table(
+        spark, "executives", [{"id": key, "resume_experience": resume} for key, resume in enumerate(resumes)]
+    )
     queries = ["reestruturação de dívida", "de"]
     assert_rows(search.by_text(executives, queries).select("exec_id", "hits"), [(1, 2)])
     assert_rows(search.by_text(executives, queries, stemmed=True).select("exec_id", "hits"), [(0, 3), (1, 2)])
@@ -30,7 +41,11 @@ def test_the_vector_search_finds_nobody_if_the_typical_profile_has_no_direction(
 
 
 def test_fit_reorders_the_shortlist_but_cannot_add_to_it(spark):
-    fitting = AVAILABLE | {"chair": "CFO", "all_job_titles": ["Controller"], "industries_experience": "Varejo, fintech"}
+    fitting = AVAILABLE | {
+        "chair": "CFO",
+        "all_job_titles": ["Controller"],
+        "industries_experience": "Varejo, fintech",
+    }
     executives = [
         AVAILABLE | {"id": 1, "embedding": direction(1, 0)},
         fitting | {"id": 2, "embedding": direction(4, 3), "quality_score": 150},
@@ -38,20 +53,36 @@ def test_fit_reorders_the_shortlist_but_cannot_add_to_it(spark):
         fitting | {"id": 4, "embedding": direction(1, 0), "is_deleted": True},
     ]
     openings = small_table(
-        spark, [(1, "Controller", "CFO", "Fintech", direction(1, 0))], "opening_id bigint, title string, chair string, industry string, embedding array<float>"
+        spark,
+        [(1, "Controller", "CFO", "Fintech", direction(1, 0))],
+        "opening_id bigint, title string, chair string, industry string, embedding array<float>",
     )
     ranked = matching.rank_candidates(table(spark, "executives", executives), openings, shortlist=2)
     assert_rows(ranked.select("position", "exec_id", "fit"), [(1, 2, 0.9), (2, 1, 0.5)])
 
 
 def test_scores_reward_content_and_recent_interest_and_keep_one_snapshot_a_day(spark, tmp_path, target):
-    complete = dict.fromkeys(["name", "document", "chair", "job_title", "industries_experience", "main_companies"], "a, b")
-    complete |= dict.fromkeys(["resume_experience", "important_cases"], "word " * 50) | {"embedding": direction(1, 0)}
-    looks = [(1, "2025-05-01"), (1, "2025-05-01"), (1, "2025-04-01"), (2, "2025-05-01"), (None, "2025-05-01"), (3, "2025-06-01")]
+    complete = dict.fromkeys(
+        ["name", "document", "chair", "job_title", "industries_experience", "main_companies"], "a, b"
+    )
+    complete |= (
+        dict.fromkeys(["resume_experience", "important_cases"], "word " * 50) | {"embedding": direction(1, 0)}
+    )
+    looks = [
+        (1, "2025-05-01"),
+        (1, "2025-05-01"),
+        (1, "2025-04-01"),
+        (2, "2025-05-01"),
+        (None, "2025-05-01"),
+        (3, "2025-06-01"),
+    ]
     data_dir = write_tables(
         tmp_path / "data",
         executives=[{"id": 1, **complete}, {"id": 2, "resume_experience": "<p class='long'></p>"}],
-        page_views=[{"company_id": company, "path": "/executives/1", "created_at": f"{day} 10:00:00"} for company, day in looks],
+        page_views=[
+            {"company_id": company, "path": "/executives/1", "created_at": f"{day} 10:00:00"}
+            for company, day in looks
+        ],
     )
     first, later = date(2025, 5, 1), date(2025, 5, 31)
     for day in (first, later, later):

@@ -10,7 +10,9 @@ from mergewright.sources.copy_text import read_copy_text, write_copy_text
 from mergewright.sources.tables import small_table
 from tests.support import assert_rows, rows_of
 
-TEXTS = st.none() | st.lists(st.sampled_from([*'\\\t\n\r\b\0"{}, tnNé\U0001f600', "NULL"]), max_size=8).map("".join)
+TEXTS = st.none() | st.lists(
+    st.sampled_from([*'\\\t\n\r\b\0"{}, tnNé\U0001f600', "NULL"]), max_size=8
+).map("".join)
 
 
 def read_lines(spark, folder, text, columns):
@@ -25,7 +27,9 @@ def assert_survives(rows, folder):
 
 @given(rows=st.lists(st.tuples(TEXTS, st.none() | st.lists(TEXTS, max_size=4)), min_size=60, max_size=80))
 def test_any_text_and_list_survives(spark, tmp_path_factory, rows):
-    assert_survives(small_table(spark, rows, "text string, list array<string>"), tmp_path_factory.mktemp("copy"))
+    assert_survives(
+        small_table(spark, rows, "text string, list array<string>"), tmp_path_factory.mktemp("copy")
+    )
 
 
 def test_other_types_and_long_values_survive(spark, tmp_path):
@@ -46,14 +50,21 @@ def test_other_types_and_long_values_survive(spark, tmp_path):
 
 
 def test_the_files_are_in_the_bulk_copy_format(spark, tmp_path):
-    rows = small_table(spark, [("a\tb\\N", None, True, ['"', None, "NULL"])], "a string, b string, c boolean, d array<string>")
+    rows = small_table(
+        spark,
+        [("a\tb\\N", None, True, ['"', None, "NULL"])],
+        "a string, b string, c boolean, d array<string>",
+    )
     write_copy_text(rows, str(tmp_path / "text"))
     written = "".join(path.read_text() for path in tmp_path.glob("text/part-*"))
     assert written == "\t".join([r"a\tb\\N", r"\N", "t", r'{"\\"",NULL,"NULL"}']) + "\n"
 
 
 def test_elements_that_a_database_leaves_unquoted_are_read(spark, tmp_path):
-    assert_rows(read_lines(spark, tmp_path, '{CFO,"a b",NULL}\tx\\by\n', "a array<string>, b string"), [(["CFO", "a b", None], "x\by")])
+    assert_rows(
+        read_lines(spark, tmp_path, '{CFO,"a b",NULL}\tx\\by\n', "a array<string>, b string"),
+        [(["CFO", "a b", None], "x\by")],
+    )
 
 
 # These lines are damaged on purpose.

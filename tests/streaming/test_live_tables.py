@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mergewright.jobs import all_jobs
+from mergewright.sources import keyed_table
 from mergewright.sources.target import Draft
 from mergewright.sql import definitions
 from mergewright.streaming import page_views, records
@@ -35,7 +36,9 @@ def deliver(spark, tmp_path, target):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stops_just_before_and_just_after_publishing_lose_and_repeat_nothing(spark, data_dir, target, monkeypatch, name):
+def test_stops_just_before_and_just_after_publishing_lose_and_repeat_nothing(
+    spark, data_dir, target, monkeypatch, name
+):
     publish, attempts = Draft.publish, count(1)
 
     def publish_or_stop(draft):
@@ -46,6 +49,9 @@ def test_stops_just_before_and_just_after_publishing_lose_and_repeat_nothing(spa
         return release
 
     monkeypatch.setattr(Draft, "publish", publish_or_stop)
+    # As with a large table, upserts wait beside the stored rows and are combined when they are read.
+    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", 100)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="power cut"):
             STREAMS[name](spark, data_dir, target_dir=target.root)
@@ -72,9 +78,16 @@ def test_ingested_views_lie_in_daily_folders_without_tracking_data(spark, delive
 
 
 def test_a_late_row_of_lower_rank_does_not_win(spark, deliver, target):
-    live = records.MergedProfiles(table(spark, "executives", [{"id": 7, "name": "kept", "enrichment_status": "stale"}]))
-    deliver(live, "profile_sources", [{"id": "007", "source_table": "active"}, {"id": "x", "source_table": "all"}])
-    late = [{"id": "7", "source_table": "all", "enrichment_status": "done"}, {"id": "8", "source_table": "all"}]
+    live = records.MergedProfiles(
+        table(spark, "executives", [{"id": 7, "name": "kept", "enrichment_status": "stale"}])
+    )
+    deliver(
+        live, "profile_sources", [{"id": "007", "source_table": "active"}, {"id": "x", "source_table": "all"}]
+    )
+    late = [
+        {"id": "7", "source_table": "all", "enrichment_status": "done"},
+        {"id": "8", "source_table": "all"},
+    ]
     merged = deliver(live, "profile_sources", late)
     assert_rows(merged.select("id", "name", "won_by", "enrichment_status"), [(7, "kept", "active", None)])
     assert target.current().properties["discarded_rows"] == 2

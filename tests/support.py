@@ -18,14 +18,16 @@ from mergewright.sources.tables import small_table
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    """Rows of a marketplace table. Columns left out are null; dates, times and decimals may be given as text."""
+    """Rows of a marketplace table. Columns left out are null; dates and decimals may be given as text."""
     rows, schema = list(rows), to_arrow_schema(TABLES[name].schema)
     assert all(row.keys() <= set(schema.names) for row in rows)
 
     def column(field: pa.Field) -> pa.Array:
         values = [row.get(field.name) for row in rows]
         if pa.types.is_temporal(field.type) or pa.types.is_decimal(field.type):
-            return pa.array([None if value is None else str(value) for value in values], pa.string()).cast(field.type)
+            return pa.array(
+                [None if value is None else str(value) for value in values], pa.string()
+            ).cast(field.type)
         return pa.array(values, field.type)
 
     return pa.Table.from_arrays([column(field) for field in schema], schema=schema)
@@ -35,8 +37,10 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name].schema)
 
 
-def evaluate(spark: SparkSession, function: Callable[..., Column], values: Iterable, types: str = "string") -> list:
-    """A column function's result for each value, or for each tuple if `types` names several with semicolons."""
+def evaluate(
+    spark: SparkSession, function: Callable[..., Column], values: Iterable, types: str = "string"
+) -> list:
+    """A column function's result for each value, or each tuple if `types` has several, split by ``;``."""
     names = {f"argument{index}": data_type for index, data_type in enumerate(types.split(";"))}
     rows = [value if len(names) > 1 else (value,) for value in values]
     inputs = small_table(spark, rows, ", ".join(map(" ".join, names.items())))
@@ -64,17 +68,20 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             if (path := Path(data_dir) / f"{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                connection.execute(
+                    f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'"
+                )
         return pa.table(connection.sql(sql))
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The result has the columns, types and rows that the SQL gives."""
     expected = run_sql(sql, data_dir)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert result.schema.simpleString() == from_arrow_schema(
+        expected.schema, prefer_timestamp_ntz=True
+    ).simpleString()
     found, wanted = (Counter(map(_comparable, rows.to_pylist())) for rows in (result.toArrow(), expected))
-    unexpected, missing = list(found - wanted), list(wanted - found)
-    assert not unexpected and not missing, f"unexpected {sorted(map(str, unexpected))[:3]}, missing {sorted(map(str, missing))[:3]}"
+    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], []), "unexpected and missing rows"
 
 
 def physical_plan(rows: DataFrame) -> str:

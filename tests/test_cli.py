@@ -9,11 +9,15 @@ from tests.support import assert_rows, table, write_tables
 def consolidate(tmp_path, source, target, manifest, *options):
     path = tmp_path / "manifest.json"
     path.write_text(json.dumps(manifest))
-    return main(["consolidate", "--source", source, "--target", target.root, "--manifest", str(path), *options])
+    return main(
+        ["consolidate", "--source", source, "--target", target.root, "--manifest", str(path), *options]
+    )
 
 
 def test_run_passes_options_to_the_job_and_writes_its_result(spark, tmp_path):
-    data = write_tables(tmp_path, executives=[{"id": 1, "all_job_titles": ["CTO"]}, {"id": 2, "all_job_titles": ["CFO"]}])
+    data = write_tables(
+        tmp_path, executives=[{"id": 1, "all_job_titles": ["CTO"]}, {"id": 2, "all_job_titles": ["CFO"]}]
+    )
     output = str(tmp_path / "result")
     assert main(["run", "match_job_titles", "--data", data, "--titles", "CTO", "--output", output]) == 0
     assert_rows(spark.read.parquet(output), [(1, 1, True)])
@@ -32,12 +36,21 @@ def test_consolidate_from_a_database_loads_and_merges(spark, tmp_path, target):
     manifest = {"load": ["deal_versions"], "exclude": ["profile_sources"]}
     profile = {"id": "7", "source_table": "all", "all_job_titles": ["CFO"]}
     with embedded_database(spark) as database:
-        database.replace_rows("deal_versions", table(spark, "deal_versions", [{"id": 1, "deal_id": 2}]))
-        database.replace_rows("profile_sources", table(spark, "profile_sources", [profile]))
-        assert consolidate(tmp_path, database.url, target, manifest, "--mode", "load-and-merge", "--masters", masters) == 0
+        database.replace_tables({"deal_versions": table(spark, "deal_versions", [{"id": 1, "deal_id": 2}])})
+        database.replace_tables({"profile_sources": table(spark, "profile_sources", [profile])})
+        assert consolidate(
+            tmp_path, database.url, target, manifest, "--mode", "load-and-merge", "--masters", masters
+        ) == 0
     assert_rows(target.current().read("executives").select("id", "all_job_titles"), [(7, ["CFO"])])
 
 
+def test_export_loads_the_published_tables_into_a_database(spark, target):
+    target.replace("parties", table(spark, "parties", [{"id": 1, "name": ""}]))
+    with embedded_database(spark) as database:
+        assert main(["export", "--target", target.root, "--database", database.url]) == 0
+        assert_rows(database.read(TABLES["parties"]).select("id", "name", "kind"), [(1, "", None)])
+
+
 def test_check_fails_on_a_broken_foreign_key(spark, tmp_path, capsys):
     empty = dict.fromkeys(TABLES, ())
     assert main(["check", "--data", write_tables(tmp_path / "clean", **empty)]) == 0

@@ -9,7 +9,9 @@ from mergewright.workspace import materialize_measured, shared_folder
 
 def session_without_checkpoint_folder(master: str) -> SimpleNamespace:
     folders = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
