@@ -5,6 +5,7 @@ Both searches return ``query_id``, ``neighbor_id``, the true ``similarity`` and
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 from math import isqrt
 
 import numpy as np
@@ -15,8 +16,14 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.vectors import mean_vector, unit_vector
 from mergewright.operators.ordering import top_per_group
-from mergewright.operators.vector_math import MATCH_COLUMNS, best_matches, nearest_cells, probes_needed
-from mergewright.session import parallelism
+from mergewright.operators.skew import heavy_tasks
+from mergewright.operators.vector_math import (
+    MATCH_COLUMNS,
+    best_matches,
+    best_matches_overall,
+    nearest_cells,
+    probes_needed,
+)
 from mergewright.workspace import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
@@ -56,10 +63,10 @@ def approximate_neighbours(points: DataFrame, k: int, *, recall: float = 0.96, s
     it. How many that must be is measured on the data, from the exact neighbours of a few hundred points.
     """
     points = points.select("id", "vector")
-    # Ties go to the lower id, so only the first k + 1 copies of a vector can be anyone's neighbour.
-    candidates, count = materialize_counted(
-        top_per_group(points, [F.xxhash64("vector")], ["id"], k + 1).drop("position")
-    )
+    # Ties go to the lower id, so of the points with one direction only k + 1 can be anyone's neighbour.
+    direction = F.xxhash64(unit_vector(F.col("vector")).cast("array<float>"))
+    first_copies = top_per_group(points.withColumn("direction", direction), ["direction"], ["id"], k + 1)
+    candidates, count = materialize_counted(first_copies.select("id", "vector"))
     if count <= _CALIBRATION_QUERIES:
         return exact_neighbours(points, candidates, k)
     centres = _train_centres(candidates, count, seed)
@@ -90,9 +97,8 @@ def _calibrate_probes(
     points: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, recall: float
 ) -> int:
     sample = points.orderBy(F.xxhash64("id")).limit(_CALIBRATION_QUERIES).toArrow()
-    truth = _scan(sample, candidates, k, exclude_self=True).select(
-        "query_id", F.col("neighbor_id").alias("id")
-    )
+    nearest = _scan(sample, candidates, k, exclude_self=True)
+    truth = nearest.select("query_id", F.col("neighbor_id").alias("id"))
     # At most k rows for each sampled query.
     pairs = candidates.join(F.broadcast(truth), "id").toArrow()
     query_vectors = sample["vector"].take(pc.index_in(pairs["query_id"], sample["id"]))
@@ -112,10 +118,7 @@ def _route(points: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
 
 
 def _scan(queries: pa.Table, points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from best_matches(queries, batch, k, exclude_self)
-
+    match = partial(best_matches_overall, queries, k=k, exclude_self=exclude_self)
     return _nearest(points.mapInArrow(match, MATCH_COLUMNS), k)
 
 
@@ -145,7 +148,7 @@ def _search_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: b
         both.join(F.broadcast(grid), "cell")
         .withColumn("row", place(is_query, "rows"))
         .withColumn("column", place(~is_query, "columns"))
-        .repartition(parallelism(both.sparkSession), *tile_key)
+        .repartition(heavy_tasks(both), *tile_key)
     )
     return _nearest(tiles.groupBy(*tile_key).applyInArrow(match, MATCH_COLUMNS), k)
 

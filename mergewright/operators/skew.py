@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows."""
+"""Keeping tasks balanced when a few keys hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,7 @@ from mergewright.session import parallelism
 MAX_HOT_KEYS = 200
 
 _SALT = "_salt"
+_BYTES_PER_HEAVY_TASK = 8 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,6 +25,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def heavy_tasks(rows: DataFrame) -> int:
+    """How many tasks to use where `rows` cost far more than their size suggests: at least one per core."""
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(rows) // _BYTES_PER_HEAVY_TASK, parallelism(spark))
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys, from one pass with a frequent-items sketch and no shuffle of rows."""
     frequent, total = (

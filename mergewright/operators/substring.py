@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from mergewright.operators.skew import salted_join
+from mergewright.operators.skew import heavy_tasks, salted_join
 from mergewright.operators.stacking import union_all
-from mergewright.session import parallelism
 from mergewright.workspace import materialize
 
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16, 32)
@@ -31,7 +30,7 @@ def substring_join(rows: DataFrame, text: str, terms: DataFrame, *, spread_by: S
         shapes.groupBy("width").agg(F.count("*").alias("terms"), F.max("length").alias("longest")).collect()
     )
 
-    texts = rows.select(F.col(text).alias("text")).distinct().repartition(parallelism(rows.sparkSession))
+    texts = rows.select(F.col(text).alias("text")).distinct().repartition(heavy_tasks(rows))
     few = [tier for tier in tiers if tier.terms <= MAX_BROADCAST_TERMS]
     anchored = [_positions(texts, few).join(F.broadcast(_anchors(shapes, few)), "anchor")]
     if many := [tier for tier in tiers if tier not in few]:

@@ -1,7 +1,7 @@
 """The matrix products that tasks of a neighbour search run on Arrow batches of ``id`` and ``vector``."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +41,18 @@ def best_matches(queries: Batch, points: Batch, k: int, exclude_self: bool) -> I
             other = query_ids[chunk][row] != point_ids[column]
             row, column = row[other], column[other]
         similarity = product[row, column].round(_DECIMALS)
-        rank = np.arange(len(row)) - np.searchsorted(row, row)
-        best = np.lexsort((point_ids[column], -similarity, row))[rank < k]
-        yield pa.record_batch(
-            {
-                "query_id": query_ids[chunk][row[best]],
-                "neighbor_id": point_ids[column[best]],
-                "similarity": similarity[best],
-            }
-        )
+        yield _first_per_query(query_ids[chunk][row], point_ids[column], similarity, k)
+
+
+def best_matches_overall(
+    queries: Batch, batches: Iterable[Batch], k: int, exclude_self: bool
+) -> Iterator[pa.RecordBatch]:
+    """`best_matches` over all of a task's batches of points, keeping only `k` rows per query."""
+    best: list[pa.RecordBatch] = []
+    for points in batches:
+        if found := [*best, *best_matches(queries, points, k, exclude_self)]:
+            best = [_first_per_query(*map(np.asarray, pa.Table.from_batches(found).columns), k)]
+    return iter(best)
 
 
 def nearest_cells(vectors: pa.Array | pa.ChunkedArray, centres: np.ndarray, count: int) -> np.ndarray:
@@ -75,6 +78,17 @@ def probes_needed(queries: pa.ChunkedArray, neighbours: pa.ChunkedArray, centres
     return needed
 
 
+def _first_per_query(
+    query: np.ndarray, neighbour: np.ndarray, similarity: np.ndarray, k: int
+) -> pa.RecordBatch:
+    order = np.lexsort((neighbour, -similarity, query))
+    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    kept = order[rank < k]
+    return pa.record_batch(
+        {"query_id": query[kept], "neighbor_id": neighbour[kept], "similarity": similarity[kept]}
+    )
+
+
 def _remoteness(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Orders the centres as their distance from each row does."""
     return (centres * centres).sum(axis=1) / 2 - matrix.astype(centres.dtype) @ centres.T

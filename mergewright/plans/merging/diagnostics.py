@@ -20,11 +20,9 @@ FIDELITY_COLUMNS = ("all_job_titles", "enrichment_meta", "enrichment_status", "i
 
 def source_conflicts(profile_sources: DataFrame) -> DataFrame:
     """One row per id text and column on which the two sources differ, saying which side is null."""
+    values, source = F.struct(*CONFLICT_COLUMNS), F.col("source_table")
     active, everyone = (
-        profile_sources.where(F.col("source_table") == name).select(
-            "id", F.struct(*CONFLICT_COLUMNS).alias(name)
-        )
-        for name in PROFILE_SOURCES
+        profile_sources.where(source == name).select("id", values.alias(name)) for name in PROFILE_SOURCES
     )
 
     def compare(name: str) -> Column:

@@ -1,5 +1,7 @@
 """Dividing the talent base into segments of similar profiles."""
 
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -25,11 +27,13 @@ def publish_segments(executives: DataFrame, count: int, target: Target, *, seed:
         members = model.transform(examples)
     else:
         members = profiles.withColumn("segment", F.lit(0))
-    means = members.groupBy("segment").agg(
-        mean_vector("vector", EMBEDDING_DIMENSIONS).alias("centre"), F.count("*").alias("members")
+    mean = mean_vector("vector", EMBEDDING_DIMENSIONS).alias("centre")
+    stored = target.replace(
+        "segment_centres", members.groupBy("segment").agg(mean, F.count("*").alias("members"))
     )
-    centres = target.replace("segment_centres", means)
-    # There are at most `count` centres.
-    return members.join(F.broadcast(centres), "segment").select(
-        "id", "segment", squared_distance(F.col("vector"), F.col("centre")).alias("squared_distance")
+    # There are at most `count` centres, so they become one literal.
+    centres = json.dumps({row.segment: row.centre for row in stored.collect()})
+    own_centre = F.from_json(F.lit(centres), "map<string, array<double>>")[F.col("segment").cast("string")]
+    return members.select(
+        "id", "segment", squared_distance(F.col("vector"), own_centre).alias("squared_distance")
     )

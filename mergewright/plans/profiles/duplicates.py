@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from mergewright.functions.text import is_filled, name_key, word_trigrams
 from mergewright.operators.graph import connected_components
 from mergewright.operators.similarity import similar_sets
-from mergewright.operators.skew import salted_join, with_group_totals
+from mergewright.operators.skew import heavy_tasks, salted_join, with_group_totals
 from mergewright.operators.stacking import union_all
-from mergewright.session import parallelism
 from mergewright.workspace import materialize
 
 NAME_SIMILARITY = Fraction("0.7")
@@ -33,11 +32,9 @@ def similar_names(executives: DataFrame, threshold: Fraction = NAME_SIMILARITY)
     ones = members.select(F.col("group").alias("left_id"), F.col("id").alias("one"))
     others = members.select(F.col("group").alias("right_id"), F.col("id").alias("other"))
     halves = salted_join(ones, group_pairs, ["left_id"], spread_by=["one"])
-    halves = halves.repartition(parallelism(executives.sparkSession), "one")
-    pairs = salted_join(halves, others, ["right_id"], spread_by=["one"]).where(
-        "left_id != right_id OR one < other"
-    )
-    return pairs.select(
+    spread = halves.repartition(heavy_tasks(members), "one")
+    pairs = salted_join(spread, others, ["right_id"], spread_by=["one"])
+    return pairs.where("left_id != right_id OR one < other").select(
         F.least("one", "other").alias("left_id"), F.greatest("one", "other").alias("right_id"), "similarity"
     )
 
@@ -48,9 +45,8 @@ def clusters(executives: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> Da
     Those who share a name or number are linked to the lowest id among them, never to each other.
     """
     by_name = _name_groups(executives)
-    by_document = _with_lowest_id(
-        executives.where(is_filled(F.col("document"))).select("id", "document"), "document"
-    )
+    documents = executives.select("id", "document").where(is_filled(F.col("document")))
+    by_document = _with_lowest_id(documents, "document")
     links = [
         by_name.select("id", "group"),
         by_document.select("id", "group"),
@@ -76,5 +72,5 @@ def _with_lowest_id(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _similar_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
-    names = members.where("id = group").repartition(parallelism(members.sparkSession), "id")
+    names = members.where("id = group").repartition(heavy_tasks(members), "id")
     return similar_sets(names.select("id", word_trigrams(F.col("name")).alias("tokens")), threshold)

@@ -1,7 +1,8 @@
 """Building a Spark session and running several jobs on it at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,8 +30,21 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks over which heavy work should be spread."""
+    """The most tasks that a stage after a shuffle can usefully have."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

@@ -54,11 +54,10 @@ def stream_profile_merge(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, target_dir: str | None = None
 ) -> DataFrame:
     """Merge source profiles into a copy of the master table as they arrive, whatever their order."""
-    live, target = (
-        records.MergedProfiles(read_table(spark, data_dir, "executives")), Target(spark, target_dir)
-    )
+    target = Target(spark, target_dir)
+    live = records.MergedProfiles(read_table(spark, data_dir, "executives"))
     merged = _catch_up(live, data_dir, "profile_sources", batches, target)
-    log.info("discarded %d source profiles", target.current().properties["discarded_rows"])
+    log.info("discarded %d source profiles", live.discarded_rows(target.current()))
     return merged.select("id", "won_by", "enrichment_status", "is_deleted", "quality_score", "all_job_titles")
 
 

@@ -27,7 +27,6 @@ class MergedProfiles(LiveTable):
     """A copy of the master profiles that source rows are merged into.
 
     Each profile remembers the rank of the row that wrote it, so a later row of lower rank changes nothing.
-    Source rows that name no executive add up in the property ``discarded_rows``.
     """
 
     executives: DataFrame
@@ -37,17 +36,18 @@ class MergedProfiles(LiveTable):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         owned = PROFILE_MERGE.owned.schema.names
         master = add_missing_columns(self.executives, PROFILE_MERGE.owned)
-        candidates = PROFILE_MERGE.candidates(batch).select(
-            "id", *owned, F.col("source_table").alias("won_by"), "rank"
-        )
-        versions = candidates.join(master.drop(*owned), "id")
-        discarded = batch.count() - versions.count()
-        draft.properties["discarded_rows"] = draft.properties.get("discarded_rows", 0) + discarded
+        candidates = PROFILE_MERGE.candidates(batch).withColumnRenamed("source_table", "won_by")
+        versions = candidates.select("id", *owned, "won_by", "rank").join(master.drop(*owned), "id")
         self._table.upsert(draft, versions if self.name in draft.tables else union_all([master, versions]))
+        draft.properties["source_rows"] = draft.properties.get("source_rows", 0) + batch.count()
 
     def read(self, release: Release) -> DataFrame:
         return self._table.read(release).drop("rank")
 
+    def discarded_rows(self, release: Release) -> int:
+        """How many source rows so far name no executive or have been outranked."""
+        return release.properties["source_rows"] - self.read(release).where("won_by IS NOT NULL").count()
+
 
 class CurrentStatus(LiveTable):
     """Each executive's latest status and number of changes. Nothing else from the diffs is stored."""
@@ -94,6 +94,8 @@ class MonthlyRevenue(LiveTable):
 
     name = "monthly_revenue"
     output_mode = "complete"
+    # Every partition of the state costs files in every batch, and a few rows need few partitions.
+    settings = {"spark.sql.shuffle.partitions": "2"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = (

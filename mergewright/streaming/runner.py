@@ -1,10 +1,13 @@
 """Applying each batch of a stream to a target exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from mergewright.session import spark_settings
 from mergewright.sources.target import Draft, Release, Target
 
 
@@ -13,6 +16,8 @@ class LiveTable(ABC):
 
     name: str
     output_mode = "append"
+    # Session settings for this stream alone; a stream copies the session when it starts.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Structured Streaming does itself."""
@@ -46,7 +51,8 @@ class LiveTable(ABC):
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         writer = writer.option("checkpointLocation", f"{target.root}/checkpoints/{self.name}")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with spark_settings(stream.sparkSession, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, target: Target) -> DataFrame:
         """Apply everything that has arrived so far, then stop and return the stored result."""

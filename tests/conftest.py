@@ -4,9 +4,9 @@ from pathlib import Path
 import hypothesis
 import pytest
 
-from mergewright.session import build_session
+from mergewright.session import build_session, spark_settings
 from mergewright.sources.target import Target
-from tests.support import spark_settings
+from tests.support import AS_IF_LARGE
 
 # Every example is a Spark job, so there are few of them, and they are the same in every run.
 hypothesis.settings.register_profile(
@@ -41,9 +41,5 @@ def target(spark, tmp_path) -> Target:
 def at_scale(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, merged partitions or eager rewrites."""
     monkeypatch.setattr("mergewright.sources.keyed_table.SMALL_TABLE_BYTES", 0)
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with spark_settings(spark, as_if_large):
+    with spark_settings(spark, AS_IF_LARGE):
         yield

@@ -11,7 +11,8 @@ from mergewright.functions.dates import micros_between, month_of
 from mergewright.functions.keys import numeric_key
 from mergewright.functions.numbers import rounded_ratio
 from mergewright.functions.vectors import is_usable, unit_vector
-from tests.support import evaluate, spark_settings
+from mergewright.session import spark_settings
+from tests.support import evaluate
 
 MONEY = st.decimals(-(10**15), 10**15, places=2)
 

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergewright.operators.skew import salted_join, with_group_totals
-from tests.support import physical_plan, rows_of, spark_settings
+from mergewright.session import spark_settings
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture

@@ -90,4 +90,4 @@ def test_a_late_row_of_lower_rank_does_not_win(spark, deliver, target):
     ]
     merged = deliver(live, "profile_sources", late)
     assert_rows(merged.select("id", "name", "won_by", "enrichment_status"), [(7, "kept", "active", None)])
-    assert target.current().properties["discarded_rows"] == 2
+    assert live.discarded_rows(target.current()) == 3

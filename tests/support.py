@@ -1,8 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -16,6 +16,12 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from mergewright.sources.schemas import TABLES
 from mergewright.sources.tables import small_table
 
+# Settings under which small tables are joined and partitioned as large ones are.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a marketplace table. Columns left out are null; dates and decimals may be given as text."""
@@ -90,18 +96,6 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def spark_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def _comparable(value):
     if isinstance(value, Mapping):
         return tuple(map(_comparable, value.values()))
