@@ -9,24 +9,27 @@ from datetime import date, datetime
 from fractions import Fraction
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mergewright.errors import MergewrightError
 from mergewright.jobs import all_jobs
-from mergewright.plans.loading.consolidation import Mode, adopt_masters, consolidate
+from mergewright.plans.loading.consolidation import Mode, consolidate
 from mergewright.plans.loading.manifest import Manifest
 from mergewright.plans.merging.masters import MERGES
-from mergewright.plans.quality import jobs as quality
+from mergewright.plans.quality.rules import CONSTRAINTS
 from mergewright.session import build_session
 from mergewright.sources.extract import snapshot_database
 from mergewright.sources.jdbc import Database
 from mergewright.sources.schemas import TABLES
 from mergewright.sources.snapshot import snapshot_folder
+from mergewright.sources.tables import read_tables
 from mergewright.sources.target import Target
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 100
+_DATA_HELP = "folder with one <table>.parquet per table, or a target"
 
 # How a job's keyword argument of each type is given on the command line.
 _OPTION_KINDS = {
@@ -48,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.pop("command")
     try:
         return 0 if command(build_session(), **arguments) else 1
-    except MergewrightError as error:
+    except (MergewrightError, AnalysisException) as error:
         log.error("%s", error)
         return 1
 
@@ -83,9 +86,9 @@ def _consolidate(
         )
     else:
         snapshot = snapshot_folder(spark, source, specs.values())
-    if masters and mode.merges:
-        adopt_masters(destination, masters)
-    report, passed = consolidate(snapshot, destination, plan, mode, allow_drift=allow_drift)
+    report, passed = consolidate(
+        snapshot, destination, plan, mode, masters_dir=masters, allow_drift=allow_drift
+    )
     report.show(_SHOWN_ROWS, truncate=False)
     return passed
 
@@ -100,26 +103,27 @@ def _export(spark: SparkSession, target: str, database: str, jdbc_options: dict)
 
 
 def _check(spark: SparkSession, data: str) -> bool:
-    failures = {
-        "broken foreign keys": quality.check_foreign_keys(spark, data),
-        "duplicate keys": quality.check_unique_keys(spark, data),
-        "violated row rules": quality.check_row_rules(spark, data).where("status = 'ERROR'"),
-        "failed integrity checks": quality.integrity_audit(spark, data).where("status = 'ERROR'"),
-    }
-    counts = {name: rows.count() for name, rows in failures.items()}
-    for name, count in counts.items():
+    broken = CONSTRAINTS.violations(read_tables(spark, data, *CONSTRAINTS.tables))
+    for name, count in broken.items():
         print(f"{name}: {count}")
-    return not any(counts.values())
+    return not broken
+
+
+def _unused(spark: SparkSession, target: str) -> bool:
+    for folder in Target(spark, target).unused_folders():
+        print(folder)
+    return True
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mergewright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    data_help = "folder with one <table>.parquet per table"
 
     load = commands.add_parser("consolidate", help="reload and merge tables into a target, all or nothing")
     load.set_defaults(command=_consolidate)
-    load.add_argument("--source", required=True, help=f"{data_help}, or a JDBC URL")
+    load.add_argument(
+        "--source", required=True, help="folder with one <table>.parquet per table, or a JDBC URL"
+    )
     load.add_argument("--target", required=True, help="folder to publish to")
     load.add_argument(
         "--manifest", required=True, type=_json_file, help="JSON file of tables to load and exclude"
@@ -137,23 +141,35 @@ def _parser() -> argparse.ArgumentParser:
 
     check = commands.add_parser("check", help="count what breaks the tables' constraints")
     check.set_defaults(command=_check)
-    check.add_argument("--data", required=True, help=data_help)
+    check.add_argument("--data", required=True, help=_DATA_HELP)
+
+    unused = commands.add_parser(
+        "unused", help="list the folders that a target's current release does not use"
+    )
+    unused.set_defaults(command=_unused)
+    unused.add_argument("--target", required=True, help="folder that was published to")
 
     jobs = commands.add_parser("run", help="run one job").add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        run = jobs.add_parser(name, help=description.splitlines()[0], description=description)
-        run.set_defaults(command=_run, job=job)
-        run.add_argument("--data", required=True, help=data_help)
-        run.add_argument(
-            "--output", help="new folder for the whole result; without it, the first rows are shown"
+        _add_job_arguments(
+            jobs.add_parser(name, help=description.splitlines()[0], description=description), job
         )
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_KINDS:
-                flag, kind = f"--{option.name.replace('_', '-')}", _OPTION_KINDS[option.annotation]
-                run.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
     return parser
 
 
+def _add_job_arguments(run: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    run.set_defaults(command=_run, job=job)
+    run.add_argument("--data", required=True, help=_DATA_HELP)
+    run.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
+    for option in inspect.signature(job).parameters.values():
+        if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_KINDS:
+            flag, kind = f"--{option.name.replace('_', '-')}", _OPTION_KINDS[option.annotation]
+            run.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
+
+
 def _json_file(path: str) -> dict:
-    return json.loads(Path(path).read_text(encoding="utf-8"))
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

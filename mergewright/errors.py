@@ -10,7 +10,7 @@ class LoadRefused(MergewrightError):
 
 
 class VerificationFailed(MergewrightError):
-    """What was written does not match what it was written from."""
+    """What was written does not match its source, or breaks a constraint."""
 
 
 class PublishConflict(MergewrightError):

@@ -41,14 +41,17 @@ def conform(rows: DataFrame, spec: TableSpec, *, allow_drift: bool = False) -> D
     if defaulted:
         log.info("%s: filling the target-only columns %s with their defaults", spec.name, defaulted)
 
+    source_types = {column.name: column.dataType for column in rows.schema}
+
     def value(column: StructField) -> Column:
-        return _default(spec, column) if column.name in defaulted else F.col(f"`{column.name}`").cast(
-            column.dataType
-        )
+        if column.name in defaulted:
+            return _default(spec, column).alias(column.name)
+        kept = F.col(f"`{column.name}`")
+        return kept if source_types[column.name] == column.dataType else kept.cast(column.dataType)
 
     # Renaming by position keeps a dropped column from shadowing one that differs only in case.
-    kept = rows.toDF(*(f"_dropped_{name}" if name in dropped else name for name in rows.columns))
-    return kept.select(*(value(column).alias(column.name) for column in schema))
+    renamed = rows.toDF(*(f"_dropped_{name}" if name in dropped else name for name in rows.columns))
+    return renamed.select(*map(value, schema))
 
 
 def add_missing_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:

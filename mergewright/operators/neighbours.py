@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.vectors import mean_vector, unit_vector
 from mergewright.operators.ordering import top_per_group
-from mergewright.operators.skew import heavy_tasks
 from mergewright.operators.vector_math import (
     MATCH_COLUMNS,
     best_matches,
@@ -24,6 +23,7 @@ from mergewright.operators.vector_math import (
     nearest_cells,
     probes_needed,
 )
+from mergewright.sizing import heavy_tasks
 from mergewright.workspace import materialize, materialize_counted
 
 log = logging.getLogger(__name__)

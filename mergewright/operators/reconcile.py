@@ -1,7 +1,8 @@
 """Finding the rows on which two copies of a table disagree."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from mergewright.operators.merge import compare_to_source
 from mergewright.workspace import materialize
@@ -17,18 +18,20 @@ def differing_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     source = source.select(*(F.col(column.name).cast(column.dataType) for column in shared))
     columns = [name for name in source.columns if name != key]
 
-    def fingerprint(name: str) -> Column:
-        # Hashing skips nulls, so which values are null is hashed too.
-        return F.xxhash64(key, *columns, *map(F.isnull, columns)).alias(name)
-
+    # Hashing skips nulls, so which values are null is hashed too, and lists and structs are hashed as JSON.
+    values = [
+        F.col(column.name) if isinstance(column.dataType, AtomicType) else F.to_json(column.name)
+        for column in shared
+    ]
+    fingerprint = F.xxhash64(*values, *map(F.isnull, columns))
     problem = (
         F.when(F.isnull("arrived"), "missing")
         .when(F.isnull("sent"), "extra")
         .when(F.col("sent") != F.col("arrived"), "changed")
     )
-    paired = source.select(key, fingerprint("sent")).join(
-        target.select(key, fingerprint("arrived")), key, "full"
-    )
+    sent = source.select(key, fingerprint.alias("sent"))
+    arrived = target.select(key, fingerprint.alias("arrived"))
+    paired = sent.join(arrived, key, "full")
     problems = materialize(paired.select(key, problem.alias("problem")).where("problem IS NOT NULL"))
 
     changed = problems.where("problem = 'changed'")

@@ -5,31 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.session import parallelism
+from mergewright.sizing import fits_broadcast, parallelism
 
 # A key is hot if it holds at least one row in this many, so there are at most this many hot keys.
 MAX_HOT_KEYS = 200
 
 _SALT = "_salt"
-_BYTES_PER_HEAVY_TASK = 8 * 2**20
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with; for a scan, the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """True if `rows` is under the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
-def heavy_tasks(rows: DataFrame) -> int:
-    """How many tasks to use where `rows` cost far more than their size suggests: at least one per core."""
-    spark = rows.sparkSession
-    by_size = min(estimated_bytes(rows) // _BYTES_PER_HEAVY_TASK, parallelism(spark))
-    return max(by_size, spark.sparkContext.defaultParallelism)
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

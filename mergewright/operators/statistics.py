@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mergewright.operators.stacking import union_all
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 SKETCH_BITS = 14

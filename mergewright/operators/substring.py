@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from mergewright.operators.skew import heavy_tasks, salted_join
+from mergewright.operators.skew import salted_join
 from mergewright.operators.stacking import union_all
+from mergewright.sizing import heavy_tasks
 from mergewright.workspace import materialize
 
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16, 32)

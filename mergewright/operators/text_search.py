@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.text import words
 from mergewright.operators.skew import salted_join
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 from mergewright.workspace import materialize
 
 

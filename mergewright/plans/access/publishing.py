@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mergewright.operators.conform import compare_columns, require_only
 from mergewright.session import map_concurrently
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 from mergewright.sources.target import Draft, Target
 
 log = logging.getLogger(__name__)

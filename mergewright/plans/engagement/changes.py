@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mergewright.operators.conform import require_only
 from mergewright.operators.ordering import with_neighbours
+from mergewright.workspace import materialize
 
 TRANSITION_COLUMNS = (
     "id",
@@ -68,7 +69,8 @@ def top_transitions(transitions: DataFrame, limit: int) -> DataFrame:
 def status_periods(transitions: DataFrame) -> DataFrame:
     """How long each status lasted. A chain is broken where a change does not start from the last status."""
     dated = transitions.where("created_at IS NOT NULL AND coalesce(old_status, new_status) IS NOT NULL")
-    changes = dated.select("id", "item_id", "created_at", "old_status", "new_status")
+    # Sorting reads its input twice, which should not mean parsing the diffs twice.
+    changes = materialize(dated.select("id", "item_id", "created_at", "old_status", "new_status"))
     return with_neighbours(changes, ["item_id"], ["created_at", "id"], ["created_at", "new_status"]).select(
         "id",
         F.col("item_id").alias("exec_id"),

@@ -154,7 +154,8 @@ def repeated_invoices(invoices: DataFrame) -> DataFrame:
     alike = ("customer_uuid", "contract_uuid", "invoice_date", "amount")
     complete = dated.dropna(subset=["customer_uuid", "invoice_date", "amount"])
     keyed = complete.select("id", "invoice_uuid", F.struct(*alike).alias("content"))
-    paired = with_group_totals(keyed, ["content"], F.min("id").alias("original_id"), spread_by=["id"])
+    contents = keyed.groupBy("content").agg(F.min("id").alias("original_id"), F.count("*").alias("copies"))
+    paired = salted_join(keyed, contents.where("copies > 1"), ["content"], spread_by=["id"])
     return paired.where("id != original_id").select("id", "invoice_uuid", "original_id", "content.*")
 
 

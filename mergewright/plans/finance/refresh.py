@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mergewright.functions.numbers import sum_or_zero
 from mergewright.plans.finance import accounts, monthly
 from mergewright.session import map_concurrently
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 from mergewright.sources.target import Target
 from mergewright.workspace import materialize
 

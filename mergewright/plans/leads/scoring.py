@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mergewright.functions.json import array_length
 from mergewright.functions.numbers import rounded_ratio, sum_or_zero
 from mergewright.functions.text import is_filled
+from mergewright.operators.conform import add_missing_columns
 from mergewright.operators.merge import update_from
 from mergewright.plans.merging.masters import DEAL_MERGE
 
@@ -76,8 +77,8 @@ def with_scores(deals: DataFrame) -> DataFrame:
 def quality_by_campaign(deals: DataFrame, deal_versions: DataFrame) -> DataFrame:
     """Mean score and wins per channel and campaign source, after merging in notes and campaign."""
     needed = ("notes", "utm_source")
-    without_campaign = deals.withColumn("utm_source", F.lit(None).cast("string"))
-    merged = update_from(without_campaign, DEAL_MERGE.winners(deal_versions, *needed), DEAL_MERGE.key, needed)
+    complete = add_missing_columns(deals, DEAL_MERGE.owned)
+    merged = update_from(complete, DEAL_MERGE.winners(deal_versions, *needed), DEAL_MERGE.key, needed)
     won = F.col("status") == "won"
     return (
         with_scores(merged)

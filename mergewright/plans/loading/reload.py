@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from mergewright.operators.conform import conform
-from mergewright.operators.skew import estimated_bytes
-from mergewright.plans.merging.masters import TableOutcome
+from mergewright.plans.results import TableOutcome
+from mergewright.sizing import estimated_bytes
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.target import Draft
 

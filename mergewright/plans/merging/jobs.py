@@ -1,7 +1,7 @@
 """Merge and upsert jobs. Those that write publish to `target_dir`, or to a new scratch target."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import asdict
 from datetime import date, datetime
 
@@ -16,7 +16,7 @@ from mergewright.plans.merging import diagnostics, lead_tables
 from mergewright.plans.merging.masters import DEAL_MERGE, MERGES, PROFILE_MERGE, MasterMerge
 from mergewright.plans.settings import HISTORY_END
 from mergewright.sources.tables import read_table, read_tables
-from mergewright.sources.target import Draft, Release, Target
+from mergewright.sources.target import Draft, Target
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +37,10 @@ def merge_deals(spark: SparkSession, data_dir: str, *, target_dir: str | None =
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, without writing, the values that both merges would fill, replace or blank in each column."""
-    return union_all(
-        merge.preview(read_table(spark, data_dir, merge.master), read_table(spark, data_dir, merge.source))
-        for merge in MERGES
+    tables = read_tables(
+        spark, data_dir, *(name for merge in MERGES for name in (merge.master, merge.source))
     )
+    return union_all(merge.preview(tables[merge.master], tables[merge.source]) for merge in MERGES)
 
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,21 +61,25 @@ def fidelity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_lead_candidates(
     spark: SparkSession, data_dir: str, *, history_end: date = HISTORY_END, target_dir: str | None = None
 ) -> DataFrame:
-    """Upsert deals by company and contact, history first; each conflict raises the candidate's version."""
-    deals, target = read_table(spark, data_dir, "deals"), Target(spark, target_dir)
-    return lead_tables.read_candidates(
-        _history_then_rest(deals, history_end, target, lead_tables.upsert_candidates)
-    )
+    """Rebuild the candidates by upserting deals on company and contact; each conflict raises the version."""
+    deals = read_table(spark, data_dir, "deals")
+    target = Target(spark, target_dir)
+    for draft, batch in _history_then_rest(deals, history_end, target, lead_tables.CANDIDATES.name):
+        lead_tables.upsert_candidates(draft, batch)
+        draft.publish()
+    return lead_tables.read_candidates(target.current())
 
 
 def upsert_landing_leads(
     spark: SparkSession, data_dir: str, *, history_end: date = HISTORY_END, target_dir: str | None = None
 ) -> DataFrame:
-    """Upsert landing page submissions by email address, history first, counting how often each came."""
-    deals, target = read_table(spark, data_dir, "deals"), Target(spark, target_dir)
-    return lead_tables.read_landing_leads(
-        _history_then_rest(deals, history_end, target, lead_tables.upsert_submissions)
-    )
+    """Rebuild the landing page leads by upserting submissions on their email and counting them."""
+    deals = read_table(spark, data_dir, "deals")
+    target = Target(spark, target_dir)
+    for draft, batch in _history_then_rest(deals, history_end, target, lead_tables.LANDING_LEADS.name):
+        lead_tables.upsert_submissions(draft, batch)
+        draft.publish()
+    return lead_tables.read_landing_leads(target.current())
 
 
 def supersede_deal_versions(
@@ -87,15 +91,13 @@ def supersede_deal_versions(
     target_dir: str | None = None,
 ) -> DataFrame:
     """Give each live deal that has changed a new active version, retiring its old ones in the same write."""
-    deals = read_table(spark, data_dir, "deals")
+    deals, versions = read_tables(spark, data_dir, "deals", "deal_versions").values()
     changed = deals.where((F.col("updated_at") >= wall_clock(changed_since)) & F.isnull("deleted_at"))
     changes = changed.select(
         F.col("crm_id").alias("deal_id"), "person_role", wall_clock(now).alias("created_at")
     )
     draft = Target(spark, target_dir).draft()
-    history = draft.write(
-        "deal_versions", supersede(read_table(spark, data_dir, "deal_versions"), changes, "deal_id", now)
-    )
+    history = draft.write("deal_versions", supersede(versions, changes, "deal_id", now))
     draft.properties["retired_rows"] = history.where("action = 'retired'").count()
     draft.publish()
     log.info("retired %d deal versions", draft.properties["retired_rows"])
@@ -120,11 +122,11 @@ def _publish_merge(merge: MasterMerge, data_dir: str, target: Target) -> DataFra
 
 
 def _history_then_rest(
-    deals: DataFrame, history_end: date, target: Target, upsert: Callable[[Draft, DataFrame], None]
-) -> Release:
+    deals: DataFrame, history_end: date, target: Target, table: str
+) -> Iterator[tuple[Draft, DataFrame]]:
+    """Two batches, each with the draft to apply it to. The first starts `table` afresh, so reruns agree."""
     is_history = F.col("created_at") < wall_clock(history_end)
-    for batch in (deals.where(is_history), deals.where(~is_history)):
-        draft = target.draft()
-        upsert(draft, batch)
-        release = draft.publish()
-    return release
+    first = target.draft()
+    first.tables.pop(table, None)
+    yield first, deals.where(is_history)
+    yield target.draft(), deals.where(~is_history)

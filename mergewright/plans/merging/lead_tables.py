@@ -25,23 +25,24 @@ _LANDING_LEAD = Upsert(
     on_update=["payload", "updated_at"],
     counter="submissions",
 )
-_CANDIDATES = KeyedTable("lead_candidates", _CANDIDATE.combine)
-_LANDING_LEADS = KeyedTable("landing_leads", _LANDING_LEAD.combine)
+CANDIDATES = KeyedTable("lead_candidates", _CANDIDATE.combine)
+LANDING_LEADS = KeyedTable("landing_leads", _LANDING_LEAD.combine)
 
 
 def upsert_candidates(draft: Draft, deals: DataFrame) -> None:
     """Apply a batch of deals to the candidates. Rejected deals add up in the property ``rejected_rows``."""
     complete = F.expr("org_document IS NOT NULL AND person_name IS NOT NULL AND org_name IS NOT NULL")
     changes = deals.where(complete).withColumns({"is_active": F.lit(True), "updated_at": F.col("created_at")})
-    _CANDIDATES.upsert(draft, _CANDIDATE.summarize(changes))
+    earlier = draft.properties["rejected_rows"] if CANDIDATES.name in draft.tables else 0
+    CANDIDATES.upsert(draft, _CANDIDATE.summarize(changes))
     rejected = deals.where(~complete).count()
-    draft.properties["rejected_rows"] = draft.properties.get("rejected_rows", 0) + rejected
+    draft.properties["rejected_rows"] = earlier + rejected
     log.info("rejected %d deals for a null required column", rejected)
 
 
 def read_candidates(release: Release) -> DataFrame:
     """One row per company tax number and contact name."""
-    return _CANDIDATES.read(release).select(
+    return CANDIDATES.read(release).select(
         *_CANDIDATE.key,
         "org_name",
         "person_email",
@@ -63,11 +64,11 @@ def upsert_submissions(draft: Draft, deals: DataFrame) -> None:
             "updated_at": F.col("created_at"),
         }
     )
-    _LANDING_LEADS.upsert(draft, _LANDING_LEAD.summarize(submissions.where(F.col("dedupe_key") != "")))
+    LANDING_LEADS.upsert(draft, _LANDING_LEAD.summarize(submissions.where(F.col("dedupe_key") != "")))
 
 
 def read_landing_leads(release: Release) -> DataFrame:
     """One row per email address, with the first contact details and the latest payload."""
-    return _LANDING_LEADS.read(release).select(
+    return LANDING_LEADS.read(release).select(
         "dedupe_key", "person_name", "org_name", "payload", "submissions", "created_at", "updated_at"
     )

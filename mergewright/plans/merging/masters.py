@@ -12,39 +12,13 @@ from mergewright.operators.conform import add_missing_columns
 from mergewright.operators.merge import compare_to_source, count_changes, update_from
 from mergewright.operators.ordering import best_per_key
 from mergewright.operators.stacking import stack_by_priority, union_all
+from mergewright.plans.results import TableOutcome
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.target import Draft
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class TableOutcome:
-    """What a reload or merge did to one table. Discarded rows have no master row and are no failure."""
-
-    table_name: str
-    source_rows: int
-    matched_rows: int
-    expected_rows: int
-    target_rows: int
-    divergent_rows: int
-
-    @property
-    def discarded_rows(self) -> int:
-        return self.source_rows - self.matched_rows
-
-    @property
-    def status(self) -> str:
-        return "OK" if self.target_rows == self.expected_rows and not self.divergent_rows else "DIVERGE"
-
-    def __str__(self) -> str:
-        return (
-            f"{self.table_name}: {self.source_rows} source, {self.matched_rows} matched, "
-            f"{self.discarded_rows} discarded, {self.target_rows} of {self.expected_rows} written, "
-            f"{self.divergent_rows} divergent"
-        )
-
-
 @dataclass(frozen=True)
 class MasterMerge:
     """An update-only merge of one source table into one master table.

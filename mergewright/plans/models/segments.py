@@ -23,8 +23,9 @@ def publish_segments(executives: DataFrame, count: int, target: Target, *, seed:
     profiles, profile_count = materialize_counted(unit)
     if profile_count and count > 1:
         examples = profiles.withColumn("features", array_to_vector("vector"))
-        model = KMeans(k=count, predictionCol="segment", maxIter=30, tol=0.005, seed=seed).fit(examples)
-        members = model.transform(examples)
+        # Unlike the default solver, this one copes with fewer distinct vectors than segments.
+        k_means = KMeans(k=count, predictionCol="segment", solver="row", maxIter=30, tol=0.005, seed=seed)
+        members = k_means.fit(examples).transform(examples)
     else:
         members = profiles.withColumn("segment", F.lit(0))
     mean = mean_vector("vector", EMBEDDING_DIMENSIONS).alias("centre")

@@ -1,6 +1,7 @@
 """Keeping a fitted model in the same release as the tables that it produced."""
 
 import logging
+import uuid
 
 from pyspark.ml import PipelineModel
 
@@ -17,15 +18,15 @@ def save_model(draft: Draft, name: str, model: PipelineModel | None) -> Pipeline
     """
     path = None
     if model is not None:
-        path = draft.new_folder(name)
-        model.save(path)
+        path = f"models/{name}/{draft.number}-{uuid.uuid4().hex[:12]}"
+        model.save(f"{draft.root}/{path}")
     draft.properties[name] = {"path": path}
     return load_model(draft, name)
 
 
 def load_model(release: Release, name: str) -> PipelineModel | None:
     path = release.properties[name]["path"]
-    return PipelineModel.load(path) if path else None
+    return PipelineModel.load(f"{release.root}/{path}") if path else None
 
 
 def publish_with_quality(draft: Draft, name: str, quality: dict[str, float | None]) -> None:

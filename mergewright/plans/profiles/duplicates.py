@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from mergewright.functions.text import is_filled, name_key, word_trigrams
 from mergewright.operators.graph import connected_components
 from mergewright.operators.similarity import similar_sets
-from mergewright.operators.skew import heavy_tasks, salted_join, with_group_totals
+from mergewright.operators.skew import salted_join, with_group_totals
 from mergewright.operators.stacking import union_all
+from mergewright.sizing import heavy_tasks
 from mergewright.workspace import materialize
 
 NAME_SIMILARITY = Fraction("0.7")

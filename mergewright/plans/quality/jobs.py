@@ -9,7 +9,7 @@ from mergewright.operators.constraints import duplicate_keys, rule_violations
 from mergewright.operators.statistics import estimated_statistics, exact_statistics, tables_without_statistics
 from mergewright.plans.quality import integrity
 from mergewright.plans.quality.rules import FOREIGN_KEYS, ROW_RULES, UNIQUE_KEYS
-from mergewright.sources.tables import read_table, read_tables
+from mergewright.sources.tables import read_tables
 from mergewright.sources.target import Target
 
 log = logging.getLogger(__name__)
@@ -45,8 +45,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, data_dir: str, *, exclude: Sequence[str] = ()) -> DataFrame:
     """Audit a loaded target: lagging key counters fail it, missing keys warn, orphans are only counted."""
-    tables = read_tables(spark, data_dir, *AUDITED_TABLES)
-    return integrity.audit(read_table(spark, data_dir, "db_catalog"), tables, exclude=exclude)
+    tables = read_tables(spark, data_dir, "db_catalog", *AUDITED_TABLES)
+    catalog = tables.pop("db_catalog")
+    return integrity.audit(catalog, tables, exclude=exclude)
 
 
 def table_statistics(

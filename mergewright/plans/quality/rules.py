@@ -1,6 +1,6 @@
 """What the marketplace's tables are expected to satisfy."""
 
-from mergewright.operators.constraints import ForeignKey, RowRule, UniqueKey
+from mergewright.operators.constraints import Constraints, ForeignKey, RowRule, UniqueKey
 from mergewright.sources.schemas import EMBEDDING_DIMENSIONS
 
 UNIQUE_KEYS = (
@@ -34,6 +34,8 @@ FOREIGN_KEYS = (
     ForeignKey("parties", "parent_id", "parties", "id"),
 )
 
+CONSTRAINTS = Constraints(UNIQUE_KEYS, ROW_RULES, FOREIGN_KEYS)
+
 # Links between the two services were never declared as keys; only these column names reveal them.
 NAMING_CONVENTIONS = {
     "exec_id": "executives.id",

@@ -1,5 +1,6 @@
-"""What a check hands back."""
+"""What checks, loads and merges hand back."""
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,3 +11,30 @@ class CheckResult(NamedTuple):
 
     rows: DataFrame
     passed: bool
+
+
+@dataclass(frozen=True)
+class TableOutcome:
+    """What a reload or merge did to one table. Discarded rows have no master row and are no failure."""
+
+    table_name: str
+    source_rows: int
+    matched_rows: int
+    expected_rows: int
+    target_rows: int
+    divergent_rows: int
+
+    @property
+    def discarded_rows(self) -> int:
+        return self.source_rows - self.matched_rows
+
+    @property
+    def status(self) -> str:
+        return "OK" if self.target_rows == self.expected_rows and not self.divergent_rows else "DIVERGE"
+
+    def __str__(self) -> str:
+        return (
+            f"{self.table_name}: {self.source_rows} source, {self.matched_rows} matched, "
+            f"{self.discarded_rows} discarded, {self.target_rows} of {self.expected_rows} written, "
+            f"{self.divergent_rows} divergent"
+        )

@@ -43,11 +43,6 @@ def spark_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[N
             spark.conf.set(key, value)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The most tasks that a stage after a shuffle can usefully have."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def map_concurrently(
     spark: SparkSession,
     action: Callable[[Item], Result],

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from mergewright.operators.skew import estimated_bytes
+from mergewright.sizing import estimated_bytes
 from mergewright.sources.target import MAX_FOLDERS, Draft, Release
 
 # A table up to this size is simply rewritten with every batch.

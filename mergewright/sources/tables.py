@@ -1,14 +1,11 @@
-"""A data folder: one ``<table>.parquet`` file or directory per table."""
+"""Reading a data folder: one ``<table>.parquet`` file or directory per table, or a published target."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from mergewright.errors import MergewrightError
 from mergewright.sources.files import Folder
 from mergewright.sources.schemas import TABLES
+from mergewright.sources.target import Target
 
 _SUFFIX = ".parquet"
 
@@ -18,22 +15,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
-    """The names of all tables in the folder, declared or not."""
-    return [name.removesuffix(_SUFFIX) for name in Folder(spark, str(data_dir)).names(f"*{_SUFFIX}")]
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a marketplace table with its declared schema."""
-    return spark.read.schema(TABLES[name].columns).parquet(table_path(data_dir, name))
+    """The names of all ``<table>.parquet`` entries in the folder, declared or not."""
+    return [name.removesuffix(_SUFFIX) for name in Folder(spark, data_dir).names(f"*{_SUFFIX}")]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Read several marketplace tables, by name."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+    """Read marketplace tables with their declared schemas; from a target, all as of one release."""
+    release = Target(spark, data_dir).current()
+    if not release.number:
+        return {
+            name: spark.read.schema(TABLES[name].columns).parquet(table_path(data_dir, name))
+            for name in names
+        }
+    if absent := sorted(set(names) - release.tables.keys()):
+        raise MergewrightError(f"{data_dir} has not published {', '.join(absent)}")
+    return {name: release.read(name) for name in names}
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A few literal rows, such as a report. Going through Arrow spares them a Python worker."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_tables(spark, data_dir, name)[name]

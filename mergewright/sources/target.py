@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from mergewright.errors import PublishConflict
 from mergewright.sources.files import Folder
+from mergewright.sources.literals import small_table
 from mergewright.sources.schemas import TableSpec
-from mergewright.sources.tables import small_table
 from mergewright.workspace import new_folder
 
 # The number of folders that a table, or one period of it, may have before it is rewritten as one.
@@ -36,6 +36,15 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    def to_json(self, root: str) -> dict:
+        """The target's own folders are recorded without its `root`, so that it can be moved."""
+        return asdict(self) | {"folders": [path.removeprefix(f"{root}/") for path in self.folders]}
+
+    @classmethod
+    def from_json(cls, content: dict, root: str) -> "StoredTable":
+        folders = [f"{root}/{path}" if path.startswith("data/") else path for path in content["folders"]]
+        return cls(TableSpec(**content["spec"]), folders, content["properties"])
+
 
 @dataclass
 class Release:
@@ -68,7 +77,7 @@ class Draft(Release):
         return f"{self.root}/data/{name}/{self.number}-{uuid.uuid4().hex[:12]}"
 
     def declare(self, spec: TableSpec, *folders: str) -> None:
-        """Create a table, empty or from existing Parquet folders, which are not copied."""
+        """Create a table, empty or from the absolute paths of Parquet folders, which are not copied."""
         self.tables[spec.name] = StoredTable(spec, list(folders))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -110,7 +119,8 @@ class Draft(Release):
 
     def publish(self) -> Release:
         """Make every change visible at once, unless another run has published since this one began."""
-        content = {"tables": [asdict(table) for table in self.tables.values()], "properties": self.properties}
+        tables = {name: table.to_json(self.root) for name, table in sorted(self.tables.items())}
+        content = {"tables": tables, "properties": self.properties}
         releases = Folder(self.spark, f"{self.root}/releases")
         if not releases.create_text(f"{self.number:012}.json", json.dumps(content, indent=1)):
             raise PublishConflict(f"release {self.number} of {self.root} was published by another run")
@@ -128,7 +138,7 @@ class Target:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_folder(spark, "target")
+        self.root = str(root).rstrip("/") if root else new_folder(spark, "target")
 
     def current(self) -> Release:
         """What readers see now. It stays readable and unchanged when later releases appear."""
@@ -137,15 +147,9 @@ class Target:
         if newest is None:
             return Release(self.spark, self.root)
         content = json.loads(releases.read_text(newest))
-        tables = {
-            table["spec"]["name"]: StoredTable(
-                TableSpec(**table["spec"]), table["folders"], table["properties"]
-            )
-            for table in content["tables"]
-        }
-        return Release(
-            self.spark, self.root, int(newest.removesuffix(".json")), tables, content["properties"]
-        )
+        tables = {name: StoredTable.from_json(table, self.root) for name, table in content["tables"].items()}
+        number = int(newest.removesuffix(".json"))
+        return Release(self.spark, self.root, number, tables, content["properties"])
 
     def draft(self) -> Draft:
         base = self.current()
@@ -158,6 +162,17 @@ class Target:
         draft.publish()
         return stored
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced, withdrawn or never published rows, for a retention policy to expire."""
+        tables = self.current().tables.values()
+        in_use = {path.partition(f"/{_PERIOD}=")[0] for table in tables for path in table.folders}
+        written = [
+            f"{self.root}/data/{name}/{attempt}"
+            for name in Folder(self.spark, f"{self.root}/data").names("*")
+            for attempt in Folder(self.spark, f"{self.root}/data/{name}").names("*")
+        ]
+        return [path for path in written if path not in in_use]
+
 
 def _period_of(folder: str) -> date | None:
     label, _, period = folder.rpartition("/")[2].partition("=")

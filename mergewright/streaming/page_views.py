@@ -41,6 +41,11 @@ class ViewIngest(LiveTable):
     """Every view exactly once, in a folder per day, without the columns that could track a person."""
 
     name = "page_views"
+    # Late rows touch hundreds of small folders: write them side by side, and list them in bulk.
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop(*TRACKING_COLUMNS)

@@ -40,7 +40,7 @@ class LiveTable(ABC):
         progress = f"stream.{self.name}.batch"
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            draft = target.draft()
+            draft = Target(batch.sparkSession, target.root).draft()
             if number <= draft.properties.get(progress, -1):
                 # A stream with state commits it only once the whole batch has been read.
                 batch.write.format("noop").mode("append").save()

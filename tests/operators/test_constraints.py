@@ -9,8 +9,8 @@ from mergewright.operators.constraints import (
     implied_keys,
     orphan_counts,
 )
+from mergewright.sources.literals import small_table
 from mergewright.sources.schemas import TableSpec
-from mergewright.sources.tables import small_table
 from tests.support import assert_rows
 
 SPEC = TableSpec(

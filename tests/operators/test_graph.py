@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 
 from mergewright.operators.graph import ancestors, connected_components, dependency_levels, follow_chains
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 from tests.support import assert_rows
 
 CHAIN = [(node + 1, node) for node in range(70)]

@@ -4,7 +4,8 @@ import pytest
 from mergewright.operators import neighbours
 from mergewright.plans.profiles.jobs import approx_similar_profiles
 from mergewright.plans.profiles.views import with_vectors
-from mergewright.sources.tables import read_table, small_table
+from mergewright.sources.literals import small_table
+from mergewright.sources.tables import read_table
 from tests.support import assert_rows
 
 

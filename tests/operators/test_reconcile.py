@@ -1,6 +1,7 @@
+from mergewright.operators.reconcile import differing_rows
 from mergewright.plans.loading.validation import reconcile
+from mergewright.sources.literals import small_table
 from mergewright.sources.snapshot import Snapshot
-from mergewright.sources.tables import small_table
 from tests.support import assert_rows
 
 
@@ -18,3 +19,10 @@ def test_equal_counts_do_not_hide_missing_extra_and_changed_rows(spark, target):
             ("5", "extra", []),
         ],
     )
+
+
+def test_a_null_element_lost_from_a_list_is_a_change(spark):
+    sent, arrived = (
+        small_table(spark, [(1, tags)], "id int, tags array<string>") for tags in (["a", None], ["a"])
+    )
+    assert_rows(differing_rows(sent, arrived, "id"), [(1, "changed", ["tags"])])

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from mergewright.operators import similarity, substring
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 from tests.support import assert_rows
 
 

@@ -1,5 +1,5 @@
 from mergewright.operators.statistics import estimated_statistics, exact_statistics, tables_without_statistics
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 from tests.support import assert_rows
 
 

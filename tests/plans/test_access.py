@@ -7,7 +7,7 @@ from mergewright.errors import ColumnLeak
 from mergewright.plans.access import entitlements
 from mergewright.plans.access.jobs import TEAM_READ_ACCESS
 from mergewright.plans.access.publishing import publish_allowed
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 from mergewright.sources.target import Draft
 from tests.support import assert_rows, table
 

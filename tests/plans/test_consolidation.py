@@ -1,4 +1,4 @@
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import datetime
 from pathlib import Path
 
@@ -117,6 +117,20 @@ def test_a_missing_table_is_refused_even_if_drift_is_allowed(spark, target):
         consolidate(Snapshot.of(owners=spark.range(1)), target, MANIFEST, allow_drift=True)
 
 
+def test_tables_that_break_the_constraints_are_not_published(spark, source, target):
+    constraints = {
+        "unique_keys": [{"name": "pet_id", "table": "pets", "columns": ["id"]}],
+        "row_rules": [{"name": "positive", "table": "owners", "condition": "id > 0"}],
+        "foreign_keys": [{"table": "pets", "column": "id", "parent": "owners", "parent_column": "id"}],
+    }
+    manifest = Manifest.from_dict({"load": [asdict(OWNERS), asdict(PETS)], "constraints": constraints})
+    broken = Snapshot.of(owners=spark.range(2), pets=spark.range(3).union(spark.range(2, 3)))
+    with pytest.raises(VerificationFailed, match="'pet_id': 1, 'pets.id': 2, 'positive': 1"):
+        consolidate(broken, target, manifest)
+    assert not target.current().tables
+    assert consolidate(source, target, manifest).passed
+
+
 def test_a_run_that_dies_between_tables_changes_nothing_and_can_be_restarted(spark, source, target):
     consolidate(source, target, MANIFEST)
     newer = Snapshot.of(owners=spark.range(1), pets=spark.range(1))
@@ -151,7 +165,7 @@ def test_a_damaged_merge_fails_the_job_and_holds_back_the_reloaded_tables(
     damage_writes(monkeypatch, "deals", lambda rows: rows.withColumn("utm_source", F.lit("other")))
     with pytest.raises(VerificationFailed, match="deals"):
         jobs.reload_and_merge(spark, marketplace, target_dir=target.root)
-    assert target.current().tables.keys() == {"executives", "deals"}
+    assert not target.current().tables
 
 
 def test_loading_then_merging_equals_doing_both_at_once_and_again(spark, marketplace, target):

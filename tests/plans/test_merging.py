@@ -57,11 +57,13 @@ def test_merging_twice_equals_once_and_leaves_other_columns_alone(spark, merge):
 
 
 @pytest.mark.parametrize("job", [jobs.upsert_lead_candidates, jobs.upsert_landing_leads])
-def test_upserts_do_not_depend_on_where_the_batches_part(spark, tmp_path, job):
-    data_dir = write_tables(tmp_path, deals=awkward_tables(seed=2)["deals"])
-    assert rows_of(job(spark, data_dir, history_end=date(2000, 1, 1))) == rows_of(
-        job(spark, data_dir, history_end=date(2025, 6, 30))
+def test_upserts_depend_neither_on_the_batches_nor_on_earlier_runs(spark, tmp_path, target, job):
+    data_dir = write_tables(tmp_path / "data", deals=awkward_tables(seed=2)["deals"])
+    first, second = (
+        rows_of(job(spark, data_dir, history_end=day, target_dir=target.root))
+        for day in (date(2000, 1, 1), date(2025, 6, 30))
     )
+    assert first == second
 
 
 def test_rejected_retired_and_assigned_counts_are_stored(spark, tmp_path, target):

@@ -90,3 +90,10 @@ def test_segments_are_tight_and_their_centres_are_the_members_means(spark, data_
     assert np.allclose(placed.squared_distance, own)
     assert (own <= nearest + 1e-12).mean() >= 0.98
     assert own.sum() <= 0.7 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+
+
+@pytest.mark.parametrize("axes", [[0], [0, 0, 0], [0, 1, 1]])
+def test_fewer_distinct_profiles_than_segments_each_lie_on_their_centre(spark, tmp_path, axes):
+    executives = [{"id": key, "embedding": axis(index)} for key, index in enumerate(axes)]
+    placed = jobs.profile_segments(spark, write_tables(tmp_path, executives=executives))
+    assert_rows(placed.select("squared_distance"), [(0.0,)] * len(axes))

@@ -1,7 +1,7 @@
 from datetime import date
 
 from mergewright.plans.profiles import jobs, matching, search, views
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 from tests.support import assert_rows, table, write_tables
 
 AVAILABLE = {"status": "active", "is_deleted": False}

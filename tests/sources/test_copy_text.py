@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from mergewright.sources.copy_text import read_copy_text, write_copy_text
-from mergewright.sources.tables import small_table
+from mergewright.sources.literals import small_table
 from tests.support import assert_rows, rows_of
 
 TEXTS = st.none() | st.lists(

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from mergewright.sources.literals import small_table
 from mergewright.sources.schemas import TABLES
-from mergewright.sources.tables import small_table
 
 # Settings under which small tables are joined and partitioned as large ones are.
 AS_IF_LARGE = {

@@ -44,6 +44,17 @@ def test_consolidate_from_a_database_loads_and_merges(spark, tmp_path, target):
     assert_rows(target.current().read("executives").select("id", "all_job_titles"), [(7, ["CFO"])])
 
 
+def test_jobs_read_a_target_and_replaced_rows_are_listed_as_unused(spark, tmp_path, target, capsys):
+    for title in ("CTO", "CFO"):
+        target.replace("executives", table(spark, "executives", [{"id": 1, "all_job_titles": [title]}]))
+    assert main(["run", "match_job_titles", "--data", target.root, "--output", str(tmp_path / "result")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), [(1, 1, False)])
+    assert main(["run", "classify_contacts", "--data", target.root]) == 1
+    assert main(["unused", "--target", target.root]) == 0
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert folder.startswith(f"{target.root}/data/executives/1-")
+
+
 def test_export_loads_the_published_tables_into_a_database(spark, target):
     target.replace("parties", table(spark, "parties", [{"id": 1, "name": ""}]))
     with embedded_database(spark) as database:
@@ -56,4 +67,4 @@ def test_check_fails_on_a_broken_foreign_key(spark, tmp_path, capsys):
     assert main(["check", "--data", write_tables(tmp_path / "clean", **empty)]) == 0
     broken = write_tables(tmp_path / "broken", **empty | {"parties": [{"id": 1, "parent_id": 2}]})
     assert main(["check", "--data", broken]) == 1
-    assert "broken foreign keys: 1" in capsys.readouterr().out
+    assert capsys.readouterr().out == "parties.parent_id: 1\n"
