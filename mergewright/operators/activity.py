@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,14 +29,17 @@ class ActivityRule:
         """The earliest day on which a visit can still affect a reported day."""
         return self.first_day - timedelta(self.window_days - 1)
 
-    def calendar(self, spark: SparkSession) -> DataFrame:
-        """The reported days, in a column ``day``."""
-        offsets = spark.range(self.report_days, numPartitions=1)
-        return offsets.select(F.date_add(F.lit(self.first_day), F.col("id").cast("int")).alias("day"))
+    def reported(self, daily_counts: DataFrame) -> DataFrame:
+        """From counts by ``day``, exactly one row for each reported day, with 0 where there was none."""
+        offsets = daily_counts.sparkSession.range(self.report_days, numPartitions=1)
+        calendar = offsets.select(F.date_add(F.lit(self.first_day), F.col("id").cast("int")).alias("day"))
+        # At most one row per reported day is left to broadcast.
+        in_period = daily_counts.where(F.col("day").between(self.first_day, self.as_of))
+        return calendar.join(F.broadcast(in_period), "day", "left").fillna(0)
 
 
 def active_per_day(visitor_days: DataFrame, rule: ActivityRule, by: Sequence[str] = ()) -> DataFrame:
-    """From distinct ``visitor`` and ``day`` rows, the number ``active`` on each reported day that has any.
+    """From distinct ``visitor`` and ``day`` rows, the number ``active`` on each day that has any.
 
     Instead of repeating a visit for each day it counts towards, every visit yields one span: from its day
     until the next visit, or until the oldest visit it relies on leaves the window. Equal spans are counted
@@ -47,11 +50,8 @@ def active_per_day(visitor_days: DataFrame, rule: ActivityRule, by: Sequence[str
     visits = visitor_days.select(
         *by, "day", lapses.alias("lapses"), F.lead("day").over(in_order).alias("next_day")
     )
-    spans = visits.where("lapses IS NOT NULL").select(
-        *by,
-        F.greatest("day", F.lit(rule.first_day)).alias("first"),
-        F.least("lapses", F.date_sub("next_day", 1), F.lit(rule.as_of)).alias("last"),
-    )
+    last = F.least("lapses", F.date_sub("next_day", 1)).alias("last")
+    spans = visits.where("lapses IS NOT NULL").select(*by, F.col("day").alias("first"), last)
     counted = spans.where("first <= last").groupBy(*by, "first", "last").count()
     days = counted.select(*by, F.explode(F.sequence("first", "last")).alias("day"), "count")
     return days.groupBy(*by, "day").agg(F.sum("count").alias("active"))

@@ -95,38 +95,9 @@ def inherited_roles(catalog: DataFrame, members: Collection[str] | None = None)
 
 def audit(catalog: DataFrame, roles: Sequence[str], checks: Sequence[AccessCheck]) -> DataFrame:
     """Every check for every role in every database: what is expected, and what is really allowed."""
-    matrix = F.array(
-        *(
-            F.struct(*map(F.lit, (check.privilege, check.table, check.column, list(check.meant_for))))
-            for check in checks
-        )
-    ).cast(f"array<{_ACCESS_CHECK}>")
-    each_check = F.posexplode(matrix).alias("check_number", "check")
-
-    # A grant on a whole table covers each of its columns.
-    covers = F.expr(
-        """privilege = check.privilege AND object_name = check.table_name
-        AND (column_name IS NULL OR column_name = check.column_name)"""
-    )
-    relevant = grants(catalog.where(F.col("object_name").isin([check.table for check in checks])))
-    direct = (
-        relevant.select("*", each_check)
-        .where(covers)
-        .select("db_id", F.col("grantee").alias("role_name"), "check_number")
-        .distinct()
-    )
-    inherited = direct.join(inherited_roles(catalog, roles), ["db_id", "role_name"])
-    holders = union_all(
-        [direct, inherited.select("db_id", F.col("member_name").alias("role_name"), "check_number")]
-    )
-    held = holders.where(F.col("role_name").isin(*roles)).distinct().withColumn("held", F.lit(True))
-
-    cases = (
-        catalog.select("db_id")
-        .distinct()
-        .withColumn("role_name", F.explode(F.lit(list(roles))))
-        .select("*", each_check)
-    )
+    databases = catalog.select("db_id").distinct()
+    cases = _for_each_check(databases.withColumn("role_name", F.explode(F.lit(list(roles)))), checks)
+    held = _checks_held(catalog, roles, checks).withColumn("held", F.lit(True))
     expected, allowed = F.array_contains("check.meant_for", F.col("role_name")), F.isnotnull("held")
     return cases.join(held, ["db_id", "role_name", "check_number"], "left").select(
         "db_id",
@@ -172,3 +143,27 @@ def derive(catalog: DataFrame, rule: Derivation, target: Target) -> DataFrame:
     draft.write("derived_grants", derived.where("accepted").drop("accepted"))
     draft.publish()
     return derived
+
+
+def _for_each_check(rows: DataFrame, checks: Sequence[AccessCheck]) -> DataFrame:
+    """Repeat every row with each ``check`` and its ``check_number``."""
+    listed = [
+        F.struct(F.lit(privilege), F.lit(table), F.lit(column), F.lit(list(meant_for)))
+        for privilege, table, column, meant_for in checks
+    ]
+    matrix = F.array(*listed).cast(f"array<{_ACCESS_CHECK}>")
+    return rows.select("*", F.posexplode(matrix).alias("check_number", "check"))
+
+
+def _checks_held(catalog: DataFrame, roles: Sequence[str], checks: Sequence[AccessCheck]) -> DataFrame:
+    """The numbers of the checks whose privilege each of `roles` holds, directly or by inheritance."""
+    relevant = grants(catalog.where(F.col("object_name").isin([check.table for check in checks])))
+    # A grant on a whole table covers each of its columns.
+    covering = _for_each_check(relevant, checks).where(
+        """privilege = check.privilege AND object_name = check.table_name
+        AND (column_name IS NULL OR column_name = check.column_name)"""
+    )
+    direct = covering.select("db_id", F.col("grantee").alias("role_name"), "check_number").distinct()
+    heirs = direct.join(inherited_roles(catalog, roles), ["db_id", "role_name"])
+    inherited = heirs.select("db_id", F.col("member_name").alias("role_name"), "check_number")
+    return direct.where(F.col("role_name").isin(*roles)).unionByName(inherited).distinct()

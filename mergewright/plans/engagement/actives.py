@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from mergewright.functions.dates import day_of, month_of, on_days
 from mergewright.functions.numbers import rounded_ratio
 from mergewright.operators.activity import ActivityRule, active_per_day
-from mergewright.operators.stacking import union_all
 
 
 def monthly_activity(page_views: DataFrame, visitor: str, rule: ActivityRule) -> DataFrame:
@@ -17,11 +16,9 @@ def monthly_activity(page_views: DataFrame, visitor: str, rule: ActivityRule) ->
     visitor_days = relevant.select(
         F.col(visitor).alias("visitor"), day_of("created_at").alias("day")
     ).distinct()
-    calendar = rule.calendar(page_views.sparkSession).withColumns({"active": F.lit(0), "days": F.lit(1)})
-    months = union_all([calendar, active_per_day(visitor_days, rule)]).groupBy(
-        month_of(F.col("day")).alias("period")
-    )
-    return months.agg(F.sum("days").alias("days"), F.sum("active").alias("active"))
+    daily = rule.reported(active_per_day(visitor_days, rule))
+    months = daily.groupBy(month_of(F.col("day")).alias("period"))
+    return months.agg(F.count("*").alias("days"), F.sum("active").alias("active"))
 
 
 def executive_actives(page_views: DataFrame, rule: ActivityRule) -> DataFrame:

@@ -13,6 +13,9 @@ from mergewright.plans.finance import terms
 
 CASH = "decimal(32,8)"
 
+# The kinds of flow besides payables, whose kind is their category's class.
+_INVOICE, _RECEIVABLE = "invoice", "receivable"
+
 
 def categories(ledger_entries: DataFrame) -> DataFrame:
     """Each ledger category with its class."""
@@ -22,43 +25,21 @@ def categories(ledger_entries: DataFrame) -> DataFrame:
 
 def totals(invoices: DataFrame, ledger_entries: DataFrame) -> DataFrame:
     """Everything that `commission`, `payment_volume` and `take_rate` need, from one pass over each table."""
-    billed = terms.valid_invoices(invoices).select(
-        month_of(terms.invoice_date()).alias("month"), F.lit("invoice").alias("flow"), "amount"
-    )
-    kind, flow = F.col("kind"), F.col("flow")
-    entries = ledger_entries.withColumn(
-        "flow",
-        F.when(kind == terms.RECEIVABLE, "receivable").when(kind == terms.PAYABLE, terms.classification()),
+    flow, amount, paid = F.col("flow"), F.col("amount"), F.col("paid")
+    flows = union_all([_invoice_flows(invoices), _ledger_flows(ledger_entries)])
+    months = flows.groupBy("month").agg(
+        sum_or_zero(F.when(flow == _INVOICE, amount)).alias("invoiced"),
+        sum_or_zero(F.when(flow == terms.CENTRALISED, amount)).alias("centralised"),
+        sum_or_zero(F.when(flow == terms.DECENTRALISED, amount)).alias("decentralised"),
+        sum_or_zero(F.when(flow == _RECEIVABLE, paid), CASH).alias("cash_revenue"),
+        sum_or_zero(F.when(flow == terms.CENTRALISED, paid), CASH).alias("cash_payout"),
+        F.bool_or(flow.isin(_INVOICE, terms.CENTRALISED) | paid.isNotNull()).alias("has_commission"),
+        F.bool_or(flow.isin(_INVOICE, terms.DECENTRALISED)).alias("has_volume"),
     )
-    # Cash has no fallback date, and an entry that has an accrual date is in the same month on both bases.
-    settled = (
-        (F.col("status") == "ACQUITTED")
-        & F.isnotnull("accrual_date")
-        & flow.isin("receivable", terms.CENTRALISED)
-    )
-    paid = as_decimal(
-        parse_strictly(F.col("raw_payload"), "struct<pago: variant>")["pago"], terms.PAYLOAD_AMOUNT
-    )
-    booked = entries.select(
-        month_of(terms.entry_date()).alias("month"), "flow", "amount", F.when(settled, paid).alias("paid")
-    )
-
-    months = union_all([billed, booked]).groupBy("month")
-    return months.agg(
-        sum_or_zero(F.when(flow == "invoice", F.col("amount"))).alias("invoiced"),
-        sum_or_zero(F.when(flow == terms.CENTRALISED, F.col("amount"))).alias("centralised"),
-        sum_or_zero(F.when(flow == terms.DECENTRALISED, F.col("amount"))).alias("decentralised"),
-        sum_or_zero(F.when(flow == "receivable", F.col("paid")), CASH).alias("cash_revenue"),
-        sum_or_zero(F.when(flow == terms.CENTRALISED, F.col("paid")), CASH).alias("cash_payout"),
-        F.bool_or(flow.isin("invoice", terms.CENTRALISED) | F.isnotnull("paid")).alias("has_commission"),
-        F.bool_or(flow.isin("invoice", terms.DECENTRALISED)).alias("has_volume"),
-    ).where("month IS NOT NULL").withColumns(
-        {
-            "accrual_commission": F.when(
-                F.col("has_commission"), F.col("invoiced") - F.col("centralised")
-            ).cast(MONEY),
-            "total_volume": (F.col("invoiced") + F.col("decentralised")).cast(MONEY),
-        }
+    kept = F.when(F.col("has_commission"), F.col("invoiced") - F.col("centralised"))
+    volume = F.col("invoiced") + F.col("decentralised")
+    return months.where("month IS NOT NULL").withColumns(
+        {"accrual_commission": kept.cast(MONEY), "total_volume": volume.cast(MONEY)}
     )
 
 
@@ -103,3 +84,24 @@ def payouts(ledger_entries: DataFrame, parties: DataFrame) -> DataFrame:
     )
     named = terms.with_party(summed, parties, "party_uuid", "payee")
     return named.select(*group, "payee_name", "payee_document", "total_amount", "entry_count")
+
+
+def _invoice_flows(invoices: DataFrame) -> DataFrame:
+    month = month_of(terms.invoice_date()).alias("month")
+    return terms.valid_invoices(invoices).select(month, F.lit(_INVOICE).alias("flow"), "amount")
+
+
+def _ledger_flows(ledger_entries: DataFrame) -> DataFrame:
+    """Each entry's month, kind of flow and amount, and what was ``paid`` if it counts on the cash basis."""
+    kind = F.col("kind")
+    flow = F.when(kind == terms.RECEIVABLE, _RECEIVABLE).when(kind == terms.PAYABLE, terms.classification())
+    # Cash has no fallback date, and an entry that has an accrual date is in the same month on both bases.
+    is_cash = (
+        (F.col("status") == "ACQUITTED")
+        & F.isnotnull("accrual_date")
+        & F.col("flow").isin(_RECEIVABLE, terms.CENTRALISED)
+    )
+    payload = parse_strictly(F.col("raw_payload"), "struct<pago: variant>")
+    paid = F.when(is_cash, as_decimal(payload["pago"], terms.PAYLOAD_AMOUNT)).alias("paid")
+    month = month_of(terms.entry_date()).alias("month")
+    return ledger_entries.withColumn("flow", flow).select(month, "flow", "amount", paid)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mergewright.operators.constraints import duplicate_keys, rule_violations
 from mergewright.operators.statistics import estimated_statistics, exact_statistics, tables_without_statistics
@@ -23,6 +24,8 @@ JOIN_COLUMNS = {
     "ledger_entries": ("party_uuid",),
 }
 
+_STATISTICS = "column_statistics"
+
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that occur twice under a primary, composite or partial unique key."""
@@ -57,10 +60,17 @@ def table_statistics(
     tables: Sequence[str] = ANALYZED_TABLES,
     target_dir: str | None = None,
 ) -> DataFrame:
-    """Store exact statistics of every column, and warn about tables with rows that still have none."""
-    loaded = read_tables(spark, data_dir, *tables)
-    stored = Target(spark, target_dir).replace("column_statistics", exact_statistics(loaded))
-    if lacking := tables_without_statistics(loaded, stored):
+    """Refresh the stored exact statistics of `tables`, and warn about loaded tables that still have none."""
+    loaded = read_tables(spark, data_dir, *{*ANALYZED_TABLES, *tables})
+    statistics = exact_statistics({name: loaded[name] for name in tables})
+    draft = Target(spark, target_dir).draft()
+    if _STATISTICS in draft.tables:
+        statistics = statistics.unionByName(draft.read(_STATISTICS).where(~F.col("table_name").isin(*tables)))
+    stored = draft.write(_STATISTICS, statistics)
+    lacking = sorted(tables_without_statistics(loaded, stored))
+    draft.properties["tables_without_statistics"] = lacking
+    draft.publish()
+    if lacking:
         log.warning("tables that have rows but no statistics: %s", ", ".join(lacking))
     return stored
 

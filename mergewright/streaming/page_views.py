@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.functions.dates import day_of, month_of, on_days
+from mergewright.functions.dates import day_of, month_of
 from mergewright.operators.activity import ActivityRule, active_per_day, merge_spans
-from mergewright.operators.stacking import union_all
 from mergewright.sources.keyed_table import KeyedTable
 from mergewright.sources.target import Draft, Release
 from mergewright.streaming.runner import LiveTable
@@ -70,44 +69,45 @@ class RollingActives(LiveTable):
     """The daily numbers of active executives and companies.
 
     The days on which each visitor was seen are stored. A batch works out the activity of only those visitors
-    who gained a day, without and with the new days, and adds the difference to the stored numbers.
+    who gained a day, without and with the new days, and adds the difference to the stored numbers. These
+    cover all days, so the rule's reporting period can move on without any recounting.
     """
 
     rule: ActivityRule
     name = "rolling_actives"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        relevant = stream.where(on_days("created_at", self.rule.first_relevant_day, self.rule.as_of))
-        visitors = relevant.withColumn("day", day_of("created_at")).unpivot(
-            "day", list(_ACTIVE_COLUMNS), "kind", "visitor"
-        )
-        return visitors.where("visitor IS NOT NULL")
+        dated = stream.withColumn("day", day_of("created_at"))
+        return dated.unpivot("day", list(_ACTIVE_COLUMNS), "kind", "visitor").where("visitor IS NOT NULL")
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         is_first = self.name not in draft.tables
         known = batch.limit(0) if is_first else draft.read(_VISITOR_DAYS)
         added = append_unseen(draft, _VISITOR_DAYS, batch, batch.columns, month_of(F.col("day")))
-        gained = draft.scan(_VISITOR_DAYS, added)
+        changes = self._changes(known, draft.scan(_VISITOR_DAYS, added))
+        everything = changes if is_first else draft.read(self.name).unionByName(changes)
+        totals = [F.sum(name).alias(name) for name in _ACTIVE_COLUMNS.values()]
+        draft.write(self.name, everything.groupBy("day").agg(*totals))
+
+    def read(self, release: Release) -> DataFrame:
+        return self.rule.reported(release.read(self.name)).withColumnRenamed("day", "activity_date")
 
+    def _changes(self, known: DataFrame, gained: DataFrame) -> DataFrame:
+        """Rows that take the gaining visitors' earlier activity out of each day, and put their new one in."""
         # Days further than a window from every new one count the same before and after.
         reach = self.rule.window_days
-        earliest, latest = gained.agg(F.min("day") - reach, F.max("day") + reach).first()
-        nearby = known.where(F.col("day").between(earliest, latest))
-        before = nearby.join(gained.select("kind", "visitor").distinct(), ["kind", "visitor"], "left_semi")
-        signed = union_all(
-            [before.withColumn("sign", F.explode(F.lit([-1, 1]))), gained.withColumn("sign", F.lit(1))]
-        )
-        changes = active_per_day(signed, self.rule, by=["kind", "sign"]).select(
-            F.col("day").alias("activity_date"),
-            *(
-                F.when(F.col("kind") == kind, F.expr("sign * active")).alias(name)
-                for kind, name in _ACTIVE_COLUMNS.items()
-            ),
-        )
-
-        stored = self.rule.calendar(draft.spark).toDF("activity_date") if is_first else draft.read(self.name)
-        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in _ACTIVE_COLUMNS.values()]
-        draft.write(self.name, union_all([stored, changes]).groupBy("activity_date").agg(*totals))
+        first, last = (F.lit(day).cast("date") for day in gained.agg(F.min("day"), F.max("day")).first())
+        nearby = known.where(F.col("day").between(F.date_sub(first, reach), F.date_add(last, reach)))
+        gainers = gained.select("kind", "visitor").distinct()
+        before = nearby.join(gainers, ["kind", "visitor"], "left_semi")
+
+        out_and_in = before.withColumn("sign", F.explode(F.lit([-1, 1])))
+        signed = out_and_in.unionByName(gained.withColumn("sign", F.lit(1)))
+        per_kind = [
+            F.when(F.col("kind") == kind, F.expr("sign * active")).otherwise(0).alias(name)
+            for kind, name in _ACTIVE_COLUMNS.items()
+        ]
+        return active_per_day(signed, self.rule, by=["kind", "sign"]).select("day", *per_kind)
 
 
 @dataclass

@@ -1,12 +1,13 @@
 """Streams that are stopped at the worst moments must still end with the result that SQL defines."""
 
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from mergewright.jobs import all_jobs
+from mergewright.operators.activity import ActivityRule
 from mergewright.sources import keyed_table
 from mergewright.sources.target import Draft
 from mergewright.sql import definitions
@@ -70,6 +71,18 @@ def test_a_late_view_joins_two_visits_and_a_late_repeat_changes_nothing(deliver)
     assert_rows(joined, [(1, datetime(2025, 6, 1, 10, 0), datetime(2025, 6, 1, 10, 50), 3)])
 
 
+def test_a_late_view_corrects_earlier_days_and_the_reporting_period_can_move_on(deliver, target):
+    def seen_on(*days):
+        return [{"id": day, "exec_id": 1, "created_at": f"2025-01-{day:02} 10:00:00"} for day in days]
+
+    january = page_views.RollingActives(ActivityRule(date(2025, 1, 31), report_days=2))
+    assert deliver(january, "page_views", seen_on(3, 31)).where("active_executives > 0").isEmpty()
+    corrected = deliver(january, "page_views", seen_on(2))
+    assert_rows(corrected, [(date(2025, 1, 30), 0, 0), (date(2025, 1, 31), 1, 0)])
+    february = page_views.RollingActives(ActivityRule(date(2025, 2, 2), report_days=2))
+    assert_rows(february.read(target.current()), [(date(2025, 2, 1), 1, 0), (date(2025, 2, 2), 0, 0)])
+
+
 def test_ingested_views_lie_in_daily_folders_without_tracking_data(spark, deliver, target):
     deliver(page_views.ViewIngest(), "page_views", [view(1, 0)])
     (folder,) = target.current().tables["page_views"].folders
