@@ -6,10 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergewright.functions.json import same_json
+from mergewright.operators.ordering import best_per_key
+from mergewright.operators.stacking import union_all
 
 _SOURCE = "_source"
 
 
+def first_by_priority(sources: Sequence[DataFrame], key: str) -> DataFrame:
+    """Each key's whole row from the first of `sources` that has it, with that source's ``priority`` from 1.
+
+    A column that the winning source lacks is null, even if a later source has a value for it.
+    """
+    stacked = union_all(rows.withColumn("priority", F.lit(place)) for place, rows in enumerate(sources, 1))
+    return best_per_key(stacked, [key], [-F.col("priority")])
+
+
 def update_from(
     master: DataFrame, source: DataFrame, key: str, columns: Sequence[str], *, flag: str | None = None
 ) -> DataFrame:

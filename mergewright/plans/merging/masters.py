@@ -11,7 +11,7 @@ from mergewright.functions.keys import numeric_key
 from mergewright.operators.conform import add_missing_columns
 from mergewright.operators.merge import compare_to_source, count_changes, update_from
 from mergewright.operators.ordering import best_per_key
-from mergewright.operators.stacking import stack_by_priority, union_all
+from mergewright.operators.stacking import union_all
 from mergewright.plans.results import TableOutcome
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.target import Draft
@@ -83,12 +83,18 @@ PROFILE_SOURCES = ("active", "all")
 
 
 def _profile_candidates(profile_sources: DataFrame) -> DataFrame:
-    active, everyone = (profile_sources.where(F.col("source_table") == name) for name in PROFILE_SOURCES)
-    # Only active profiles are given an attractiveness score.
-    stacked = stack_by_priority([active, everyone.drop("attractiveness_score")])
-    # '7' and '007' name one executive; the spelling without padding is preferred.
-    rank = F.struct((-F.col("priority")).alias("trust"), (-F.length("id")).alias("brevity"))
-    return stacked.withColumns({"source_key": F.col("id"), "id": numeric_key(F.col("id")), "rank": rank})
+    source, text = F.col("source_table"), F.col("id")
+    trust = -F.array_position(F.lit(list(PROFILE_SOURCES)), source)
+    return profile_sources.where(source.isin(*PROFILE_SOURCES)).withColumns(
+        {
+            "source_key": text,
+            "id": numeric_key(text),
+            # '7' and '007' name one executive; the spelling without padding is preferred.
+            "rank": F.struct(trust.alias("trust"), (-F.length(text)).alias("brevity")),
+            # Only active profiles are given an attractiveness score.
+            "attractiveness_score": F.when(source == "active", F.col("attractiveness_score")),
+        }
+    )
 
 
 def _deal_candidates(deal_versions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from mergewright.plans.engagement.jobs import approx_monthly_visitors
 from mergewright.plans.quality.jobs import approx_column_statistics
 from mergewright.plans.workload.jobs import approx_statement_latency
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, physical_plan, write_tables
 
 
 @pytest.fixture
@@ -30,6 +30,12 @@ def test_visitor_estimates_are_within_five_percent(spark, data_dir):
     } == exact
 
 
+def test_monthly_and_overall_visitors_share_one_scan(spark, data_dir):
+    estimates = approx_monthly_visitors(spark, str(data_dir))
+    estimates.collect()
+    assert "ReusedExchange" in physical_plan(estimates)
+
+
 def test_an_empty_log_has_no_visitors_overall(spark, tmp_path):
     assert_rows(approx_monthly_visitors(spark, write_tables(tmp_path, page_views=[])), [("ALL", 0, 0, 0)])
 
