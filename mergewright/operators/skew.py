@@ -1,6 +1,8 @@
 """Keeping tasks balanced when a few keys hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,3 +55,18 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of each row's group, null where a key is. Unlike a window, it never gathers a group."""
     return salted_join(rows, rows.groupBy(*keys).agg(*totals), keys, "left", spread_by=spread_by)
+
+
+def gather_by(
+    rows: DataFrame, value: Column, sizes: Mapping[object, int], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Bring rows with the same `value` together, in as many tasks as its share of `sizes` calls for.
+
+    Before a write in folders by that value, this gives a rare one a single file and splits a hot one.
+    """
+    rows_per_task = sum(sizes.values()) / parallelism(rows.sparkSession)
+    crowded = {key: ceil(size / rows_per_task) for key, size in sizes.items() if size > rows_per_task}
+    shards = F.lit(1)
+    if crowded:
+        shards = F.coalesce(F.create_map(*map(F.lit, chain(*crowded.items())))[value], shards)
+    return rows.repartition(value, F.pmod(F.hash(*spread_by), shards))

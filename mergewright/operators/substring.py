@@ -20,6 +20,9 @@ ANCHOR_WIDTHS = (1, 2, 4, 8, 16, 32)
 # The anchors of a width with at most this many terms are broadcast; those of the others are shuffled.
 MAX_BROADCAST_TERMS = 200_000
 
+# Reaching a position means reading up to it, so a text is first cut into overlapping pieces of this many.
+_PIECE = 128
+
 
 def substring_join(rows: DataFrame, text: str, terms: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
     """Join each row to every row of `terms` whose distinct, non-empty ``term`` occurs in its `text`."""
@@ -61,8 +64,10 @@ def _positions(texts: DataFrame, tiers: Sequence[Row]) -> DataFrame:
         texts.select("text", F.xxhash64("text").alias("_text_hash"))
         .select("*", F.inline(listed.cast("array<struct<width: int, longest: int>>")))
         .where("length(text) >= width")
-        .selectExpr("*", "explode(sequence(1, length(text) - width + 1)) AS start")
+        .withColumn("skipped", F.expr(f"explode(sequence(0, length(text) - width, {_PIECE}))"))
+        .withColumn("piece", F.expr(f"substr(text, skipped + 1, {_PIECE} + longest - 1)"))
+        .withColumn("start", F.expr(f"explode(sequence(1, least({_PIECE}, length(piece) - width + 1)))"))
         .selectExpr(
-            "_text_hash", "substr(text, start, width) AS anchor", "substr(text, start, longest) AS rest"
+            "_text_hash", "substr(piece, start, width) AS anchor", "substr(piece, start, longest) AS rest"
         )
     )

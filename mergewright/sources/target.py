@@ -94,9 +94,7 @@ class Draft(Release):
             rows.write.parquet(path)
             folders = [path]
         else:
-            # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
-            dated = rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
-            dated.write.parquet(path, partitionBy=_PERIOD)
+            rows.withColumn(_PERIOD, period).write.parquet(path, partitionBy=_PERIOD)
             folders = [f"{path}/{child}" for child in Folder(self.spark, path).names(f"{_PERIOD}=*")]
         self.tables[name].folders.extend(folders)
         return folders

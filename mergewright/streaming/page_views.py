@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.dates import day_of, month_of
 from mergewright.operators.activity import ActivityRule, active_per_day, merge_spans
+from mergewright.operators.skew import gather_by
 from mergewright.sources.keyed_table import KeyedTable
 from mergewright.sources.target import Draft, Release
 from mergewright.streaming.runner import LiveTable
@@ -28,12 +29,12 @@ def append_unseen(draft: Draft, table: str, rows: DataFrame, key: Sequence[str],
     Rows with one key are copies and so share their `period`. A repeat, however late, is therefore looked
     for only in the stored folders of the batch's own periods.
     """
+    rows_per_period = dict(rows.groupBy(period).count().collect())
     unseen = rows.dropDuplicates(list(key))
     if table in draft.tables:
         draft.compact(table)
-        periods = {row[0] for row in rows.select(period).distinct().collect()}
-        unseen = unseen.join(draft.read(table, periods), list(key), "left_anti")
-    return draft.append(table, unseen, period)
+        unseen = unseen.join(draft.read(table, rows_per_period), list(key), "left_anti")
+    return draft.append(table, gather_by(unseen, period, rows_per_period, spread_by=key), period)
 
 
 class ViewIngest(LiveTable):

@@ -49,6 +49,7 @@ def test_similar_sets_equal_comparing_all_pairs(
 @pytest.mark.parametrize("broadcast_terms", [0, 10, 1000])
 def test_substring_join_equals_trying_every_term(spark, monkeypatch, broadcast_terms):
     monkeypatch.setattr(substring, "MAX_BROADCAST_TERMS", broadcast_terms)
+    monkeypatch.setattr(substring, "_PIECE", 7)
     chance = random.Random(8)
     texts = (
         ["".join(chance.choices("ab%\n\U0001f600", k=chance.randrange(80))) for _ in range(60)]

@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from mergewright.operators.skew import salted_join, with_group_totals
+from mergewright.operators.skew import gather_by, salted_join, with_group_totals
 from mergewright.session import spark_settings
 from tests.support import physical_plan, rows_of
 
@@ -34,6 +36,15 @@ def test_no_task_gets_a_whole_hot_group(spark, lopsided):
     assert max(size for *_, size in per_task) == 2000
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_gathering_keeps_a_rare_value_in_one_task_and_splits_a_hot_one(spark):
+    rows = spark.range(1000).selectExpr("id", "IF(id < 800, 0, id % 20 + 1) AS day")
+    sizes = dict(rows.groupBy("day").count().collect())
+    gathered = gather_by(rows, F.col("day"), sizes, spread_by=["id"])
+    tasks = Counter(day for day, _ in rows_of(gathered.select("day", F.spark_partition_id())))
+    assert tasks.pop(0) > 1 and set(tasks.values()) == {1}
+
+
 def test_a_side_that_spark_can_broadcast_is_not_salted(lopsided, lookup):
     plan = physical_plan(salted_join(lopsided, lookup, ["key"], "left", spread_by=["id"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
