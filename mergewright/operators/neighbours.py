@@ -142,6 +142,7 @@ def _search_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: b
             tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), k, exclude_self
         )
 
+    # One row per cell, so at most MAX_CELLS.
     grid = both.groupBy("cell").agg(blocks(is_query).alias("rows"), blocks(~is_query).alias("columns"))
     tile_key = ("cell", "row", "column")
     tiles = (

@@ -58,6 +58,7 @@ def with_neighbours(
     sliced = _sorted_slices(rows, [*within, *order])
     group = F.struct(*within)
     this = F.struct(group.alias("group"), F.struct(*columns).alias("values"))
+    # One row per slice carries its first and last row over to the slices beside it.
     ends = sliced.groupBy("_slice").agg(
         F.min_by(this, "_place").alias("_first"), F.max_by(this, "_place").alias("_last")
     )

@@ -30,6 +30,7 @@ def substring_join(rows: DataFrame, text: str, terms: DataFrame, *, spread_by: S
     length = F.length("term")
     width = F.greatest(*(F.when(length >= candidate, candidate) for candidate in ANCHOR_WIDTHS))
     shapes = terms.select(width.alias("width"), F.left("term", width).alias("anchor"), length.alias("length"))
+    # One row per anchor width.
     tiers = (
         shapes.groupBy("width").agg(F.count("*").alias("terms"), F.max("length").alias("longest")).collect()
     )

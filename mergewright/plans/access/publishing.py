@@ -6,6 +6,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mergewright.errors import LoadRefused
 from mergewright.operators.conform import compare_columns, require_only
 from mergewright.session import map_concurrently
 from mergewright.sources.literals import small_table
@@ -25,10 +26,14 @@ def publish_allowed(
     taken off the list is gone from the next release.
     """
     draft = target.draft()
+    if draft.tables and not draft.properties.get("holds_allowed_copies"):
+        raise LoadRefused(f"{target.root} holds other tables; the copies need a target of their own")
+    draft.properties["holds_allowed_copies"] = True
     draft.tables.clear()
 
     def publish(name: str) -> list[tuple]:
-        present, allowed = tables[name].columns if name in tables else [], allowlist.get(name, ())
+        present = tables[name].columns if name in tables else []
+        allowed = allowlist.get(name, ())
         withheld, missing = compare_columns(present, allowed)
         if missing:
             log.warning("%s lacks the allowed columns %s", name, missing)

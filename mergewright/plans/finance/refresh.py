@@ -1,7 +1,7 @@
 """Publishing all finance reports together."""
 
-from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,19 @@ from mergewright.sources.literals import small_table
 from mergewright.sources.target import Target
 from mergewright.workspace import materialize
 
+# The column whose sum is a report's control total.
+CONTROL_COLUMNS = {
+    "monthly_commission": "accrual_commission",
+    "monthly_payment_volume": "total_volume",
+    "monthly_take_rate": "accrual_commission",
+    "monthly_payouts": "total_amount",
+    "renewing_contracts": "recurring_value",
+    "active_recurring_contracts": "recurring_value",
+    "contract_lifetime_value": "invoiced_total",
+    "receivables_aging": "open_amount",
+    "customer_revenue_12m": "revenue",
+}
+
 _CONTROL_TOTAL = "decimal(34,8)"
 
 
@@ -26,37 +39,26 @@ def refresh_reports(
 ) -> DataFrame:
     """Replace the ten reports in one release, and return their row counts and control totals as written."""
     totals = materialize(monthly.totals(invoices, ledger_entries))
-    # Each report, with the column whose sum is its control total.
-    reports: dict[str, tuple[Callable[[], DataFrame], str | None]] = {
-        "classify_categories": (lambda: monthly.categories(ledger_entries), None),
-        "monthly_commission": (lambda: monthly.commission(totals), "accrual_commission"),
-        "monthly_payment_volume": (lambda: monthly.payment_volume(totals), "total_volume"),
-        "monthly_take_rate": (lambda: monthly.take_rate(totals, as_of), "accrual_commission"),
-        "monthly_payouts": (lambda: monthly.payouts(ledger_entries, parties), "total_amount"),
-        "renewing_contracts": (
-            lambda: accounts.renewing_contracts(service_contracts, parties, invoices, as_of),
-            "recurring_value",
-        ),
-        "active_recurring_contracts": (
-            lambda: accounts.active_recurring(service_contracts, as_of),
-            "recurring_value",
-        ),
-        "contract_lifetime_value": (
-            lambda: accounts.lifetime_value(service_contracts, invoices),
-            "invoiced_total",
-        ),
-        "receivables_aging": (
-            lambda: accounts.receivables_aging(ledger_entries, parties, as_of),
-            "open_amount",
+    reports = {
+        "classify_categories": partial(monthly.categories, ledger_entries),
+        "monthly_commission": partial(monthly.commission, totals),
+        "monthly_payment_volume": partial(monthly.payment_volume, totals),
+        "monthly_take_rate": partial(monthly.take_rate, totals, as_of),
+        "monthly_payouts": partial(monthly.payouts, ledger_entries, parties),
+        "renewing_contracts": partial(
+            accounts.renewing_contracts, service_contracts, parties, invoices, as_of
         ),
-        "customer_revenue_12m": (lambda: accounts.customer_revenue(invoices, parties, as_of), "revenue"),
+        "active_recurring_contracts": partial(accounts.active_recurring, service_contracts, as_of),
+        "contract_lifetime_value": partial(accounts.lifetime_value, service_contracts, invoices),
+        "receivables_aging": partial(accounts.receivables_aging, ledger_entries, parties, as_of),
+        "customer_revenue_12m": partial(accounts.customer_revenue, invoices, parties, as_of),
     }
     draft = target.draft()
 
     def write(name: str) -> tuple:
-        build, control_column = reports[name]
-        control_total = sum_or_zero(control_column, _CONTROL_TOTAL) if control_column else F.lit(None)
-        return name, *draft.write(name, build()).agg(F.count("*"), control_total).first()
+        column = CONTROL_COLUMNS.get(name)
+        control_total = sum_or_zero(column, _CONTROL_TOTAL) if column else F.lit(None)
+        return name, *draft.write(name, reports[name]()).agg(F.count("*"), control_total).first()
 
     summary = map_concurrently(target.spark, write, reports)
     draft.properties["as_of"] = as_of.isoformat()

@@ -50,6 +50,12 @@ class IncrementalLoad:
                 until,
             )
 
+    def settle(self) -> None:
+        """Work in the changes that wait beside a large table, so that any job can read it from the target."""
+        draft = self.target.draft()
+        self._stored.settle(draft)
+        draft.publish()
+
     def read(self) -> DataFrame:
         return self._stored.read(self.target.current()).drop("_deleted")
 

@@ -33,14 +33,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 @contextmanager
 def spark_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key) for key in values}
+    earlier = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def map_concurrently(

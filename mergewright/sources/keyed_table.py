@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from mergewright.sizing import estimated_bytes
-from mergewright.sources.target import MAX_FOLDERS, Draft, Release
+from mergewright.sources.target import CHANGES_WAITING, MAX_FOLDERS, Draft, Release
 
 # A table up to this size is simply rewritten with every batch.
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -32,16 +32,24 @@ class KeyedTable:
         table = draft.tables[self.name]
         size = table.properties.get("combined_bytes", 0)
         if size <= SMALL_TABLE_BYTES:
-            self._rewrite(draft, draft.read(self.name).unionByName(changes))
+            self._rewrite(draft, draft.scan(self.name, table.folders).unionByName(changes))
             return
         draft.append(self.name, changes)
-        everything = draft.read(self.name)
-        if len(table.folders) > MAX_FOLDERS or estimated_bytes(everything) > size * (1 + REWRITE_SHARE):
-            self._rewrite(draft, everything)
+        table.properties[CHANGES_WAITING] = True
+        grown = estimated_bytes(draft.scan(self.name, table.folders)) > size * (1 + REWRITE_SHARE)
+        if grown or len(table.folders) > MAX_FOLDERS:
+            self.settle(draft)
+
+    def settle(self, draft: Draft) -> None:
+        """Work the waiting changes in now, so that the table can be read like any other."""
+        table = draft.tables[self.name]
+        if table.properties.get(CHANGES_WAITING):
+            self._rewrite(draft, draft.scan(self.name, table.folders))
 
     def read(self, release: Release) -> DataFrame:
-        rows = release.read(self.name)
-        return self.combine(rows) if len(release.tables[self.name].folders) > 1 else rows
+        table = release.tables[self.name]
+        rows = release.scan(self.name, table.folders)
+        return self.combine(rows) if table.properties.get(CHANGES_WAITING) else rows
 
     def _rewrite(self, draft: Draft, rows: DataFrame) -> None:
         stored = draft.write(self.name, self.combine(rows))

@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from mergewright.errors import PublishConflict
+from mergewright.errors import MergewrightError, PublishConflict
 from mergewright.sources.files import Folder
 from mergewright.sources.literals import small_table
 from mergewright.sources.schemas import TableSpec
@@ -25,6 +25,9 @@ from mergewright.workspace import new_folder
 # The number of folders that a table, or one period of it, may have before it is rewritten as one.
 MAX_FOLDERS = 64
 
+# The property of a table whose folders hold upserts that have not been worked in yet.
+CHANGES_WAITING = "changes_waiting"
+
 _PERIOD = "period_start"
 
 
@@ -58,8 +61,11 @@ class Release:
 
     def read(self, name: str, periods: Collection[date] | None = None) -> DataFrame:
         """Read a table; of one that is divided by date, optionally only some of the periods."""
-        folders = self.tables[name].folders
-        return self.scan(name, [path for path in folders if periods is None or _period_of(path) in periods])
+        table = self.tables[name]
+        if table.properties.get(CHANGES_WAITING):
+            raise MergewrightError(f"{name} has changes waiting: settle it, or read it through its writer")
+        folders = [path for path in table.folders if periods is None or _period_of(path) in periods]
+        return self.scan(name, folders)
 
     def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         """Read some of a table's folders."""

@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from mergewright.errors import ColumnLeak
+from mergewright.errors import ColumnLeak, LoadRefused
 from mergewright.plans.access import entitlements
 from mergewright.plans.access.jobs import TEAM_READ_ACCESS
 from mergewright.plans.access.publishing import publish_allowed
@@ -29,6 +29,12 @@ def test_a_rerun_withdraws_what_is_no_longer_allowed(tables, target, caplog):
     assert "people lacks the allowed columns ['Email']" in caplog.text
 
 
+def test_copies_never_take_the_place_of_other_tables(spark, tables, target):
+    target.replace("people", spark.range(1))
+    with pytest.raises(LoadRefused, match="target of their own"):
+        publish_allowed(tables, {"people": ["id"]}, target)
+
+
 def test_a_copy_with_an_unlisted_column_is_never_published(tables, target, monkeypatch):
     write = Draft.write
     monkeypatch.setattr(

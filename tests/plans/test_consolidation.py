@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from mergewright.errors import LoadRefused, VerificationFailed
+from mergewright.errors import LoadRefused, MergewrightError, VerificationFailed
 from mergewright.plans.loading import freshness, jobs
 from mergewright.plans.loading.consolidation import Mode, consolidate
 from mergewright.plans.loading.incremental import IncrementalLoad
 from mergewright.plans.loading.manifest import Manifest
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.snapshot import Snapshot, snapshot_folder
+from mergewright.sources.tables import read_table
 from mergewright.sources.target import Draft
 from tests.support import assert_rows, rows_of, table, write_tables
 
@@ -227,6 +228,21 @@ def test_an_incremental_run_can_be_stopped_and_repeated(spark, target, monkeypat
     assert_rows(load.read().select("id", "title", "loaded_by"), [(1, None, 1), (3, "new", 2)])
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_other_jobs_never_read_half_applied_incremental_changes(spark, target, monkeypatch):
+    monkeypatch.setattr("mergewright.sources.keyed_table.REWRITE_SHARE", 100)
+    load = IncrementalLoad(target, "deals")
+    load.start_from(table(spark, "deals", [{"id": 1}, {"id": 2}]), datetime(2025, 1, 1))
+    changed = {"title": "new", "updated_at": "2025-01-02 00:00:00"}
+    changes = [{"id": 1, **changed}, {"id": 2, "deleted_at": "2025-01-02 00:00:00", **changed}]
+    load.load_until(table(spark, "deals", changes), datetime(2025, 2, 1))
+    assert_rows(load.read().select("id", "title"), [(1, "new")])
+    with pytest.raises(MergewrightError, match="changes waiting"):
+        read_table(spark, target.root, "deals")
+    load.settle()
+    assert_rows(read_table(spark, target.root, "deals").select("id", "title"), [(1, "new")])
+
+
 def test_the_census_notices_lost_rows_and_new_writes(spark, target):
     def deals(*days):
         return table(spark, "deals", [{"created_at": f"2025-01-0{day} 00:00:00"} for day in days])

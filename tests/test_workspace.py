@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergewright.errors import MergewrightError
+from mergewright.session import spark_settings
 from mergewright.workspace import materialize_measured, shared_folder
 
 
@@ -31,3 +32,10 @@ def test_a_single_machine_makes_its_own_folder_once():
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(MergewrightError, match="spark.checkpoint.dir"):
         shared_folder(session_without_checkpoint_folder(master))
+
+
+def test_temporary_settings_leave_no_trace(spark):
+    before = spark.conf.getAll
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.pivotMaxValues": "5"}):
+        assert spark.conf.get("spark.sql.pivotMaxValues") == "5"
+    assert spark.conf.getAll == before
