@@ -102,7 +102,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         hooks = links.groupBy("node").agg(F.min("parent").alias("parent"))
         roots = follow_chains(hooks).select("node", "root")
         contractions.append(roots)
-        links, remaining = _downhill(_relabel(_relabel(links, roots, "node"), roots, "parent"))
+        links, remaining = _downhill(_between_roots(links, roots))
     if len(contractions) > 1:
         roots = follow_chains(union_all(contractions).withColumnRenamed("root", "parent"))
     return roots.select("node", F.col("root").alias("component"))
@@ -121,8 +121,10 @@ def _downhill(links: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counted(links.where(F.col("node") != F.col("parent")).select(*ends).distinct())
 
 
-def _relabel(links: DataFrame, roots: DataFrame, end: str) -> DataFrame:
-    joined = salted_join(
-        links, roots.withColumnRenamed("node", end), [end], "left", spread_by=["node", "parent"]
-    )
-    return joined.withColumn(end, F.coalesce("root", end)).drop("root")
+def _between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The links with each end replaced by its root, if it has one."""
+    ends = ("node", "parent")
+    # The original ends are kept through both joins: they are all that tells a hot cluster's links apart.
+    for end in ends:
+        links = salted_join(links, roots.toDF(end, f"{end}_root"), [end], "left", spread_by=ends)
+    return links.select(*(F.coalesce(f"{end}_root", end).alias(end) for end in ends))
