@@ -9,35 +9,43 @@ from pyspark.sql import functions as F
 
 from mergewright.sizing import fits_broadcast, parallelism
 
-# A key is hot if it holds at least one row in this many, so there are at most this many hot keys.
-MAX_HOT_KEYS = 200
+# A key is hot if it holds half a task's share of the rows, taken as one row in at least and at most so many.
+# There cannot be more hot keys than that.
+FEWEST_SHARES, MOST_SHARES = 200, 100_000
 
 _SALT = "_salt"
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys, from one pass with a frequent-items sketch and no shuffle of rows."""
+    shares = min(max(2 * parallelism(rows.sparkSession), FEWEST_SHARES), MOST_SHARES)
     frequent, total = (
         rows.select(F.xxhash64(*keys).alias("key"))
-        .agg(F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {MAX_HOT_KEYS * 10})"), F.count("*"))
+        .agg(F.expr(f"approx_top_k(key, {shares}, {shares * 10})"), F.count("*"))
         .first()
     )
-    return [key for key, count in frequent if count > 1 and count * MAX_HOT_KEYS >= total]
+    return [key for key, count in frequent if count > 1 and count * shares >= total]
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """An inner, left, left semi or left anti join in which no key of `left` is confined to one task.
 
     The left rows of a hot key are dealt out by the hash of `spread_by`, which should tell them apart,
     and only that key's right rows are copied to meet them. A right side small enough for Spark to
-    broadcast needs none of this. The key columns must have the same types on both sides.
+    broadcast needs none of this. The key columns must have the same types on both sides. To join
+    one `left` many times, pass its `hot_key_hashes` as `hot`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
-    hot = [] if fits_broadcast(right) else hot_key_hashes(left, on)
-    if not hot:
+    if fits_broadcast(right) or not (hot := hot_key_hashes(left, on) if hot is None else hot):
         return left.join(right, list(on), how)
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"the types of {', '.join(on)} differ between the two sides")

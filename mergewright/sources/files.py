@@ -32,10 +32,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> bool:
         """Make a complete file appear in one step; false if the name is already taken."""
         final, pending = self._child(name), self._child(f"_pending-{uuid.uuid4().hex}")
         with closing(self._files.create(pending, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         return not self._files.exists(final) and self._files.rename(pending, final)
 
     def _child(self, name: str) -> JavaObject:
