@@ -36,9 +36,11 @@ _PREFIXES = (4, 5, 7, None)
 _FEATURE_BITS = 20
 _TRAINING_BATCH_BYTES = 2**18
 # A cue multiplies the odds of a toxic document by at least this much.
-_MIN_CUE_LIFT = 12
-# A burst of toxic tokens within so many words counts the same in a text of any length.
-_BURST_WORDS = 200
+_MIN_CUE_LIFT = 6
+# The risk that any of a template's features passes for a cue by chance.
+_FALSE_CUE_RISK = 0.05
+# Evidence is weighed within a passage and a page, in words, so that no length of clean text can dilute it.
+_PASSAGE_WORDS, _PAGE_WORDS = 200, 1000
 
 
 @dataclass(frozen=True)
@@ -67,13 +69,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and the score of a text in which nothing was found.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return add_from_text(docs, "text", lambda texts: shared.value.judge(strings(texts)), f"score double, spans {SPANS}")
+    return add_from_text(
+        docs, "text", lambda texts: shared.value.judge(strings(texts)), f"score double, spans {SPANS}"
+    )
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, *, documents_per_class: int = 5000, bytes_per_class: int = 2**23
 ) -> ToxicityModel:
-    """Learn from the documents whose ``toxic`` label is 0 or 1, and from the labels' ``spans`` if there are any.
+    """Learn from the documents whose ``toxic`` label is 0 or 1, and from any ``spans`` of the labels.
 
     The model is fitted on a sample, chosen by a hash of the id, of at most `documents_per_class` whole
     documents and `bytes_per_class` of text from each class. Labels that are null or name no document are
@@ -82,7 +86,9 @@ def fit_toxicity(
     sample, population = _training_sample(docs, labels, documents_per_class, bytes_per_class)
     toxic = sample["toxic"].to_numpy()
     if not toxic.any():
-        return ToxicityModel(ChainCrf.fit([], 2**_FEATURE_BITS), np.array([-np.log(population.sum() + 2), 0, 0]))
+        return ToxicityModel(
+            ChainCrf.fit([], 2**_FEATURE_BITS), np.array([-np.log(population.sum() + 2), 0, 0])
+        )
 
     batches = [_Batch(sample[part]) for part in bounded_slices(sample["text"], _TRAINING_BATCH_BYTES)]
     cues = _cues(batches, toxic)
@@ -90,7 +96,9 @@ def fit_toxicity(
     evidence = np.concatenate([_evidence(tagger.marginals(batch.chains), batch.bounds) for batch in batches])
     # Each class weighs as much as it does among all labels, whatever its share of the sample.
     weights = (population / population.sum() * len(toxic) / np.bincount(toxic).clip(1))[toxic]
-    return ToxicityModel(tagger, fit_logistic(evidence, toxic, weights, np.zeros(evidence.shape[1]), ridge=0.05))
+    return ToxicityModel(
+        tagger, fit_logistic(evidence, toxic, weights, np.zeros(evidence.shape[1]), ridge=0.05)
+    )
 
 
 def _training_sample(
@@ -106,7 +114,9 @@ def _training_sample(
         .withColumn("draw", F.xxhash64("doc_id"))
     )
     labelled, counts = materialize_measured(labelled, all=F.count("*"), toxic=F.count_if(F.col("toxic") == 1))
-    clean, toxic = (labelled.where(F.col("toxic") == kind).orderBy("draw").limit(max_documents) for kind in (0, 1))
+    clean, toxic = (
+        labelled.where(F.col("toxic") == kind).orderBy("draw").limit(max_documents) for kind in (0, 1)
+    )
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     size = F.octet_length("text") + 1
     texts = materialize(texts.where(size <= max_bytes).distinct())
@@ -124,13 +134,16 @@ class _Batch:
         words = Words(strings(docs["text"]))
         self.chains, self.bounds = _chains(words), words.bounds
         hashes = words.hashes()
-        self.contexts = mixed(mixed(np.roll(hashes, 1)) + hashes) + np.roll(hashes, -1)
+        follows = ~self.chains.opens
+        self.contexts = mixed(mixed(np.roll(hashes, 1) * follows) + hashes) + np.roll(hashes * follows, -1)
         self._marked = np.zeros(len(words), bool)
         for text, spans in enumerate(docs["spans"].to_pylist()):
             for span in spans or ():
                 own = np.arange(words.bounds[text], words.bounds[text + 1])
                 self._marked[own] |= (words.starts(own) < span["end"]) & (words.ends(own) > span["start"])
-        self._unannotated = ((docs["toxic"].to_numpy() == 1) & docs["spans"].is_null().to_numpy())[words.texts]
+        self._unannotated = (
+            (docs["toxic"].to_numpy() == 1) & docs["spans"].is_null().to_numpy()
+        )[words.texts]
 
     def tags(self, cues: np.ndarray) -> np.ndarray:
         has_cue = np.take_along_axis(cues, self.chains.features, axis=1).any(axis=0)
@@ -162,20 +175,24 @@ def _cues(batches: Sequence[_Batch], toxic: np.ndarray) -> np.ndarray:
         rate = (hits + share) / (seen + 1)
         log_ratio = hits * np.log(rate / share) + (seen - hits) * np.log((1 - rate) / (1 - share))
         lift = rate / (1 - rate) * (1 - share) / share
-        # About one of the features that are common enough to be tested passes by chance.
-        cues.append((log_ratio > np.log(1 + np.count_nonzero(seen >= 5))) & (lift >= _MIN_CUE_LIFT))
+        tested = max(np.count_nonzero(seen >= 3), 1)
+        cues.append((log_ratio > np.log(tested / _FALSE_CUE_RISK)) & (lift >= _MIN_CUE_LIFT))
     return np.array(cues)
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text: a constant, the strongest burst of toxic tokens, and their density in the whole text.
+    """Per text: a constant, the toxic tokens of its worst passage, and their density on its worst page.
 
-    Marginals are squared, so that the faint doubts about the many words of a long text add up to nothing.
+    Marginals are squared, so that faint doubts about many words add up to nothing.
     """
     lengths = np.diff(bounds)
-    mass = np.concatenate([[0], np.cumsum(marginals**2)])
-    reach = np.minimum(np.arange(len(marginals)) + _BURST_WORDS, np.repeat(bounds[1:], lengths))
-    burst = np.zeros(len(lengths))
-    burst[lengths > 0] = np.maximum.reduceat(mass[reach] - mass[:-1], bounds[:-1][lengths > 0])
-    density = np.diff(mass[bounds]) * _BURST_WORDS / np.maximum(lengths, _BURST_WORDS / 4)
-    return np.column_stack([np.ones(len(lengths)), np.log1p(burst), np.log1p(density)])
+    mass, text_ends = np.concatenate([[0], np.cumsum(marginals**2)]), np.repeat(bounds[1:], lengths)
+
+    def most_within(words: int) -> np.ndarray:
+        sums = mass[np.minimum(np.arange(len(marginals)) + words, text_ends)] - mass[:-1]
+        most = np.zeros(len(lengths))
+        most[lengths > 0] = np.maximum.reduceat(sums, bounds[:-1][lengths > 0])
+        return most
+
+    density = most_within(_PAGE_WORDS) * _PASSAGE_WORDS / lengths.clip(_PASSAGE_WORDS // 4, _PAGE_WORDS)
+    return np.column_stack([np.ones(len(lengths)), np.log1p(most_within(_PASSAGE_WORDS)), np.log1p(density)])
