@@ -53,7 +53,7 @@ class ChainCrf:
         steps: int = 150,
         learning_rate: float = 0.5,
     ) -> "ChainCrf":
-        """Maximise the likelihood of the batches' tags with AdaGrad, going round them for at least `steps`."""
+        """Maximise the likelihood of the batches' tags with AdaGrad, in at least `steps` steps."""
         tagged, total = sum(tags.sum() for _, tags in batches), sum(len(tags) for _, tags in batches)
         model = cls(np.zeros(features, np.float32), bias=np.log((tagged + 0.01) / (total - tagged + 1)))
         squares, shared_squares = np.ones(features, np.float32), np.ones(2)
@@ -72,7 +72,7 @@ class ChainCrf:
 
 
 def _filter(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """The forward recursion as odds of being tagged: ``x[t] = odds[t] (links[t] x[t-1] + 1) / (x[t-1] + 1)``."""
+    """The forward recursion, in odds: ``x[t] = odds[t] (links[t] x[t-1] + 1) / (x[t-1] + 1)``."""
     return _iterate(odds * links, odds, np.ones(len(odds)))
 
 

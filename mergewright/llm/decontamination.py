@@ -79,7 +79,9 @@ def find_contamination(
     texts = docs.select(text_key("doc_id"), "text")
     hits = materialize(map_batches(texts, lambda batch: _seeds(batch, scheme, 1, may_be_wanted), _SEEDS))
 
-    wanted = wanted.selectExpr("seed", "key.id AS item_id", "n_words AS item_words", "context AS item_context")
+    wanted = wanted.selectExpr(
+        "seed", "key.id AS item_id", "n_words AS item_words", "context AS item_context"
+    )
     needed = F.least(F.lit(scheme.window - scheme.substitutions), F.col("item_words"))
     overlaps = (
         salted_join(hits, wanted, ["seed"], spread_by=["key", "start"])

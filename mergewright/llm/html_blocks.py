@@ -10,13 +10,13 @@ from html import unescape
 RAW_TAGS = frozenset("script style title textarea noscript iframe noembed noframes".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rb rp rt ruby s samp
-    small span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rb rp rt ruby s
+    samp small span strike strong sub sup time tt u var wbr""".split()
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDS_PARAGRAPH = HEADING_TAGS | frozenset(
-    """address article aside blockquote dd details div dl dt fieldset figure footer form header li main menu nav ol
-    p pre section table td th tr ul""".split()
+    """address article aside blockquote dd details div dl dt fieldset figure footer form header li main
+    menu nav ol p pre section table td th tr ul""".split()
 )
 # Elements whose end tag may be left out, and the start tags that then end them.
 _ENDED_BY = {
@@ -33,7 +33,8 @@ _ENDED_BY = {
 # Once begun, every alternative succeeds, if need be by running to the end as a browser does.
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?
-    |(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?)""",
+    |(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
+    (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?)""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")

@@ -38,11 +38,11 @@ PRIOR_WEIGHTS = {
 BOILERPLATE_TAGS = frozenset("aside button dialog footer form label menu nav select svg template".split())
 # Words of a class, id or role that name boilerplate, a page's header, or the place of the main text.
 BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    disqus foot footer gdpr login menu menubar modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget widgets""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer discussion disqus foot footer gdpr login menu menubar modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply respond search share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets""".split()
 )
 HEADER_WORDS = frozenset("header masthead".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -70,7 +70,9 @@ class Role(IntEnum):
     BOILERPLATE = 4
 
 
-def extract_main_text(pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())
+) -> DataFrame:
     """Add the ``text`` of each page's ``html``: its content blocks in page order, joined by one space.
 
     Character references are decoded, and white space becomes single spaces. The text is empty if the HTML
@@ -96,10 +98,14 @@ def fit_block_classifier(pages: DataFrame, *, sample_pages: int = 2000, caution:
         return {"features": [row for row, _ in found], "is_content": [label for _, label in found]}
 
     one_in = max(1, pages.count() // sample_pages)
-    sample = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(one_in)) == 0).select(F.col("html").alias("text"))
+    sample = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(one_in)) == 0).select(
+        F.col("html").alias("text")
+    )
     # Features are rounded, so there are only some thousands of different examples.
     labelled = map_batches(sample, examples, "features array<double>, is_content boolean")
-    rows, prior = sorted(labelled.groupBy("features", "is_content").count().collect()), [*PRIOR_WEIGHTS.values()]
+    rows, prior = sorted(
+        labelled.groupBy("features", "is_content").count().collect()
+    ), [*PRIOR_WEIGHTS.values()]
     if not rows:
         return prior
     features, labels, counts = (np.array(column, float) for column in zip(*rows))
@@ -150,7 +156,9 @@ class Layout:
         for element in landmarks or [e for e in self._elements if e.tag == "article"][:1]:
             while element and element not in wrappers:
                 wrappers.add(element)
-                if own[element] >= Role.HEADER and 2 * prose[element] > prose[None] and element.tag != "header":
+                if own[
+                    element
+                ] >= Role.HEADER and 2 * prose[element] > prose[None] and element.tag != "header":
                     own[element] = Role.NONE
                 element = element.parent
         roles = {None: Role.NONE}
@@ -162,13 +170,18 @@ class Layout:
 
     def _markup_odds(self, roles: Sequence[Role], prose: Sequence[float]) -> list[float]:
         """The narrowest marking that holds the title or a fair share of the prose is believed."""
-        titles = [block.element.tag == "h1" and role <= Role.ARTICLE for block, role in zip(self._blocks, roles)]
+        titles = [
+            block.element.tag == "h1" and role <= Role.ARTICLE for block, role in zip(self._blocks, roles)
+        ]
         odds = [0.0] * len(roles)
         for least in (Role.ARTICLE, Role.CONTENT):
             inside = [least <= role <= Role.ARTICLE for role in roles]
             has_title = any(map(mul, inside, titles))
             if has_title or 3 * sum(map(mul, inside, prose)) > sum(prose):
-                odds = [_INSIDE if marked or (title and not has_title) else _OUTSIDE for marked, title in zip(inside, titles)]
+                odds = [
+                    _INSIDE if marked or (title and not has_title) else _OUTSIDE
+                    for marked, title in zip(inside, titles)
+                ]
                 break
         return [_MARKED_BOILERPLATE if role >= Role.HEADER else value for role, value in zip(roles, odds)]
 

@@ -44,7 +44,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, marking those whose labels the model has not seen."""
     scored = score_toxicity(read_corpus(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans")
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

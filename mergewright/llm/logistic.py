@@ -12,11 +12,13 @@ def probabilities(scores: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray, ridge: float
 ) -> np.ndarray:
-    """The weights that minimise the log loss of rows repeated `counts` times plus `ridge` / 2 |w - prior|²."""
+    """Minimise the log loss of rows repeated `counts` times, plus `ridge` / 2 |w - prior|²."""
 
     def loss(weights: np.ndarray) -> float:
         scores = features @ weights
-        return counts @ (np.logaddexp(0, scores) - labels * scores) + ridge / 2 * np.sum((weights - prior) ** 2)
+        return counts @ (
+            np.logaddexp(0, scores) - labels * scores
+        ) + ridge / 2 * np.sum((weights - prior) ** 2)
 
     weights = np.asarray(prior, float)
     for _ in range(_MAX_STEPS):

@@ -58,7 +58,9 @@ class MTree:
                 targets = len(subtrees) + np.arange(len(children))
                 radii = np.array([distances(*child).max() for child in children])
                 subtrees += children
-            pages.append(Page(len(members) <= page_size, targets, vectors[entries], distances(entries, parent), radii))
+            pages.append(
+                Page(len(members) <= page_size, targets, vectors[entries], distances(entries, parent), radii)
+            )
         return cls(pages, int(squares.max()))
 
 
@@ -90,9 +92,13 @@ class Search:
         found = self.scores != _NO_SCORE
         return np.nonzero(found)[0], self.ids[found], self.scores[found]
 
-    def _enqueue(self, detour: bool, page: int, queries: np.ndarray, bounds: np.ndarray, distances: np.ndarray):
+    def _enqueue(
+        self, detour: bool, page: int, queries: np.ndarray, bounds: np.ndarray, distances: np.ndarray
+    ):
         if len(queries):
-            heapq.heappush(self._queue, (detour, bounds.min(), next(self._arrival), page, queries, bounds, distances))
+            heapq.heappush(
+                self._queue, (detour, bounds.min(), next(self._arrival), page, queries, bounds, distances)
+            )
 
     def _read(self, page: Page, detour: bool, queries: np.ndarray, bounds: np.ndarray, to_parent: np.ndarray):
         reach = self._reach[queries]
@@ -101,7 +107,9 @@ class Search:
         queries, entries = queries[possible.any(axis=1)], possible.any(axis=0)
         if not len(queries):
             return
-        scores = (self._queries[queries] @ page.vectors[entries].T.astype(self._queries.dtype)).astype(np.int64)
+        scores = (
+            self._queries[queries] @ page.vectors[entries].T.astype(self._queries.dtype)
+        ).astype(np.int64)
         self.computed += scores.size
         if page.is_leaf:
             self._offer(queries, page.targets[entries], scores)
@@ -111,7 +119,9 @@ class Search:
         for entry, child in enumerate(page.targets[entries].tolist()):
             direct = (nearest == entry) & (not detour)
             for is_detour, chosen in ((False, direct), (True, ~direct)):
-                self._enqueue(is_detour, child, queries[chosen], bounds[chosen, entry], distances[chosen, entry])
+                self._enqueue(
+                    is_detour, child, queries[chosen], bounds[chosen, entry], distances[chosen, entry]
+                )
 
     def _offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Merge a leaf's scores into the best so far, and shrink the reach of the queries that gained."""
@@ -129,7 +139,9 @@ class Search:
         best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = scores[best], ids[best]
         squares = self._squares[changed]
-        self._reach[changed] = self._distances(squares, self.scores[changed, -1]) + _ROUNDING_MARGIN * np.sqrt(squares)
+        self._reach[changed] = self._distances(
+            squares, self.scores[changed, -1]
+        ) + _ROUNDING_MARGIN * np.sqrt(squares)
 
     @staticmethod
     def _distances(squares: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -137,7 +149,7 @@ class Search:
 
 
 def _cluster(points: np.ndarray, members: np.ndarray, page_size: int) -> list[tuple[np.ndarray, int]]:
-    """Split `members` around centres that lie far apart (Gonzalez, 1985); each group comes with its centre."""
+    """Groups of `members`, each with its centre; the centres lie far apart (Gonzalez, 1985)."""
     own = points[members]
     fanout = min(page_size, 16, 2 * -(-len(members) // page_size))
     centres, groups, gaps = [0], np.zeros(len(members), int), np.linalg.norm(own - own[0], axis=1)
@@ -148,5 +160,9 @@ def _cluster(points: np.ndarray, members: np.ndarray, page_size: int) -> list[tu
         gaps = np.minimum(gaps, distances)
     if np.bincount(groups).max() > 0.9 * len(members):
         # Copies and outliers would make the tree as deep as they are many.
-        return [(part, part[0]) for part in np.array_split(members[np.lexsort((gaps, groups))], fanout) if len(part)]
+        return [
+            (part, part[0])
+            for part in np.array_split(members[np.lexsort((gaps, groups))], fanout)
+            if len(part)
+        ]
     return [(members[groups == group], members[centre]) for group, centre in enumerate(centres)]

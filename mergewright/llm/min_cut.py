@@ -20,7 +20,7 @@ def source_side(leanings: Sequence[int], ties: Iterable[tuple[int, int, int]]) -
     settled = [False] * len(surplus)
 
     def path_to_sink(start: int) -> list[int]:
-        """A shortest path with room, from its end backwards; if there is none, settle all that was reached."""
+        """A shortest path with room, from its end backwards; without one, settle all that was reached."""
         came_from, reached = {start: start}, [start]
         for node in reached:
             if surplus[node] < 0:

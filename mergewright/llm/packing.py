@@ -60,7 +60,9 @@ def assign_sequences(pieces: DataFrame, *, capacity: int, max_sizes: int = 256)
     """
     spark = pieces.sparkSession
     with lean_steps(spark):
-        stored = materialize(pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row")))
+        stored = materialize(
+            pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row"))
+        )
     lengths = stored.select("piece", "row.doc_id", "row.start", "row.length")
     possible = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = np.array(sorted(lengths.groupBy(possible).count().collect()), np.int64).reshape(-1, 2)
@@ -72,7 +74,9 @@ def assign_sequences(pieces: DataFrame, *, capacity: int, max_sizes: int = 256)
     # Both tables are bounded by the capacity and by `max_sizes`, whatever the number of pieces.
     classes = zip(histogram[:, 0].tolist(), sizes[np.searchsorted(sizes, histogram[:, 0])].tolist())
     classes = F.broadcast(small_table(spark, classes, "length long, size long"))
-    slots = F.broadcast(small_table(spark, slots, "size long, first long, last long, sequence long, share long"))
+    slots = F.broadcast(
+        small_table(spark, slots, "size long, first long, last long, sequence long, share long")
+    )
     ranked = number_rows(lengths, ["length", "doc_id", "start", "piece"], "rank", start=0)
     placed = (
         ranked.join(classes, "length")
@@ -87,14 +91,16 @@ def assign_sequences(pieces: DataFrame, *, capacity: int, max_sizes: int = 256)
 
 
 def build_sequences(placed: DataFrame, *, capacity: int, pad_id: int) -> DataFrame:
-    """One row per sequence of placed pieces: its ``n_tokens``, its pieces' ``offsets`` and its padded ``ids``."""
+    """One row per sequence: its ``n_tokens``, its pieces' ``offsets`` and its padded ``ids``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
     missing = (padded_length(F.col("n_tokens"), capacity) - F.col("n_tokens")).cast("int")
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), missing))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return sequences.select(
-        "sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), F.concat(ids, padding).alias("ids")
+        "sequence_id", "n_tokens", F.col(
+            "pieces.offset"
+        ).alias("offsets"), F.concat(ids, padding).alias("ids")
     )
 
 
@@ -104,7 +110,7 @@ def padded_length(tokens: Column, capacity: int) -> Column:
 
 
 def _slots(plan: Counter[Pattern], sizes: np.ndarray, counts: np.ndarray) -> list[tuple[int, ...]]:
-    """Per pattern and size: the first and last rank that it takes, its first sequence, and pieces per sequence."""
+    """Per pattern and size: its first and last rank, its first sequence, and its pieces per sequence."""
     next_rank = dict(zip(sizes.tolist(), offsets_of(counts).tolist()))
     slots, sequence = [], 0
     for pattern, sequences in sorted(plan.items(), reverse=True):

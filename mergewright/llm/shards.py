@@ -57,7 +57,8 @@ class ShardedDocuments:
                 "place": F.monotonically_increasing_id(),
             }
         )
-        # Only the catalog can tell Spark that files are bucketed. The name is needed just until they are read.
+        # Only the catalog can tell Spark that files are bucketed. The name is needed just until they are
+        # read.
         name = f"shards_{uuid.uuid4().hex}"
         writer = placed.write.bucketBy(min(parallelism(spark), _MAX_TABLE_BUCKETS), "shard")
         with lean_steps(spark):
@@ -95,14 +96,16 @@ class ShardedDocuments:
             return results.set_column(0, "text", text).append_column("others", docs["others"])
 
         grouped = self._stored.drop("size").groupBy("shard").cogroup(parcels.groupBy("shard"))
-        results = grouped.applyInArrow(rewritten, StructType.fromDDL(computed).add(self._stored.schema["others"]))
+        results = grouped.applyInArrow(
+            rewritten, StructType.fromDDL(computed).add(self._stored.schema["others"])
+        )
         added = schema.names[1:]
         whole = results.withColumn("others", F.col("others").withField("text", F.col("text")))
         return whole.select(*columns_except(self._columns, added, "others"), *added)
 
 
 def answer(parcels: DataFrame, compute: Callable[[Columns], Columns], fields: str) -> DataFrame:
-    """Parcels of the `fields` that `compute` gives for each bucket's values, by the ``shard`` that it names."""
+    """Parcels of the `fields` that `compute` gives for each bucket, by the ``shard`` that it names."""
     columns = _parcel_columns("shard", fields)
     schema = arrow_schema(columns)
     return parcels.groupBy("bucket").applyInArrow(lambda rows: _pack(compute(_unpack(rows)), schema), columns)
@@ -154,4 +157,6 @@ def _pack(values: Columns, schema: pa.Schema) -> pa.Table:
 def _unpack(parcels: pa.Table) -> Columns:
     """The values of all parcels by field: bytes in Arrow, and everything else in numpy."""
     fields = {name: pc.list_flatten(parcels[name]) for name in parcels.column_names[1:]}
-    return {name: values if values.type == pa.binary() else values.to_numpy() for name, values in fields.items()}
+    return {
+        name: values if values.type == pa.binary() else values.to_numpy() for name, values in fields.items()
+    }

@@ -48,7 +48,9 @@ def group_near_duplicates(
     like any other. Rows with a repeated or null id are grouped by their own texts; a group without any id
     has a null ``component_id``.
     """
-    return _grouped(docs, shingle_words, max_distance, block_size).select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_distance, block_size).select(
+        "doc_id", "fingerprint", "component_id"
+    )
 
 
 def drop_near_duplicates(
@@ -78,7 +80,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Links of ``node`` and ``parent`` that connect exactly the distinct fingerprints that near pairs connect.
+    """Links of ``node`` and ``parent`` that connect the distinct fingerprints as all near pairs would.
 
     A key's fingerprints are dealt into blocks of about `block_size`, and each pair of blocks is verified
     on its own, so a crowded key spreads over the cluster. A pair of blocks gives a spanning forest of its
@@ -96,8 +98,12 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
         .agg(F.collect_list("fingerprint").alias("members"))
     )
     blocks = materialize(blocks)
-    left = blocks.selectExpr("key", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "members AS left")
-    right = blocks.selectExpr("key", "explode(sequence(0L, block)) AS low", "block AS high", "members AS right")
+    left = blocks.selectExpr(
+        "key", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "members AS left"
+    )
+    right = blocks.selectExpr(
+        "key", "explode(sequence(0L, block)) AS low", "block AS high", "members AS right"
+    )
     tiles = left.join(right, ["key", "low", "high"]).select("left", "right")
     return map_batches(tiles, lambda batch: _verify(batch, max_distance), "node long, parent long")
 
@@ -113,7 +119,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = link_fingerprints(distinct.select("fingerprint"), max_distance, block_size)
     roots = connected_components(links).toDF("fingerprint", "root")
-    members = distinct.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
+    members = distinct.join(roots, "fingerprint", "left").withColumn(
+        "group", F.coalesce("root", "fingerprint")
+    )
     members = materialize(members)
     names = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = salted_join(members, names, ["group"], spread_by=["fingerprint"])

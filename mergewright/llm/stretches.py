@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.llm.arrays import Columns, binary_array, changes, mixed, offsets_of, owners_of, ranges, true_runs
+from mergewright.llm.arrays import (
+    Columns,
+    binary_array,
+    changes,
+    mixed,
+    offsets_of,
+    owners_of,
+    ranges,
+    true_runs,
+)
 from mergewright.llm.frames import lean_steps
 from mergewright.llm.shards import Shard, ShardedDocuments, answer
 from mergewright.workspace import materialize_measured
@@ -30,7 +39,7 @@ _WINDOWS_AT_ONCE = 2**15
 
 
 class Tokens(Protocol):
-    """Some texts as one sequence of tokens; those of text i lie from ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """Some texts as one sequence of tokens; text i runs from ``bounds[i]`` up to ``bounds[i + 1]``."""
 
     bounds: np.ndarray
 
@@ -118,7 +127,9 @@ class WindowRouting:
         with lean_steps(docs.spark):
             parcels, measured = materialize_measured(
                 answer(docs.send(count, fields), keep_recurring, f"{fields}, crowded boolean"),
-                stretches=F.sum(F.aggregate("count", F.lit(0).cast("long"), lambda total, more: total + more)),
+                stretches=F.sum(
+                    F.aggregate("count", F.lit(0).cast("long"), lambda total, more: total + more)
+                ),
             )
         return RecurringAnchors(parcels.drop("count"), measured["stretches"] or 0)
 
@@ -144,7 +155,7 @@ class WindowRouting:
         return docs.send(cut, "start int, content binary, first_doc long, recurs boolean", recurring.parcels)
 
     def outgoing(self, shard: Shard, tokens: Tokens) -> tuple[Stretches, list[Folding]]:
-        """What a shard that has received its recurring anchors sends, and what it folds away, in that order."""
+        """What a shard sends once it knows its recurring anchors, and each folding on the way there."""
         stretches, anchors = self._stretches(shard, tokens), shard.received["anchor"]
         distinct, folded = self._fold(tokens, stretches[_is_in(stretches.anchors, anchors)])
         crowded = _is_in(distinct.anchors, anchors[shard.received["crowded"]])
@@ -210,7 +221,7 @@ def over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarra
 
 
 def covered_ranges(lost: np.ndarray, window: int, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The document, start and end of each maximal range of tokens in the windows that start where `lost` is."""
+    """The text, start and end of each maximal range covered by the windows that start at `lost`."""
     starts, ends = true_runs(lost)
     if window == 1:
         seams = np.unique(bounds[(bounds > 0) & (bounds < len(lost))])

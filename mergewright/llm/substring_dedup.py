@@ -64,7 +64,9 @@ def remove_repeated_passages(
     routing = WindowRouting(_Words, window, min(window, _ANCHOR_WORDS), bucket_windows)
     shards = ShardedDocuments(docs, shard_bytes)
     stretches = routing.send(shards, routing.recurring_anchors(shards))
-    confirmed = answer(stretches, lambda rows: _confirm(rows, window), "start int, windows int, first_doc long")
+    confirmed = answer(
+        stretches, lambda rows: _confirm(rows, window), "start int, windows int, first_doc long"
+    )
     with lean_steps(docs.sparkSession):
         passages = materialize(confirmed)
 
@@ -72,7 +74,9 @@ def remove_repeated_passages(
         words = _Words(shard.texts)
         recurs, first_docs = _locate(shard, words, window, automaton_words)
         texts = np.repeat(np.arange(len(shard.texts)), np.diff(words.bounds))
-        owners, starts, ends = covered_ranges(recurs & (first_docs < shard.doc_ids[texts]), window, words.bounds)
+        owners, starts, ends = covered_ranges(
+            recurs & (first_docs < shard.doc_ids[texts]), window, words.bounds
+        )
         runs, lengths = equal_runs(recurs, first_docs, texts)
         runs, lengths = runs[recurs[runs]], lengths[recurs[runs]]
         offsets = runs - words.bounds[texts[runs]]
@@ -112,11 +116,13 @@ class _Words:
         return [self._spaced[start:end] for start, end in limits]
 
     def spelling(self) -> tuple[str, int]:
-        """All words in a code of fixed width whose letters also tell their place in a word, and that width."""
+        """All words in a code whose letters also tell their place in a word, and its letters per word."""
         width = max(1, -(-len(self._vocabulary).bit_length() // _LETTER_BITS))
         letters = np.empty((len(self.codes), width), "<u2")
         for place in range(width):
-            letters[:, place] = (self.codes >> _LETTER_BITS * place) % 2**_LETTER_BITS + (place << _LETTER_BITS)
+            letters[:, place] = (
+                self.codes >> _LETTER_BITS * place
+            ) % 2**_LETTER_BITS + (place << _LETTER_BITS)
         return letters.tobytes().decode("utf-16-le"), width
 
     def without(self, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -173,7 +179,9 @@ def _compile(
 ) -> Iterator[ahocorasick.Automaton]:
     """Automata that hold all `passages` between them. Each is emptied when the next is asked for."""
     automaton, held = ahocorasick.Automaton(), 0
-    for start, windows, first_doc in zip(*(passages[name].tolist() for name in ("start", "windows", "first_doc"))):
+    for start, windows, first_doc in zip(
+        *(passages[name].tolist() for name in ("start", "windows", "first_doc"))
+    ):
         if held >= automaton_words:
             automaton.make_automaton()
             yield automaton

@@ -46,7 +46,9 @@ def remove_repeated_bytes(
     recurring = routing.recurring_anchors(shards)
     stretches = routing.send(shards, recurring)
     with lean_steps(docs.sparkSession):
-        lost = materialize(answer(stretches, lambda rows: _lost_windows(rows, window), "start int, windows int"))
+        lost = materialize(
+            answer(stretches, lambda rows: _lost_windows(rows, window), "start int, windows int")
+        )
 
     def cut(shard: Shard) -> Columns:
         text = _Bytes(shard.texts)
@@ -128,7 +130,7 @@ def _lost_windows(stretches: Columns, window: int) -> Columns:
 
 
 def _unfold(is_lost: np.ndarray, folding: Folding) -> None:
-    """A folded stretch belongs to its original's groups: it shares its fate, or loses to it if it is later."""
+    """A folded stretch is in its original's groups: it shares its fate, or loses to it if later."""
     copies, originals = folding.copies, folding.originals
     columns = (copies.starts, originals.starts, copies.windows, copies.first_docs > originals.first_docs)
     for copy, original, windows, is_later in zip(*(column.tolist() for column in columns)):

@@ -47,7 +47,9 @@ def count_tokens(
 
     is_huge = F.coalesce(F.length("text") > chunk_chars, F.lit(False)) & F.lit(encoder.splits_words)
     counted = [add_from_text(docs.where(~is_huge), "text", count_whole, "n_tokens long", slice_bytes=2**22)]
-    numbered = docs.where(is_huge).select(F.monotonically_increasing_id().alias("doc"), F.struct("*").alias("row"))
+    numbered = docs.where(is_huge).select(
+        F.monotonically_increasing_id().alias("doc"), F.struct("*").alias("row")
+    )
     pending, remaining = materialize_counted(numbered)
     while remaining:
         chunks = _encode_chunks(pending, shared, max(chunk_chars, 2 * overlap_chars), overlap_chars)
@@ -80,10 +82,14 @@ def _encode_chunks(docs: DataFrame, encoder: Broadcast, size: int, overlap: int)
             places += origin
             head, tail = places < start + overlap, places >= end - overlap
             heads.append(list(zip(places[head].tolist(), before[head].tolist())) if start else [])
-            tails.append([(-1, total)] if chunk["is_last"] else list(zip(places[tail].tolist(), before[tail].tolist())))
+            tails.append(
+                [(-1, total)] if chunk["is_last"] else list(zip(places[tail].tolist(), before[tail].tolist()))
+            )
         return {"doc": batch["doc"], "start": batch["start"], "head": heads, "tail": tails}
 
-    chunks = map_batches(docs.select("doc", "row.text"), cut, "doc long, start long, is_last boolean, text string")
+    chunks = map_batches(
+        docs.select("doc", "row.text"), cut, "doc long, start long, is_last boolean, text string"
+    )
     spread = chunks.repartition(heavy_tasks(docs), "doc", "start")
     return map_batches(spread, encode, "doc long, start long, head map<long, long>, tail map<long, long>")
 
@@ -91,7 +97,7 @@ def _encode_chunks(docs: DataFrame, encoder: Broadcast, size: int, overlap: int)
 def _boundaries(
     tokenizer: Tokenizer, chunk: str, cut_before: bool, cut_after: bool
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """Where the chunk's trustworthy pre-tokens start, the number of tokens before each, and all its tokens."""
+    """Where the chunk's trustworthy pre-tokens start, the tokens before each, and all its tokens."""
     encoding = tokenizer.encode(chunk, add_special_tokens=False)
     before = np.flatnonzero(changes(np.array(encoding.word_ids)))
     places = np.array([start for start, _ in encoding.offsets], np.int64)[before]

@@ -66,7 +66,9 @@ class Encoder:
         texts = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         encoded = [self._ids]
         for first in range(0, len(texts), _WORDS_AT_ONCE):
-            batch = self.tokenizer.encode_batch_fast(texts[first : first + _WORDS_AT_ONCE], add_special_tokens=False)
+            batch = self.tokenizer.encode_batch_fast(
+                texts[first : first + _WORDS_AT_ONCE], add_special_tokens=False
+            )
             encoded.append(pa.array([encoding.ids for encoding in batch], self._ids.type))
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(encoded)
         return self._ids.take(places)
@@ -93,7 +95,9 @@ def _splits_words(definition: dict) -> bool:
             {"type": "Split", "pattern": pattern, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
         ]:
-            known = pattern == {"Regex": _WORD_PATTERN} and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+            known = pattern == {"Regex": _WORD_PATTERN} and all(
+                step in _LOCAL_NORMALIZERS for step in normalizers
+            )
         case _:
             known = False
     return known and not any(

@@ -86,14 +86,18 @@ class VectorIndex:
             own_ids = block["vec_id"].to_numpy()
             search = Search(_tree(pages, dimensions), _matrix(block["vector"], dimensions), own_ids, k)
             asked, ids, scores = search.results()
-            return pa.table(record_batch({"query_id": own_ids[asked], "vec_id": ids, "score": scores}, schema))
+            return pa.table(
+                record_batch({"query_id": own_ids[asked], "vec_id": ids, "score": scores}, schema)
+            )
 
         pages = self.pages.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
         asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
         asked = asked.withColumn("tree", F.expr(f"explode(sequence(0L, {self.trees - 1}))"))
         # A search costs far more than its bytes suggest, so its tasks are not left to be merged by size.
         tasks = min(self.trees * blocks * 2, parallelism(queries.sparkSession))
-        left, right = (side.repartition(tasks, "tree", "block").groupBy("tree", "block") for side in (pages, asked))
+        left, right = (
+            side.repartition(tasks, "tree", "block").groupBy("tree", "block") for side in (pages, asked)
+        )
         hits = left.cogroup(right).applyInArrow(search_tree, _HITS)
         best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
@@ -108,7 +112,9 @@ def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 def _tree(rows: pa.Table, dimensions: int) -> MTree:
     rows = rows.sort_by("page")
-    columns = (rows[name].to_numpy() for name in ("is_leaf", "targets", "vectors", "parent_distances", "radii"))
+    columns = (
+        rows[name].to_numpy() for name in ("is_leaf", "targets", "vectors", "parent_distances", "radii")
+    )
     pages = [
         Page(is_leaf, targets, vectors.reshape(len(targets), dimensions), parent_distances, radii)
         for is_leaf, targets, vectors, parent_distances, radii in zip(*columns)

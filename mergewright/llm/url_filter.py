@@ -51,7 +51,7 @@ def filter_urls(
     damping: float = 0.85,
     tolerance: float = 1e-3,
 ) -> DataFrame:
-    """Add each page's ``host``, ``path``, ``rule`` and ``verdict``, and its host's ``trust`` and ``distrust``.
+    """Add each page's ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
     The longest rule that fits decides; between equally long ones, blocking wins. Without one, a page is
     blocked if its host's distrust is at least `min_distrust` and more than its trust. A host is a seed
@@ -77,7 +77,9 @@ def filter_urls(
         "distrust": distrust,
     }
     return salted_join(located, scores, ["host"], "left", spread_by=["row.page_id", "row.url"]).select(
-        *columns_except(pages.columns, results, "row"), *(value.alias(name) for name, value in results.items())
+        *columns_except(pages.columns, results, "row"), *(
+            value.alias(name) for name, value in results.items()
+        )
     )
 
 
@@ -104,12 +106,15 @@ def host_reputation(
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("scores converge only with a damping below 1 and a positive tolerance")
     keys = ["verdict", "host"]
-    both_ways = f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source) AS (verdict, host, neighbour)"
-    edges, any_edges = materialize_counted(links.selectExpr(both_ways))
+    both_ways = F.expr(f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source)")
+    edges, any_edges = materialize_counted(links.select(both_ways.alias(*keys, "neighbour")))
     edges = materialize(with_group_totals(edges, keys, F.count("*").alias("degree"), spread_by=["neighbour"]))
     hot = hot_key_hashes(edges, keys)
 
-    masses = {verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0)) for verdict in (ALLOW, BLOCK)}
+    masses = {
+        verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
+        for verdict in (ALLOW, BLOCK)
+    }
     seeds = seeds.select(*keys).where(F.col("host") != "").distinct().withColumn("mass", F.lit(1.0))
     wave, seeded = materialize_measured(seeds, **masses)
     waves, moving = [wave], seeded
@@ -123,7 +128,7 @@ def host_reputation(
 
 
 def _locate(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each page as a ``row`` with its ``host``, its ``path`` and the ``ruling`` of the longest rule that fits."""
+    """Each page as a ``row`` with its ``host``, ``path`` and the longest fitting rule's ``ruling``."""
     host, path = F.col("host"), F.col("path")
     rulings = (
         F.when(

@@ -12,7 +12,9 @@ from xxhash import xxh64_intdigest
 from mergewright.sources.literals import small_table
 
 # Names that operators use on the way, and one that needs quoting.
-CLASHING = ("key", "row", "shard", "place", "size", "others", "doc", "piece", "rank", "group", "document", "a.b")
+CLASHING = (
+    "key", "row", "shard", "place", "size", "others", "doc", "piece", "rank", "group", "document", "a.b"
+)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -24,7 +24,9 @@ def found_items(spark, texts, items) -> list[set]:
 
 def overlap(doc: list[str], item: list[str]) -> bool:
     for shift in range(-len(item), len(doc)):
-        equal = [0 <= shift + place < len(doc) and doc[shift + place] == word for place, word in enumerate(item)]
+        equal = [
+            0 <= shift + place < len(doc) and doc[shift + place] == word for place, word in enumerate(item)
+        ]
         if any(sum(equal[first : first + 13]) >= min(11, len(item)) for first in range(len(item))):
             return len(item) >= 7
     return False
@@ -32,8 +34,13 @@ def overlap(doc: list[str], item: list[str]) -> bool:
 
 def test_two_substitutions_are_tolerated_wherever_they_fall_and_three_are_not(spark):
     spoiled = [replaced for count in (2, 3) for replaced in combinations(range(13), count)]
-    texts = [" ".join("x" if n in replaced else word for n, word in enumerate(QUESTION.split())) for replaced in spoiled]
-    assert found_items(spark, texts, [QUESTION]) == [{0} if len(replaced) == 2 else set() for replaced in spoiled]
+    texts = [
+        " ".join("x" if n in replaced else word for n, word in enumerate(QUESTION.split()))
+        for replaced in spoiled
+    ]
+    assert found_items(spark, texts, [QUESTION]) == [
+        {0} if len(replaced) == 2 else set() for replaced in spoiled
+    ]
 
 
 def test_overlaps_are_those_of_trying_every_alignment(spark, at_scale):
@@ -51,14 +58,18 @@ def test_overlaps_are_those_of_trying_every_alignment(spark, at_scale):
 
 def test_a_reformatted_passage_is_located_at_the_end_of_a_very_long_text(spark):
     opening, quoted = prose(random.Random(1), 300_000) + "\n", QUESTION.upper().replace(" ", ",\t")
-    result = find_contamination(documents(spark, [(1, opening + quoted + "?")]), benchmark(spark, [(4, QUESTION)]))
+    result = find_contamination(
+        documents(spark, [(1, opening + quoted + "?")]), benchmark(spark, [(4, QUESTION)])
+    )
     assert list(map(tuple, result.first().overlaps)) == [(4, len(opening), len(opening + quoted), 13)]
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
     rows = [(1, QUESTION), (1, QUESTION), (1, "clean"), (None, QUESTION), (None, None), (2, "")]
     items = benchmark(spark, [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, None), (3, "")])
-    result = find_contamination(with_clashing_columns(documents(spark, rows), "overlaps", "contaminated"), items)
+    result = find_contamination(
+        with_clashing_columns(documents(spark, rows), "overlaps", "contaminated"), items
+    )
     assert_extras_survive(result)
     found = sorted((row.text == QUESTION, [hit.item_id for hit in row.overlaps]) for row in result.collect())
     assert found == [(False, [])] * 3 + [(True, [None, 1])] * 3

@@ -13,7 +13,8 @@ from tests.llm.support import assert_extras_survive, multiset, prose, with_clash
 
 # The pages here, with their notices and reader comments, are made up for the tests.
 FIRST, SECOND, THIRD, CHATTER = (prose(random.Random(seed), 60) + "." for seed in range(4))
-BODY = f"<h1>The title</h1><p>{FIRST}</p><p>Yes.</p><h2>More</h2><p>{SECOND}</p><ul><li>one<li>two</ul><p>{THIRD}</p>"
+BODY = f"<h1>The title</h1><p>{FIRST}</p><p>Yes.</p><h2>More</h2><p>{SECOND}</p>"
+BODY += f"<ul><li>one<li>two</ul><p>{THIRD}</p>"
 TEXT = f"The title {FIRST} Yes. More {SECOND} one two {THIRD}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(6)) + "</ul>"
 NOTICE = "We use cookies to make this site work, and by staying you agree to that."
@@ -23,14 +24,19 @@ LAYOUTS = {
         <aside><p>{CHATTER}</p></aside><div><p>{NOTICE}</p></div><footer>© Site</footer>""",
     "named divs": f"""<div id="topNav">{LINKS}</div><div class="cookie-bar">{NOTICE}</div>
         <div class="post-body">{BODY}<div class="share">Share this</div></div>
-        <div class="comment"><div class="content">{CHATTER}</div></div><div class="footer">Contact us.</div>""",
-    "unnamed divs": f"<div>{LINKS}Welcome back{LINKS}</div><div><div>{BODY}</div><div>{LINKS}</div></div><div>© Site</div>",
+        <div class="comment"><div class="content">{CHATTER}</div></div>
+        <div class="footer">Contact us.</div>""",
+    "unnamed divs": f"""<div>{LINKS}Welcome back{LINKS}</div>
+        <div><div>{BODY}</div><div>{LINKS}</div></div><div>© Site</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>© Site, all rights reserved</table>",
-    "wrapped": f"""<body class="sidebar-left"><form><div class="content-sidebar-wrap"><article class="tag-social">{BODY}
+    "wrapped": f"""<body class="sidebar-left"><form><div class="content-sidebar-wrap">
+        <article class="tag-social">{BODY}
         <form><label>Your name</label><textarea>Write here</textarea></form></article>
         <div class="sidebar">{NOTICE}</div></div></form>""",
     "interrupted": "<article><header>"
-    + BODY.replace("</h1>", "</h1></header>").replace("<p>Yes.</p>", f'<div class="ad">{NOTICE}</div><p>Yes.</p>' )
+    + BODY.replace("</h1>", "</h1></header>").replace(
+        "<p>Yes.</p>", f'<div class="ad">{NOTICE}</div><p>Yes.</p>' 
+    )
     + f'<p hidden>{NOTICE}</p><span class="sponsored">Buy</span><nav>{LINKS}</nav>',
 }
 
@@ -63,16 +69,22 @@ def test_the_article_is_found_in_any_layout(layout, weights):
 def test_neighbours_decide_for_a_block_that_the_classifier_doubts(weights):
     doubtful = '<p><a href="/x">The whole report</a></p>'
     assert "report" in Layout(f"<div><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></div>").main_text(weights)
-    assert "report" not in Layout(f"<div><p>{FIRST}</p><p>{SECOND}</p></div><div>{doubtful}</div>").main_text(weights)
+    assert "report" not in Layout(
+        f"<div><p>{FIRST}</p><p>{SECOND}</p></div><div>{doubtful}</div>"
+    ).main_text(weights)
 
 
 def test_markup_is_removed_and_references_are_decoded_once(weights):
-    html = """<title>No</title><style>p{}</style><SCRIPT>a = "</p><article>no"</script ><article><h1>A&nbsp;&amp;amp;</h1>
-        <p title="a > b">un<b>bro<!-- <p>no -->ken<br>1 < 2 &lt;i&gt; &#233;&#x41; &bogus;<p>\t x\n\ny </article>"""
+    html = """<title>No</title><style>p{}</style><SCRIPT>a = "</p><article>no"</script >
+        <article><h1>A&nbsp;&amp;amp;</h1>
+        <p title="a > b">un<b>bro<!-- <p>no -->ken<br>1 < 2 &lt;i&gt; &#233;&#x41; &bogus;
+        <p>\t x\n\ny </article>"""
     assert Layout(html).main_text(weights) == "A &amp; unbroken 1 < 2 <i> éA &bogus; x y"
 
 
-@pytest.mark.parametrize("junk", ["<div>", "<b>", "</p>", "< ", "<p>x", "<a href=x>y", "&#" + "9" * 5000, "<div>x"])
+@pytest.mark.parametrize(
+    "junk", ["<div>", "<b>", "</p>", "< ", "<p>x", "<a href=x>y", "&#" + "9" * 5000, "<div>x"]
+)
 def test_a_huge_or_broken_page_takes_linear_time(junk):
     html = "<article><h1>Title</h1>" + junk * (200_000 // len(junk)) + f"</article><article><p>{FIRST}"
     started = time.process_time()
@@ -81,7 +93,8 @@ def test_a_huge_or_broken_page_takes_linear_time(junk):
 
 
 def test_fitting_moves_the_classifier_towards_the_crawl(spark):
-    html = f"<article><div>{FIRST}</div><div>{SECOND}</div></article><footer>{'<p>Contact us.</p>' * 5}</footer>"
+    html = f"<article><div>{FIRST}</div><div>{SECOND}</div></article>"
+    html += f"<footer>{'<p>Contact us.</p>' * 5}</footer>"
     pages = small_table(spark, [(1, None, html)], "page_id long, url string, html string")
     fitted = dict(zip(PRIOR_WEIGHTS, fit_block_classifier(pages)))
     assert fitted["is_paragraph"] < PRIOR_WEIGHTS["is_paragraph"] - 0.1
@@ -93,5 +106,7 @@ def test_odd_rows_get_an_empty_text_and_keep_their_columns(spark):
     pages = small_table(spark, rows, "page_id long, html string")
     result = extract_main_text(with_clashing_columns(pages, "text"))
     assert_extras_survive(result)
-    assert multiset(result, "page_id", "text") == Counter([(1, ""), (2, ""), (None, ""), (3, TEXT), (3, TEXT)])
+    assert multiset(result, "page_id", "text") == Counter(
+        [(1, ""), (2, ""), (None, ""), (3, TEXT), (3, TEXT)]
+    )
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -45,28 +45,50 @@ def test_a_plan_holds_every_piece_with_little_waste_at_any_scale(scale):
 def test_sequences_unpack_to_exactly_the_documents(spark, tokenizer_dir, at_scale):
     rng, path = random.Random(0), tokenizer_dir / "word_bpe_49k.json"
     rows = [(doc_id, prose(rng, rng.randint(1, 30))) for doc_id in range(300)]
-    rows += [rows[0], (1, "again"), (None, "nameless"), (900, None), (901, ""), (902, "the " * 63), (903, "the " * 99_999)]
-    placed = assign_sequences(token_pieces(documents(spark, rows), path, end_id=2, capacity=64), capacity=64).cache()
-    sequences = {row.sequence_id: row for row in build_sequences(placed, capacity=64, pad_id=70_000).collect()}
+    rows += [
+        rows[0],
+        (1, "again"),
+        (None, "nameless"),
+        (900, None),
+        (901, ""),
+        (902, "the " * 63),
+        (903, "the " * 99_999),
+    ]
+    placed = assign_sequences(
+        token_pieces(documents(spark, rows), path, end_id=2, capacity=64), capacity=64
+    ).cache()
+    sequences = {
+        row.sequence_id: row for row in build_sequences(placed, capacity=64, pad_id=70_000).collect()
+    }
     assert sorted(sequences) == list(range(len(sequences)))
 
     found = Counter()
     for piece in placed.collect():
-        ids = np.frombuffer(sequences[piece.sequence_id].ids, ID_TYPE)[piece.offset : piece.offset + piece.length]
+        ids = np.frombuffer(sequences[piece.sequence_id].ids, ID_TYPE)[
+            piece.offset : piece.offset + piece.length
+        ]
         found[piece.doc_id, piece.doc_tokens, piece.start, *ids.tolist()] += 1
     tokenizer = Tokenizer.from_file(str(path))
-    encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
+    encoded = [
+        (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows
+    ]
     assert found == Counter(
-        (doc_id, len(ids), start, *ids[start : start + 64]) for doc_id, ids in encoded for start in range(0, len(ids), 64)
+        (
+            doc_id, len(ids), start, *ids[start : start + 64]
+        ) for doc_id, ids in encoded for start in range(0, len(ids), 64)
     )
     paddings = [np.frombuffer(row.ids, ID_TYPE)[row.n_tokens :].tolist() for row in sequences.values()]
-    assert paddings == [[70_000] * (64 - row.n_tokens) * (row.n_tokens.bit_count() > 1) for row in sequences.values()]
+    assert paddings == [
+        [70_000] * (64 - row.n_tokens) * (row.n_tokens.bit_count() > 1) for row in sequences.values()
+    ]
     assert sum(map(len, paddings)) < 0.01 * 64 * len(sequences)
 
 
 def test_pieces_keep_their_columns_and_impossible_ones_are_refused(spark):
     def pieces(*lengths):
-        return small_table(spark, [(1, 0, length) for length in lengths], "doc_id long, start long, length long")
+        return small_table(
+            spark, [(1, 0, length) for length in lengths], "doc_id long, start long, length long"
+        )
 
     assert_extras_survive(assign_sequences(with_clashing_columns(pieces(3, 5), "offset"), capacity=8))
     assert assign_sequences(pieces(), capacity=8).collect() == []

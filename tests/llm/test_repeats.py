@@ -40,7 +40,14 @@ def tangled_corpus(seed: int) -> list[tuple[int | None, str | None]]:
 
     rows = [(doc_id, spliced()) for doc_id in rng.sample(range(-20, 200), 45)]
     rows += [(300 + number, sources[0]) for number in range(25)]
-    return rows + [(7000, None), (7001, ""), (None, sources[1]), (None, None), rows[0], (rows[1][0], sources[2])]
+    return rows + [
+        (7000, None),
+        (7001, ""),
+        (None, sources[1]),
+        (None, None),
+        rows[0],
+        (rows[1][0], sources[2]),
+    ]
 
 
 @pytest.mark.parametrize("window, limits", [(50, {}), (50, CRAMPED), (7, CRAMPED), (1, {})])
@@ -52,7 +59,9 @@ def test_removed_bytes_are_those_of_brute_force(spark, window, limits):
         kept = bytes(byte for position, byte in enumerate(data) if position not in lost)
         ends = np.cumsum([len(character.encode()) for character in text or ""])
         whole = (c for c, end in zip(text or "", ends) if lost.isdisjoint(range(end - len(c.encode()), end)))
-        spans = zip(sorted(p for p in lost if p - 1 not in lost), sorted(p + 1 for p in lost if p + 1 not in lost))
+        spans = zip(
+            sorted(p for p in lost if p - 1 not in lost), sorted(p + 1 for p in lost if p + 1 not in lost)
+        )
         expected[doc_id, text and "".join(whole), len(data), tuple(spans), kept] += 1
 
     result = remove_repeated_bytes(documents(spark, rows), window=window, **limits).collect()
@@ -78,13 +87,20 @@ def test_removed_words_are_those_of_brute_force(spark, window, limits):
 def test_every_occurrence_of_a_passage_is_located_with_its_first_document(spark):
     rows = [(1, "a b c d"), (2, "x a b c y\na b c"), (3, "b  c d z"), (4, "z z z z z z")]
     result = remove_repeated_passages(documents(spark, rows), window=3).orderBy("doc_id").collect()
-    assert [list(map(tuple, row.passages)) for row in result] == [[(0, 4, 1)], [(1, 4, 1), (5, 8, 1)], [(0, 3, 1)], []]
+    assert [list(map(tuple, row.passages)) for row in result] == [
+        [(0, 4, 1)],
+        [(1, 4, 1), (5, 8, 1)],
+        [(0, 3, 1)],
+        [],
+    ]
     assert [row.text for row in result] == ["a b c d", "x  y\n", " z", "z z z z z z"]
 
 
 def test_a_match_never_crosses_documents(spark):
     rows = [(1, "abc"), (2, "def"), (3, "abcdef")]
-    assert multiset(remove_repeated_bytes(documents(spark, rows).coalesce(1), window=4), "doc_id", "text") == Counter(rows)
+    assert multiset(
+        remove_repeated_bytes(documents(spark, rows).coalesce(1), window=4), "doc_id", "text"
+    ) == Counter(rows)
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
@@ -117,7 +133,9 @@ def test_the_radix_sort_orders_suffixes_and_groups_exactly_the_repeated_windows(
 def test_a_line_in_every_document_does_not_fill_one_bucket(spark):
     rng = random.Random(0)
     line = "all rights reserved by the owner"
-    docs = ShardedDocuments(documents(spark, [(n, prose(rng, 9) + line + prose(rng, 9)) for n in range(3000)]), 2**15)
+    docs = ShardedDocuments(
+        documents(spark, [(n, prose(rng, 9) + line + prose(rng, 9)) for n in range(3000)]), 2**15
+    )
     routing = WindowRouting(suffix_dedup._Bytes, 50, 25, bucket_windows=2000)
     parcels = routing.send(docs, routing.recurring_anchors(docs))
     loads = [row[1] for row in parcels.groupBy("bucket").agg(F.sum(F.size("start"))).collect()]

@@ -13,7 +13,8 @@ from mergewright.llm.tokenizing import Encoder
 from tests.llm.support import assert_extras_survive, documents, multiset, prose, with_clashing_columns
 
 FRAGMENTS = [
-    *"the The word ΟΔΟΣ İ é e\u0301 \u0301 \u0344 \u0958 × 日本語 😀 \u1100 \u1161 2024 's 'll ' . , ... <|endoftext|> <| |>".split(),
+    *"the The word ΟΔΟΣ İ é e\u0301 \u0301 \u0344 \u0958 × 日本語 😀 \u1100 \u1161 2024".split(),
+    *"'s 'll ' . , ... <|endoftext|> <| |>".split(),
     *(" ", " ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\xa0", "\x85", "\u3000", "\x00", "\x1c", "\x7f"),
 ]
 
@@ -21,7 +22,10 @@ FRAGMENTS = [
 def tricky_texts(seed: int, count: int, fragments: int) -> list[str]:
     rng = random.Random(seed)
     return [
-        "".join(part * rng.choice([1] * 30 + [2, 25]) for part in rng.choices(FRAGMENTS, k=rng.randint(0, fragments)))
+        "".join(
+            part * rng.choice([1] * 30 + [2, 25])
+            for part in rng.choices(FRAGMENTS, k=rng.randint(0, fragments))
+        )
         for _ in range(count)
     ]
 
@@ -37,19 +41,28 @@ def test_ids_from_remembered_words_are_those_of_whole_texts(tokenizer_path, monk
     assert encoder.splits_words
     for texts in [[""], ["a"], *(tricky_texts(seed, 1500, 12) for seed in range(4))]:
         ids, bounds = encoder.encode(texts)
-        assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == library_ids(tokenizer_path, texts)
+        assert [
+            ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])
+        ] == library_ids(tokenizer_path, texts)
 
 
 @pytest.mark.parametrize("chunk, overlap", [(64, 24), (7, 1)])
 def test_spliced_counts_are_those_of_whole_texts(spark, tokenizer_path, chunk, overlap):
     texts = tricky_texts(chunk, 400, 120)
-    result = count_tokens(documents(spark, enumerate(texts)), tokenizer_path, chunk_chars=chunk, overlap_chars=overlap)
-    assert multiset(result, "doc_id", "n_tokens") == Counter(enumerate(map(len, library_ids(tokenizer_path, texts))))
+    result = count_tokens(
+        documents(spark, enumerate(texts)), tokenizer_path, chunk_chars=chunk, overlap_chars=overlap
+    )
+    assert multiset(result, "doc_id", "n_tokens") == Counter(
+        enumerate(map(len, library_ids(tokenizer_path, texts)))
+    )
 
 
 def test_only_documents_with_an_unaligned_seam_get_wider_overlaps(spark, tokenizer_dir, monkeypatch):
     path, plain = tokenizer_dir / "byte_bpe_50k.json", prose(random.Random(0), 100_000)
-    texts, rounds, encode = [plain, plain[: 2**15 - 300] + "x" * 600 + plain[:5000]], [], token_counts._encode_chunks
+    texts, rounds, encode = [
+        plain,
+        plain[: 2**15 - 300] + "x" * 600 + plain[:5000],
+    ], [], token_counts._encode_chunks
 
     def recorded(docs, encoder, size, overlap):
         rounds.append((docs.count(), overlap))
@@ -75,5 +88,7 @@ def test_odd_rows_are_counted_and_keep_their_columns(spark, tokenizer_dir):
     docs = documents(spark, [(1, None), (2, ""), (None, long), (3, long), (3, long), (3, "the")])
     result = count_tokens(with_clashing_columns(docs, "n_tokens"), path, chunk_chars=400)
     assert_extras_survive(result)
-    assert multiset(result, "doc_id", "n_tokens") == Counter([(1, 0), (2, 0), (None, 300), (3, 300), (3, 300), (3, 1)])
+    assert multiset(result, "doc_id", "n_tokens") == Counter(
+        [(1, 0), (2, 0), (None, 300), (3, 300), (3, 300), (3, 1)]
+    )
     assert count_tokens(documents(spark, []), path).collect() == []

@@ -13,7 +13,9 @@ from tests.support import assert_rows, physical_plan
 
 
 def pages(spark, rows):
-    return small_table(spark, [(number, *row) for number, row in enumerate(rows)], "page_id long, url string, html string")
+    return small_table(
+        spark, [(number, *row) for number, row in enumerate(rows)], "page_id long, url string, html string"
+    )
 
 
 def linking(host: str, *targets: str) -> tuple[str, str]:
@@ -39,11 +41,16 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_only_endorsed_links_to_other_hosts_are_edges(spark):
-    html = """<A class=x HREF = 'HTTP://B.test?q'> <a href=//c.test/> <a href="/local"> <a href="http://a.test/self">
-        <a rel="external nofollow" href="http://d.test"> <!-- <a href="http://e.test"> --> <a href="mailto:x@f.test">
-        <script>"<a href='http://g.test'>"</script> <a data-href="http://h.test"> <abbr href="http://i.test">"""
+    html = """<A class=x HREF = 'HTTP://B.test?q'> <a href=//c.test/> <a href="/local">
+        <a href="http://a.test/self">
+        <a rel="external nofollow" href="http://d.test"> <!-- <a href="http://e.test"> -->
+        <a href="mailto:x@f.test">
+        <script>"<a href='http://g.test'>"</script>
+        <a data-href="http://h.test"> <abbr href="http://i.test">"""
     very_long = "<a " * 300_000 + '<a href="http://z.test">'
-    links = host_links(pages(spark, [("http://a.test/", html)] * 2 + [("http://a.test/", very_long), (None, html)]))
+    links = host_links(
+        pages(spark, [("http://a.test/", html)] * 2 + [("http://a.test/", very_long), (None, html)])
+    )
     assert_rows(links, [("a.test", "b.test"), ("a.test", "c.test"), ("a.test", "z.test")])
 
 
@@ -58,7 +65,9 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark, at_scale):
         return np.linalg.solve(np.eye(hosts) - damping * shares.T, np.isin(np.arange(hosts), seeds))
 
     links = small_table(spark, [map(str, edge) for edge in edges], "source string, target string")
-    seeds = small_table(spark, [("1", ALLOW), ("2", ALLOW), ("0", BLOCK), ("0", BLOCK)], "host string, verdict string")
+    seeds = small_table(
+        spark, [("1", ALLOW), ("2", ALLOW), ("0", BLOCK), ("0", BLOCK)], "host string, verdict string"
+    )
     found = np.zeros((hosts, 2))
     for host, *scores in host_reputation(links, seeds, damping=damping, tolerance=1e-4).collect():
         found[int(host)] = scores
