@@ -8,7 +8,7 @@ from mergewright.operators.activity import ActivityRule
 from mergewright.operators.conform import require_only
 from mergewright.plans.engagement import actives, changes, records, traffic
 from mergewright.plans.settings import AS_OF
-from mergewright.sources.tables import read_table, read_tables
+from mergewright.sources.tables import read_days, read_table, read_tables
 from mergewright.sources.target import Target
 
 
@@ -16,7 +16,8 @@ def refresh_executive_actives(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, target_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the monthly average of executives who visited on at least three of the last 31 days."""
-    summary = actives.executive_actives(read_table(spark, data_dir, "page_views"), ActivityRule(as_of))
+    rule = ActivityRule(as_of)
+    summary = actives.executive_actives(_views_that_count(spark, data_dir, rule), rule)
     return Target(spark, target_dir).replace("executive_actives", summary)
 
 
@@ -29,8 +30,9 @@ def refresh_company_active_share(
     target_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the monthly average of active companies, and their share of the company base."""
-    tables = read_tables(spark, data_dir, "page_views", "parties")
-    summary = actives.company_active_share(**tables, rule=ActivityRule(as_of), carry_forward=carry_forward)
+    rule = ActivityRule(as_of)
+    page_views, parties = _views_that_count(spark, data_dir, rule), read_table(spark, data_dir, "parties")
+    summary = actives.company_active_share(page_views, parties, rule=rule, carry_forward=carry_forward)
     return Target(spark, target_dir).replace("company_active_share", summary)
 
 
@@ -45,9 +47,19 @@ def daily_traffic_summary(spark: SparkSession, data_dir: str, *, target_dir: str
     return Target(spark, target_dir).replace("daily_traffic", summary)
 
 
-def profile_view_ranking(spark: SparkSession, data_dir: str, *, target_dir: str | None = None) -> DataFrame:
-    """Rebuild the ranking of executives by how often companies opened their profile."""
-    ranking = traffic.profile_ranking(**read_tables(spark, data_dir, "page_views", "executives"))
+def profile_view_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = date.min,
+    until: date = date.max,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild the ranking of executives by how often companies opened their profile on the given days."""
+    page_views = read_days(spark, data_dir, "page_views", since, until)
+    ranking = traffic.profile_ranking(
+        page_views=page_views, executives=read_table(spark, data_dir, "executives")
+    )
     return Target(spark, target_dir).replace("profile_ranking", ranking)
 
 
@@ -90,3 +102,7 @@ def change_activity(spark: SparkSession, data_dir: str, *, target_dir: str | Non
     """Publish when profiles were saved, without diffs or authors, and count the saves of each kind."""
     saves = require_only(changes.saves(read_table(spark, data_dir, "audit_log")), changes.SAVE_COLUMNS)
     return changes.saves_by_event(Target(spark, target_dir).replace("profile_saves", saves))
+
+
+def _views_that_count(spark: SparkSession, data_dir: str, rule: ActivityRule) -> DataFrame:
+    return read_days(spark, data_dir, "page_views", rule.first_relevant_day, rule.as_of)

@@ -30,7 +30,7 @@ class IncrementalLoad:
         """Run 0: take `rows` as the state up to `watermark`, unless the table has been started already."""
         draft = self.target.draft()
         if self._progress not in draft.properties:
-            self._publish(draft, rows.withColumn("_deleted", F.lit(False)), 0, watermark)
+            self._publish(draft, rows, 0, watermark)
 
     def load_until(self, source: DataFrame, until: datetime) -> None:
         """Apply the source rows changed from the watermark up to, but not including, `until`.
@@ -43,33 +43,22 @@ class IncrementalLoad:
         if until > watermark:
             changed_at = F.col(self.changed_at)
             changes = source.where((changed_at >= wall_clock(watermark)) & (changed_at < wall_clock(until)))
-            self._publish(
-                draft,
-                changes.withColumn("_deleted", F.isnotnull(self.deleted_at)),
-                progress["run"] + 1,
-                until,
-            )
-
-    def settle(self) -> None:
-        """Work in the changes that wait beside a large table, so that any job can read it from the target."""
-        draft = self.target.draft()
-        self._stored.settle(draft)
-        draft.publish()
+            self._publish(draft, changes, progress["run"] + 1, until)
 
     def read(self) -> DataFrame:
-        return self._stored.read(self.target.current()).drop("_deleted")
+        return self.target.current().read(self.table)
 
     @property
     def _progress(self) -> str:
         return f"incremental.{self.table}"
 
-    @property
-    def _stored(self) -> KeyedTable:
-        return KeyedTable(
-            self.table, lambda rows: best_per_key(rows, [self.key], ["loaded_by"]).where("NOT _deleted")
-        )
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        """Each key's last version, unless a run has deleted it; the starting state is taken as it is."""
+        latest = best_per_key(versions, [self.key], ["loaded_by"])
+        return latest.where((F.col("loaded_by") == 0) | F.isnull(self.deleted_at))
 
     def _publish(self, draft: Draft, changes: DataFrame, run: int, watermark: datetime) -> None:
-        self._stored.upsert(draft, changes.withColumn("loaded_by", F.lit(run)))
+        stored = KeyedTable(self.table, [self.key], self._latest)
+        stored.upsert(draft, changes.withColumn("loaded_by", F.lit(run)))
         draft.properties[self._progress] = {"run": run, "watermark": watermark.isoformat()}
         draft.publish()

@@ -25,8 +25,8 @@ _LANDING_LEAD = Upsert(
     on_update=["payload", "updated_at"],
     counter="submissions",
 )
-CANDIDATES = KeyedTable("lead_candidates", _CANDIDATE.combine)
-LANDING_LEADS = KeyedTable("landing_leads", _LANDING_LEAD.combine)
+CANDIDATES = KeyedTable("lead_candidates", _CANDIDATE.key, _CANDIDATE.combine)
+LANDING_LEADS = KeyedTable("landing_leads", _LANDING_LEAD.key, _LANDING_LEAD.combine)
 
 
 def upsert_candidates(draft: Draft, deals: DataFrame) -> None:
@@ -42,7 +42,7 @@ def upsert_candidates(draft: Draft, deals: DataFrame) -> None:
 
 def read_candidates(release: Release) -> DataFrame:
     """One row per company tax number and contact name."""
-    return CANDIDATES.read(release).select(
+    return release.read(CANDIDATES.name).select(
         *_CANDIDATE.key,
         "org_name",
         "person_email",
@@ -69,6 +69,6 @@ def upsert_submissions(draft: Draft, deals: DataFrame) -> None:
 
 def read_landing_leads(release: Release) -> DataFrame:
     """One row per email address, with the first contact details and the latest payload."""
-    return LANDING_LEADS.read(release).select(
+    return release.read(LANDING_LEADS.name).select(
         "dedupe_key", "person_name", "org_name", "payload", "submissions", "created_at", "updated_at"
     )

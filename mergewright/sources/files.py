@@ -13,6 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._permission = getattr(spark._jvm, "org.apache.hadoop.fs.permission.FsPermission")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute_path(self) -> str:
@@ -36,10 +37,19 @@ class Folder:
 
     def create_bytes(self, name: str, content: bytes) -> bool:
         """Make a complete file appear in one step; false if the name is already taken."""
-        final, pending = self._child(name), self._child(f"_pending-{uuid.uuid4().hex}")
-        with closing(self._files.create(pending, False)) as stream:
+        pending = f"_pending-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._child(pending), False)) as stream:
             stream.write(content)
-        return not self._files.exists(final) and self._files.rename(pending, final)
+        return self.rename(pending, name)
+
+    def rename(self, pending: str, name: str) -> bool:
+        """Give a finished file or folder its final name; false if that is already taken."""
+        final = self._child(name)
+        return not self._files.exists(final) and self._files.rename(self._child(pending), final)
+
+    def close_to_others(self) -> None:
+        """Let nobody but its owner into this folder, on file systems that have permissions."""
+        self._files.setPermission(self._hadoop_path(self.path), self._permission("700"))
 
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,56 +1,68 @@
-"""A published table that takes upserts at a cost in proportion to the changes."""
+"""A published table that takes upserts by rewriting only the hash buckets that they touch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from mergewright.sizing import estimated_bytes
-from mergewright.sources.target import CHANGES_WAITING, MAX_FOLDERS, Draft, Release
+from mergewright.sources.target import Draft
+from mergewright.workspace import materialize_measured
 
-# A table up to this size is simply rewritten with every batch.
-SMALL_TABLE_BYTES = 16 * 2**20
-# A larger one is rewritten once the waiting changes reach this share of its size.
-REWRITE_SHARE = 0.25
+# Every bucket is a folder that each release lists.
+MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose stored rows and changes have one shape, and are reduced to current rows by `combine`.
+    """A table whose stored rows and changes have one shape, and are reduced per `key` by `combine`.
 
-    Parquet files cannot be updated, and rewriting a large table for each small batch would not scale.
-    So small batches wait beside the table and are combined when it is read, until a rewrite pays off.
+    It always holds just its current rows, so any job can read it. As it grows, it is divided into more
+    buckets of at most about `bucket_bytes`.
     """
 
     name: str
+    key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    bucket_bytes: int = 64 * 2**20
 
-    def upsert(self, draft: Draft, changes: DataFrame) -> None:
+    def upsert(
+        self,
+        draft: Draft,
+        changes: DataFrame,
+        complete: Callable[[DataFrame, DataFrame], DataFrame] = lambda changes, stored: changes,
+    ) -> None:
+        """Apply `changes`, which `complete` may first fill in from the stored rows of their buckets."""
         if self.name not in draft.tables:
-            self._rewrite(draft, changes)
-            return
-        table = draft.tables[self.name]
-        size = table.properties.get("combined_bytes", 0)
-        if size <= SMALL_TABLE_BYTES:
-            self._rewrite(draft, draft.scan(self.name, table.folders).unionByName(changes))
-            return
-        draft.append(self.name, changes)
-        table.properties[CHANGES_WAITING] = True
-        grown = estimated_bytes(draft.scan(self.name, table.folders)) > size * (1 + REWRITE_SHARE)
-        if grown or len(table.folders) > MAX_FOLDERS:
-            self.settle(draft)
-
-    def settle(self, draft: Draft) -> None:
-        """Work the waiting changes in now, so that the table can be read like any other."""
+            draft.append(self.name, self.combine(changes), F.lit(0))
+            draft.tables[self.name].properties["buckets"] = 1
+        else:
+            buckets, touched = draft.tables[self.name].properties.get("buckets", 1), None
+            if buckets > 1:
+                changes, seen = materialize_measured(changes, buckets=F.collect_set(self._bucket(buckets)))
+                touched = set(seen["buckets"])
+            stored = draft.read(self.name, touched)
+            self._replace(
+                draft, touched, self.combine(stored.unionByName(complete(changes, stored))), buckets
+            )
+        self._split_if_outgrown(draft)
+
+    def _split_if_outgrown(self, draft: Draft) -> None:
         table = draft.tables[self.name]
-        if table.properties.get(CHANGES_WAITING):
-            self._rewrite(draft, draft.scan(self.name, table.folders))
+        buckets = table.properties["buckets"]
+        # Hashing keeps the buckets even, so one stands for all.
+        overflow = estimated_bytes(draft.scan(self.name, table.folders[:1])) // self.bucket_bytes
+        if table.folders and overflow and buckets < MAX_BUCKETS:
+            self._replace(draft, None, draft.read(self.name), min(4 * overflow * buckets, MAX_BUCKETS))
 
-    def read(self, release: Release) -> DataFrame:
-        table = release.tables[self.name]
-        rows = release.scan(self.name, table.folders)
-        return self.combine(rows) if table.properties.get(CHANGES_WAITING) else rows
+    def _replace(self, draft: Draft, touched: set[int] | None, rows: DataFrame, buckets: int) -> None:
+        bucket = self._bucket(buckets)
+        if buckets > 1:
+            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        draft.clear(self.name, touched)
+        draft.append(self.name, rows, bucket)
+        draft.tables[self.name].properties["buckets"] = buckets
 
-    def _rewrite(self, draft: Draft, rows: DataFrame) -> None:
-        stored = draft.write(self.name, self.combine(rows))
-        draft.tables[self.name].properties["combined_bytes"] = estimated_bytes(stored)
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets))

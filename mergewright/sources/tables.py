@@ -1,11 +1,18 @@
 """Reading a data folder: one ``<table>.parquet`` file or directory per table, or a published target."""
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mergewright.errors import MergewrightError
+from mergewright.functions.dates import wall_clock
 from mergewright.sources.files import Folder
 from mergewright.sources.schemas import TABLES
-from mergewright.sources.target import Target
+from mergewright.sources.target import Target, part_of
+
+# The property of a published table that has one part for each day of ``created_at``.
+BY_CREATION_DAY = "by_creation_day"
 
 _SUFFIX = ".parquet"
 
@@ -34,3 +41,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[name]
+
+
+def read_days(spark: SparkSession, data_dir: str, name: str, first: date, last: date) -> DataFrame:
+    """The rows created from `first` to `last`. Of a table stored by day, no other folder is listed."""
+    release = Target(spark, data_dir).current()
+    if name in release.tables and release.tables[name].properties.get(BY_CREATION_DAY):
+        rows = release.scan(
+            name, [path for path in release.tables[name].folders if first <= part_of(path) <= last]
+        )
+    else:
+        rows = read_table(spark, data_dir, name)
+    return rows.where(
+        F.col("created_at").between(wall_clock(first), wall_clock(datetime.combine(last, time.max)))
+    )

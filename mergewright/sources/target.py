@@ -9,14 +9,14 @@ to have one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Container, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from mergewright.errors import MergewrightError, PublishConflict
+from mergewright.errors import PublishConflict
 from mergewright.sources.files import Folder
 from mergewright.sources.literals import small_table
 from mergewright.sources.schemas import TableSpec
@@ -25,10 +25,10 @@ from mergewright.workspace import new_folder
 # The number of folders that a table, or one period of it, may have before it is rewritten as one.
 MAX_FOLDERS = 64
 
-# The property of a table whose folders hold upserts that have not been worked in yet.
-CHANGES_WAITING = "changes_waiting"
+# A table may be divided into parts, by a date or by a bucket number, each with folders of its own.
+Part = date | int
 
-_PERIOD = "period_start"
+_PART = "table_part"
 
 
 @dataclass
@@ -59,13 +59,10 @@ class Release:
     tables: dict[str, StoredTable] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
-    def read(self, name: str, periods: Collection[date] | None = None) -> DataFrame:
-        """Read a table; of one that is divided by date, optionally only some of the periods."""
-        table = self.tables[name]
-        if table.properties.get(CHANGES_WAITING):
-            raise MergewrightError(f"{name} has changes waiting: settle it, or read it through its writer")
-        folders = [path for path in table.folders if periods is None or _period_of(path) in periods]
-        return self.scan(name, folders)
+    def read(self, name: str, parts: Container[Part] | None = None) -> DataFrame:
+        """Read a table, or only some of its parts."""
+        folders = self.tables[name].folders
+        return self.scan(name, [path for path in folders if parts is None or part_of(path) in parts])
 
     def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         """Read some of a table's folders."""
@@ -91,31 +88,37 @@ class Draft(Release):
         self._reset(name, rows)
         return self.scan(name, self.append(name, rows))
 
-    def append(self, name: str, rows: DataFrame, period: Column | None = None) -> list[str]:
-        """Add rows to a table and return the new folders: one, or one for each value of the date `period`."""
+    def append(self, name: str, rows: DataFrame, part: Column | None = None) -> list[str]:
+        """Add rows to a table and return the new folders: one, or one for each value of `part`."""
         if name not in self.tables:
             self._reset(name, rows)
         path = self.new_folder(name)
-        if period is None:
+        if part is None:
             rows.write.parquet(path)
             folders = [path]
         else:
-            rows.withColumn(_PERIOD, period).write.parquet(path, partitionBy=_PERIOD)
-            folders = [f"{path}/{child}" for child in Folder(self.spark, path).names(f"{_PERIOD}=*")]
+            rows.withColumn(_PART, part).write.parquet(path, partitionBy=_PART)
+            folders = [f"{path}/{child}" for child in Folder(self.spark, path).names(f"{_PART}=*")]
         self.tables[name].folders.extend(folders)
         return folders
 
+    def clear(self, name: str, parts: Container[Part] | None = None) -> None:
+        """Leave a table, or some of its parts, without rows."""
+        table = self.tables[name]
+        table.folders = [path for path in table.folders if parts is not None and part_of(path) not in parts]
+
     def replace_period(self, name: str, rows: DataFrame, period: date) -> None:
         """Make `rows` the whole of one period of a table that is divided by date."""
         if name not in self.tables:
             self._reset(name, rows)
-        table, path = self.tables[name], f"{self.new_folder(name)}/{_PERIOD}={period}"
+        path = f"{self.new_folder(name)}/{_PART}={period}"
         rows.write.parquet(path)
-        table.folders = [*(folder for folder in table.folders if _period_of(folder) != period), path]
+        self.clear(name, {period})
+        self.tables[name].folders.append(path)
 
     def compact(self, name: str) -> None:
         """Rewrite what many appends have scattered over too many folders: some periods, or the table."""
-        for period, folders in Counter(map(_period_of, self.tables[name].folders)).items():
+        for period, folders in Counter(map(part_of, self.tables[name].folders)).items():
             if folders > MAX_FOLDERS and period:
                 self.replace_period(name, self.read(name, {period}), period)
             elif folders > MAX_FOLDERS:
@@ -169,7 +172,8 @@ class Target:
     def unused_folders(self) -> list[str]:
         """The folders of replaced, withdrawn or never published rows, for a retention policy to expire."""
         tables = self.current().tables.values()
-        in_use = {path.partition(f"/{_PERIOD}=")[0] for table in tables for path in table.folders}
+        folders = [path for table in tables for path in table.folders]
+        in_use = {path if part_of(path) is None else path.rpartition("/")[0] for path in folders}
         written = [
             f"{self.root}/data/{name}/{attempt}"
             for name in Folder(self.spark, f"{self.root}/data").names("*")
@@ -178,6 +182,9 @@ class Target:
         return [path for path in written if path not in in_use]
 
 
-def _period_of(folder: str) -> date | None:
-    label, _, period = folder.rpartition("/")[2].partition("=")
-    return date.fromisoformat(period) if label == _PERIOD else None
+def part_of(folder: str) -> Part | None:
+    """The date or bucket that a folder holds; None if its table is not divided."""
+    _, divided, value = folder.rpartition("/")[2].partition("=")
+    if not divided:
+        return None
+    return int(value) if value.isdigit() else date.fromisoformat(value)

@@ -11,6 +11,7 @@ from mergewright.functions.dates import day_of, month_of
 from mergewright.operators.activity import ActivityRule, active_per_day, merge_spans
 from mergewright.operators.skew import gather_by
 from mergewright.sources.keyed_table import KeyedTable
+from mergewright.sources.tables import BY_CREATION_DAY
 from mergewright.sources.target import Draft, Release
 from mergewright.streaming.runner import LiveTable
 
@@ -22,6 +23,12 @@ _ACTIVE_COLUMNS = {"exec_id": "active_executives", "company_id": "active_compani
 # The tables in which streams remember what they have already counted.
 _VISITOR_DAYS, _COUNTED_VIEWS = "visitor_days", "counted_views"
 
+# Late rows touch hundreds of small folders: write them side by side, and list them in bulk.
+_MANY_FOLDERS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 
 def append_unseen(draft: Draft, table: str, rows: DataFrame, key: Sequence[str], period: Column) -> list[str]:
     """Append the rows whose key the table does not hold yet, once each, and return their folders.
@@ -41,17 +48,14 @@ class ViewIngest(LiveTable):
     """Every view exactly once, in a folder per day, without the columns that could track a person."""
 
     name = "page_views"
-    # Late rows touch hundreds of small folders: write them side by side, and list them in bulk.
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    }
+    settings = _MANY_FOLDERS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop(*TRACKING_COLUMNS)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         append_unseen(draft, self.name, batch, ["id"], day_of("created_at"))
+        draft.tables[self.name].properties[BY_CREATION_DAY] = True
 
 
 def ingest_summary(stored_views: DataFrame) -> DataFrame:
@@ -117,6 +121,7 @@ class Visits(LiveTable):
 
     gap: timedelta = timedelta(minutes=30)
     name = "visits"
+    settings = _MANY_FOLDERS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         signed_in = stream.where("exec_id IS NOT NULL")
@@ -125,14 +130,10 @@ class Visits(LiveTable):
         )
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        added = append_unseen(draft, _COUNTED_VIEWS, batch, ["id"], month_of(F.col("created_at")))
+        added = append_unseen(draft, _COUNTED_VIEWS, batch, ["id"], day_of("created_at"))
         unseen = draft.scan(_COUNTED_VIEWS, added)
         spans = unseen.selectExpr("exec_id", "seen_at AS started_at", "seen_at AS ended_at", "1L AS views")
-        self._table.upsert(draft, self._table.combine(spans))
-
-    def read(self, release: Release) -> DataFrame:
-        return self._table.read(release)
-
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.name, lambda spans: merge_spans(spans, "exec_id", self.gap, "views"))
+        visits = KeyedTable(
+            self.name, ["exec_id"], lambda rows: merge_spans(rows, "exec_id", self.gap, "views")
+        )
+        visits.upsert(draft, spans)

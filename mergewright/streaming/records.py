@@ -24,25 +24,32 @@ from mergewright.streaming.runner import LiveTable
 
 @dataclass
 class MergedProfiles(LiveTable):
-    """A copy of the master profiles that source rows are merged into.
+    """A copy of the master profiles, taken at the first batch, that source rows are merged into.
 
     Each profile remembers the rank of the row that wrote it, so a later row of lower rank changes nothing.
     """
 
     executives: DataFrame
     name = "executives"
-    _table = KeyedTable(name, lambda versions: best_per_key(versions, ["id"], ["rank"]))
+    _table = KeyedTable(name, ["id"], lambda versions: best_per_key(versions, ["id"], ["rank"]))
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         owned = PROFILE_MERGE.owned.schema.names
-        master = add_missing_columns(self.executives, PROFILE_MERGE.owned)
         candidates = PROFILE_MERGE.candidates(batch).withColumnRenamed("source_table", "won_by")
-        versions = candidates.select("id", *owned, "won_by", "rank").join(master.drop(*owned), "id")
-        self._table.upsert(draft, versions if self.name in draft.tables else union_all([master, versions]))
+        changes = candidates.where("id IS NOT NULL").select("id", *owned, "won_by", "rank")
+
+        def complete(changes: DataFrame, profiles: DataFrame) -> DataFrame:
+            return changes.join(profiles.drop(*owned, "won_by", "rank"), "id")
+
+        if self.name in draft.tables:
+            self._table.upsert(draft, changes, complete)
+        else:
+            master = add_missing_columns(self.executives, PROFILE_MERGE.owned)
+            self._table.upsert(draft, union_all([master, complete(changes, master)]))
         draft.properties["source_rows"] = draft.properties.get("source_rows", 0) + batch.count()
 
     def read(self, release: Release) -> DataFrame:
-        return self._table.read(release).drop("rank")
+        return release.read(self.name).drop("rank")
 
     def discarded_rows(self, release: Release) -> int:
         """How many source rows so far name no executive or have been outranked."""
@@ -56,7 +63,7 @@ class CurrentStatus(LiveTable):
     _rule = Upsert(
         ["exec_id"], ["changed_at", "id"], on_insert=[], on_update=["status", "changed_at"], counter="changes"
     )
-    _table = KeyedTable(name, _rule.combine)
+    _table = KeyedTable(name, _rule.key, _rule.combine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         _, new_status = changes.old_and_new("status")
@@ -74,7 +81,7 @@ class CurrentStatus(LiveTable):
         self._table.upsert(draft, self._rule.summarize(batch))
 
     def read(self, release: Release) -> DataFrame:
-        return self._table.read(release).select("exec_id", "status", "changed_at", "changes")
+        return release.read(self.name).select("exec_id", "status", "changed_at", "changes")
 
 
 class LandingLeads(LiveTable):

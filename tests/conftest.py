@@ -38,8 +38,7 @@ def target(spark, tmp_path) -> Target:
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, merged partitions or eager rewrites."""
-    monkeypatch.setattr("mergewright.sources.keyed_table.SMALL_TABLE_BYTES", 0)
+def at_scale(spark):
+    """Make small tables take the paths of large ones: no broadcasts and no merged partitions."""
     with spark_settings(spark, AS_IF_LARGE):
         yield

@@ -1,22 +1,31 @@
 """Streams that are stopped at the worst moments must still end with the result that SQL defines."""
 
 from datetime import date, datetime
-from itertools import count
+from itertools import count, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from mergewright.jobs import all_jobs
 from mergewright.operators.activity import ActivityRule
-from mergewright.sources import keyed_table
+from mergewright.sources.tables import read_days
 from mergewright.sources.target import Draft
 from mergewright.sql import definitions
 from mergewright.streaming import page_views, records
 from mergewright.streaming.feeds import arriving_files
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, table, write_tables
+from tests.support import arrow_table, assert_matches_sql, assert_rows, table, write_tables
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+# The table that each stream follows, unless it is the visit log.
+STREAMED = {
+    "stream_profile_merge": "profile_sources",
+    "stream_current_status": "audit_log",
+    "stream_landing_leads": "deals",
+    "stream_monthly_revenue": "invoices",
+    "stream_orphan_watch": "deal_versions",
+}
 
 
 @pytest.fixture(scope="module")
@@ -50,9 +59,6 @@ def test_stops_just_before_and_just_after_publishing_lose_and_repeat_nothing(
         return release
 
     monkeypatch.setattr(Draft, "publish", publish_or_stop)
-    # As with a large table, upserts wait beside the stored rows and are combined when they are read.
-    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", 100)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="power cut"):
             STREAMS[name](spark, data_dir, target_dir=target.root)
@@ -60,6 +66,22 @@ def test_stops_just_before_and_just_after_publishing_lose_and_repeat_nothing(
     assert target.current().number == 3
 
 
+@pytest.mark.parametrize(
+    ("name", "file_counts"), [*((name, (1, 2, 4)) for name in STREAMS), ("stream_monthly_revenue", (3, 4))]
+)
+def test_a_growing_source_is_followed_on_one_target(spark, tmp_path, target, name, file_counts):
+    tables = awkward_tables(seed=4)
+    source = STREAMED.get(name, "page_views")
+    rows = tables.pop(source)
+    data_dir = write_tables(tmp_path / "data", **tables)
+    (folder := tmp_path / "data" / f"{source}.parquet").mkdir()
+    for earlier, files in pairwise((0, *file_counts)):
+        for part in range(earlier, files):
+            pq.write_table(arrow_table(source, rows[part::4]), folder / f"{part}.parquet")
+        result = STREAMS[name](spark, data_dir, batches=2, target_dir=target.root)
+        assert_matches_sql(result, definitions()[name], data_dir)
+
+
 def view(key, minute):
     return {"id": key, "exec_id": 1, "cookie_id": "c", "created_at": f"2025-06-01 10:{minute:02}:00"}
 
@@ -90,6 +112,14 @@ def test_ingested_views_lie_in_daily_folders_without_tracking_data(spark, delive
     assert not set(spark.read.parquet(folder).columns) & {"cookie_id", "user_agent"}
 
 
+def test_a_report_on_one_day_reads_only_that_days_folder(spark, deliver, target):
+    views = [{"id": day, "created_at": f"2025-06-0{day} 23:59:59.999999"} for day in (1, 2, 3)]
+    deliver(page_views.ViewIngest(), "page_views", views)
+    one_day = read_days(spark, target.root, "page_views", date(2025, 6, 2), date(2025, 6, 2))
+    assert_rows(one_day.select("id"), [(2,)])
+    assert all("=2025-06-02/" in path for path in one_day.inputFiles())
+
+
 def test_a_late_row_of_lower_rank_does_not_win(spark, deliver, target):
     live = records.MergedProfiles(
         table(spark, "executives", [{"id": 7, "name": "kept", "enrichment_status": "stale"}])
