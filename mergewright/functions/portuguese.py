@@ -1,4 +1,8 @@
-"""Portuguese stop words and a light stemmer."""
+"""Portuguese stop words and a stemmer.
+
+The stemmer reduces plurals as RSLP does (Orengo and Huyck, 2001) and then removes one ending by the
+regions of the Snowball algorithm (Porter, 2001). It works without accents, as people often type.
+"""
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
@@ -6,14 +10,43 @@ from pyspark.sql import functions as F
 
 _ACCENTED, _PLAIN = "áàâãéêíóôõúüç", "aaaaeeiooouuc"
 
-# Plural endings, without accents, and the singular ending of each.
-_PLURALS = {"[ao]es": "ao", "([aeo])is": "$1l", "ns": "m", "([rz])es": "$1", "s": ""}
+# A stressed last syllable in s is a singular, as in mês, país and gás; -rás is a future.
+_STRESSED_S = "(?:ê|ê|í|í|(?<!r)(?:á|á))s$"
+
+# Plural endings and the singular ending of each. At most one applies.
+_PLURALS = {
+    "[ao]es": "ao",
+    "([aeo]|(?<![gq])u)is": "$1l",
+    "([^aeiou])is": "$1il",
+    "ns": "m",
+    "([rz])es": "$1",
+    "s": "",
+}
+
+# The start of a word up to each region in which endings may be removed.
+_BEFORE_R1 = "[^aeiou]*+[aeiou]++[^aeiou]"
+_BEFORE_R2 = _BEFORE_R1 * 2
+_BEFORE_RV = "(?>.[^aeiou]++[aeiou]|[aeiou]{2,}+[^aeiou]|[^aeiou][aeiou].)"
 
-# Endings of verb forms and of the nouns and adverbs derived from them, without accents or plural.
-_ENDINGS = (
-    "acao icao amento imento amente mente ando endo indo ado ada ido ida "
-    "aram eram iram avam ava amo emo imo ar er ir ou eu iu ei am em"
-).split()
+# Endings that derive nouns and adjectives, in the singular.
+_DERIVATIONS = """eza ic[oa] ismo [ai]vel ista os[oa] adora? ante ancia mente
+    (?:abil|ic|iv)?idade (?:at)?iv[oa]""".split()
+# Nouns of action, then verb forms by tense, without a final s.
+_VERB_ENDINGS = """acao [ai]mento
+    [aei]r [aei]ndo [ai]d[oa]
+    [aei]mo [ae]m
+    ei [aei]ste ou eu iu [aei]ram
+    (?:av|i)a(?:mo?)?
+    [aei]r(?:ei|a|amo|emo|ao|em|mo) [aei]ria(?:mo?)? [aei]sse(?:mo?)?""".split()
+
+_ENDING = "|".join(
+    [
+        f"({_BEFORE_R1}.*?)amente",
+        f"({_BEFORE_RV}.*?eir)a",
+        f"({_BEFORE_R2}.*?)(?:{'|'.join(_DERIVATIONS)})",
+        f"({_BEFORE_RV}.*?)(?:{'|'.join(_VERB_ENDINGS)}|i?[aeo]|i)",
+    ]
+)
 
 
 def stop_words() -> list[str]:
@@ -21,9 +54,16 @@ def stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("portuguese")
 
 
+def unaccented(text: Column) -> Column:
+    """Lower-case text without its Portuguese accents, whether they are composed or not."""
+    return F.translate(F.regexp_replace(text, r"\p{M}+", ""), _ACCENTED, _PLAIN)
+
+
 def stem(word: Column) -> Column:
-    """A lower-case word without its accents, its plural and one verb or gender ending."""
-    plain = F.translate(F.regexp_replace(word, r"\p{M}+", ""), _ACCENTED, _PLAIN)
-    for plural, singular in _PLURALS.items():
-        plain = F.regexp_replace(plain, f"(?<=..){plural}$", singular)
-    return F.regexp_replace(plain, f"(?<=....)(?:{'|'.join(_ENDINGS)})$|(?<=...)[aeo]$", "")
+    """A lower-case word without its accents, its plural, and one ending of derivation, tense or gender."""
+    singular = unaccented(F.regexp_replace(word, _STRESSED_S, "$0e"))
+    for plural, ending in _PLURALS.items():
+        singular = F.regexp_replace(singular, f"(?<=..){plural}$", ending)
+    shortened = F.regexp_replace(singular, f"^(?:{_ENDING})$", "$1$2$3$4")
+    # The i of gerenciar goes as that of gerencia does, and the plural -eis stands for both -el and -il.
+    return F.regexp_replace(F.regexp_replace(shortened, "(?<=...)i$", ""), "(?<=..)il$", "el")

@@ -18,12 +18,15 @@ def squeeze_spaces(text: Column) -> Column:
 
 def strip_tags(html: Column) -> Column:
     """Replace each tag by a space; entities and a ``<`` that is never closed stay."""
-    return F.regexp_replace(html, r"<[^>]*+>", " ")
+    # No tag closes after the last ">", and searching there would take quadratic time.
+    tail = F.substring_index(html, ">", -1)
+    return F.concat(F.regexp_replace(F.left(html, F.length(html) - F.length(tail)), r"<[^>]*+>", " "), tail)
 
 
 def split_list(text: Column) -> Column:
     """The items of a comma-separated list, without surrounding spaces and without empty items."""
-    return F.array_remove(F.split(F.trim(text), " *, *"), "")
+    # A run of spaces is tried only from its start, which keeps the time linear.
+    return F.array_remove(F.split(F.trim(text), "(?:(?<! ) ++)?, *+"), "")
 
 
 def words(text: Column) -> Column:

@@ -1,3 +1,5 @@
+import time
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -16,6 +18,17 @@ def test_tags_become_spaces_and_the_rest_stays(spark):
     assert evaluate(spark, strip_tags, ["<p\nid=1>a&amp;b</p> 1 < 2"]) == [" a&amp;b  1 < 2"]
 
 
+def test_a_megabyte_of_unclosed_tags_or_of_spaces_takes_seconds(spark):
+    started, brackets, spaces = time.monotonic(), "< " * 500_000, " " * 1_000_000
+    assert evaluate(spark, strip_tags, [brackets, f"<b>{brackets}", f"a{brackets}>"]) == [
+        brackets,
+        f" {brackets}",
+        "a ",
+    ]
+    assert evaluate(spark, split_list, [f"a{spaces}b{spaces},{spaces},c"]) == [[f"a{spaces}b", "c"]]
+    assert time.monotonic() - started < 60
+
+
 def test_words_keep_their_accents_in_either_form(spark):
     assert evaluate(spark, words, ["DÍVIDA_dívida, 2º"]) == [["dívida", "dívida", "2º"]]
 
@@ -51,7 +64,35 @@ def test_inflected_forms_share_a_stem_and_different_words_do_not(spark):
         "planejamento planejou planejaram",
         "marca marcas",
         "mar mares",
+        "perfil perfis",
+        "contábil contábeis",
+        "ágil ágeis",
+        "civil civis",
+        "mês meses",
+        "país países",
+        "inglês ingleses inglesa",
+        "criar criou criaram criação",
+        "atuar atuou atuando atuação",
+        "gerir geriu gerar gerou",
+        "vender vendia venderá venderão vendêssemos",
+        "conduzir conduzia conduziria",
+        "nível níveis",
+        "papel papéis",
+        "fácil fáceis facilmente",
+        "anual anuais",
+        "azul azuis",
+        "homem homens",
+        "francês franceses francesas",
+        "negociar negociou negociava negociações negocia",
+        "executivo executiva executivos",
+        "implantar implantei implantamos implantará implantação",
+        "reduzir reduziu reduzimos reduzindo reduzidos",
+        "cliente clientes",
+        "controle controles controlava",
+        "responsável responsáveis",
     ]
-    stems = [set(evaluate(spark, stem, family.split())) for family in families]
-    assert [len(found) for found in stems] == [1] * len(families)
+    forms = " ".join(families).split()
+    stem_of = dict(zip(forms, evaluate(spark, stem, forms), strict=True))
+    stems = [{stem_of[form] for form in family.split()} for family in families]
+    assert [found for found in stems if len(found) > 1] == []
     assert len(set.union(*stems)) == len(families)
