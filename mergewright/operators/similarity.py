@@ -2,8 +2,9 @@
 
 Tokens are put in one global order, rarest first. Two sets that share o tokens have their j-th shared
 token among the first ``size - o + j`` of each, so joining on combinations of early tokens misses no
-pair (prefix filtering: Bayardo et al., WWW 2007; Wang et al., SIGMOD 2012). A 64-bit summary of each
-set then rejects most chance meetings inside the join (Sandes et al., Information Systems 2020).
+pair (prefix filtering: Bayardo et al., WWW 2007; Wang et al., SIGMOD 2012). Their places in both sets
+(Xiao et al., WWW 2008) and a 64-bit summary of each (Sandes et al., Information Systems 2020) then reject
+most chance meetings inside the join.
 """
 
 from bisect import bisect
@@ -12,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mergewright.operators.skew import salted_join
 from mergewright.workspace import materialize_counted
 
 # The bound on the broadcast of token counts. Rarer tokens all sort first, which is just as exact.
@@ -19,10 +21,13 @@ MAX_COUNTED_TOKENS = 200_000
 
 # Signatures hold one token, and one more from each of these numbers of sets on. Each further token
 # multiplies the rows shuffled by about four, and divides the chance meetings by far more.
-LONGER_SIGNATURES_FROM = (100_000, 3_000_000)
+LONGER_SIGNATURES_FROM = (3_000, 300_000, 30_000_000)
 
-# Larger sets would have too many combinations, and keep to single tokens.
-MAX_COMBINED_SET = 40
+# Above each of these sizes a set would have too many combinations, and its signatures lose a token.
+SHORTER_SIGNATURES_ABOVE = (40, 80, 160)
+
+# Sets meet only if the smaller one's size is in a band that the larger can match. Each band is so much wider.
+_BAND_RATIO = 1.15
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction, *, signature_length: int | None = None) -> DataFrame:
@@ -60,45 +65,58 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(ordered: DataFrame, threshold: Fraction, longest: int) -> DataFrame:
-    """The pairs that share a signature. The smaller set of a pair decides how long that signature is."""
+def signature_sides(ordered: DataFrame, threshold: Fraction, longest: int) -> tuple[DataFrame, DataFrame]:
+    """Each set's signatures as the smaller and as the larger of a pair; the smaller decides their form."""
+    size = F.size("tokens")
 
-    def overlap_with_larger(size: Column) -> Column:
-        return _share_of(size, 2 * threshold / (1 + threshold))
+    def form(smaller: Column) -> Column:
+        """The band and length of a pair's signatures; a longer one could be more than the pair shares."""
+        allowed = F.lit(longest) - sum((smaller > limit).cast("int") for limit in SHORTER_SIGNATURES_ABOVE)
+        length = F.greatest(F.least(_overlap_needed(2 * smaller, threshold), allowed), F.lit(1))
+        return F.struct(F.floor(F.log(_BAND_RATIO, smaller)).alias("band"), length.alias("length"))
 
-    def length_for(size: Column) -> Column:
-        return F.when(
-            size <= MAX_COMBINED_SET, F.least(overlap_with_larger(size), F.lit(longest))
-        ).otherwise(1)
+    smallest = _share_of(size, threshold)
+    # Of the partners whose signatures have one form, the smallest needs the least overlap and stands for all.
+    partners = F.filter(
+        F.sequence(smallest, size), lambda own: (own == smallest) | (form(own) != form(own - 1))
+    )
+    sides = (
+        ordered.select("*", size.alias("size"), F.explode(own).alias("smaller"))
+        for own in (F.array(size), partners)
+    )
+    slack = F.col("size") - _overlap_needed(F.col("smaller") + F.col("size"), threshold)
+    return tuple(
+        _signatures(side.withColumns({"form": form(F.col("smaller")), "slack": slack}), longest)
+        for side in sides
+    )
 
-    size = F.size("tokens")
-    smallest_partner = _share_of(size, threshold)
-    partner_lengths = F.array_distinct(F.transform(F.sequence(smallest_partner, size), length_for))
-    small = _signatures(ordered, overlap_with_larger(size), F.array(length_for(size)), longest).alias("small")
-    large = _signatures(ordered, smallest_partner, partner_lengths, longest).alias("large")
 
+def _candidates(ordered: DataFrame, threshold: Fraction, longest: int) -> DataFrame:
+    """The plausible pairs that share a signature. A crowded signature is spread over many tasks."""
+    small, large = (
+        side.select("signature", F.struct("id", "size", "bits", "reach").alias(name))
+        for name, side in zip(("small", "large"), signature_sides(ordered, threshold, longest), strict=True)
+    )
     both_sizes = F.col("small.size") + F.col("large.size")
-    needed = _share_of(both_sizes, threshold / (1 + threshold))
+    needed = _overlap_needed(both_sizes, threshold)
     unshared_at_least = F.bit_count(F.col("small.bits").bitwiseXOR(F.col("large.bits")))
     plausible = (
         (unshared_at_least <= both_sizes - 2 * needed)
-        & (F.col("small.size") >= needed)
+        & (F.least("small.reach", "large.reach") >= needed)
         & F.expr("small.size < large.size OR small.size = large.size AND small.id < large.id")
     )
     # Spark's size estimates ignore exploding, so without the hint it might broadcast the signatures.
-    met = small.hint("merge").join(large, "signature").where(plausible)
+    met = salted_join(small.hint("merge"), large, ["signature"], spread_by=["small.id"]).where(plausible)
     return met.select(
         F.least("small.id", "large.id").alias("left_id"), F.greatest("small.id", "large.id").alias("right_id")
     ).distinct()
 
 
-def _signatures(ordered: DataFrame, overlap: Column, lengths: Column, longest: int) -> DataFrame:
-    """A hash of each choice of tokens that could be the first shared with a set overlapping this much."""
-    size = F.size("tokens")
-    chosen = ordered.select(
-        "*", size.alias("size"), (size - overlap).alias("slack"), F.explode(lengths).alias("length")
+def _signatures(sets: DataFrame, longest: int) -> DataFrame:
+    """A hash of each choice of tokens that could be the first shared, and the overlap then in ``reach``."""
+    chosen = sets.withColumns(
+        {"length": F.col("form.length"), "place": F.lit(0), "signature": F.xxhash64("form")}
     )
-    chosen = chosen.withColumns({"place": F.lit(0), "signature": F.xxhash64("length")})
     for step in range(1, longest + 1):
         places = F.expr(
             f"CASE WHEN length < {step} THEN array(place) "
@@ -106,7 +124,11 @@ def _signatures(ordered: DataFrame, overlap: Column, lengths: Column, longest: i
         )
         chosen = chosen.withColumn("place", F.explode(places))
         chosen = chosen.withColumn("signature", F.expr("xxhash64(signature, tokens[place - 1])"))
-    return chosen.select("signature", "id", "size", "bits")
+    return chosen.selectExpr("signature", "id", "size", "bits", "length + size - place AS reach")
+
+
+def _overlap_needed(both_sizes: Column, threshold: Fraction) -> Column:
+    return _share_of(both_sizes, threshold / (1 + threshold))
 
 
 def _share_of(count: Column, share: Fraction) -> Column:
