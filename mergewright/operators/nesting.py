@@ -19,7 +19,7 @@ def nest_children(
     element = F.struct(*(column for column in children.columns if column != key))
     sort_key = [part for column in order for part in (F.isnull(column), F.col(column))]
     in_order = F.sort_array(F.collect_list(F.struct(*sort_key, element.alias("element"))))["element"]
-    lists = children.where(F.col(key).isNotNull()).groupBy(key).agg(in_order.alias(name))
+    lists = children.join(parents.select(key), key, "left_semi").groupBy(key).agg(in_order.alias(name))
     return parents.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 

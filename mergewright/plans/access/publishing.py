@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mergewright.errors import LoadRefused
 from mergewright.operators.conform import compare_columns, require_only
 from mergewright.session import map_concurrently
+from mergewright.sources.files import Folder
 from mergewright.sources.literals import small_table
 from mergewright.sources.target import Draft, Target
 
@@ -23,7 +24,8 @@ def publish_allowed(
     """Make `target` hold exactly the allowed columns, and report each as published, missing or withheld.
 
     Whatever is not listed is withheld, so a new table or column never leaks by default, and one that is
-    taken off the list is gone from the next release.
+    taken off the list is gone from the next release. Earlier copies are then closed to everyone but the
+    target's owner. They are not deleted: on a store without permissions, expire the folders that are logged.
     """
     draft = target.draft()
     if draft.tables and not draft.properties.get("holds_allowed_copies"):
@@ -49,6 +51,9 @@ def publish_allowed(
 
     reports = map_concurrently(target.spark, publish, dict.fromkeys([*tables, *allowlist]))
     draft.publish()
+    for folder in target.unused_folders():
+        Folder(target.spark, folder).close_to_others()
+        log.info("withdrew %s", folder)
     return small_table(target.spark, (row for report in reports for row in report), _REPORT)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,16 @@ from mergewright.functions.vectors import unit_vector
 MODEL_NAME = "chair_model"
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit a multinomial logistic regression to rows of ``vector`` and ``chair``; None without rows."""
-    indexer = StringIndexer(inputCol="chair", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
-    chairs = list(indexer.labelsArray[0])
+def train(labelled: DataFrame, max_chairs: int = 100) -> PipelineModel | None:
+    """Fit a multinomial logistic regression to rows of ``vector`` and ``chair``; None without rows.
+
+    The model knows the `max_chairs` most common chairs, which bounds its size if chairs are free text.
+    """
+    common = labelled.groupBy("chair").count().orderBy(F.desc("count"), "chair").limit(max_chairs)
+    chairs = sorted(row.chair for row in common.collect())
     if not chairs:
         return None
+    indexer = StringIndexerModel.from_labels(chairs, "chair", "label", handleInvalid="skip")
     regression = LogisticRegression(family="multinomial", regParam=0.02, maxIter=15, tol=1e-4)
     model = regression.fit(indexer.transform(_with_features(labelled)))
     return PipelineModel(

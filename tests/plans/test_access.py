@@ -1,5 +1,7 @@
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ def test_a_rerun_withdraws_what_is_no_longer_allowed(tables, target, caplog):
     assert "people lacks the allowed columns ['Email']" in caplog.text
 
 
+def test_no_file_that_others_can_reach_holds_a_withdrawn_column(tables, target):
+    for columns in (["id", "email"], ["id"]):
+        publish_allowed(tables, {"people": columns}, target)
+    reachable = [path for path in Path(target.root).rglob("*.parquet") if path.parent.stat().st_mode & 0o077]
+    assert {name for path in reachable for name in pq.read_schema(path).names} == {"id"}
+
+
 def test_copies_never_take_the_place_of_other_tables(spark, tables, target):
     target.replace("people", spark.range(1))
     with pytest.raises(LoadRefused, match="target of their own"):
