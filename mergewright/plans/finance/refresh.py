@@ -1,7 +1,8 @@
 """Publishing all finance reports together."""
 
 from datetime import date
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +39,18 @@ def refresh_reports(
     target: Target,
 ) -> DataFrame:
     """Replace the ten reports in one release, and return their row counts and control totals as written."""
-    totals = materialize(monthly.totals(invoices, ledger_entries))
+    stored_totals, lock = cache(lambda: materialize(monthly.totals(invoices, ledger_entries))), Lock()
+
+    def totals() -> DataFrame:
+        """Three reports share the monthly totals, and only they wait for them."""
+        with lock:
+            return stored_totals()
+
     reports = {
         "classify_categories": partial(monthly.categories, ledger_entries),
-        "monthly_commission": partial(monthly.commission, totals),
-        "monthly_payment_volume": partial(monthly.payment_volume, totals),
-        "monthly_take_rate": partial(monthly.take_rate, totals, as_of),
+        "monthly_commission": lambda: monthly.commission(totals()),
+        "monthly_payment_volume": lambda: monthly.payment_volume(totals()),
+        "monthly_take_rate": lambda: monthly.take_rate(totals(), as_of),
         "monthly_payouts": partial(monthly.payouts, ledger_entries, parties),
         "renewing_contracts": partial(
             accounts.renewing_contracts, service_contracts, parties, invoices, as_of
