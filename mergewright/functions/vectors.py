@@ -9,6 +9,10 @@ def squared_length(vector: Column) -> Column:
     return F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
 
 
+def dot_product(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
 def is_usable(vector: Column, dimensions: int) -> Column:
     """True if the vector has a direction: `dimensions` finite elements that are not all zero."""
     infinity = float("inf")

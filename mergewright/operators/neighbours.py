@@ -1,158 +1,127 @@
 """Nearest neighbours by cosine, over rows of a bigint ``id`` and a finite, non-zero ``vector``.
 
-Both searches return ``query_id``, ``neighbor_id``, the true ``similarity`` and a ``position`` from 1.
+Every search returns ``query_id``, ``neighbor_id``, the true ``similarity`` and a ``position`` from 1. Ties go
+to the lower id. With `exclude_self`, a point that has the query's id is passed over.
 """
 
 import logging
-from collections.abc import Iterator
-from functools import partial
-from math import isqrt
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.functions.vectors import mean_vector, unit_vector
+from mergewright.functions.vectors import dot_product, unit_vector
 from mergewright.operators.ordering import top_per_group
-from mergewright.operators.vector_math import (
-    MATCH_COLUMNS,
-    best_matches,
-    best_matches_overall,
-    nearest_cells,
-    probes_needed,
-)
+from mergewright.operators.vector_cells import VectorCells, nearest_first
+from mergewright.operators.vector_math import DECIMALS, chunks, highest
 from mergewright.sizing import heavy_tasks
-from mergewright.workspace import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
-# Up to this many queries travel with every task; more are shuffled to meet the points.
-MAX_BROADCAST_QUERIES = 4096
-# A task compares about this many queries with this many points at a time.
-TILE_ROWS = 16_384
-# The bound on the broadcast of cell centres and cell sizes.
-MAX_CELLS = 65_536
+# Up to this many queries are written into the plan of one scan; more are shuffled to meet the points.
+MAX_SCANNED_QUERIES = 64
 
-_CALIBRATION_QUERIES = 512
-_TRAINING_POINTS_PER_CELL = 40
-_TRAINING_STEPS = 2
+# So many of a query's most promising cells give it a first floor under its k-th score.
+_FIRST_CELLS = 4
 
 
 def exact_neighbours(
     queries: DataFrame, points: DataFrame, k: int, *, exclude_self: bool = True
 ) -> DataFrame:
-    """The `k` points nearest to each query, ties going to the lower id.
+    """The `k` points nearest to each query."""
+    few = queries.select("id", unit_vector(F.col("vector"))).limit(MAX_SCANNED_QUERIES + 1).collect()
+    if len(few) > MAX_SCANNED_QUERIES:
+        return best_scoring(_plain(queries), _plain(points), k, exclude_self=exclude_self)
+    if not few:
+        log.warning("no query has a usable vector; is spark.mergewright.embeddingDimensions right?")
+    listed = ", ".join(f"struct({key}L, array({', '.join(f'{x!r}D' for x in unit)}))" for key, unit in few)
+    asked = F.expr(f"array({listed})").cast("array<struct<query_id: bigint, query: array<double>>>")
+    units = points.select(F.col("id").alias("neighbor_id"), unit_vector(F.col("vector")).alias("unit"))
+    pairs = units.select("*", F.inline(asked)).where("query_id != neighbor_id" if exclude_self else "true")
+    cosine = F.rint(dot_product(F.col("query"), F.col("unit")) * 10.0**DECIMALS) / 10.0**DECIMALS
+    return nearest_first(pairs.select("query_id", "neighbor_id", cosine.alias("similarity")), k)
+
+
+def best_scoring(
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    *,
+    tag_weights: Sequence[float] = (),
+    groups: int = 1,
+    exclude_self: bool = False,
+) -> DataFrame:
+    """Exactly the `k` best points for each query by the score of `VectorCells`; either vector may be null.
 
-    With `exclude_self`, a point that has the query's id is passed over.
+    A query has one tag for each of the non-negative `tag_weights`. Its most promising cells give it a floor
+    under its k-th score, and then only the cells whose bound reaches that floor are searched.
     """
-    queries, points = queries.select("id", "vector"), points.select("id", "vector")
-    few = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
-    if few.num_rows <= MAX_BROADCAST_QUERIES:
-        return _scan(few, points, k, exclude_self)
-    return _search_cells(
-        queries.withColumn("cell", F.lit(0)), points.withColumn("cell", F.lit(0)), k, exclude_self
+    cells, queries = VectorCells(points, groups=groups), queries.repartition(heavy_tasks(queries))
+    options = {"exclude_self": exclude_self, "tag_weights": tag_weights}
+    first = cells.search(
+        queries, lambda own, asked: highest(own.promise(asked, tag_weights), _FIRST_CELLS), k, **options
+    )
+    floors = first.where(F.col("position") == k).selectExpr("query_id AS id", "similarity AS floor")
+    floored = queries.join(floors, "id", "left").fillna(float("-inf"), ["floor"])
+    return cells.search(
+        floored, lambda own, asked: own.bounds(
+            asked, tag_weights
+        ) >= np.asarray(asked["floor"])[:, None], k, **options
     )
 
 
-def approximate_neighbours(points: DataFrame, k: int, *, recall: float = 0.96, seed: int = 7) -> DataFrame:
+def approximate_neighbours(
+    points: DataFrame,
+    k: int,
+    *,
+    recall: float = 0.96,
+    calibration_queries: int = 512,
+    training_points: int = 20,
+    seed: int = 7,
+) -> DataFrame:
     """About the `k` other points nearest to every point, finding a share `recall` of the true ones.
 
-    K-means divides the space into about sqrt(n) cells, and each point searches only the cells nearest to
-    it. How many that must be is measured on the data, from the exact neighbours of a few hundred points.
+    Each point searches only the cells nearest to it. How many that must be is estimated from the exact
+    neighbours of `calibration_queries` points, so that sample decides which pairs are missed, and the recall
+    reached is within about 1 / sqrt(k × `calibration_queries`) of the one asked for. The cells are fitted to
+    `training_points` points each.
     """
-    points = points.select("id", "vector")
     # Ties go to the lower id, so of the points with one direction only k + 1 can be anyone's neighbour.
     direction = F.xxhash64(unit_vector(F.col("vector")).cast("array<float>"))
     first_copies = top_per_group(points.withColumn("direction", direction), ["direction"], ["id"], k + 1)
-    candidates, count = materialize_counted(first_copies.select("id", "vector"))
-    if count <= _CALIBRATION_QUERIES:
-        return exact_neighbours(points, candidates, k)
-    centres = _train_centres(candidates, count, seed)
-    probes = _calibrate_probes(points, candidates, centres, k, recall)
-    log.info("searching %d of %d cells for each point", probes, len(centres))
-    return _search_cells(
-        _route(points, centres, probes), _route(candidates, centres, 1), k, exclude_self=True
+    cells = VectorCells(_plain(first_copies), training_points=training_points, seed=seed)
+    queries = _plain(points)
+    probes = _probes_needed(cells, calibration_sample(queries, calibration_queries), k, recall)
+    log.info("searching %d of %d cells for each point", probes, len(cells.summaries.cells))
+    spread = queries.repartition(heavy_tasks(queries))
+    return cells.search(
+        spread, lambda own, asked: highest(own.promise(asked, ()), probes), k, exclude_self=True
     )
 
 
-def _train_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """A few k-means steps on a sample. Rough cells cost extra probes at worst, never recall."""
-    cells = min(isqrt(count), MAX_CELLS)
-    sample = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / count), seed)
-    training = materialize(sample.withColumn("vector", unit_vector(F.col("vector"))))
-    centres = _distinct_rows(training.orderBy(F.xxhash64("id", F.lit(seed))).limit(cells))
-    for _ in range(_TRAINING_STEPS):
-        mean = mean_vector("vector", centres.shape[1]).alias("vector")
-        centres = _distinct_rows(_route(training, centres, 1).groupBy("cell").agg(mean))
-    return centres
-
-
-def _distinct_rows(centres: DataFrame) -> np.ndarray:
-    return np.unique(np.array(centres.toArrow()["vector"].to_pylist(), dtype=np.float32), axis=0)
-
-
-def _calibrate_probes(
-    points: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, recall: float
-) -> int:
-    sample = points.orderBy(F.xxhash64("id")).limit(_CALIBRATION_QUERIES).toArrow()
-    nearest = _scan(sample, candidates, k, exclude_self=True)
-    truth = nearest.select("query_id", F.col("neighbor_id").alias("id"))
-    # At most k rows for each sampled query.
-    pairs = candidates.join(F.broadcast(truth), "id").toArrow()
-    query_vectors = sample["vector"].take(pc.index_in(pairs["query_id"], sample["id"]))
-    return int(np.quantile(probes_needed(query_vectors, pairs["vector"], centres), recall, method="higher"))
-
-
-def _route(points: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """Repeat each point for the `probes` cells nearest to it."""
-    shared_centres = points.sparkSession.sparkContext.broadcast(centres)
+def calibration_sample(points: DataFrame, size: int) -> DataFrame:
+    return points.orderBy(F.xxhash64("id")).limit(size)
 
-    @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        nearest = nearest_cells(vectors, shared_centres.value, probes)
-        return pa.FixedSizeListArray.from_arrays(nearest.ravel(), probes).cast(pa.list_(pa.int32()))
 
-    return points.withColumn("cell", F.explode(cells("vector")))
-
-
-def _scan(queries: pa.Table, points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    match = partial(best_matches_overall, queries, k=k, exclude_self=exclude_self)
-    return _nearest(points.mapInArrow(match, MATCH_COLUMNS), k)
-
-
-def _search_cells(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    """Compare the queries and points that share a ``cell``. A crowded cell is cut into many tiles."""
-    is_query = F.col("is_query")
-    both = materialize(
-        queries.withColumn("is_query", F.lit(True)).unionByName(points.withColumn("is_query", F.lit(False)))
+def _probes_needed(cells: VectorCells, sample: DataFrame, k: int, recall: float) -> int:
+    """How many cells, nearest first, hold the share `recall` of the sample's true neighbours."""
+    truth = cells.search(
+        sample, lambda own, asked: np.ones((len(asked), len(own.cells)), bool), k, exclude_self=True
     )
-
-    def blocks(side: Column) -> Column:
-        return (F.count_if(side) / TILE_ROWS).cast("int") + 1
-
-    def place(side: Column, count: str) -> Column:
-        own, every = F.array(F.pmod(F.hash("id"), F.col(count))), F.sequence(F.lit(0), F.col(count) - 1)
-        return F.explode(F.when(side, own).otherwise(every))
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        return best_matches(
-            tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), k, exclude_self
-        )
-
-    # One row per cell, so at most MAX_CELLS.
-    grid = both.groupBy("cell").agg(blocks(is_query).alias("rows"), blocks(~is_query).alias("columns"))
-    tile_key = ("cell", "row", "column")
-    tiles = (
-        both.join(F.broadcast(grid), "cell")
-        .withColumn("row", place(is_query, "rows"))
-        .withColumn("column", place(~is_query, "columns"))
-        .repartition(heavy_tasks(both), *tile_key)
-    )
-    return _nearest(tiles.groupBy(*tile_key).applyInArrow(match, MATCH_COLUMNS), k)
-
-
-def _nearest(matches: DataFrame, k: int) -> DataFrame:
-    return top_per_group(matches, ["query_id"], [F.desc("similarity"), "neighbor_id"], k)
+    # At most k rows for each sampled query.
+    pairs = cells.points.join(
+        F.broadcast(truth), F.col("id") == F.col("neighbor_id")
+    ).select("query_id", "cell")
+    pairs, asked, summaries = pairs.toArrow(), sample.toArrow(), cells.summaries
+    asked, needed = asked.take(pc.index_in(pairs["query_id"], asked["id"])), [[1]]
+    for rows in chunks(len(pairs), len(summaries.cells)):
+        promise = summaries.promise(asked[rows], ())
+        at_home = promise[summaries.cells == pairs["cell"].to_numpy()[rows, None]]
+        needed.append((promise >= at_home[:, None]).sum(axis=1))
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
+def _plain(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("id", "vector", "CAST(array() AS array<bigint>) AS tags", "0D AS bonus")

@@ -1,7 +1,8 @@
-"""The matrix products that tasks of a neighbour search run on Arrow batches of ``id`` and ``vector``."""
+"""The matrix products that the tasks of a neighbour search run on Arrow batches."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,88 +13,147 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MATCH_COLUMNS = "query_id bigint, neighbor_id bigint, similarity double"
+# A cell remembers its points' tags by their remainders modulo this.
+TAG_SLOTS = 512
 
 _MAX_PRODUCT_CELLS = 1 << 20
 # Equal vectors can differ in the last bits of a product; to this many decimals they tie.
-_DECIMALS = 12
+DECIMALS = 12
+# Covers the rounding of angles near zero.
+_BOUND_MARGIN = 1e-6
 
 Batch = pa.RecordBatch | pa.Table
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty list column as a matrix whose rows have length 1."""
-    matrix = np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def best_matches(queries: Batch, points: Batch, k: int, exclude_self: bool) -> Iterator[pa.RecordBatch]:
-    """The `k` points most similar to each query by cosine, ties going to the lower id."""
-    if not queries.num_rows or not points.num_rows:
-        return
-    query_ids, query_matrix = np.asarray(queries["id"]), unit_rows(queries["vector"])
-    point_ids, point_matrix = np.asarray(points["id"]), unit_rows(points["vector"])
-    wanted = min(k + exclude_self, len(point_ids))
-    for chunk in _chunks(len(query_ids), len(point_ids)):
-        product = query_matrix[chunk] @ point_matrix.T
-        floor = np.partition(product, -wanted, axis=1)[:, [-wanted]]
-        row, column = np.nonzero(product >= floor - 10.0**-_DECIMALS)
-        if exclude_self:
-            other = query_ids[chunk][row] != point_ids[column]
-            row, column = row[other], column[other]
-        similarity = product[row, column].round(_DECIMALS)
-        yield _first_per_query(query_ids[chunk][row], point_ids[column], similarity, k)
-
-
-def best_matches_overall(
-    queries: Batch, batches: Iterable[Batch], k: int, exclude_self: bool
+@dataclass(frozen=True)
+class CellSummaries:
+    """One entry per cell: where it lies, and the most that any of its points can score."""
+
+    cells: np.ndarray
+    sizes: np.ndarray
+    regions: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    bonuses: np.ndarray
+    has_tag: np.ndarray
+
+    def promise(self, queries: Batch, tag_weights: Sequence[float]) -> np.ndarray:
+        """For each query and cell, the score of a point at the centre with the cell's best bonus and tags."""
+        return unit_rows(
+            queries["vector"], self.centres.shape[1]
+        ) @ self.centres.T + self._extras(queries, tag_weights)
+
+    def bounds(self, queries: Batch, tag_weights: Sequence[float]) -> np.ndarray:
+        """For each query and cell, a score that none of its points exceeds."""
+        matrix = unit_rows(queries["vector"], self.centres.shape[1])
+        angles = np.arccos((matrix @ self.centres.T).clip(-1, 1))
+        cosines = np.cos((angles - self.radii).clip(0)) * np.outer(
+            matrix.any(axis=1), self.centres.any(axis=1)
+        )
+        return cosines + self._extras(queries, tag_weights) + _BOUND_MARGIN
+
+    def visits(self, wanted: np.ndarray) -> pa.Array:
+        """For each row of a mask over the cells, a list of each ``region`` to visit with its ``cells``."""
+        rows, columns = np.nonzero(wanted)
+        firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(self.regions[columns], prepend=-1))
+        cells = pa.ListArray.from_arrays(np.append(firsts, len(rows)), self.cells[columns])
+        visits = pa.StructArray.from_arrays([self.regions[columns[firsts]], cells], ["region", "cells"])
+        return pa.ListArray.from_arrays(np.searchsorted(rows[firsts], np.arange(len(wanted) + 1)), visits)
+
+    def _extras(self, queries: Batch, tag_weights: Sequence[float]) -> np.ndarray:
+        slots = _tag_rows(queries, len(tag_weights)) % TAG_SLOTS
+        return self.bonuses + sum(weight * self.has_tag[slots[:, n]] for n, weight in enumerate(tag_weights))
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """A list column as a matrix whose rows have length 1, or 0 for a null."""
+    matrix, valid = np.zeros((len(vectors), dimensions)), np.asarray(vectors.is_valid())
+    if dimensions:
+        given = np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(-1, dimensions)
+        matrix[valid] = given / np.linalg.norm(given, axis=1, keepdims=True)
+    return matrix
+
+
+def nearest_centres(vectors: pa.Array, centres: np.ndarray) -> pa.Array:
+    """Each vector's nearest ``centre`` and the ``angle`` to it; -1 and 0 for a null."""
+    matrix, nearest, angles = unit_rows(vectors, centres.shape[1]), np.full(
+        len(vectors), -1, np.int32
+    ), np.zeros(len(vectors))
+    given = np.flatnonzero(matrix.any(axis=1))
+    for rows in (given[chunk] for chunk in chunks(len(given), len(centres))):
+        cosines = matrix[rows] @ centres.T
+        nearest[rows], angles[rows] = cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1))
+    return pa.StructArray.from_arrays([nearest, angles], ["centre", "angle"])
+
+
+def highest(values: np.ndarray, count: int) -> np.ndarray:
+    """A mask of the `count` highest values of each row."""
+    mask = np.zeros(values.shape, bool)
+    count = min(count, values.shape[1])
+    np.put_along_axis(mask, values.argpartition(-count, axis=1)[:, -count:], True, axis=1)
+    return mask
+
+
+def best_matches(
+    queries: pa.Table, points: pa.Table, k: int, exclude_self: bool, tag_weights: Sequence[
+        float
+    ], dimensions: int
 ) -> Iterator[pa.RecordBatch]:
-    """`best_matches` over all of a task's batches of points, keeping only `k` rows per query."""
-    best: list[pa.RecordBatch] = []
-    for points in batches:
-        if found := [*best, *best_matches(queries, points, k, exclude_self)]:
-            best = [_first_per_query(*map(np.asarray, pa.Table.from_batches(found).columns), k)]
-    return iter(best)
-
-
-def nearest_cells(vectors: pa.Array | pa.ChunkedArray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, a row with the indexes of the `count` centres nearest to it, in no order."""
-    matrix = unit_rows(vectors)
-    nearest = np.empty((len(matrix), count), dtype=np.int32)
-    for chunk in _chunks(len(matrix), len(centres)):
-        remoteness = _remoteness(matrix[chunk], centres)
-        if count == 1:
-            nearest[chunk] = remoteness.argmin(axis=1, keepdims=True)
-        else:
-            nearest[chunk] = remoteness.argpartition(count - 1, axis=1)[:, :count]
-    return nearest
-
-
-def probes_needed(queries: pa.ChunkedArray, neighbours: pa.ChunkedArray, centres: np.ndarray) -> np.ndarray:
-    """For each pair, how many cells the query must search, nearest first, to reach its neighbour's."""
-    matrix, homes = unit_rows(queries), nearest_cells(neighbours, centres, 1)
-    needed = np.empty(len(matrix), dtype=np.int64)
-    for chunk in _chunks(len(matrix), len(centres)):
-        remoteness = _remoteness(matrix[chunk], centres)
-        needed[chunk] = (remoteness <= np.take_along_axis(remoteness, homes[chunk], axis=1)).sum(axis=1)
-    return needed
+    """For each query, the `k` best points among its ``cells``, ties going to the lower id."""
+    points = points.sort_by([("cell", "ascending"), ("id", "ascending")])
+    query_ids, query_matrix = np.asarray(queries["id"]), unit_rows(queries["vector"], dimensions)
+    point_ids, point_matrix = np.asarray(points["id"]), unit_rows(points["vector"], dimensions)
+    point_cells, bonuses, tags = np.asarray(points["cell"]), np.asarray(
+        points["bonus"]
+    ), points["tags"].combine_chunks()
+    wanted_tags, wanted_cells = _tag_rows(queries, len(tag_weights)), queries["cells"].combine_chunks()
+    order = np.argsort(wanted_cells.flatten(), kind="stable")
+    cells, firsts = np.unique(np.asarray(wanted_cells.flatten())[order], return_index=True)
+    askers = np.split(np.asarray(wanted_cells.value_parent_indices())[order], firsts[1:])
+
+    best, found = np.full((len(queries), k), -np.inf), []
+    for cell, asking in zip(cells, askers):
+        own = slice(*np.searchsorted(point_cells, [cell, cell + 1]))
+        for rows in (asking[chunk] for chunk in chunks(len(asking), own.stop - own.start)):
+            scores = query_matrix[rows] @ point_matrix[own].T + bonuses[own]
+            for place, weight in enumerate(tag_weights):
+                scores += weight * _holds(tags[own], wanted_tags[rows, place])
+            scores = scores.round(DECIMALS)
+            if exclude_self:
+                scores[query_ids[rows, None] == point_ids[own]] = -np.inf
+            best[rows] = np.partition(np.hstack([best[rows], scores]), -k, axis=1)[:, -k:]
+            row, column = np.nonzero((scores >= best[rows, :1]) & (scores > -np.inf))
+            matches = rows[row], point_ids[own][column], scores[row, column]
+            found.append(_first_per_query(*matches, k) if len(row) > k * len(rows) else matches)
+    if found:
+        rows, neighbours, scores = map(np.concatenate, zip(*found))
+        kept = scores >= best[rows, 0]
+        rows, neighbours, scores = _first_per_query(rows[kept], neighbours[kept], scores[kept], k)
+        yield pa.record_batch({"query_id": query_ids[rows], "neighbor_id": neighbours, "similarity": scores})
+
+
+def chunks(rows: int, columns: int) -> Iterator[slice]:
+    """Slices of the rows whose products with all the columns have a bounded size."""
+    step = max(1, _MAX_PRODUCT_CELLS // max(columns, 1))
+    return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def _first_per_query(
-    query: np.ndarray, neighbour: np.ndarray, similarity: np.ndarray, k: int
-) -> pa.RecordBatch:
-    order = np.lexsort((neighbour, -similarity, query))
-    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-    kept = order[rank < k]
-    return pa.record_batch(
-        {"query_id": query[kept], "neighbor_id": neighbour[kept], "similarity": similarity[kept]}
-    )
+def _tag_rows(queries: Batch, width: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(queries["tags"])).reshape(len(queries), width)
 
 
-def _remoteness(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Orders the centres as their distance from each row does."""
-    return (centres * centres).sum(axis=1) / 2 - matrix.astype(centres.dtype) @ centres.T
+def _holds(tags: pa.ListArray, wanted: np.ndarray) -> np.ndarray:
+    """For each wanted tag and each list, whether the list holds it."""
+    distinct, rows = np.unique(wanted, return_inverse=True)
+    places = pc.index_in(tags.flatten(), pa.array(distinct))
+    held = np.zeros((len(distinct), len(tags)), bool)
+    held[places.drop_null(), tags.value_parent_indices().filter(places.is_valid())] = True
+    return held[rows]
 
 
-def _chunks(rows: int, columns: int) -> Iterator[slice]:
-    step = max(1, _MAX_PRODUCT_CELLS // columns)
-    return (slice(start, start + step) for start in range(0, rows, step))
+def _first_per_query(
+    query: np.ndarray, neighbour: np.ndarray, score: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    order = np.lexsort((neighbour, -score, query))
+    kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    return query[kept], neighbour[kept], score[kept]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.vectors import mean_vector, squared_distance, unit_vector
 from mergewright.plans.profiles.views import with_vectors
-from mergewright.sources.schemas import EMBEDDING_DIMENSIONS
+from mergewright.sources.schemas import embedding_dimensions
 from mergewright.sources.target import Target
 from mergewright.workspace import materialize_counted
 
@@ -28,7 +28,7 @@ def publish_segments(executives: DataFrame, count: int, target: Target, *, seed:
         members = k_means.fit(examples).transform(examples)
     else:
         members = profiles.withColumn("segment", F.lit(0))
-    mean = mean_vector("vector", EMBEDDING_DIMENSIONS).alias("centre")
+    mean = mean_vector("vector", embedding_dimensions(target.spark)).alias("centre")
     stored = target.replace(
         "segment_centres", members.groupBy("segment").agg(mean, F.count("*").alias("members"))
     )

@@ -71,6 +71,14 @@ def hybrid_search(spark: SparkSession, data_dir: str, *, brief: matching.Brief =
     return matching.hybrid_search(_executives(spark, data_dir), brief)
 
 
+def rank_candidates_for_openings(
+    spark: SparkSession, data_dir: str, *, keep: int = 10, available_only: bool = False
+) -> DataFrame:
+    """Rank every executive for every job opening by fit, and keep each opening's best."""
+    tables = read_tables(spark, data_dir, "executives", "job_openings")
+    return matching.rank_candidates(**tables, keep=keep, available_only=available_only)
+
+
 def fuzzy_duplicate_names(
     spark: SparkSession, data_dir: str, *, threshold: Fraction = duplicates.NAME_SIMILARITY
 ) -> DataFrame:

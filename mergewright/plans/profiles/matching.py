@@ -1,6 +1,6 @@
 """Finding and ranking candidates for job openings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
@@ -8,27 +8,31 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mergewright.functions.portuguese import unaccented
 from mergewright.functions.text import split_list, words
-from mergewright.functions.vectors import is_usable, mean_vector
-from mergewright.operators.neighbours import exact_neighbours
-from mergewright.operators.ordering import number_rows, top_per_group
+from mergewright.functions.vectors import dot_product, is_usable, mean_vector, unit_vector
+from mergewright.operators.neighbours import best_scoring, exact_neighbours
+from mergewright.operators.ordering import number_rows
 from mergewright.operators.skew import salted_join
 from mergewright.operators.text_search import hits, query_words
 from mergewright.plans.profiles import search, views
-from mergewright.sources.schemas import EMBEDDING_DIMENSIONS
+from mergewright.sources.schemas import embedding_dimensions
 from mergewright.workspace import materialize
 
 # What being found by each search adds to a candidate's score; the vector search adds the cosine on top.
 SEARCH_WEIGHTS = {"by_vector": 1.0, "by_industry": 1.0, "by_title": 1.5, "by_text": 1.5}
 
-# The share of each signal, all between 0 and 1, in how well a shortlisted candidate fits an opening.
+# The share of each signal in how well a candidate fits an opening. No signal exceeds 1.
 FIT_WEIGHTS = {
-    "similarity": 0.5,
+    "similarity": 0.4,
+    "available": 0.2,
     "same_chair": 0.15,
-    "held_title": 0.15,
+    "held_title": 0.1,
     "knows_industry": 0.1,
-    "quality": 0.1,
+    "quality": 0.05,
 }
+# Executives of one direction are kept in so many groups by chair, so that other chairs can be skipped.
+_CHAIR_GROUPS = 8
 
 
 @dataclass(frozen=True)
@@ -45,11 +49,11 @@ class Brief:
 def hybrid_search(executives: DataFrame, brief: Brief) -> DataFrame:
     """Every available executive that any of four searches finds, scored and numbered from the best."""
     pool = views.available(executives)
-    usable = views.with_vectors(pool)
+    usable, dimensions = views.with_vectors(pool), embedding_dimensions(pool.sparkSession)
     typical = usable.where(F.col("chair") == brief.chair).agg(
-        F.lit(0).cast("bigint").alias("id"), mean_vector("vector", EMBEDDING_DIMENSIONS).alias("vector")
+        F.lit(0).cast("bigint").alias("id"), mean_vector("vector", dimensions).alias("vector")
     )
-    query = typical.where(is_usable(F.col("vector"), EMBEDDING_DIMENSIONS))
+    query = typical.where(is_usable(F.col("vector"), dimensions))
     nearest = exact_neighbours(query, usable, brief.vector_candidates, exclude_self=False)
 
     searches = {
@@ -77,44 +81,74 @@ def hybrid_search(executives: DataFrame, brief: Brief) -> DataFrame:
 
 
 def rank_candidates(
-    executives: DataFrame, openings: DataFrame, *, shortlist: int = 50, keep: int = 10
+    executives: DataFrame, job_openings: DataFrame, *, keep: int = 10, available_only: bool = False
 ) -> DataFrame:
-    """The best `keep` candidates for each opening.
+    """Exactly the `keep` executives with the highest ``fit`` for each opening, with the signals behind it.
 
-    `openings` has ``opening_id``, ``title``, ``chair``, ``industry`` and ``embedding``. Every available
-    executive is compared with every opening by vector, and the nearest `shortlist` are ranked again by fit.
+    A missing or unusable vector on either side gives a similarity of 0. Texts are compared without case,
+    accents or padding. Being available is a signal, and with `available_only` a condition.
     """
-    pool = views.with_vectors(views.available(executives))
-    briefs = views.with_vectors(openings).withColumnRenamed("opening_id", "id")
-    nearest = materialize(exact_neighbours(briefs, pool, shortlist, exclude_self=False).drop("position"))
-    wanted = briefs.select(
-        F.col("id").alias("query_id"), F.struct("title", "chair", "industry").alias("wanted")
+
+    def vector(rows: DataFrame) -> Column:
+        return F.when(views.has_vector(rows), unit_vector(F.col("embedding"))).alias("vector")
+
+    asked = {"same_chair": "chair", "held_title": "title", "knows_industry": "industry"}
+    offered = {
+        "same_chair": F.array("chair"),
+        "held_title": F.array_prepend(F.coalesce("all_job_titles", F.array()), F.col("job_title")),
+        "knows_industry": F.coalesce(split_list(F.col("industries_experience")), F.array()),
+    }
+    # An opening that does not say what it wants asks for a tag that nobody has.
+    wanted_tags = F.array(
+        *(F.coalesce(_tag(signal)(F.col(name)), F.lit(0)) for signal, name in asked.items())
     )
-    offered = pool.select(
-        F.col("id").alias("neighbor_id"),
-        "chair",
-        "job_title",
-        "all_job_titles",
-        "industries_experience",
-        "quality_score",
+    held_tags = F.array_compact(
+        F.concat(*(F.transform(texts, _tag(signal)) for signal, texts in offered.items()))
     )
-    pairs = salted_join(nearest, offered, ["neighbor_id"], spread_by=["query_id"]).join(wanted, "query_id")
-
-    title = F.col("wanted.title")
-    industries = split_list(F.lower("industries_experience"))
-    signals = pairs.select(
-        F.col("query_id").alias("opening_id"),
-        F.col("neighbor_id").alias("exec_id"),
-        "similarity",
-        _holds(F.col("chair") == F.col("wanted.chair")).alias("same_chair"),
-        _holds((F.col("job_title") == title) | F.array_contains("all_job_titles", title)).alias("held_title"),
-        _holds(F.array_contains(industries, F.lower("wanted.industry"))).alias("knows_industry"),
+    openings = job_openings.select(
+        F.col("opening_id").alias("id"), vector(job_openings), wanted_tags.alias("tags")
+    )
+    pool = (views.available(executives) if available_only else executives).select(
+        "id",
+        vector(executives),
+        held_tags.alias("tags"),
+        _holds(views.is_active() & ~F.col("is_deleted")).alias("available"),
         F.least(
             F.greatest(F.col("quality_score").cast("double") / 100, F.lit(0.0)), F.lit(1.0)
         ).alias("quality"),
     )
-    fitted = signals.withColumn("fit", F.round(_weighted_sum(FIT_WEIGHTS), 9))
-    return top_per_group(fitted, ["opening_id"], [F.desc("fit"), "exec_id"], keep)
+    openings, pool = materialize(openings), materialize(pool)
+
+    # The search's score is the fit in units of the similarity's weight.
+    relative = {signal: weight / FIT_WEIGHTS["similarity"] for signal, weight in FIT_WEIGHTS.items()}
+    bonus = _weighted_sum({signal: relative[signal] for signal in ("available", "quality")})
+    points = pool.select("id", "vector", "tags", bonus.alias("bonus"))
+    best = best_scoring(
+        openings, points, keep, tag_weights=[relative[signal] for signal in asked], groups=_CHAIR_GROUPS
+    )
+
+    wanted = openings.toDF("query_id", "wanted_vector", "wanted_tags")
+    pairs = materialize(best.withColumnRenamed("neighbor_id", "id")).join(wanted, "query_id")
+    signals = salted_join(pairs, pool, ["id"], spread_by=["query_id"]).select(
+        F.col("query_id").alias("opening_id"),
+        "position",
+        F.col("id").alias("exec_id"),
+        F.coalesce(dot_product(F.col("vector"), F.col("wanted_vector")), F.lit(0.0)).alias("similarity"),
+        "available",
+        *(
+            F.array_contains("tags", F.col("wanted_tags")[place]).alias(signal)
+            for place, signal in enumerate(asked)
+        ),
+        "quality",
+    )
+    return signals.withColumn("fit", F.round(_weighted_sum(FIT_WEIGHTS), 9))
+
+
+def _tag(signal: str) -> Callable[[Column], Column]:
+    """A function that gives a number for the meaning of a text, and null for a blank one."""
+    return lambda text: F.when(
+        F.trim(text) != "", F.xxhash64(F.lit(signal), unaccented(F.lower(F.trim(text))))
+    )
 
 
 def _holds(condition: Column) -> Column:

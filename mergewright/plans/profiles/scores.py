@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.dates import day_of, on_days
 from mergewright.functions.text import is_filled, split_list, strip_tags, words
-from mergewright.functions.vectors import is_usable
 from mergewright.plans.engagement.traffic import company_profile_views
-from mergewright.sources.schemas import EMBEDDING_DIMENSIONS
+from mergewright.plans.profiles.views import has_vector
 from mergewright.sources.target import Target
 
 INTEREST_WINDOW = timedelta(days=180)
@@ -22,7 +21,7 @@ MIDDLING_INTEREST = 2.0
 _SNAPSHOTS = "profile_score_snapshots"
 
 
-def quality_score() -> Column:
+def quality_score(executives: DataFrame) -> Column:
     """From 0 to 100: the points for each part of a profile, in proportion to how much of it is there."""
 
     def part(points: int, amount: Column, enough: int = 1) -> Column:
@@ -36,7 +35,7 @@ def quality_score() -> Column:
         part(5, is_filled(F.trim("document"))),
         part(10, is_filled(F.trim("chair"))),
         part(10, is_filled(F.trim("job_title"))),
-        part(10, is_usable(F.col("embedding"), EMBEDDING_DIMENSIONS)),
+        part(10, has_vector(executives)),
         part(10, F.array_size(split_list(F.col("industries_experience"))), enough=2),
         part(10, F.array_size(split_list(F.col("main_companies"))), enough=2),
         part(30, word_count("resume_experience"), enough=50),
@@ -57,7 +56,9 @@ def profile_scores(executives: DataFrame, page_views: DataFrame, as_of: date) ->
     demand = latest.groupBy(F.col("viewed_id").alias("id")).agg(F.sum(weight).alias("interest"))
 
     interest = F.zeroifnull("interest")
-    scored = executives.select("id", quality_score().alias("quality_score")).join(demand, "id", "left")
+    scored = executives.select(
+        "id", quality_score(executives).alias("quality_score")
+    ).join(demand, "id", "left")
     scored = scored.withColumn(
         "attractiveness_score", F.round(10 * interest / (interest + MIDDLING_INTEREST), 4)
     )

@@ -11,7 +11,6 @@ from mergewright.operators.ordering import top_per_group
 from mergewright.operators.substring import substring_join
 from mergewright.operators.text_search import match_stems, match_words
 from mergewright.plans.profiles import views
-from mergewright.workspace import materialize
 
 QUERY_STOP_WORDS = ("de",)
 
@@ -67,7 +66,7 @@ def nearest_to_each_chair(executives: DataFrame, k: int) -> DataFrame:
     """The exact `k` nearest profiles to the most recently updated holder of each chair."""
     usable = views.with_vectors(executives)
     holders = usable.where("chair IS NOT NULL").select("id", "chair", "updated_at", "vector")
-    queries = materialize(top_per_group(holders, ["chair"], [F.desc("updated_at"), "id"], 1))
+    queries = top_per_group(holders, ["chair"], [F.desc("updated_at"), "id"], 1)
     chairs = queries.select(F.col("id").alias("query_id"), "chair")
     nearest = exact_neighbours(queries, usable, k).join(chairs, "query_id")
     return nearest.select("query_id", "position", "chair", "neighbor_id", "similarity")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.text import split_list, squeeze_spaces, strip_tags
 from mergewright.functions.vectors import is_usable
-from mergewright.sources.schemas import EMBEDDING_DIMENSIONS
+from mergewright.sources.schemas import embedding_dimensions
 
 # The spellings of the active status that the two services have used.
 ACTIVE_STATUSES = ("active", "ativo", "Active", "ACTIVE")
@@ -20,11 +20,14 @@ def available(executives: DataFrame) -> DataFrame:
     return executives.where(is_active() & ~F.col("is_deleted"))
 
 
+def has_vector(rows: DataFrame) -> Column:
+    """True where the ``embedding`` has a direction and the session's number of dimensions."""
+    return is_usable(F.col("embedding"), embedding_dimensions(rows.sparkSession))
+
+
 def with_vectors(executives: DataFrame) -> DataFrame:
     """The executives whose embedding can be compared with others, which is renamed to ``vector``."""
-    return executives.where(
-        is_usable(F.col("embedding"), EMBEDDING_DIMENSIONS)
-    ).withColumnRenamed("embedding", "vector")
+    return executives.where(has_vector(executives)).withColumnRenamed("embedding", "vector")
 
 
 def searchable_text() -> Column:

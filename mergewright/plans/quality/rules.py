@@ -1,7 +1,7 @@
 """What the marketplace's tables are expected to satisfy."""
 
 from mergewright.operators.constraints import Constraints, ForeignKey, RowRule, UniqueKey
-from mergewright.sources.schemas import EMBEDDING_DIMENSIONS
+from mergewright.sources.schemas import DEFAULT_DIMENSIONS
 
 UNIQUE_KEYS = (
     UniqueKey("view_id", "page_views", ["id"]),
@@ -18,7 +18,7 @@ ROW_RULES = (
         "executives",
         "status IN ('active', 'pending', 'waiting_approval', 'inactive', 'rejected')",
     ),
-    RowRule("vector_size", "executives", f"array_size(embedding) = {EMBEDDING_DIMENSIONS}"),
+    RowRule("vector_size", "executives", f"array_size(embedding) = {DEFAULT_DIMENSIONS}"),
     RowRule("time_order", "executives", "updated_at >= created_at"),
     RowRule("score_range", "profile_sources", "quality_score BETWEEN 0 AND 100"),
     RowRule("status_length", "profile_sources", "length(enrichment_status) <= 20"),

@@ -3,9 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-EMBEDDING_DIMENSIONS = 32
+DEFAULT_DIMENSIONS = 32
+
+
+def embedding_dimensions(spark: SparkSession) -> int:
+    """How many numbers a usable embedding has: the setting ``spark.mergewright.embeddingDimensions``."""
+    return int(spark.conf.get("spark.mergewright.embeddingDimensions", str(DEFAULT_DIMENSIONS)))
 
 
 @dataclass(frozen=True)
@@ -13,7 +19,8 @@ class TableSpec:
     """What a database would declare about a table and Parquet cannot.
 
     `columns` is a DDL string. `serial` names the column that takes its values from a key counter.
-    `defaults` maps columns to JSON-compatible literals, which are cast to the column's type.
+    `defaults` maps columns to JSON-compatible literals, or to ``{"sql": expression}``; either is cast to
+    the column's type.
     `parents` names the tables that this one has foreign keys to.
     """
 
@@ -25,7 +32,7 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
+        return StructType.fromDDL(self.columns) if self.columns else StructType()
 
     def with_columns_of(self, found: StructType) -> "TableSpec":
         """This declaration for the columns that a source really has; known ones keep their declared type."""
@@ -125,6 +132,12 @@ _SPECS = (
         locks array<struct<lock_type: string, relation: string, mode: string, granted: boolean>>,
         blockers array<int>""",
     ),
+    TableSpec(
+        "job_openings",
+        """opening_id bigint, title string, chair string, industry string, embedding array<float>,
+        hired_exec_id bigint, created_at timestamp_ntz""",
+        serial="opening_id",
+    ),
 )
 
 TABLES = {spec.name: spec for spec in _SPECS}

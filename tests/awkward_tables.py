@@ -448,4 +448,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 blockers=[None, [], [None, 1], [99], *([pid, 0] for pid in range(20))],
             )
         ),
+        "job_openings": draw(
+            ({"opening_id": key} for key in range(40)),
+            title=[None, "", " cfo", "Diretor Financeiro"],
+            chair=[None, "", "CFO", "ceo "],
+            industry=[None, " ", "FINTECH", "Servic\u0327os Financeiros"],
+            embedding=vectors,
+            hired_exec_id=[None, 1, 999],
+            created_at=TIMES,
+        ),
     }

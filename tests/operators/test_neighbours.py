@@ -1,12 +1,15 @@
+import re
+
 import numpy as np
 import pytest
 
-from mergewright.operators import neighbours
-from mergewright.plans.profiles.jobs import approx_similar_profiles
+from mergewright.operators import neighbours, vector_cells
+from mergewright.plans.profiles.jobs import approx_similar_profiles, cosine_top_k
 from mergewright.plans.profiles.views import with_vectors
+from mergewright.session import spark_settings
 from mergewright.sources.literals import small_table
 from mergewright.sources.tables import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan, write_tables
 
 
 def points(spark, matrix):
@@ -20,7 +23,7 @@ def cosines(matrix):
     return similarities
 
 
-def recall(result, ids, matrix, k):
+def recall(result, ids, matrix, k, left_out=()):
     """The share of true neighbours found, after checking that what was found is true and in order."""
     similarities, index = cosines(matrix), {key: place for place, key in enumerate(ids)}
     floors = np.sort(similarities, axis=1)[:, -k]
@@ -30,14 +33,14 @@ def recall(result, ids, matrix, k):
         assert rows.neighbor_id.is_unique and rows.similarity.is_monotonic_decreasing
         true = similarities[index[query], [index[key] for key in rows.neighbor_id]]
         assert np.allclose(rows.similarity, true, rtol=0, atol=1e-9)
-        found += (true >= floors[index[query]] - 1e-9).sum()
-    return found / (k * len(ids))
+        found += 0 if query in left_out else (true >= floors[index[query]] - 1e-9).sum()
+    return found / (k * (len(ids) - len(left_out)))
 
 
-@pytest.mark.parametrize("broadcast_queries", [1000, 3], ids=["scan", "tiles"])
-def test_exact_search_equals_sorting_all_pairs(spark, monkeypatch, broadcast_queries):
-    monkeypatch.setattr(neighbours, "MAX_BROADCAST_QUERIES", broadcast_queries)
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 25)
+@pytest.mark.parametrize("scanned_queries", [1000, 3], ids=["scan", "tiles"])
+def test_exact_search_equals_sorting_all_pairs(spark, monkeypatch, scanned_queries):
+    monkeypatch.setattr(neighbours, "MAX_SCANNED_QUERIES", scanned_queries)
+    monkeypatch.setattr(vector_cells, "TILE_ROWS", 25)
     matrix = np.random.default_rng(1).normal(size=(90, 6))
     matrix[::3] = matrix[0] * np.arange(1, 31)[:, None]
     ranked = np.argsort(-cosines(matrix), axis=1, kind="stable")[:, :5]
@@ -52,12 +55,14 @@ def test_fewer_points_than_wanted_are_all_returned(spark):
 
 
 @pytest.mark.parametrize("copies", [0, 700], ids=["no structure", "a third are copies"])
-def test_approximate_search_widens_until_it_reaches_its_recall(spark, copies):
+def test_approximate_search_widens_until_it_reaches_its_recall(spark, monkeypatch, copies):
+    monkeypatch.setattr(vector_cells, "TILE_ROWS", 500)
     matrix = np.random.default_rng(2).normal(size=(2100, 32))
     matrix[:copies] = matrix[0]
-    assert recall(
-        neighbours.approximate_neighbours(points(spark, matrix), 10), range(len(matrix)), matrix, 10
-    ) >= 0.93
+    rows = points(spark, matrix)
+    calibrated = {row.id for row in neighbours.calibration_sample(rows, 300).collect()}
+    found = neighbours.approximate_neighbours(rows, 10, calibration_queries=300)
+    assert recall(found, range(len(matrix)), matrix, 10, left_out=calibrated) >= 0.93
 
 
 def test_similar_profiles_are_nearly_all_found(spark, data_root):
@@ -66,3 +71,14 @@ def test_similar_profiles_are_nearly_all_found(spark, data_root):
         *with_vectors(read_table(spark, data_dir, "executives")).select("id", "vector").collect(), strict=True
     )
     assert recall(approx_similar_profiles(spark, data_dir), ids, np.array(vectors), 10) >= 0.93
+
+
+def test_the_search_by_chair_starts_no_python_and_follows_the_dimensions_setting(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path, executives=[{"id": n, "chair": "CFO", "embedding": [3, 4 * n]} for n in (0, 1)]
+    )
+    assert cosine_top_k(spark, data_dir).isEmpty()
+    with spark_settings(spark, {"spark.mergewright.embeddingDimensions": "2"}):
+        found = cosine_top_k(spark, data_dir)
+    assert_rows(found, [(0, 1, "CFO", 1, 0.6)])
+    assert not re.search("Python|Pandas|Arrow", physical_plan(found))

@@ -1,7 +1,6 @@
 from datetime import date
 
 from mergewright.plans.profiles import jobs, matching, search, views
-from mergewright.sources.literals import small_table
 from tests.support import assert_rows, table, write_tables
 
 AVAILABLE = {"status": "active", "is_deleted": False}
@@ -40,7 +39,7 @@ def test_the_vector_search_finds_nobody_if_the_typical_profile_has_no_direction(
     assert matching.hybrid_search(table(spark, "executives", opposites), jobs.FINANCE_BRIEF).isEmpty()
 
 
-def test_fit_reorders_the_shortlist_but_cannot_add_to_it(spark):
+def test_every_executive_is_ranked_by_the_whole_fit(spark):
     fitting = AVAILABLE | {
         "chair": "CFO",
         "all_job_titles": ["Controller"],
@@ -49,16 +48,21 @@ def test_fit_reorders_the_shortlist_but_cannot_add_to_it(spark):
     executives = [
         AVAILABLE | {"id": 1, "embedding": direction(1, 0)},
         fitting | {"id": 2, "embedding": direction(4, 3), "quality_score": 150},
-        fitting | {"id": 3, "embedding": direction(0, 1)},
+        fitting | {"id": 3},
         fitting | {"id": 4, "embedding": direction(1, 0), "is_deleted": True},
     ]
-    openings = small_table(
-        spark,
-        [(1, "Controller", "CFO", "Fintech", direction(1, 0))],
-        "opening_id bigint, title string, chair string, industry string, embedding array<float>",
+    wanted = {"opening_id": 1, "title": " CONTROLLER", "chair": "cfo", "industry": "Fintech"}
+    openings = table(spark, "job_openings", [wanted | {"embedding": direction(1, 0)}, {"opening_id": 2}])
+    executives = table(spark, "executives", executives)
+    ranked = matching.rank_candidates(executives, openings, keep=3).select(
+        "opening_id", "position", "exec_id", "fit"
+    )
+    assert_rows(
+        ranked,
+        [(1, 1, 2, 0.92), (1, 2, 4, 0.75), (1, 3, 1, 0.6), (2, 1, 2, 0.25), (2, 2, 1, 0.2), (2, 3, 3, 0.2)],
     )
-    ranked = matching.rank_candidates(table(spark, "executives", executives), openings, shortlist=2)
-    assert_rows(ranked.select("position", "exec_id", "fit"), [(1, 2, 0.9), (2, 1, 0.5)])
+    available = matching.rank_candidates(executives, openings.where("opening_id = 1"), available_only=True)
+    assert_rows(available.select("exec_id", "fit"), [(2, 0.92), (1, 0.6), (3, 0.55)])
 
 
 def test_scores_reward_content_and_recent_interest_and_keep_one_snapshot_a_day(spark, tmp_path, target):
