@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_OR_DECIMAL_TEXT = r'\A"?((?<!")-?[0-9][-+.0-9eE]*\z|-?[0-9]+(?:\.[0-9]+)?(?="\z))'
+# Exponents, very long numbers and escaped surrogates, which a variant may not hold exactly.
+_INEXACT_IN_VARIANT = r"[0-9][eE]|[0-9]{19}|\\u[dD]"
 _DATE_TEXT = r'\A"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"\z'
 
 
@@ -17,8 +19,11 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     """Parse `text` as `data_type`; null unless all of it is one valid JSON value of that shape.
 
     Spark's parser stops after the first value and ignores the rest. Here the text is parsed as the first
-    element of a list, whose closing null comes second only if nothing else follows the value.
+    element of a list, whose closing null comes second only if nothing else follows the value. A text that
+    might supply that ending itself must also make a list of one without it.
     """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    text = F.when(~text.rlike(r"null\s*+\]") | alone, text)
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
     # The lambda lets the list be looked at several times although it is parsed once.
     return F.transform(
@@ -51,12 +56,22 @@ def array_length(text: Column) -> Column:
     return F.coalesce(F.array_size(parse_strictly(text, "array<string>")), F.lit(0))
 
 
+def surely_same_json(left: Column, right: Column) -> Column:
+    """What `same_json` gives wherever Spark can tell without Python, and null elsewhere."""
+
+    def canonical(text: Column) -> Column:
+        is_plain = ~text.rlike(_INEXACT_IN_VARIANT) & parse_strictly(text, "string").isNotNull()
+        return F.when(is_plain, F.to_json(F.try_parse_json(text)))
+
+    same_text = F.when(left.eqNullSafe(right), True).when(left.isNull() | right.isNull(), False)
+    return same_text.otherwise(canonical(left) == canonical(right))
+
+
 def same_json(left: Column, right: Column) -> Column:
     """True if two texts are equal, both null, or spell the same JSON value.
 
-    Key order, spacing and number spelling do not matter, and the last of repeated keys counts.
-    Spark's variants reject repeated keys and tell ``1e2`` from ``100``, so texts that differ are
-    compared in Python; equal texts are never sent there.
+    Key order, spacing and number spelling do not matter, and the last of repeated keys counts. This runs in
+    Python, so keep it for the rows that `surely_same_json` leaves open.
     """
 
     def reject(constant: str):

@@ -3,7 +3,14 @@
 from datetime import date
 from decimal import Decimal
 
-from mergewright.functions.json import array_length, as_date, as_decimal, parse_strictly, same_json
+from mergewright.functions.json import (
+    array_length,
+    as_date,
+    as_decimal,
+    parse_strictly,
+    same_json,
+    surely_same_json,
+)
 from tests.support import evaluate
 
 
@@ -64,6 +71,9 @@ def test_only_an_array_has_a_length(spark):
         '"[1]"': 0,
         "[1],[2]": 0,
         "[1,]": 0,
+        "[1,2],null] x": 0,
+        "[1,2], null ]": 0,
+        "[1,null]": 2,
         None: 0,
     }
     assert evaluate(spark, array_length, cases) == list(cases.values())
@@ -77,6 +87,8 @@ def test_json_compares_by_value(spark):
         ("1e30", "1" + "0" * 30): True,
         ("{broken", "{broken"): True,
         (None, None): True,
+        ('{"b":100.0,"a":-0.0}', '{"a": 0, "b": 100}'): True,
+        ("[1] x", "[1]"): False,
         ("[1,2]", "[2,1]"): False,
         ("[1]", "[true]"): False,
         ("1", '"1"'): False,
@@ -86,3 +98,7 @@ def test_json_compares_by_value(spark):
         ("null", None): False,
     }
     assert evaluate(spark, same_json, cases, "string;string") == list(cases.values())
+    settled = evaluate(spark, surely_same_json, cases, "string;string")
+    assert all(sure in (None, same) for sure, same in zip(settled, cases.values(), strict=True))
+    # Only invalid texts, repeated keys and what looks like an exponent are left to Python.
+    assert settled.count(None) == 6
