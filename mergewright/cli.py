@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from mergewright.errors import MergewrightError
 from mergewright.jobs import all_jobs
 from mergewright.plans.loading.consolidation import Mode, consolidate
+from mergewright.plans.loading.database import DatabaseLoad
 from mergewright.plans.loading.manifest import Manifest
-from mergewright.plans.merging.masters import MERGES
 from mergewright.plans.quality.rules import CONSTRAINTS
+from mergewright.plans.results import run_with_verdict
 from mergewright.session import build_session
 from mergewright.sources.extract import snapshot_database
 from mergewright.sources.jdbc import Database
-from mergewright.sources.schemas import TABLES
 from mergewright.sources.snapshot import snapshot_folder
 from mergewright.sources.tables import read_tables
 from mergewright.sources.target import Target
@@ -59,12 +59,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(
     spark: SparkSession, job: Callable[..., DataFrame], data: str, output: str | None, **options
 ) -> bool:
-    result = job(spark, data, **options)
+    result, passed = run_with_verdict(job, spark, data, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(_SHOWN_ROWS, truncate=40)
-    return True
+    return passed
 
 
 def _consolidate(
@@ -77,28 +77,30 @@ def _consolidate(
     jdbc_options: dict,
     allow_drift: bool,
 ) -> bool:
-    plan, destination = Manifest.from_dict(manifest), Target(spark, target)
-    specs = {merge.source: TABLES[merge.source] for merge in MERGES if mode.merges}
-    specs |= {spec.name: spec for spec in plan.load}
+    plan = Manifest.from_dict(manifest)
+    specs = {spec.name: spec for spec in (*(plan.merge_sources if mode.merges else ()), *plan.load)}
     if source.startswith("jdbc:"):
         snapshot = snapshot_database(
             Database(spark, source, jdbc_options), list(specs.values()), Target(spark)
         )
     else:
         snapshot = snapshot_folder(spark, source, specs.values())
+    if target.startswith("jdbc:"):
+        if mode is Mode.VALIDATE_ONLY:
+            raise MergewrightError("a database is validated as part of loading it")
+        load = DatabaseLoad.of_source(snapshot, plan, mode, allow_drift=allow_drift)
+        load.apply(Database(spark, target, jdbc_options))
+        return True
     report, passed = consolidate(
-        snapshot, destination, plan, mode, masters_dir=masters, allow_drift=allow_drift
+        snapshot, Target(spark, target), plan, mode, masters_dir=masters, allow_drift=allow_drift
     )
     report.show(_SHOWN_ROWS, truncate=False)
     return passed
 
 
 def _export(spark: SparkSession, target: str, database: str, jdbc_options: dict) -> bool:
-    release = Target(spark, target).current()
-    parents = {name: table.spec.parents for name, table in release.tables.items()}
-    Database(spark, database, jdbc_options).replace_tables(
-        {name: release.read(name) for name in parents}, parents
-    )
+    connected = Database(spark, database, jdbc_options)
+    DatabaseLoad.of_release(Target(spark, target).current(), connected).apply(connected)
     return True
 
 
@@ -124,9 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--source", required=True, help="folder with one <table>.parquet per table, or a JDBC URL"
     )
-    load.add_argument("--target", required=True, help="folder to publish to")
+    load.add_argument("--target", required=True, help="folder to publish to, or a JDBC URL")
     load.add_argument(
-        "--manifest", required=True, type=_json_file, help="JSON file of tables to load and exclude"
+        "--manifest", required=True, type=_json_file, help="JSON file of tables to load, merge and exclude"
     )
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.LOAD)
     load.add_argument("--masters", help="folder with the master tables, for a target that has none yet")

@@ -1,7 +1,7 @@
 """Fitting rows to a table's declared columns, and guarding which columns leave a job."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -70,4 +70,5 @@ def require_only(rows: DataFrame, allowed: Collection[str]) -> DataFrame:
 
 
 def _default(spec: TableSpec, column: StructField) -> Column:
-    return F.lit(spec.defaults.get(column.name)).cast(column.dataType)
+    default = spec.defaults.get(column.name)
+    return (F.expr(default["sql"]) if isinstance(default, Mapping) else F.lit(default)).cast(column.dataType)

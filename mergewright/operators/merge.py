@@ -5,36 +5,23 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.functions.json import same_json
-from mergewright.operators.ordering import best_per_key
-from mergewright.operators.stacking import union_all
+from mergewright.functions.json import same_json, surely_same_json
+from mergewright.workspace import materialize
 
 _SOURCE = "_source"
 
 
-def first_by_priority(sources: Sequence[DataFrame], key: str) -> DataFrame:
-    """Each key's whole row from the first of `sources` that has it, with that source's ``priority`` from 1.
-
-    A column that the winning source lacks is null, even if a later source has a value for it.
-    """
-    stacked = union_all(rows.withColumn("priority", F.lit(place)) for place, rows in enumerate(sources, 1))
-    return best_per_key(stacked, [key], [-F.col("priority")])
-
-
-def update_from(
-    master: DataFrame, source: DataFrame, key: str, columns: Sequence[str], *, flag: str | None = None
-) -> DataFrame:
+def update_from(master: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Overwrite `columns` in the master rows that have a source row, with nulls too.
 
     `source` has at most one row per key. Other master rows and columns stay as they are, and source rows
-    without a master row are dropped. `flag` names a column in which to record whether a row matched.
+    without a master row are dropped.
     """
     matched = F.col(_SOURCE).isNotNull()
     updates = {name: F.when(matched, F.col(_SOURCE)[name]).otherwise(F.col(name)) for name in columns}
-    if flag:
-        updates[flag] = matched
-    updated = master.join(_packed(source, key, columns), key, "left").withColumns(updates)
-    return updated.select(*dict.fromkeys([*master.columns, *updates]))
+    return master.join(
+        _packed(source, key, columns), key, "left"
+    ).withColumns(updates).select(*master.columns)
 
 
 def compare_to_source(
@@ -49,14 +36,25 @@ def compare_to_source(
 
     Two nulls are equal. `json_columns` compare as JSON values instead of as text.
     """
-
-    def name_if_different(name: str) -> Column:
-        stored, wanted = F.col(name), F.col(_SOURCE)[name]
-        same = same_json(stored, wanted) if name in json_columns else stored.eqNullSafe(wanted)
-        return F.when(~same, name)
-
-    differing = F.array_compact(F.array(*map(name_if_different, columns)))
-    return master.join(_packed(source, key, columns), key).select(key, differing.alias("differing"))
+    paired = master.join(_packed(source, key, columns), key)
+
+    def same(name: str) -> Column:
+        compare = surely_same_json if name in json_columns else lambda one, other: one.eqNullSafe(other)
+        return compare(F.col(name), F.col(_SOURCE)[name]).alias(name)
+
+    texts = F.array(*(F.array(name, F.col(_SOURCE)[name]) for name in json_columns))
+    compared = paired.select(key, *map(same, columns), texts.alias("_texts"))
+    if json_columns:
+        # Only the rows that Spark could not settle keep their texts and go on to Python.
+        is_open = F.exists(F.array(*json_columns), F.isnull)
+        compared = materialize(compared.withColumn("_texts", F.when(is_open, F.col("_texts"))))
+        pairs = {name: F.col("_texts")[place] for place, name in enumerate(json_columns)}
+        settled = {name: same_json(pair[0], pair[1]) for name, pair in pairs.items()}
+        compared = compared.where("_texts IS NULL").union(
+            compared.where("_texts IS NOT NULL").withColumns(settled)
+        )
+    differing = F.array_compact(F.array(*(F.when(~F.col(name), name) for name in columns)))
+    return compared.select(key, differing.alias("differing"))
 
 
 def count_changes(master: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -1,13 +1,25 @@
 """Finding the rows on which two copies of a table disagree."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructField
 
 from mergewright.operators.merge import compare_to_source
 from mergewright.workspace import materialize
 
 
+def row_fingerprint(columns: Sequence[StructField]) -> Column:
+    """A 64-bit hash of a row's values and of where its nulls are, which hashing alone would skip."""
+    values = [F.col(f"`{column.name}`") for column in columns]
+    flat = (
+        v if isinstance(c.dataType, AtomicType) else F.to_json(v)
+        for c, v in zip(columns, values, strict=True)
+    )
+    return F.xxhash64(*flat, *map(F.isnull, values))
+
+
 def differing_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Each value of the unique `key` whose row differs in the columns that both sides have.
 
@@ -18,12 +30,7 @@ def differing_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     source = source.select(*(F.col(column.name).cast(column.dataType) for column in shared))
     columns = [name for name in source.columns if name != key]
 
-    # Hashing skips nulls, so which values are null is hashed too, and lists and structs are hashed as JSON.
-    values = [
-        F.col(column.name) if isinstance(column.dataType, AtomicType) else F.to_json(column.name)
-        for column in shared
-    ]
-    fingerprint = F.xxhash64(*values, *map(F.isnull, columns))
+    fingerprint = row_fingerprint(shared)
     problem = (
         F.when(F.isnull("arrived"), "missing")
         .when(F.isnull("sent"), "extra")

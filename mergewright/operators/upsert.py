@@ -63,7 +63,8 @@ def supersede(history: DataFrame, changes: DataFrame, key: str, now: datetime) -
     """Retire the active rows of the changed keys and append each change as its key's only active version.
 
     `history` has ``id``, ``version``, ``is_active`` and ``updated_at``; `changes` has one row per key. The
-    result is the whole history, with an ``action`` of kept, retired or added in every row.
+    result is the whole history, with an ``action`` of kept, retired or added in every row. Columns that
+    `changes` lacks are carried over from the key's current version, or else from its last.
     """
     retire = F.col("is_active") & F.col("_changed")
     changed_keys = changes.select(key, F.lit(True).alias("_changed"))
@@ -74,7 +75,10 @@ def supersede(history: DataFrame, changes: DataFrame, key: str, now: datetime) -
             "updated_at": F.when(retire, wall_clock(now)).otherwise(F.col("updated_at")),
         }
     )
-    latest = history.groupBy(key).agg(F.max("version").alias("version"))
+    carried = [name for name in history.columns if name not in (*changes.columns, "id", "version")]
+    current_first = [F.col("is_active").eqNullSafe(True), "version", "id"]
+    latest = best_per_key(history, [key], current_first, F.max("version").alias("_highest"))
+    latest = latest.select(key, F.col("_highest").alias("version"), *carried)
     keyed = assign_keys(changes, "id", next_key(history, "id"), [key])
     added = keyed.join(latest, key, "left").withColumns(
         {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mergewright.plans.access import entitlements
 from mergewright.plans.access.entitlements import AccessCheck, Derivation
 from mergewright.plans.access.publishing import publish_allowed
+from mergewright.plans.results import fails_on
 from mergewright.sources.tables import read_table, read_tables
 from mergewright.sources.target import Target
 from mergewright.workspace import materialize_measured
@@ -63,6 +64,7 @@ def derive_entitlements(spark: SparkSession, data_dir: str, *, target_dir: str |
     return derived
 
 
+@fails_on("status = 'FAIL'")
 def audit_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test what the agent roles can really do against what they must and must not be able to."""
     results = entitlements.audit(read_table(spark, data_dir, "db_catalog"), AGENTS, AGENT_CHECKS)

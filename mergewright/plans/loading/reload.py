@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from mergewright.operators.conform import conform
+from mergewright.operators.reconcile import row_fingerprint
 from mergewright.plans.results import TableOutcome
 from mergewright.sizing import estimated_bytes
 from mergewright.sources.schemas import TableSpec
@@ -25,9 +26,9 @@ def reload_table(
     wanted = conform(source_rows, spec, allow_drift=allow_drift)
     sent = Observation()
     draft.declare(spec)
-    written = draft.write(spec.name, _hashed(wanted).observe(sent, F.expr(_CHECKSUM)).drop("_hash"))
-    arrived = record_statistics(draft, spec.name, F.expr(_CHECKSUM))
-    source_count = source_rows.count()
+    measured = _hashed(wanted).observe(sent, F.expr(_CHECKSUM), F.count("*").alias("rows"))
+    written = draft.write(spec.name, measured.drop("_hash"))
+    arrived, source_count = record_statistics(draft, spec.name, F.expr(_CHECKSUM)), sent.get["rows"]
     divergent = 0 if arrived.checksum == sent.get["checksum"] else written.exceptAll(wanted).count()
     outcome = TableOutcome(spec.name, source_count, source_count, source_count, arrived.rows, divergent)
     log.info("reloaded %s", outcome)
@@ -58,4 +59,4 @@ def record_statistics(draft: Draft, name: str, *aggregates: Column) -> Row:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_hash", F.expr("xxhash64(*)"))
+    return rows.withColumn("_hash", row_fingerprint(rows.schema.fields))

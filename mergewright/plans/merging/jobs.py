@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Iterator
-from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,11 @@ from mergewright.operators.stacking import union_all
 from mergewright.operators.upsert import current_versions, supersede
 from mergewright.plans.merging import diagnostics, lead_tables
 from mergewright.plans.merging.masters import DEAL_MERGE, MERGES, PROFILE_MERGE, MasterMerge
+from mergewright.plans.results import fails_on
 from mergewright.plans.settings import HISTORY_END
 from mergewright.sources.tables import read_table, read_tables
 from mergewright.sources.target import Draft, Target
+from mergewright.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +39,9 @@ def merge_deals(spark: SparkSession, data_dir: str, *, target_dir: str | None =
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, without writing, the values that both merges would fill, replace or blank in each column."""
     tables = read_tables(
-        spark, data_dir, *(name for merge in MERGES for name in (merge.master, merge.source))
+        spark, data_dir, *(name for merge in MERGES for name in (merge.master, *merge.sources))
     )
-    return union_all(merge.preview(tables[merge.master], tables[merge.source]) for merge in MERGES)
+    return union_all(merge.preview(tables[merge.master], merge.source_rows(tables)) for merge in MERGES)
 
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,7 @@ def merge_discards(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.merge_discards(**read_tables(spark, data_dir, "profile_sources", "executives"))
 
 
+@fails_on("status != 'OK'")
 def fidelity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the master profiles that have drifted from their source since the last merge."""
     return diagnostics.fidelity(**read_tables(spark, data_dir, "executives", "profile_sources"))
@@ -97,8 +99,12 @@ def supersede_deal_versions(
         F.col("crm_id").alias("deal_id"), "person_role", wall_clock(now).alias("created_at")
     )
     draft = Target(spark, target_dir).draft()
-    history = draft.write("deal_versions", supersede(versions, changes, "deal_id", now))
-    draft.properties["retired_rows"] = history.where("action = 'retired'").count()
+    retired = F.count_if(F.col("action") == "retired")
+    history, counted = materialize_measured(
+        supersede(versions, changes, "deal_id", now), retired_rows=retired
+    )
+    draft.write("deal_versions", history.drop("action"))
+    draft.properties.update(counted)
     draft.publish()
     log.info("retired %d deal versions", draft.properties["retired_rows"])
     return history.select("id", "deal_id", "version", "is_active", "person_role", "updated_at", "action")
@@ -112,13 +118,14 @@ def current_deal_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_merge(merge: MasterMerge, data_dir: str, target: Target) -> DataFrame:
-    master_rows, source_rows = read_tables(target.spark, data_dir, merge.master, merge.source).values()
-    draft = target.draft()
-    outcome = merge.write(draft, master_rows, source_rows, flag="matched")
+    """Publish the merged master, and return it with whether each row ``matched``, which is not stored."""
+    tables = read_tables(target.spark, data_dir, merge.master, *merge.sources)
+    draft, staged = target.draft(), merge.stage(merge.source_rows(tables))
+    outcome = merge.write(draft, tables[merge.master], staged)
     if outcome.status != "OK":
         raise VerificationFailed(str(outcome))
-    draft.tables[merge.master].properties["merge"] = asdict(outcome)
-    return draft.publish().read(merge.master)
+    matches = staged.winners.select(merge.key, F.lit(True).alias("matched"))
+    return draft.publish().read(merge.master).join(matches, merge.key, "left").fillna(False, ["matched"])
 
 
 def _history_then_rest(

@@ -1,79 +1,140 @@
 """The two master tables that both services write to, and which columns the merge owns in each."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergewright.functions.keys import numeric_key
 from mergewright.operators.conform import add_missing_columns
-from mergewright.operators.merge import compare_to_source, count_changes, update_from
+from mergewright.operators.merge import count_changes, update_from
 from mergewright.operators.ordering import best_per_key
 from mergewright.operators.stacking import union_all
 from mergewright.plans.results import TableOutcome
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.target import Draft
+from mergewright.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class StagedMerge:
+    """The `winners` of a merge, one per key with its number of ``_spellings``, out of so many source keys."""
+
+    master: str
+    key: str
+    owned: Sequence[str]
+    winners: DataFrame
+    source_rows: int
+
+    def verify(self, written: DataFrame, expected_rows: int | None = None) -> TableOutcome:
+        """Count, in one join, the written master's rows, its matches, and those unlike their winner."""
+        wanted = self.winners.select(self.key, "_spellings", F.struct(*self.owned).alias("_wanted"))
+        differs = F.isnotnull("_spellings") & ~F.struct(*self.owned).eqNullSafe(F.col("_wanted"))
+        counts = written.join(wanted, self.key, "left").agg(
+            F.count("*"), F.sum("_spellings"), F.count_if(differs)
+        )
+        rows, matched, divergent = counts.first()
+        expected_rows = rows if expected_rows is None else expected_rows
+        return TableOutcome(self.master, self.source_rows, matched or 0, expected_rows, rows, divergent)
+
+
 @dataclass(frozen=True)
 class MasterMerge:
-    """An update-only merge of one source table into one master table.
+    """An update-only merge of the tables `sources`, the most trusted first, into one master table.
 
     `owned` names the master table and declares the columns that the merge may write. `candidates` turns
     source rows into rows with those columns, the master's `key`, the ``source_key`` as the source spells
     it, and a ``rank``: among the candidates for a key, the highest rank wins as a whole row.
     """
 
-    source: str
+    sources: Sequence[str]
     owned: TableSpec
     key: str
     candidates: Callable[[DataFrame], DataFrame]
 
+    @classmethod
+    def declared(
+        cls,
+        target: str,
+        key: str,
+        sources: Sequence[str],
+        owned: str,
+        source_key: str | None = None,
+        numeric: bool = True,
+        defaults: Mapping[str, object] | None = None,
+    ) -> "MasterMerge":
+        """The merge that a manifest describes. `owned` is a DDL string; a source that lacks one gives nulls.
+
+        The first source that has a key wins. A `numeric` key may be spelled as digits, the shortest winning.
+        """
+        spec = TableSpec(target, owned, defaults=defaults or {})
+
+        def candidates(rows: DataFrame) -> DataFrame:
+            spelled = F.col(source_key or key)
+            values = [
+                (
+                    F.col(column.name) if column.name in rows.columns else F.lit(None)
+                ).cast(column.dataType).alias(column.name)
+                for column in spec.schema
+            ]
+            from_digits = numeric and dict(rows.dtypes)[source_key or key] == "string"
+            rank = F.struct(-F.col("_priority"), -F.length(spelled.cast("string")), F.struct(*values))
+            matched_on = (numeric_key(spelled) if from_digits else spelled).alias(key)
+            return rows.select(matched_on, spelled.alias("source_key"), rank.alias("rank"), *values)
+
+        return cls(tuple(sources), spec, key, candidates)
+
     @property
     def master(self) -> str:
         return self.owned.name
 
+    def source_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The rows of all sources, each with its table's ``_priority`` from 0."""
+        return union_all(
+            tables[name].withColumn("_priority", F.lit(n)) for n, name in enumerate(self.sources)
+        )
+
     def winners(self, source_rows: DataFrame, *columns: str) -> DataFrame:
         """The key and the given columns of the winning candidate for each key."""
         keyed = self.candidates(source_rows).where(F.col(self.key).isNotNull())
         return best_per_key(keyed.select(self.key, "rank", *columns), [self.key], ["rank"])
 
-    def apply(self, master_rows: DataFrame, source_rows: DataFrame, *, flag: str | None = None) -> DataFrame:
-        """The master table after the merge. Owned columns that it lacks first get their defaults."""
+    def stage(self, source_rows: DataFrame) -> StagedMerge:
+        """Rank the source once, and store the winners for both the write and its verification."""
         columns = self.owned.schema.names
-        complete = add_missing_columns(master_rows, self.owned)
-        return update_from(complete, self.winners(source_rows, *columns), self.key, columns, flag=flag)
+        # Keys that name nothing are grouped by their spelling, so that they too are counted once each.
+        unusable = F.when(F.isnull(self.key), F.col("source_key")).alias("_unusable")
+        candidates = self.candidates(source_rows).select(self.key, unusable, "source_key", "rank", *columns)
+        spellings = F.greatest(F.size(F.collect_set("source_key")), F.lit(1)).alias("_spellings")
+        best = best_per_key(candidates, [self.key, "_unusable"], ["rank"], spellings)
+        stored, counted = materialize_measured(
+            best.select(self.key, *columns, "_spellings"), keys=F.sum("_spellings")
+        )
+        return StagedMerge(
+            self.master, self.key, columns, stored.where(F.isnotnull(self.key)), counted["keys"] or 0
+        )
 
     def preview(self, master_rows: DataFrame, source_rows: DataFrame) -> DataFrame:
-        """Per owned column, how many values `apply` would fill, replace and blank."""
+        """Per owned column, how many values the merge would fill, replace and blank."""
         columns = self.owned.schema.names
         complete = add_missing_columns(master_rows, self.owned)
         effects = count_changes(complete, self.winners(source_rows, *columns), self.key, columns)
         return effects.select(F.lit(self.master).alias("table_name"), "*")
 
-    def write(
-        self, draft: Draft, master_rows: DataFrame, source_rows: DataFrame, *, flag: str | None = None
-    ) -> TableOutcome:
-        """Write the merged master table into `draft`, and check the written files against the source."""
-        written = draft.write(self.master, self.apply(master_rows, source_rows, flag=flag))
-        columns = self.owned.schema.names
-        source_keys = self.candidates(source_rows).select("source_key", self.key).distinct()
-        compared = compare_to_source(written, self.winners(source_rows, *columns), self.key, columns)
-        counted = {
-            "source_rows": source_keys,
-            "matched_rows": source_keys.join(written, self.key, "left_semi"),
-            "expected_rows": master_rows,
-            "target_rows": written,
-            "divergent_rows": compared.where(F.size("differing") > 0),
+    def write(self, draft: Draft, master_rows: DataFrame, staged: StagedMerge) -> TableOutcome:
+        """Write the merged master into `draft` and verify it. Missing owned columns get their defaults."""
+        complete = add_missing_columns(master_rows, self.owned)
+        written = draft.write(self.master, update_from(complete, staged.winners, self.key, staged.owned))
+        outcome = staged.verify(written, master_rows.count())
+        draft.tables[self.master].properties["merge"] = {
+            "key": self.key,
+            "owned": staged.owned,
+            **asdict(outcome),
         }
-        counts = union_all(
-            rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in counted.items()
-        )
-        outcome = TableOutcome(self.master, **dict(counts.collect()))
         log.info("merged %s", outcome)
         return outcome
 
@@ -104,7 +165,7 @@ def _deal_candidates(deal_versions: DataFrame) -> DataFrame:
 
 
 PROFILE_MERGE = MasterMerge(
-    source="profile_sources",
+    sources=("profile_sources",),
     owned=TableSpec(
         "executives",
         """enrichment_status string, is_deleted boolean, quality_score decimal(5,2),
@@ -117,7 +178,7 @@ PROFILE_MERGE = MasterMerge(
 )
 
 DEAL_MERGE = MasterMerge(
-    source="deal_versions",
+    sources=("deal_versions",),
     owned=TableSpec(
         "deals",
         "notes string, files string, origin string, utm_source string",

@@ -10,6 +10,7 @@ from mergewright.operators.constraints import duplicate_keys, rule_violations
 from mergewright.operators.statistics import estimated_statistics, exact_statistics, tables_without_statistics
 from mergewright.plans.quality import integrity
 from mergewright.plans.quality.rules import FOREIGN_KEYS, ROW_RULES, UNIQUE_KEYS
+from mergewright.plans.results import fails_on
 from mergewright.sources.tables import read_tables
 from mergewright.sources.target import Target
 
@@ -27,25 +28,26 @@ JOIN_COLUMNS = {
 _STATISTICS = "column_statistics"
 
 
+@fails_on("true")
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that occur twice under a primary, composite or partial unique key."""
     return duplicate_keys(read_tables(spark, data_dir, *{key.table for key in UNIQUE_KEYS}), UNIQUE_KEYS)
 
 
+@fails_on("violations > 0")
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break each not-null, value, range, length and cross-column rule."""
     return rule_violations(read_tables(spark, data_dir, *{rule.table for rule in ROW_RULES}), ROW_RULES)
 
 
+@fails_on("true")
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows that break a declared foreign key, and log an error if there are any."""
+    """List the rows that break a declared foreign key; any such row fails the check."""
     names = {name for key in FOREIGN_KEYS for name in (key.table, key.parent)}
-    broken, passed = integrity.check_foreign_keys(read_tables(spark, data_dir, *names))
-    if not passed:
-        log.error("foreign key check failed: these tables should not be loaded as they are")
-    return broken
+    return integrity.check_foreign_keys(read_tables(spark, data_dir, *names)).rows
 
 
+@fails_on("NOT passed")
 def integrity_audit(spark: SparkSession, data_dir: str, *, exclude: Sequence[str] = ()) -> DataFrame:
     """Audit a loaded target: lagging key counters fail it, missing keys warn, orphans are only counted."""
     tables = read_tables(spark, data_dir, "db_catalog", *AUDITED_TABLES)

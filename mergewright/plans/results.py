@@ -1,9 +1,15 @@
 """What checks, loads and merges hand back."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mergewright.workspace import materialize_measured
+
+Job = Callable[..., DataFrame]
 
 
 class CheckResult(NamedTuple):
@@ -13,6 +19,25 @@ class CheckResult(NamedTuple):
     passed: bool
 
 
+def fails_on(failure: str) -> Callable[[Job], Job]:
+    """Mark a job as a check, which fails if any row of its result meets the SQL condition `failure`."""
+
+    def mark(job: Job) -> Job:
+        job.failure = failure
+        return job
+
+    return mark
+
+
+def run_with_verdict(job: Job, *arguments, **options) -> CheckResult:
+    """Run a job once and say whether it passed; one that is no check always does."""
+    rows = job(*arguments, **options)
+    if not hasattr(job, "failure"):
+        return CheckResult(rows, passed=True)
+    rows, counted = materialize_measured(rows, failures=F.count_if(F.expr(job.failure)))
+    return CheckResult(rows, passed=not counted["failures"])
+
+
 @dataclass(frozen=True)
 class TableOutcome:
     """What a reload or merge did to one table. Discarded rows have no master row and are no failure."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
-from mergewright.errors import VerificationFailed
+from mergewright.errors import LoadRefused, VerificationFailed
 from mergewright.sources.schemas import TableSpec
 
 _LOAD_ATTEMPTS = 3
@@ -23,6 +23,25 @@ _LOAD_ATTEMPTS = 3
 _DROPPED = "08006"
 
 
+@dataclass(frozen=True)
+class Replacement:
+    """New `rows` for a whole table, which has foreign keys to `parents` and a key counter for `serial`."""
+
+    table: str
+    rows: DataFrame
+    parents: Sequence[str] = ()
+    serial: str | None = None
+
+
+@dataclass(frozen=True)
+class Update:
+    """New values for some columns of a table's rows, one row per `key`. Unknown keys are passed over."""
+
+    table: str
+    rows: DataFrame
+    key: str
+
+
 @dataclass(frozen=True)
 class Database:
     """How to reach a database. `options` are Spark's JDBC options, such as ``user`` and ``password``."""
@@ -60,15 +79,29 @@ class Database:
 
         `parents` names the tables that each has foreign keys to; they are emptied after it and filled before.
         """
-        dependencies = {name: set((parents or {}).get(name, ())) & tables.keys() - {name} for name in tables}
-        parents_first = list(TopologicalSorter(dependencies).static_order())
-        statements = [f"DELETE FROM {self._quote(name)}" for name in reversed(parents_first)]
+        self.write([Replacement(name, rows, (parents or {}).get(name, ())) for name, rows in tables.items()])
+
+    def write(self, replacements: Sequence[Replacement] = (), updates: Sequence[Update] = ()) -> None:
+        """Load all rows into side tables in parallel, and then apply them in one transaction."""
+        replaced = {change.table: change for change in replacements}
+        dependencies = {name: set(own.parents) & replaced.keys() - {name} for name, own in replaced.items()}
+        parents_first = [replaced[name] for name in TopologicalSorter(dependencies).static_order()]
+        statements = [f"DELETE FROM {self._quote(change.table)}" for change in reversed(parents_first)]
         with ExitStack() as side_tables:
-            for name in parents_first:
-                table, columns = self._quote(name), ", ".join(map(self._quote, tables[name].columns))
-                side = side_tables.enter_context(self._side_table(table, columns, tables[name]))
-                statements.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side}")
-            self.execute(*statements)
+            for change in (*parents_first, *updates):
+                table, columns = self._quote(change.table), ", ".join(map(self._quote, change.rows.columns))
+                side = side_tables.enter_context(self._side_table(table, columns, change.rows))
+                if isinstance(change, Update):
+                    statements += self._updating(table, side, change)
+                else:
+                    statements.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side}")
+            # Some counters do not roll back, so they move only once everything else has succeeded.
+            self.execute(
+                *statements, *(step for change in parents_first for step in self._restarting(change))
+            )
+
+    def count(self, table: str) -> int:
+        return self._first_row(f"SELECT COUNT(*) AS counted FROM {self._quote(table)}")[0]
 
     def table_names(self) -> list[str]:
         """The tables of the connection's default schema."""
@@ -101,6 +134,32 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _updating(self, table: str, side: str, update: Update) -> list[str]:
+        key = self._quote(update.key)
+        columns = [self._quote(name) for name in update.rows.columns if name != update.key]
+        assignments = ", ".join(f"{column} = {side}.{column}" for column in columns)
+        return [
+            f"CREATE UNIQUE INDEX {self._quote(f'key_{uuid.uuid4().hex}')} ON {side} ({key})",
+            f"MERGE INTO {table} USING {side} ON {table}.{key} = {side}.{key} "
+            f"WHEN MATCHED THEN UPDATE SET {assignments}",
+        ]
+
+    def _restarting(self, change: Replacement) -> list[str]:
+        """The statement that moves a table's own key counter past its new keys, if it has a counter."""
+        if not change.serial:
+            return []
+        table, column = self._quote(change.table), self._quote(change.serial)
+        with self.transaction() as connection, closing(connection.createStatement()) as runner:
+            if not runner.executeQuery(
+                f"SELECT {column} FROM {table} WHERE 0 = 1"
+            ).getMetaData().isAutoIncrement(1):
+                return []
+        next_key = (change.rows.agg(F.max(change.serial)).first()[0] or 0) + 1
+        if self.url.startswith("jdbc:postgresql:"):
+            names = ", ".join("'{}'".format(name.replace("'", "''")) for name in (table, change.serial))
+            return [f"SELECT setval(pg_get_serial_sequence({names}), {next_key}, false)"]
+        return [f"ALTER TABLE {table} ALTER COLUMN {column} RESTART WITH {next_key}"]
+
     @contextmanager
     def _side_table(self, table: str, columns: str, rows: DataFrame) -> Iterator[str]:
         """A temporary table like `table` that holds exactly `rows`.
@@ -131,6 +190,8 @@ class Database:
         nested = [column.name for column in rows.schema if not isinstance(column.dataType, AtomicType)]
         with_json(nested).limit(0).write.jdbc(self.url, table, "ignore", self._settings())
         in_database = self._select(table).schema
+        if lacking := sorted(set(rows.columns) - set(in_database.names)):
+            raise LoadRefused(f"{table} lacks the columns {lacking}")
         return with_json([column.name for column in rows.schema if _held_as_json(column, in_database)])
 
     def _even_ranges(self, table: str, key: str) -> list[str] | None:

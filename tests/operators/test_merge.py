@@ -1,6 +1,7 @@
 import pytest
 
-from mergewright.operators.merge import compare_to_source, count_changes, first_by_priority, update_from
+from mergewright.operators.merge import compare_to_source, count_changes, update_from
+from mergewright.plans.merging.masters import MasterMerge
 from mergewright.sources.literals import small_table
 from tests.support import assert_rows
 
@@ -19,7 +20,8 @@ def winners(spark):
         spark, [(1, "done", 7), (2, None, 0), (9, "done", 1)], "id int, state string, score int"
     )
     fallback = small_table(spark, [(2, "stale", "x"), (3, "stale", "x")], "id int, state string, name string")
-    return first_by_priority([trusted, fallback], "id")
+    merge = MasterMerge.declared("master", "id", ["trusted", "fallback"], "state string, score int")
+    return merge.winners(merge.source_rows({"trusted": trusted, "fallback": fallback}), *OWNED)
 
 
 def test_winners_overwrite_only_owned_columns_and_are_never_inserted(master, winners):

@@ -5,15 +5,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from mergewright.errors import LoadRefused, MergewrightError, VerificationFailed
+from mergewright.errors import LoadRefused, VerificationFailed
+from mergewright.operators.stacking import union_all
 from mergewright.plans.loading import freshness, jobs
 from mergewright.plans.loading.consolidation import Mode, consolidate
 from mergewright.plans.loading.incremental import IncrementalLoad
 from mergewright.plans.loading.manifest import Manifest
+from mergewright.sizing import estimated_bytes
+from mergewright.sources.literals import small_table
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.snapshot import Snapshot, snapshot_folder
 from mergewright.sources.tables import read_table
 from mergewright.sources.target import Draft
+from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, rows_of, table, write_tables
 
 OWNERS = TableSpec("owners", "id bigint", serial="id")
@@ -228,19 +232,43 @@ def test_an_incremental_run_can_be_stopped_and_repeated(spark, target, monkeypat
     assert_rows(load.read().select("id", "title", "loaded_by"), [(1, None, 1), (3, "new", 2)])
 
 
-@pytest.mark.usefixtures("at_scale")
-def test_other_jobs_never_read_half_applied_incremental_changes(spark, target, monkeypatch):
-    monkeypatch.setattr("mergewright.sources.keyed_table.REWRITE_SHARE", 100)
+def test_other_jobs_read_a_large_table_right_after_a_small_incremental_load(spark, target):
     load = IncrementalLoad(target, "deals")
-    load.start_from(table(spark, "deals", [{"id": 1}, {"id": 2}]), datetime(2025, 1, 1))
+    filler = spark.range(3, 400_000).selectExpr("id", "sha2(string(id), 256) AS raw_payload")
+    load.start_from(union_all([table(spark, "deals", [{"id": 1}, {"id": 2}]), filler]), datetime(2025, 1, 1))
     changed = {"title": "new", "updated_at": "2025-01-02 00:00:00"}
     changes = [{"id": 1, **changed}, {"id": 2, "deleted_at": "2025-01-02 00:00:00", **changed}]
     load.load_until(table(spark, "deals", changes), datetime(2025, 2, 1))
-    assert_rows(load.read().select("id", "title"), [(1, "new")])
-    with pytest.raises(MergewrightError, match="changes waiting"):
-        read_table(spark, target.root, "deals")
-    load.settle()
-    assert_rows(read_table(spark, target.root, "deals").select("id", "title"), [(1, "new")])
+    stored = read_table(spark, target.root, "deals")
+    assert estimated_bytes(stored) > 20 * 2**20
+    assert_rows(stored.where("id < 4").select("id", "title"), [(1, "new"), (3, None)])
+
+
+def test_the_main_jobs_follow_one_another_on_one_target(spark, tmp_path, target):
+    data_dir = write_tables(tmp_path / "data", **awkward_tables(seed=5))
+    jobs.full_reload(spark, data_dir, target_dir=target.root)
+    jobs.reload_and_merge(spark, data_dir, target_dir=target.root)
+    jobs.full_reload(spark, data_dir, tables=["audit_log"], target_dir=target.root)
+    assert target.current().tables.keys() == {*jobs.RELOADED_TABLES, "executives", "deals"}
+    target.replace("profile_sources", spark.range(1))
+    with pytest.raises(LoadRefused, match="reserved name: profile_sources"):
+        jobs.full_reload(spark, data_dir, target_dir=target.root)
+
+
+def test_a_value_that_moves_into_a_null_column_is_caught(spark, target, monkeypatch):
+    spec = TableSpec("pairs", "one string, other string")
+    damage_writes(monkeypatch, "pairs", lambda rows: rows.selectExpr("other AS one", "one AS other"))
+    result = consolidate(
+        Snapshot.of(pairs=small_table(spark, [("a", None)], spec.columns)), target, Manifest([spec])
+    )
+    assert not result.passed and result.rows.first().divergent_rows == 1
+
+
+def test_a_default_may_be_an_expression(spark, target):
+    spec = TableSpec("owners", "id bigint, loaded_at timestamp", defaults={"loaded_at": {"sql": "now()"}})
+    began = datetime.now()
+    assert consolidate(Snapshot.of(owners=spark.range(1)), target, Manifest([spec])).passed
+    assert began <= target.current().read("owners").first().loaded_at <= datetime.now()
 
 
 def test_the_census_notices_lost_rows_and_new_writes(spark, target):

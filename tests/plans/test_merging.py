@@ -47,11 +47,17 @@ def test_the_better_source_wins_as_a_whole_row_nulls_included(spark, tmp_path, t
 
 
 @pytest.mark.parametrize("merge", [PROFILE_MERGE, DEAL_MERGE], ids=lambda merge: merge.master)
-def test_merging_twice_equals_once_and_leaves_other_columns_alone(spark, merge):
+def test_merging_twice_equals_once_and_leaves_other_columns_alone(spark, target, merge):
     tables = awkward_tables(seed=2)
-    master, source = (table(spark, name, tables[name]) for name in (merge.master, merge.source))
-    once = merge.apply(master, source)
-    assert rows_of(merge.apply(once, source)) == rows_of(once)
+    master, source = (table(spark, name, tables[name]) for name in (merge.master, *merge.sources))
+
+    def merged(rows):
+        draft = target.draft()
+        merge.write(draft, rows, merge.stage(source))
+        return draft.read(merge.master)
+
+    once = merged(master)
+    assert rows_of(merged(once)) == rows_of(once)
     owned = merge.owned.schema.names
     assert rows_of(once.drop(*owned)) == rows_of(master.drop(*owned))
 
@@ -81,3 +87,20 @@ def test_rejected_retired_and_assigned_counts_are_stored(spark, tmp_path, target
     release = target.current()
     assert (release.properties["rejected_rows"], release.properties["retired_rows"]) == (1, 2)
     assert release.tables["new_deal_versions"].properties["next_key"] == 42
+
+
+def test_run_flags_are_not_stored_and_a_new_version_keeps_what_the_deal_had(spark, tmp_path, target):
+    versions = [
+        {"id": 1, "deal_id": 9, "version": 1, "is_active": True, "utm_source": "ads"},
+        {"id": 2, "deal_id": 9, "version": 4, "is_active": False, "utm_source": "withdrawn"},
+    ]
+    deals = [{"id": 1, "crm_id": 9, "updated_at": "2025-06-02 00:00:00"}]
+    data_dir = write_tables(tmp_path / "data", deals=deals, deal_versions=versions)
+    jobs.merge_deals(spark, data_dir, target_dir=target.root)
+    jobs.supersede_deal_versions(spark, data_dir, target_dir=target.root)
+    release = target.current()
+    assert "matched" not in release.read("deals").columns and "action" not in release.read(
+        "deal_versions"
+    ).columns
+    assert_rows(release.read("deal_versions").where("is_active").select("id", "version"), [(3, 5)])
+    assert_rows(jobs.merge_deals(spark, target.root).select("matched", "utm_source"), [(True, "ads")])

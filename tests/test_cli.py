@@ -1,8 +1,12 @@
 import json
+from types import SimpleNamespace
+
+import pytest
 
 from mergewright.cli import main
 from mergewright.sources.jdbc import embedded_database
-from mergewright.sources.schemas import TABLES
+from mergewright.sources.literals import small_table
+from mergewright.sources.schemas import TABLES, TableSpec
 from tests.support import assert_rows, table, write_tables
 
 
@@ -68,3 +72,51 @@ def test_check_fails_on_a_broken_foreign_key(spark, tmp_path, capsys):
     broken = write_tables(tmp_path / "broken", **empty | {"parties": [{"id": 1, "parent_id": 2}]})
     assert main(["check", "--data", broken]) == 1
     assert capsys.readouterr().out == "parties.parent_id: 1\n"
+
+
+def test_a_failed_check_writes_its_rows_and_exits_with_status_1(spark, tmp_path):
+    empty = dict.fromkeys(TABLES, ())
+    lagging = {"db_id": 1, "area": "target", "object_kind": "table", "counter_value": 1, "max_key": 2}
+    faults = {"parties": [{"id": 1, "parent_id": 2}], "db_catalog": [lagging]}
+    clean, broken = write_tables(tmp_path / "clean", **empty), write_tables(
+        tmp_path / "broken", **empty | faults
+    )
+    for job in ("check_foreign_keys", "integrity_audit"):
+        assert main(["run", job, "--data", clean]) == 0
+        assert main(["run", job, "--data", broken, "--output", str(tmp_path / job)]) == 1
+        assert not spark.read.parquet(str(tmp_path / job)).isEmpty()
+
+
+@pytest.mark.parametrize("through_target", [True, False], ids=["exported", "direct"])
+def test_a_declared_merge_reaches_a_database_that_its_application_keeps_using(
+    spark, tmp_path, target, through_target
+):
+    folders = {
+        "source/fresh": ([("01", 5), ("9", 1)], "id string, score int"),
+        "source/old": ([("1", 2, "no"), ("2", 3, "no")], "id string, score int, name string"),
+        "source/notes": ([(40,)], "id bigint"),
+        "masters/people": ([(1, "a", 0), (2, "b", 0)], "id bigint, name string, score int"),
+    }
+    for name, (rows, columns) in folders.items():
+        small_table(spark, rows, columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    manifest = {
+        "load": [{"name": "notes", "columns": "id bigint", "serial": "id"}],
+        "exclude": ["fresh", "old"],
+        "merges": [{"target": "people", "key": "id", "sources": ["fresh", "old"], "owned": "score int"}],
+    }
+    with embedded_database(spark) as database:
+        database.execute(
+            'CREATE TABLE "people" ("id" BIGINT PRIMARY KEY, "name" VARCHAR(9), "score" INT)',
+            """INSERT INTO "people" VALUES (1, 'renamed', 0), (2, 'b', 0), (3, 'new', 0)""",
+            'CREATE TABLE "notes" ("id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY)',
+        )
+        destination = target if through_target else SimpleNamespace(root=database.url)
+        options = ("--mode", "load-and-merge", "--masters", str(tmp_path / "masters"))
+        assert consolidate(tmp_path, str(tmp_path / "source"), destination, manifest, *options) == 0
+        assert not through_target or main(
+            ["export", "--target", target.root, "--database", database.url]
+        ) == 0
+        database.execute('INSERT INTO "notes" VALUES (DEFAULT)')
+        people = database.read(TableSpec("people", folders["masters/people"][1]))
+        assert_rows(people, [(1, "renamed", 5), (2, "b", 3), (3, "new", 0)])
+        assert_rows(database.read(TableSpec("notes", "id bigint")), [(40,), (41,)])
