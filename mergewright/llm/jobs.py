@@ -20,7 +20,7 @@ from mergewright.llm.suffix_dedup import remove_repeated_bytes
 from mergewright.llm.token_counts import count_tokens
 from mergewright.llm.top_k import VectorIndex, quantize
 from mergewright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from mergewright.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from mergewright.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, suspect_hosts
 from mergewright.sources.tables import table_path
 
 URL_RULES = (
@@ -29,6 +29,8 @@ URL_RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
+# Words in the names of gambling, adult, drug and advertising hosts.
+SUSPECT_WORDS = "casino poker bets betting adult porn xxx escort pills viagra ads adserver spam".split()
 TOXIC_SCORE = 0.7
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 TRAINING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
@@ -36,7 +38,8 @@ TRAINING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the rules or else by the reputation of its host."""
-    judged = filter_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
+    pages = read_corpus(spark, data_dir, "pages")
+    judged = filter_urls(pages, URL_RULES, suspect_hosts(pages, SUSPECT_WORDS))
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 

@@ -83,6 +83,12 @@ def filter_urls(
     )
 
 
+def suspect_hosts(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Blocked seeds for a crawl without a block list: the hosts that have one of `words` in their name."""
+    hosts = pages.select(_host("url").alias("host"), F.lit(BLOCK).alias("verdict"))
+    return hosts.where(F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))).distinct()
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """The distinct pairs of different hosts, ``source`` and ``target``, where a page endorses a link."""
     anchors = pages.select(

@@ -111,14 +111,17 @@ def test_each_page_gives_its_article(spark, data_dir):
     assert_rows(jobs.page_texts(spark, data_dir).select("page_id", "text"), expected)
 
 
-def test_without_links_a_page_follows_its_rule_or_most_of_its_host(spark, data_dir):
+def test_without_links_a_page_follows_its_rule_or_its_own_hosts_seed(spark, data_dir):
     urls = {page_id: urlsplit(url) for page_id, url in column(data_dir, "pages", "url").items()}
     rulings, balance = {}, Counter()
     for page_id, url in urls.items():
         fitting = (rule for rule in jobs.URL_RULES if f".{rule}" in f".{url.netloc}{url.path[:4]}")
         rule = rulings[page_id] = max(fitting, key=lambda rule: len(str(rule)), default=None)
         balance[url.netloc] += 1 if rule and rule.verdict == "block" else -1
-    by_host = {host: (None, "block" if excess > 0 else "allow") for host, excess in balance.items()}
+    blocked = {
+        host for host in balance if balance[host] > 0 or set(re.split("[.-]", host)) & set(jobs.SUSPECT_WORDS)
+    }
+    by_host = {host: (None, "block" if host in blocked else "allow") for host in balance}
     assert_rows(
         jobs.url_verdicts(spark, data_dir).select("page_id", "rule", "verdict"),
         [
