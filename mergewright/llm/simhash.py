@@ -48,9 +48,8 @@ def group_near_duplicates(
     like any other. Rows with a repeated or null id are grouped by their own texts; a group without any id
     has a null ``component_id``.
     """
-    return _grouped(docs, shingle_words, max_distance, block_size).select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    groups = _grouped(docs, shingle_words, max_distance, block_size)
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -93,7 +92,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
     sizes = keys.groupBy("key").count().where("count > 1")
     sizes = materialize(sizes.select("key", F.ceil(F.col("count") / block_size).alias("blocks")))
     blocks = (
-        keys.join(sizes, "key")
+        salted_join(keys, sizes, ["key"], spread_by=["fingerprint"])
         .groupBy("key", "blocks", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).alias("block"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
@@ -119,10 +118,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = link_fingerprints(distinct.select("fingerprint"), max_distance, block_size)
     roots = connected_components(links).toDF("fingerprint", "root")
-    members = distinct.join(roots, "fingerprint", "left").withColumn(
-        "group", F.coalesce("root", "fingerprint")
-    )
-    members = materialize(members)
+    members = distinct.join(roots, "fingerprint", "left")
+    members = materialize(members.withColumn("group", F.coalesce("root", "fingerprint")))
     names = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = salted_join(members, names, ["group"], spread_by=["fingerprint"])
     named = named.select("fingerprint", "group", "component_id")
