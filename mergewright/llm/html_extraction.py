@@ -6,10 +6,7 @@ that follow each other or lie close in the element tree are tied. The cut theref
 the middle of an article, and drops a sentence in the middle of a menu.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from enum import IntEnum
 from math import log1p
 from operator import mul
 
@@ -20,56 +17,36 @@ from pyspark.sql import functions as F
 
 from mergewright.llm.arrays import Columns, strings
 from mergewright.llm.frames import add_from_text, map_batches
-from mergewright.llm.html_blocks import HEADING_TAGS, Block, Document, Element
+from mergewright.llm.html_blocks import HEADING_TAGS
+from mergewright.llm.html_layout import Layout, Marking
 from mergewright.llm.logistic import fit_logistic
 from mergewright.llm.min_cut import source_side
 
 # The classifier's features, and its weights before it has seen any page.
 PRIOR_WEIGHTS = {
-    "constant": -3.0,
+    "constant": -3.4,
     "log_length": 0.7,
     "link_share": -5.0,
     "ends_sentence": 0.5,
     "is_paragraph": 0.7,
     "is_heading": 1.2,
-    "in_core": 3.0,
+    "in_core": 3.4,
 }
 
-BOILERPLATE_TAGS = frozenset("aside button dialog footer form label menu nav select svg template".split())
-# Words of a class, id or role that name boilerplate, a page's header, or the place of the main text.
-BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion disqus foot footer gdpr login menu menubar modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets""".split()
-)
-HEADER_WORDS = frozenset("header masthead".split())
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-
 _PARAGRAPH_TAGS = frozenset("blockquote p pre".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A class such as "has-sidebar" or "tag-social" describes an element, and does not say what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# What the markup adds to the log-odds of a block that is in boilerplate, or inside or outside the article.
-_MARKED_BOILERPLATE, _INSIDE, _OUTSIDE = -20.0, 4.0, -4.0
+# What the markup adds to a block's log-odds.
+_MARKING_ODDS = {
+    Marking.BOILERPLATE: -20.0,
+    Marking.OUTSIDE_ARTICLE: -4.0,
+    Marking.UNKNOWN: 0.0,
+    Marking.INSIDE_ARTICLE: 4.0,
+}
 # What it costs to separate blocks that follow each other, lie under one grandparent, or under one parent.
 _ADJACENT, _COUSINS, _SIBLINGS = 0.2, 0.6, 1.5
 _CAPACITY_STEPS = 100
 
 
-class Role(IntEnum):
-    """What an element says of the text in it. Of nested roles, the highest holds."""
-
-    NONE = 0
-    CONTENT = 1
-    ARTICLE = 2
-    HEADER = 3
-    BOILERPLATE = 4
-
-
 def extract_main_text(
     pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())
 ) -> DataFrame:
@@ -80,7 +57,7 @@ def extract_main_text(
     """
 
     def extract(htmls: pa.Array) -> Columns:
-        return {"text": [Layout(html).main_text(weights) for html in strings(htmls)]}
+        return {"text": [main_text(html, weights) for html in strings(htmls)]}
 
     return add_from_text(pages, "html", extract, "text string")
 
@@ -94,154 +71,63 @@ def fit_block_classifier(pages: DataFrame, *, sample_pages: int = 2000, caution:
 
     def examples(batch: pa.RecordBatch) -> Columns:
         layouts = map(Layout, strings(batch["text"]))
-        found = [example for layout in layouts for example in layout.examples()]
-        return {"features": [row for row, _ in found], "is_content": [label for _, label in found]}
+        marked = [layout for layout in layouts if Marking.INSIDE_ARTICLE in layout.markings]
+        blocks = [block for layout in marked for block in zip(_features(layout), layout.markings)]
+        known = [
+            (row, marking == Marking.INSIDE_ARTICLE) for row, marking in blocks if marking != Marking.UNKNOWN
+        ]
+        return {"features": [row for row, _ in known], "is_content": [label for _, label in known]}
 
     one_in = max(1, pages.count() // sample_pages)
-    sample = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(one_in)) == 0).select(
-        F.col("html").alias("text")
-    )
+    is_drawn = F.pmod(F.xxhash64("page_id", "url"), F.lit(one_in)) == 0
+    sample = pages.where(is_drawn).select(F.col("html").alias("text"))
     # Features are rounded, so there are only some thousands of different examples.
     labelled = map_batches(sample, examples, "features array<double>, is_content boolean")
-    rows, prior = sorted(
-        labelled.groupBy("features", "is_content").count().collect()
-    ), [*PRIOR_WEIGHTS.values()]
+    rows = sorted(labelled.groupBy("features", "is_content").count().collect())
+    prior = list(PRIOR_WEIGHTS.values())
     if not rows:
         return prior
     features, labels, counts = (np.array(column, float) for column in zip(*rows))
     return fit_logistic(features, labels, counts / counts.sum(), np.array(prior), caution).tolist()
 
 
-class Layout:
-    """The blocks of one page, with their features and what the markup says of each."""
-
-    def __init__(self, html: str):
-        document = Document(html, stands_apart=lambda element: _own_role(element) == Role.BOILERPLATE)
-        self._elements, self._blocks = document.elements, document.blocks
-        roles = self._roles()
-        prose = [_prose(block) if role <= Role.ARTICLE else 0 for block, role in zip(self._blocks, roles)]
-        self._markup = self._markup_odds(roles, prose)
-        core = self._core(prose)
-        self._features = [_features(block, block.element in core) for block in self._blocks]
-
-    def main_text(self, weights: Sequence[float]) -> str:
-        odds = (sum(map(mul, weights, row)) + markup for row, markup in zip(self._features, self._markup))
-        ties = ((a, b, round(strength * _CAPACITY_STEPS)) for a, b, strength in self._ties())
-        is_content = source_side([round(value * _CAPACITY_STEPS) for value in odds], ties)
-        return " ".join(block.text for block, kept in zip(self._blocks, is_content) if kept)
-
-    def examples(self) -> list[tuple[tuple[float, ...], bool]]:
-        """Every block's features and label, if the page marks its article."""
-        if _INSIDE not in self._markup:
-            return []
-        return [(row, markup > 0) for row, markup in zip(self._features, self._markup)]
-
-    def _totals(self, amounts: Sequence[float]) -> Counter[Element]:
-        """For each element, the sum of an amount per block over all the blocks inside it."""
-        totals = Counter()
-        for block, amount in zip(self._blocks, amounts):
-            if amount:
-                totals[block.element] += amount
-        for element in reversed(self._elements):
-            if element in totals:
-                totals[element.parent] += totals[element]
-        return totals
-
-    def _roles(self) -> list[Role]:
-        """Each block's role. An element that wraps the article is no boilerplate, whatever it is called."""
-        own = {element: _own_role(element) for element in self._elements}
-        prose = self._totals([_prose(block) for block in self._blocks])
-        landmarks = [e for e in self._elements if e.tag in ("h1", "main")]
-        wrappers = set()
-        for element in landmarks or [e for e in self._elements if e.tag == "article"][:1]:
-            while element and element not in wrappers:
-                wrappers.add(element)
-                if own[
-                    element
-                ] >= Role.HEADER and 2 * prose[element] > prose[None] and element.tag != "header":
-                    own[element] = Role.NONE
-                element = element.parent
-        roles = {None: Role.NONE}
-        for element in self._elements:
-            around = roles[element.parent]
-            # An article's own header holds its title.
-            roles[element] = around if own[element] == Role.HEADER and around else max(around, own[element])
-        return [roles[block.element] for block in self._blocks]
-
-    def _markup_odds(self, roles: Sequence[Role], prose: Sequence[float]) -> list[float]:
-        """The narrowest marking that holds the title or a fair share of the prose is believed."""
-        titles = [
-            block.element.tag == "h1" and role <= Role.ARTICLE for block, role in zip(self._blocks, roles)
-        ]
-        odds = [0.0] * len(roles)
-        for least in (Role.ARTICLE, Role.CONTENT):
-            inside = [least <= role <= Role.ARTICLE for role in roles]
-            has_title = any(map(mul, inside, titles))
-            if has_title or 3 * sum(map(mul, inside, prose)) > sum(prose):
-                odds = [
-                    _INSIDE if marked or (title and not has_title) else _OUTSIDE
-                    for marked, title in zip(inside, titles)
-                ]
-                break
-        return [_MARKED_BOILERPLATE if role >= Role.HEADER else value for role, value in zip(roles, odds)]
-
-    def _core(self, prose: Sequence[float]) -> set[Element]:
-        """The smallest element of several blocks with two thirds of the prose, and all elements inside it."""
-        amounts, blocks = self._totals(prose), self._totals([amount > 0 for amount in prose])
-        holders = [e for e in self._elements if 3 * amounts[e] >= 2 * amounts[None] and blocks[e] > 1]
-        core = {holders[-1] if holders else self._elements[0]}
-        for element in self._elements:
-            if element.parent in core:
-                core.add(element)
-        return core
-
-    def _ties(self) -> Iterator[tuple[int, int, float]]:
-        last_child, last_nearby = {}, {}
-        for number, block in enumerate(self._blocks):
-            # Marked boilerplate is dropped anyway, and says nothing of the text that it interrupts.
-            if self._markup[number] == _MARKED_BOILERPLATE:
-                continue
-            parent = block.element.parent
-            grandparent = parent and parent.parent
-            if number and self._markup[number - 1] != _MARKED_BOILERPLATE:
-                yield number - 1, number, _ADJACENT
-            if parent in last_child:
-                yield last_child[parent], number, _SIBLINGS
-            elif (relative := last_nearby.get(parent, last_nearby.get(grandparent))) is not None:
-                yield relative, number, _COUSINS
-            last_child[parent] = last_nearby[parent] = last_nearby[grandparent] = number
-
-
-def _own_role(element: Element) -> Role:
-    attributes, words = element.attributes, set()
-    if element.tag in ("html", "body"):
-        return Role.NONE
-    if attributes:
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
-        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-            return Role.BOILERPLATE
-    if element.tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
-        return Role.BOILERPLATE
-    if element.tag == "header" or words & HEADER_WORDS:
-        return Role.HEADER
-    if element.tag == "article":
-        return Role.ARTICLE
-    return Role.CONTENT if element.tag == "main" or words & CONTENT_WORDS else Role.NONE
-
-
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _features(block: Block, in_core: bool) -> tuple[float, ...]:
+def main_text(html: str, weights: Sequence[float]) -> str:
+    """The blocks of one page that the minimum cut leaves on the side of content."""
+    layout = Layout(html)
+    blocks = zip(_features(layout), layout.markings)
+    odds = (sum(map(mul, weights, row)) + _MARKING_ODDS[marking] for row, marking in blocks)
+    ties = ((a, b, round(strength * _CAPACITY_STEPS)) for a, b, strength in _ties(layout))
+    is_content = source_side([round(value * _CAPACITY_STEPS) for value in odds], ties)
+    return " ".join(block.text for block, kept in zip(layout.blocks, is_content) if kept)
+
+
+def _features(layout: Layout) -> Iterator[tuple[float, ...]]:
     """The values that `PRIOR_WEIGHTS` names. Length is in units of six characters, a word in most scripts."""
-    return (
-        1.0,
-        round(log1p(len(block.text) / 6), 1),
-        round(block.link_share, 1),
-        float(block.text[-1] in ".!?…。！？"),
-        float(block.element.tag in _PARAGRAPH_TAGS),
-        float(block.element.tag in HEADING_TAGS),
-        float(in_core),
-    )
+    for block, in_core in zip(layout.blocks, layout.in_core):
+        yield (
+            1.0,
+            round(log1p(len(block.text) / 6), 1),
+            round(block.link_share, 1),
+            float(block.text[-1] in ".!?…。！？"),
+            float(block.element.tag in _PARAGRAPH_TAGS),
+            float(block.element.tag in HEADING_TAGS),
+            float(in_core),
+        )
+
+
+def _ties(layout: Layout) -> Iterator[tuple[int, int, float]]:
+    """Each block's ties to the one before it, and to the last one near it in the element tree."""
+    last_child, last_nearby = {}, {}
+    for number, block in enumerate(layout.blocks):
+        # Marked boilerplate is dropped anyway, and says nothing of the text that it interrupts.
+        if layout.markings[number] == Marking.BOILERPLATE:
+            continue
+        parent = block.element.parent
+        grandparent = parent and parent.parent
+        if number and layout.markings[number - 1] != Marking.BOILERPLATE:
+            yield number - 1, number, _ADJACENT
+        if parent in last_child:
+            yield last_child[parent], number, _SIBLINGS
+        elif (relative := last_nearby.get(parent, last_nearby.get(grandparent))) is not None:
+            yield relative, number, _COUSINS
+        last_child[parent] = last_nearby[parent] = last_nearby[grandparent] = number

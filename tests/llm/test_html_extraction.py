@@ -5,7 +5,7 @@ from itertools import combinations, product
 
 import pytest
 
-from mergewright.llm.html_extraction import PRIOR_WEIGHTS, Layout, extract_main_text, fit_block_classifier
+from mergewright.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier, main_text
 from mergewright.llm.jobs import read_corpus
 from mergewright.llm.min_cut import source_side
 from mergewright.sources.literals import small_table
@@ -28,16 +28,21 @@ LAYOUTS = {
         <div class="footer">Contact us.</div>""",
     "unnamed divs": f"""<div>{LINKS}Welcome back{LINKS}</div>
         <div><div>{BODY}</div><div>{LINKS}</div></div><div>© Site</div>""",
+    "unnamed comments": f"""<div>{NOTICE}</div><div>{BODY}</div>
+        <div>{f'<div><a href="/u">someone</a> wrote<p>{CHATTER}</p></div>' * 30}</div>""",
+    "teasers": f"<article>{BODY}</article><div>{f'<article><p>{NOTICE}</p></article>' * 3}</div>",
+    "title apart": f"""<div><h1><a href=/>Site</a></h1></div>
+        <div><div>{BODY.replace("</h1>", "</h1></div><div>")}""",
+    "broad main": f"""<div id="main"><div class="header"><p>{NOTICE}</p></div><div>{BODY}</div>
+        <div>{LINKS}{NOTICE}</div></div>""",
+    "named title": f"<div>{LINKS}</div><div>{BODY.replace('<h1>', '<h1 class=post-title>')}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>© Site, all rights reserved</table>",
     "wrapped": f"""<body class="sidebar-left"><form><div class="content-sidebar-wrap">
         <article class="tag-social">{BODY}
         <form><label>Your name</label><textarea>Write here</textarea></form></article>
         <div class="sidebar">{NOTICE}</div></div></form>""",
-    "interrupted": "<article><header>"
-    + BODY.replace("</h1>", "</h1></header>").replace(
-        "<p>Yes.</p>", f'<div class="ad">{NOTICE}</div><p>Yes.</p>' 
-    )
-    + f'<p hidden>{NOTICE}</p><span class="sponsored">Buy</span><nav>{LINKS}</nav>',
+    "interrupted": f"""<article><header>{BODY.replace("</h1>", f"</h1></header><p class=ad>{NOTICE}</p>")}
+        <p hidden>{NOTICE}</p><span class="sponsored">Buy</span><nav>{LINKS}</nav>""",
 }
 
 
@@ -63,15 +68,13 @@ def test_the_cut_is_the_cheapest_of_all_labellings():
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout, weights):
-    assert Layout(LAYOUTS[layout]).main_text(weights) == TEXT
+    assert main_text(LAYOUTS[layout], weights) == TEXT
 
 
 def test_neighbours_decide_for_a_block_that_the_classifier_doubts(weights):
     doubtful = '<p><a href="/x">The whole report</a></p>'
-    assert "report" in Layout(f"<div><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></div>").main_text(weights)
-    assert "report" not in Layout(
-        f"<div><p>{FIRST}</p><p>{SECOND}</p></div><div>{doubtful}</div>"
-    ).main_text(weights)
+    assert "report" in main_text(f"<div><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></div>", weights)
+    assert "report" not in main_text(f"<div><p>{FIRST}<p>{SECOND}</div><div>{doubtful}</div>", weights)
 
 
 def test_markup_is_removed_and_references_are_decoded_once(weights):
@@ -79,7 +82,7 @@ def test_markup_is_removed_and_references_are_decoded_once(weights):
         <article><h1>A&nbsp;&amp;amp;</h1>
         <p title="a > b">un<b>bro<!-- <p>no -->ken<br>1 < 2 &lt;i&gt; &#233;&#x41; &bogus;
         <p>\t x\n\ny </article>"""
-    assert Layout(html).main_text(weights) == "A &amp; unbroken 1 < 2 <i> éA &bogus; x y"
+    assert main_text(html, weights) == "A &amp; unbroken 1 < 2 <i> éA &bogus; x y"
 
 
 @pytest.mark.parametrize(
@@ -88,7 +91,7 @@ def test_markup_is_removed_and_references_are_decoded_once(weights):
 def test_a_huge_or_broken_page_takes_linear_time(junk):
     html = "<article><h1>Title</h1>" + junk * (200_000 // len(junk)) + f"</article><article><p>{FIRST}"
     started = time.process_time()
-    assert Layout(html).main_text(list(PRIOR_WEIGHTS.values())).endswith(FIRST)
+    assert main_text(html, list(PRIOR_WEIGHTS.values())).endswith(FIRST)
     assert time.process_time() - started < 10
 
 
