@@ -46,9 +46,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
-    return cleaned.where(
-        ~changed | (F.col("text") != "")
-    ).select(document.alias("document")).select("document.*")
+    kept = cleaned.where(~changed | (F.col("text") != ""))
+    return kept.select(document.alias("document")).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

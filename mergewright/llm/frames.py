@@ -101,9 +101,8 @@ def map_batches(
 
 def text_key(id_column: str) -> Column:
     """A ``key`` that only rows with the same id and text share, and that joins even if they are null."""
-    return F.struct(
-        F.col(id_column).cast("long").alias("id"), F.xxhash64("text").alias("text_hash")
-    ).alias("key")
+    own_id = F.col(id_column).cast("long").alias("id")
+    return F.struct(own_id, F.xxhash64("text").alias("text_hash")).alias("key")
 
 
 def join_results(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:

@@ -16,9 +16,8 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         scores = features @ weights
-        return counts @ (
-            np.logaddexp(0, scores) - labels * scores
-        ) + ridge / 2 * np.sum((weights - prior) ** 2)
+        log_loss = counts @ (np.logaddexp(0, scores) - labels * scores)
+        return log_loss + ridge / 2 * np.sum((weights - prior) ** 2)
 
     weights = np.asarray(prior, float)
     for _ in range(_MAX_STEPS):

@@ -107,9 +107,8 @@ class Search:
         queries, entries = queries[possible.any(axis=1)], possible.any(axis=0)
         if not len(queries):
             return
-        scores = (
-            self._queries[queries] @ page.vectors[entries].T.astype(self._queries.dtype)
-        ).astype(np.int64)
+        vectors = page.vectors[entries].astype(self._queries.dtype)
+        scores = (self._queries[queries] @ vectors.T).astype(np.int64)
         self.computed += scores.size
         if page.is_leaf:
             self._offer(queries, page.targets[entries], scores)
@@ -139,9 +138,8 @@ class Search:
         best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = scores[best], ids[best]
         squares = self._squares[changed]
-        self._reach[changed] = self._distances(
-            squares, self.scores[changed, -1]
-        ) + _ROUNDING_MARGIN * np.sqrt(squares)
+        margin = _ROUNDING_MARGIN * np.sqrt(squares)
+        self._reach[changed] = self._distances(squares, self.scores[changed, -1]) + margin
 
     @staticmethod
     def _distances(squares: np.ndarray, scores: np.ndarray) -> np.ndarray:

@@ -98,9 +98,10 @@ def build_sequences(placed: DataFrame, *, capacity: int, pad_id: int) -> DataFra
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), missing))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return sequences.select(
-        "sequence_id", "n_tokens", F.col(
-            "pieces.offset"
-        ).alias("offsets"), F.concat(ids, padding).alias("ids")
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.offset").alias("offsets"),
+        F.concat(ids, padding).alias("ids"),
     )
 
 

@@ -120,9 +120,8 @@ class _Words:
         width = max(1, -(-len(self._vocabulary).bit_length() // _LETTER_BITS))
         letters = np.empty((len(self.codes), width), "<u2")
         for place in range(width):
-            letters[:, place] = (
-                self.codes >> _LETTER_BITS * place
-            ) % 2**_LETTER_BITS + (place << _LETTER_BITS)
+            digits = (self.codes >> _LETTER_BITS * place) % 2**_LETTER_BITS
+            letters[:, place] = digits + (place << _LETTER_BITS)
         return letters.tobytes().decode("utf-16-le"), width
 
     def without(self, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -179,9 +178,8 @@ def _compile(
 ) -> Iterator[ahocorasick.Automaton]:
     """Automata that hold all `passages` between them. Each is emptied when the next is asked for."""
     automaton, held = ahocorasick.Automaton(), 0
-    for start, windows, first_doc in zip(
-        *(passages[name].tolist() for name in ("start", "windows", "first_doc"))
-    ):
+    columns = (passages[name].tolist() for name in ("start", "windows", "first_doc"))
+    for start, windows, first_doc in zip(*columns):
         if held >= automaton_words:
             automaton.make_automaton()
             yield automaton

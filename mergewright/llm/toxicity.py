@@ -141,9 +141,8 @@ class _Batch:
             for span in spans or ():
                 own = np.arange(words.bounds[text], words.bounds[text + 1])
                 self._marked[own] |= (words.starts(own) < span["end"]) & (words.ends(own) > span["start"])
-        self._unannotated = (
-            (docs["toxic"].to_numpy() == 1) & docs["spans"].is_null().to_numpy()
-        )[words.texts]
+        lacks_spans = (docs["toxic"].to_numpy() == 1) & docs["spans"].is_null().to_numpy()
+        self._unannotated = lacks_spans[words.texts]
 
     def tags(self, cues: np.ndarray) -> np.ndarray:
         has_cue = np.take_along_axis(cues, self.chains.features, axis=1).any(axis=0)

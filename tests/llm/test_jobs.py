@@ -198,9 +198,8 @@ def test_every_stage_takes_odd_rows(spark, data_dir, is_empty):
     if is_empty:
         assert all(result.isEmpty() for result in (*filtered, packed))
         return
-    for result, expected in zip(
-        filtered, [rows, [rows[n] for n in (0, 2, 3, 5)], [*rows[:5], (4, "é", 1)], rows]
-    ):
+    distinct, cut = [rows[n] for n in (0, 2, 3, 5)], [*rows[:5], (4, "é", 1)]
+    for result, expected in zip(filtered, [rows, distinct, cut, rows]):
         assert_extras_survive(result)
         assert multiset(result, "doc_id", "text", "n_chars") == Counter(expected)
     assert_rows(packed.where("doc_id < 3").select("length", F.hex("ids")), [(1, "02000000")] * 2)

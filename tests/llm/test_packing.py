@@ -73,9 +73,9 @@ def test_sequences_unpack_to_exactly_the_documents(spark, tokenizer_dir, at_scal
         (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows
     ]
     assert found == Counter(
-        (
-            doc_id, len(ids), start, *ids[start : start + 64]
-        ) for doc_id, ids in encoded for start in range(0, len(ids), 64)
+        (doc_id, len(ids), start, *ids[start : start + 64])
+        for doc_id, ids in encoded
+        for start in range(0, len(ids), 64)
     )
     paddings = [np.frombuffer(row.ids, ID_TYPE)[row.n_tokens :].tolist() for row in sequences.values()]
     assert paddings == [

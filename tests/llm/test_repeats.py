@@ -98,9 +98,8 @@ def test_every_occurrence_of_a_passage_is_located_with_its_first_document(spark)
 
 def test_a_match_never_crosses_documents(spark):
     rows = [(1, "abc"), (2, "def"), (3, "abcdef")]
-    assert multiset(
-        remove_repeated_bytes(documents(spark, rows).coalesce(1), window=4), "doc_id", "text"
-    ) == Counter(rows)
+    result = remove_repeated_bytes(documents(spark, rows).coalesce(1), window=4)
+    assert multiset(result, "doc_id", "text") == Counter(rows)
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])

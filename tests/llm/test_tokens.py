@@ -41,9 +41,8 @@ def test_ids_from_remembered_words_are_those_of_whole_texts(tokenizer_path, monk
     assert encoder.splits_words
     for texts in [[""], ["a"], *(tricky_texts(seed, 1500, 12) for seed in range(4))]:
         ids, bounds = encoder.encode(texts)
-        assert [
-            ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])
-        ] == library_ids(tokenizer_path, texts)
+        found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+        assert found == library_ids(tokenizer_path, texts)
 
 
 @pytest.mark.parametrize("chunk, overlap", [(64, 24), (7, 1)])
@@ -52,17 +51,14 @@ def test_spliced_counts_are_those_of_whole_texts(spark, tokenizer_path, chunk, o
     result = count_tokens(
         documents(spark, enumerate(texts)), tokenizer_path, chunk_chars=chunk, overlap_chars=overlap
     )
-    assert multiset(result, "doc_id", "n_tokens") == Counter(
-        enumerate(map(len, library_ids(tokenizer_path, texts)))
-    )
+    counts = map(len, library_ids(tokenizer_path, texts))
+    assert multiset(result, "doc_id", "n_tokens") == Counter(enumerate(counts))
 
 
 def test_only_documents_with_an_unaligned_seam_get_wider_overlaps(spark, tokenizer_dir, monkeypatch):
     path, plain = tokenizer_dir / "byte_bpe_50k.json", prose(random.Random(0), 100_000)
-    texts, rounds, encode = [
-        plain,
-        plain[: 2**15 - 300] + "x" * 600 + plain[:5000],
-    ], [], token_counts._encode_chunks
+    texts = [plain, plain[: 2**15 - 300] + "x" * 600 + plain[:5000]]
+    rounds, encode = [], token_counts._encode_chunks
 
     def recorded(docs, encoder, size, overlap):
         rounds.append((docs.count(), overlap))

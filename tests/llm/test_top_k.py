@@ -11,9 +11,7 @@ from tests.support import assert_rows
 
 RNG = np.random.default_rng(0)
 CLOUDS = {
-    "clustered": RNG.integers(-200, 200, (30, 8))[
-        RNG.integers(30, size=3000)
-    ] + RNG.integers(-4, 5, (3000, 8)),
+    "clustered": RNG.choice(RNG.integers(-200, 200, (30, 8)), 3000) + RNG.integers(-4, 5, (3000, 8)),
     "uniform": RNG.integers(-50, 50, (1500, 32)),
     "tied": RNG.integers(-1, 2, (1500, 3)),
     "copies": np.vstack([np.full((1000, 4), 9), RNG.integers(-9, 9, (500, 4))]),
@@ -35,17 +33,15 @@ def test_a_tree_finds_what_brute_force_finds(cloud):
     assert max(len(page.targets) for page in tree.pages) <= 16
     asked, found, scores = Search(tree, vectors[queries], ids[queries], 5).results()
     for number, query in enumerate(queries):
-        assert list(
-            zip(found[asked == number], scores[asked == number])
-        ) == best_by_brute_force(ids, vectors, query, 5)
+        hits = list(zip(found[asked == number], scores[asked == number]))
+        assert hits == best_by_brute_force(ids, vectors, query, 5)
 
 
 def test_stored_bounds_spare_most_products_where_vectors_cluster():
     vectors = CLOUDS["clustered"]
     ids = np.arange(len(vectors))
-    assert Search(
-        MTree.build(ids, vectors, 16), vectors[:100], ids[:100], 5
-    ).computed < 0.15 * 100 * len(vectors)
+    search = Search(MTree.build(ids, vectors, 16), vectors[:100], ids[:100], 5)
+    assert search.computed < 0.15 * 100 * len(vectors)
 
 
 def test_a_forest_searched_in_blocks_finds_what_brute_force_finds(spark, at_scale):
@@ -53,9 +49,8 @@ def test_a_forest_searched_in_blocks_finds_what_brute_force_finds(spark, at_scal
     ids, rows = np.arange(len(vectors)), small_table(
         spark, enumerate(vectors), "vec_id long, vector array<long>"
     )
-    result = VectorIndex.build(rows, tree_size=200, page_size=8).search(
-        rows.where("vec_id % 50 = 0"), 5, block_size=7
-    )
+    index = VectorIndex.build(rows, tree_size=200, page_size=8)
+    result = index.search(rows.where("vec_id % 50 = 0"), 5, block_size=7)
     ranked = (
         (query, enumerate(best_by_brute_force(ids, vectors, query, 5), 1)) for query in range(0, len(ids), 50)
     )

@@ -25,9 +25,8 @@ def insulting(rng: random.Random) -> str:
 def model(spark):
     rng = random.Random(0)
     copied = insulting(rng) + " quixotic juxtaposed zephyrs"
-    texts = [insulting(rng) for _ in range(60)] + [copied] * 40 + [
-        prose(rng, 80) for _ in range(500)
-    ] + [None, ""]
+    texts = [insulting(rng) for _ in range(60)] + [copied] * 40
+    texts += [prose(rng, 80) for _ in range(500)] + [None, ""]
     labels = [(doc_id, int(doc_id < 100)) for doc_id in range(len(texts))] + [
         (0, 0),
         (None, 1),
@@ -63,9 +62,8 @@ def test_words_ignore_case_and_punctuation_in_any_script():
         for text, start, end in zip(words.texts, words.starts(every), words.ends(every))
     ]
     assert found == ["ÉTÉ", "été", "42", "日", "本", "ok"]
-    assert words.hashes()[0] == words.hashes()[1] == Words(
-        ["an étés"]
-    ).hashes(prefix=3)[1] != words.hashes()[2]
+    upper, lower, number = words.hashes()[:3]
+    assert upper == lower == Words(["an étés"]).hashes(prefix=3)[1] != number
 
 
 def test_unseen_documents_are_told_apart_and_the_insults_are_pointed_at(spark, model):
