@@ -19,9 +19,8 @@ def update_from(master: DataFrame, source: DataFrame, key: str, columns: Sequenc
     """
     matched = F.col(_SOURCE).isNotNull()
     updates = {name: F.when(matched, F.col(_SOURCE)[name]).otherwise(F.col(name)) for name in columns}
-    return master.join(
-        _packed(source, key, columns), key, "left"
-    ).withColumns(updates).select(*master.columns)
+    paired = master.join(_packed(source, key, columns), key, "left")
+    return paired.withColumns(updates).select(*master.columns)
 
 
 def compare_to_source(
@@ -50,9 +49,8 @@ def compare_to_source(
         compared = materialize(compared.withColumn("_texts", F.when(is_open, F.col("_texts"))))
         pairs = {name: F.col("_texts")[place] for place, name in enumerate(json_columns)}
         settled = {name: same_json(pair[0], pair[1]) for name, pair in pairs.items()}
-        compared = compared.where("_texts IS NULL").union(
-            compared.where("_texts IS NOT NULL").withColumns(settled)
-        )
+        by_python = compared.where("_texts IS NOT NULL").withColumns(settled)
+        compared = compared.where("_texts IS NULL").union(by_python)
     differing = F.array_compact(F.array(*(F.when(~F.col(name), name) for name in columns)))
     return compared.select(key, differing.alias("differing"))
 

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from mergewright.functions.vectors import dot_product, unit_vector
 from mergewright.operators.ordering import top_per_group
 from mergewright.operators.vector_cells import VectorCells, nearest_first
-from mergewright.operators.vector_math import DECIMALS, chunks, highest
+from mergewright.operators.vector_math import DECIMALS, CellSummaries, chunks, highest
 from mergewright.sizing import heavy_tasks
 
 log = logging.getLogger(__name__)
@@ -65,11 +66,11 @@ def best_scoring(
     )
     floors = first.where(F.col("position") == k).selectExpr("query_id AS id", "similarity AS floor")
     floored = queries.join(floors, "id", "left").fillna(float("-inf"), ["floor"])
-    return cells.search(
-        floored, lambda own, asked: own.bounds(
-            asked, tag_weights
-        ) >= np.asarray(asked["floor"])[:, None], k, **options
-    )
+
+    def may_win(own: CellSummaries, asked: pa.RecordBatch) -> np.ndarray:
+        return own.bounds(asked, tag_weights) >= np.asarray(asked["floor"])[:, None]
+
+    return cells.search(floored, may_win, k, **options)
 
 
 def approximate_neighbours(
@@ -111,9 +112,8 @@ def _probes_needed(cells: VectorCells, sample: DataFrame, k: int, recall: float)
         sample, lambda own, asked: np.ones((len(asked), len(own.cells)), bool), k, exclude_self=True
     )
     # At most k rows for each sampled query.
-    pairs = cells.points.join(
-        F.broadcast(truth), F.col("id") == F.col("neighbor_id")
-    ).select("query_id", "cell")
+    truth = F.broadcast(truth.select("query_id", F.col("neighbor_id").alias("id")))
+    pairs = cells.points.join(truth, "id").select("query_id", "cell")
     pairs, asked, summaries = pairs.toArrow(), sample.toArrow(), cells.summaries
     asked, needed = asked.take(pc.index_in(pairs["query_id"], asked["id"])), [[1]]
     for rows in chunks(len(pairs), len(summaries.cells)):

@@ -126,9 +126,8 @@ class VectorCells:
         )
         found = found.take(np.concatenate(members)).combine_chunks()
         has_tag = np.zeros((TAG_SLOTS, len(found)), bool)
-        has_tag[
-            pc.list_flatten(found["slots"]).to_numpy(), pc.list_parent_indices(found["slots"]).to_numpy()
-        ] = True
+        held, holders = pc.list_flatten(found["slots"]), pc.list_parent_indices(found["slots"])
+        has_tag[held.to_numpy(), holders.to_numpy()] = True
         return CellSummaries(
             cells=found["cell"].to_numpy(),
             sizes=found["size"].to_numpy(),

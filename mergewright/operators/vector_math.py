@@ -39,9 +39,8 @@ class CellSummaries:
 
     def promise(self, queries: Batch, tag_weights: Sequence[float]) -> np.ndarray:
         """For each query and cell, the score of a point at the centre with the cell's best bonus and tags."""
-        return unit_rows(
-            queries["vector"], self.centres.shape[1]
-        ) @ self.centres.T + self._extras(queries, tag_weights)
+        matrix = unit_rows(queries["vector"], self.centres.shape[1])
+        return matrix @ self.centres.T + self._extras(queries, tag_weights)
 
     def bounds(self, queries: Batch, tag_weights: Sequence[float]) -> np.ndarray:
         """For each query and cell, a score that none of its points exceeds."""
@@ -76,9 +75,8 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarra
 
 def nearest_centres(vectors: pa.Array, centres: np.ndarray) -> pa.Array:
     """Each vector's nearest ``centre`` and the ``angle`` to it; -1 and 0 for a null."""
-    matrix, nearest, angles = unit_rows(vectors, centres.shape[1]), np.full(
-        len(vectors), -1, np.int32
-    ), np.zeros(len(vectors))
+    matrix = unit_rows(vectors, centres.shape[1])
+    nearest, angles = np.full(len(vectors), -1, np.int32), np.zeros(len(vectors))
     given = np.flatnonzero(matrix.any(axis=1))
     for rows in (given[chunk] for chunk in chunks(len(given), len(centres))):
         cosines = matrix[rows] @ centres.T
@@ -95,17 +93,19 @@ def highest(values: np.ndarray, count: int) -> np.ndarray:
 
 
 def best_matches(
-    queries: pa.Table, points: pa.Table, k: int, exclude_self: bool, tag_weights: Sequence[
-        float
-    ], dimensions: int
+    queries: pa.Table,
+    points: pa.Table,
+    k: int,
+    exclude_self: bool,
+    tag_weights: Sequence[float],
+    dimensions: int,
 ) -> Iterator[pa.RecordBatch]:
     """For each query, the `k` best points among its ``cells``, ties going to the lower id."""
     points = points.sort_by([("cell", "ascending"), ("id", "ascending")])
     query_ids, query_matrix = np.asarray(queries["id"]), unit_rows(queries["vector"], dimensions)
     point_ids, point_matrix = np.asarray(points["id"]), unit_rows(points["vector"], dimensions)
-    point_cells, bonuses, tags = np.asarray(points["cell"]), np.asarray(
-        points["bonus"]
-    ), points["tags"].combine_chunks()
+    point_cells, bonuses = np.asarray(points["cell"]), np.asarray(points["bonus"])
+    tags = points["tags"].combine_chunks()
     wanted_tags, wanted_cells = _tag_rows(queries, len(tag_weights)), queries["cells"].combine_chunks()
     order = np.argsort(wanted_cells.flatten(), kind="stable")
     cells, firsts = np.unique(np.asarray(wanted_cells.flatten())[order], return_index=True)

@@ -75,16 +75,12 @@ class MasterMerge:
 
         def candidates(rows: DataFrame) -> DataFrame:
             spelled = F.col(source_key or key)
-            values = [
-                (
-                    F.col(column.name) if column.name in rows.columns else F.lit(None)
-                ).cast(column.dataType).alias(column.name)
-                for column in spec.schema
-            ]
+            complete = add_missing_columns(rows, TableSpec(target, owned))
+            values = [F.col(column.name).cast(column.dataType) for column in spec.schema]
             from_digits = numeric and dict(rows.dtypes)[source_key or key] == "string"
             rank = F.struct(-F.col("_priority"), -F.length(spelled.cast("string")), F.struct(*values))
             matched_on = (numeric_key(spelled) if from_digits else spelled).alias(key)
-            return rows.select(matched_on, spelled.alias("source_key"), rank.alias("rank"), *values)
+            return complete.select(matched_on, spelled.alias("source_key"), rank.alias("rank"), *values)
 
         return cls(tuple(sources), spec, key, candidates)
 

@@ -56,9 +56,8 @@ def profile_scores(executives: DataFrame, page_views: DataFrame, as_of: date) ->
     demand = latest.groupBy(F.col("viewed_id").alias("id")).agg(F.sum(weight).alias("interest"))
 
     interest = F.zeroifnull("interest")
-    scored = executives.select(
-        "id", quality_score(executives).alias("quality_score")
-    ).join(demand, "id", "left")
+    quality = quality_score(executives).alias("quality_score")
+    scored = executives.select("id", quality).join(demand, "id", "left")
     scored = scored.withColumn(
         "attractiveness_score", F.round(10 * interest / (interest + MIDDLING_INTEREST), 4)
     )

@@ -150,9 +150,8 @@ class Database:
             return []
         table, column = self._quote(change.table), self._quote(change.serial)
         with self.transaction() as connection, closing(connection.createStatement()) as runner:
-            if not runner.executeQuery(
-                f"SELECT {column} FROM {table} WHERE 0 = 1"
-            ).getMetaData().isAutoIncrement(1):
+            described = runner.executeQuery(f"SELECT {column} FROM {table} WHERE 0 = 1").getMetaData()
+            if not described.isAutoIncrement(1):
                 return []
         next_key = (change.rows.agg(F.max(change.serial)).first()[0] or 0) + 1
         if self.url.startswith("jdbc:postgresql:"):

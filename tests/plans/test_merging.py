@@ -99,8 +99,7 @@ def test_run_flags_are_not_stored_and_a_new_version_keeps_what_the_deal_had(spar
     jobs.merge_deals(spark, data_dir, target_dir=target.root)
     jobs.supersede_deal_versions(spark, data_dir, target_dir=target.root)
     release = target.current()
-    assert "matched" not in release.read("deals").columns and "action" not in release.read(
-        "deal_versions"
-    ).columns
+    assert "matched" not in release.read("deals").columns
+    assert "action" not in release.read("deal_versions").columns
     assert_rows(release.read("deal_versions").where("is_active").select("id", "version"), [(3, 5)])
     assert_rows(jobs.merge_deals(spark, target.root).select("matched", "utm_source"), [(True, "ads")])

@@ -113,9 +113,8 @@ def test_a_declared_merge_reaches_a_database_that_its_application_keeps_using(
         destination = target if through_target else SimpleNamespace(root=database.url)
         options = ("--mode", "load-and-merge", "--masters", str(tmp_path / "masters"))
         assert consolidate(tmp_path, str(tmp_path / "source"), destination, manifest, *options) == 0
-        assert not through_target or main(
-            ["export", "--target", target.root, "--database", database.url]
-        ) == 0
+        if through_target:
+            assert main(["export", "--target", target.root, "--database", database.url]) == 0
         database.execute('INSERT INTO "notes" VALUES (DEFAULT)')
         people = database.read(TableSpec("people", folders["masters/people"][1]))
         assert_rows(people, [(1, "renamed", 5), (2, "b", 3), (3, "new", 0)])
