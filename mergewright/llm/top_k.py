@@ -23,6 +23,8 @@ _PAGES = (
 _HITS = "query_id long, vec_id long, score long"
 # Below this squared length, every inner product fits a bigint.
 _MAX_SQUARED_LENGTH = 9e18
+# A shorter vector takes as much room in a tree as one of so many numbers.
+_NARROWEST = 16
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -40,34 +42,43 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `pages` of so many `trees`, which hold every vector once, padded with zeros to `dimensions`."""
+    """The `pages` of so many `trees`, which hold every vector once and about `tree_values` numbers each."""
 
     pages: DataFrame
     trees: int
-    dimensions: int
+    tree_values: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, *, tree_size: int = 2**14, page_size: int = 256) -> "VectorIndex":
-        """Index the result of `quantize`, dealt by id into trees of about `tree_size` vectors."""
+    def build(cls, vectors: DataFrame, *, tree_values: int = 2**20, page_size: int = 256) -> "VectorIndex":
+        """Index the result of `quantize`, dealt into trees by id.
+
+        A tree pads its vectors with zeros to one length, so only those of similar lengths share a tree.
+        """
         if page_size < 2:
             raise ValueError("a page needs room for two entries")
         ship_library(vectors.sparkSession)
-        vectors, measured = materialize_measured(vectors, total=F.count("*"), widest=F.max(F.size("vector")))
-        trees, dimensions = max(1, ceil(measured["total"] / tree_size)), measured["widest"] or 0
+        vectors = materialize(vectors)
+        width = F.pow(2, F.ceil(F.log2(F.greatest(F.size("vector"), F.lit(_NARROWEST)))))
+        trees, number = 0, F.lit(0).cast("long")
+        for own_width, members in sorted(vectors.groupBy(width).count().collect()):
+            own_trees = min(members, ceil(members * own_width / tree_values))
+            among_own = trees + F.pmod(F.xxhash64("vec_id"), F.lit(own_trees))
+            trees, number = trees + own_trees, F.when(width == own_width, among_own).otherwise(number)
         schema = arrow_schema(_PAGES)
 
         def load(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
+            dimensions = pc.max(pc.list_value_length(rows["vector"])).as_py() or 1
             tree = MTree.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimensions), page_size)
             shared = {"tree": rows["tree"][0].as_py(), "longest_squared": tree.longest_squared}
             pages = [
-                vars(page) | shared | {"page": number, "vectors": page.vectors.ravel()}
-                for number, page in enumerate(tree.pages)
+                vars(page) | shared | {"page": place, "vectors": page.vectors.ravel()}
+                for place, page in enumerate(tree.pages)
             ]
             return pa.Table.from_pylist(pages, schema)
 
-        dealt = vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(trees)).alias("tree"))
-        return cls(materialize(dealt.groupBy("tree").applyInArrow(load, _PAGES)), trees, dimensions)
+        dealt = vectors.select("vec_id", "vector", number.alias("tree"))
+        return cls(materialize(dealt.groupBy("tree").applyInArrow(load, _PAGES)), max(trees, 1), tree_values)
 
     def search(self, queries: DataFrame, k: int, *, block_size: int = 4096) -> DataFrame:
         """Each query's `k` highest scores: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -77,18 +88,21 @@ class VectorIndex:
         about `block_size` queries.
         """
         queries, measured = materialize_measured(queries.select("vec_id", "vector"), total=F.count("*"))
-        blocks, dimensions = max(1, ceil(measured["total"] / block_size)), self.dimensions
+        blocks, tree_values = max(1, ceil(measured["total"] / block_size)), self.tree_values
         schema = arrow_schema(_HITS)
 
         def search_tree(pages: pa.Table, block: pa.Table) -> pa.Table:
             if not (len(pages) and len(block)):
                 return schema.empty_table()
-            own_ids = block["vec_id"].to_numpy()
-            search = Search(_tree(pages, dimensions), _matrix(block["vector"], dimensions), own_ids, k)
-            asked, ids, scores = search.results()
-            return pa.table(
-                record_batch({"query_id": own_ids[asked], "vec_id": ids, "score": scores}, schema)
-            )
+            tree, hits = _tree(pages), []
+            dimensions = tree.pages[0].vectors.shape[1]
+            for part in block.to_batches(max(1, tree_values // dimensions)):
+                own_ids = part["vec_id"].to_numpy()
+                asked, ids, scores = Search(tree, _matrix(part["vector"], dimensions), own_ids, k).results()
+                hits.append(
+                    record_batch({"query_id": own_ids[asked], "vec_id": ids, "score": scores}, schema)
+                )
+            return pa.Table.from_batches(hits)
 
         pages = self.pages.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
         asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
@@ -103,20 +117,22 @@ class VectorIndex:
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), max(dimensions, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix[:, :dimensions]
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """The vectors cut or padded to `dimensions`; what is cut would only be multiplied by zeros."""
+    vectors = pc.list_slice(vectors, 0, dimensions)
+    matrix = np.zeros((len(vectors), dimensions), np.int64)
+    filled = np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]
+    matrix[filled] = pc.list_flatten(vectors).to_numpy()
+    return matrix
 
 
-def _tree(rows: pa.Table, dimensions: int) -> MTree:
+def _tree(rows: pa.Table) -> MTree:
     rows = rows.sort_by("page")
     columns = (
         rows[name].to_numpy() for name in ("is_leaf", "targets", "vectors", "parent_distances", "radii")
     )
     pages = [
-        Page(is_leaf, targets, vectors.reshape(len(targets), dimensions), parent_distances, radii)
+        Page(is_leaf, targets, vectors.reshape(len(targets), -1), parent_distances, radii)
         for is_leaf, targets, vectors, parent_distances, radii in zip(*columns)
     ]
     return MTree(pages, rows["longest_squared"][0].as_py())

@@ -49,7 +49,7 @@ def test_a_forest_searched_in_blocks_finds_what_brute_force_finds(spark, at_scal
     ids, rows = np.arange(len(vectors)), small_table(
         spark, enumerate(vectors), "vec_id long, vector array<long>"
     )
-    index = VectorIndex.build(rows, tree_size=200, page_size=8)
+    index = VectorIndex.build(rows, tree_values=3200, page_size=8)
     result = index.search(rows.where("vec_id % 50 = 0"), 5, block_size=7)
     ranked = (
         (query, enumerate(best_by_brute_force(ids, vectors, query, 5), 1)) for query in range(0, len(ids), 50)
@@ -66,6 +66,13 @@ def test_unusable_vectors_take_no_part_and_ragged_ones_are_padded(spark):
     assert_rows(result, [(0, 1, 1, 256 * 128), (0, 2, 3, 0), (0, 3, 2, -256)])
 
 
+def test_one_very_long_vector_does_not_widen_the_others(spark):
+    rows = [(0, [1] * 2**21), *((key, [key, 1]) for key in range(1, 3000))]
+    vectors = small_table(spark, rows, "vec_id long, vector array<long>")
+    result = VectorIndex.build(vectors).search(vectors.where("vec_id < 2"), 1)
+    assert_rows(result, [(0, 1, 2999, 3000), (1, 1, 2999, 3000)])
+
+
 def test_either_side_may_be_empty(spark):
     vectors = small_table(spark, [(0, [1])], "vec_id long, vector array<long>")
     assert VectorIndex.build(vectors.limit(0)).search(vectors, 5).collect() == []
