@@ -4,7 +4,7 @@ A *seed* hashes the words at the 1s of a mask and ignores those at its 0s (Ma et
 are chosen so that, wherever the tolerated substitutions fall in a window, some mask fits between them.
 Seeds of the documents are joined with seeds of the benchmark, and the words around each hit are compared.
 
-The benchmark is never broadcast. A Bloom filter of its seeds is, and has a fixed size; it keeps nearly all
+The benchmark may have any size. A Bloom filter of its seeds, which has a fixed one, keeps nearly all
 of the corpus's seeds out of the shuffle.
 """
 
@@ -73,15 +73,14 @@ def find_contamination(
     and items without an id are reported under a null one. `filter_bits` changes only the cost: allow 100
     for each word of the benchmark.
     """
-    items = benchmark.select(text_key("item_id"), "text").distinct()
-    wanted = materialize(map_batches(items, lambda batch: _seeds(batch, scheme, padding=0), _SEEDS))
+    items = benchmark.select(text_key("item_id"), "text")
+    seeds = map_batches(items, lambda batch: _seeds(batch, scheme, padding=0), _SEEDS)
+    wanted = seeds.selectExpr("seed", "key.id AS item_id", "n_words AS item_words", "context AS item_context")
+    wanted = materialize(wanted.distinct())
     may_be_wanted = _bloom_filter(wanted, filter_bits)
     texts = docs.select(text_key("doc_id"), "text")
     hits = materialize(map_batches(texts, lambda batch: _seeds(batch, scheme, 1, may_be_wanted), _SEEDS))
 
-    wanted = wanted.selectExpr(
-        "seed", "key.id AS item_id", "n_words AS item_words", "context AS item_context"
-    )
     needed = F.least(F.lit(scheme.window - scheme.substitutions), F.col("item_words"))
     overlaps = (
         salted_join(hits, wanted, ["seed"], spread_by=["key", "start"])

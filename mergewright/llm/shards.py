@@ -57,8 +57,7 @@ class ShardedDocuments:
                 "place": F.monotonically_increasing_id(),
             }
         )
-        # Only the catalog can tell Spark that files are bucketed. The name is needed just until they are
-        # read.
+        # Only the catalog can tell Spark that files are bucketed. The name is not needed for long.
         name = f"shards_{uuid.uuid4().hex}"
         writer = placed.write.bucketBy(min(parallelism(spark), _MAX_TABLE_BUCKETS), "shard")
         with lean_steps(spark):

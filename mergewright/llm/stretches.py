@@ -202,8 +202,9 @@ class WindowRouting:
 
     def _fold(self, tokens: Tokens, stretches: Stretches) -> tuple[Stretches, Folding]:
         """Keep the first of equal stretches, which lies in the lowest document."""
-        groups = pc.dictionary_encode(pa.array(self._contents(tokens, stretches), pa.large_binary())).indices
-        _, firsts = np.unique(groups := groups.to_numpy(), return_index=True)
+        contents = pa.array(self._contents(tokens, stretches), pa.large_binary())
+        groups = pc.dictionary_encode(contents).indices.to_numpy()
+        _, firsts = np.unique(groups, return_index=True)
         distinct = stretches[firsts]
         np.maximum.at(distinct.last_docs, groups, stretches.last_docs)
         is_copy = firsts[groups] != np.arange(len(groups))
