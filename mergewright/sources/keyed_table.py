@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mergewright.operators.stacking import union_all
 from mergewright.sizing import estimated_bytes
 from mergewright.sources.target import Draft
 from mergewright.workspace import materialize_measured
@@ -34,18 +35,15 @@ class KeyedTable:
         complete: Callable[[DataFrame, DataFrame], DataFrame] = lambda changes, stored: changes,
     ) -> None:
         """Apply `changes`, which `complete` may first fill in from the stored rows of their buckets."""
-        if self.name not in draft.tables:
-            draft.append(self.name, self.combine(changes), F.lit(0))
-            draft.tables[self.name].properties["buckets"] = 1
-        else:
-            buckets, touched = draft.tables[self.name].properties.get("buckets", 1), None
+        buckets, touched = 1, None
+        if self.name in draft.tables:
+            buckets = draft.tables[self.name].properties.get("buckets", 1)
             if buckets > 1:
                 changes, seen = materialize_measured(changes, buckets=F.collect_set(self._bucket(buckets)))
                 touched = set(seen["buckets"])
             stored = draft.read(self.name, touched)
-            self._replace(
-                draft, touched, self.combine(stored.unionByName(complete(changes, stored))), buckets
-            )
+            changes = union_all([stored, complete(changes, stored)])
+        self._replace(draft, touched, self.combine(changes), buckets)
         self._split_if_outgrown(draft)
 
     def _split_if_outgrown(self, draft: Draft) -> None:
@@ -60,8 +58,11 @@ class KeyedTable:
         bucket = self._bucket(buckets)
         if buckets > 1:
             rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-        draft.clear(self.name, touched)
-        draft.append(self.name, rows, bucket)
+        if touched is None:
+            draft.write(self.name, rows, bucket)
+        else:
+            draft.clear(self.name, touched)
+            draft.append(self.name, rows, bucket)
         draft.tables[self.name].properties["buckets"] = buckets
 
     def _bucket(self, buckets: int) -> Column:

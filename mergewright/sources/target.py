@@ -83,10 +83,10 @@ class Draft(Release):
         """Create a table, empty or from the absolute paths of Parquet folders, which are not copied."""
         self.tables[spec.name] = StoredTable(spec, list(folders))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         """Replace a table's rows, creating it if need be, and return them as stored."""
         self._reset(name, rows)
-        return self.scan(name, self.append(name, rows))
+        return self.scan(name, self.append(name, rows, part))
 
     def append(self, name: str, rows: DataFrame, part: Column | None = None) -> list[str]:
         """Add rows to a table and return the new folders: one, or one for each value of `part`."""
@@ -102,10 +102,10 @@ class Draft(Release):
         self.tables[name].folders.extend(folders)
         return folders
 
-    def clear(self, name: str, parts: Container[Part] | None = None) -> None:
-        """Leave a table, or some of its parts, without rows."""
+    def clear(self, name: str, parts: Container[Part]) -> None:
+        """Leave some parts of a table without rows."""
         table = self.tables[name]
-        table.folders = [path for path in table.folders if parts is not None and part_of(path) not in parts]
+        table.folders = [path for path in table.folders if part_of(path) not in parts]
 
     def replace_period(self, name: str, rows: DataFrame, period: date) -> None:
         """Make `rows` the whole of one period of a table that is divided by date."""
