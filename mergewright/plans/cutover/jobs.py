@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mergewright.plans.cutover import gates
+from mergewright.plans.results import fails_on
 from mergewright.sources.tables import read_table
 
 
@@ -31,6 +32,7 @@ def compare_markers(spark: SparkSession, data_dir: str, *, seed: str = gates.SEE
     return gates.compare_markers(read_table(spark, data_dir, "db_catalog"), seed)
 
 
+@fails_on("verdict = 'NO_GO'")
 def cutover_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each database one go or no-go verdict from all the load gates."""
     return gates.readiness(read_table(spark, data_dir, "db_catalog"))
