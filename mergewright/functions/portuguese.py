@@ -26,13 +26,14 @@ _PLURALS = {
 # The start of a word up to each region in which endings may be removed.
 _BEFORE_R1 = "[^aeiou]*+[aeiou]++[^aeiou]"
 _BEFORE_R2 = _BEFORE_R1 * 2
-_BEFORE_RV = "(?>.[^aeiou]++[aeiou]|[aeiou]{2,}+[^aeiou]|[^aeiou][aeiou].)"
+# After an initial vowel this region starts earlier than in Snowball, which leaves usar and abrir whole.
+_BEFORE_RV = "(?>[aeiou]++[^aeiou]++|[^aeiou]{2,}+[aeiou]|[^aeiou][aeiou].)"
 
 # Endings that derive nouns and adjectives, in the singular.
-_DERIVATIONS = """eza ic[oa] ismo [ai]vel ista os[oa] adora? ante ancia mente
+_DERIVATIONS = """eza ic[oa] ismo [ai]vel ista os[oa] adora? ante anci?a mente
     (?:abil|ic|iv)?idade (?:at)?iv[oa]""".split()
 # Nouns of action, then verb forms by tense, without a final s.
-_VERB_ENDINGS = """acao [ai]mento
+_VERB_ENDINGS = """[ai]cao [ai]mento
     [aei]r [aei]ndo [ai]d[oa]
     [aei]mo [ae]m
     ei [aei]ste ou eu iu [aei]ram
@@ -42,7 +43,6 @@ _VERB_ENDINGS = """acao [ai]mento
 _ENDING = "|".join(
     [
         f"({_BEFORE_R1}.*?)amente",
-        f"({_BEFORE_RV}.*?eir)a",
         f"({_BEFORE_R2}.*?)(?:{'|'.join(_DERIVATIONS)})",
         f"({_BEFORE_RV}.*?)(?:{'|'.join(_VERB_ENDINGS)}|i?[aeo]|i)",
     ]
@@ -64,6 +64,8 @@ def stem(word: Column) -> Column:
     singular = unaccented(F.regexp_replace(word, _STRESSED_S, "$0e"))
     for plural, ending in _PLURALS.items():
         singular = F.regexp_replace(singular, f"(?<=..){plural}$", ending)
-    shortened = F.regexp_replace(singular, f"^(?:{_ENDING})$", "$1$2$3$4")
-    # The i of gerenciar goes as that of gerencia does, and the plural -eis stands for both -el and -il.
-    return F.regexp_replace(F.regexp_replace(shortened, "(?<=...)i$", ""), "(?<=..)il$", "el")
+    shortened = F.regexp_replace(singular, f"^(?:{_ENDING})$", "$1$2$3")
+    # Lidera and negocia look as if they had longer endings, so liderar and negociar must lose as much.
+    shortened = F.regexp_replace(shortened, f"^({_BEFORE_RV}.*?)(?:[aei]r|i)$", "$1")
+    # The plural -eis stands for both -el and -il.
+    return F.regexp_replace(shortened, "(?<=..)il$", "el")

@@ -90,6 +90,10 @@ def test_inflected_forms_share_a_stem_and_different_words_do_not(spark):
         "cliente clientes",
         "controle controles controlava",
         "responsável responsáveis",
+        "líder líderes liderar lidera lideram liderança",
+        "usar usou usava usando",
+        "abrir abriu abria",
+        "definir definirá definição",
     ]
     forms = " ".join(families).split()
     stem_of = dict(zip(forms, evaluate(spark, stem, forms), strict=True))
