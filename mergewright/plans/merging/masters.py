@@ -34,12 +34,12 @@ class StagedMerge:
         """Count, in one join, the written master's rows, its matches, and those unlike their winner."""
         wanted = self.winners.select(self.key, "_spellings", F.struct(*self.owned).alias("_wanted"))
         differs = F.isnotnull("_spellings") & ~F.struct(*self.owned).eqNullSafe(F.col("_wanted"))
-        counts = written.join(wanted, self.key, "left").agg(
-            F.count("*"), F.sum("_spellings"), F.count_if(differs)
-        )
-        rows, matched, divergent = counts.first()
+        per_key = written.join(wanted, self.key, "left").groupBy(self.key)
+        counts = per_key.agg(F.count("*"), F.max("_spellings"), F.count_if(differs)).drop(self.key)
+        totals = counts.toDF("rows", "matched", "divergent").groupBy().sum().first()
+        rows, matched, divergent = (total or 0 for total in totals)
         expected_rows = rows if expected_rows is None else expected_rows
-        return TableOutcome(self.master, self.source_rows, matched or 0, expected_rows, rows, divergent)
+        return TableOutcome(self.master, self.source_rows, matched, expected_rows, rows, divergent)
 
 
 @dataclass(frozen=True)

@@ -113,9 +113,7 @@ def rank_candidates(
         vector(executives),
         held_tags.alias("tags"),
         _holds(views.is_active() & ~F.col("is_deleted")).alias("available"),
-        F.least(
-            F.greatest(F.col("quality_score").cast("double") / 100, F.lit(0.0)), F.lit(1.0)
-        ).alias("quality"),
+        F.expr("least(greatest(double(quality_score) / 100, 0D), 1D)").alias("quality"),
     )
     openings, pool = materialize(openings), materialize(pool)
 

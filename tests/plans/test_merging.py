@@ -89,6 +89,13 @@ def test_rejected_retired_and_assigned_counts_are_stored(spark, tmp_path, target
     assert release.tables["new_deal_versions"].properties["next_key"] == 42
 
 
+def test_a_source_row_that_matches_two_master_rows_counts_once(spark, target):
+    deals = table(spark, "deals", [{"id": key, "crm_id": 9} for key in (1, 2)])
+    staged = DEAL_MERGE.stage(table(spark, "deal_versions", [{"id": 1, "deal_id": 9, "is_active": True}]))
+    outcome = DEAL_MERGE.write(target.draft(), deals, staged)
+    assert (outcome.matched_rows, outcome.discarded_rows, outcome.target_rows) == (1, 0, 2)
+
+
 def test_run_flags_are_not_stored_and_a_new_version_keeps_what_the_deal_had(spark, tmp_path, target):
     versions = [
         {"id": 1, "deal_id": 9, "version": 1, "is_active": True, "utm_source": "ads"},
