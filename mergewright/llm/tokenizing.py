@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -21,6 +22,8 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# In UTF-8, an ideographic comma or full stop after an ideograph from U+5000 to U+8FFF.
+_IDEOGRAPHIC_STOP = re.compile(rb"\xe3\x80[\x81\x82](?<=[\xe5-\xe8].....)")
 _REMEMBERED_BYTES = 2**24
 _WORDS_AT_ONCE = 1000
 
@@ -110,17 +113,21 @@ def _word_limits(data: bytes) -> np.ndarray:
     """True before each byte where a tokenizer that `_splits_words` cuts, whatever the text around it.
 
     That is where a space or line feed follows a visible character, where a full stop or comma follows a
-    letter, and after a line feed between two visible characters.
+    letter or an ideograph, and after a line feed between two visible characters.
     """
-    symbols = np.frombuffer(data, np.uint8)
-    visible = (symbols > 0x20) & (symbols < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    opens_pair = (symbols >= 0xC3) & (symbols <= 0xDF)
+    symbols, limits = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+
+    def between(low: int, high: int) -> np.ndarray:
+        return (symbols >= low) & (symbols <= high)
+
+    visible, line_feed = between(0x21, 0x7E), symbols == ord("\n")
+    # By their first bytes: nothing from U+00C0 to U+07FF or from U+4000 to U+FFFF is white space.
     ends_visible = visible.copy()
-    ends_visible[1:] |= opens_pair[:-1]
-    letter = ((symbols | 0x20) >= ord("a")) & ((symbols | 0x20) <= ord("z"))
-    line_feed, stop = symbols == ord("\n"), (symbols == ord(".")) | (symbols == ord(","))
-    limits = np.zeros(len(data) + 1, bool)
-    limits[1:-1] = (ends_visible[:-1] & (line_feed | (symbols == ord(" ")))[1:]) | (letter[:-1] & stop[1:])
+    ends_visible[1:] |= between(0xC3, 0xDF)[:-1]
+    ends_visible[2:] |= between(0xE4, 0xEF)[:-2]
+    limits[1:-1] = ends_visible[:-1] & (line_feed | (symbols == ord(" ")))[1:]
     limits[2:-1] |= ends_visible[:-2] & line_feed[1:-1] & visible[2:]
+    letter, stop = between(*b"az") | between(*b"AZ"), (symbols == ord(".")) | (symbols == ord(","))
+    limits[1:-1] |= letter[:-1] & stop[1:]
+    limits[[found.start() for found in _IDEOGRAPHIC_STOP.finditer(data)]] = True
     return limits

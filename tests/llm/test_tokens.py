@@ -14,7 +14,7 @@ from tests.llm.support import assert_extras_survive, documents, multiset, prose,
 
 FRAGMENTS = [
     *"the The word ΟΔΟΣ İ é e\u0301 \u0301 \u0344 \u0958 × 日本語 😀 \u1100 \u1161 2024".split(),
-    *"'s 'll ' . , ... <|endoftext|> <| |>".split(),
+    *"。 、 ， \ufeff \uf900 's 'll ' . , ... <|endoftext|> <| |>".split(),
     *(" ", " ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\xa0", "\x85", "\u3000", "\x00", "\x1c", "\x7f"),
 ]
 
