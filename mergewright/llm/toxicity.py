@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergewright.llm.arrays import (
@@ -27,6 +27,7 @@ from mergewright.llm.crf import ChainCrf, Chains
 from mergewright.llm.frames import add_from_text
 from mergewright.llm.logistic import fit_logistic, probabilities
 from mergewright.llm.words import Words
+from mergewright.sources.literals import small_table
 from mergewright.workspace import materialize, materialize_measured
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -119,12 +120,16 @@ def _training_sample(
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     size = F.octet_length("text") + 1
-    texts = materialize(texts.where(size <= max_bytes).distinct())
-    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy("draw", "text"))
-    sample = texts.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).toArrow()
+    one_per_id = texts.where(size <= max_bytes).groupBy("draw", "toxic", "spans")
+    texts = materialize(one_per_id.agg(F.max("text").alias("text")).withColumn("size", size))
+
+    sizes = texts.select("draw", "toxic", "size").toArrow().to_pandas().sort_values("draw")
+    sizes = sizes[sizes.groupby("toxic")["size"].cumsum() <= max_bytes]
     # The classes are interleaved, so that every training batch sees both.
-    order = [("so_far", "ascending"), ("toxic", "ascending")]
-    return sample.sort_by(order), np.array([counts["all"] - counts["toxic"], counts["toxic"]])
+    turns = zip(sizes["draw"].tolist(), sizes.groupby("toxic")["draw"].rank(pct=True).tolist())
+    sample = texts.join(F.broadcast(small_table(docs.sparkSession, turns, "draw long, turn double")), "draw")
+    order = [("turn", "ascending"), ("toxic", "ascending")]
+    return sample.toArrow().sort_by(order), np.array([counts["all"] - counts["toxic"], counts["toxic"]])
 
 
 class _Batch:
