@@ -74,12 +74,14 @@ class VectorCells:
         spark, dimensions = queries.sparkSession, self.summaries.centres.shape[1]
         if not len(self.summaries.cells):
             return nearest_first(small_table(spark, [], MATCH_COLUMNS), k)
-        shared = spark.sparkContext.broadcast(self.summaries)
+        # Only plain arrays are broadcast, as executors need not have this package.
+        shared = spark.sparkContext.broadcast(vars(self.summaries))
 
         def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summaries = CellSummaries(**shared.value)
             for batch in batches:
-                for part in (batch[rows] for rows in chunks(len(batch), len(shared.value.cells))):
-                    yield part.append_column("visits", shared.value.visits(choose(shared.value, part)))
+                for part in (batch[rows] for rows in chunks(len(batch), len(summaries.cells))):
+                    yield part.append_column("visits", summaries.visits(choose(summaries, part)))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = pa.Table.from_batches(batches)

@@ -1,8 +1,14 @@
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
+from textwrap import dedent
 from types import SimpleNamespace
 
 import pytest
 
+import mergewright
 from mergewright.cli import main
 from mergewright.sources.jdbc import embedded_database
 from mergewright.sources.literals import small_table
@@ -119,3 +125,16 @@ def test_a_declared_merge_reaches_a_database_that_its_application_keeps_using(
         people = database.read(TableSpec("people", folders["masters/people"][1]))
         assert_rows(people, [(1, "renamed", 5), (2, "b", 3), (3, "new", 0)])
         assert_rows(database.read(TableSpec("notes", "id bigint")), [(40,), (41,)])
+
+
+def test_jobs_that_run_python_need_no_copy_of_the_package_on_the_workers(data_root, tmp_path):
+    jobs = ("approx_similar_profiles", "rank_candidates_for_openings", "fidelity_check")
+    script = f"""
+        import sys
+        sys.path.insert(0, {str(Path(mergewright.__file__).parents[1])!r})
+        from mergewright.cli import main
+        for job in {jobs!r}:
+            main(["run", job, "--data", {str(data_root / "sf0.001")!r}, "--output", job])"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", dedent(script)], cwd=tmp_path, env=environment, check=True)
+    assert all((tmp_path / job / "_SUCCESS").exists() for job in jobs)
