@@ -21,7 +21,8 @@ from mergewright.workspace import new_folder
 # How much text a task works on at a time. A longer text is worked on alone.
 SLICE_BYTES = 2**19
 
-TEXT_KEY = "key struct<id: long, text_hash: long>"
+_KEY_TYPE = "struct<id: long, text_hash: long>"
+TEXT_KEY = f"key {_KEY_TYPE}"
 
 _LEAN_STEPS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -101,8 +102,7 @@ def map_batches(
 
 def text_key(id_column: str) -> Column:
     """A ``key`` that only rows with the same id and text share, and that joins even if they are null."""
-    own_id = F.col(id_column).cast("long").alias("id")
-    return F.struct(own_id, F.xxhash64("text").alias("text_hash")).alias("key")
+    return F.struct(id_column, F.xxhash64("text")).cast(_KEY_TYPE).alias("key")
 
 
 def join_results(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:

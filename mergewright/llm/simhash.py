@@ -60,7 +60,8 @@ def drop_near_duplicates(
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     chosen = firsts.groupBy("group").agg(F.min("key").alias("key")).select("key")
     rows = docs.select(F.struct("*").alias("row"), text_key("doc_id"))
-    return rows.dropDuplicates(["key"]).join(chosen, "key", "left_semi").select("row.*")
+    # Repeats of a row are thinned out before the one shuffle of the texts, which the join uses too.
+    return rows.dropDuplicates(["key"]).join(chosen, "key").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
