@@ -36,8 +36,8 @@ SPANS = "array<struct<start: long, end: long>>"
 _PREFIXES = (4, 5, 7, None)
 _FEATURE_BITS = 20
 _TRAINING_BATCH_BYTES = 2**18
-# A cue multiplies the odds of a toxic document by at least this much.
-_MIN_CUE_LIFT = 6
+# A cue occurs in at least so many documents, and multiplies the odds of a toxic one by at least so much.
+_MIN_CUE_DOCUMENTS, _MIN_CUE_LIFT = 3, 6
 # The risk that any of a template's features passes for a cue by chance.
 _FALSE_CUE_RISK = 0.05
 # Evidence is weighed within a passage and a page, in words, so that no length of clean text can dilute it.
@@ -92,7 +92,7 @@ def fit_toxicity(
         )
 
     batches = [_Batch(sample[part]) for part in bounded_slices(sample["text"], _TRAINING_BATCH_BYTES)]
-    cues = _cues(batches, toxic)
+    cues = _cues(batches)
     tagger = ChainCrf.fit([(batch.chains, batch.tags(cues)) for batch in batches], 2**_FEATURE_BITS)
     evidence = np.concatenate([_evidence(tagger.marginals(batch.chains), batch.bounds) for batch in batches])
     # Each class weighs as much as it does among all labels, whatever its share of the sample.
@@ -146,7 +146,8 @@ class _Batch:
             for span in spans or ():
                 own = np.arange(words.bounds[text], words.bounds[text + 1])
                 self._marked[own] |= (words.starts(own) < span["end"]) & (words.ends(own) > span["start"])
-        lacks_spans = (docs["toxic"].to_numpy() == 1) & docs["spans"].is_null().to_numpy()
+        self.toxic = docs["toxic"].to_numpy()
+        lacks_spans = (self.toxic == 1) & docs["spans"].is_null().to_numpy()
         self._unannotated = lacks_spans[words.texts]
 
     def tags(self, cues: np.ndarray) -> np.ndarray:
@@ -160,28 +161,37 @@ def _chains(words: Words) -> Chains:
     return Chains(np.array(features, np.int32), changes(words.texts))
 
 
-def _cues(batches: Sequence[_Batch], toxic: np.ndarray) -> np.ndarray:
+def _cues(batches: Sequence[_Batch]) -> np.ndarray:
     """For each template, which features mark toxic documents by a likelihood-ratio test.
 
     A word counts once per document, and only between neighbours that it has not had before. Otherwise every
     rare word of a much-copied toxic document would pass.
     """
-    lengths = np.concatenate([np.diff(batch.bounds) for batch in batches])
-    _, fresh = np.unique(np.concatenate([batch.contexts for batch in batches]), return_index=True)
-    docs = np.repeat(np.arange(len(toxic), dtype=np.int32), lengths)[fresh]
-    share = (toxic[docs].sum() + 1) / (len(docs) + 2)
-    cues = []
-    for template in range(len(_PREFIXES)):
-        features = np.concatenate([batch.chains.features[template] for batch in batches])[fresh]
-        pairs = np.sort(features.astype(np.int64) * len(toxic) + docs)
-        features, holders = np.divmod(pairs[changes(pairs)], len(toxic))
-        seen, hits = (np.bincount(features, weights, 2**_FEATURE_BITS) for weights in (None, toxic[holders]))
-        rate = (hits + share) / (seen + 1)
-        log_ratio = hits * np.log(rate / share) + (seen - hits) * np.log((1 - rate) / (1 - share))
-        lift = rate / (1 - rate) * (1 - share) / share
-        tested = max(np.count_nonzero(seen >= 3), 1)
-        cues.append((log_ratio > np.log(tested / _FALSE_CUE_RISK)) & (lift >= _MIN_CUE_LIFT))
-    return np.array(cues)
+    holders, tokens = np.zeros((2, len(_PREFIXES), 2**_FEATURE_BITS), np.int32), np.ones(2)
+    for batch, is_fresh in zip(batches, _first_sightings([batch.contexts for batch in batches])):
+        docs = np.repeat(np.arange(len(batch.toxic)), np.diff(batch.bounds))[is_fresh]
+        tokens += np.bincount(batch.toxic[docs], minlength=2)
+        for template, features in enumerate(batch.chains.features):
+            pairs = np.sort(docs << _FEATURE_BITS | features[is_fresh])
+            doc, feature = np.divmod(pairs[changes(pairs)], 2**_FEATURE_BITS)
+            np.add.at(holders, (batch.toxic[doc], template, feature), 1)
+
+    cues = holders[0] + holders[1] >= _MIN_CUE_DOCUMENTS
+    (clean, toxic), share = holders[:, cues], tokens[1] / tokens.sum()
+    rate = (toxic + share) / (clean + toxic + 1)
+    log_ratio = toxic * np.log(rate / share) + clean * np.log((1 - rate) / (1 - share))
+    lift = rate / (1 - rate) * (1 - share) / share
+    cues[cues.nonzero()] = (log_ratio > np.log1p(len(rate) / _FALSE_CUE_RISK)) & (lift >= _MIN_CUE_LIFT)
+    return cues
+
+
+def _first_sightings(parts: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """For each part, a mask of the values that have not occurred before."""
+    values = np.concatenate(parts)
+    order, is_first = np.argsort(values, kind="stable"), np.zeros(len(values), bool)
+    values.sort()
+    is_first[order] = changes(values)
+    return np.split(is_first, np.cumsum([len(part) for part in parts])[:-1])
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
