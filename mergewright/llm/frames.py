@@ -1,6 +1,7 @@
 """The Spark plumbing that the corpus operators share."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from mergewright.llm.arrays import Columns, bounded_slices, record_batch
 from mergewright.session import spark_settings
+from mergewright.sizing import parallelism
 from mergewright.sources.files import Folder
 from mergewright.workspace import new_folder
 
@@ -24,6 +26,9 @@ SLICE_BYTES = 2**19
 _KEY_TYPE = "struct<id: long, text_hash: long>"
 TEXT_KEY = f"key {_KEY_TYPE}"
 
+# Spark's default limit on the buckets of a table.
+_MAX_TABLE_BUCKETS = 100_000
+
 _LEAN_STEPS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -35,6 +40,24 @@ def lean_steps(spark: SparkSession) -> AbstractContextManager[None]:
     return spark_settings(spark, _LEAN_STEPS)
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """How many buckets `materialize_bucketed` writes."""
+    return min(parallelism(spark), _MAX_TABLE_BUCKETS)
+
+
+def materialize_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Store `rows` in the shared folder so that no later join or grouping on `keys` shuffles them."""
+    spark = rows.sparkSession
+    # Only the catalog can tell Spark that files are bucketed. The name is not needed for long.
+    name = f"bucketed_{uuid.uuid4().hex}"
+    with lean_steps(spark):
+        writer = rows.write.bucketBy(table_buckets(spark), *keys)
+        writer.saveAsTable(name, "parquet", path=new_folder(spark, "bucketed"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this package, whether or not it is installed on the executors."""

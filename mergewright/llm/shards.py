@@ -5,7 +5,6 @@ shard. Steps exchange *parcels*: one row for all the values that a task sends to
 which costs a fraction of a row per value.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,14 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mergewright.llm.arrays import Columns, equal_runs, offsets_of, record_batch
-from mergewright.llm.frames import arrow_schema, columns_except, lean_steps, ship_library
-from mergewright.sizing import parallelism
-from mergewright.workspace import new_folder
+from mergewright.llm.frames import arrow_schema, columns_except, materialize_bucketed, ship_library
 
 # What a row counts for besides its text, so that empty documents fill a shard too.
 _ROW_BYTES = 64
-# Spark's default limit on the buckets of a table.
-_MAX_TABLE_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,13 +52,7 @@ class ShardedDocuments:
                 "place": F.monotonically_increasing_id(),
             }
         )
-        # Only the catalog can tell Spark that files are bucketed. The name is not needed for long.
-        name = f"shards_{uuid.uuid4().hex}"
-        writer = placed.write.bucketBy(min(parallelism(spark), _MAX_TABLE_BUCKETS), "shard")
-        with lean_steps(spark):
-            writer.saveAsTable(name, "parquet", path=new_folder(spark, "shards"))
-        self._stored = spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
+        self._stored = materialize_bucketed(placed, "shard")
         self.total_bytes = self._stored.agg(F.sum("size")).first()[0] or 0
 
     def send(

@@ -12,13 +12,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.llm.frames import columns_except
-from mergewright.operators.skew import hot_key_hashes, salted_join, with_group_totals
+from mergewright.llm.frames import columns_except, lean_steps, materialize_bucketed, table_buckets
+from mergewright.operators.skew import salted_join
 from mergewright.operators.stacking import union_all
-from mergewright.workspace import materialize, materialize_counted, materialize_measured
+from mergewright.workspace import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 
+# Trust and distrust travel as two graphs side by side, in which a node is a host under a verdict.
+_NODE = ("verdict", "host")
+
 _URL = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts are matched only to be skipped.
 _ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|(a\s[^<>]*))"
@@ -101,36 +104,89 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3
+    links: DataFrame,
+    seeds: DataFrame,
+    *,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    list_size: int = 1024,
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches over distinct `links`.
 
     A seed starts with a score of 1, so that thresholds mean the same in a graph of any size. In each pass
     a host hands `damping` of what it has just received to its neighbours in equal shares; a host without
     any hands on nothing. Passes end when less than `tolerance` of either kind of seed mass is moving.
+    `list_size` changes only how the graph is stored.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("scores converge only with a damping below 1 and a positive tolerance")
-    keys = ["verdict", "host"]
-    both_ways = F.expr(f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source)")
-    edges, any_edges = materialize_counted(links.select(both_ways.alias(*keys, "neighbour")))
-    edges = materialize(with_group_totals(edges, keys, F.count("*").alias("degree"), spread_by=["neighbour"]))
-    hot = hot_key_hashes(edges, keys)
-
-    masses = {
-        verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
+    graph = LinkGraph.build(links, list_size)
+    seeds = seeds.select(*_NODE).where(F.col("host") != "").distinct()
+    wave, seeded = materialize_measured(
+        graph.with_degrees(seeds).withColumn("mass", F.lit(1.0)),
+        **{verdict: F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK)},
+        moving=F.bool_or(F.col("degree") > 0),
+    )
+    trust_moves, distrust_moves = (
+        F.sum(F.when(F.col("degree") > 0, _mass(verdict))) >= tolerance * max(seeded[verdict], 1)
         for verdict in (ALLOW, BLOCK)
-    }
-    seeds = seeds.select(*keys).where(F.col("host") != "").distinct().withColumn("mass", F.lit(1.0))
-    wave, seeded = materialize_measured(seeds, **masses)
-    waves, moving = [wave], seeded
-    while any_edges and any(mass and mass >= tolerance * seeded[verdict] for verdict, mass in moving.items()):
-        handed = salted_join(edges, wave, keys, spread_by=["neighbour"], hot=hot)
-        received = handed.groupBy("verdict", F.col("neighbour").alias("host"))
-        share = F.sum(F.col("mass") * damping / F.col("degree")).alias("mass")
-        wave, moving = materialize_measured(received.agg(share), **masses)
+    )
+    waves, measured = [wave], seeded
+    while measured["moving"]:
+        with lean_steps(links.sparkSession):
+            wave, measured = materialize_measured(
+                graph.hand_on(wave, damping), moving=trust_moves | distrust_moves
+            )
         waves.append(wave)
-    return union_all(waves).groupBy("host").agg(masses[ALLOW].alias("trust"), masses[BLOCK].alias("distrust"))
+    totals = F.sum(_mass(ALLOW)).alias("trust"), F.sum(_mass(BLOCK)).alias("distrust")
+    return union_all(waves).groupBy("host").agg(*totals)
+
+
+@dataclass(frozen=True)
+class LinkGraph:
+    """Links stored once, along and against their direction, so that a pass shuffles only scores.
+
+    A node's neighbours lie in `lists` of about `list_size`, which spread a hub over the cluster. Each
+    neighbour is stored with its own degree, which tells a score how many lists it must meet next.
+    """
+
+    degrees: DataFrame
+    lists: DataFrame
+    list_size: int
+
+    @classmethod
+    def build(cls, links: DataFrame, list_size: int) -> "LinkGraph":
+        both_ways = F.expr(f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source)")
+        edges = materialize(links.select(both_ways.alias(*_NODE, "neighbour")))
+        degrees = materialize(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")))
+        onward = degrees.toDF("verdict", "neighbour", "onward")
+        edges = salted_join(edges, degrees, _NODE, spread_by=["neighbour"])
+        edges = salted_join(edges, onward, ["verdict", "neighbour"], "left", spread_by=["host"])
+        neighbour = F.expr("struct(neighbour AS host, coalesce(onward, 0) AS degree)")
+        lists = (
+            edges.withColumn("list", F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / list_size)))
+            .repartition(table_buckets(links.sparkSession), *_NODE, "list")
+            .groupBy(*_NODE, "list")
+            .agg(F.collect_list(neighbour).alias("neighbours"))
+        )
+        return cls(degrees, materialize_bucketed(lists, *_NODE, "list"), list_size)
+
+    def with_degrees(self, nodes: DataFrame) -> DataFrame:
+        return nodes.join(self.degrees, list(_NODE), "left").fillna({"degree": 0})
+
+    def hand_on(self, wave: DataFrame, damping: float) -> DataFrame:
+        """What the neighbours of a wave receive. A wave gives some nodes their ``degree`` and ``mass``."""
+        shares = wave.where("degree > 0").select(
+            *_NODE,
+            F.expr(f"explode(sequence(0L, (degree - 1) DIV {self.list_size}))").alias("list"),
+            (F.col("mass") * damping / F.col("degree")).alias("share"),
+        )
+        handed = shares.join(self.lists, [*_NODE, "list"]).select("verdict", F.inline("neighbours"), "share")
+        return handed.groupBy(*_NODE, "degree").agg(F.sum("share").alias("mass"))
+
+
+def _mass(verdict: str) -> Column:
+    return F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0)
 
 
 def _locate(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

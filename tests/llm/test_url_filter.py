@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from mergewright.llm.jobs import URL_RULES
-from mergewright.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, host_links, host_reputation
+from mergewright.llm.url_filter import ALLOW, BLOCK, LinkGraph, Rule, filter_urls, host_links, host_reputation
 from mergewright.sources.literals import small_table
 from tests.llm.support import assert_extras_survive, multiset, with_clashing_columns
 from tests.support import assert_rows, physical_plan
@@ -69,11 +69,23 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark, at_scale):
         spark, [("1", ALLOW), ("2", ALLOW), ("0", BLOCK), ("0", BLOCK)], "host string, verdict string"
     )
     found = np.zeros((hosts, 2))
-    for host, *scores in host_reputation(links, seeds, damping=damping, tolerance=1e-4).collect():
+    reputation = host_reputation(links, seeds, damping=damping, tolerance=1e-4, list_size=4)
+    for host, *scores in reputation.collect():
         found[int(host)] = scores
     assert found.T == pytest.approx(np.array([solved(adjacency, [1, 2]), solved(adjacency.T, [0])]), abs=1e-4)
 
 
+def test_a_pass_splits_a_hub_and_leaves_the_links_where_they_are(spark, at_scale):
+    links = spark.range(3000).selectExpr("'hub' AS source", "string(id) AS target")
+    graph = LinkGraph.build(links, list_size=100)
+    assert graph.lists.selectExpr("max(size(neighbours))").first()[0] < 150
+    columns = "verdict string, host string, degree long, mass double"
+    received = graph.hand_on(small_table(spark, [(ALLOW, "hub", 3000, 6000.0)], columns), damping=0.5)
+    # One shuffle takes the wave to the lists, and one adds up the shares.
+    assert received._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert_rows(received, [(ALLOW, str(host), 0, 1.0) for host in range(3000)])
+
+
 def test_linking_to_blocked_hosts_blocks_a_host_unless_it_is_trusted(spark):
     web = [
         linking("spam.test", "victim.test"),
