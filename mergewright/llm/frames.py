@@ -109,15 +109,20 @@ def map_batches(
     compute: Callable[[pa.RecordBatch], Columns],
     columns: str,
     slice_bytes: int = SLICE_BYTES,
+    slice_rows: int = 10_000,
 ) -> DataFrame:
-    """Any number of new rows for each batch of `rows`, which is sliced by its ``text`` if it has one."""
+    """Any number of new rows for each slice of `rows`: `slice_bytes` of ``text``, or else `slice_rows`."""
     ship_library(rows.sparkSession)
     schema = arrow_schema(columns)
-    sliced = "text" in rows.columns
+
+    def slices(batch: pa.RecordBatch) -> Iterable[slice]:
+        if "text" in batch.schema.names:
+            return bounded_slices(batch["text"], slice_bytes)
+        return (slice(first, first + slice_rows) for first in range(0, len(batch), slice_rows))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch["text"], slice_bytes) if sliced else [slice(None)]:
+            for part in slices(batch):
                 yield record_batch(compute(batch[part]), schema)
 
     return rows.mapInArrow(results, columns)

@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 
-_NO_SCORE = np.iinfo(np.int64).min
+NO_SCORE = np.iinfo(np.int64).min
 _ROUNDING_MARGIN = 1e-6
 
 
@@ -69,18 +69,21 @@ class Search:
 
     Queries that wait for the same page read it together. The queue serves first each query's descent to
     its nearest leaf, and then the pages with the lowest bound on their distance. A query never finds its
-    `own_id`.
+    `own_id`, nor a score below its entry of `floors`.
     """
 
-    def __init__(self, tree: MTree, queries: np.ndarray, own_ids: np.ndarray, k: int):
-        self.scores = np.full((len(queries), k), _NO_SCORE)
+    def __init__(
+        self, tree: MTree, queries: np.ndarray, own_ids: np.ndarray, k: int, floors: np.ndarray | None = None
+    ):
+        self.scores = np.full((len(queries), k), NO_SCORE)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.computed = 0
         self._own_ids = own_ids
+        self._floors = np.full(len(queries), NO_SCORE) if floors is None else floors
         self._squares = np.einsum("ij,ij->i", queries, queries) + float(tree.longest_squared)
         # Doubles multiply faster, and exactly while no sum can pass 2**53.
         self._queries = queries.astype(np.float64) if self._squares.max() < 2**53 else queries
-        self._reach = np.full(len(queries), np.inf)
+        self._reach = self._reach_of(np.arange(len(queries)))
         self._queue, self._arrival = [], count()
         self._enqueue(False, 0, np.arange(len(queries)), np.zeros(len(queries)), np.zeros(len(queries)))
         while self._queue:
@@ -89,7 +92,7 @@ class Search:
 
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every hit, the index of its query, its id and its score."""
-        found = self.scores != _NO_SCORE
+        found = self.scores != NO_SCORE
         return np.nonzero(found)[0], self.ids[found], self.scores[found]
 
     def _enqueue(
@@ -126,7 +129,7 @@ class Search:
         """Merge a leaf's scores into the best so far, and shrink the reach of the queries that gained."""
         worst_score, worst_id = self.scores[queries, -1:], self.ids[queries, -1:]
         better = (scores > worst_score) | ((scores == worst_score) & (ids < worst_id))
-        better &= ids != self._own_ids[queries, None]
+        better &= (ids != self._own_ids[queries, None]) & (scores >= self._floors[queries, None])
         gained, offered = np.nonzero(better)
         if not len(gained):
             return
@@ -137,9 +140,12 @@ class Search:
         order = np.lexsort((ids, ~scores, owners))
         best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = scores[best], ids[best]
-        squares = self._squares[changed]
-        margin = _ROUNDING_MARGIN * np.sqrt(squares)
-        self._reach[changed] = self._distances(squares, self.scores[changed, -1]) + margin
+        self._reach[changed] = self._reach_of(changed)
+
+    def _reach_of(self, queries: np.ndarray) -> np.ndarray:
+        """How far from each query a vector can lie and still be among its best."""
+        squares, worst = self._squares[queries], np.maximum(self.scores[queries, -1], self._floors[queries])
+        return self._distances(squares, worst) + _ROUNDING_MARGIN * np.sqrt(squares)
 
     @staticmethod
     def _distances(squares: np.ndarray, scores: np.ndarray) -> np.ndarray:

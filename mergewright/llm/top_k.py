@@ -1,4 +1,9 @@
-"""Exact top-k search by inner product, over a forest of M-trees stored as a table of pages."""
+"""Exact top-k search by inner product, over a forest of M-trees stored as a table of pages.
+
+Nearby vectors share a region, and a region is split into as many trees as it needs. A query first searches
+one tree of its most promising region. The k-th score found there is a floor, and the query then travels
+only to the regions whose covering radius leaves room for a score that reaches it.
+"""
 
 from dataclasses import dataclass
 from math import ceil
@@ -6,25 +11,31 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.llm.arrays import record_batch
-from mergewright.llm.frames import arrow_schema, ship_library
-from mergewright.llm.m_tree import MTree, Page, Search
+from mergewright.llm.arrays import Columns, record_batch, struct_lists
+from mergewright.llm.frames import arrow_schema, map_batches
+from mergewright.llm.m_tree import NO_SCORE, MTree, Page, Search
+from mergewright.llm.regions import Regions, choose_centres, nearest_centres
 from mergewright.operators.ordering import top_per_group
 from mergewright.sizing import parallelism
 from mergewright.workspace import materialize, materialize_measured
 
 _PAGES = (
-    "tree long, page int, longest_squared long, is_leaf boolean, targets array<long>, vectors array<long>, "
-    "parent_distances array<double>, radii array<double>"
+    "region long, tree long, page int, longest_squared long, is_leaf boolean, targets array<long>, "
+    "vectors array<long>, parent_distances array<double>, radii array<double>"
 )
+_VECTORS = "vec_id long, vector array<long>"
 _HITS = "query_id long, vec_id long, score long"
 # Below this squared length, every inner product fits a bigint.
 _MAX_SQUARED_LENGTH = 9e18
 # A shorter vector takes as much room in a tree as one of so many numbers.
 _NARROWEST = 16
+# A centre is zero beyond so many components, and stands for at least so many sampled vectors.
+_CENTRE_DIMENSIONS, _SAMPLED_PER_CENTRE = 2048, 4
+_ROUTED_AT_ONCE = 1024
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -42,43 +53,54 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `pages` of so many `trees`, which hold every vector once and about `tree_values` numbers each."""
+    """The `pages` of trees that hold every vector once and about `tree_values` numbers each."""
 
     pages: DataFrame
-    trees: int
+    regions: Broadcast[Regions]
     tree_values: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, *, tree_values: int = 2**20, page_size: int = 256) -> "VectorIndex":
-        """Index the result of `quantize`, dealt into trees by id.
+    def build(
+        cls, vectors: DataFrame, *, tree_values: int = 2**20, page_size: int = 256, sample_size: int = 4096
+    ) -> "VectorIndex":
+        """Index every row of `quantize`, around centres that are chosen from `sample_size` of them.
 
-        A tree pads its vectors with zeros to one length, so only those of similar lengths share a tree.
+        A tree pads its vectors with zeros to one length, so only those of similar lengths share a region.
+        There is thus at most one region per centre and power of two, however many vectors there are.
         """
         if page_size < 2:
             raise ValueError("a page needs room for two entries")
-        ship_library(vectors.sparkSession)
-        vectors = materialize(vectors)
-        width = F.pow(2, F.ceil(F.log2(F.greatest(F.size("vector"), F.lit(_NARROWEST)))))
-        trees, number = 0, F.lit(0).cast("long")
-        for own_width, members in sorted(vectors.groupBy(width).count().collect()):
-            own_trees = min(members, ceil(members * own_width / tree_values))
-            among_own = trees + F.pmod(F.xxhash64("vec_id"), F.lit(own_trees))
-            trees, number = trees + own_trees, F.when(width == own_width, among_own).otherwise(number)
-        schema = arrow_schema(_PAGES)
+        spark, schema = vectors.sparkSession, arrow_schema(_PAGES)
+        vectors, measured = materialize_measured(vectors.select("vec_id", "vector"), values=F.sum(_width()))
+        wanted = min((measured["values"] or 1) / tree_values, sample_size / _SAMPLED_PER_CENTRE)
+        centres = _centres(vectors, ceil(wanted), sample_size)
+        placed = materialize(_beside_centres(vectors, centres).withColumn("width", _width()))
+        regions = placed.groupBy("width", "centre").agg(
+            F.max("distance").alias("radius"),
+            F.max("length").alias("longest"),
+            F.count("*").alias("members"),
+            F.least(F.count("*"), F.ceil(F.sum("width") / tree_values)).alias("trees"),
+        )
+        regions = regions.toArrow().sort_by([("width", "ascending"), ("centre", "ascending")])
+        numbered = spark.createDataFrame(regions.append_column("region", pa.array(np.arange(len(regions)))))
+        dealt = placed.join(F.broadcast(numbered), ["width", "centre"]).select(
+            "vec_id", "vector", "region", _own_tree().alias("tree")
+        )
 
         def load(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
-            dimensions = pc.max(pc.list_value_length(rows["vector"])).as_py() or 1
-            tree = MTree.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimensions), page_size)
-            shared = {"tree": rows["tree"][0].as_py(), "longest_squared": tree.longest_squared}
+            tree = MTree.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), page_size)
+            shared = {name: rows[name][0].as_py() for name in ("region", "tree")}
+            shared["longest_squared"] = tree.longest_squared
             pages = [
                 vars(page) | shared | {"page": place, "vectors": page.vectors.ravel()}
                 for place, page in enumerate(tree.pages)
             ]
             return pa.Table.from_pylist(pages, schema)
 
-        dealt = vectors.select("vec_id", "vector", number.alias("tree"))
-        return cls(materialize(dealt.groupBy("tree").applyInArrow(load, _PAGES)), max(trees, 1), tree_values)
+        pages = materialize(dealt.groupBy("region", "tree").applyInArrow(load, _PAGES))
+        routing = Regions(centres, **{name: regions[name].to_numpy() for name in regions.column_names[1:]})
+        return cls(pages, spark.sparkContext.broadcast(routing), tree_values)
 
     def search(self, queries: DataFrame, k: int, *, block_size: int = 4096) -> DataFrame:
         """Each query's `k` highest scores: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -87,9 +109,61 @@ class VectorIndex:
         of different lengths are multiplied as far as both go. One task searches one tree for one block of
         about `block_size` queries.
         """
-        queries, measured = materialize_measured(queries.select("vec_id", "vector"), total=F.count("*"))
-        blocks, tree_values = max(1, ceil(measured["total"] / block_size)), self.tree_values
-        schema = arrow_schema(_HITS)
+        queries = queries.select("vec_id", "vector").where(F.lit(len(self.regions.value.trees) > 0))
+        at_home = materialize(self._first_visits(queries, k))
+        first_hits = materialize(self._visit(at_home.withColumn("floor", F.lit(NO_SCORE)), k, block_size))
+        floors = first_hits.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.when(F.count("*") == k, F.min("score")).alias("floor")
+        )
+        floored = at_home.join(floors, "vec_id", "left")
+        onward = self.further_visits(floored.withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE))))
+        hits = first_hits.unionByName(self._visit(onward, k, block_size))
+        best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+    def further_visits(self, visits: DataFrame) -> DataFrame:
+        """Each visit's query once for every other ``region`` and ``tree`` that may reach its ``floor``."""
+        shared, kept = self.regions, f"{_VECTORS}, floor long, region long, tree long"
+        names = arrow_schema(kept).names
+
+        def route(batch: pa.RecordBatch) -> Columns:
+            regions, vectors = shared.value, batch["vector"]
+            matrix, floors = _matrix(vectors, regions.centres.shape[1]), batch["floor"].to_numpy()
+            asking, reached = regions.can_reach(matrix, _lengths(vectors), floors).nonzero()
+            onward = struct_lists(asking, len(batch), region=reached, trees=regions.trees[reached])
+            return {name: batch[name] for name in names} | {"onward": onward}
+
+        routed = map_batches(
+            visits.select(*names),
+            route,
+            f"{kept}, onward array<struct<region: long, trees: long>>",
+            slice_rows=_ROUTED_AT_ONCE,
+        )
+        return (
+            materialize(routed)
+            .select("vec_id", "vector", "floor", F.struct("region", "tree").alias("done"), F.inline("onward"))
+            .withColumn("tree", F.expr("explode(sequence(0L, trees - 1))"))
+            .where(F.struct("region", "tree") != F.col("done"))
+            .drop("done")
+        )
+
+    def _first_visits(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each query with its most promising ``region``, and one ``tree`` of the ``trees`` there."""
+        shared = self.regions
+
+        def route(batch: pa.RecordBatch) -> Columns:
+            regions, vectors = shared.value, batch["vector"]
+            best = regions.most_promising(_matrix(vectors, regions.centres.shape[1]), k)
+            chosen = {"region": best, "trees": regions.trees[best]}
+            return {"vec_id": batch["vec_id"], "vector": vectors, **chosen}
+
+        columns = f"{_VECTORS}, region long, trees long"
+        routed = map_batches(queries, route, columns, slice_rows=_ROUTED_AT_ONCE)
+        return routed.withColumn("tree", _own_tree())
+
+    def _visit(self, visits: DataFrame, k: int, block_size: int) -> DataFrame:
+        """The best hits of each query in each tree that it visits. Unvisited regions are not shuffled."""
+        schema, tree_values = arrow_schema(_HITS), self.tree_values
 
         def search_tree(pages: pa.Table, block: pa.Table) -> pa.Table:
             if not (len(pages) and len(block)):
@@ -97,28 +171,72 @@ class VectorIndex:
             tree, hits = _tree(pages), []
             dimensions = tree.pages[0].vectors.shape[1]
             for part in block.to_batches(max(1, tree_values // dimensions)):
-                own_ids = part["vec_id"].to_numpy()
-                asked, ids, scores = Search(tree, _matrix(part["vector"], dimensions), own_ids, k).results()
+                own_ids, queries = part["vec_id"].to_numpy(), _matrix(part["vector"], dimensions)
+                asked, ids, scores = Search(tree, queries, own_ids, k, part["floor"].to_numpy()).results()
                 hits.append(
                     record_batch({"query_id": own_ids[asked], "vec_id": ids, "score": scores}, schema)
                 )
             return pa.Table.from_batches(hits)
 
-        pages = self.pages.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-        asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-        asked = asked.withColumn("tree", F.expr(f"explode(sequence(0L, {self.trees - 1}))"))
-        # A search costs far more than its bytes suggest, so its tasks are not left to be merged by size.
-        tasks = min(self.trees * blocks * 2, parallelism(queries.sparkSession))
-        left, right = (
-            side.repartition(tasks, "tree", "block").groupBy("tree", "block") for side in (pages, asked)
+        per_tree = visits.groupBy("region", "trees", "tree").count()
+        blocks, measured = materialize_measured(
+            per_tree.groupBy("region", "trees").agg(F.ceil(F.max("count") / block_size).alias("blocks")),
+            searches=F.sum(F.col("trees") * F.col("blocks")),
         )
-        hits = left.cogroup(right).applyInArrow(search_tree, _HITS)
-        best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+        blocks = F.broadcast(blocks.drop("trees"))  # At most one row per region.
+        pages = self.pages.join(blocks, "region").selectExpr(
+            *self.pages.columns, "explode(sequence(0L, blocks - 1)) AS block"
+        )
+        # This hash must be independent of the one that dealt the query to its first tree.
+        asked = visits.join(blocks, "region").selectExpr(
+            "region", "tree", "vec_id", "vector", "floor", "pmod(xxhash64(vec_id, tree), blocks) AS block"
+        )
+        # A search costs far more than its bytes suggest, so its tasks are not left to be merged by size.
+        tasks = min(2 * (measured["searches"] or 1), parallelism(visits.sparkSession))
+        keys = ("region", "tree", "block")
+        left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (pages, asked))
+        return left.cogroup(right).applyInArrow(search_tree, _HITS)
+
+
+def _width() -> Column:
+    """The room that a ``vector`` takes in a tree: its size, rounded up to a power of two."""
+    return F.pow(2, F.ceil(F.log2(F.greatest(F.size("vector"), F.lit(_NARROWEST))))).cast("long")
+
+
+def _own_tree() -> Column:
+    """One of a region's ``trees``, chosen by id, so that even copies of one vector spread evenly."""
+    return F.pmod(F.xxhash64("vec_id"), F.col("trees"))
+
+
+def _centres(vectors: DataFrame, wanted: int, sample_size: int) -> np.ndarray:
+    cut = vectors.withColumn("vector", F.slice("vector", 1, _CENTRE_DIMENSIONS))
+    sample = cut.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"]
+    return choose_centres(_matrix(sample), wanted) if len(sample) else np.zeros((1, 1))
+
+
+def _beside_centres(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each vector with its ``length``, its nearest ``centre`` and its ``distance`` from that."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def place(batch: pa.RecordBatch) -> Columns:
+        matrix, lengths = _matrix(batch["vector"], shared.value.shape[1]), _lengths(batch["vector"])
+        nearest, distances = nearest_centres(matrix, lengths, shared.value)
+        placed = {"length": lengths, "centre": nearest, "distance": distances}
+        return {"vec_id": batch["vec_id"], "vector": batch["vector"], **placed}
+
+    columns = f"{_VECTORS}, length double, centre long, distance double"
+    return map_batches(vectors, place, columns, slice_rows=_ROUTED_AT_ONCE)
+
+
+def _lengths(vectors: pa.Array) -> np.ndarray:
+    owners = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors).to_numpy())
+    squares = pc.list_flatten(vectors).to_numpy().astype(np.float64) ** 2
+    return np.sqrt(np.bincount(owners, squares, len(vectors)))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """The vectors cut or padded to `dimensions`; what is cut would only be multiplied by zeros."""
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
+    """The vectors padded to one size, or cut to `dimensions` where the rest would be multiplied by zeros."""
+    dimensions = dimensions or pc.max(pc.list_value_length(vectors)).as_py() or 1
     vectors = pc.list_slice(vectors, 0, dimensions)
     matrix = np.zeros((len(vectors), dimensions), np.int64)
     filled = np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from mergewright.llm.m_tree import MTree, Search
+from mergewright.llm.regions import Regions, choose_centres, nearest_centres
 from mergewright.llm.top_k import VectorIndex, quantize
 from mergewright.sources.literals import small_table
 from tests.llm.support import with_clashing_columns
@@ -44,8 +45,44 @@ def test_stored_bounds_spare_most_products_where_vectors_cluster():
     assert search.computed < 0.15 * 100 * len(vectors)
 
 
-def test_a_forest_searched_in_blocks_finds_what_brute_force_finds(spark, at_scale):
-    vectors = CLOUDS["tied"]
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_a_floor_keeps_exactly_the_hits_that_reach_it(cloud):
+    vectors = CLOUDS[cloud]
+    ids = np.arange(len(vectors))
+    expected = best_by_brute_force(ids, vectors, 0, 5)
+    floor = expected[1][1]
+    tree = MTree.build(ids, vectors, 16)
+    _, found, scores = Search(tree, vectors[:1], ids[:1], 5, np.array([floor])).results()
+    assert list(zip(found, scores)) == [hit for hit in expected if hit[1] >= floor]
+
+
+@pytest.mark.parametrize("cloud", CLOUDS)
+@pytest.mark.parametrize("dimensions", [1, None])
+def test_no_region_is_ruled_out_for_a_score_that_it_holds(cloud, dimensions):
+    vectors = CLOUDS[cloud]
+    cut, lengths = vectors[:, :dimensions], np.linalg.norm(vectors, axis=1)
+    centres = choose_centres(cut[::2], 20)
+    nearest, distances = nearest_centres(cut, lengths, centres)
+    for centre in np.unique(nearest):
+        own = nearest == centre
+        entry = (centre, distances[own].max(), lengths[own].max(), own.sum(), 1)
+        region = Regions(centres, *(np.array([value]) for value in entry))
+        assert region.can_reach(cut, lengths, (vectors @ vectors[own].T).max(axis=1)).all()
+
+
+def test_queries_travel_to_few_trees_where_vectors_cluster(spark):
+    vectors = CLOUDS["clustered"]
+    rows = small_table(spark, enumerate(vectors), "vec_id long, vector array<long>")
+    index = VectorIndex.build(rows, tree_values=1600)
+    floors = np.sort(vectors[:100] @ vectors.T)[:, -20]
+    first = [(query, vectors[query], floor, -1, 0) for query, floor in enumerate(floors)]
+    visits = small_table(spark, first, "vec_id long, vector array<long>, floor long, region long, tree long")
+    assert 100 <= index.further_visits(visits).count() < 0.1 * 100 * index.regions.value.trees.sum()
+
+
+@pytest.mark.parametrize("cloud", ["tied", "clustered", "copies"])
+def test_a_forest_searched_in_blocks_finds_what_brute_force_finds(spark, at_scale, cloud):
+    vectors = CLOUDS[cloud]
     ids, rows = np.arange(len(vectors)), small_table(
         spark, enumerate(vectors), "vec_id long, vector array<long>"
     )
