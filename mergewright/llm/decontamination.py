@@ -4,8 +4,8 @@ A *seed* hashes the words at the 1s of a mask and ignores those at its 0s (Ma et
 are chosen so that, wherever the tolerated substitutions fall in a window, some mask fits between them.
 Seeds of the documents are joined with seeds of the benchmark, and the words around each hit are compared.
 
-The benchmark may have any size. A Bloom filter of its seeds, which has a fixed one, keeps nearly all
-of the corpus's seeds out of the shuffle.
+The benchmark may have any size. A Bloom filter of its seeds, which grows with it up to a bound, keeps
+nearly all of the corpus's seeds out of the shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,11 +23,13 @@ from mergewright.llm.arrays import GOLDEN, Columns, mixed, strings
 from mergewright.llm.frames import TEXT_KEY, join_results, map_batches, text_key
 from mergewright.llm.words import Words
 from mergewright.operators.skew import salted_join
-from mergewright.workspace import materialize
+from mergewright.workspace import materialize, materialize_counted
 
 _SEEDS = f"{TEXT_KEY}, seed long, start long, end long, n_words long, context array<long>"
 # The filter tests the bit fields of a seed that start here.
 _PROBE_SHIFTS = (0, 11, 22, 33)
+# With four probes, so many bits let fewer than one stray seed in a million pass.
+_FILTER_BITS_PER_SEED = 128
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class SeedScheme:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme(), *, filter_bits: int = 2**26
+    docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme(), *, max_filter_bits: int = 2**29
 ) -> DataFrame:
     """Add ``contaminated``, and ``overlaps`` with each benchmark item (``item_id``, ``text``) that is found.
 
@@ -70,14 +72,14 @@ def find_contamination(
     agree is found only whole, and one shorter than every mask is too short to be evidence and never is.
 
     Only a row's text counts, so repeated rows and null ids need no care. Null and empty texts are clean,
-    and items without an id are reported under a null one. `filter_bits` changes only the cost: allow 100
-    for each word of the benchmark.
+    and items without an id are reported under a null one. `max_filter_bits` bounds what is broadcast,
+    and changes only the cost; the default suits a benchmark of up to five million words.
     """
     items = benchmark.select(text_key("item_id"), "text")
     seeds = map_batches(items, lambda batch: _seeds(batch, scheme, padding=0), _SEEDS)
     wanted = seeds.selectExpr("seed", "key.id AS item_id", "n_words AS item_words", "context AS item_context")
-    wanted = materialize(wanted.distinct())
-    may_be_wanted = _bloom_filter(wanted, filter_bits)
+    wanted, n_seeds = materialize_counted(wanted.distinct())
+    may_be_wanted = _bloom_filter(wanted, min(n_seeds * _FILTER_BITS_PER_SEED, max_filter_bits))
     texts = docs.select(text_key("doc_id"), "text")
     hits = materialize(map_batches(texts, lambda batch: _seeds(batch, scheme, 1, may_be_wanted), _SEEDS))
 

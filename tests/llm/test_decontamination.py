@@ -15,8 +15,9 @@ def benchmark(spark, items):
     return small_table(spark, items, "item_id long, text string")
 
 
-def found_items(spark, texts, items) -> list[set]:
-    result = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+def found_items(spark, texts, items, **options) -> list[set]:
+    docs = documents(spark, enumerate(texts))
+    result = find_contamination(docs, benchmark(spark, enumerate(items)), **options)
     rows = result.orderBy("doc_id").collect()
     assert all(row.contaminated == bool(row.overlaps) for row in rows)
     return [{overlap.item_id for overlap in row.overlaps} for row in rows]
@@ -75,6 +76,11 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert found == [(False, [])] * 3 + [(True, [None, 1])] * 3
 
 
+def test_a_filter_that_lets_every_seed_pass_changes_no_result(spark):
+    filler, other = (prose(random.Random(seed), 500) for seed in (2, 3))
+    assert found_items(spark, [other, QUESTION], [filler, QUESTION], max_filter_bits=64) == [set(), {1}]
+
+
 def test_either_table_may_be_empty(spark):
     assert found_items(spark, [QUESTION], []) == [set()]
     assert found_items(spark, [], [QUESTION]) == []
