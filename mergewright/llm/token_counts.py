@@ -8,6 +8,7 @@ the two see the same text. No merge crosses a pre-token. If some seam of a docum
 the document is encoded again with wider overlaps.
 """
 
+from math import ceil
 from pathlib import Path
 
 import numpy as np
@@ -21,10 +22,10 @@ from mergewright.llm.arrays import Columns, changes, strings
 from mergewright.llm.frames import add_from_text, columns_except, map_batches
 from mergewright.llm.tokenizing import Encoder
 from mergewright.operators.stacking import union_all
-from mergewright.sizing import heavy_tasks
-from mergewright.workspace import materialize_counted, materialize_measured
+from mergewright.workspace import materialize_measured
 
 _WIDENING = 8
+_CHARS_PER_TASK = 2**22
 
 
 def count_tokens(
@@ -50,18 +51,21 @@ def count_tokens(
     numbered = docs.where(is_huge).select(
         F.monotonically_increasing_id().alias("doc"), F.struct("*").alias("row")
     )
-    pending, remaining = materialize_counted(numbered)
-    while remaining:
-        chunks = _encode_chunks(pending, shared, max(chunk_chars, 2 * overlap_chars), overlap_chars)
-        counts, measured = materialize_measured(_splice(chunks), unaligned=F.count_if(F.isnull("n_tokens")))
+    pending, left = materialize_measured(numbered, chars=F.sum(F.length("row.text")))
+    while left["chars"]:
+        size = max(chunk_chars, 2 * overlap_chars)
+        tasks = max(ceil(left["chars"] / _CHARS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
+        spliced = _splice(_encode_chunks(pending, shared, size, overlap_chars, tasks))
+        unaligned = F.when(F.isnull("n_tokens"), F.col("chunks") * size)
+        counts, left = materialize_measured(spliced, chars=F.sum(unaligned))
         aligned = pending.join(counts.dropna(), "doc")
         counted.append(aligned.select(*columns_except(docs.columns, ["n_tokens"], "row"), "n_tokens"))
         pending = pending.join(counts.where(F.isnull("n_tokens")), "doc", "left_semi")
-        remaining, overlap_chars = measured["unaligned"], overlap_chars * _WIDENING
+        overlap_chars *= _WIDENING
     return union_all(counted)
 
 
-def _encode_chunks(docs: DataFrame, encoder: Broadcast, size: int, overlap: int) -> DataFrame:
+def _encode_chunks(docs: DataFrame, encoder: Broadcast, size: int, overlap: int, tasks: int) -> DataFrame:
     """Per chunk, a ``head`` and a ``tail`` that map possible splices to the chunk's tokens before them."""
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -90,7 +94,7 @@ def _encode_chunks(docs: DataFrame, encoder: Broadcast, size: int, overlap: int)
     chunks = map_batches(
         docs.select("doc", "row.text"), cut, "doc long, start long, is_last boolean, text string"
     )
-    spread = chunks.repartition(heavy_tasks(docs), "doc", "start")
+    spread = chunks.repartition(tasks, "doc", "start")
     return map_batches(spread, encode, "doc long, start long, head map<long, long>, tail map<long, long>")
 
 
@@ -115,11 +119,12 @@ def _boundaries(
 
 
 def _splice(chunks: DataFrame) -> DataFrame:
-    """Each document's ``n_tokens``, or null if the chunks at one of its seams share no boundary."""
+    """Each document's ``chunks``, and its ``n_tokens`` unless those at some seam share no boundary."""
     # The last chunk is spliced to nothing at the place -1.
     nothing = F.create_map(F.lit(-1).cast("long"), F.lit(0).cast("long"))
     following = F.coalesce(F.lead("head").over(Window.partitionBy("doc").orderBy("start")), nothing)
     seams = chunks.select("doc", "tail", following.alias("head"))
     place = F.array_min(F.array_intersect(F.map_keys("tail"), F.map_keys("head")))
     gained = F.col("tail")[place] - F.col("head")[place]
-    return seams.groupBy("doc").agg(F.when(F.bool_and(place.isNotNull()), F.sum(gained)).alias("n_tokens"))
+    n_tokens = F.when(F.bool_and(place.isNotNull()), F.sum(gained))
+    return seams.groupBy("doc").agg(F.count("*").alias("chunks"), n_tokens.alias("n_tokens"))

@@ -60,9 +60,9 @@ def test_only_documents_with_an_unaligned_seam_get_wider_overlaps(spark, tokeniz
     texts = [plain, plain[: 2**15 - 300] + "x" * 600 + plain[:5000]]
     rounds, encode = [], token_counts._encode_chunks
 
-    def recorded(docs, encoder, size, overlap):
+    def recorded(docs, encoder, size, overlap, tasks):
         rounds.append((docs.count(), overlap))
-        return encode(docs, encoder, size, overlap)
+        return encode(docs, encoder, size, overlap, tasks)
 
     monkeypatch.setattr(token_counts, "_encode_chunks", recorded)
     result = count_tokens(documents(spark, enumerate(texts)), path)
