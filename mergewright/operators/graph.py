@@ -1,13 +1,13 @@
 """Walks over links of any depth.
 
 Links are rows of ``node`` and ``parent``; the `scope` columns, if any, separate independent graphs.
-Every walk doubles its reach in each pass, so a depth of d takes about log2(d) joins. Each pass is
+A walk from all nodes doubles its reach in each pass, so a depth of d takes about log2(d) joins. Each pass is
 written to the shared folder, and nodes that many others point to are salted.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergewright.operators.skew import salted_join
@@ -67,6 +67,23 @@ def ancestors(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return paths.withColumnRenamed("parent", "ancestor")
 
 
+def ancestors_of(links: DataFrame, starts: Column, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows of `ancestors` whose ``node`` meets the condition `starts`.
+
+    This takes one pass per level, but builds no path of any other node. Prefer it when the starts are few.
+    """
+    pair = [*scope, "node", "parent"]
+    proper = F.col("node") != F.col("parent")
+    links, found = materialize_measured(links.where(proper).select(*pair).distinct(), new=F.count_if(starts))
+    levels = [links.where(starts).withColumn("depth", F.lit(1))]
+    while found["new"]:
+        reached = _with_onward(levels[-1], links, scope, "inner").select(*scope, "node", "onward.parent")
+        unseen = reached.where(proper).distinct().join(union_all(levels), pair, "left_anti")
+        level, found = materialize_measured(unseen, new=F.count("*"))
+        levels.append(level.withColumn("depth", F.lit(len(levels) + 1)))
+    return union_all(levels).withColumnRenamed("parent", "ancestor")
+
+
 def dependency_levels(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each linked node, the length of its longest walk as ``level``; null if it can reach a cycle."""
     # A walk that has ended keeps its length and has a null parent.

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.operators.graph import ancestors
+from mergewright.operators.graph import ancestors, ancestors_of
 from mergewright.operators.skew import salted_join, with_group_totals
 from mergewright.operators.stacking import union_all
 from mergewright.plans.cutover.catalog import is_object
@@ -81,15 +81,10 @@ def inherited_roles(catalog: DataFrame, members: Collection[str] | None = None)
     """Each role whose rights a member inherits, with the fewest links to it; optionally for some members."""
     inherits = grants(catalog, "role").where(F.col("privilege") == "INHERIT")
     links = inherits.select("db_id", F.col("grantee").alias("node"), F.col("object_name").alias("parent"))
-    wanted = F.lit(True) if members is None else F.col("node").isin(*members)
-    if members is not None:
-        # Other members matter only if they pass rights on, which leaves out the mass of plain logins.
-        groups = links.select("db_id", F.col("parent").alias("node")).distinct()
-        passing_on = salted_join(
-            links.where(~wanted), groups, ["db_id", "node"], "left_semi", spread_by=["parent"]
-        )
-        links = links.where(wanted).unionByName(passing_on)
-    reached = ancestors(links, ["db_id"]).where(wanted)
+    if members is None:
+        reached = ancestors(links, ["db_id"])
+    else:
+        reached = ancestors_of(links, F.col("node").isin(*members), ["db_id"])
     return reached.withColumnsRenamed({"node": "member_name", "ancestor": "role_name"})
 
 

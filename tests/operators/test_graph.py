@@ -3,8 +3,15 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
-
-from mergewright.operators.graph import ancestors, connected_components, dependency_levels, follow_chains
+from pyspark.sql import functions as F
+
+from mergewright.operators.graph import (
+    ancestors,
+    ancestors_of,
+    connected_components,
+    dependency_levels,
+    follow_chains,
+)
 from mergewright.sources.literals import small_table
 from tests.support import assert_rows
 
@@ -63,6 +70,18 @@ def test_ancestors_have_their_shortest_distance(spark):
     assert_rows(ancestors(links(spark, pairs)), expected)
 
 
+@pytest.mark.parametrize("starts", [(100, 102, 200, 300, 301), (0,)], ids=["linked", "unlinked"])
+def test_a_walk_from_some_nodes_finds_their_ancestors_only(spark, starts):
+    pairs = CHAIN[:4] + CYCLES + STAR + SHORTCUTS
+    expected = [
+        (node, other, depth)
+        for node, others in distances(pairs).items()
+        for other, depth in others.items()
+        if node in starts and other != node
+    ]
+    assert_rows(ancestors_of(links(spark, pairs), F.col("node").isin(*starts)), expected)
+
+
 def test_a_level_is_the_longest_walk_unless_a_cycle_can_be_reached(spark):
     pairs = CHAIN + CYCLES + SHORTCUTS
     expected = (
