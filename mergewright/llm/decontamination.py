@@ -10,9 +10,7 @@ nearly all of the corpus's seeds out of the shuffle.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -157,7 +155,11 @@ def _bloom_filter(seeds: DataFrame, bits: int) -> Callable[[np.ndarray], np.ndar
 
 def _most_agreeing(scheme: SeedScheme) -> Column:
     """The most equal words in any one window of the two contexts."""
-    width = len(scheme.context)
-    equal = [(F.col("context")[place] == F.col("item_context")[place]).cast("int") for place in range(width)]
-    windows = (equal[first : first + scheme.window] for first in range(width - scheme.window + 1))
-    return F.array_max(F.array(*(reduce(add, window) for window in windows)))
+    firsts = range(1, len(scheme.context) - scheme.window + 2)
+
+    def best_window(equal: Column) -> Column:
+        windows = (F.slice(equal, first, scheme.window) for first in firsts)
+        return F.array_max(F.array(*(F.size(F.array_remove(window, False)) for window in windows)))
+
+    # Bound to a lambda's argument, the words are compared once rather than once per window.
+    return F.transform(F.array(F.zip_with("context", "item_context", lambda a, b: a == b)), best_window)[0]
