@@ -59,6 +59,7 @@ def filter_urls(
     The longest rule that fits decides; between equally long ones, blocking wins. Without one, a page is
     blocked if its host's distrust is at least `min_distrust` and more than its trust. A host is a seed
     if rules give one verdict to most of its pages, or if `seeds` (``host``, ``verdict``) lists it.
+    In a crawl of any size, scores are exact to within `tolerance` times a positive `min_distrust`.
 
     A URL that is null or has no ``://`` has an empty host and path, no reputation, and is allowed. Null
     HTML has no links. Links count once per pair of hosts, so repeated rows change no score that links
@@ -67,7 +68,8 @@ def filter_urls(
     located = _locate(pages, rules)
     from_rules, links = _seeds(located), host_links(pages)
     seeds = from_rules if seeds is None else from_rules.union(seeds.select(_lower("host"), "verdict"))
-    scores = materialize(host_reputation(links, seeds, damping=damping, tolerance=tolerance))
+    max_error = tolerance * min_distrust if 0 < min_distrust < 1 else tolerance
+    scores = materialize(host_reputation(links, seeds, damping=damping, tolerance=max_error))
 
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
     by_links = F.when((distrust >= min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
@@ -115,28 +117,22 @@ def host_reputation(
 
     A seed starts with a score of 1, so that thresholds mean the same in a graph of any size. In each pass
     a host hands `damping` of what it has just received to its neighbours in equal shares; a host without
-    any hands on nothing. Passes end when less than `tolerance` of either kind of seed mass is moving.
-    `list_size` changes only how the graph is stored.
+    any hands on nothing. Passes end when all further ones could add less than `tolerance` to all scores
+    together, however many seeds there are. `list_size` changes only how the graph is stored.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("scores converge only with a damping below 1 and a positive tolerance")
     graph = LinkGraph.build(links, list_size)
     seeds = seeds.select(*_NODE).where(F.col("host") != "").distinct()
-    wave, seeded = materialize_measured(
-        graph.with_degrees(seeds).withColumn("mass", F.lit(1.0)),
-        **{verdict: F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK)},
-        moving=F.bool_or(F.col("degree") > 0),
+    wave, measured = materialize_measured(
+        graph.with_degrees(seeds).withColumn("mass", F.lit(1.0)), moving=F.bool_or(F.col("degree") > 0)
     )
-    trust_moves, distrust_moves = (
-        F.sum(F.when(F.col("degree") > 0, _mass(verdict))) >= tolerance * max(seeded[verdict], 1)
-        for verdict in (ALLOW, BLOCK)
-    )
-    waves, measured = [wave], seeded
+    # Each wave is at most `damping` of the one before, so a geometric series bounds all later ones.
+    to_come = F.sum(F.when(F.col("degree") > 0, F.col("mass"))) * damping / (1 - damping)
+    waves = [wave]
     while measured["moving"]:
         with lean_steps(links.sparkSession):
-            wave, measured = materialize_measured(
-                graph.hand_on(wave, damping), moving=trust_moves | distrust_moves
-            )
+            wave, measured = materialize_measured(graph.hand_on(wave, damping), moving=to_come >= tolerance)
         waves.append(wave)
     totals = F.sum(_mass(ALLOW)).alias("trust"), F.sum(_mass(BLOCK)).alias("distrust")
     return union_all(waves).groupBy("host").agg(*totals)

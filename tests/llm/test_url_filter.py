@@ -102,6 +102,41 @@ def test_linking_to_blocked_hosts_blocks_a_host_unless_it_is_trusted(spark):
     assert {row.host for row in blocked.collect()} == {"spam.test", "farm.test", "feeder.test", "fan.test"}
 
 
+def test_thousands_of_unlinked_seeds_change_no_verdict_or_score_on_a_chain(spark):
+    chains = [
+        linking("feeder.test", "farm.test"),
+        linking("farm.test", "spam.bad.test"),
+        linking("spam.bad.test"),
+        linking("library.good.test", "editor.test"),
+        linking("editor.test", "reporter.test"),
+        linking("reporter.test"),
+    ]
+    unlinked = [linking(f"{number}.{kind}.test") for number in range(3000) for kind in ("bad", "good")]
+    rules = [Rule(BLOCK, "bad.test"), Rule(ALLOW, "good.test")]
+
+    def judged(web):
+        rows = filter_urls(pages(spark, web), rules).where(f"page_id < {len(chains)}").collect()
+        return {row.host: (row.verdict, row.trust, row.distrust) for row in rows}
+
+    alone = judged(chains)
+    assert alone["feeder.test"] == (BLOCK, 0, pytest.approx(0.85**2))
+    assert alone["reporter.test"] == (ALLOW, pytest.approx(0.85**2), 0)
+    assert judged(chains + unlinked) == alone
+
+
+def test_scores_on_cycles_lack_less_than_the_tolerance_in_all(spark):
+    links = spark.range(200).selectExpr("string(id) AS source", "string(id ^ 1) AS target")
+    seeds = links.selectExpr("source AS host", f"'{BLOCK}' AS verdict")
+    scores = host_reputation(links, seeds, damping=0.6, tolerance=0.1).collect()
+    assert sum(row.distrust for row in scores) == pytest.approx(200 / (1 - 0.6), abs=0.1)
+
+
+def test_a_low_threshold_is_followed_as_far_as_it_blocks(spark):
+    chain = [linking("0.test"), *(linking(f"{step}.test", f"{step - 1}.test") for step in range(1, 8))]
+    judged = filter_urls(pages(spark, chain), [Rule(BLOCK, "0.test")], min_distrust=5e-6, damping=0.1)
+    assert_rows(judged.where("verdict = 'block'").select("host"), [(f"{step}.test",) for step in range(6)])
+
+
 def test_repeated_rows_extra_columns_and_empty_tables(spark):
     rows = small_table(spark, [(None, "http://a.net/", "")] * 2, "page_id long, url string, html string")
     result = filter_urls(with_clashing_columns(rows, "host", "rule", "ruling", "trust"), URL_RULES)
