@@ -12,17 +12,18 @@ from mergewright.functions.vectors import unit_vector
 MODEL_NAME = "chair_model"
 
 
-def train(labelled: DataFrame, max_chairs: int = 100) -> PipelineModel | None:
+def train(labelled: DataFrame) -> PipelineModel | None:
     """Fit a multinomial logistic regression to rows of ``vector`` and ``chair``; None without rows.
 
-    The model knows the `max_chairs` most common chairs, which bounds its size if chairs are free text.
+    Every chair is learnt, so the model grows by one vector of weights with each distinct chair.
     """
-    common = labelled.groupBy("chair").count().orderBy(F.desc("count"), "chair").limit(max_chairs)
-    chairs = sorted(row.chair for row in common.collect())
+    chairs = sorted(row.chair for row in labelled.select("chair").distinct().collect())
     if not chairs:
         return None
-    indexer = StringIndexerModel.from_labels(chairs, "chair", "label", handleInvalid="skip")
+    indexer = StringIndexerModel.from_labels(chairs, "chair", "label")
     regression = LogisticRegression(family="multinomial", regParam=0.02, maxIter=15, tol=1e-4)
+    # A task scores a block of rows against all chairs at once, so many chairs need smaller blocks.
+    regression.setMaxBlockSizeInMB(min(1.0, 100 / len(chairs)))
     model = regression.fit(indexer.transform(_with_features(labelled)))
     return PipelineModel(
         [model, IndexToString(inputCol="prediction", outputCol="chair_inferred", labels=chairs)]

@@ -49,6 +49,15 @@ def test_a_newer_profile_gets_a_taught_chair_whatever_it_declares(spark, tmp_pat
     assert 0.5 < row.confidence <= 1 if taught else row.confidence is None
 
 
+def test_the_rarest_of_many_chairs_are_inferred_too(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(130, 32)).tolist()
+    seats = [{"chair": f"chair {number}", "embedding": vector} for number, vector in enumerate(vectors)]
+    newer = [{"id": key, **seat, **NEW} for key, seat in enumerate(seats)]
+    older = [{"id": key, **seat, **OLD} for key, seat in enumerate(seats + seats[:100], len(newer))]
+    inferred = jobs.infer_chair(spark, write_tables(tmp_path, executives=older + newer))
+    assert_rows(inferred.select("id", "chair_inferred"), [(row["id"], row["chair"]) for row in newer])
+
+
 def test_win_probabilities_rank_and_average_like_the_outcomes(spark, data_dir, target):
     predicted = jobs.deal_win_probability(spark, data_dir, target_dir=target.root).toPandas()
     closed = predicted.merge(pd.read_parquet(f"{data_dir}/deals.parquet")).query("status in ('won', 'lost')")
