@@ -1,8 +1,8 @@
 """Each corpus operator with its production settings, applied to a whole table of a data folder.
 
 The tables are ``documents`` (doc_id, text, ...), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
-embedding), ``benchmark`` (item_id, text) and ``labels`` (doc_id, toxic). The jobs report digests rather
-than texts, so that runs can be compared; call the operators for the texts themselves.
+embedding, label), ``benchmark`` (item_id, text) and ``labels`` (doc_id, toxic). The jobs report digests
+rather than texts, so that runs can be compared; call the operators for the texts themselves.
 """
 
 import os
@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergewright.llm.decontamination import find_contamination
+from mergewright.llm.hard_negatives import mine_hard_negatives
 from mergewright.llm.html_extraction import extract_main_text, fit_block_classifier
+from mergewright.llm.line_dedup import LineRule, remove_common_lines
 from mergewright.llm.packing import assign_sequences, token_pieces
 from mergewright.llm.simhash import group_near_duplicates
 from mergewright.llm.substring_dedup import remove_repeated_passages
@@ -21,7 +23,9 @@ from mergewright.llm.token_counts import count_tokens
 from mergewright.llm.top_k import VectorIndex, quantize
 from mergewright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from mergewright.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, suspect_hosts
+from mergewright.llm.whitening import exact_deviation, fit_whitening, identity_error, whiten
 from mergewright.sources.tables import table_path
+from mergewright.workspace import materialize
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -34,6 +38,7 @@ SUSPECT_WORDS = "casino poker bets betting adult porn xxx escort pills viagra ad
 TOXIC_SCORE = 0.7
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 TRAINING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
+COMMON_LINES = LineRule(min_chars=40, min_documents=5, keep_last=True)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +95,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many long lines each document loses because five or more hold them, and a digest of the rest."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_common_lines(docs, COMMON_LINES).selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it is over the limit."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
@@ -113,6 +126,33 @@ def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 5, query_eve
     return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
+def training_triples(embeddings: DataFrame, *, anchor_every: int = 100) -> DataFrame:
+    """Five positives with ten hard negatives each, for every id that is a multiple of `anchor_every`."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def whitening_report(vectors: DataFrame, *, components: int = 32, padding: int = 0) -> DataFrame:
+    """One row per ``vec_id`` and ``component`` of its whole-number ``vector``, with the checks of the fit.
+
+    ``n`` vectors were fitted, ``deviation`` is n² times the squared distance from their mean, ``explained``
+    is the component's share of the variance, and ``identity_error`` says how far from white the result is.
+    """
+    vectors = materialize(vectors.select("vec_id", "vector"))
+    model = fit_whitening(vectors, "vector", components=components, padding=padding)
+    deviation = exact_deviation(vectors, "vector", padding=padding).alias("deviation")
+    whitened = materialize(whiten(vectors, model, "vector").select("vec_id", deviation, "whitened"))
+    coordinates = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
