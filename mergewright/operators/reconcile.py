@@ -1,36 +1,33 @@
 """Finding the rows on which two copies of a table disagree."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
 
 from mergewright.operators.merge import compare_to_source
+from mergewright.operators.range_checksums import find_suspects, row_fingerprint
 from mergewright.workspace import materialize
 
 
-def row_fingerprint(columns: Sequence[StructField]) -> Column:
-    """A 64-bit hash of a row's values and of where its nulls are, which hashing alone would skip."""
-    values = [F.col(f"`{column.name}`") for column in columns]
-    flat = (
-        v if isinstance(c.dataType, AtomicType) else F.to_json(v)
-        for c, v in zip(columns, values, strict=True)
-    )
-    return F.xxhash64(*flat, *map(F.isnull, values))
+def in_shared_columns(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with only the columns that both have, in the target's order and types."""
+    shared = [column for column in target.schema if column.name in source.columns]
+    typed = [F.col(f"`{column.name}`").cast(column.dataType) for column in shared]
+    return source.select(*typed), target.select(*typed)
 
 
 def differing_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Each value of the unique `key` whose row differs in the columns that both sides have.
 
     ``problem`` is missing or extra from the target's point of view, or changed, with the ``differing``
-    columns. Only keys and 64-bit fingerprints are shuffled; whole rows are compared just where those differ.
+    columns. Only the keys and 64-bit fingerprints of ranges with unequal checksums are shuffled, and whole
+    rows are compared just where those differ.
     """
-    shared = [column for column in target.schema if column.name in source.columns]
-    source = source.select(*(F.col(column.name).cast(column.dataType) for column in shared))
+    sides = in_shared_columns(source, target)
+    suspects = find_suspects(*sides, [key])
+    source, target = (rows.where(suspects.condition) for rows in sides)
     columns = [name for name in source.columns if name != key]
 
-    fingerprint = row_fingerprint(shared)
+    fingerprint = row_fingerprint(target.schema.fields)
     problem = (
         F.when(F.isnull("arrived"), "missing")
         .when(F.isnull("sent"), "extra")

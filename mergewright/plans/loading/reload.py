@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from mergewright.operators.conform import conform
-from mergewright.operators.reconcile import row_fingerprint
+from mergewright.operators.range_checksums import row_fingerprint, unmatched_rows
 from mergewright.plans.results import TableOutcome
 from mergewright.sizing import estimated_bytes
 from mergewright.sources.schemas import TableSpec
@@ -29,7 +29,7 @@ def reload_table(
     measured = _hashed(wanted).observe(sent, F.expr(_CHECKSUM), F.count("*").alias("rows"))
     written = draft.write(spec.name, measured.drop("_hash"))
     arrived, source_count = record_statistics(draft, spec.name, F.expr(_CHECKSUM)), sent.get["rows"]
-    divergent = 0 if arrived.checksum == sent.get["checksum"] else written.exceptAll(wanted).count()
+    divergent = 0 if arrived.checksum == sent.get["checksum"] else _count_damage(spec, wanted, written)
     outcome = TableOutcome(spec.name, source_count, source_count, source_count, arrived.rows, divergent)
     log.info("reloaded %s", outcome)
     return outcome
@@ -58,5 +58,15 @@ def record_statistics(draft: Draft, name: str, *aggregates: Column) -> Row:
     return found
 
 
+def _count_damage(spec: TableSpec, wanted: DataFrame, written: DataFrame) -> int:
+    """The number of written rows that the source does not have. The keys where they lie are logged."""
+    key = [spec.serial] if spec.serial else []
+    extremes = (extreme(F.struct(*key)) for extreme in (F.min, F.max))
+    extra, first, last = unmatched_rows(wanted, written, key).agg(F.sum("extra_rows"), *extremes).first()
+    if first:
+        log.error("%s differs from its source from %s %s to %s", spec.name, spec.serial, first[0], last[0])
+    return extra or 0
+
+
 def _hashed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_hash", row_fingerprint(rows.schema.fields))
