@@ -13,6 +13,10 @@ class VerificationFailed(MergewrightError):
     """What was written does not match its source, or breaks a constraint."""
 
 
+class RolledBack(VerificationFailed):
+    """A database did not hold what was sent to it, so its transaction was not committed."""
+
+
 class PublishConflict(MergewrightError):
     """Another run published to the same target first."""
 

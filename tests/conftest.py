@@ -5,6 +5,7 @@ import hypothesis
 import pytest
 
 from mergewright.session import build_session, spark_settings
+from mergewright.sources.jdbc import embedded_database
 from mergewright.sources.target import Target
 from tests.support import AS_IF_LARGE
 
@@ -20,8 +21,13 @@ hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -37,6 +43,12 @@ def target(spark, tmp_path) -> Target:
     return Target(spark, str(tmp_path / "target"))
 
 
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as connected:
+        yield connected
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small tables take the paths of large ones: no broadcasts and no merged partitions."""
