@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from mergewright.operators.constraints import duplicate_keys, rule_violations
 from mergewright.operators.statistics import estimated_statistics, exact_statistics, tables_without_statistics
+from mergewright.plans.loading.analysis import analyze, planner_statistics
 from mergewright.plans.quality import integrity
 from mergewright.plans.quality.rules import FOREIGN_KEYS, ROW_RULES, UNIQUE_KEYS
 from mergewright.plans.results import fails_on
-from mergewright.sources.tables import read_tables
+from mergewright.sources.files import Folder
+from mergewright.sources.schemas import TABLES
+from mergewright.sources.tables import read_tables, table_path
 from mergewright.sources.target import Target
 
 log = logging.getLogger(__name__)
@@ -77,6 +80,28 @@ def table_statistics(
     return stored
 
 
+def analyze_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = ANALYZED_TABLES,
+    catalog: str = "mergewright",
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Give Spark's optimiser the statistics of `tables`, for all later jobs that read them, and list those.
+
+    A target is analysed where it is. The tables of a plain data folder are published to `target_dir` first,
+    without being copied. SQL finds each as a view in the namespace `catalog`.
+    """
+    read_tables(spark, data_dir, *tables)
+    is_target = Target(spark, data_dir).current().number > 0
+    draft = Target(spark, data_dir if is_target else target_dir).draft()
+    for name in () if is_target else tables:
+        draft.declare(TABLES[name], table_path(Folder(spark, data_dir).absolute_path(), name))
+    analyze(draft, tables, catalog)
+    return planner_statistics(draft.publish(), tables)
+
+
 def approx_column_statistics(
     spark: SparkSession, data_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small metadata files on whatever file system the cluster is configured for."""
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +20,11 @@ class Folder:
     def absolute_path(self) -> str:
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def absolute_paths(self, paths: Iterable[str]) -> list[str]:
+        """The paths, of which those inside this folder are made absolute."""
+        own, inside = self.absolute_path(), f"{self.path}/"
+        return [f"{own}/{path.removeprefix(inside)}" if path.startswith(inside) else path for path in paths]
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or []]

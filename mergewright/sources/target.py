@@ -20,6 +20,7 @@ from mergewright.errors import PublishConflict
 from mergewright.sources.files import Folder
 from mergewright.sources.literals import small_table
 from mergewright.sources.schemas import TableSpec
+from mergewright.sources.spark_catalog import CatalogTable
 from mergewright.workspace import new_folder
 
 # The number of folders that a table, or one period of it, may have before it is rewritten as one.
@@ -28,7 +29,14 @@ MAX_FOLDERS = 64
 # A table may be divided into parts, by a date or by a bucket number, each with folders of its own.
 Part = date | int
 
+# The number of records that a release keeps. Older ones are let go, and their folders listed as unused.
+MAX_RECORDS = 100
+
+# The property of a release that names the namespace in Spark's catalog where its tables are analysed.
+CATALOG = "catalog"
+
 _PART = "table_part"
+_RECORDS = "run-records"
 
 
 @dataclass
@@ -51,19 +59,35 @@ class StoredTable:
 
 @dataclass
 class Release:
-    """The tables of a target as one run left them. Release 0 is the empty target."""
+    """The tables of a target as one run left them. Release 0 is the empty target.
+
+    `records` are what runs have noted about their own changes. They are published with the tables, but are
+    not among them, so no job reads or exports them by accident.
+    """
 
     spark: SparkSession
     root: str
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
+    records: dict[str, StoredTable] = field(default_factory=dict)
 
     def read(self, name: str, parts: Container[Part] | None = None) -> DataFrame:
-        """Read a table, or only some of its parts."""
+        """Read some parts of a table, or all of it together with any statistics that Spark's catalog has."""
+        if parts is None and CATALOG in self.properties:
+            if (analyzed := self.in_catalog(name).read()) is not None:
+                return analyzed
         folders = self.tables[name].folders
         return self.scan(name, [path for path in folders if parts is None or part_of(path) in parts])
 
+    def read_record(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.records[name].spec.columns).parquet(*self.records[name].folders)
+
+    def in_catalog(self, name: str) -> CatalogTable:
+        table = self.tables[name]
+        folders = Folder(self.spark, self.root).absolute_paths(table.folders)
+        return CatalogTable(self.spark, self.properties[CATALOG], table.spec, folders)
+
     def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         """Read some of a table's folders."""
         columns = self.tables[name].spec.columns
@@ -79,6 +103,19 @@ class Draft(Release):
         """A path in the target that nothing uses, not even an earlier attempt at this release."""
         return f"{self.root}/data/{name}/{self.number}-{uuid.uuid4().hex[:12]}"
 
+    def new_location(self, name: str) -> str:
+        """An absolute path for a catalog table, which needs one of its own although it has no files there."""
+        return f"{Folder(self.spark, self.root).absolute_path()}/catalog/{name}-{uuid.uuid4().hex[:12]}"
+
+    def keep_record(self, name: str, rows: DataFrame, **properties: Any) -> DataFrame:
+        """Store `rows` as the newest record, and return them as stored."""
+        path = self.new_folder(_RECORDS)
+        rows.write.parquet(path)
+        self.records[name] = StoredTable(
+            TableSpec(name, rows.schema.toNullable().toDDL()), [path], properties
+        )
+        return self.read_record(name)
+
     def declare(self, spec: TableSpec, *folders: str) -> None:
         """Create a table, empty or from the absolute paths of Parquet folders, which are not copied."""
         self.tables[spec.name] = StoredTable(spec, list(folders))
@@ -127,11 +164,13 @@ class Draft(Release):
     def publish(self) -> Release:
         """Make every change visible at once, unless another run has published since this one began."""
         tables = {name: table.to_json(self.root) for name, table in sorted(self.tables.items())}
-        content = {"tables": tables, "properties": self.properties}
+        newest = dict(list(self.records.items())[-MAX_RECORDS:])
+        records = {name: record.to_json(self.root) for name, record in newest.items()}
+        content = {"tables": tables, "properties": self.properties, "records": records}
         releases = Folder(self.spark, f"{self.root}/releases")
         if not releases.create_text(f"{self.number:012}.json", json.dumps(content, indent=1)):
             raise PublishConflict(f"release {self.number} of {self.root} was published by another run")
-        return Release(self.spark, self.root, self.number, self.tables, self.properties)
+        return Release(self.spark, self.root, self.number, self.tables, self.properties, newest)
 
     def _reset(self, name: str, rows: DataFrame) -> None:
         """Empty or create a table with the columns of `rows`, keeping the rest of its declaration."""
@@ -154,13 +193,16 @@ class Target:
         if newest is None:
             return Release(self.spark, self.root)
         content = json.loads(releases.read_text(newest))
-        tables = {name: StoredTable.from_json(table, self.root) for name, table in content["tables"].items()}
+        tables, records = (
+            {name: StoredTable.from_json(table, self.root) for name, table in content.get(kind, {}).items()}
+            for kind in ("tables", "records")
+        )
         number = int(newest.removesuffix(".json"))
-        return Release(self.spark, self.root, number, tables, content["properties"])
+        return Release(self.spark, self.root, number, tables, content["properties"], records)
 
     def draft(self) -> Draft:
         base = self.current()
-        return Draft(self.spark, self.root, base.number + 1, base.tables, base.properties)
+        return Draft(self.spark, self.root, base.number + 1, base.tables, base.properties, base.records)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the whole of one table and return them as stored."""
@@ -171,8 +213,9 @@ class Target:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced, withdrawn or never published rows, for a retention policy to expire."""
-        tables = self.current().tables.values()
-        folders = [path for table in tables for path in table.folders]
+        release = self.current()
+        stored = (*release.tables.values(), *release.records.values())
+        folders = [path for table in stored for path in table.folders]
         in_use = {path if part_of(path) is None else path.rpartition("/")[0] for path in folders}
         written = [
             f"{self.root}/data/{name}/{attempt}"

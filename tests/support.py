@@ -90,9 +90,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], []), "unexpected and missing rows"
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
