@@ -15,21 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from mergewright.errors import MergewrightError
 from mergewright.jobs import all_jobs
 from mergewright.plans.loading.consolidation import Mode, consolidate
-from mergewright.plans.loading.database import DatabaseLoad
+from mergewright.plans.loading.database import DatabaseLoad, consolidate_database
 from mergewright.plans.loading.manifest import Manifest
+from mergewright.plans.loading.validation import locate_differences
+from mergewright.plans.merging.journal import undo
 from mergewright.plans.quality.rules import CONSTRAINTS
 from mergewright.plans.results import run_with_verdict
 from mergewright.session import build_session
 from mergewright.sources.extract import snapshot_database
 from mergewright.sources.jdbc import Database
-from mergewright.sources.snapshot import snapshot_folder
+from mergewright.sources.schemas import TableSpec
+from mergewright.sources.snapshot import Snapshot, snapshot_folder
 from mergewright.sources.tables import read_tables
 from mergewright.sources.target import Target
+from mergewright.workspace import materialize_counted
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 100
 _DATA_HELP = "folder with one <table>.parquet per table, or a target"
+_OUTPUT_HELP = "new folder for the whole result; without it, the first rows are shown"
 
 # How a job's keyword argument of each type is given on the command line.
 _OPTION_KINDS = {
@@ -60,11 +65,15 @@ def _run(
     spark: SparkSession, job: Callable[..., DataFrame], data: str, output: str | None, **options
 ) -> bool:
     result, passed = run_with_verdict(job, spark, data, **options)
+    _deliver(result, output)
+    return passed
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
         result.show(_SHOWN_ROWS, truncate=40)
-    return passed
 
 
 def _consolidate(
@@ -74,36 +83,81 @@ def _consolidate(
     manifest: dict,
     mode: Mode,
     masters: str | None,
-    jdbc_options: dict,
     allow_drift: bool,
+    operation: str | None,
+    catalog: str | None,
+    **jdbc,
 ) -> bool:
     plan = Manifest.from_dict(manifest)
     specs = {spec.name: spec for spec in (*(plan.merge_sources if mode.merges else ()), *plan.load)}
-    if source.startswith("jdbc:"):
-        snapshot = snapshot_database(
-            Database(spark, source, jdbc_options), list(specs.values()), Target(spark)
-        )
-    else:
-        snapshot = snapshot_folder(spark, source, specs.values())
+    snapshot = _snapshot(spark, source, plan, list(specs.values()), **jdbc)
     if target.startswith("jdbc:"):
-        if mode is Mode.VALIDATE_ONLY:
-            raise MergewrightError("a database is validated as part of loading it")
-        load = DatabaseLoad.of_source(snapshot, plan, mode, allow_drift=allow_drift)
-        load.apply(Database(spark, target, jdbc_options))
-        return True
-    report, passed = consolidate(
-        snapshot, Target(spark, target), plan, mode, masters_dir=masters, allow_drift=allow_drift
-    )
+        database = Database(spark, target, jdbc["jdbc_options"], jdbc["connections"])
+        report, passed = consolidate_database(snapshot, database, plan, mode, allow_drift=allow_drift)
+    else:
+        options = {"allow_drift": allow_drift, "operation": operation, "catalog": catalog}
+        report, passed = consolidate(
+            snapshot, Target(spark, target), plan, mode, masters_dir=masters, **options
+        )
     report.show(_SHOWN_ROWS, truncate=False)
     return passed
 
 
-def _export(spark: SparkSession, target: str, database: str, jdbc_options: dict) -> bool:
-    connected = Database(spark, database, jdbc_options)
+def _snapshot(
+    spark: SparkSession,
+    source: str,
+    plan: Manifest,
+    specs: Sequence[TableSpec],
+    jdbc_options: dict,
+    source_jdbc_options: dict | None,
+    connections: int,
+) -> Snapshot:
+    if not source.startswith("jdbc:"):
+        return snapshot_folder(spark, source, specs)
+    login = jdbc_options if source_jdbc_options is None else source_jdbc_options
+    database = Database(spark, source, login, connections, schema=plan.schemas.source)
+    return snapshot_database(database, specs, Target(spark))
+
+
+def _compare(
+    spark: SparkSession, source: str, target: str, manifest: dict, output: str | None, **jdbc
+) -> bool:
+    plan = Manifest.from_dict(manifest)
+    sent = _snapshot(spark, source, plan, plan.load, **jdbc).tables
+    if target.startswith("jdbc:"):
+        database = Database(
+            spark, target, jdbc["jdbc_options"], jdbc["connections"], schema=plan.schemas.load
+        )
+        present = database.table_names()
+        held = {
+            spec.name: database.read(database.describe(spec)) for spec in plan.load if spec.name in present
+        }
+    else:
+        release = Target(spark, target).current()
+        held = {name: release.read(name) for name in plan.names if name in release.tables}
+    if absent := sorted(set(plan.names) - (sent.keys() & held.keys())):
+        raise MergewrightError(f"the source or the target lacks {', '.join(absent)}")
+    found, count = materialize_counted(
+        locate_differences(sent, held, {spec.name: spec.serial for spec in plan.load})
+    )
+    _deliver(found, output)
+    return not count
+
+
+def _export(
+    spark: SparkSession, target: str, database: str, schema: str | None, jdbc_options: dict, connections: int
+) -> bool:
+    connected = Database(spark, database, jdbc_options, connections, schema=schema)
     DatabaseLoad.of_release(Target(spark, target).current(), connected).apply(connected)
     return True
 
 
+def _undo(spark: SparkSession, target: str, operation: str) -> bool:
+    for outcome in undo(Target(spark, target), operation):
+        print(outcome)
+    return True
+
+
 def _check(spark: SparkSession, data: str) -> bool:
     broken = CONSTRAINTS.violations(read_tables(spark, data, *CONSTRAINTS.tables))
     for name, count in broken.items():
@@ -123,23 +177,38 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("consolidate", help="reload and merge tables into a target, all or nothing")
     load.set_defaults(command=_consolidate)
-    load.add_argument(
-        "--source", required=True, help="folder with one <table>.parquet per table, or a JDBC URL"
-    )
-    load.add_argument("--target", required=True, help="folder to publish to, or a JDBC URL")
-    load.add_argument(
-        "--manifest", required=True, type=_json_file, help="JSON file of tables to load, merge and exclude"
-    )
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.LOAD)
     load.add_argument("--masters", help="folder with the master tables, for a target that has none yet")
     load.add_argument("--allow-drift", action="store_true", help="leave undecided tables and columns behind")
+    load.add_argument("--operation", help="name under which a folder's merges can be undone")
+    load.add_argument(
+        "--catalog", help="namespace in Spark's catalog for the statistics of a folder's tables"
+    )
+
+    compare = commands.add_parser("compare", help="list the keys at which a target differs from its source")
+    compare.set_defaults(command=_compare)
+    compare.add_argument("--output", help=_OUTPUT_HELP)
+    for command in (load, compare):
+        command.add_argument("--source", required=True, help="data folder, or a JDBC URL")
+        command.add_argument("--target", required=True, help="folder of published tables, or a JDBC URL")
+        command.add_argument(
+            "--manifest", required=True, type=_json_file, help="JSON file that lists the tables"
+        )
+        command.add_argument("--source-jdbc-options", type=_json_file, help="the source's login, if another")
 
     export = commands.add_parser("export", help="load a target's tables into a database in one transaction")
     export.set_defaults(command=_export)
     export.add_argument("--target", required=True, help="folder that was published to")
     export.add_argument("--database", required=True, help="JDBC URL")
-    for command in (load, export):
+    export.add_argument("--schema", help="schema to write to, if not the connection's own")
+    for command in (load, compare, export):
         command.add_argument("--jdbc-options", type=_json_file, default={}, help="JSON file with the login")
+        command.add_argument("--connections", type=int, default=4, help="connections per table; default: 4")
+
+    take_back = commands.add_parser("undo", help="take back a merge, keeping what was written since")
+    take_back.set_defaults(command=_undo)
+    take_back.add_argument("--target", required=True, help="folder that was published to")
+    take_back.add_argument("--operation", required=True, help="the merge's name, by default release-<number>")
 
     check = commands.add_parser("check", help="count what breaks the tables' constraints")
     check.set_defaults(command=_check)
@@ -163,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_arguments(run: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     run.set_defaults(command=_run, job=job)
     run.add_argument("--data", required=True, help=_DATA_HELP)
-    run.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
+    run.add_argument("--output", help=_OUTPUT_HELP)
     for option in inspect.signature(job).parameters.values():
         if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_KINDS:
             flag, kind = f"--{option.name.replace('_', '-')}", _OPTION_KINDS[option.annotation]

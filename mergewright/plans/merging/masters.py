@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from mergewright.operators.conform import add_missing_columns
 from mergewright.operators.merge import count_changes, update_from
 from mergewright.operators.ordering import best_per_key
 from mergewright.operators.stacking import union_all
+from mergewright.plans.merging.journal import record_merge
 from mergewright.plans.results import TableOutcome
+from mergewright.session import map_concurrently
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.target import Draft
 from mergewright.workspace import materialize_measured
@@ -121,12 +124,27 @@ class MasterMerge:
         effects = count_changes(complete, self.winners(source_rows, *columns), self.key, columns)
         return effects.select(F.lit(self.master).alias("table_name"), "*")
 
-    def write(self, draft: Draft, master_rows: DataFrame, staged: StagedMerge) -> TableOutcome:
-        """Write the merged master into `draft` and verify it. Missing owned columns get their defaults."""
-        complete = add_missing_columns(master_rows, self.owned)
-        written = draft.write(self.master, update_from(complete, staged.winners, self.key, staged.owned))
-        outcome = staged.verify(written, master_rows.count())
+    def write(
+        self, draft: Draft, master_rows: DataFrame, staged: StagedMerge, operation: str | None = None
+    ) -> TableOutcome:
+        """Write the merged master into `draft` and verify it. Missing owned columns get their defaults.
+
+        What changes is recorded under the name `operation`, by default ``release-<number>``, for an undo.
+        """
+        complete, operation = add_missing_columns(
+            master_rows, self.owned
+        ), operation or f"release-{draft.number}"
+        steps = (
+            lambda: draft.write(self.master, update_from(complete, staged.winners, self.key, staged.owned)),
+            lambda: record_merge(
+                draft, operation, self.master, complete, staged.winners, self.key, staged.owned
+            ),
+            master_rows.count,
+        )
+        written, _, expected_rows = map_concurrently(draft.spark, call, steps)
+        outcome = staged.verify(written, expected_rows)
         draft.tables[self.master].properties["merge"] = {
+            "operation": operation,
             "key": self.key,
             "owned": staged.owned,
             **asdict(outcome),

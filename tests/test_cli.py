@@ -54,6 +54,34 @@ def test_consolidate_from_a_database_loads_and_merges(spark, tmp_path, target):
     assert_rows(target.current().read("executives").select("id", "all_job_titles"), [(7, ["CFO"])])
 
 
+def test_one_database_is_moved_into_a_schema_of_another_validated_and_compared(spark, tmp_path):
+    manifest = {
+        "schemas": {"source": "old", "load": "moved"},
+        "load": [{"name": "notes", "columns": "", "serial": "id"}],
+    }
+    with embedded_database(spark) as source, embedded_database(spark) as shared:
+        source.replace_tables({"old.notes": spark.range(500).selectExpr("id", "string(id) AS body")})
+        shared.execute('CREATE TABLE "moved"."notes" ("id" BIGINT PRIMARY KEY, "body" VARCHAR(9))')
+        destination = SimpleNamespace(root=shared.url)
+        modes = ("validate-only", "load", "validate-only")
+        assert [
+            consolidate(tmp_path, source.url, destination, manifest, "--mode", m) for m in modes
+        ] == [1, 0, 0]
+        compare = [
+            "compare",
+            "--source",
+            source.url,
+            "--target",
+            shared.url,
+            "--manifest",
+            f"{tmp_path}/manifest.json",
+        ]
+        assert main(compare) == 0
+        shared.execute('UPDATE "moved"."notes" SET "body" = NULL WHERE "id" = 321')
+        assert main([*compare, "--output", str(tmp_path / "found")]) == 1
+    assert_rows(spark.read.parquet(str(tmp_path / "found")), [("notes", "321", 1, 1)])
+
+
 def test_jobs_read_a_target_and_replaced_rows_are_listed_as_unused(spark, tmp_path, target, capsys):
     for title in ("CTO", "CFO"):
         target.replace("executives", table(spark, "executives", [{"id": 1, "all_job_titles": [title]}]))
