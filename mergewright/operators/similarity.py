@@ -1,137 +1,132 @@
 """An exact Jaccard self-join that never compares all pairs.
 
-Tokens are put in one global order, rarest first. Two sets that share o tokens have their j-th shared
-token among the first ``size - o + j`` of each, so joining on combinations of early tokens misses no
-pair (prefix filtering: Bayardo et al., WWW 2007; Wang et al., SIGMOD 2012). Their places in both sets
-(Xiao et al., WWW 2008) and a 64-bit summary of each (Sandes et al., Information Systems 2020) then reject
-most chance meetings inside the join.
+Two similar sets differ in only so many tokens. All tokens are dealt to a few *parts* by their hash, so by the
+pigeonhole principle some part holds fewer differences than it has *bits* (Arasu et al., VLDB 2006). There
+each token gets a label of that many bits, and every non-zero *mask* keeps the tokens whose label has an odd
+overlap with it. Fewer labels than bits cannot span their space, so one mask keeps none of the differing
+tokens (Pagh, SODA 2016), and under it both sets have the same *signature*.
+
+A set's signatures depend on nothing but its own tokens, and the chance that two sets meet in vain falls
+exponentially with the number of tokens in which they differ. A 64-bit summary of each set (Sandes et al.,
+Information Systems 2020) rejects most such meetings inside the join.
 """
 
-from bisect import bisect
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergewright.operators.skew import salted_join
-from mergewright.workspace import materialize_counted
+from mergewright.workspace import materialize
 
-# The bound on the broadcast of token counts. Rarer tokens all sort first, which is just as exact.
-MAX_COUNTED_TOKENS = 200_000
+# The numbers of parts rise by this ratio, so that a set meets partners with only two or three of them.
+_PARTS_RATIO = 1.5
+# A token's label is the low bits of its hash, and the bits above these choose its part.
+_MAX_MASK_BITS = 16
 
-# Signatures hold one token, and one more from each of these numbers of sets on. Each further token
-# multiplies the rows shuffled by about four, and divides the chance meetings by far more.
-LONGER_SIGNATURES_FROM = (3_000, 300_000, 30_000_000)
 
-# Above each of these sizes a set would have too many combinations, and its signatures lose a token.
-SHORTER_SIGNATURES_ABOVE = (40, 80, 160)
-
-# Sets meet only if the smaller one's size is in a band that the larger can match. Each band is so much wider.
-_BAND_RATIO = 1.15
-
-
-def similar_sets(sets: DataFrame, threshold: Fraction, *, signature_length: int | None = None) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: Fraction, *, mask_bits: int = 6) -> DataFrame:
     """From rows of ``id`` and distinct ``tokens``, each pair whose Jaccard similarity reaches `threshold`.
 
-    Returns ``left_id``, the higher ``right_id`` and ``similarity``. `signature_length` affects only speed.
+    Returns ``left_id``, the higher ``right_id`` and ``similarity``. `mask_bits` affects only speed: each
+    further bit can double the signatures, and lets sets of more tokens do with fewer parts and far fewer
+    meetings.
     """
-    ordered, count = materialize_counted(_rarest_first(sets))
-    longest = signature_length or 1 + bisect(LONGER_SIGNATURES_FROM, count)
-    candidates = _candidates(ordered, threshold, longest)
+    hashed = materialize(hashed_sets(sets))
 
     def tokens(side: str) -> DataFrame:
-        return ordered.select(F.col("id").alias(f"{side}_id"), F.col("tokens").alias(f"{side}_tokens"))
+        return hashed.select(F.col("id").alias(f"{side}_id"), F.col("tokens").alias(f"{side}_tokens"))
 
+    candidates = _candidates(hashed, threshold, mask_bits)
     pairs = candidates.join(tokens("left"), "left_id").join(tokens("right"), "right_id")
-    shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
+    shared = F.size(F.array_intersect("left_tokens", "right_tokens")).cast("long")
     either = F.size("left_tokens") + F.size("right_tokens") - shared
-    similar = pairs.where(shared >= _share_of(either, threshold))
+    similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
     return similar.select("left_id", "right_id", (shared / either).alias("similarity"))
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set as sorted numbers: a counted token's rank from the rarest, and any other's negative hash."""
-    occurrences = sets.select("id", F.explode("tokens").alias("token"))
-    counts = occurrences.groupBy("token").count().orderBy(F.desc("count"), "token").limit(MAX_COUNTED_TOKENS)
-    ranks = counts.select("token", F.row_number().over(Window.orderBy("count", "token")).alias("rank"))
-    return (
-        occurrences.join(F.broadcast(ranks), "token", "left")
-        .selectExpr("id", "coalesce(rank, xxhash64(token) | shiftleft(1L, 63)) AS number")
-        .groupBy("id")
-        .agg(
-            F.sort_array(F.collect_list("number")).alias("tokens"),
-            F.expr("bit_xor(shiftleft(1L, hash(number) & 63))").alias("bits"),
+def hashed_sets(sets: DataFrame) -> DataFrame:
+    """Each non-empty set with the ``hashes`` of its tokens, and their summary in 64 ``bits``."""
+    # Behind a generator the tokens are computed once, although they are both filtered on and used.
+    listed = sets.select("id", F.explode(F.array("tokens")).alias("tokens")).where("size(tokens) > 0")
+    return listed.withColumn("hashes", F.transform("tokens", lambda token: F.xxhash64(token))).withColumn(
+        "bits", F.expr(
+            "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(shiftright(h, 58)) & 63))"
         )
     )
 
 
-def signature_sides(ordered: DataFrame, threshold: Fraction, longest: int) -> tuple[DataFrame, DataFrame]:
-    """Each set's signatures as the smaller and as the larger of a pair; the smaller decides their form."""
-    size = F.size("tokens")
+def signature_sides(hashed: DataFrame, threshold: Fraction, mask_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each set's signatures as the smaller and as the larger of a pair; the larger decides the parts."""
+    if not 0 < threshold <= 1 or not 0 < mask_bits <= _MAX_MASK_BITS:
+        raise ValueError(f"the threshold must be in (0, 1], and a mask have 1 to {_MAX_MASK_BITS} bits")
+    size = F.size("hashes")
 
-    def form(smaller: Column) -> Column:
-        """The band and length of a pair's signatures; a longer one could be more than the pair shares."""
-        allowed = F.lit(longest) - sum((smaller > limit).cast("int") for limit in SHORTER_SIGNATURES_ABOVE)
-        length = F.greatest(F.least(_overlap_needed(2 * smaller, threshold), allowed), F.lit(1))
-        return F.struct(F.floor(F.log(_BAND_RATIO, smaller)).alias("band"), length.alias("length"))
+    def parts(larger: Column) -> Column:
+        needed = F.ceil((_most_unshared(2 * larger, threshold) + 1) / mask_bits)
+        return F.floor(F.pow(_PARTS_RATIO, F.ceil(F.log(_PARTS_RATIO, needed)))).cast("int")
 
-    smallest = _share_of(size, threshold)
-    # Of the partners whose signatures have one form, the smallest needs the least overlap and stands for all.
+    # Of the partners with one number of parts, the largest may differ the most and stands for all.
+    largest = _rounded_down(size, 1 / threshold)
     partners = F.filter(
-        F.sequence(smallest, size), lambda own: (own == smallest) | (form(own) != form(own - 1))
+        F.sequence(size, largest), lambda own: (own == largest) | (parts(own) != parts(own + 1))
     )
-    sides = (
-        ordered.select("*", size.alias("size"), F.explode(own).alias("smaller"))
-        for own in (F.array(size), partners)
+
+    def side(larger: Column) -> DataFrame:
+        paired = hashed.select("id", "hashes", "bits", size.alias("size"), F.explode(larger).alias("larger"))
+        total_bits = _most_unshared(size + F.col("larger"), threshold) + 1
+        return _signatures(
+            paired.withColumns({"parts": parts(F.col("larger")), "total": total_bits}), mask_bits
+        )
+
+    return side(partners), side(F.array(size))
+
+
+def _signatures(sets: DataFrame, mask_bits: int) -> DataFrame:
+    """One row per mask of each of the ``parts``, among which ``total`` bits are shared out evenly.
+
+    The tokens that a mask keeps are hashed by XOR. As that is linear, it need only be done for single bits.
+    """
+    in_parts = sets.withColumn("part", F.expr("explode(sequence(0, least(parts, total) - 1))")).selectExpr(
+        "*",
+        "int((total + parts - 1 - part) div parts) AS width",
+        f"explode(array(filter(hashes, h -> pmod(shiftright(h, {_MAX_MASK_BITS}), parts) = part))) AS own",
     )
-    slack = F.col("size") - _overlap_needed(F.col("smaller") + F.col("size"), threshold)
-    return tuple(
-        _signatures(side.withColumns({"form": form(F.col("smaller")), "slack": slack}), longest)
-        for side in sides
+    basis = "transform(sequence(0, width - 1), b -> aggregate(own, 0L, (x, h) -> x ^ (h * getbit(h, b))))"
+    masked = in_parts.selectExpr(
+        "id", "size", "bits", "parts", "part", f"{basis} AS basis"
+    ).withColumn(
+        "mask", F.expr("explode(sequence(1, shiftleft(1, size(basis)) - 1))")
     )
+    kept = " ^ ".join(f"if(getbit(mask, {bit}) = 1, basis[{bit}], 0L)" for bit in range(mask_bits))
+    return masked.selectExpr(f"xxhash64(parts, part, mask, {kept}) AS signature", "id", "size", "bits")
 
 
-def _candidates(ordered: DataFrame, threshold: Fraction, longest: int) -> DataFrame:
+def _candidates(hashed: DataFrame, threshold: Fraction, mask_bits: int) -> DataFrame:
     """The plausible pairs that share a signature. A crowded signature is spread over many tasks."""
     small, large = (
-        side.select("signature", F.struct("id", "size", "bits", "reach").alias(name))
-        for name, side in zip(("small", "large"), signature_sides(ordered, threshold, longest), strict=True)
+        side.select("signature", F.struct("id", "size", "bits").alias(name))
+        for name, side in zip(("small", "large"), signature_sides(hashed, threshold, mask_bits), strict=True)
     )
-    both_sizes = F.col("small.size") + F.col("large.size")
-    needed = _overlap_needed(both_sizes, threshold)
-    unshared_at_least = F.bit_count(F.col("small.bits").bitwiseXOR(F.col("large.bits")))
-    plausible = (
-        (unshared_at_least <= both_sizes - 2 * needed)
-        & (F.least("small.reach", "large.reach") >= needed)
-        & F.expr("small.size < large.size OR small.size = large.size AND small.id < large.id")
+    unshared_at_least = F.greatest(
+        F.bit_count(F.col("small.bits").bitwiseXOR(F.col("large.bits"))), F.expr("large.size - small.size")
     )
+    is_close = unshared_at_least <= _most_unshared(F.col("small.size") + F.col("large.size"), threshold)
+    in_order = F.expr("small.size < large.size OR small.size = large.size AND small.id < large.id")
     # Spark's size estimates ignore exploding, so without the hint it might broadcast the signatures.
-    met = salted_join(small.hint("merge"), large, ["signature"], spread_by=["small.id"]).where(plausible)
-    return met.select(
+    met = salted_join(large.hint("merge"), small, ["signature"], spread_by=["large.id"])
+    return met.where(is_close & in_order).select(
         F.least("small.id", "large.id").alias("left_id"), F.greatest("small.id", "large.id").alias("right_id")
     ).distinct()
 
 
-def _signatures(sets: DataFrame, longest: int) -> DataFrame:
-    """A hash of each choice of tokens that could be the first shared, and the overlap then in ``reach``."""
-    chosen = sets.withColumns(
-        {"length": F.col("form.length"), "place": F.lit(0), "signature": F.xxhash64("form")}
-    )
-    for step in range(1, longest + 1):
-        places = F.expr(
-            f"CASE WHEN length < {step} THEN array(place) "
-            f"WHEN place < size THEN sequence(place + 1, least(size, slack + {step})) END"
-        )
-        chosen = chosen.withColumn("place", F.explode(places))
-        chosen = chosen.withColumn("signature", F.expr("xxhash64(signature, tokens[place - 1])"))
-    return chosen.selectExpr("signature", "id", "size", "bits", "length + size - place AS reach")
-
-
-def _overlap_needed(both_sizes: Column, threshold: Fraction) -> Column:
-    return _share_of(both_sizes, threshold / (1 + threshold))
+def _most_unshared(both_sizes: Column, threshold: Fraction) -> Column:
+    """In how many tokens two sets of these sizes can differ and still be similar."""
+    return _rounded_down(both_sizes, (1 - threshold) / (1 + threshold))
 
 
-def _share_of(count: Column, share: Fraction) -> Column:
-    """``ceil(count * share)`` in whole numbers, so that a pair exactly on the threshold is kept."""
-    scaled = count.cast("bigint") * share.numerator + (share.denominator - 1)
-    return F.call_function("div", scaled, F.lit(share.denominator)).cast("int")
+def _rounded_down(count: Column, share: Fraction) -> Column:
+    """``floor(count * share)`` in whole numbers, so that a pair exactly on the threshold is kept."""
+    return F.call_function(
+        "div", count.cast("bigint") * share.numerator, F.lit(share.denominator)
+    ).cast("int")

@@ -6,11 +6,16 @@ import pytest
 
 from mergewright.operators import similarity, substring
 from mergewright.sources.literals import small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
+
+
+def table_of(spark, sets):
+    rows = [(number, list(map(str, tokens))) for number, tokens in enumerate(sets)]
+    return small_table(spark, rows, "id bigint, tokens array<string>")
 
 
 def families_of_sets():
-    """Sets from one token to too many for combined signatures, each with variants that differ a little."""
+    """Sets from one token to enough for many parts, each with variants that differ a little."""
     chance, sets = random.Random(5), []
     for size in (1, 2, 3, 4, 7, 10, 20, 36, 40, 44, 60):
         for _ in range(3):
@@ -23,26 +28,39 @@ def families_of_sets():
 
 
 @pytest.mark.parametrize(
-    ("threshold", "signature_length", "counted_tokens"),
-    [("0.7", 1, 1000), ("0.7", 2, 1000), ("0.7", 3, 1000), ("0.5", 2, 10), ("1", 3, 1000)],
+    ("threshold", "mask_bits"), [
+        ("0.7", 1), ("0.7", 3), ("0.7", 6), ("0.7", 9), ("0.5", 4), ("0.1", 6), ("1", 6)
+    ]
 )
-def test_similar_sets_equal_comparing_all_pairs(
-    spark, monkeypatch, threshold, signature_length, counted_tokens
-):
-    monkeypatch.setattr(similarity, "MAX_COUNTED_TOKENS", counted_tokens)
+def test_similar_sets_equal_comparing_all_pairs(spark, threshold, mask_bits):
     sets, threshold = families_of_sets(), Fraction(threshold)
     expected = [
         (left, right, len(one & other) / len(one | other))
         for (left, one), (right, other) in combinations(enumerate(sets), 2)
         if Fraction(len(one & other), len(one | other)) >= threshold
     ]
-    rows = small_table(
-        spark,
-        [(number, list(map(str, tokens))) for number, tokens in enumerate(sets)],
-        "id bigint, tokens array<string>",
-    )
     assert expected
-    assert_rows(similarity.similar_sets(rows, threshold, signature_length=signature_length), expected)
+    assert_rows(similarity.similar_sets(table_of(spark, sets), threshold, mask_bits=mask_bits), expected)
+
+
+def test_pairs_exactly_on_the_threshold_are_found_at_every_size(spark, at_scale):
+    sets = []
+    for unit in (*range(1, 13), 300):
+        for only_first in (0, unit, 3 * unit // 2):
+            tokens = [f"{len(sets)}:{n}" for n in range(10 * unit)]
+            sets += [tokens[: 7 * unit + only_first], tokens[: 7 * unit] + tokens[7 * unit + only_first :]]
+    found = similarity.similar_sets(table_of(spark, [*sets, [], []]), Fraction("0.7"))
+    assert_rows(found, [(first, first + 1, 0.7) for first in range(0, len(sets), 2)])
+
+
+def test_signatures_depend_on_their_own_set_alone_and_unrelated_sets_rarely_meet(spark):
+    chance = random.Random(6)
+    hashed = similarity.hashed_sets(table_of(spark, [chance.sample(range(400), 24) for _ in range(2000)]))
+    small, large = similarity.signature_sides(hashed, Fraction("0.7"), 6)
+    alone, _ = similarity.signature_sides(hashed.where("id = 7"), Fraction("0.7"), 6)
+    assert rows_of(alone) == rows_of(small.where("id = 7"))
+    meetings = small.toDF("signature", "other", "other_size", "other_bits").join(large, "signature")
+    assert meetings.where("other < id").count() < 2000 * 1999 / 2 / 1000
 
 
 @pytest.mark.usefixtures("at_scale")
