@@ -1,17 +1,19 @@
 """Streams of arriving Parquet files."""
 
 import json
+import re
 import uuid
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mergewright.errors import LoadRefused
 from mergewright.sources.files import Folder
 from mergewright.sources.schemas import TABLES
-from mergewright.sources.tables import read_table, table_path
+from mergewright.sources.tables import read_table
 from mergewright.sources.target import Target
 
-_MAX_ROWS_PER_FILE = 100_000
+_MAX_ROWS_PER_FILE = 2_000_000
 _MAX_FILES_PER_BATCH = 10_000
 
 # In each delivery to an inbox, the list of the source files that it holds.
@@ -30,32 +32,35 @@ def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch
 def backfill(data_dir: str, table: str, batches: int, target: Target) -> DataFrame:
     """A stored table as a stream of about `batches` batches, or more if huge; later, what it has gained.
 
-    A batch cannot end in the middle of a file, so a table that starts with too few files is cut into an
-    inbox. A checkpoint needs one path for life, so the target remembers which way it started.
+    A checkpoint needs one path for life, a published table moves from folder to folder, and a batch cannot
+    end in the middle of a file. So the table's files are always cut into an inbox within `target`.
     """
-    spark, feed = target.spark, Folder(target.spark, f"{target.root}/feeds/{table}")
-    files = read_table(spark, data_dir, table).inputFiles()
-    if not feed.names("route"):
-        feed.create_text("route", "inbox" if len(files) < max(batches, 2) else "direct")
-    folder = table_path(data_dir, table)
-    if feed.read_text("route") == "inbox":
-        _deliver(spark, feed, table, files, batches)
-        folder, files = f"{feed.path}/delivery-*", feed.names("delivery-*/*.parquet")
-    return arriving_files(spark, folder, table, min(max(ceil(len(files) / batches), 1), _MAX_FILES_PER_BATCH))
-
-
-def _deliver(spark: SparkSession, inbox: Folder, table: str, files: list[str], pieces: int) -> None:
+    spark, inbox = target.spark, Folder(target.spark, f"{target.root}/feeds/{table}")
+    _deliver(spark, inbox, data_dir, table, batches)
+    files = len(inbox.names("delivery-*/*.parquet"))
+    per_batch = min(max(ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
+    return arriving_files(spark, f"{inbox.path}/delivery-*", table, per_batch)
+
+
+def _deliver(spark: SparkSession, inbox: Folder, data_dir: str, table: str, pieces: int) -> None:
     """Cut the files not taken yet into at least `pieces`. They and their list appear in one step."""
     deliveries = inbox.names("delivery-*")
     taken = {path for name in deliveries for path in json.loads(inbox.read_text(f"{name}/{_TAKEN}"))}
     # Paths are recorded from the table's own name on, so that the data folder can move.
-    new = {own: path for path in files if (own := path.rpartition(f"/{table}.")[2]) not in taken}
+    files = {
+        re.split(f"/{table}[./]", path)[-1]: path for path in read_table(spark, data_dir, table).inputFiles()
+    }
+    if taken - files.keys() and Target(spark, data_dir).current().number:
+        raise LoadRefused(
+            f"{table} has been rewritten, so its rows would be streamed twice; use a new target"
+        )
+    new = {own: path for own, path in files.items() if own not in taken}
     if deliveries and not new:
         return
-    rows = spark.read.schema(TABLES[table].columns).parquet(*new.values())
-    pending, rows_per_file = f"pending-{uuid.uuid4().hex}", min(
-        ceil(rows.count() / pieces), _MAX_ROWS_PER_FILE
-    )
+    rows, pending = spark.read.schema(
+        TABLES[table].columns
+    ).parquet(*new.values()), f"pending-{uuid.uuid4().hex}"
+    rows_per_file = min(ceil(rows.count() / pieces), _MAX_ROWS_PER_FILE)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{inbox.path}/{pending}")
     inbox.create_text(f"{pending}/{_TAKEN}", json.dumps(sorted(new)))
     inbox.rename(pending, f"delivery-{len(deliveries):09}")

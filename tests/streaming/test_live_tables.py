@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mergewright.errors import LoadRefused
 from mergewright.jobs import all_jobs
 from mergewright.operators.activity import ActivityRule
-from mergewright.sources.tables import read_days
-from mergewright.sources.target import Draft
+from mergewright.sources.schemas import TABLES
+from mergewright.sources.tables import read_days, table_path
+from mergewright.sources.target import Draft, Target
 from mergewright.sql import definitions
 from mergewright.streaming import page_views, records
 from mergewright.streaming.feeds import arriving_files
@@ -82,6 +84,30 @@ def test_a_growing_source_is_followed_on_one_target(spark, tmp_path, target, nam
         assert_matches_sql(result, definitions()[name], data_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "file_counts"), [*((name, (4,)) for name in STREAMS), ("stream_monthly_revenue", (1, 2, 4))]
+)
+def test_a_published_target_is_streamed_whatever_its_number_of_files(
+    spark, tmp_path, target, name, file_counts
+):
+    tables, streamed = awkward_tables(seed=4), STREAMED.get(name, "page_views")
+    parts, source = [tables[streamed][part::4] for part in range(4)], Target(spark, tmp_path / "source")
+    data_dir, draft = write_tables(tmp_path / "data", **tables), source.draft()
+    for other in tables.keys() - {streamed}:
+        draft.declare(TABLES[other], table_path(data_dir, other))
+    for earlier, files in pairwise((0, *file_counts)):
+        for part in parts[earlier:files]:
+            draft.append(streamed, table(spark, streamed, part).coalesce(1))
+        draft.publish()
+        write_tables(tmp_path / "data", **{streamed: sum(parts[:files], [])})
+        result = STREAMS[name](spark, source.root, batches=2, target_dir=target.root)
+        assert_matches_sql(result, definitions()[name], data_dir)
+        draft = source.draft()
+    source.replace(streamed, source.current().read(streamed))
+    with pytest.raises(LoadRefused, match="rewritten"):
+        STREAMS[name](spark, source.root, target_dir=target.root)
+
+
 def view(key, minute):
     return {"id": key, "exec_id": 1, "cookie_id": "c", "created_at": f"2025-06-01 10:{minute:02}:00"}
 
