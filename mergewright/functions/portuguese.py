@@ -13,6 +13,9 @@ _ACCENTED, _PLAIN = "áàâãéêíóôõúüç", "aaaaeeiooouuc"
 # A stressed last syllable in s is a singular, as in mês, país and gás; -rás is a future.
 _STRESSED_S = "(?:ê|ê|í|í|(?<!r)(?:á|á))s$"
 
+# Alemã and irmãs are the feminine of words in -ão.
+_NASAL_FEMININE = "(?<=..)(?:ã|a\u0303)s?$"
+
 # Plural endings and the singular ending of each. At most one applies.
 _PLURALS = {
     "[ao]es": "ao",
@@ -61,10 +64,15 @@ def unaccented(text: Column) -> Column:
 
 def stem(word: Column) -> Column:
     """A lower-case word without its accents, its plural, and one ending of derivation, tense or gender."""
-    singular = unaccented(F.regexp_replace(word, _STRESSED_S, "$0e"))
+    singular = unaccented(F.regexp_replace(F.regexp_replace(word, _STRESSED_S, "$0e"), _NASAL_FEMININE, "ao"))
     for plural, ending in _PLURALS.items():
         singular = F.regexp_replace(singular, f"(?<=..){plural}$", ending)
-    shortened = F.regexp_replace(singular, f"^(?:{_ENDING})$", "$1$2$3")
+    masculine = F.regexp_replace(singular, "(?<=..)eia$", "eu")
+    shortened = F.regexp_replace(masculine, f"^(?:{_ENDING})$", "$1$2$3")
+    # A hard c or g is spelled qu or gu before e, as in apliquei and entreguei.
+    shortened = F.regexp_replace(F.regexp_replace(shortened, "qu$", "c"), "gu$", "g")
+    # Identifica and incentiva look like adjectives, so their verbs' other forms must lose as much.
+    shortened = F.regexp_replace(shortened, f"^({_BEFORE_R2}.*?)(?:ic|(?:at)?iv)$", "$1")
     # Lidera and negocia look as if they had longer endings, so liderar and negociar must lose as much.
     shortened = F.regexp_replace(shortened, f"^({_BEFORE_RV}.*?)(?:[aei]r|i)$", "$1")
     # The plural -eis stands for both -el and -il.

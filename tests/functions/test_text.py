@@ -60,6 +60,13 @@ def test_inflected_forms_share_a_stem_and_different_words_do_not(spark):
         "financeiro financeiras financeiramente",
         "gestão gestões",
         "canal canais",
+        "aplicar apliquei aplica aplicação",
+        "comunicar comuniquei comunica",
+        "entregar entreguei entrega entregue",
+        "identificar identifica identifiquei",
+        "incentivar incentiva incentivos",
+        "europeu europeia europeus",
+        "alemão alemã alemães alemãs",
         "viagem viagens",
         "planejamento planejou planejaram",
         "marca marcas",
