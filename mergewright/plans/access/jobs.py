@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergewright.plans.access import entitlements
+from mergewright.plans.access import entitlements, observed
 from mergewright.plans.access.entitlements import AccessCheck, Derivation
 from mergewright.plans.access.publishing import publish_allowed
 from mergewright.plans.results import fails_on
@@ -78,6 +78,20 @@ def audit_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+@fails_on("verdict = 'ungranted'")
+def review_observed_access(spark: SparkSession, data_dir: str, *, target_dir: str | None = None) -> DataFrame:
+    """Compare each role's grants with what its sessions did, to find unused and ungranted access."""
+    draft = Target(spark, target_dir).draft()
+    stored = draft.write(
+        "access_review", observed.review(**read_tables(spark, data_dir, "db_sessions", "db_catalog"))
+    )
+    counts = dict.fromkeys(observed.VERDICTS, 0) | dict(stored.groupBy("verdict").count().collect())
+    draft.tables["access_review"].properties["verdicts"] = counts
+    draft.publish()
+    log.log(logging.WARNING if counts["ungranted"] else logging.INFO, "access review: %s", str(counts))
+    return stored
+
+
 def summarize_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each role's direct privileges per table, with the tables and columns that it reaches in all."""
     return entitlements.summarize(read_table(spark, data_dir, "db_catalog"))
