@@ -5,7 +5,8 @@ to the lower id. With `exclude_self`, a point that has the query's id is passed
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergewright.functions.vectors import dot_product, unit_vector
+from mergewright.operators.coded_search import CodedCells
 from mergewright.operators.ordering import top_per_group
 from mergewright.operators.vector_cells import VectorCells, nearest_first
-from mergewright.operators.vector_math import DECIMALS, CellSummaries, chunks, highest
+from mergewright.operators.vector_codes import Leaders, Quantizer, cosines
+from mergewright.operators.vector_math import (
+    DECIMALS,
+    MATCH_COLUMNS,
+    CellSummaries,
+    chunks,
+    highest,
+    unit_rows,
+)
 from mergewright.sizing import heavy_tasks
 
 log = logging.getLogger(__name__)
@@ -27,6 +37,9 @@ MAX_SCANNED_QUERIES = 64
 # So many of a query's most promising cells give it a first floor under its k-th score.
 _FIRST_CELLS = 4
 
+# Vectors of up to so many dimensions take less room than their shortlists would, and travel as they are.
+MAX_UNCODED_DIMENSIONS = 128
+
 
 def exact_neighbours(
     queries: DataFrame, points: DataFrame, k: int, *, exclude_self: bool = True
@@ -88,40 +101,87 @@ def approximate_neighbours(
     neighbours of `calibration_queries` points, so that sample decides which pairs are missed, and the recall
     reached is within about 1 / sqrt(k × `calibration_queries`) of the one asked for. The cells are fitted to
     `training_points` points each.
+
+    Wide vectors are searched as codes, and a shortlist is re-ranked exactly. The same sample decides how long
+    that must be, and the cells and the shortlist may then each lose half of what `recall` allows.
     """
     # Ties go to the lower id, so of the points with one direction only k + 1 can be anyone's neighbour.
     direction = F.xxhash64(unit_vector(F.col("vector")).cast("array<float>"))
     first_copies = top_per_group(points.withColumn("direction", direction), ["direction"], ["id"], k + 1)
     cells = VectorCells(_plain(first_copies), training_points=training_points, seed=seed)
-    queries = _plain(points)
-    probes = _probes_needed(cells, calibration_sample(queries, calibration_queries), k, recall)
-    log.info("searching %d of %d cells for each point", probes, len(cells.summaries.cells))
-    spread = queries.repartition(heavy_tasks(queries))
-    return cells.search(
-        spread, lambda own, asked: highest(own.promise(asked, ()), probes), k, exclude_self=True
+    is_coded = cells.dimensions > MAX_UNCODED_DIMENSIONS
+    recall = sqrt(recall) if is_coded else recall
+
+    sample = calibration_sample(_plain(points), calibration_queries).toArrow().combine_chunks()
+    dimensions = cells.dimensions
+    truth = _scan(
+        sample, cells.points.select("id", "vector"), lambda rows: unit_rows(rows["vector"], dimensions), k
     )
+    # At most k rows for each sampled query.
+    truth = F.broadcast(truth.select("query_id", F.col("neighbor_id").alias("id")))
+    truth = cells.points.join(truth, "id").selectExpr("query_id", "id AS neighbor_id", "cell").toArrow()
+    probes = _probes_needed(cells.summaries, sample, truth, recall)
+    log.info("searching %d of %d cells for each point", probes, len(cells.summaries.cells))
+
+    def nearest_cells(own: CellSummaries, asked: pa.RecordBatch) -> np.ndarray:
+        return highest(own.promise(asked, ()), probes)
+
+    queries = _plain(points).repartition(heavy_tasks(points))
+    if not is_coded:
+        return cells.search(queries, nearest_cells, k, exclude_self=True)
+    coded = CodedCells(cells)
+    shortlist = _shortlist_needed(coded, sample, truth, k, recall)
+    log.info("re-ranking %d points for each", shortlist)
+    return coded.search(queries, nearest_cells, k, shortlist)
 
 
 def calibration_sample(points: DataFrame, size: int) -> DataFrame:
     return points.orderBy(F.xxhash64("id")).limit(size)
 
 
-def _probes_needed(cells: VectorCells, sample: DataFrame, k: int, recall: float) -> int:
+def _scan(
+    sample: pa.Table, points: DataFrame, units: Callable[[pa.RecordBatch], np.ndarray], k: int
+) -> DataFrame:
+    """The `k` nearest of all other points for a few broadcast queries, as `units` gives their directions."""
+    shared = points.sparkSession.sparkContext.broadcast((np.asarray(sample["id"]), units(sample)))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, queries = shared.value
+        leaders = Leaders(len(queries), k)
+        for batch in batches:
+            for part in (batch[rows] for rows in chunks(len(batch), max(queries.shape))):
+                ids = np.asarray(part["id"])
+                leaders.offer(slice(None), ids, cosines(queries, query_ids, units(part), ids))
+        yield leaders.matches(query_ids)
+
+    return nearest_first(points.mapInArrow(scan, MATCH_COLUMNS), k)
+
+
+def _probes_needed(summaries: CellSummaries, sample: pa.Table, truth: pa.Table, recall: float) -> int:
     """How many cells, nearest first, hold the share `recall` of the sample's true neighbours."""
-    truth = cells.search(
-        sample, lambda own, asked: np.ones((len(asked), len(own.cells)), bool), k, exclude_self=True
-    )
-    # At most k rows for each sampled query.
-    truth = F.broadcast(truth.select("query_id", F.col("neighbor_id").alias("id")))
-    pairs = cells.points.join(truth, "id").select("query_id", "cell")
-    pairs, asked, summaries = pairs.toArrow(), sample.toArrow(), cells.summaries
-    asked, needed = asked.take(pc.index_in(pairs["query_id"], asked["id"])), [[1]]
-    for rows in chunks(len(pairs), len(summaries.cells)):
-        promise = summaries.promise(asked[rows], ())
-        at_home = promise[summaries.cells == pairs["cell"].to_numpy()[rows, None]]
+    asking, needed = pc.index_in(truth["query_id"], sample["id"]), [[1]]
+    for rows in chunks(len(truth), max(summaries.centres.shape)):
+        promise = summaries.promise(sample.take(asking[rows]), ())
+        at_home = promise[summaries.cells == truth["cell"].to_numpy()[rows, None]]
         needed.append((promise >= at_home[:, None]).sum(axis=1))
     return int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
 
+def _shortlist_needed(coded: CodedCells, sample: pa.Table, truth: pa.Table, k: int, recall: float) -> int:
+    """How many points, best code first, include the share `recall` of the sample's true neighbours."""
+    shared, tried = coded.shared, 16 * k
+    sample = sample.append_column("code", coded.quantizer.encode(sample["vector"]))
+    while len(truth):
+        ranked = _scan(
+            sample, coded.points, lambda rows: Quantizer(**shared.value).decode(rows["code"]), tried
+        )
+        pairs = F.broadcast(ranked.sparkSession.createDataFrame(truth))
+        positions = ranked.join(pairs, ["query_id", "neighbor_id"]).select("position").toArrow()["position"]
+        if len(positions) >= recall * len(truth):
+            return max(int(np.sort(positions)[int(np.ceil(recall * len(truth))) - 1]), k)
+        tried *= 4
+    return k
+
+
 def _plain(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("id", "vector", "CAST(array() AS array<bigint>) AS tags", "0D AS bonus")

@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.functions.vectors import mean_vector, unit_vector
 from mergewright.operators.ordering import top_per_group
 from mergewright.operators.stacking import union_all
 from mergewright.operators.vector_math import (
@@ -24,21 +23,29 @@ from mergewright.operators.vector_math import (
     CellSummaries,
     best_matches,
     chunks,
+    group_sums,
     nearest_centres,
+    nearest_rows,
     unit_rows,
 )
 from mergewright.sizing import parallelism
 from mergewright.sources.literals import small_table
 from mergewright.workspace import materialize, materialize_measured
 
-# A task compares about this many queries with at most about this many points at a time.
-TILE_ROWS = 16_384
-# The bound on the number of cells, and so on the broadcast of their summaries.
-MAX_CELLS = 65_536
+# A task compares about this many queries with at most about this many points at a time, or fewer if either
+# side would have more numbers than that.
+TILE_ROWS, TILE_VALUES = 16_384, 2**22
+# There are at most so many cells, and fewer if their centres would take more bytes than that in a broadcast.
+MAX_CELLS, CENTRE_BYTES = 65_536, 32 * 2**20
+# The sample that the centres are fitted to takes at most so many bytes on the driver.
+SAMPLE_BYTES = 128 * 2**20
 
-_TRAINING_STEPS = 2
+_TRAINING_STEPS = 3
 _VISITS = "visits array<struct<region: int, cells: array<int>>>"
 
+# For a batch of queries, a mask of the cells that each is to search.
+Choice = Callable[[CellSummaries, pa.RecordBatch], np.ndarray]
+
 
 class VectorCells:
     """Stored points of ``id``, ``vector`` (null for a cosine of 0), ``bonus`` and bigint ``tags``.
@@ -51,68 +58,98 @@ class VectorCells:
         points, measured = materialize_measured(
             points, count=F.count("vector"), width=F.max(F.array_size("vector"))
         )
-        wanted = min(4 * isqrt(measured["count"]), MAX_CELLS - 2 * groups) // groups + 1
-        share = min(1.0, wanted * training_points / max(measured["count"], 1))
-        sample = points.where("vector IS NOT NULL").sample(share, seed)
-        centres = _train_centres(sample, wanted, measured["width"] or 0, seed)
+        self.dimensions = measured["width"] or 0
+        vector_bytes = 8 * max(self.dimensions, 1)
+        self.tile_rows = max(min(TILE_ROWS, 8 * TILE_VALUES // vector_bytes), 1)
+        most = min(4 * isqrt(measured["count"]), min(MAX_CELLS, CENTRE_BYTES // vector_bytes) - 2 * groups)
+        wanted = max(most, 0) // groups + 1
+        sampled = min(wanted * training_points, SAMPLE_BYTES // vector_bytes + 1)
+        self.sample = unit_rows(
+            sample_of(points, measured["count"], sampled, seed)["vector"], self.dimensions
+        )
+        self.centres = _train_centres(self.sample, wanted)
         cell = F.col("nearest.centre") * groups + F.pmod(F.hash(F.get("tags", 0)), F.lit(groups))
         self.points = materialize(
-            _with_nearest(points, centres).select(*points.columns, cell.alias("cell"), "nearest.angle")
+            _with_nearest(points, self.centres).select(*points.columns, cell.alias("cell"), "nearest.angle")
         )
-        self.summaries = self._summarize(np.vstack([centres, np.zeros(centres.shape[1])]), groups)
+        self.summaries = self._summarize(np.vstack([self.centres, np.zeros(self.dimensions)]), groups)
 
     def search(
         self,
         queries: DataFrame,
-        choose: Callable[[CellSummaries, pa.RecordBatch], np.ndarray],
+        choose: Choice,
         k: int,
         *,
         exclude_self: bool,
         tag_weights: Sequence[float] = (),
     ) -> DataFrame:
-        """Each query's `k` best points in the cells that `choose` marks for it. A crowded region is tiled."""
-        spark, dimensions = queries.sparkSession, self.summaries.centres.shape[1]
+        """Each query's `k` best points in the cells that `choose` marks for it."""
+        dimensions = self.dimensions
         if not len(self.summaries.cells):
-            return nearest_first(small_table(spark, [], MATCH_COLUMNS), k)
+            return nearest_first(small_table(queries.sparkSession, [], MATCH_COLUMNS), k)
+
+        def match(asked: pa.Table, points: pa.Table) -> Iterator[pa.RecordBatch]:
+            return best_matches(asked, points, k, exclude_self, tag_weights, dimensions)
+
+        return nearest_first(
+            self.meet(self.plan_visits(queries, choose, "vector", "tags"), self.points, match), k
+        )
+
+    def plan_visits(self, queries: DataFrame, choose: Choice, *carried: str) -> DataFrame:
+        """A query's ``id`` and `carried` columns for each ``region`` with ``cells`` to `choose`."""
         # Only plain arrays are broadcast, as executors need not have this package.
-        shared = spark.sparkContext.broadcast(vars(self.summaries))
+        shared = queries.sparkSession.sparkContext.broadcast(vars(self.summaries))
+        kept = ["id", *carried]
 
-        def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             summaries = CellSummaries(**shared.value)
             for batch in batches:
-                for part in (batch[rows] for rows in chunks(len(batch), len(summaries.cells))):
-                    yield part.append_column("visits", summaries.visits(choose(summaries, part)))
+                for part in (batch[rows] for rows in chunks(len(batch), max(summaries.centres.shape))):
+                    yield part.select(kept).append_column("visits", summaries.visits(choose(summaries, part)))
 
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = pa.Table.from_batches(batches)
-            sides = tile.filter(tile["cell"].is_null()), tile.filter(tile["cell"].is_valid())
-            return best_matches(*sides, k, exclude_self, tag_weights, dimensions)
+        # Each query is stored once with its visits, and repeated only on its way into the shuffle.
+        columns = f"{queries.select(*kept).schema.toNullable().toDDL()}, {_VISITS}"
+        return materialize(queries.mapInArrow(plan, columns)).select(*kept, F.inline("visits"))
 
-        def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-            every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-            placed = side.join(grid, "region").withColumn(own, F.pmod(F.hash("id"), F.col(f"{own}s")))
-            return placed.withColumn(other, every)
+    def meet(
+        self,
+        visits: DataFrame,
+        points: DataFrame,
+        match: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]],
+        columns: str = MATCH_COLUMNS,
+    ) -> DataFrame:
+        """The rows that `match` gives for the visits and the points of each tile.
 
-        # Each query is stored once with its visits, and repeated only on its way into the shuffle.
-        planned = materialize(
-            queries.mapInArrow(plan_visits, f"{queries.schema.toNullable().toDDL()}, {_VISITS}")
-        )
-        visits = planned.select("id", "vector", "tags", F.inline("visits"))
+        A crowded region's points are dealt to several columns of tiles, and its visits to several rows. A
+        visit that does not name its ``column`` goes to all.
+        """
+        spark, names_column = visits.sparkSession, "column" in visits.columns
         regions = zip(self.summaries.cells.tolist(), self.summaries.regions.tolist(), strict=True)
-        points = self.points.join(F.broadcast(small_table(spark, regions, "cell int, region int")), "cell")
+        points = points.join(F.broadcast(small_table(spark, regions, "cell int, region int")), "cell")
+        per_column = visits.groupBy("region", "column" if names_column else F.lit(None)).count()
         # One row per region, so at most MAX_CELLS.
         sizes = np.bincount(self.summaries.regions, self.summaries.sizes)
         shapes = [
-            (r, n // TILE_ROWS + 1, int(sizes[r] - 1) // TILE_ROWS + 1)
-            for r, n in visits.groupBy("region").count().collect()
+            (region, most // self.tile_rows + 1, int(sizes[region] - 1) // self.tile_rows + 1)
+            for region, most in per_column.groupBy("region").max("count").collect()
         ]
         grid = F.broadcast(small_table(spark, shapes, "region int, rows int, columns int"))
+
+        def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+            placed = side.join(grid, "region").withColumn(own, F.pmod(F.hash("id"), F.col(f"{own}s")))
+            return placed if other in side.columns else placed.withColumn(other, every)
+
+        def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(batches)
+            sides = tile.filter(tile["cell"].is_null()), tile.filter(tile["cell"].is_valid())
+            if all(map(len, sides)):
+                yield from match(*sides)
+
         tile_key = ("region", "row", "column")
         tiles = union_all([tiled(visits, "row", "column"), tiled(points, "column", "row")])
-        tasks = min(1 + 2 * sum(rows * columns for _, rows, columns in shapes), parallelism(spark))
-        return nearest_first(
-            tiles.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(match, MATCH_COLUMNS), k
-        )
+        tasks = min(1 + 2 * sum(rows * across for _, rows, across in shapes), parallelism(spark))
+        return tiles.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(match_tile, columns)
 
     def _summarize(self, centres: np.ndarray, groups: int) -> CellSummaries:
         slots = self.points.select("cell", "angle", "bonus", F.posexplode_outer("tags").alias("place", "tag"))
@@ -123,9 +160,8 @@ class VectorCells:
             F.collect_set(F.pmod("tag", F.lit(TAG_SLOTS)).cast("short")).alias("slots"),
         )
         found = found.toArrow().sort_by("cell")
-        members = _regions(
-            centres[found["cell"].to_numpy() // groups], found["size"].to_numpy(), np.arange(len(found))
-        )
+        tile_shares = found["size"].to_numpy() / self.tile_rows
+        members = _regions(centres[found["cell"].to_numpy() // groups], tile_shares, np.arange(len(found)))
         found = found.take(np.concatenate(members)).combine_chunks()
         has_tag = np.zeros((TAG_SLOTS, len(found)), bool)
         held, holders = pc.list_flatten(found["slots"]), pc.list_parent_indices(found["slots"])
@@ -145,19 +181,21 @@ def nearest_first(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], [F.desc("similarity"), "neighbor_id"], k)
 
 
-def _train_centres(sample: DataFrame, count: int, dimensions: int, seed: int) -> np.ndarray:
-    def distinct_directions(rows: DataFrame) -> np.ndarray:
-        directed = rows.where(F.exists("vector", lambda x: x != 0))
-        return np.unique(unit_rows(directed.toArrow()["vector"], dimensions), axis=0)
+def sample_of(points: DataFrame, count: int, size: int, seed: int) -> pa.Table:
+    """The ``id`` and ``vector`` of the `size` points, out of `count` with a vector, whose ids hash lowest."""
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2**53)) / 2**53
+    # Nearly all rows are turned away where they are read, so no task sorts more than its share of the sample.
+    likely = points.where(F.isnotnull("vector") & (draw < (1.2 * size + 100) / max(count, 1)))
+    return likely.orderBy(draw, "id").limit(size).select("id", "vector").toArrow()
+
 
-    if not dimensions:
-        return np.zeros((0, 0))
-    training = materialize(sample.select("id", unit_vector(F.col("vector")).alias("vector")))
-    centres = distinct_directions(training.orderBy(F.xxhash64("id", F.lit(seed))).limit(count))
-    for _ in range(_TRAINING_STEPS):
-        clusters = _with_nearest(training, centres).groupBy("nearest.centre")
-        moved = distinct_directions(clusters.agg(mean_vector("vector", dimensions).alias("vector")))
-        centres = moved if len(moved) else centres
+def _train_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """At most `count` different unit centres, by k-means on the sphere."""
+    centres = np.unique(sample[:count], axis=0)
+    for _ in range(_TRAINING_STEPS if len(sample) else 0):
+        _, sums, _ = group_sums(sample, nearest_rows(sample, centres))
+        if len(directed := sums[sums.any(axis=1)]):
+            centres = np.unique(directed / np.linalg.norm(directed, axis=1, keepdims=True), axis=0)
     return centres
 
 
@@ -171,10 +209,10 @@ def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.withColumn("nearest", nearest("vector"))
 
 
-def _regions(centres: np.ndarray, sizes: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+def _regions(centres: np.ndarray, shares: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
     """Halve `cells` along their widest coordinate until each part fits a tile or is a single cell."""
-    if len(cells) < 2 or sizes[cells].sum() <= TILE_ROWS:
+    if len(cells) < 2 or shares[cells].sum() <= 1:
         return [cells]
     if centres.size:
         cells = cells[np.argsort(centres[cells, centres[cells].var(axis=0).argmax()], kind="stable")]
-    return [region for half in np.array_split(cells, 2) for region in _regions(centres, sizes, half)]
+    return [region for half in np.array_split(cells, 2) for region in _regions(centres, shares, half)]

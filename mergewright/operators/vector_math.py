@@ -75,15 +75,28 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarra
 
 def nearest_centres(vectors: pa.Array, centres: np.ndarray) -> pa.Array:
     """Each vector's nearest ``centre`` and the ``angle`` to it; -1 and 0 for a null."""
-    matrix = unit_rows(vectors, centres.shape[1])
     nearest, angles = np.full(len(vectors), -1, np.int32), np.zeros(len(vectors))
-    given = np.flatnonzero(matrix.any(axis=1))
-    for rows in (given[chunk] for chunk in chunks(len(given), len(centres))):
-        cosines = matrix[rows] @ centres.T
-        nearest[rows], angles[rows] = cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1))
+    for chunk in chunks(len(vectors), max(centres.shape)):
+        matrix = unit_rows(vectors[chunk], centres.shape[1])
+        if len(given := np.flatnonzero(matrix.any(axis=1))):
+            cosines, rows = matrix[given] @ centres.T, chunk.start + given
+            nearest[rows], angles[rows] = cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1))
     return pa.StructArray.from_arrays([nearest, angles], ["centre", "angle"])
 
 
+def nearest_rows(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each row, the number of the centre at the least Euclidean distance."""
+    halves = (centres**2).sum(axis=1) / 2
+    parts = chunks(len(matrix), len(centres))
+    return np.concatenate([(matrix[rows] @ centres.T - halves).argmax(axis=1) for rows in parts])
+
+
+def group_sums(matrix: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The groups that have any row, the sum of each one's rows, and their number."""
+    used, counts = np.unique(groups, return_counts=True)
+    return used, np.add.reduceat(matrix[np.argsort(groups, kind="stable")], counts.cumsum() - counts), counts
+
+
 def highest(values: np.ndarray, count: int) -> np.ndarray:
     """A mask of the `count` highest values of each row."""
     mask = np.zeros(values.shape, bool)

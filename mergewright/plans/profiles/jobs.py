@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mergewright.operators.neighbours import approximate_neighbours
 from mergewright.plans.profiles import duplicates, matching, scores, search, views
+from mergewright.plans.profiles.text_vectors import text_vectors
 from mergewright.plans.settings import AS_OF
 from mergewright.sources.tables import read_table, read_tables
 from mergewright.sources.target import Target
@@ -66,15 +67,23 @@ def approx_similar_profiles(spark: SparkSession, data_dir: str, *, k: int = 10)
     return nearest.select("query_id", "position", "neighbor_id", "similarity")
 
 
+def approx_similar_resumes(
+    spark: SparkSession, data_dir: str, *, k: int = 10, dimensions: int = 1536
+) -> DataFrame:
+    """Find nearly all of the profiles most alike in their words, for those without an embedding too."""
+    nearest = approximate_neighbours(text_vectors(_executives(spark, data_dir), dimensions), k)
+    return nearest.select("query_id", "position", "neighbor_id", "similarity")
+
+
 def hybrid_search(spark: SparkSession, data_dir: str, *, brief: matching.Brief = FINANCE_BRIEF) -> DataFrame:
     """Gather and rank the candidates for an opening from the vector, industry, title and text searches."""
     return matching.hybrid_search(_executives(spark, data_dir), brief)
 
 
-def rank_candidates_for_openings(
+def shortlist_candidates(
     spark: SparkSession, data_dir: str, *, keep: int = 10, available_only: bool = False
 ) -> DataFrame:
-    """Rank every executive for every job opening by fit, and keep each opening's best."""
+    """Find exactly the executives who fit each job opening best by fixed weights, and show the signals."""
     tables = read_tables(spark, data_dir, "executives", "job_openings")
     return matching.rank_candidates(**tables, keep=keep, available_only=available_only)
 

@@ -142,11 +142,14 @@ def rank_candidates(
     return signals.withColumn("fit", F.round(_weighted_sum(FIT_WEIGHTS), 9))
 
 
+def meaning(text: Column) -> Column:
+    """A text without case, accents or padding; null for a blank one."""
+    return F.when(F.trim(text) != "", unaccented(F.lower(F.trim(text))))
+
+
 def _tag(signal: str) -> Callable[[Column], Column]:
     """A function that gives a number for the meaning of a text, and null for a blank one."""
-    return lambda text: F.when(
-        F.trim(text) != "", F.xxhash64(F.lit(signal), unaccented(F.lower(F.trim(text))))
-    )
+    return lambda text: F.when(F.trim(text) != "", F.xxhash64(F.lit(signal), meaning(text)))
 
 
 def _holds(condition: Column) -> Column:

@@ -1,10 +1,15 @@
+import pickle
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from mergewright.operators import neighbours, vector_cells
-from mergewright.plans.profiles.jobs import approx_similar_profiles, cosine_top_k
+from mergewright.operators.vector_codes import Quantizer
+from mergewright.plans.profiles.jobs import approx_similar_profiles, approx_similar_resumes, cosine_top_k
+from mergewright.plans.profiles.text_vectors import text_vectors
 from mergewright.plans.profiles.views import with_vectors
 from mergewright.session import spark_settings
 from mergewright.sources.literals import small_table
@@ -73,6 +78,69 @@ def test_similar_profiles_are_nearly_all_found(spark, data_root):
     assert recall(approx_similar_profiles(spark, data_dir), ids, np.array(vectors), 10) >= 0.93
 
 
+def wide_embeddings(count: int) -> np.ndarray:
+    """Made-up vectors like a language model's: a shared direction, topics of low rank, and noise."""
+    rng = np.random.default_rng(3)
+    topics = rng.choice(rng.normal(size=(40, 48)), count) + 0.7 * rng.normal(size=(count, 48))
+    return topics @ rng.normal(size=(48, 1536)) + 10 * rng.normal(size=1536) + 3 * rng.normal(
+        size=(count, 1536)
+    )
+
+
+def test_wide_vectors_travel_as_codes_and_everything_broadcast_is_bounded_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(vector_cells, "TILE_ROWS", 300)
+    monkeypatch.setattr(vector_cells, "CENTRE_BYTES", 2**20)
+    broadcast, meet, sizes, meetings = SparkContext.broadcast, vector_cells.VectorCells.meet, [], []
+    monkeypatch.setattr(
+        SparkContext,
+        "broadcast",
+        lambda own, value: sizes.append(len(pickle.dumps(value))) or broadcast(own, value),
+    )
+    monkeypatch.setattr(
+        vector_cells.VectorCells, "meet", lambda own, *sides: meetings.append(sides[:2]) or meet(own, *sides)
+    )
+    matrix = wide_embeddings(3000)
+    rows = points(spark, matrix)
+    calibrated = {row.id for row in neighbours.calibration_sample(rows, 200).collect()}
+    found = neighbours.approximate_neighbours(rows, 10, calibration_queries=200)
+    assert recall(found, range(len(matrix)), matrix, 10, left_out=calibrated) >= 0.93
+    (probing, coded_points), (reranking, _) = meetings
+    assert "vector" not in probing.columns + coded_points.columns and len(probing.first().code) == 194
+    assert reranking.count() < 2 * len(matrix) and max(sizes) < 3 * 2**20
+
+
+@pytest.mark.parametrize("count", [1, 2, 900], ids=["one", "two", "no structure and a third copies"])
+def test_codes_reach_the_recall_on_vectors_that_suit_them_badly(spark, count):
+    matrix = np.random.default_rng(4).normal(size=(count, 203))
+    matrix[: count // 3] = matrix[0]
+    found = neighbours.approximate_neighbours(points(spark, matrix), 10, calibration_queries=300)
+    assert found.count() == count * min(count - 1, 10)
+    assert count < 10 or recall(found, range(count), matrix, 10) >= 0.93
+
+
+def test_a_code_keeps_most_of_its_vectors_direction():
+    units = wide_embeddings(1500)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    quantizer = Quantizer.fit(units[:1000], units[:50])
+    decoded = quantizer.decode(quantizer.encode(pa.array(list(units[1000:]))))
+    assert np.einsum("ij,ij->i", decoded, units[1000:]).min() > 0.85
+
+
+def test_resumes_with_the_same_rare_words_are_found_without_any_embedding(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    ids, vectors = zip(*text_vectors(read_table(spark, data_dir, "executives"), 1536).collect(), strict=True)
+    assert recall(approx_similar_resumes(spark, data_dir), ids, np.array(vectors), 10) >= 0.93
+    resumes = ["<p>Gestão de DÍVIDA</p>", "divida, gestao de", "gestão de vendas", "<br>", None]
+    data_dir = write_tables(
+        tmp_path, executives=[{"id": n, "resume_experience": r} for n, r in enumerate(resumes)]
+    )
+    nearest = approx_similar_resumes(spark, data_dir, k=1)
+    assert_rows(
+        nearest.selectExpr("query_id", "neighbor_id", "similarity > 0.999"),
+        [(0, 1, True), (1, 0, True), (2, 0, False)],
+    )
+
+
 def test_the_search_by_chair_starts_no_python_and_follows_the_dimensions_setting(spark, tmp_path):
     data_dir = write_tables(
         tmp_path, executives=[{"id": n, "chair": "CFO", "embedding": [3, 4 * n]} for n in (0, 1)]

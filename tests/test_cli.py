@@ -156,7 +156,7 @@ def test_a_declared_merge_reaches_a_database_that_its_application_keeps_using(
 
 
 def test_jobs_that_run_python_need_no_copy_of_the_package_on_the_workers(data_root, tmp_path):
-    jobs = ("approx_similar_profiles", "rank_candidates_for_openings", "fidelity_check")
+    jobs = ("approx_similar_profiles", "approx_similar_resumes", "shortlist_candidates", "fidelity_check")
     script = f"""
         import sys
         sys.path.insert(0, {str(Path(mergewright.__file__).parents[1])!r})
