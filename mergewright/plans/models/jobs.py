@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergewright.functions.dates import wall_clock
-from mergewright.plans.models import chairs, wins
+from mergewright.plans.models import chairs, hires, wins
 from mergewright.plans.models.segments import publish_segments
 from mergewright.plans.models.store import publish_with_quality, save_model
-from mergewright.plans.profiles.views import with_vectors
+from mergewright.plans.profiles.matching import rank_candidates
+from mergewright.plans.profiles.views import available, with_vectors
 from mergewright.plans.settings import HISTORY_END
-from mergewright.sources.tables import read_table
+from mergewright.sources.tables import read_table, read_tables
 from mergewright.sources.target import Target
 
 
@@ -42,6 +43,32 @@ def deal_win_probability(
     return predicted
 
 
+def rank_candidates_for_openings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keep: int = 20,
+    shortlist: int = 100,
+    history_end: date = HISTORY_END,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """List the best available executives for every opening, by what the hires of older openings teach.
+
+    The `shortlist` that fit an opening best are gathered from the whole pool, and re-ranked by the model.
+    """
+    executives, openings = read_tables(spark, data_dir, "executives", "job_openings").values()
+    is_history = F.col("created_at") < wall_clock(history_end)
+    shortlists = rank_candidates(executives, openings, keep=max(shortlist, keep), available_only=True)
+    candidates = hires.with_signals(shortlists, executives, openings)
+    weights = hires.train(candidates, openings.where(is_history))
+    draft = Target(spark, target_dir).draft()
+    draft.properties[hires.MODEL_NAME] = {"weights": weights}
+    ranked = draft.write("ranked_candidates", hires.rerank(candidates, weights, keep))
+    quality = hires.evaluate(ranked, openings.where(~is_history), available(executives))
+    publish_with_quality(draft, hires.MODEL_NAME, quality)
+    return ranked
+
+
 def profile_segments(
     spark: SparkSession, data_dir: str, *, segments: int = 8, target_dir: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """Models are judged on rows that they were not trained on."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from mergewright.plans.models import chairs, jobs, wins
+from mergewright.plans.models import chairs, hires, jobs, wins
 from mergewright.plans.models.store import load_model
 from mergewright.plans.profiles.views import with_vectors
 from mergewright.sources.tables import read_table
@@ -106,3 +109,45 @@ def test_fewer_distinct_profiles_than_segments_each_lie_on_their_centre(spark, t
     executives = [{"id": key, "embedding": axis(index)} for key, index in enumerate(axes)]
     placed = jobs.profile_segments(spark, write_tables(tmp_path, executives=executives))
     assert_rows(placed.select("squared_distance"), [(0.0,)] * len(axes))
+
+
+def test_newer_hires_are_mostly_among_the_first_ten_and_play_no_part_in_that(
+    spark, data_dir, tmp_path, target
+):
+    ranked = jobs.rank_candidates_for_openings(spark, data_dir, target_dir=target.root)
+    lists = ranked.toPandas().sort_values(["opening_id", "score", "exec_id"], ascending=[True, False, True])
+    openings, executives = (
+        pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("job_openings", "executives")
+    )
+    pool = executives.query("status in ('active', 'ativo', 'Active', 'ACTIVE') and is_deleted == False")
+    assert list(lists.position) == list(range(1, 21)) * len(openings) and lists.exec_id.isin(pool.id).all()
+
+    tested = openings[(openings.created_at >= "2025-01-01") & openings.hired_exec_id.isin(pool.id)]
+    positions = tested.rename(columns={"hired_exec_id": "exec_id"}).merge(lists, "left").position
+    quality = {
+        "hired_in_first_ten": (positions <= 10).mean(),
+        "mean_reciprocal_position": (1 / positions).fillna(0).mean(),
+    }
+    assert quality["hired_in_first_ten"] >= 0.58 and quality["mean_reciprocal_position"] >= 0.2
+    stored = target.current().properties[hires.MODEL_NAME]
+    assert {
+        name: stored[name] for name in quality
+    } == pytest.approx(quality) and stored["evaluated"] == len(tested)
+
+    forgotten = F.when(F.col("created_at") < "2025-01-01", F.col("hired_exec_id")).otherwise(2)
+    changed = read_table(spark, data_dir, "job_openings").withColumn("hired_exec_id", forgotten)
+    changed.write.parquet(str(tmp_path / "job_openings.parquet"))
+    shutil.copy(f"{data_dir}/executives.parquet", tmp_path)
+    assert rows_of(jobs.rank_candidates_for_openings(spark, str(tmp_path))) == rows_of(ranked)
+
+
+def test_without_hires_or_vectors_every_opening_still_gets_the_whole_pool(spark, tmp_path):
+    active = {"status": "active", "is_deleted": False, **OLD}
+    executives = [
+        active | {"id": 1}, active | {"id": 2, "embedding": axis(0)}, active | {"id": 3, "is_deleted": None}
+    ]
+    openings = [{"opening_id": 1, "embedding": axis(0), **NEW}, {"opening_id": 2, **NEW}]
+    ranked = jobs.rank_candidates_for_openings(
+        spark, write_tables(tmp_path, executives=executives, job_openings=openings)
+    )
+    assert_rows(ranked.drop("score"), [(1, 1, 2, 1.0), (1, 2, 1, None), (2, 1, 1, None), (2, 2, 2, None)])
