@@ -8,6 +8,8 @@ from html import unescape
 
 # Elements whose content is not markup, and is never shown as running text.
 RAW_TAGS = frozenset("script style title textarea noscript iframe noembed noframes".split())
+# Nor is the text of form controls, drawings and templates.
+_UNSEEN_TAGS = frozenset("button label select svg template".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rb rp rt ruby s
@@ -39,6 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; eight are already beyond Unicode.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -49,6 +52,7 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     parent: "Element | None" = None
     in_link: bool = False
+    is_unseen: bool = False
 
 
 @dataclass(slots=True)
@@ -61,17 +65,17 @@ class Block:
 
 
 class Document:
-    """The `elements` of a page, parents first, and its `blocks` in page order.
+    """The `elements` of a page, parents first, and the `blocks` that a reader sees, in page order.
 
-    An inline element for which `stands_apart` is true gets blocks of its own.
+    An inline element gets blocks of its own if it `stands_apart`, given whether it follows other text.
     """
 
-    def __init__(self, html: str, stands_apart: Callable[[Element], bool]):
+    def __init__(self, html: str, stands_apart: Callable[[Element, bool], bool]):
         self.elements, self.blocks = [Element("")], []
         self._stands_apart = stands_apart
         # Each open element, beside the nearest one, itself or around it, that holds blocks.
         self._open, self._open_tags = [(self.elements[0], self.elements[0])], Counter()
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._has_text = [], 0, False
         position = 0
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
@@ -88,15 +92,16 @@ class Document:
     def _add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text))
-        if text:
+        if text and not self._open[-1][0].is_unseen:
             self._parts.append(text)
+            self._has_text = self._has_text or not text.isspace()
             self._link_chars += len(text.strip()) if self._open[-1][0].in_link else 0
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self.blocks.append(Block(text, self._open[-1][1], min(self._link_chars / len(text), 1.0)))
-            self._parts, self._link_chars = [], 0
+            self._parts, self._link_chars, self._has_text = [], 0, False
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in VOID_TAGS or attributes == "/" or attributes.endswith(('"/', "'/", " /")):
@@ -107,7 +112,9 @@ class Document:
         found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         outer, holder = self._open[-1]
         element = Element(tag, found, holder, outer.in_link or (tag == "a" and "href" in found))
-        if tag not in INLINE_TAGS or self._stands_apart(element):
+        element.is_unseen = outer.is_unseen or _hides(tag, found)
+        may_stand_apart = found and not element.is_unseen
+        if tag not in INLINE_TAGS or (may_stand_apart and self._stands_apart(element, self._has_text)):
             self._end_block()
             self.elements.append(holder := element)
         self._open.append((element, holder))
@@ -125,3 +132,9 @@ class Document:
             self._open_tags[element.tag] -= 1
             if element.tag == tag:
                 return
+
+
+def _hides(tag: str, attributes: dict[str, str]) -> bool:
+    """A whole page is hidden only until its scripts have run."""
+    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    return tag in _UNSEEN_TAGS or (is_hidden and tag not in ("html", "body"))

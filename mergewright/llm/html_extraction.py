@@ -1,9 +1,9 @@
 """The main text of web pages, separated from their boilerplate by a minimum cut.
 
-Each block of text is a node. A logistic classifier of the block's shape, plus what the markup around it
-says, gives the log-odds that it is content, and these are its capacity to the source or the sink. Blocks
-that follow each other or lie close in the element tree are tied. The cut therefore keeps a short line in
-the middle of an article, and drops a sentence in the middle of a menu.
+Each block of text is a node. A logistic classifier of the block's shape and of the markup around it gives
+the log-odds that it is content, and these are its capacity to the source or the sink. Blocks that follow each
+other or lie close in the element tree are tied. The cut therefore keeps a short line in the middle of an
+article, and drops a sentence in the middle of a menu. Only what no reader sees is left out beforehand.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from mergewright.llm.arrays import Columns, strings
 from mergewright.llm.frames import add_from_text, map_batches
-from mergewright.llm.html_blocks import HEADING_TAGS
-from mergewright.llm.html_layout import Layout, Marking
+from mergewright.llm.html_blocks import HEADING_TAGS, Block
+from mergewright.llm.html_layout import Evidence, Layout, ends_sentence
 from mergewright.llm.logistic import fit_logistic
 from mergewright.llm.min_cut import source_side
 
@@ -31,17 +31,16 @@ PRIOR_WEIGHTS = {
     "is_paragraph": 0.7,
     "is_heading": 1.2,
     "in_core": 3.4,
+    "inside_article": 4.0,
+    "outside_article": -4.0,
+    "in_landmark": -12.0,
+    "in_boilerplate": -11.0,
+    "in_doubtful": -9.0,
+    "in_cleared": -1.0,
 }
 
 _PARAGRAPH_TAGS = frozenset("blockquote p pre".split())
 
-# What the markup adds to a block's log-odds.
-_MARKING_ODDS = {
-    Marking.BOILERPLATE: -20.0,
-    Marking.OUTSIDE_ARTICLE: -4.0,
-    Marking.UNKNOWN: 0.0,
-    Marking.INSIDE_ARTICLE: 4.0,
-}
 # What it costs to separate blocks that follow each other, lie under one grandparent, or under one parent.
 _ADJACENT, _COUSINS, _SIBLINGS = 0.2, 0.6, 1.5
 _CAPACITY_STEPS = 100
@@ -53,7 +52,8 @@ def extract_main_text(
     """Add the ``text`` of each page's ``html``: its content blocks in page order, joined by one space.
 
     Character references are decoded, and white space becomes single spaces. The text is empty if the HTML
-    is null or has no content. Only a row's HTML counts, so repeated rows and null ids need no care.
+    is null or has no content. Only a row's HTML counts, so repeated rows and null ids need no care, and an
+    empty table gives an empty one. A page of any length is read whole, in linear time and memory.
     """
 
     def extract(htmls: pa.Array) -> Columns:
@@ -63,18 +63,25 @@ def extract_main_text(
 
 
 def fit_block_classifier(pages: DataFrame, *, sample_pages: int = 2000, caution: float = 0.05) -> list[float]:
-    """Adapt the classifier to a crawl, from the blocks whose markup says whether they are content.
+    """Adapt the classifier to a crawl, from the pages whose tags say which blocks are content.
 
-    It learns from about `sample_pages` pages chosen by a hash. `caution` holds it near `PRIOR_WEIGHTS`, since
-    the pages that need it most are those without such markup; if no page has any, they stay as they are.
+    Classes and ids play no part in those labels, so their weights are corrected too. It learns from about
+    `sample_pages` pages chosen by a hash. `caution` holds it near `PRIOR_WEIGHTS`, since the pages that need
+    it most are those without such tags; if no page has any, they stay as they are.
     """
 
     def examples(batch: pa.RecordBatch) -> Columns:
-        layouts = map(Layout, strings(batch["text"]))
-        marked = [layout for layout in layouts if Marking.INSIDE_ARTICLE in layout.markings]
-        blocks = [block for layout in marked for block in zip(_features(layout), layout.markings)]
         known = [
-            (row, marking == Marking.INSIDE_ARTICLE) for row, marking in blocks if marking != Marking.UNKNOWN
+            (
+                _features(
+                    block, evidence._replace(inside_article=False, outside_article=False, in_landmark=False)
+                ),
+                label,
+            )
+            for layout in map(Layout, strings(batch["text"]))
+            for block, evidence, label in zip(layout.blocks, layout.evidence, layout.labels_by_tags() or ())
+            # Tags cannot tell an article's own text from the adverts and comments within it.
+            if not (label and evidence.in_boilerplate)
         ]
         return {"features": [row for row, _ in known], "is_content": [label for _, label in known]}
 
@@ -94,38 +101,34 @@ def fit_block_classifier(pages: DataFrame, *, sample_pages: int = 2000, caution:
 def main_text(html: str, weights: Sequence[float]) -> str:
     """The blocks of one page that the minimum cut leaves on the side of content."""
     layout = Layout(html)
-    blocks = zip(_features(layout), layout.markings)
-    odds = (sum(map(mul, weights, row)) + _MARKING_ODDS[marking] for row, marking in blocks)
+    odds = (sum(map(mul, weights, row)) for row in map(_features, layout.blocks, layout.evidence))
     ties = ((a, b, round(strength * _CAPACITY_STEPS)) for a, b, strength in _ties(layout))
     is_content = source_side([round(value * _CAPACITY_STEPS) for value in odds], ties)
     return " ".join(block.text for block, kept in zip(layout.blocks, is_content) if kept)
 
 
-def _features(layout: Layout) -> Iterator[tuple[float, ...]]:
+def _features(block: Block, evidence: Evidence) -> tuple[float, ...]:
     """The values that `PRIOR_WEIGHTS` names. Length is in units of six characters, a word in most scripts."""
-    for block, in_core in zip(layout.blocks, layout.in_core):
-        yield (
-            1.0,
-            round(log1p(len(block.text) / 6), 1),
-            round(block.link_share, 1),
-            float(block.text[-1] in ".!?…。！？"),
-            float(block.element.tag in _PARAGRAPH_TAGS),
-            float(block.element.tag in HEADING_TAGS),
-            float(in_core),
-        )
+    return (
+        1.0,
+        round(log1p(len(block.text) / 6), 1),
+        round(block.link_share, 1),
+        float(ends_sentence(block)),
+        float(block.element.tag in _PARAGRAPH_TAGS),
+        float(block.element.tag in HEADING_TAGS),
+        *map(float, evidence),
+    )
 
 
 def _ties(layout: Layout) -> Iterator[tuple[int, int, float]]:
-    """Each block's ties to the one before it, and to the last one near it in the element tree."""
+    """Each block's ties to the one before it, and to the last one of its sort near it in the element tree."""
     last_child, last_nearby = {}, {}
-    for number, block in enumerate(layout.blocks):
-        # Marked boilerplate is dropped anyway, and says nothing of the text that it interrupts.
-        if layout.markings[number] == Marking.BOILERPLATE:
-            continue
-        parent = block.element.parent
-        grandparent = parent and parent.parent
-        if number and layout.markings[number - 1] != Marking.BOILERPLATE:
+    for number, (block, evidence) in enumerate(zip(layout.blocks, layout.evidence)):
+        if number:
             yield number - 1, number, _ADJACENT
+        # Suspect blocks are tied among themselves, so that the text which they interrupt stays tied too.
+        above = block.element.parent
+        parent, grandparent = ((element, evidence.is_suspect) for element in (above, above and above.parent))
         if parent in last_child:
             yield last_child[parent], number, _SIBLINGS
         elif (relative := last_nearby.get(parent, last_nearby.get(grandparent))) is not None:

@@ -1,80 +1,178 @@
-"""What a page's markup and the shape of its element tree say of each block of text."""
+"""What a page's markup and the shape of its element tree say of each block of text.
+
+Names mislead: an article may lie in a "widget", and a whole page in a form. So each cue is set against where
+the title and the prose are, and what is left of it is only evidence for the classifier.
+"""
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from enum import Enum, IntEnum, auto
+from typing import NamedTuple
 
 from mergewright.llm.html_blocks import HEADING_TAGS, Block, Document, Element
-
-BOILERPLATE_TAGS = frozenset("aside button dialog footer form label menu nav select svg template".split())
-# Words of a class, id or role that name boilerplate, a page's header, or the place of the main text.
-BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion disqus foot footer gdpr login menu menubar modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets""".split()
-)
-HEADER_WORDS = frozenset("header masthead".split())
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A class such as "has-sidebar" or "tag-social" describes an element, and does not say what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from mergewright.llm.html_cues import Cue, cue_of, is_section, stands_apart
 
 # So much prose beside a title, in characters or as a share of the page's, is more than a byline.
 _ARTICLE_CHARS, _ARTICLE_SHARE = 400, 0.2
+# A sentence has at least so many characters, a byline fewer, and a section of an article at least so many.
+_SENTENCE_CHARS, _SECTION_CHARS = 40, 300
 
 
-class Marking(Enum):
-    BOILERPLATE = auto()
-    OUTSIDE_ARTICLE = auto()
-    UNKNOWN = auto()
-    INSIDE_ARTICLE = auto()
-
+class Evidence(NamedTuple):
+    """Where a block lies: each field is a feature of the classifier."""
 
-class _Role(IntEnum):
-    """What an element says of the text in it. Of nested roles, the highest holds."""
+    # Where the prose gathers around the title.
+    in_core: bool
+    # In or beside the elements that are believed to be the article.
+    inside_article: bool
+    outside_article: bool
+    # In a page's header, footer, navigation or the like, by its tag or role.
+    in_landmark: bool
+    # In an element that is named like boilerplate, or is one of several that look like readers' comments.
+    in_boilerplate: bool
+    # In an element with an ambiguous name, that does not read like a part of the article.
+    in_doubtful: bool
+    # Outside the core, in a suspect element that nevertheless reads like a part of the article.
+    in_cleared: bool
 
-    NONE = 0
-    CONTENT = 1
-    ARTICLE = 2
-    HEADER = 3
-    BOILERPLATE = 4
+    @property
+    def is_suspect(self) -> bool:
+        return self.in_landmark or self.in_boilerplate or self.in_doubtful
 
 
 class Layout:
-    """A page's `blocks`, each with its `markings` and whether it is `in_core`, where the prose gathers."""
+    """A page's visible `blocks`, each with its `evidence`."""
 
     def __init__(self, html: str):
-        document = Document(html, stands_apart=lambda element: _own_role(element) == _Role.BOILERPLATE)
+        document = Document(html, stands_apart)
         self._elements, self.blocks = document.elements, document.blocks
-        self._headlines = [
-            block.element for block in self.blocks if block.element.tag == "h1" and block.link_share < 1
-        ]
-        self._roles = self._inherited_roles()
-        self._titles = [element for element in self._headlines if self._roles[element] <= _Role.ARTICLE]
-        self._open_blocks = [block for block in self.blocks if self._roles[block.element] <= _Role.ARTICLE]
+        self._firsts = _first_blocks(self.blocks)
+        self._cues = self._own_cues()
+        headlines = self._headlines()
+        cleared = self._clear_wrappers(headlines) + self._clear_sections()
+        suspect = self._under(Cue.DOUBTFUL)
+        self._open_blocks = [block for block in self.blocks if block.element not in suspect]
         self._prose = self._totals(self._open_blocks, map(_prose, self._open_blocks))
+        # A lesser heading is the title only if it has no equal.
+        ranks = Counter(block.element.tag for block in self._open_blocks)
+        self._titles = [e for e in headlines if e not in suspect and (e.tag == "h1" or ranks[e.tag] == 1)]
+        self._roles = self._inherited_roles()
+
         core = self._with_descendants([self._core()])
-        self.in_core = [block.element in core for block in self.blocks]
-        self.markings = self._markings(core)
-
-    def _inherited_roles(self) -> dict[Element | None, _Role]:
-        """An element that wraps the article is no boilerplate, whatever it is called."""
-        landmarks = self._headlines + [element for element in self._elements if element.tag == "main"]
-        wrappers = _with_ancestors(landmarks or [e for e in self._elements if e.tag == "article"][:1])
-        prose, roles = self._totals(self.blocks, map(_prose, self.blocks)), {None: _Role.NONE}
+        inside, marked = self._article(core)
+        groups = (
+            self._with_descendants(e for e, cue in self._cues.items() if cue in kinds)
+            for kinds in ((Cue.HEADER, Cue.LANDMARK), (Cue.LIKELY, Cue.NAMED), (Cue.DOUBTFUL,))
+        )
+        outside, astray = set(self._elements) - marked - inside, self._with_descendants(cleared) - core
+        places = (core, inside, outside, *groups, astray)
+        self.evidence = [Evidence(*(block.element in place for place in places)) for block in self.blocks]
+
+    def labels_by_tags(self) -> list[bool] | None:
+        """Whether each block is content by the page's tags alone; None unless they mark a single article."""
+        articles = [element for element in self._elements if element.tag == "article"]
+        if len(articles) != 1:
+            return None
+        content = self._with_descendants(articles) - self._under(Cue.LANDMARK)
+        return [block.element in content for block in self.blocks]
+
+    def _own_cues(self) -> dict[Element, Cue]:
+        """The cue of each element that has any text. An article within an article is mostly a comment."""
+        counts, cues, in_article, signed = self._totals(self.blocks, [1] * len(self.blocks)), {}, set(), []
+        for element in (element for element in self._elements if element in self._firsts):
+            first, heading = self._firsts[element], self._heading(element)
+            cue = cues[element] = cue_of(element, heading)
+            if element.parent in in_article:
+                cues[element] = {Cue.HEADER: Cue.NONE, Cue.ARTICLE: Cue.LIKELY}.get(cue, cue)
+            if element.parent in in_article or element.tag == "article":
+                in_article.add(element)
+            is_byline = not heading and first.link_share and len(first.text) < _SENTENCE_CHARS
+            if element.tag == "div" and is_byline and 1 < counts[element]:
+                signed.append(element)
+        # So are several like elements side by side that each begin with a linked name.
+        alike = Counter((element.parent, _kind(element), counts[element]) for element in signed)
+        comments = (e for e in signed if alike[e.parent, _kind(e), counts[e]] > 1)
+        return cues | {element: max(cues[element], Cue.LIKELY) for element in comments}
+
+    def _heading(self, element: Element) -> str:
+        """The heading that an element begins with, unless that is too long to have been made into an id."""
+        first = self._firsts[element]
+        return first.text if first.element.tag in HEADING_TAGS and len(first.text) < _SECTION_CHARS else ""
+
+    def _headlines(self) -> list[Element]:
+        """The top headings, and unless one is outside the page's header, the first other heading as well."""
+        headings = [b.element for b in self.blocks if b.element.tag in HEADING_TAGS and b.link_share < 1]
+        top, set_apart = [element for element in headings if element.tag == "h1"], self._under(Cue.HEADER)
+        if not set_apart.issuperset(top):
+            return top
+        lesser = [element for element in headings if element.tag != "h1"]
+        return top + sorted(lesser, key=lambda element: (element in set_apart, element.tag))[:1]
+
+    def _clear_wrappers(self, headlines: Sequence[Element]) -> list[Element]:
+        """Clear the suspects that hold a third of the prose, and either the title or the first sentence."""
+        titled = _with_ancestors([*headlines, *(e for e in self._elements if e.tag == "main")])
+        in_content = self._with_descendants(e for e, cue in self._cues.items() if cue == Cue.CONTENT)
+        condemned = self._with_descendants(
+            e for e, cue in self._cues.items() if cue >= Cue.HEADER and e not in titled
+        )
+        blocks = [block for block in self.blocks if block.element not in condemned]
+        prose, counts = self._totals(blocks, map(_prose, blocks)), self._totals(
+            blocks, (b.link_share < 1 for b in blocks)
+        )
+
+        suspect, early, headlines = self._under(Cue.LIKELY), [], set(headlines)
+        start = next((place for place, block in enumerate(blocks) if block.element in headlines), 0)
+        for block in blocks[start:]:
+            if _is_sentence(block) and block.element not in suspect:
+                break
+            early.append(block.element)
+        leading = _with_ancestors(early)
+
+        def wraps(element: Element, cue: Cue) -> bool:
+            if cue == Cue.HEADER and element in titled and element in in_content:
+                return True  # The article's own header.
+            is_substantial = 3 * prose[element] > prose[None] and counts[element] > 1
+            is_placed = element in titled or (cue == Cue.LIKELY and element in leading)
+            return is_substantial and is_placed and element.tag != "header"
+
+        return self._clear(
+            e for e, cue in self._cues.items() if cue >= Cue.LIKELY and wraps(e, cue)
+        )
+
+    def _clear_sections(self) -> list[Element]:
+        """Clear the doubtful elements that are mostly prose, and are sections or a good part of the text."""
+        suspect = self._under(Cue.LIKELY)
+        blocks = [block for block in self.blocks if block.element not in suspect]
+        doubtful = [element for element, cue in self._cues.items() if cue == Cue.DOUBTFUL]
+        if not doubtful:
+            return []
+        prose, chars = self._totals(blocks, map(_prose, blocks)), self._totals(
+            blocks, (len(b.text) for b in blocks)
+        )
+        headlined = _with_ancestors(block.element for block in blocks if block.element.tag == "h1")
+        # A page builder gives each paragraph a frame of its own, so frames of one class count together.
+        of_class = Counter()
+        for element in doubtful:
+            of_class.update(dict.fromkeys(_kind(element), prose[element]))
+
+        def reads_as_article(element: Element) -> bool:
+            together = max([prose[element], *(of_class[name] for name in _kind(element))])
+            is_part = element in headlined or is_section(element, self._heading(element))
+            is_large = prose[element] >= _SECTION_CHARS or 3 * together > prose[None]
+            return 3 * prose[element] >= 2 * chars[element] and (is_part or is_large)
+
+        return self._clear(filter(reads_as_article, doubtful))
+
+    def _clear(self, elements: Iterable[Element]) -> list[Element]:
+        cleared = list(elements)
+        self._cues |= {element: Cue.ARTICLE if element.tag == "article" else Cue.NONE for element in cleared}
+        return cleared
+
+    def _inherited_roles(self) -> dict[Element | None, Cue]:
+        """Whether each element is within an article, or else within a place for content."""
+        roles = {None: Cue.NONE}
         for element in self._elements:
-            own, around = _own_role(element), roles[element.parent]
-            is_wrapper = element in wrappers
-            if own == _Role.HEADER and (around == _Role.ARTICLE or (around and is_wrapper)):
-                own = _Role.NONE  # The article's own header, with its title.
-            elif own >= _Role.HEADER and is_wrapper and element.tag != "header":
-                own = _Role.NONE if 2 * prose[element] > prose[None] else own
-            roles[element] = max(around, own)
+            own = self._cues.get(element, Cue.NONE)
+            roles[element] = max(roles[element.parent], own)
         return roles
 
     def _core(self) -> Element:
@@ -83,20 +181,21 @@ class Layout:
         if self._titles:
             element = title = max(self._titles, key=self._roles.get)
             enough = prose[title] + min(_ARTICLE_CHARS, _ARTICLE_SHARE * total)
-            while element.parent and prose[element] < enough:
+            while element.parent and (prose[element] < enough or element.tag == "section"):
                 element = element.parent
             return element
         blocks = self._totals(self._open_blocks, (block.link_share < 1 for block in self._open_blocks))
         holders = (e for e in reversed(self._elements) if 3 * prose[e] >= 2 * total and blocks[e] > 1)
         return next(holders, self._elements[0])
 
-    def _markings(self, core: set[Element]) -> list[Marking]:
-        """Marked elements are believed if they hold a title, or else a third of the prose.
+    def _article(self, core: set[Element]) -> tuple[set[Element], set[Element]]:
+        """The elements inside the article, and those that may be; all may if the markup names none.
 
-        A name such as "main" or "content" often covers more than the article, and counts only in the core.
+        Marked elements are believed if they hold a title, or else a third of the prose. A name such as "main"
+        or "content" often covers more than the article, and counts only in the core.
         """
-        titled, marked, inside = _with_ancestors(self._titles), None, set()
-        for role in (_Role.ARTICLE, _Role.CONTENT):
+        titled = _with_ancestors(self._titles)
+        for role in (Cue.ARTICLE, Cue.CONTENT):
             outermost = [e for e in self._elements if self._roles[e] == role > self._roles[e.parent]]
             # An article may come in several parts, side by side.
             homes = {element.parent for element in outermost if element in titled}
@@ -104,23 +203,13 @@ class Layout:
             holds_only_titles = self._prose_of(believed) <= self._prose_of(self._titles)
             if holds_only_titles and 3 * self._prose_of(outermost) > self._prose[None]:
                 believed = outermost
-            elif holds_only_titles and role == _Role.CONTENT:
+            elif holds_only_titles and role == Cue.CONTENT:
                 believed = []
             if believed:
                 marked = self._with_descendants(believed)
-                inside = marked if role == _Role.ARTICLE else marked & core
-                if marked.isdisjoint(self._titles):
-                    inside = inside | {*self._titles[:1]}
-                break
-
-        def marking(element: Element) -> Marking:
-            if self._roles[element] >= _Role.HEADER:
-                return Marking.BOILERPLATE
-            if element in inside:
-                return Marking.INSIDE_ARTICLE
-            return Marking.UNKNOWN if marked is None or element in marked else Marking.OUTSIDE_ARTICLE
-
-        return [marking(block.element) for block in self.blocks]
+                inside = marked if role == Cue.ARTICLE else marked & core
+                return inside | {*self._titles[:1]} if marked.isdisjoint(self._titles) else inside, marked
+        return set(), set(self._elements)
 
     def _prose_of(self, elements: Iterable[Element]) -> float:
         return sum(self._prose[element] for element in elements)
@@ -135,14 +224,38 @@ class Layout:
                 totals[element.parent] += totals[element]
         return totals
 
+    def _under(self, least: Cue) -> set[Element]:
+        return self._with_descendants(element for element, cue in self._cues.items() if cue >= least)
+
     def _with_descendants(self, roots: Iterable[Element]) -> set[Element]:
         found = set(roots)
-        for element in self._elements:
+        for element in self._elements if found else ():
             if element.parent in found:
                 found.add(element)
         return found
 
 
+def ends_sentence(block: Block) -> bool:
+    return block.text[-1] in ".!?…。！？"
+
+
+def _is_sentence(block: Block) -> bool:
+    return _prose(block) >= _SENTENCE_CHARS and ends_sentence(block) and block.element.tag not in HEADING_TAGS
+
+
+def _kind(element: Element) -> tuple[str, ...]:
+    return tuple(element.attributes.get("class", "").split())
+
+
+def _first_blocks(blocks: Sequence[Block]) -> dict[Element, Block]:
+    first = {}
+    for block in blocks:
+        element = block.element
+        while element and element not in first:
+            first[element], element = block, element.parent
+    return first
+
+
 def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     found = set()
     for element in elements:
@@ -152,26 +265,5 @@ def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
-def _own_role(element: Element) -> _Role:
-    attributes, words = element.attributes, set()
-    # In a code listing, a class such as "comment" names a colour.
-    if element.tag in ("html", "body") or (element.tag == "span" and element.parent.tag == "pre"):
-        return _Role.NONE
-    if attributes:
-        # A heading's id is made from its words.
-        naming = ("class", "role") if element.tag in HEADING_TAGS else ("class", "role", "id")
-        names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-            return _Role.BOILERPLATE
-    if element.tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
-        return _Role.BOILERPLATE
-    if element.tag == "header" or words & HEADER_WORDS:
-        return _Role.HEADER
-    if element.tag == "article":
-        return _Role.ARTICLE
-    return _Role.CONTENT if element.tag == "main" or words & CONTENT_WORDS else _Role.NONE
-
-
 def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)

@@ -6,7 +6,7 @@ from itertools import combinations, product
 import pytest
 
 from mergewright.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier, main_text
-from mergewright.llm.jobs import read_corpus
+from mergewright.llm.html_layout import Evidence
 from mergewright.llm.min_cut import source_side
 from mergewright.sources.literals import small_table
 from tests.llm.support import assert_extras_survive, multiset, prose, with_clashing_columns
@@ -44,13 +44,46 @@ LAYOUTS = {
     "interrupted": f"""<article><header>{BODY.replace("</h1>", f"</h1></header><p class=ad>{NOTICE}</p>")}
         <p hidden>{NOTICE}</p><span class="sponsored">Buy</span><nav>{LINKS}</nav>""",
 }
-
-
-@pytest.fixture(scope="module", params=["prior", "fitted"])
-def weights(request, spark, data_root):
-    if request.param == "prior":
-        return list(PRIOR_WEIGHTS.values())
-    return fit_block_classifier(read_corpus(spark, data_root / "sf0.01", "pages"))
+TITLE, _, PARAGRAPHS = BODY.partition("</h1>")
+TITLE, LESSER_BODY = f"{TITLE}</h1>", BODY.replace("h1>", "h2>")
+MENU, FOOT = f"<nav>{LINKS}</nav>", f"<footer><p>{NOTICE}</p></footer>"
+SIGNED = f'<div><a href="/u">someone</a> wrote<p>{CHATTER}</p></div>'
+# Layouts whose names, taken at their word, would lose the article or keep what is not part of it.
+LAYOUTS |= {
+    "page builder": f'<article>{TITLE}<div class="builder-widget-container">{PARAGRAPHS}</div></article>',
+    "a frame for each paragraph": "<main><div class='widget text-widget'>"
+    + BODY.replace("<p>", "</div><div class='widget text-widget'><p>")
+    + f"</div></main>{FOOT}",
+    "script hook": f'<article>{TITLE}<div class="article-body js-share-selection">{PARAGRAPHS}</article>',
+    "blog widget": f"""{MENU}<div class="widget Blog"><h3 class="post-title">The title</h3>
+        <div class="post-body entry-content">{PARAGRAPHS.replace("h2>", "h4>")}</div></div>
+        <div class="widget Archive"><h3>Archive</h3>{LINKS}</div>{FOOT}""",
+    "layout class": f"""{MENU}<div class="content sidebar-right">{LESSER_BODY}</div>
+        <div class="sidebar"><p>{CHATTER}</p></div>""",
+    "layout class alone": f"""<header><h1>Site</h1></header>
+        <div class="right-sidebar">{LESSER_BODY}</div>{FOOT}""",
+    "page-wide form": f"""<form><div class="cookie-bar">{NOTICE}</div>{MENU}
+        <div>{LESSER_BODY}</div>{FOOT}</form>""",
+    "body after a byline": f"""<article>{TITLE}<div class="ad-supported">{PARAGRAPHS}</div>
+        <div id="comments"><p>{CHATTER * 9}</p></div></article>""",
+    "topics as ids": f"""<article>{TITLE}<section id="related-work"><p>{FIRST}</p><p>Yes.</p></section>
+        <section id="binary-search"><h2>More</h2><p>{SECOND}</p></section>
+        <section id="social-policy"><ul><li>one<li>two</ul></section>
+        <section id="how-cookies-work"><p>{THIRD}</p></section>
+        <section id="related-posts"><h2>Related posts</h2>{LINKS}</section>
+        <section id="reader-comments"><h2>Reader comments</h2><p>{CHATTER}</p></section></article>""",
+    "nested comments": f"""<article>{BODY}
+        <section>{f'<article><p>{CHATTER * 3}</p></article>' * 2}</section></article>""",
+    "signed comments": f'<article>{BODY}<div class="yorumlar">{SIGNED * 4}</div></article>',
+    "other languages": f"""<article>{TITLE}<div class="publicidade"><p>{NOTICE}</p></div>{PARAGRAPHS}
+        <div class="comentarios"><h3>Comentários</h3><p>{CHATTER}</p></div></article>""",
+    "boxes in the article": f"""<article>{TITLE}<div class="ad-slot"><p>{CHATTER}</p></div>{PARAGRAPHS}
+        <div class="social-share"><p>Share this story with your friends.</p></div>
+        <div class="comment-list"><p>{CHATTER * 4}</p><p>{CHATTER * 4}</p></div></article>""",
+    "sections in main": f"""{MENU}<main><section>{BODY.replace("<h2>", "</section><section><h2>")}</section>
+        </main>{FOOT}""",
+    "article named like boilerplate": f'{MENU}<article class="post sponsored">{BODY}</article>{FOOT}',
+}
 
 
 def test_the_cut_is_the_cheapest_of_all_labellings():
@@ -77,6 +110,28 @@ def test_neighbours_decide_for_a_block_that_the_classifier_doubts(weights):
     assert "report" not in main_text(f"<div><p>{FIRST}<p>{SECOND}</div><div>{doubtful}</div>", weights)
 
 
+def test_a_class_cuts_no_words_out_of_a_sentence(weights):
+    html = f"""<article>{TITLE}<p><a class="related-link" href="/a">This study</a> and
+        <a class="nav" href="/b">that one</a> agree on
+        <span class="search-term">rivers</span><span hidden>, unseen</span>. {FIRST}</article>"""
+    assert main_text(html, weights) == f"The title This study and that one agree on rivers. {FIRST}"
+
+
+def test_the_weights_and_not_the_names_have_the_last_word():
+    html = f'<article>{BODY}<p class="promo">{NOTICE}</p></article>'
+    assert main_text(html, list((PRIOR_WEIGHTS | {"in_boilerplate": -2}).values())) == f"{TEXT} {NOTICE}"
+    assert list(PRIOR_WEIGHTS)[-len(Evidence._fields) :] == list(Evidence._fields)
+
+
+def test_a_crawl_whose_articles_use_an_ambiguous_name_teaches_to_keep_it(spark):
+    html = f'{MENU}<article>{BODY}<p class="notice">{NOTICE}</p><p class="alert">{NOTICE}</p></article>'
+    fitted = fit_block_classifier(
+        small_table(spark, [(1, None, html)], "page_id long, url string, html string")
+    )
+    assert main_text(html, list(PRIOR_WEIGHTS.values())) == TEXT
+    assert main_text(html, fitted) == f"{TEXT} {NOTICE} {NOTICE}"
+
+
 def test_markup_is_removed_and_references_are_decoded_once(weights):
     html = """<title>No</title><style>p{}</style><SCRIPT>a = "</p><article>no"</script >
         <article><h1>A&nbsp;&amp;amp;</h1>
