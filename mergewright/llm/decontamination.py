@@ -3,12 +3,13 @@
 A *seed* hashes the words at the 1s of a mask and ignores those at its 0s (Ma et al., 2002). The masks
 are chosen so that, wherever the tolerated substitutions fall in a window, some mask fits between them.
 Seeds of the documents are joined with seeds of the benchmark, and the words around each hit are compared.
+Shorter items have shorter masks and tolerate less, down to a single seed for the whole item.
 
 The benchmark may have any size. A Bloom filter of its seeds, which grows with it up to a bound, keeps
 nearly all of the corpus's seeds out of the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.llm.arrays import GOLDEN, Columns, mixed, strings
-from mergewright.llm.frames import TEXT_KEY, join_results, map_batches, text_key
-from mergewright.llm.words import Words
+from mergewright.llm.arrays import GOLDEN, Columns, mixed, offsets_of, ranges, strings
+from mergewright.llm.frames import SLICE_BYTES, TEXT_KEY, join_results, map_batches, text_key
+from mergewright.llm.words import Words, overlapping_pieces
 from mergewright.operators.skew import salted_join
-from mergewright.workspace import materialize, materialize_counted
+from mergewright.workspace import materialize, materialize_measured
 
-_SEEDS = f"{TEXT_KEY}, seed long, start long, end long, n_words long, context array<long>"
+_SEEDS = f"{TEXT_KEY}, seed long, mask int, start long, end long, n_words long, context array<long>"
 # The filter tests the bit fields of a seed that start here.
 _PROBE_SHIFTS = (0, 11, 22, 33)
 # With four probes, so many bits let fewer than one stray seed in a million pass.
@@ -32,7 +33,7 @@ _FILTER_BITS_PER_SEED = 128
 
 @dataclass(frozen=True)
 class SeedScheme:
-    """An overlap is `window` aligned words of which at most `substitutions` differ; `masks` must find all."""
+    """For items of `window` words or more: `masks` that find that many with any `substitutions`."""
 
     window: int = 13
     substitutions: int = 2
@@ -54,38 +55,84 @@ class SeedScheme:
         """The positions that each mask hashes."""
         return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
 
-    @property
-    def context(self) -> range:
-        """The positions, from a seed's first word, of all windows that can hold it."""
-        return range(min(map(len, self.masks)) - self.window, self.window)
+
+SCHEMES = (
+    SeedScheme(),
+    SeedScheme(9, 1, ("1101101",)),
+    SeedScheme(6, 1, ("11011", "101101")),
+    *(SeedScheme(words, 0, ("1" * words,)) for words in range(5, 0, -1)),
+)
+
+
+@dataclass(frozen=True)
+class _Mask:
+    """The `places` that are hashed, in the items whose number of words is in `lengths`."""
+
+    places: Sequence[int]
+    lengths: range
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme(), *, max_filter_bits: int = 2**29
+    docs: DataFrame,
+    benchmark: DataFrame,
+    schemes: Sequence[SeedScheme] = SCHEMES,
+    *,
+    max_filter_bits: int = 2**29,
+    piece_chars: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add ``contaminated``, and ``overlaps`` with each benchmark item (``item_id``, ``text``) that is found.
 
-    An overlap gives the ``item_id``, the ``start`` and ``end`` of its verified seeds in code points, and the
-    most words that agree in one window. Case and punctuation are ignored. An item with fewer words than must
-    agree is found only whole, and one shorter than every mask is too short to be evidence and never is.
-
-    Only a row's text counts, so repeated rows and null ids need no care. Null and empty texts are clean,
-    and items without an id are reported under a null one. `max_filter_bits` bounds what is broadcast,
-    and changes only the cost; the default suits a benchmark of up to five million words.
+    An overlap is as many aligned words as the widest scheme's window, or a whole shorter item, with the
+    substitutions of the widest scheme that the item fills. By default that is 13 words with 2 replaced, an
+    item of 6 to 12 words with 1, and a shorter one word for word. So an item such as "yes" marks every text
+    with that word, and only one without any word is never found. Case and punctuation are ignored. An overlap
+    gives the ``item_id``, the ``start`` and ``end`` of its verified seeds in code points, and the most words
+    that agree in one window.
+
+    Only a row's text counts, so repeated rows and null ids need no care. Null and empty texts are clean, as
+    all are if the benchmark is empty; no documents give no rows. Items without an id are reported under a
+    null one. A very long text is read in overlapping pieces of `piece_chars`. That and `max_filter_bits`,
+    which bounds what is broadcast, change only the cost; the default suits a benchmark of up to five million
+    words.
     """
-    items = benchmark.select(text_key("item_id"), "text")
-    seeds = map_batches(items, lambda batch: _seeds(batch, scheme, padding=0), _SEEDS)
-    wanted = seeds.selectExpr("seed", "key.id AS item_id", "n_words AS item_words", "context AS item_context")
-    wanted, n_seeds = materialize_counted(wanted.distinct())
-    may_be_wanted = _bloom_filter(wanted, min(n_seeds * _FILTER_BITS_PER_SEED, max_filter_bits))
-    texts = docs.select(text_key("doc_id"), "text")
-    hits = materialize(map_batches(texts, lambda batch: _seeds(batch, scheme, 1, may_be_wanted), _SEEDS))
-
-    needed = F.least(F.lit(scheme.window - scheme.substitutions), F.col("item_words"))
+    schemes = sorted(schemes, key=lambda scheme: -scheme.window)
+    if schemes[-1].window != 1:
+        raise ValueError("without a scheme for one word, the shortest items could not be found")
+    window, masks = schemes[0].window, _numbered_masks(schemes)
+
+    def item_seeds(batch: pa.RecordBatch) -> Columns:
+        return _seeds(batch["key"], Words(strings(batch["text"])), masks, window)
+
+    seeds = map_batches(benchmark.select(text_key("item_id"), "text"), item_seeds, _SEEDS)
+    tolerated = F.coalesce(*(F.when(F.col("n_words") >= own.window, own.substitutions) for own in schemes))
+    wanted = seeds.withColumn("needed", F.least("n_words", F.lit(window)) - tolerated).selectExpr(
+        "seed", "mask", "key.id AS item_id", "needed", "context AS item_context"
+    )
+    wanted, measured = materialize_measured(
+        wanted.distinct(), seeds=F.count("*"), masks=F.collect_set("mask")
+    )
+    may_be_wanted = _bloom_filter(wanted, min(measured["seeds"] * _FILTER_BITS_PER_SEED, max_filter_bits))
+    # The corpus is hashed only with the masks that some item has.
+    used = {number: masks[number] for number in sorted(measured["masks"]) or [0]}
+
+    def document_seeds(batch: pa.RecordBatch) -> Iterator[Columns]:
+        texts = strings(batch["text"])
+        if len(texts) > 1:
+            yield _seeds(batch["key"], Words(texts), used, window, may_be_wanted)
+            return
+        for offset, words, own in overlapping_pieces(texts[0], piece_chars, window):
+            found = _seeds(
+                batch["key"], words, used, window, lambda seeds: own.start + may_be_wanted(seeds[own])
+            )
+            yield found | {"start": found["start"] + offset, "end": found["end"] + offset}
+
+    hits = materialize(
+        map_batches(docs.select(text_key("doc_id"), "text"), document_seeds, _SEEDS, piece_chars)
+    )
     overlaps = (
-        salted_join(hits, wanted, ["seed"], spread_by=["key", "start"])
-        .withColumn("agreeing", _most_agreeing(scheme))
-        .where(F.col("agreeing") >= needed)
+        salted_join(hits.drop("mask", "n_words"), wanted, ["seed"], spread_by=["key", "start"])
+        .withColumn("agreeing", _most_agreeing(window))
+        .where("agreeing >= needed")
         .groupBy("key", "item_id")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("agreeing").alias("agreeing"))
         .groupBy("key")
@@ -96,36 +143,47 @@ def find_contamination(
     )
 
 
-def _seeds(batch: pa.RecordBatch, scheme: SeedScheme, padding: int, keep: Callable | None = None) -> Columns:
-    """The seeds of each text whose indexes `keep` returns, with the hashes of the words around them.
+def _numbered_masks(widest_first: Sequence[SeedScheme]) -> dict[int, _Mask]:
+    limits = [2**62, *(scheme.window for scheme in widest_first)]
+    lengths = map(range, limits[1:], limits)
+    return dict(enumerate(_Mask(places, own) for s, own in zip(widest_first, lengths) for places in s.places))
+
+
+def _seeds(
+    keys: pa.Array, words: Words, masks: Mapping[int, _Mask], window: int, keep: Callable | None = None
+) -> Columns:
+    """The seeds of items, or those of documents whose indexes `keep` returns, with the words around them.
 
-    Beyond its ends a text is `padding`, which differs between the two sides of the join.
+    The context covers every window that holds the seed. Beyond its ends, an item never equals a document.
     """
-    words = Words(strings(batch["text"]))
-    slots = np.arange(len(words)) + (words.texts + 1) * scheme.window
-    padded = np.full(len(words) + (len(batch) + 2) * scheme.window, padding, np.uint64)
+    slots, n_words = np.arange(len(words)) + (words.texts + 1) * window, np.diff(words.bounds)
+    padded = np.full(len(words) + (len(keys) + 2) * window, keep is not None, np.uint64)
     padded[slots] = words.hashes()
-    firsts, lasts, seeds = [], [], []
-    for number, places in enumerate(scheme.places):
-        hashes = np.full(len(padded) - scheme.window, number, np.uint64)
-        for place in places:
+    firsts, spans, numbers, seeds = [], [], [], []
+    for number, mask in masks.items():
+        hashes = np.full(len(padded) - window, number, np.uint64)
+        for place in mask.places:
             hashes *= GOLDEN
             hashes += padded[place : place + len(hashes)]
         hashes = mixed(hashes[slots])
-        chosen = keep(hashes) if keep else np.arange(len(words))
-        chosen = chosen[chosen + places[-1] < words.bounds[words.texts[chosen] + 1]]
+        suits = (n_words >= mask.lengths.start) & (n_words < mask.lengths.stop)
+        chosen = keep(hashes) if keep else np.flatnonzero(suits[words.texts])
+        chosen = chosen[chosen + mask.places[-1] < words.bounds[words.texts[chosen] + 1]]
         firsts.append(chosen)
-        lasts.append(chosen + places[-1])
+        spans.append(np.full(len(chosen), mask.places[-1]))
+        numbers.append(np.full(len(chosen), number))
         seeds.append(hashes[chosen])
-    firsts = np.concatenate(firsts)
-    context = padded[slots[firsts][:, None] + scheme.context].view(np.int64)
+    firsts, spans = np.concatenate(firsts), np.concatenate(spans)
+    widths = 2 * window - 1 - spans
+    context = padded[ranges(slots[firsts] + spans + 1 - window, widths)].view(np.int64)
     return {
-        "key": batch["key"].take(words.texts[firsts]),
+        "key": keys.take(words.texts[firsts]),
         "seed": np.concatenate(seeds).view(np.int64),
+        "mask": np.concatenate(numbers),
         "start": words.starts(firsts),
-        "end": words.ends(np.concatenate(lasts)),
-        "n_words": np.diff(words.bounds)[words.texts[firsts]],
-        "context": pa.FixedSizeListArray.from_arrays(context.ravel(), len(scheme.context)),
+        "end": words.ends(firsts + spans),
+        "n_words": n_words[words.texts[firsts]],
+        "context": pa.LargeListArray.from_arrays(offsets_of(widths), context),
     }
 
 
@@ -153,12 +211,11 @@ def _bloom_filter(seeds: DataFrame, bits: int) -> Callable[[np.ndarray], np.ndar
     return passing
 
 
-def _most_agreeing(scheme: SeedScheme) -> Column:
+def _most_agreeing(window: int) -> Column:
     """The most equal words in any one window of the two contexts."""
-    firsts = range(1, len(scheme.context) - scheme.window + 2)
 
     def best_window(equal: Column) -> Column:
-        windows = (F.slice(equal, first, scheme.window) for first in firsts)
+        windows = (F.slice(equal, first, window) for first in range(1, window + 1))
         return F.array_max(F.array(*(F.size(F.array_remove(window, False)) for window in windows)))
 
     # Bound to a lambda's argument, the words are compared once rather than once per window.

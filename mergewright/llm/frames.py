@@ -106,12 +106,15 @@ def add_from_text(
 
 def map_batches(
     rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Columns],
+    compute: Callable[[pa.RecordBatch], Columns | Iterator[Columns]],
     columns: str,
     slice_bytes: int = SLICE_BYTES,
     slice_rows: int = 10_000,
 ) -> DataFrame:
-    """Any number of new rows for each slice of `rows`: `slice_bytes` of ``text``, or else `slice_rows`."""
+    """Any number of new rows for each slice of `rows`: `slice_bytes` of ``text``, or else `slice_rows`.
+
+    `compute` may yield the rows of one slice in several parts.
+    """
     ship_library(rows.sparkSession)
     schema = arrow_schema(columns)
 
@@ -123,7 +126,9 @@ def map_batches(
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield record_batch(compute(batch[part]), schema)
+                computed = compute(batch[part])
+                for new_rows in computed if isinstance(computed, Iterator) else [computed]:
+                    yield record_batch(new_rows, schema)
 
     return rows.mapInArrow(results, columns)
 

@@ -2,7 +2,7 @@
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -50,6 +50,24 @@ class Words:
         return self._ends[words] - self._text_starts[self.texts[words]]
 
 
+def overlapping_pieces(text: str, chars: int, margin: int) -> Iterator[tuple[int, Words, slice]]:
+    """A text in pieces of about `chars`: where each begins, its words, and which of those are its own.
+
+    Every word is one piece's own, and has there the `margin` words on either side that it has in the text.
+    """
+    offset, first, size = 0, 0, chars
+    while offset + size < len(text):
+        words = Words([text[offset : offset + size]])
+        # The last word may be cut short.
+        end = len(words) - 1 - margin
+        if end <= max(first, margin):
+            size *= 2
+            continue
+        yield offset, words, slice(first, end)
+        offset, first, size = offset + int(words.starts(np.array([end - margin]))[0]), margin, chars
+    yield offset, Words([text[offset:]]), slice(first, None)
+
+
 def _word_limits(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if letters.max(initial=0) < _UNSPACED[0][0]:
         return true_runs(letters > 0)

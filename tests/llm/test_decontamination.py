@@ -24,12 +24,13 @@ def found_items(spark, texts, items, **options) -> list[set]:
 
 
 def overlap(doc: list[str], item: list[str]) -> bool:
+    needed = 11 if len(item) >= 13 else len(item) - (len(item) >= 6)
     for shift in range(-len(item), len(doc)):
         equal = [
             0 <= shift + place < len(doc) and doc[shift + place] == word for place, word in enumerate(item)
         ]
-        if any(sum(equal[first : first + 13]) >= min(11, len(item)) for first in range(len(item))):
-            return len(item) >= 7
+        if any(sum(equal[first : first + 13]) >= needed for first in range(len(item))):
+            return True
     return False
 
 
@@ -44,9 +45,27 @@ def test_two_substitutions_are_tolerated_wherever_they_fall_and_three_are_not(sp
     ]
 
 
+@pytest.mark.parametrize("length", [1, 5, 6, 8, 9, 12])
+def test_a_short_item_is_found_whole_and_from_six_words_with_one_replaced(spark, length):
+    item = QUESTION.split()[:length]
+    spoiled = [replaced for count in (0, 1, 2) for replaced in combinations(range(length), count)]
+    texts = [" ".join("x" if n in replaced else word for n, word in enumerate(item)) for replaced in spoiled]
+    expected = [{0} if len(replaced) <= (length >= 6) else set() for replaced in spoiled]
+    assert found_items(spark, texts, [" ".join(item)]) == expected
+
+
+def test_reading_a_text_in_pieces_changes_no_overlap(spark):
+    rng = random.Random(5)
+    items = [prose(rng, length) for length in (4, 7, 10, 13, 30) * 8]
+    text = "".join(f"{item}{rng.choice([' ', ', ', ' 漢字', '.' * 300, 'z' * 400 + ' '])}" for item in items)
+    docs, listed = documents(spark, [(1, text)]), benchmark(spark, enumerate(items))
+    whole, pieced = (find_contamination(docs, listed, piece_chars=size).first() for size in (10**6, 50))
+    assert whole.overlaps == pieced.overlaps and len(whole.overlaps) > 30
+
+
 def test_overlaps_are_those_of_trying_every_alignment(spark, at_scale):
     rng = random.Random(0)
-    items = [made_up_words(rng, length) for length in (3, 6, 7, 9, 11, 12, 13, 20, 40)] + [["la"] * 15]
+    items = [made_up_words(rng, length) for length in (*range(2, 14), 20, 40)] + [["la"] * 15]
     docs = []
     for _ in range(250):
         quoted = rng.choice(items)[rng.choice([0, 0, 1, 4]) :]
