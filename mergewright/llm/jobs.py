@@ -20,7 +20,7 @@ from mergewright.llm.simhash import group_near_duplicates
 from mergewright.llm.substring_dedup import remove_repeated_passages
 from mergewright.llm.suffix_dedup import remove_repeated_bytes
 from mergewright.llm.token_counts import count_tokens
-from mergewright.llm.top_k import VectorIndex, quantize
+from mergewright.llm.top_k import nearest_rows
 from mergewright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from mergewright.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, suspect_hosts
 from mergewright.llm.whitening import exact_deviation, fit_whitening, identity_error, whiten
@@ -122,8 +122,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | No
 
 def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50) -> DataFrame:
     """The `k` highest inner products among all vectors, for each whose id is a multiple of `query_every`."""
-    vectors = quantize(read_corpus(spark, data_dir, "embeddings"))
-    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
+    return nearest_rows(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % query_every == 0, k)
 
 
 def training_triples(embeddings: DataFrame, *, anchor_every: int = 100) -> DataFrame:

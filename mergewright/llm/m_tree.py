@@ -15,6 +15,8 @@ from itertools import count
 
 import numpy as np
 
+from mergewright.llm.vectors import exact_products, squared_lengths
+
 NO_SCORE = np.iinfo(np.int64).min
 _ROUNDING_MARGIN = 1e-6
 
@@ -35,12 +37,12 @@ class MTree:
     """Pages by number, the root being 0, and the squared length of the longest vector."""
 
     pages: list[Page]
-    longest_squared: int
+    longest_squared: float
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, page_size: int) -> "MTree":
         """Bulk-load at least one vector, from the top down, into pages of at most `page_size` entries."""
-        squares = np.einsum("ij,ij->i", vectors, vectors)
+        squares = squared_lengths(vectors)
         points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
 
         def distances(members: np.ndarray, centre: int | None) -> np.ndarray:
@@ -61,7 +63,7 @@ class MTree:
             pages.append(
                 Page(len(members) <= page_size, targets, vectors[entries], distances(entries, parent), radii)
             )
-        return cls(pages, int(squares.max()))
+        return cls(pages, float(squares.max()))
 
 
 class Search:
@@ -80,9 +82,8 @@ class Search:
         self.computed = 0
         self._own_ids = own_ids
         self._floors = np.full(len(queries), NO_SCORE) if floors is None else floors
-        self._squares = np.einsum("ij,ij->i", queries, queries) + float(tree.longest_squared)
-        # Doubles multiply faster, and exactly while no sum can pass 2**53.
-        self._queries = queries.astype(np.float64) if self._squares.max() < 2**53 else queries
+        self._squares = squared_lengths(queries) + tree.longest_squared
+        self._queries = queries
         self._reach = self._reach_of(np.arange(len(queries)))
         self._queue, self._arrival = [], count()
         self._enqueue(False, 0, np.arange(len(queries)), np.zeros(len(queries)), np.zeros(len(queries)))
@@ -110,13 +111,12 @@ class Search:
         queries, entries = queries[possible.any(axis=1)], possible.any(axis=0)
         if not len(queries):
             return
-        vectors = page.vectors[entries].astype(self._queries.dtype)
-        scores = (self._queries[queries] @ vectors.T).astype(np.int64)
-        self.computed += scores.size
+        asking, vectors = self._queries[queries], page.vectors[entries]
+        self.computed += len(asking) * len(vectors)
         if page.is_leaf:
-            self._offer(queries, page.targets[entries], scores)
+            self._offer(queries, page.targets[entries], exact_products(asking, vectors))
             return
-        distances = self._distances(self._squares[queries, None], scores)
+        distances = self._distances(self._squares[queries, None], asking @ vectors.T.astype(np.float64))
         bounds, nearest = distances - page.radii[entries], distances.argmin(axis=1)
         for entry, child in enumerate(page.targets[entries].tolist()):
             direct = (nearest == entry) & (not detour)

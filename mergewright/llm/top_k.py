@@ -10,7 +10,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,36 +18,47 @@ from mergewright.llm.arrays import Columns, record_batch, struct_lists
 from mergewright.llm.frames import arrow_schema, map_batches
 from mergewright.llm.m_tree import NO_SCORE, MTree, Page, Search
 from mergewright.llm.regions import Regions, choose_centres, nearest_centres
-from mergewright.operators.ordering import top_per_group
+from mergewright.llm.vectors import checked_score, floored, is_finite, lengths_of, matrix_of, padded_width
+from mergewright.operators.ordering import number_rows, top_per_group
+from mergewright.operators.skew import salted_join
 from mergewright.sizing import parallelism
 from mergewright.workspace import materialize, materialize_measured
 
 _PAGES = (
-    "region long, tree long, page int, longest_squared long, is_leaf boolean, targets array<long>, "
+    "region long, tree long, page int, longest_squared double, is_leaf boolean, targets array<long>, "
     "vectors array<long>, parent_distances array<double>, radii array<double>"
 )
 _VECTORS = "vec_id long, vector array<long>"
 _HITS = "query_id long, vec_id long, score long"
-# Below this squared length, every inner product fits a bigint.
-_MAX_SQUARED_LENGTH = 9e18
-# A shorter vector takes as much room in a tree as one of so many numbers.
-_NARROWEST = 16
+# Vectors whose lengths differ by more than about this factor lie in different regions.
+_MAGNITUDE_RATIO = 4096.0
 # A centre is zero beyond so many components, and stands for at least so many sampled vectors.
 _CENTRE_DIMENSIONS, _SAMPLED_PER_CENTRE = 2048, 4
 _ROUTED_AT_ONCE = 1024
 
 
-def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """Each ``vec_id`` with its ``embedding`` as a ``vector`` of the integers floor(`scale` × component).
+def nearest_rows(embeddings: DataFrame, is_query: Column, k: int, *, scale: int = 256) -> DataFrame:
+    """The `k` best others of each row that `is_query`: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Left out are rows without an id or a vector, vectors with a null or non-finite component, and those
-    so long that their scores could overflow. A repeated id keeps its greatest vector.
+    A score is the inner product of the integers floor(`scale` × component) of two ``embedding`` vectors, as
+    far as both go, and ties go to the lower ``vec_id``. Rows without an id or a finite vector take no part,
+    and an empty table gives no rows. Every other row counts on its own, however long its vector is and even
+    if its id repeats. Other columns are ignored. It is an error if a score to be reported does not fit a
+    bigint.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    vector = F.max(F.transform(scaled, lambda x: F.floor(x)))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(vector.alias("vector"))
+    usable = embeddings.where(F.isnotnull("vec_id") & is_finite("embedding")).select(
+        F.col("vec_id").cast("long").alias("id"), floored(
+            "embedding", scale
+        ).alias("vector"), is_query.alias("asks")
+    )
+    # The index knows a row by its place in the order of the ids, which is unique and settles ties alike.
+    vectors = number_rows(materialize(usable), ["id"], "vec_id")
+    hits = VectorIndex.build(vectors).search(vectors.where("asks"), k).withColumnsRenamed(
+        {"query_id": "query", "vec_id": "hit"}
+    )
+    names = vectors.select("vec_id", "id")
+    named = salted_join(materialize(hits), names.toDF("hit", "vec_id"), ["hit"], spread_by=["query"])
+    return named.join(names.toDF("query", "query_id"), "query").select("query_id", "rank", "vec_id", "score")
 
 
 @dataclass(frozen=True)
@@ -63,33 +73,41 @@ class VectorIndex:
     def build(
         cls, vectors: DataFrame, *, tree_values: int = 2**20, page_size: int = 256, sample_size: int = 4096
     ) -> "VectorIndex":
-        """Index every row of `quantize`, around centres that are chosen from `sample_size` of them.
+        """Index every ``vector`` under its unique ``vec_id``, around centres from `sample_size` of them.
 
-        A tree pads its vectors with zeros to one length, so only those of similar lengths share a region.
-        There is thus at most one region per centre and power of two, however many vectors there are.
+        A tree pads its vectors with zeros to one size, and prunes badly if one is far longer than the
+        others. So a centre has a region for each class of size and magnitude, however many vectors there are.
         """
         if page_size < 2:
             raise ValueError("a page needs room for two entries")
         spark, schema = vectors.sparkSession, arrow_schema(_PAGES)
-        vectors, measured = materialize_measured(vectors.select("vec_id", "vector"), values=F.sum(_width()))
+        vectors, measured = materialize_measured(
+            vectors.select("vec_id", "vector"), values=F.sum(padded_width("vector"))
+        )
         wanted = min((measured["values"] or 1) / tree_values, sample_size / _SAMPLED_PER_CENTRE)
         centres = _centres(vectors, ceil(wanted), sample_size)
-        placed = materialize(_beside_centres(vectors, centres).withColumn("width", _width()))
-        regions = placed.groupBy("width", "centre").agg(
+        classes = {
+            "width": padded_width("vector"),
+            "magnitude": F.floor(F.log(_MAGNITUDE_RATIO, F.col("length") + 1)),
+        }
+        placed, region_key = materialize(
+            _beside_centres(vectors, centres).withColumns(classes)
+        ), [*classes, "centre"]
+        regions = placed.groupBy(*region_key).agg(
             F.max("distance").alias("radius"),
             F.max("length").alias("longest"),
             F.count("*").alias("members"),
             F.least(F.count("*"), F.ceil(F.sum("width") / tree_values)).alias("trees"),
         )
-        regions = regions.toArrow().sort_by([("width", "ascending"), ("centre", "ascending")])
+        regions = regions.toArrow().sort_by([(name, "ascending") for name in region_key])
         numbered = spark.createDataFrame(regions.append_column("region", pa.array(np.arange(len(regions)))))
-        dealt = placed.join(F.broadcast(numbered), ["width", "centre"]).select(
+        dealt = placed.join(F.broadcast(numbered), region_key).select(
             "vec_id", "vector", "region", _own_tree().alias("tree")
         )
 
         def load(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
-            tree = MTree.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), page_size)
+            tree = MTree.build(rows["vec_id"].to_numpy(), matrix_of(rows["vector"]), page_size)
             shared = {name: rows[name][0].as_py() for name in ("region", "tree")}
             shared["longest_squared"] = tree.longest_squared
             pages = [
@@ -99,15 +117,15 @@ class VectorIndex:
             return pa.Table.from_pylist(pages, schema)
 
         pages = materialize(dealt.groupBy("region", "tree").applyInArrow(load, _PAGES))
-        routing = Regions(centres, **{name: regions[name].to_numpy() for name in regions.column_names[1:]})
+        routing = Regions(centres, **{name: regions[name].to_numpy() for name in regions.column_names[2:]})
         return cls(pages, spark.sparkContext.broadcast(routing), tree_values)
 
     def search(self, queries: DataFrame, k: int, *, block_size: int = 4096) -> DataFrame:
         """Each query's `k` highest scores: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-        Queries are rows of `quantize`. Ties go to the lower id, a query never finds its own id, and vectors
-        of different lengths are multiplied as far as both go. One task searches one tree for one block of
-        about `block_size` queries.
+        Queries are rows like those indexed. Ties go to the lower id, a query never finds its own id, and
+        vectors of different lengths are multiplied as far as both go. One task searches one tree for one
+        block of about `block_size` queries.
         """
         queries = queries.select("vec_id", "vector").where(F.lit(len(self.regions.value.trees) > 0))
         at_home = materialize(self._first_visits(queries, k))
@@ -119,7 +137,7 @@ class VectorIndex:
         onward = self.further_visits(floored.withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE))))
         hits = first_hits.unionByName(self._visit(onward, k, block_size))
         best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+        return best.select("query_id", F.col("position").alias("rank"), "vec_id", checked_score("score"))
 
     def further_visits(self, visits: DataFrame) -> DataFrame:
         """Each visit's query once for every other ``region`` and ``tree`` that may reach its ``floor``."""
@@ -128,8 +146,8 @@ class VectorIndex:
 
         def route(batch: pa.RecordBatch) -> Columns:
             regions, vectors = shared.value, batch["vector"]
-            matrix, floors = _matrix(vectors, regions.centres.shape[1]), batch["floor"].to_numpy()
-            asking, reached = regions.can_reach(matrix, _lengths(vectors), floors).nonzero()
+            matrix, floors = matrix_of(vectors, regions.centres.shape[1]), batch["floor"].to_numpy()
+            asking, reached = regions.can_reach(matrix, lengths_of(vectors), floors).nonzero()
             onward = struct_lists(asking, len(batch), region=reached, trees=regions.trees[reached])
             return {name: batch[name] for name in names} | {"onward": onward}
 
@@ -153,7 +171,7 @@ class VectorIndex:
 
         def route(batch: pa.RecordBatch) -> Columns:
             regions, vectors = shared.value, batch["vector"]
-            best = regions.most_promising(_matrix(vectors, regions.centres.shape[1]), k)
+            best = regions.most_promising(matrix_of(vectors, regions.centres.shape[1]), k)
             chosen = {"region": best, "trees": regions.trees[best]}
             return {"vec_id": batch["vec_id"], "vector": vectors, **chosen}
 
@@ -171,7 +189,7 @@ class VectorIndex:
             tree, hits = _tree(pages), []
             dimensions = tree.pages[0].vectors.shape[1]
             for part in block.to_batches(max(1, tree_values // dimensions)):
-                own_ids, queries = part["vec_id"].to_numpy(), _matrix(part["vector"], dimensions)
+                own_ids, queries = part["vec_id"].to_numpy(), matrix_of(part["vector"], dimensions)
                 asked, ids, scores = Search(tree, queries, own_ids, k, part["floor"].to_numpy()).results()
                 hits.append(
                     record_batch({"query_id": own_ids[asked], "vec_id": ids, "score": scores}, schema)
@@ -198,11 +216,6 @@ class VectorIndex:
         return left.cogroup(right).applyInArrow(search_tree, _HITS)
 
 
-def _width() -> Column:
-    """The room that a ``vector`` takes in a tree: its size, rounded up to a power of two."""
-    return F.pow(2, F.ceil(F.log2(F.greatest(F.size("vector"), F.lit(_NARROWEST))))).cast("long")
-
-
 def _own_tree() -> Column:
     """One of a region's ``trees``, chosen by id, so that even copies of one vector spread evenly."""
     return F.pmod(F.xxhash64("vec_id"), F.col("trees"))
@@ -211,7 +224,7 @@ def _own_tree() -> Column:
 def _centres(vectors: DataFrame, wanted: int, sample_size: int) -> np.ndarray:
     cut = vectors.withColumn("vector", F.slice("vector", 1, _CENTRE_DIMENSIONS))
     sample = cut.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"]
-    return choose_centres(_matrix(sample), wanted) if len(sample) else np.zeros((1, 1))
+    return choose_centres(matrix_of(sample), wanted) if len(sample) else np.zeros((1, 1))
 
 
 def _beside_centres(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -219,7 +232,7 @@ def _beside_centres(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def place(batch: pa.RecordBatch) -> Columns:
-        matrix, lengths = _matrix(batch["vector"], shared.value.shape[1]), _lengths(batch["vector"])
+        matrix, lengths = matrix_of(batch["vector"], shared.value.shape[1]), lengths_of(batch["vector"])
         nearest, distances = nearest_centres(matrix, lengths, shared.value)
         placed = {"length": lengths, "centre": nearest, "distance": distances}
         return {"vec_id": batch["vec_id"], "vector": batch["vector"], **placed}
@@ -228,22 +241,6 @@ def _beside_centres(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     return map_batches(vectors, place, columns, slice_rows=_ROUTED_AT_ONCE)
 
 
-def _lengths(vectors: pa.Array) -> np.ndarray:
-    owners = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors).to_numpy())
-    squares = pc.list_flatten(vectors).to_numpy().astype(np.float64) ** 2
-    return np.sqrt(np.bincount(owners, squares, len(vectors)))
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
-    """The vectors padded to one size, or cut to `dimensions` where the rest would be multiplied by zeros."""
-    dimensions = dimensions or pc.max(pc.list_value_length(vectors)).as_py() or 1
-    vectors = pc.list_slice(vectors, 0, dimensions)
-    matrix = np.zeros((len(vectors), dimensions), np.int64)
-    filled = np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
 def _tree(rows: pa.Table) -> MTree:
     rows = rows.sort_by("page")
     columns = (

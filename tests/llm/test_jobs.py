@@ -62,7 +62,7 @@ def quoting(texts: dict[int, str], items: dict[int, str]) -> set[int]:
     return {doc_id for doc_id, text in texts.items() if phrases(text) & wanted}
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.nearest_vectors])
+@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.nearest_vectors, jobs.common_lines])
 def test_the_result_is_what_the_sql_defines(spark, data_dir, job):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings"):

@@ -2,10 +2,11 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mergewright.llm.m_tree import MTree, Search
 from mergewright.llm.regions import Regions, choose_centres, nearest_centres
-from mergewright.llm.top_k import VectorIndex, quantize
+from mergewright.llm.top_k import VectorIndex, nearest_rows
 from mergewright.sources.literals import small_table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows
@@ -17,6 +18,7 @@ CLOUDS = {
     "tied": RNG.integers(-1, 2, (1500, 3)),
     "copies": np.vstack([np.full((1000, 4), 9), RNG.integers(-9, 9, (500, 4))]),
     "beyond doubles": 10**9 + RNG.integers(-3, 3, (500, 4)),
+    "one outlier": np.vstack([RNG.integers(-9, 9, (499, 4)), [[2 * 10**9, 0, 0, 1]]]),
     "tiny": np.array([[1, 2], [0, 0], [-3, 1]]),
 }
 
@@ -94,13 +96,27 @@ def test_a_forest_searched_in_blocks_finds_what_brute_force_finds(spark, at_scal
     assert_rows(result, [(query, rank, *hit) for query, hits in ranked for rank, hit in hits])
 
 
-def test_unusable_vectors_take_no_part_and_ragged_ones_are_padded(spark):
+def test_unusable_vectors_take_no_part_and_repeated_and_ragged_ones_all_do(spark):
     usable = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, [0.0, 1.0, 7.0]), (2, [-1.0]), (3, [])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [nan]), (7, [inf, 1.0]), (8, [3e38]), (None, [9.0])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [nan]), (7, [inf, 1.0]), (None, [9.0])]
     embeddings = small_table(spark, usable + unusable, "vec_id long, embedding array<float>")
-    vectors = quantize(with_clashing_columns(embeddings, "vector", "tree", "score"))
-    result = VectorIndex.build(vectors).search(vectors.where("vec_id NOT BETWEEN 1 AND 3"), 5)
-    assert_rows(result, [(0, 1, 1, 256 * 128), (0, 2, 3, 0), (0, 3, 2, -256)])
+    result = nearest_rows(
+        with_clashing_columns(embeddings, "vector", "tree", "score"), F.col("vec_id") < 2, 9
+    )
+    of_first = [(1, 256 * 128), (1, 256 * 128), (3, 0), (2, -256), (2, -256 * 256)]
+    of_copies = [(0, 256 * 128), (1, 128 * 128), (2, 0), (3, 0), (2, -256 * 128)]
+    lists = ((0, of_first), (1, of_copies), (1, of_copies))
+    assert_rows(result, [(query, rank, *hit) for query, hits in lists for rank, hit in enumerate(hits, 1)])
+
+
+def test_a_huge_vector_asks_and_is_found_until_a_reported_score_overflows(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [0.5, 1.0]), (3, [-2e7, 0.0])]
+    embeddings = small_table(spark, rows, "vec_id long, embedding array<float>")
+    score = 256 * 256 * 2 * 10**7
+    assert_rows(nearest_rows(embeddings, F.col("vec_id") < 2, 1), [(0, 1, 1, score), (1, 1, 0, score)])
+    with pytest.raises(Exception, match="a score overflows"):
+        nearest_rows(embeddings, F.col("vec_id") < 2, 3).collect()
+    assert nearest_rows(embeddings.limit(0), F.lit(True), 3).collect() == []
 
 
 def test_one_very_long_vector_does_not_widen_the_others(spark):
