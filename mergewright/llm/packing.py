@@ -23,18 +23,21 @@ from mergewright.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
 
+_ENCODED_AT_ONCE = 2**22
+
 
 def token_pieces(docs: DataFrame, tokenizer_path: str | Path, *, end_id: int, capacity: int) -> DataFrame:
     """Each document's token ids followed by `end_id`, in pieces of `capacity` ids and a shorter last one.
 
     A piece has its ``doc_id``, the number of the document's ids before it as ``start``, its ``length``,
     the document's ``doc_tokens``, and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty
-    text is `end_id` alone. Every row gives its own pieces, even if its id is null or repeated.
+    text is `end_id` alone. Every row gives its own pieces, even if its id is null or repeated. A very long
+    text is encoded whole, a part at a time, and an empty table gives no pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        ids, bounds = shared.value.encode(strings(batch["text"]))
+        ids, bounds = _encoded(shared.value, strings(batch["text"]))
         ids, totals = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False), np.diff(bounds) + 1
         pieces = -(-totals // capacity)
         owners, starts = np.repeat(np.arange(len(batch)), pieces), ranges(0, pieces) * capacity
@@ -48,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, *, end_id: int, ca
         }
 
     columns = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_batches(docs.select("doc_id", "text"), cut, columns, slice_bytes=2**22)
+    return map_batches(docs.select("doc_id", "text"), cut, columns, slice_bytes=_ENCODED_AT_ONCE)
 
 
 def assign_sequences(pieces: DataFrame, *, capacity: int, max_sizes: int = 256) -> DataFrame:
@@ -56,7 +59,7 @@ def assign_sequences(pieces: DataFrame, *, capacity: int, max_sizes: int = 256)
 
     Pieces need a ``doc_id``, a ``start`` and a ``length`` from 1 to `capacity`; the first two only break
     ties, and may be null or repeated. Lengths are planned in at most `max_sizes` classes: more give less
-    padding and a slower plan.
+    padding and a slower plan. No pieces give no sequences.
     """
     spark = pieces.sparkSession
     with lean_steps(spark):
@@ -110,6 +113,13 @@ def padded_length(tokens: Column, capacity: int) -> Column:
     return F.when(F.bit_count(tokens) == 1, tokens).otherwise(capacity)
 
 
+def _encoded(encoder: Encoder, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    if len(texts) > 1:
+        return encoder.encode(texts)
+    ids = np.concatenate([encoder.encode([part])[0] for part in encoder.pieces(texts[0], _ENCODED_AT_ONCE)])
+    return ids, np.array([0, len(ids)])
+
+
 def _slots(plan: Counter[Pattern], sizes: np.ndarray, counts: np.ndarray) -> list[tuple[int, ...]]:
     """Per pattern and size: its first and last rank, its first sequence, and its pieces per sequence."""
     next_rank = dict(zip(sizes.tolist(), offsets_of(counts).tolist()))

@@ -5,6 +5,7 @@ are taken as they are. However three differing bits fall into those four, one of
 them, so the join misses no pair. Unrelated fingerprints meet about once in twenty million pairs.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import islice, repeat
 
@@ -16,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from mergewright.llm import golay
 from mergewright.llm.arrays import Columns, byte_strings, offsets_of
-from mergewright.llm.frames import TEXT_KEY, map_batches, text_key
+from mergewright.llm.frames import SLICE_BYTES, TEXT_KEY, map_batches, text_key
 from mergewright.operators.graph import connected_components
 from mergewright.operators.skew import salted_join
 from mergewright.sizing import heavy_tasks
@@ -36,6 +37,7 @@ MAX_DISTANCE = 3
 
 _SHINGLE_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def group_near_duplicates(
@@ -46,7 +48,8 @@ def group_near_duplicates(
     Fingerprints are linked if they differ in at most `max_distance` bits, and ``component_id`` is the
     lowest id that a chain of links reaches. A null or blank text has the fingerprint 0, which is linked
     like any other. Rows with a repeated or null id are grouped by their own texts; a group without any id
-    has a null ``component_id``.
+    has a null ``component_id``. A very long text is read whole, a piece at a time, and an empty table gives
+    an empty one.
     """
     groups = _grouped(docs, shingle_words, max_distance, block_size)
     return groups.select("doc_id", "fingerprint", "component_id")
@@ -64,19 +67,20 @@ def drop_near_duplicates(
     return rows.dropDuplicates(["key"]).join(chosen, "key").select("row.*")
 
 
-def fingerprint(text: bytes, shingle_words: int) -> int:
+def fingerprint(text: bytes, shingle_words: int, piece_bytes: int = SLICE_BYTES) -> int:
     """The bits set in over half of the XXH64 hashes of the text's shingles, as a signed 64-bit number.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text shorter than a shingle is one.
     """
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SHINGLE_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, shingles = np.zeros(64, np.int64), 0
+    for words in _word_runs(text, shingle_words, piece_bytes):
+        shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+        hashed = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SHINGLE_SEED))
+        shingles += len(hashes := np.fromiter(hashed, "<u8"))
+        for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
+            bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > shingles).tobytes(), "little", signed=True)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
@@ -127,6 +131,20 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
     return salted_join(rows, named, ["fingerprint"], spread_by=["doc_id"])
 
 
+def _word_runs(text: bytes, shingle_words: int, piece_bytes: int) -> Iterator[list[bytes]]:
+    """The text's words in runs of about `piece_bytes`, overlapping so that each shingle is in just one."""
+    start, words, is_first = 0, [], True
+    while gap := _WHITE_SPACE.search(text, start + piece_bytes):
+        words += text[start : gap.start()].lower().split()
+        start = gap.start()
+        if len(words) >= shingle_words:
+            yield words
+            words, is_first = words[len(words) - shingle_words + 1 :], False
+    words += text[start:].lower().split()
+    if is_first or len(words) >= shingle_words:
+        yield words
+
+
 def _keys(batch: pa.RecordBatch) -> Columns:
     fingerprints = batch["fingerprint"].to_numpy()
     owners, keys = zip(*(_table_keys(fingerprints, table) for table in range(len(KEY_TABLES))))

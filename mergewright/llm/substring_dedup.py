@@ -56,7 +56,8 @@ def remove_repeated_passages(
     the ``passages`` shared with any other document: word ranges, each with the first document to hold it.
 
     A null text stays null and has no words. A row without an id is compared with nothing. Rows that
-    share an id remove nothing from each other, and neither does a text that repeats itself.
+    share an id remove nothing from each other, and neither does a text that repeats itself. An empty table
+    gives an empty one.
 
     A task holds about `shard_bytes` of text or one longer text, `bucket_windows` windows, and an automaton
     of `automaton_words`. None of them changes the result; on a large corpus, raise them as memory allows.

@@ -36,7 +36,8 @@ def remove_repeated_bytes(
     character that lost some of its bytes.
 
     A null text stays null and counts as empty. A row without an id is compared with nothing. Rows that
-    share an id remove nothing from each other, and neither does a text that repeats itself.
+    share an id remove nothing from each other, and neither does a text that repeats itself. An empty table
+    gives an empty one.
 
     A task holds about `shard_bytes` of text, or one longer text, or `bucket_windows` suffixes. Neither
     changes the result; on a large corpus, raise both as far as the executors' memory allows.

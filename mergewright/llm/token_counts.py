@@ -36,7 +36,7 @@ def count_tokens(
     Texts of more than `chunk_chars` are split into chunks of that size, which reach `overlap_chars` into
     their neighbours; neither changes a count. A tokenizer for which seams cannot be proven stable gets
     whole texts. A null text has no tokens. Only a row's text counts, so repeated rows and null ids need
-    no care.
+    no care, and an empty table gives an empty one.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps need at least one character")

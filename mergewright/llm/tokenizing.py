@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -56,6 +56,18 @@ class Encoder:
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def pieces(self, text: str, chars: int) -> Iterator[str]:
+        """The text in pieces of about `chars`, cut only where that changes no token."""
+        start, size = 0, chars
+        while self.splits_words and start + size < len(text):
+            data = text[start : start + size].encode()
+            if len(limits := np.flatnonzero(_word_limits(data))):
+                yield (piece := data[: limits[-1]].decode())
+                start, size = start + len(piece), chars
+            else:
+                size *= 2
+        yield text[start:]
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct `words`, from memory where possible."""
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:

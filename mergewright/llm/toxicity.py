@@ -22,11 +22,12 @@ from mergewright.llm.arrays import (
     mixed,
     strings,
     struct_lists,
+    true_runs,
 )
 from mergewright.llm.crf import ChainCrf, Chains
-from mergewright.llm.frames import add_from_text
+from mergewright.llm.frames import SLICE_BYTES, add_from_text
 from mergewright.llm.logistic import fit_logistic, probabilities
-from mergewright.llm.words import Words
+from mergewright.llm.words import Words, overlapping_pieces
 from mergewright.sources.literals import small_table
 from mergewright.workspace import materialize, materialize_measured
 
@@ -51,7 +52,9 @@ class ToxicityModel:
     tagger: ChainCrf
     calibration: np.ndarray
 
-    def judge(self, texts: Sequence[str]) -> Columns:
+    def judge(self, texts: Sequence[str], piece_chars: int = SLICE_BYTES) -> Columns:
+        if len(texts) == 1 and len(texts[0]) > piece_chars:
+            return self._judge_in_pieces(texts[0], piece_chars)
         words = Words(texts)
         marginals = self.tagger.marginals(_chains(words))
         runs, lengths = equal_runs(marginals > 0.5, words.texts)
@@ -62,12 +65,29 @@ class ToxicityModel:
             "spans": struct_lists(words.texts[runs], len(texts), **spans),
         }
 
+    def _judge_in_pieces(self, text: str, piece_chars: int) -> Columns:
+        """Pieces overlap by two pages: the chain forgets the cut over one, and the other counts."""
+        evidence, starts, ends = [], [], []
+        for offset, words, own in overlapping_pieces(text, piece_chars, 2 * _PAGE_WORDS):
+            marginals, (first, last, _) = self.tagger.marginals(_chains(words)), own.indices(len(words))
+            nearby = marginals[max(first - _PAGE_WORDS, 0) : last + _PAGE_WORDS]
+            evidence.append(_evidence(nearby, np.array([0, len(nearby)])))
+            opening, closed = true_runs(marginals > 0.5)
+            starts.append(offset + words.starts(opening[(opening >= first) & (opening < last)]))
+            ends.append(offset + words.ends(closed[(closed > first) & (closed <= last)] - 1))
+        starts, ends = np.concatenate(starts), np.concatenate(ends)
+        return {
+            "score": probabilities(np.max(evidence, axis=0) @ self.calibration),
+            "spans": struct_lists(np.zeros(len(starts)), 1, start=starts, end=ends),
+        }
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and the ``spans`` of code points tagged as toxic.
 
     Only the text counts, so repeated rows and null ids need no care. A null or wordless text has no spans
-    and the score of a text in which nothing was found.
+    and the score of a text in which nothing was found. A very long one is read in overlapping pieces, with
+    the same result. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return add_from_text(

@@ -63,7 +63,7 @@ def filter_urls(
 
     A URL that is null or has no ``://`` has an empty host and path, no reputation, and is allowed. Null
     HTML has no links. Links count once per pair of hosts, so repeated rows change no score that links
-    give, and ids do not matter.
+    give, and ids do not matter. HTML of any length is read whole, and no pages give no rows.
     """
     located = _locate(pages, rules)
     from_rules, links = _seeds(located), host_links(pages)

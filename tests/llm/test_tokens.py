@@ -35,6 +35,13 @@ def library_ids(path, texts) -> list[list[int]]:
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_the_pieces_of_a_text_have_the_ids_of_the_whole(tokenizer_path):
+    encoder, texts = Encoder(tokenizer_path), tricky_texts(7, 60, 300)
+    for text, expected in zip(texts, library_ids(tokenizer_path, texts)):
+        assert encoder.encode(list(encoder.pieces(text, 20)))[0].tolist() == expected
+    assert max(map(len, encoder.pieces(prose(random.Random(0), 500), 20))) <= 20
+
+
 def test_ids_from_remembered_words_are_those_of_whole_texts(tokenizer_path, monkeypatch):
     monkeypatch.setattr("mergewright.llm.tokenizing._REMEMBERED_BYTES", 20_000)
     encoder = Encoder(tokenizer_path)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from mergewright.llm.crf import ChainCrf, Chains
-from mergewright.llm.toxicity import SPANS, fit_toxicity, score_toxicity
+from mergewright.llm.toxicity import SPANS, _chains, fit_toxicity, score_toxicity
 from mergewright.llm.words import Words
 from mergewright.sources.literals import small_table
 from tests.llm.support import assert_extras_survive, documents, made_up_words, prose, with_clashing_columns
@@ -87,6 +87,36 @@ def test_a_very_long_text_is_read_to_its_end(model):
     assert judged["spans"].to_pylist()[1][0]["start"] == len(clean) + 1
 
 
+@pytest.mark.parametrize("piece_chars", [100, 40_000])
+def test_reading_a_text_in_pieces_changes_neither_its_score_nor_its_spans(model, piece_chars):
+    rng = random.Random(8)
+    parts = [rng.choice([insulting(rng), prose(rng, 900)]) for _ in range(40)]
+    for text in (" ".join(parts), " ".join([*parts, "blorg " * 9000, *parts])):
+        whole, pieced = (model.judge([text], size) for size in (len(text), piece_chars))
+        assert pieced["score"] == pytest.approx(
+            whole["score"], abs=1e-12
+        ) and pieced["spans"] == whole["spans"]
+
+
+def test_scores_are_those_of_a_plain_forward_backward_pass(spark, model):
+    def plain_score(text: str) -> float:
+        features, tagger = _chains(Words([text])).features.T, model.tagger
+        odds = [np.array([1, np.exp(tagger.bias + sum(tagger.weights[row]))]) for row in features]
+        links, forward, backward = np.array([[1, 1], [1, np.exp(tagger.transition)]]), [odds[0]], [np.ones(2)]
+        for ahead, behind in zip(odds[1:], odds[:0:-1]):
+            forward.append(forward[-1] @ links * ahead / forward[-1].sum())
+            backward.append(links @ (backward[-1] * behind) / backward[-1].sum())
+        squares = [(f[1] * b[1] / (f @ b)) ** 2 for f, b in zip(forward, backward[::-1])]
+        passage, page = (max(sum(squares[n : n + size]) for n in range(len(odds))) for size in (200, 1000))
+        evidence = np.log1p([np.e - 1, passage, page * 200 / min(max(len(odds), 50), 1000)])
+        return 1 / (1 + np.exp(-evidence @ model.calibration))
+
+    rng = random.Random(9)
+    texts = ["blorg", insulting(rng), prose(rng, 300), f"{prose(rng, 700)} zorkhead {prose(rng, 700)}"]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(list(map(plain_score, texts)), abs=1e-6)
+
+
 def test_odd_rows_get_a_low_score_and_keep_their_columns(spark, model):
     docs = documents(spark, [(1, None), (2, ""), (None, "?!"), (2, "")])
     result = score_toxicity(with_clashing_columns(docs, "Score", "spans"), model)
