@@ -6,6 +6,7 @@ A stage takes a session, the documents that its predecessor kept, and the data f
 labels and the benchmark. All but the last return the columns that they were given, whatever their names.
 Null and empty texts pass the filters, are copies of one another, and are packed as a lone end token.
 Repeated rows are copies too. Rows without an id are judged by their text, and lose no passages.
+Every stage reads a very long text whole, and gives an empty table for an empty one.
 """
 
 import argparse
