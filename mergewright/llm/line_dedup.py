@@ -66,7 +66,9 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     changed since the bitmap was made. Time and memory are linear in the length of a text.
     """
     keyed = bitmaps.select(F.struct(F.col("doc_id").alias("id"), "text_hash").alias("key"), "keep")
-    joined = docs.select(F.struct("*").alias("row"), text_key("doc_id")).join(keyed, "key", "left")
+    # The bitmaps grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
+    rows = docs.select(F.struct("*").alias("row"), text_key("doc_id"))
+    joined = rows.join(keyed.hint("shuffle_hash"), "key", "left")
     text, keep = F.col("row.text"), F.coalesce("keep", F.array())
     zeros = F.aggregate(
         keep, F.lit(0), lambda total, entry: total + F.bit_count(F.bitwise_not(entry.literal))
