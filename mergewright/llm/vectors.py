@@ -1,5 +1,7 @@
 """Embeddings as whole numbers, and the exact arithmetic that the vector operators do on them."""
 
+from math import inf
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,21 +15,18 @@ LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _NARROWEST = 16
 
 
-def is_finite(embedding: Column | str) -> Column:
+def is_finite(embedding: str) -> Column:
     """True unless the embedding is null, or has a null or non-finite component."""
-    return F.coalesce(F.forall(embedding, lambda x: F.abs(x.cast("double")) < float("inf")), F.lit(False))
+    # Looking for a component gives null if there is a null one.
+    has_infinity = F.array_contains(F.col(embedding).cast("array<double>"), inf)
+    return F.coalesce(~has_infinity & (_magnitude(embedding) < inf), F.lit(False))
 
 
-def floored(embedding: Column | str, scale: int) -> Column:
+def floored(embedding: str, scale: int) -> Column:
     """The bigints floor(`scale` × component) of a finite embedding. One that does not fit is an error."""
-
-    def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        too_large = F.abs(scaled).between(2.0**63, np.finfo(float).max.item())
-        refusal = F.raise_error("a scaled component overflows a bigint")
-        return F.when(too_large, refusal).otherwise(F.floor(scaled))
-
-    return F.transform(embedding, whole)
+    overflows = (_magnitude(embedding) * scale >= 2.0**63) & is_finite(embedding)
+    whole = F.transform(embedding, lambda component: F.floor(component.cast("double") * scale))
+    return F.when(overflows, F.raise_error("a scaled component overflows a bigint")).otherwise(whole)
 
 
 def padded_width(vector: Column | str) -> Column:
@@ -75,3 +74,9 @@ def checked_score(score: str) -> Column:
     """A score of `exact_products` that is about to be reported. It is an error if it did not fit."""
     overflowed, refusal = F.col(score).isin(LOWEST + 1, HIGHEST - 1), "a score overflows a bigint"
     return F.when(overflowed, F.raise_error(refusal)).otherwise(F.col(score)).alias(score)
+
+
+def _magnitude(embedding: str) -> Column:
+    """The greatest absolute component, NaN being the greatest of all numbers."""
+    components = F.col(embedding).cast("array<double>")
+    return F.greatest(F.array_max(components), -F.array_min(components), F.lit(0.0))

@@ -148,6 +148,7 @@ class WindowIndex:
         def zones(vectors: pa.Array, windows: pa.Array) -> pa.Array:
             return pa.concat_arrays([route(vectors[part], windows[part]) for part in _parts(len(vectors))])
 
+        # Marked like this, the function is not run a second time for a later filter on its result.
         return zones.asNondeterministic()("vector", "windows")
 
     def _visit(self, visits: DataFrame, k: int, same_label: bool, block_size: int) -> DataFrame:
