@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from mergewright.session import map_concurrently
 from mergewright.sources.literals import small_table
+from mergewright.sources.spark_catalog import create_namespace
 from mergewright.sources.target import CATALOG, Draft, Release
 
 _REPORT = """table_name string, column_name string,
@@ -19,7 +20,7 @@ def analyze(draft: Draft, names: Iterable[str], namespace: str) -> None:
     long as the catalog does: for the session, or with a metastore for good.
     """
     draft.properties[CATALOG] = namespace
-    draft.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    create_namespace(draft.spark, namespace, draft.new_location(namespace))
     map_concurrently(
         draft.spark, lambda name: draft.in_catalog(name).analyze(draft.new_location(name)), names
     )

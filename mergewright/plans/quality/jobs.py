@@ -63,9 +63,15 @@ def table_statistics(
     data_dir: str,
     *,
     tables: Sequence[str] = ANALYZED_TABLES,
+    catalog: str | None = None,
     target_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the stored exact statistics of `tables`, and warn about loaded tables that still have none."""
+    """Refresh the stored exact statistics of `tables`, and warn about loaded tables that still have none.
+
+    With `catalog`, Spark's optimiser gets statistics too, as from `analyze_tables`.
+    """
+    if catalog:
+        analyze_tables(spark, data_dir, tables=tables, catalog=catalog, target_dir=target_dir)
     loaded = read_tables(spark, data_dir, *{*ANALYZED_TABLES, *tables})
     statistics = exact_statistics({name: loaded[name] for name in tables})
     draft = Target(spark, target_dir).draft()
@@ -90,13 +96,12 @@ def analyze_tables(
 ) -> DataFrame:
     """Give Spark's optimiser the statistics of `tables`, for all later jobs that read them, and list those.
 
-    A target is analysed where it is. The tables of a plain data folder are published to `target_dir` first,
-    without being copied. SQL finds each as a view in the namespace `catalog`.
+    A target is analysed where it is. Tables of a plain data folder that `target_dir` lacks are published
+    there first, without being copied. SQL finds each as a view in the namespace `catalog`.
     """
-    read_tables(spark, data_dir, *tables)
     is_target = Target(spark, data_dir).current().number > 0
     draft = Target(spark, data_dir if is_target else target_dir).draft()
-    for name in () if is_target else tables:
+    for name in read_tables(spark, data_dir, *tables).keys() - draft.tables.keys():
         draft.declare(TABLES[name], table_path(Folder(spark, data_dir).absolute_path(), name))
     analyze(draft, tables, catalog)
     return planner_statistics(draft.publish(), tables)

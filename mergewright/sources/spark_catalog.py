@@ -38,7 +38,7 @@ class CatalogTable:
 
     @property
     def name(self) -> str:
-        """Folders never change, so a name made from them never stands for other rows or stale statistics."""
+        """A target's folders never change, so a name made from them never stands for other rows."""
         version = hashlib.sha256(repr((self.spec.columns, list(self.folders))).encode()).hexdigest()
         return f"{self.view}_{version[:16]}"
 
@@ -48,19 +48,16 @@ class CatalogTable:
         The table gets its name only once it is known to have all rows, so no reader ever sees a part of it.
         """
         spark, columns = self.spark, ", ".join(f"`{name}`" for name in self.spec.schema.names)
+        rows = spark.read.schema(self.spec.columns).parquet(*self.folders).count()
         if not spark.catalog.tableExists(self.name):
             pending = f"{self.name}_{uuid.uuid4().hex[:8]}"
             self._register(pending, location)
-            measurable = ", ".join(f"`{name}`" for name in self.measurable_columns())
-            spark.sql(
-                f"ANALYZE TABLE {pending} COMPUTE STATISTICS {measurable and f'FOR COLUMNS {measurable}'}"
-            )
-            in_folders = spark.read.schema(self.spec.columns).parquet(*self.folders).count()
-            if _row_count(spark, pending) != in_folders:
-                raise VerificationFailed(
-                    f"the catalog does not see all {in_folders} rows of {self.spec.name}"
-                )
+            self._measure(pending, rows)
             spark.sql(f"ALTER TABLE {pending} RENAME TO {self.name}")
+        elif self.row_count() != rows:
+            # A folder outside the target can gain files.
+            spark.catalog.refreshTable(self.name)
+            self._measure(self.name, rows)
         spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {columns} FROM {self.name}")
 
     def measurable_columns(self) -> list[str]:
@@ -81,6 +78,12 @@ class CatalogTable:
         """What the catalog holds of a column, such as ``num_nulls`` and ``distinct_count``, as text."""
         return dict(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} `{column}`").collect())
 
+    def _measure(self, name: str, rows: int) -> None:
+        columns = ", ".join(f"`{column}`" for column in self.measurable_columns())
+        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS {columns and f'FOR COLUMNS {columns}'}")
+        if _row_count(self.spark, name) != rows:
+            raise VerificationFailed(f"the catalog does not see all {rows} rows of {self.spec.name}")
+
     def _register(self, name: str, location: str) -> None:
         columns = self.spec.schema.toDDL()
         if len(self.folders) == 1:
@@ -99,6 +102,10 @@ class CatalogTable:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
 
 
+def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_literal(location)}")
+
+
 def _row_count(spark: SparkSession, table: str) -> int:
     described = {name: value for name, value, _ in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
     return int(re.search(r"(\d+) rows", described["Statistics"])[1])

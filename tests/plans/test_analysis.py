@@ -16,7 +16,7 @@ from mergewright.sources.literals import small_table
 from mergewright.sources.schemas import TableSpec
 from mergewright.sources.snapshot import Snapshot
 from mergewright.sources.target import Target
-from tests.support import assert_rows, physical_plan, rows_of
+from tests.support import assert_rows, physical_plan, rows_of, table
 
 
 @pytest.fixture
@@ -88,3 +88,11 @@ def test_a_table_of_many_folders_is_analysed_and_no_changed_or_copied_one_is_mis
     draft = target.draft()
     draft.append("log", small_table(spark, rows[2:], columns), part=F.col("day"))
     assert_rows(draft.read("log"), rows)
+
+
+def test_a_data_folder_that_has_gained_files_is_analysed_again(spark, tmp_path, target, namespace):
+    for count in (1, 2):
+        table(spark, "deals", [{"id": count}]).write.mode("append").parquet(str(tmp_path / "deals.parquet"))
+        analyze_tables(spark, str(tmp_path), tables=["deals"], catalog=namespace, target_dir=target.root)
+        deals = target.current().read("deals")
+        assert planned_rows(deals) == [count] == [deals.count()]
