@@ -75,6 +75,14 @@ def test_a_first_load_stores_rows_keys_statistics_and_the_seed_marker(source, ta
     assert release.properties["marker"] == "first"
 
 
+def test_a_table_that_nobody_declares_keeps_the_columns_of_its_first_load(spark, target):
+    manifest = Manifest.from_dict({"load": ["toys"]})
+    assert consolidate(Snapshot.of(toys=spark.range(2)), target, manifest).passed
+    assert_rows(target.current().read("toys"), [(0,), (1,)])
+    with pytest.raises(LoadRefused, match="source-only columns: toys.age"):
+        consolidate(Snapshot.of(toys=spark.range(2).withColumn("age", F.lit(1))), target, manifest)
+
+
 def test_a_rerun_keeps_what_the_target_owns(spark, source, target):
     declare(
         target, replace(OWNERS, columns="id bigint, tier string", defaults={"tier": "basic"}), marker="later"
