@@ -56,7 +56,12 @@ def read_candidates(release: Release) -> DataFrame:
 
 
 def upsert_submissions(draft: Draft, deals: DataFrame) -> None:
-    """Apply the landing page submissions among a batch of deals; those without an email are skipped."""
+    """Apply the landing page submissions among a batch of deals."""
+    LANDING_LEADS.upsert(draft, submitted_leads(deals))
+
+
+def submitted_leads(deals: DataFrame) -> DataFrame:
+    """The landing page submissions among `deals`, one row per email; those without one are skipped."""
     submissions = deals.where(F.col("source_name") == "landing_page").withColumns(
         {
             "dedupe_key": F.lower(F.trim("person_email")),
@@ -64,11 +69,11 @@ def upsert_submissions(draft: Draft, deals: DataFrame) -> None:
             "updated_at": F.col("created_at"),
         }
     )
-    LANDING_LEADS.upsert(draft, _LANDING_LEAD.summarize(submissions.where(F.col("dedupe_key") != "")))
+    return _LANDING_LEAD.summarize(submissions.where(F.col("dedupe_key") != ""))
 
 
 def read_landing_leads(release: Release) -> DataFrame:
     """One row per email address, with the first contact details and the latest payload."""
-    return release.read(LANDING_LEADS.name).select(
+    return LANDING_LEADS.read(release).select(
         "dedupe_key", "person_name", "org_name", "payload", "submissions", "created_at", "updated_at"
     )

@@ -1,4 +1,4 @@
-"""A published table that takes upserts by rewriting only the hash buckets that they touch."""
+"""A published table that takes upserts, at once or staged for a later merge."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,50 +8,99 @@ from pyspark.sql import functions as F
 
 from mergewright.operators.stacking import union_all
 from mergewright.sizing import estimated_bytes
-from mergewright.sources.target import Draft
+from mergewright.sources.target import Draft, Release
 from mergewright.workspace import materialize_measured
 
 # Every bucket is a folder that each release lists.
 MAX_BUCKETS = 4096
 
+# So many staged folders that hold equally many batches are rewritten as one.
+GATHERED_FOLDERS = 16
+
+
+def staging_name(table: str) -> str:
+    """The table in which changes to `table` wait to be merged."""
+    return f"{table}_staged"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose stored rows and changes have one shape, and are reduced per `key` by `combine`.
+    """A table whose rows and changes are reduced per `key` by `combine`, in any order and grouping.
+
+    Changes that lack some columns get them from the stored rows through `complete`. As the table grows, it is
+    divided into more hash buckets of at most about `bucket_bytes`.
 
-    It always holds just its current rows, so any job can read it. As it grows, it is divided into more
-    buckets of at most about `bucket_bytes`.
+    An `upsert` rewrites the buckets that it touches, and a few thousand keys touch them all. A writer with
+    many small batches should therefore `stage` them, and `settle` them together.
     """
 
     name: str
     key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    complete: Callable[[DataFrame, DataFrame], DataFrame] = lambda changes, stored: changes
     bucket_bytes: int = 64 * 2**20
 
-    def upsert(
-        self,
-        draft: Draft,
-        changes: DataFrame,
-        complete: Callable[[DataFrame, DataFrame], DataFrame] = lambda changes, stored: changes,
-    ) -> None:
-        """Apply `changes`, which `complete` may first fill in from the stored rows of their buckets."""
-        buckets, touched = 1, None
-        if self.name in draft.tables:
-            buckets = draft.tables[self.name].properties.get("buckets", 1)
+    def read(self, release: Release) -> DataFrame:
+        """The current rows, with any staged changes applied."""
+        stored = release.read(self.name)
+        if self._staging not in release.tables:
+            return stored
+        return self._merged(stored, release.read(self._staging))
+
+    def upsert(self, draft: Draft, changes: DataFrame) -> None:
+        """Merge `changes` into the table now. The first ones, which create it, must be whole rows."""
+        if self.name not in draft.tables:
+            self._replace(draft, None, self.combine(changes), 1)
+        else:
+            buckets, touched = self._buckets(draft), None
             if buckets > 1:
                 changes, seen = materialize_measured(changes, buckets=F.collect_set(self._bucket(buckets)))
                 touched = set(seen["buckets"])
-            stored = draft.read(self.name, touched)
-            changes = union_all([stored, complete(changes, stored)])
-        self._replace(draft, touched, self.combine(changes), buckets)
+            self._replace(draft, touched, self._merged(draft.read(self.name, touched), changes), buckets)
         self._split_if_outgrown(draft)
 
+    def stage(self, draft: Draft, changes: DataFrame) -> None:
+        """Store `changes` beside the table without reading or rewriting it, unless they have to create it.
+
+        Once staged changes are as large as the table they are settled, which then costs no more than about
+        twice what staging them did.
+        """
+        if self.name not in draft.tables:
+            self.upsert(draft, changes)
+            return
+        draft.append(self._staging, self.combine(changes))
+        self._gather_staged(draft)
+        if estimated_bytes(draft.read(self._staging)) >= self._bytes_per_bucket(draft) * self._buckets(draft):
+            self.settle(draft)
+
+    def settle(self, draft: Draft) -> bool:
+        """Merge the staged changes into the table, and tell whether there were any."""
+        if self._staging not in draft.tables:
+            return False
+        self.upsert(draft, draft.read(self._staging))
+        del draft.tables[self._staging]
+        return True
+
+    @property
+    def _staging(self) -> str:
+        return staging_name(self.name)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self.combine(union_all([stored, self.complete(changes, stored)]))
+
+    def _gather_staged(self, draft: Draft) -> None:
+        """Keep the number of staged folders logarithmic in the number of batches."""
+        staged = draft.tables[self._staging]
+        batches = staged.properties["batches"] = staged.properties.get("batches", 0) + 1
+        while batches % GATHERED_FOLDERS == 0:
+            newest = draft.scan(self._staging, staged.folders[-GATHERED_FOLDERS:])
+            staged.folders = staged.folders[:-GATHERED_FOLDERS]
+            draft.append(self._staging, self.combine(newest))
+            batches //= GATHERED_FOLDERS
+
     def _split_if_outgrown(self, draft: Draft) -> None:
-        table = draft.tables[self.name]
-        buckets = table.properties["buckets"]
-        # Hashing keeps the buckets even, so one stands for all.
-        overflow = estimated_bytes(draft.scan(self.name, table.folders[:1])) // self.bucket_bytes
-        if table.folders and overflow and buckets < MAX_BUCKETS:
+        buckets, overflow = self._buckets(draft), self._bytes_per_bucket(draft) // self.bucket_bytes
+        if overflow and buckets < MAX_BUCKETS:
             self._replace(draft, None, draft.read(self.name), min(4 * overflow * buckets, MAX_BUCKETS))
 
     def _replace(self, draft: Draft, touched: set[int] | None, rows: DataFrame, buckets: int) -> None:
@@ -65,5 +114,13 @@ class KeyedTable:
             draft.append(self.name, rows, bucket)
         draft.tables[self.name].properties["buckets"] = buckets
 
+    def _buckets(self, release: Release) -> int:
+        return release.tables[self.name].properties.get("buckets", 1)
+
+    def _bytes_per_bucket(self, release: Release) -> int:
+        """Hashing keeps the buckets even, so one stands for all."""
+        first = release.tables[self.name].folders[:1]
+        return estimated_bytes(release.scan(self.name, first)) if first else 0
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(buckets))

@@ -1,5 +1,6 @@
 """Reading a data folder: one ``<table>.parquet`` file or directory per table, or a published target."""
 
+import logging
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from mergewright.errors import MergewrightError
 from mergewright.functions.dates import wall_clock
 from mergewright.sources.files import Folder
+from mergewright.sources.keyed_table import staging_name
 from mergewright.sources.schemas import TABLES
 from mergewright.sources.target import Target, part_of
 
+log = logging.getLogger(__name__)
+
 # The property of a published table that has one part for each day of ``created_at``.
 BY_CREATION_DAY = "by_creation_day"
 
@@ -36,6 +40,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
         }
     if absent := sorted(set(names) - release.tables.keys()):
         raise MergewrightError(f"{data_dir} has not published {', '.join(absent)}")
+    if behind := [name for name in names if staging_name(name) in release.tables]:
+        log.warning("reading %s without the changes that a stream has yet to settle", ", ".join(behind))
     return {name: release.read(name) for name in names}
 
 

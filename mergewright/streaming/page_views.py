@@ -13,7 +13,7 @@ from mergewright.operators.skew import gather_by
 from mergewright.sources.keyed_table import KeyedTable
 from mergewright.sources.tables import BY_CREATION_DAY
 from mergewright.sources.target import Draft, Release
-from mergewright.streaming.runner import LiveTable
+from mergewright.streaming.runner import KeyedLiveTable, LiveTable
 
 TRACKING_COLUMNS = ("user_agent", "cookie_id")
 LATE_AFTER = timedelta(hours=1)
@@ -116,24 +116,24 @@ class RollingActives(LiveTable):
 
 
 @dataclass
-class Visits(LiveTable):
+class Visits(KeyedLiveTable):
     """Each executive's views grouped into visits. A late view can extend a stored visit or join two."""
 
     gap: timedelta = timedelta(minutes=30)
     name = "visits"
     settings = _MANY_FOLDERS
 
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.name, ["exec_id"], lambda rows: merge_spans(rows, "exec_id", self.gap, "views"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         signed_in = stream.where("exec_id IS NOT NULL")
         return signed_in.select(
             "id", "exec_id", "created_at", F.coalesce("event_at", "created_at").alias("seen_at")
         )
 
-    def apply(self, draft: Draft, batch: DataFrame) -> None:
+    def changes(self, draft: Draft, batch: DataFrame) -> DataFrame:
         added = append_unseen(draft, _COUNTED_VIEWS, batch, ["id"], day_of("created_at"))
         unseen = draft.scan(_COUNTED_VIEWS, added)
-        spans = unseen.selectExpr("exec_id", "seen_at AS started_at", "seen_at AS ended_at", "1L AS views")
-        visits = KeyedTable(
-            self.name, ["exec_id"], lambda rows: merge_spans(rows, "exec_id", self.gap, "views")
-        )
-        visits.upsert(draft, spans)
+        return unseen.selectExpr("exec_id", "seen_at AS started_at", "seen_at AS ended_at", "1L AS views")

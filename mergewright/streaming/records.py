@@ -12,18 +12,22 @@ from mergewright.operators.constraints import Tables, implied_keys, orphan_rows
 from mergewright.operators.ordering import best_per_key
 from mergewright.operators.stacking import union_all
 from mergewright.operators.upsert import Upsert
-from mergewright.plans.engagement import changes
+from mergewright.plans.engagement.changes import change_pattern, old_and_new, profile_changes
 from mergewright.plans.finance import terms
 from mergewright.plans.merging import lead_tables
 from mergewright.plans.merging.masters import PROFILE_MERGE
 from mergewright.plans.quality.rules import NAMING_CONVENTIONS
 from mergewright.sources.keyed_table import KeyedTable
 from mergewright.sources.target import Draft, Release
-from mergewright.streaming.runner import LiveTable
+from mergewright.streaming.runner import KeyedLiveTable, LiveTable
+
+
+def _with_unowned_columns(winners: DataFrame, profiles: DataFrame) -> DataFrame:
+    return winners.join(profiles.drop(*(name for name in winners.columns if name != "id")), "id")
 
 
 @dataclass
-class MergedProfiles(LiveTable):
+class MergedProfiles(KeyedLiveTable):
     """A copy of the master profiles, taken at the first batch, that source rows are merged into.
 
     Each profile remembers the rank of the row that wrote it, so a later row of lower rank changes nothing.
@@ -31,45 +35,41 @@ class MergedProfiles(LiveTable):
 
     executives: DataFrame
     name = "executives"
-    _table = KeyedTable(name, ["id"], lambda versions: best_per_key(versions, ["id"], ["rank"]))
+    table = KeyedTable(name, ["id"], lambda rows: best_per_key(rows, ["id"], ["rank"]), _with_unowned_columns)
 
-    def apply(self, draft: Draft, batch: DataFrame) -> None:
+    def changes(self, draft: Draft, batch: DataFrame) -> DataFrame:
         owned = PROFILE_MERGE.owned.schema.names
         candidates = PROFILE_MERGE.candidates(batch).withColumnRenamed("source_table", "won_by")
-        changes = candidates.where("id IS NOT NULL").select("id", *owned, "won_by", "rank")
-
-        def complete(changes: DataFrame, profiles: DataFrame) -> DataFrame:
-            return changes.join(profiles.drop(*owned, "won_by", "rank"), "id")
-
+        winners = candidates.where("id IS NOT NULL").select("id", *owned, "won_by", "rank")
         if self.name in draft.tables:
-            self._table.upsert(draft, changes, complete)
-        else:
-            master = add_missing_columns(self.executives, PROFILE_MERGE.owned)
-            self._table.upsert(draft, union_all([master, complete(changes, master)]))
+            return winners
+        master = add_missing_columns(self.executives, PROFILE_MERGE.owned)
+        return union_all([master, _with_unowned_columns(winners, master)])
+
+    def apply(self, draft: Draft, batch: DataFrame) -> None:
+        super().apply(draft, batch)
         draft.properties["source_rows"] = draft.properties.get("source_rows", 0) + batch.count()
 
     def read(self, release: Release) -> DataFrame:
-        return release.read(self.name).drop("rank")
+        return self.table.read(release).drop("rank")
 
     def discarded_rows(self, release: Release) -> int:
         """How many source rows so far name no executive or have been outranked."""
         return release.properties["source_rows"] - self.read(release).where("won_by IS NOT NULL").count()
 
 
-class CurrentStatus(LiveTable):
+class CurrentStatus(KeyedLiveTable):
     """Each executive's latest status and number of changes. Nothing else from the diffs is stored."""
 
     name = "current_status"
     _rule = Upsert(
         ["exec_id"], ["changed_at", "id"], on_insert=[], on_update=["status", "changed_at"], counter="changes"
     )
-    _table = KeyedTable(name, _rule.key, _rule.combine)
+    table = KeyedTable(name, _rule.key, _rule.combine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        _, new_status = changes.old_and_new("status")
-        changed = changes.profile_changes(stream).where(
-            F.col("object_changes").rlike(changes.change_pattern("status"))
-        )
+        _, new_status = old_and_new("status")
+        changed = profile_changes(stream).where(F.col("object_changes").rlike(change_pattern("status")))
         return changed.select(
             "id",
             F.col("item_id").alias("exec_id"),
@@ -77,20 +77,21 @@ class CurrentStatus(LiveTable):
             F.col("created_at").alias("changed_at"),
         )
 
-    def apply(self, draft: Draft, batch: DataFrame) -> None:
-        self._table.upsert(draft, self._rule.summarize(batch))
+    def changes(self, draft: Draft, batch: DataFrame) -> DataFrame:
+        return self._rule.summarize(batch)
 
     def read(self, release: Release) -> DataFrame:
-        return release.read(self.name).select("exec_id", "status", "changed_at", "changes")
+        return self.table.read(release).select("exec_id", "status", "changed_at", "changes")
 
 
-class LandingLeads(LiveTable):
+class LandingLeads(KeyedLiveTable):
     """Landing page submissions, one row per email address."""
 
-    name = "landing_leads"
+    table = lead_tables.LANDING_LEADS
+    name = table.name
 
-    def apply(self, draft: Draft, batch: DataFrame) -> None:
-        lead_tables.upsert_submissions(draft, batch)
+    def changes(self, draft: Draft, batch: DataFrame) -> DataFrame:
+        return lead_tables.submitted_leads(batch)
 
     def read(self, release: Release) -> DataFrame:
         return lead_tables.read_landing_leads(release)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mergewright.session import spark_settings
+from mergewright.sources.keyed_table import KeyedTable
 from mergewright.sources.target import Draft, Release, Target
 
 
@@ -27,15 +28,22 @@ class LiveTable(ABC):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         """Write what one batch of the prepared stream changes."""
 
+    def settle(self, draft: Draft) -> bool:
+        """Do the work that batches have put off, and tell whether there was any."""
+        return False
+
     def read(self, release: Release) -> DataFrame:
         """The result as of a release."""
         return release.read(self.name)
 
-    def start(self, stream: DataFrame, target: Target, **trigger) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, target: Target, *, settle_every: int | None = None, **trigger
+    ) -> StreamingQuery:
         """Start or resume the stream; `trigger` is passed to ``DataStreamWriter.trigger``.
 
         A batch's number is published together with its rows. After a stop Spark offers the last batch again,
-        and it is applied only if that publication did not happen.
+        and it is applied only if that publication did not happen. Work that batches put off is done at the
+        latest after `settle_every` of them.
         """
         progress = f"stream.{self.name}.batch"
 
@@ -46,6 +54,8 @@ class LiveTable(ABC):
                 batch.write.format("noop").mode("append").save()
                 return
             self.apply(draft, batch)
+            if settle_every and (number + 1) % settle_every == 0:
+                self.settle(draft)
             draft.properties[progress] = number
             draft.publish()
 
@@ -55,6 +65,31 @@ class LiveTable(ABC):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, target: Target) -> DataFrame:
-        """Apply everything that has arrived so far, then stop and return the stored result."""
+        """Apply everything that has arrived so far, settle it, then stop and return the stored result."""
         self.start(stream, target, availableNow=True).awaitTermination()
+        if self.settle(draft := target.draft()):
+            draft.publish()
         return self.read(target.current())
+
+
+class KeyedLiveTable(LiveTable):
+    """A live result that batches change key by key, each at the cost of its own changes.
+
+    A batch only stages them. `read` has them at once; jobs that read `table` as plain Parquet see them once
+    they are settled.
+    """
+
+    table: KeyedTable
+
+    @abstractmethod
+    def changes(self, draft: Draft, batch: DataFrame) -> DataFrame:
+        """What one batch of the prepared stream does to `table`."""
+
+    def apply(self, draft: Draft, batch: DataFrame) -> None:
+        self.table.stage(draft, self.changes(draft, batch))
+
+    def settle(self, draft: Draft) -> bool:
+        return self.table.settle(draft)
+
+    def read(self, release: Release) -> DataFrame:
+        return self.table.read(release)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from mergewright.errors import LoadRefused
 from mergewright.jobs import all_jobs
 from mergewright.operators.activity import ActivityRule
+from mergewright.sources.keyed_table import staging_name
 from mergewright.sources.schemas import TABLES
 from mergewright.sources.tables import read_days, table_path
 from mergewright.sources.target import Draft, Target
@@ -51,11 +52,14 @@ def deliver(spark, tmp_path, target):
 def test_stops_just_before_and_just_after_publishing_lose_and_repeat_nothing(
     spark, data_dir, target, monkeypatch, name
 ):
-    publish, attempts = Draft.publish, count(1)
+    publish, attempts, published = Draft.publish, count(1), []
 
     def publish_or_stop(draft):
         attempt = next(attempts) if draft.root == target.root else None
         release = None if attempt == 2 else publish(draft)
+        if attempt and release:
+            (batch,) = (value for key, value in release.properties.items() if key.startswith("stream."))
+            published.append((batch, any(staging_name(table) in release.tables for table in release.tables)))
         if attempt in (2, 3):
             raise RuntimeError("power cut")
         return release
@@ -65,7 +69,10 @@ def test_stops_just_before_and_just_after_publishing_lose_and_repeat_nothing(
         with pytest.raises(StreamingQueryException, match="power cut"):
             STREAMS[name](spark, data_dir, target_dir=target.root)
     assert_matches_sql(STREAMS[name](spark, data_dir, target_dir=target.root), definitions()[name], data_dir)
-    assert target.current().number == 3
+    # One release for each batch, and one more only if the last batch left changes to settle.
+    assert [batch for batch, _ in published[:3]] == [0, 1, 2]
+    assert published[3:] == ([(2, False)] if published[2] == (2, True) else [])
+    assert target.current().number == len(published)
 
 
 @pytest.mark.parametrize(
