@@ -1,8 +1,11 @@
 """Working on the same documents several times without ever shuffling their text.
 
-The documents are written once to the shared folder, in shards of bounded size, as a table bucketed by
-shard. Steps exchange *parcels*: one row for all the values that a task sends to one shard or bucket,
-which costs a fraction of a row per value.
+The documents are written once to the shared folder, in *shards* small enough to work on in memory.
+Consecutive shards form a *volume*, by which the table is bucketed, so that files are large.
+
+Steps exchange *parcels*: one row for all the values that go to one address, which costs a fraction of a row
+per value. A shard sends one parcel to each reducer task, however many buckets that task works on, and the
+parcel is divided among them only after the shuffle.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,16 +14,29 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mergewright.llm.arrays import Columns, equal_runs, offsets_of, record_batch
-from mergewright.llm.frames import arrow_schema, columns_except, materialize_bucketed, ship_library
+from mergewright.llm.frames import (
+    arrow_schema,
+    columns_except,
+    materialize_bucketed,
+    ship_library,
+    table_buckets,
+)
+from mergewright.sizing import estimated_bytes, parallelism
 
 # What a row counts for besides its text, so that empty documents fill a shard too.
 _ROW_BYTES = 64
 
+# A volume holds so much text, or less where that would leave too few volumes to load all tasks evenly.
+_VOLUME_BYTES, _VOLUMES_PER_TASK = 2**27, 16
+
+# The buckets that a parcel has values for, in the order of the values, and where each one's begin and end.
+_CONTENTS = "buckets array<long>, bounds array<int>"
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -34,12 +50,19 @@ class Shard:
 
 
 class ShardedDocuments:
-    """A stored copy of `docs` in shards of about `shard_bytes`, whatever their ids and contents."""
+    """A stored copy of `docs` in shards of about `shard_bytes`, whatever their ids and contents.
 
-    def __init__(self, docs: DataFrame, shard_bytes: int):
+    Unless it is given, `shards_per_volume` follows from the estimated size of `docs`.
+    """
+
+    def __init__(self, docs: DataFrame, shard_bytes: int, shards_per_volume: int | None = None):
         spark = self.spark = docs.sparkSession
         ship_library(spark)
-        self._columns = docs.columns
+        self._columns, self._table_buckets = docs.columns, table_buckets(spark)
+        shards_per_volume = shards_per_volume or volume_shards(
+            estimated_bytes(docs), shard_bytes, self._table_buckets
+        )
+        self._volume = F.expr(f"shard - (shard & {2**32 - 1}) % {shards_per_volume}")
         sized = docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("text").alias("text"),
@@ -52,51 +75,99 @@ class ShardedDocuments:
                 "place": F.monotonically_increasing_id(),
             }
         )
-        self._stored = materialize_bucketed(placed, "shard")
+        stored = materialize_bucketed(placed.withColumn("stored_volume", self._volume), "stored_volume")
+        # A union forgets the partitioning of a column that still bears its table's name.
+        self._stored = stored.withColumnRenamed("stored_volume", "volume")
         self.total_bytes = self._stored.agg(F.sum("size")).first()[0] or 0
 
     def send(
         self, compute: Callable[[Shard], Columns], fields: str, parcels: DataFrame | None = None
     ) -> DataFrame:
         """Parcels of the `fields` that `compute` gives for each shard, by the ``bucket`` that it names."""
-        columns = _parcel_columns("bucket", f"shard long, {fields}")
-        schema = arrow_schema(columns)
+        columns = f"reducer int, shard long, {_CONTENTS}, {_lists(fields)}"
+        schema, reducers = arrow_schema(columns), parallelism(self.spark)
 
-        def outgoing(docs: pa.Table, received: pa.Table | None) -> pa.Table:
-            shard = _shard(_in_order(docs), received)
-            values = compute(shard)
-            return _pack({**values, "shard": np.full(len(values["bucket"]), shard.number)}, schema)
+        def outgoing(rows: pa.Table) -> pa.Table:
+            shard = _shard(_documents(rows), rows)
+            return pack_for_reducers(compute(shard), shard.number, reducers, schema)
 
-        grouped = self._stored.drop("others", "size").groupBy("shard")
-        if parcels is None:
-            return grouped.applyInArrow(lambda docs: outgoing(docs, None), columns)
-        return grouped.cogroup(parcels.groupBy("shard")).applyInArrow(outgoing, columns)
+        sent = self._with_parcels(self._stored.drop("others"), parcels).applyInArrow(outgoing, columns)
+        return _divided(sent.repartitionById(reducers, "reducer"), StructType.fromDDL(fields).names)
 
     def rewrite(self, compute: Callable[[Shard], Columns], columns: str, parcels: DataFrame) -> DataFrame:
         """The documents with the ``text``, unless it was null, and the `columns` that `compute` gives."""
         computed = f"text string, {columns}"
         schema = arrow_schema(computed)
 
-        def rewritten(docs: pa.Table, received: pa.Table) -> pa.Table:
-            docs = _in_order(docs)
-            results = pa.table(record_batch(compute(_shard(docs, received)), schema))
+        def rewritten(rows: pa.Table) -> pa.Table:
+            docs = _documents(rows)
+            results = pa.table(record_batch(compute(_shard(docs, rows)), schema))
             text = pc.if_else(docs["text"].is_valid(), results["text"], None)
             return results.set_column(0, "text", text).append_column("others", docs["others"])
 
-        grouped = self._stored.drop("size").groupBy("shard").cogroup(parcels.groupBy("shard"))
-        results = grouped.applyInArrow(
+        results = self._with_parcels(self._stored, parcels).applyInArrow(
             rewritten, StructType.fromDDL(computed).add(self._stored.schema["others"])
         )
         added = schema.names[1:]
         whole = results.withColumn("others", F.col("others").withField("text", F.col("text")))
         return whole.select(*columns_except(self._columns, added, "others"), *added)
 
+    def _with_parcels(self, docs: DataFrame, parcels: DataFrame | None) -> GroupedData:
+        """One group of rows per shard: its documents, and the parcels addressed to it."""
+        rows = docs.drop("size")
+        if parcels is not None:
+            # Spark stacks two sides that are partitioned alike without another shuffle.
+            delivered = parcels.withColumn("volume", self._volume).repartition(self._table_buckets, "volume")
+            rows = rows.unionByName(delivered, allowMissingColumns=True)
+        return rows.groupBy("volume", "shard")
+
+
+def volume_shards(corpus_bytes: int, shard_bytes: int, tasks: int) -> int:
+    """How many shards to store together."""
+    return max(min(_VOLUME_BYTES, corpus_bytes // (tasks * _VOLUMES_PER_TASK)) // shard_bytes, 1)
+
 
 def answer(parcels: DataFrame, compute: Callable[[Columns], Columns], fields: str) -> DataFrame:
     """Parcels of the `fields` that `compute` gives for each bucket, by the ``shard`` that it names."""
-    columns = _parcel_columns("shard", fields)
+    columns = f"shard long, {_lists(fields)}"
     schema = arrow_schema(columns)
-    return parcels.groupBy("bucket").applyInArrow(lambda rows: _pack(compute(_unpack(rows)), schema), columns)
+
+    def reply(rows: pa.Table) -> pa.Table:
+        senders = np.repeat(rows["shard"].to_numpy(), rows["values"].to_numpy())
+        values = compute({**_unpack(rows), "shard": senders})
+        order = np.argsort(values["shard"], kind="stable")
+        starts, lengths = equal_runs(values["shard"][order])
+        lists = {name: _cut(pc.take(values[name], order), lengths) for name in schema.names[1:]}
+        return pa.table(record_batch({"shard": values["shard"][order[starts]], **lists}, schema))
+
+    return parcels.groupBy("reducer", "bucket").applyInArrow(reply, columns)
+
+
+def pack_for_reducers(values: Columns, shard: int, reducers: int, schema: pa.Schema) -> pa.Table:
+    """At most one parcel for each of the `reducers`, among which the buckets are dealt out in turn."""
+    order = np.lexsort((values["bucket"], values["bucket"] % reducers))
+    firsts, sizes = equal_runs(values["bucket"][order])
+    buckets = values["bucket"][order[firsts]]
+    openers, counts = equal_runs(buckets % reducers)
+    ends = firsts + sizes - np.repeat(firsts[openers], counts)
+    lengths = np.diff(firsts[openers], append=len(order))
+    parcels = {
+        "reducer": buckets[openers] % reducers,
+        "shard": np.full(len(openers), shard),
+        "buckets": _cut(buckets, counts),
+        "bounds": _cut(np.insert(ends, openers, 0), counts + 1),
+        **{name: _cut(pc.take(column, order), lengths) for name, column in values.items() if name != "bucket"},
+    }
+    return pa.table(record_batch(parcels, schema))
+
+
+def _divided(parcels: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per ``bucket`` of each parcel, with its number of ``values`` and its part of every field."""
+    listed = parcels.select("*", F.posexplode("buckets").alias("number", "bucket"))
+    first = F.col("bounds")[F.col("number")]
+    size = F.col("bounds")[F.col("number") + 1] - first
+    parts = (F.slice(name, first + 1, size).alias(name) for name in fields)
+    return listed.select("reducer", "bucket", "shard", size.alias("values"), *parts)
 
 
 def _filling(shard_bytes: int) -> Callable:
@@ -113,38 +184,33 @@ def _filling(shard_bytes: int) -> Callable:
     return shard_in_task.asNondeterministic()
 
 
-def _in_order(docs: pa.Table) -> pa.Table:
-    return docs.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+def _documents(rows: pa.Table) -> pa.Table:
+    """The documents among a shard's rows, in the order of their ids. Parcels have no place, and sort last."""
+    order = pc.sort_indices(rows, [("doc_id", "ascending"), ("place", "ascending")])
+    return rows.take(order[: len(rows) - rows["place"].null_count])
 
 
-def _shard(docs: pa.Table, parcels: pa.Table | None) -> Shard:
+def _shard(docs: pa.Table, rows: pa.Table) -> Shard:
     return Shard(
         number=docs["shard"][0].as_py(),
         doc_ids=docs["doc_id"].fill_null(0).to_numpy(),
         has_id=docs["doc_id"].is_valid().to_numpy(),
         texts=docs["text"],
-        received={} if parcels is None else _unpack(parcels),
+        received=_unpack(rows),
     )
 
 
-def _parcel_columns(address: str, fields: str) -> str:
-    lists = (f"{field.name} array<{field.dataType.simpleString()}>" for field in StructType.fromDDL(fields))
-    return ", ".join([f"{address} long", *lists])
+def _lists(fields: str) -> str:
+    return ", ".join(f"{own.name} array<{own.dataType.simpleString()}>" for own in StructType.fromDDL(fields))
 
 
-def _pack(values: Columns, schema: pa.Schema) -> pa.Table:
-    address, *fields = schema.names
-    order = np.argsort(values[address], kind="stable")
-    addresses = values[address][order]
-    starts, lengths = equal_runs(addresses)
-    offsets = offsets_of(lengths).astype(np.int32)
-    lists = {name: pa.ListArray.from_arrays(offsets, pc.take(values[name], order)) for name in fields}
-    return pa.table(record_batch({address: addresses[starts], **lists}, schema))
+def _cut(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
-def _unpack(parcels: pa.Table) -> Columns:
-    """The values of all parcels by field: bytes in Arrow, and everything else in numpy."""
-    fields = {name: pc.list_flatten(parcels[name]) for name in parcels.column_names[1:]}
+def _unpack(rows: pa.Table) -> Columns:
+    """The values of all parcels among `rows` by field: bytes in Arrow, and everything else in numpy."""
+    fields = {own.name: pc.list_flatten(rows[own.name]) for own in rows.schema if pa.types.is_list(own.type)}
     return {
         name: values if values.type == pa.binary() else values.to_numpy() for name, values in fields.items()
     }

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mergewright.llm import suffix_dedup
-from mergewright.llm.shards import ShardedDocuments
+from mergewright.llm import shards, suffix_dedup
+from mergewright.llm.frames import arrow_schema
+from mergewright.llm.shards import ShardedDocuments, pack_for_reducers, volume_shards
 from mergewright.llm.stretches import WindowRouting
 from mergewright.llm.substring_dedup import remove_repeated_passages
 from mergewright.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
+from mergewright.session import spark_settings
 from tests.llm.support import (
     assert_extras_survive,
     documents,
@@ -113,6 +115,14 @@ class TestBothRemovers:
         exchanges = [step for step in physical_plan(result).split("\n\n") if ") Exchange" in step]
         assert exchanges and not any("text#" in step for step in exchanges)
 
+    def test_the_size_of_a_volume_changes_no_row(self, spark, remove, monkeypatch):
+        def result(shards_per_volume):
+            monkeypatch.setattr(shards, "volume_shards", lambda *sizes: shards_per_volume)
+            docs = documents(spark, tangled_corpus(1)).coalesce(2)
+            return Counter(map(repr, remove(docs, window=9, **CRAMPED).collect()))
+
+        assert result(1) == result(5)
+
     def test_the_end_of_a_very_long_text_counts(self, spark, remove):
         rng = random.Random(0)
         ending, filler = prose(rng, 60), " ".join(f"w{number}" for number in range(300_000)) + " a" * 300_000
@@ -139,3 +149,39 @@ def test_a_line_in_every_document_does_not_fill_one_bucket(spark):
     parcels = routing.send(docs, routing.recurring_anchors(docs))
     loads = [row[1] for row in parcels.groupBy("bucket").agg(F.sum(F.size("start"))).collect()]
     assert max(loads) < 2 * sum(loads) / len(loads) and len(loads) > 20
+
+
+@pytest.mark.parametrize("buckets", [100, 10**4, 10**9])
+def test_a_shard_sends_one_parcel_per_reducer_however_many_buckets_there_are(spark, buckets):
+    anchors = np.random.default_rng(0).integers(0, 2**62, 20_000)
+    columns = "reducer int, shard long, buckets array<long>, bounds array<int>, anchor array<long>"
+    parcels = pack_for_reducers({"bucket": anchors % buckets, "anchor": anchors}, 7, 12, arrow_schema(columns))
+    assert parcels["reducer"].to_pylist() == list(range(12))
+    delivered = Counter(
+        (parcel["reducer"], bucket, anchor)
+        for parcel in parcels.to_pylist()
+        for bucket, first, end in zip(parcel["buckets"], parcel["bounds"], parcel["bounds"][1:])
+        for anchor in parcel["anchor"][first:end]
+    )
+    assert delivered == Counter((anchor % buckets % 12, anchor % buckets, anchor) for anchor in anchors.tolist())
+
+
+def test_parcels_reach_their_buckets_in_one_shuffle(spark):
+    docs = ShardedDocuments(documents(spark, [(1, "a"), (2, "b")]), 2**15)
+    sent = docs.send(lambda shard: {"bucket": shard.doc_ids * 1000, "id": shard.doc_ids}, "id long")
+    echoed = shards.answer(sent, lambda values: values, "id long")
+    assert physical_plan(echoed, "simple").count("Exchange") == 1
+    assert sorted(key for row in echoed.collect() for key in row.id) == [1, 2]
+
+
+def test_the_shards_of_a_volume_share_a_file(spark):
+    docs = spark.range(64, numPartitions=1).selectExpr("id AS doc_id", "repeat('x', 936) AS text")
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        stored = ShardedDocuments(docs, shard_bytes=1000, shards_per_volume=32)._stored
+        assert len(stored.inputFiles()) == 2
+    assert len({row.shard for row in stored.collect()}) == 64
+
+
+def test_volumes_are_full_in_a_large_corpus_and_single_shards_in_a_small_one():
+    assert volume_shards(10**14, 2**22, tasks=20_000) * 2**22 == 2**27
+    assert volume_shards(10**8, 2**22, tasks=8) == 1
