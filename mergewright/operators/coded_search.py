@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergewright.operators.vector_cells import Choice, VectorCells, nearest_first
+from mergewright.operators.vector_cells import Choice, Match, VectorCells, nearest_first
 from mergewright.operators.vector_codes import Quantizer, coded_matches, true_matches
 from mergewright.operators.vector_math import MATCH_COLUMNS, chunks
 from mergewright.workspace import materialize
@@ -30,6 +30,13 @@ class CodedCells:
         """Each query's `k` nearest other points among the `shortlist` best codes of the cells to `choose`."""
         return nearest_first(self._rerank(queries, self._shortlist(queries, choose, shortlist)), k)
 
+    def visits(self, queries: DataFrame, choose: Choice) -> DataFrame:
+        """A query's ``id`` and ``code`` for each ``region`` in which it is to search some ``cells``."""
+        return self.cells.plan_visits(self._with_code(queries), choose, "code")
+
+    def _meet(self, visits: DataFrame, points: DataFrame, match: Match, columns: str) -> DataFrame:
+        return self.cells.meet(visits, points, match, columns)
+
     def _shortlist(self, queries: DataFrame, choose: Choice, size: int) -> DataFrame:
         """Each query's ``id`` with the points ``wanted`` in each ``region`` and ``column`` of tiles."""
         shared = self.shared
@@ -42,8 +49,8 @@ class CodedCells:
                 )
             yield found
 
-        visits = self.cells.plan_visits(self._with_code(queries), choose, "code")
-        found = self.cells.meet(visits, self.points, match, f"{MATCH_COLUMNS}, region int, column int")
+        visits = self.visits(queries, choose)
+        found = self._meet(visits, self.points, match, f"{MATCH_COLUMNS}, region int, column int")
         homes = nearest_first(found, size).groupBy(F.col("query_id").alias("id"), "region", "column")
         return homes.agg(F.collect_list("neighbor_id").alias("wanted"))
 
@@ -53,10 +60,11 @@ class CodedCells:
             F.collect_list(F.struct("region", "column", "wanted")).alias("homes")
         )
         planned = materialize(queries.select("id", "vector").join(per_query, "id"))
-        return self.cells.meet(
+        return self._meet(
             planned.select("id", "vector", F.inline("homes")),
             self.cells.points.select("id", "cell", "vector"),
             lambda asked, points: true_matches(asked, points, dimensions),
+            MATCH_COLUMNS,
         )
 
     def _with_code(self, rows: DataFrame) -> DataFrame:

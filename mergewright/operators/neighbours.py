@@ -6,7 +6,6 @@ to the lower id. With `exclude_self`, a point that has the query's id is passed
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from mergewright.functions.vectors import dot_product, unit_vector
 from mergewright.operators.coded_search import CodedCells
 from mergewright.operators.ordering import top_per_group
+from mergewright.operators.subcells import SubdividedCells, are_outgrown
 from mergewright.operators.vector_cells import VectorCells, nearest_first
 from mergewright.operators.vector_codes import Leaders, Quantizer, cosines
 from mergewright.operators.vector_math import (
@@ -102,15 +102,17 @@ def approximate_neighbours(
     reached is within about 1 / sqrt(k × `calibration_queries`) of the one asked for. The cells are fitted to
     `training_points` points each.
 
-    Wide vectors are searched as codes, and a shortlist is re-ranked exactly. The same sample decides how long
-    that must be, and the cells and the shortlist may then each lose half of what `recall` allows.
+    Wide vectors are searched as codes, through subcells if there are very many, and a shortlist is re-ranked
+    exactly. The same sample decides the number of subcells and the length of the shortlist, so that each of
+    these steps loses an equal part of what `recall` allows.
     """
     # Ties go to the lower id, so of the points with one direction only k + 1 can be anyone's neighbour.
     direction = F.xxhash64(unit_vector(F.col("vector")).cast("array<float>"))
     first_copies = top_per_group(points.withColumn("direction", direction), ["direction"], ["id"], k + 1)
     cells = VectorCells(_plain(first_copies), training_points=training_points, seed=seed)
     is_coded = cells.dimensions > MAX_UNCODED_DIMENSIONS
-    recall = sqrt(recall) if is_coded else recall
+    is_subdivided = is_coded and are_outgrown(cells)
+    recall **= 1 / (3 if is_subdivided else 2 if is_coded else 1)
 
     sample = calibration_sample(_plain(points), calibration_queries).toArrow().combine_chunks()
     dimensions = cells.dimensions
@@ -129,7 +131,11 @@ def approximate_neighbours(
     queries = _plain(points).repartition(heavy_tasks(points))
     if not is_coded:
         return cells.search(queries, nearest_cells, k, exclude_self=True)
-    coded = CodedCells(cells)
+    coded = SubdividedCells(cells) if is_subdivided else CodedCells(cells)
+    if is_subdivided:
+        asked, true_pairs = map(points.sparkSession.createDataFrame, (sample, truth))
+        coded.probes = coded.probes_needed(asked, nearest_cells, true_pairs, recall)
+        log.info("searching %d of their subcells", coded.probes)
     shortlist = _shortlist_needed(coded, sample, truth, k, recall)
     log.info("re-ranking %d points for each", shortlist)
     return coded.search(queries, nearest_cells, k, shortlist)

@@ -23,9 +23,8 @@ from mergewright.operators.vector_math import (
     CellSummaries,
     best_matches,
     chunks,
-    group_sums,
     nearest_centres,
-    nearest_rows,
+    train_centres,
     unit_rows,
 )
 from mergewright.sizing import parallelism
@@ -40,11 +39,12 @@ MAX_CELLS, CENTRE_BYTES = 65_536, 32 * 2**20
 # The sample that the centres are fitted to takes at most so many bytes on the driver.
 SAMPLE_BYTES = 128 * 2**20
 
-_TRAINING_STEPS = 3
 _VISITS = "visits array<struct<region: int, cells: array<int>>>"
 
 # For a batch of queries, a mask of the cells that each is to search.
 Choice = Callable[[CellSummaries, pa.RecordBatch], np.ndarray]
+# The results of one tile's visits and points.
+Match = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
 class VectorCells:
@@ -67,7 +67,7 @@ class VectorCells:
         self.sample = unit_rows(
             sample_of(points, measured["count"], sampled, seed)["vector"], self.dimensions
         )
-        self.centres = _train_centres(self.sample, wanted)
+        self.centres = train_centres(self.sample, wanted)
         cell = F.col("nearest.centre") * groups + F.pmod(F.hash(F.get("tags", 0)), F.lit(groups))
         self.points = materialize(
             _with_nearest(points, self.centres).select(*points.columns, cell.alias("cell"), "nearest.angle")
@@ -112,17 +112,9 @@ class VectorCells:
         return materialize(queries.mapInArrow(plan, columns)).select(*kept, F.inline("visits"))
 
     def meet(
-        self,
-        visits: DataFrame,
-        points: DataFrame,
-        match: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]],
-        columns: str = MATCH_COLUMNS,
+        self, visits: DataFrame, points: DataFrame, match: Match, columns: str = MATCH_COLUMNS
     ) -> DataFrame:
-        """The rows that `match` gives for the visits and the points of each tile.
-
-        A crowded region's points are dealt to several columns of tiles, and its visits to several rows. A
-        visit that does not name its ``column`` goes to all.
-        """
+        """Let the visits to each region and the points of its cells `meet_in_tiles`."""
         spark, names_column = visits.sparkSession, "column" in visits.columns
         regions = zip(self.summaries.cells.tolist(), self.summaries.regions.tolist(), strict=True)
         points = points.join(F.broadcast(small_table(spark, regions, "cell int, region int")), "cell")
@@ -134,22 +126,8 @@ class VectorCells:
             for region, most in per_column.groupBy("region").max("count").collect()
         ]
         grid = F.broadcast(small_table(spark, shapes, "region int, rows int, columns int"))
-
-        def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-            every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-            placed = side.join(grid, "region").withColumn(own, F.pmod(F.hash("id"), F.col(f"{own}s")))
-            return placed if other in side.columns else placed.withColumn(other, every)
-
-        def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = pa.Table.from_batches(batches)
-            sides = tile.filter(tile["cell"].is_null()), tile.filter(tile["cell"].is_valid())
-            if all(map(len, sides)):
-                yield from match(*sides)
-
-        tile_key = ("region", "row", "column")
-        tiles = union_all([tiled(visits, "row", "column"), tiled(points, "column", "row")])
         tasks = min(1 + 2 * sum(rows * across for _, rows, across in shapes), parallelism(spark))
-        return tiles.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(match_tile, columns)
+        return meet_in_tiles(visits.join(grid, "region"), points.join(grid, "region"), tasks, match, columns)
 
     def _summarize(self, centres: np.ndarray, groups: int) -> CellSummaries:
         slots = self.points.select("cell", "angle", "bonus", F.posexplode_outer("tags").alias("place", "tag"))
@@ -177,6 +155,29 @@ class VectorCells:
         )
 
 
+def meet_in_tiles(visits: DataFrame, points: DataFrame, tasks: int, match: Match, columns: str) -> DataFrame:
+    """The rows that `match` gives for the visits and the points of each tile. Only points have a ``cell``.
+
+    A ``region``'s points are dealt to its ``columns`` of tiles, and its visits to its ``rows``. A visit that
+    does not name its ``column`` goes to all.
+    """
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        placed = side.withColumn(own, F.pmod(F.hash("id"), F.col(f"{own}s")))
+        return placed if other in side.columns else placed.withColumn(other, every)
+
+    def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        sides = tile.filter(tile["cell"].is_null()), tile.filter(tile["cell"].is_valid())
+        if all(map(len, sides)):
+            yield from match(*sides)
+
+    tile_key = ("region", "row", "column")
+    tiles = union_all([tiled(visits, "row", "column"), tiled(points, "column", "row")])
+    return tiles.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(match_tile, columns)
+
+
 def nearest_first(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], [F.desc("similarity"), "neighbor_id"], k)
 
@@ -189,16 +190,6 @@ def sample_of(points: DataFrame, count: int, size: int, seed: int) -> pa.Table:
     return likely.orderBy(draw, "id").limit(size).select("id", "vector").toArrow()
 
 
-def _train_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """At most `count` different unit centres, by k-means on the sphere."""
-    centres = np.unique(sample[:count], axis=0)
-    for _ in range(_TRAINING_STEPS if len(sample) else 0):
-        _, sums, _ = group_sums(sample, nearest_rows(sample, centres))
-        if len(directed := sums[sums.any(axis=1)]):
-            centres = np.unique(directed / np.linalg.norm(directed, axis=1, keepdims=True), axis=0)
-    return centres
-
-
 def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     shared = points.sparkSession.sparkContext.broadcast(centres)
 

@@ -16,6 +16,7 @@ MATCH_COLUMNS = "query_id bigint, neighbor_id bigint, similarity double"
 # A cell remembers its points' tags by their remainders modulo this.
 TAG_SLOTS = 512
 
+_TRAINING_STEPS = 3
 _MAX_PRODUCT_CELLS = 1 << 20
 # Equal vectors can differ in the last bits of a product; to this many decimals they tie.
 DECIMALS = 12
@@ -97,6 +98,16 @@ def group_sums(matrix: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.n
     return used, np.add.reduceat(matrix[np.argsort(groups, kind="stable")], counts.cumsum() - counts), counts
 
 
+def train_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """At most `count` different unit centres, by k-means on the sphere."""
+    centres = np.unique(sample[:count], axis=0)
+    for _ in range(_TRAINING_STEPS if len(sample) else 0):
+        _, sums, _ = group_sums(sample, nearest_rows(sample, centres))
+        if len(directed := sums[sums.any(axis=1)]):
+            centres = np.unique(directed / np.linalg.norm(directed, axis=1, keepdims=True), axis=0)
+    return centres
+
+
 def highest(values: np.ndarray, count: int) -> np.ndarray:
     """A mask of the `count` highest values of each row."""
     mask = np.zeros(values.shape, bool)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
-from mergewright.operators import neighbours, vector_cells
+from mergewright.operators import neighbours, subcells, vector_cells
 from mergewright.operators.vector_codes import Quantizer
 from mergewright.plans.profiles.jobs import approx_similar_profiles, approx_similar_resumes, cosine_top_k
 from mergewright.plans.profiles.text_vectors import text_vectors
@@ -118,6 +118,26 @@ def test_codes_reach_the_recall_on_vectors_that_suit_them_badly(spark, count):
     assert count < 10 or recall(found, range(count), matrix, 10) >= 0.93
 
 
+@pytest.mark.parametrize("copies", [0, 800], ids=["topics", "a third are copies"])
+def test_cells_that_outgrow_their_centres_are_searched_by_subcell(spark, monkeypatch, at_scale, copies):
+    monkeypatch.setattr(vector_cells, "TILE_ROWS", 100)
+    monkeypatch.setattr(vector_cells, "MAX_CELLS", 6)
+    meet, meetings = subcells.meet_in_tiles, []
+    monkeypatch.setattr(subcells, "meet_in_tiles", lambda *sides: meetings.append(sides[:2]) or meet(*sides))
+    matrix = wide_embeddings(2400)[:, : 256 if copies else 1536]
+    matrix[:copies] = matrix[0]
+    rows = points(spark, matrix)
+    calibrated = {row.id for row in neighbours.calibration_sample(rows, 200).collect()}
+    found = neighbours.approximate_neighbours(rows, 10, calibration_queries=200, training_points=200)
+    assert recall(found, range(len(matrix)), matrix, 10, left_out=calibrated) >= 0.93
+    *routing, (probing, coded_points), (reranking, _) = meetings
+    assert not any("vector" in side.columns for side in (*sum(routing, ()), probing, coded_points))
+    # Even one cell per query would compare a fifth of all pairs.
+    assert probing.join(coded_points, "region").count() < len(matrix) ** 2 / 8
+    assert reranking.count() < 4 * len(matrix)
+    assert probing.groupBy("region", "rows").count().where("count > 100 * rows").isEmpty()
+
+
 def test_a_code_keeps_most_of_its_vectors_direction():
     units = wide_embeddings(1500)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
