@@ -22,6 +22,9 @@ ALLOW, BLOCK = "allow", "block"
 # Trust and distrust travel as two graphs side by side, in which a node is a host under a verdict.
 _NODE = ("verdict", "host")
 
+# Adding to the running totals rewrites them all, so the waves of so many passes are added at once.
+_WAVES_PER_TOTAL = 8
+
 _URL = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts are matched only to be skipped.
 _ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|(a\s[^<>]*))"
@@ -69,7 +72,7 @@ def filter_urls(
     from_rules, links = _seeds(located), host_links(pages)
     seeds = from_rules if seeds is None else from_rules.union(seeds.select(_lower("host"), "verdict"))
     max_error = tolerance * min_distrust if 0 < min_distrust < 1 else tolerance
-    scores = materialize(host_reputation(links, seeds, damping=damping, tolerance=max_error))
+    scores = host_reputation(links, seeds, damping=damping, tolerance=max_error)
 
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
     by_links = F.when((distrust >= min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
@@ -113,7 +116,7 @@ def host_reputation(
     tolerance: float = 1e-3,
     list_size: int = 1024,
 ) -> DataFrame:
-    """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches over distinct `links`.
+    """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches over distinct `links`, stored.
 
     A seed starts with a score of 1, so that thresholds mean the same in a graph of any size. In each pass
     a host hands `damping` of what it has just received to its neighbours in equal shares; a host without
@@ -129,13 +132,14 @@ def host_reputation(
     )
     # Each wave is at most `damping` of the one before, so a geometric series bounds all later ones.
     to_come = F.sum(F.when(F.col("degree") > 0, F.col("mass"))) * damping / (1 - damping)
-    waves = [wave]
-    while measured["moving"]:
-        with lean_steps(links.sparkSession):
+    received = [_as_scores(wave)]
+    with lean_steps(links.sparkSession):
+        while measured["moving"]:
+            if len(received) > _WAVES_PER_TOTAL:
+                received = [_stored_totals(received)]
             wave, measured = materialize_measured(graph.hand_on(wave, damping), moving=to_come >= tolerance)
-        waves.append(wave)
-    totals = F.sum(_mass(ALLOW)).alias("trust"), F.sum(_mass(BLOCK)).alias("distrust")
-    return union_all(waves).groupBy("host").agg(*totals)
+            received.append(_as_scores(wave))
+    return _stored_totals(received)
 
 
 @dataclass(frozen=True)
@@ -181,6 +185,15 @@ class LinkGraph:
         return handed.groupBy(*_NODE, "degree").agg(F.sum("share").alias("mass"))
 
 
+def _as_scores(wave: DataFrame) -> DataFrame:
+    return wave.select("host", _mass(ALLOW).alias("trust"), _mass(BLOCK).alias("distrust"))
+
+
+def _stored_totals(scores: Sequence[DataFrame]) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("trust", "distrust"))
+    return materialize(union_all(scores).groupBy("host").agg(*totals))
+
+
 def _mass(verdict: str) -> Column:
     return F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0)
 

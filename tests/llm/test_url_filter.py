@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from mergewright.llm import url_filter
 from mergewright.llm.jobs import URL_RULES
 from mergewright.llm.url_filter import ALLOW, BLOCK, LinkGraph, Rule, filter_urls, host_links, host_reputation
 from mergewright.sources.literals import small_table
@@ -131,6 +132,17 @@ def test_scores_on_cycles_lack_less_than_the_tolerance_in_all(spark):
     assert sum(row.distrust for row in scores) == pytest.approx(200 / (1 - 0.6), abs=0.1)
 
 
+def test_scores_are_totalled_on_the_way_and_end_as_one_table(spark, monkeypatch):
+    stack, stacked = url_filter.union_all, []
+    monkeypatch.setattr(url_filter, "_WAVES_PER_TOTAL", 2)
+    monkeypatch.setattr(url_filter, "union_all", lambda parts: stacked.append(len(parts)) or stack(parts))
+    links = small_table(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    seeds = small_table(spark, [("a", ALLOW)], "host string, verdict string")
+    scores = host_reputation(links, seeds, damping=0.5, tolerance=0.01)
+    assert stacked == [3, 3, 3, 2] and physical_plan(scores, "simple").count("Scan") == 1
+    assert_rows(scores, [("a", 85 / 64, 0.0), ("b", 85 / 128, 0.0)])
+
+
 def test_a_low_threshold_is_followed_as_far_as_it_blocks(spark):
     chain = [linking("0.test"), *(linking(f"{step}.test", f"{step - 1}.test") for step in range(1, 8))]
     judged = filter_urls(pages(spark, chain), [Rule(BLOCK, "0.test")], min_distrust=5e-6, damping=0.1)
