@@ -156,7 +156,7 @@ def pack_for_reducers(values: Columns, shard: int, reducers: int, schema: pa.Sch
         "shard": np.full(len(openers), shard),
         "buckets": _cut(buckets, counts),
         "bounds": _cut(np.insert(ends, openers, 0), counts + 1),
-        **{name: _cut(pc.take(column, order), lengths) for name, column in values.items() if name != "bucket"},
+        **{name: _cut(pc.take(values[name], order), lengths) for name in values if name != "bucket"},
     }
     return pa.table(record_batch(parcels, schema))
 

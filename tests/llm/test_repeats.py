@@ -155,7 +155,8 @@ def test_a_line_in_every_document_does_not_fill_one_bucket(spark):
 def test_a_shard_sends_one_parcel_per_reducer_however_many_buckets_there_are(spark, buckets):
     anchors = np.random.default_rng(0).integers(0, 2**62, 20_000)
     columns = "reducer int, shard long, buckets array<long>, bounds array<int>, anchor array<long>"
-    parcels = pack_for_reducers({"bucket": anchors % buckets, "anchor": anchors}, 7, 12, arrow_schema(columns))
+    values = {"bucket": anchors % buckets, "anchor": anchors}
+    parcels = pack_for_reducers(values, shard=7, reducers=12, schema=arrow_schema(columns))
     assert parcels["reducer"].to_pylist() == list(range(12))
     delivered = Counter(
         (parcel["reducer"], bucket, anchor)
@@ -163,7 +164,7 @@ def test_a_shard_sends_one_parcel_per_reducer_however_many_buckets_there_are(spa
         for bucket, first, end in zip(parcel["buckets"], parcel["bounds"], parcel["bounds"][1:])
         for anchor in parcel["anchor"][first:end]
     )
-    assert delivered == Counter((anchor % buckets % 12, anchor % buckets, anchor) for anchor in anchors.tolist())
+    assert delivered == Counter(zip(anchors % buckets % 12, anchors % buckets, anchors))
 
 
 def test_parcels_reach_their_buckets_in_one_shuffle(spark):
