@@ -36,7 +36,8 @@ def are_outgrown(cells: VectorCells) -> bool:
 class SubdividedCells(CodedCells):
     """Coded cells whose regions are subcells, of which a query searches the `probes` nearest.
 
-    `centres` has each subcell's ``id``, ``cell`` and ``centre``, and `homes` each point's ``id`` and ``region``.
+    `centres` has each subcell's ``id``, ``cell`` and ``centre``.
+    `homes` has each point's ``id``, and its subcell as its ``region``.
     """
 
     def __init__(self, cells: VectorCells, probes: int = 1):
@@ -62,7 +63,7 @@ class SubdividedCells(CodedCells):
     def visits(self, queries: DataFrame, choose: Choice) -> DataFrame:
         to_cells = super().visits(queries, choose)
         best = nearest_first(self._nearest_centres(_by_cell(to_cells), self.probes), self.probes)
-        routes = best.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("neighbor_id").alias("subcells"))
+        routes = best.groupBy("query_id").agg(F.collect_list("neighbor_id")).toDF("id", "subcells")
         planned = materialize(to_cells.select("id", "code").distinct().join(routes, "id"))
         cell = F.expr(f"int(region DIV {self.cells.tile_rows})")
         regions = F.explode(F.col("subcells").cast("array<int>")).alias("region")
@@ -76,8 +77,9 @@ class SubdividedCells(CodedCells):
         shared, tile_rows, summaries = self.shared, self.cells.tile_rows, self.cells.summaries
         counts = np.minimum(-(-summaries.sizes * _SUBCELLS_PER_TILE // tile_rows), tile_rows)
         sampled = np.minimum(counts * _TRAINING_POINTS, _SAMPLE_TILES * tile_rows).clip(_LEAST_SAMPLE)
+        rates = sampled / summaries.sizes
         # One row per cell, so at most `vector_cells.MAX_CELLS`.
-        plans = zip(summaries.cells.tolist(), counts.tolist(), (sampled / summaries.sizes).tolist(), strict=True)
+        plans = zip(summaries.cells.tolist(), counts.tolist(), rates.tolist(), strict=True)
         plans = F.broadcast(small_table(self.points.sparkSession, plans, "cell int, wanted int, rate double"))
 
         def fit(sample: pa.Table) -> pa.Table:
@@ -101,11 +103,11 @@ class SubdividedCells(CodedCells):
 
         def match(asked: pa.Table, centres: pa.Table) -> Iterator[pa.RecordBatch]:
             quantizer, centres = Quantizer(**shared.value), centres.sort_by("id")
-            units = unit_rows(centres["centre"], dimensions)
+            subcells, units = np.asarray(centres["id"]), unit_rows(centres["centre"], dimensions)
             for part in (asked[rows] for rows in chunks(len(asked), max(units.shape))):
                 scores = quantizer.decode(part["code"]) @ units.T
                 own, best = np.nonzero(highest(scores, count))
-                ids = {"query_id": np.asarray(part["id"])[own], "neighbor_id": np.asarray(centres["id"])[best]}
+                ids = {"query_id": np.asarray(part["id"])[own], "neighbor_id": subcells[best]}
                 yield pa.record_batch({**ids, "similarity": scores[own, best]})
 
         centres = self.centres.withColumn("region", F.col("cell"))

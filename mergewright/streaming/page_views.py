@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +126,8 @@ class Visits(KeyedLiveTable):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.name, ["exec_id"], lambda rows: merge_spans(rows, "exec_id", self.gap, "views"))
+        join_spans = partial(merge_spans, key="exec_id", gap=self.gap, weight="views")
+        return KeyedTable(self.name, ["exec_id"], join_spans)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         signed_in = stream.where("exec_id IS NOT NULL")
