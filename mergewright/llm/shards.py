@@ -1,7 +1,8 @@
 """Working on the same documents several times without ever shuffling their text.
 
 The documents are written once to the shared folder, in *shards* small enough to work on in memory.
-Consecutive shards form a *volume*, by which the table is bucketed, so that files are large.
+Consecutive shards form a *volume*, by which the table is bucketed, so that files are large. A text that is
+longer than a shard becomes several (see `long_texts`); only its results are shuffled, to be joined again.
 
 Steps exchange *parcels*: one row for all the values that go to one address, which costs a fraction of a row
 per value. A shard sends one parcel to each reducer task, however many buckets that task works on, and the
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mergewright.llm.arrays import Columns, equal_runs, offsets_of, record_batch
+from mergewright.llm.arrays import Columns, byte_strings, equal_runs, offsets_of, record_batch
 from mergewright.llm.frames import (
     arrow_schema,
     columns_except,
@@ -26,6 +27,8 @@ from mergewright.llm.frames import (
     ship_library,
     table_buckets,
 )
+from mergewright.llm.long_texts import Ranges, Seams, rejoin
+from mergewright.operators.stacking import union_all
 from mergewright.sizing import estimated_bytes, parallelism
 
 # What a row counts for besides its text, so that empty documents fill a shard too.
@@ -40,22 +43,37 @@ _CONTENTS = "buckets array<long>, bounds array<int>"
 
 @dataclass(frozen=True)
 class Shard:
-    """The documents of one shard, in the order of their ids, and what earlier steps sent to it."""
+    """The documents of one shard, in the order of their ids, and what earlier steps sent to it.
+
+    If the shard is one piece of a long text, `own` is the range of its bytes between the margins.
+    """
 
     number: int
     doc_ids: np.ndarray
     has_id: np.ndarray
     texts: pa.ChunkedArray
     received: Columns
+    own: tuple[int, int] | None
+
+    @property
+    def own_text(self) -> bytes:
+        return byte_strings(self.texts)[0][slice(*self.own)]
 
 
 class ShardedDocuments:
     """A stored copy of `docs` in shards of about `shard_bytes`, whatever their ids and contents.
 
-    Unless it is given, `shards_per_volume` follows from the estimated size of `docs`.
+    Unless it is given, `shards_per_volume` follows from the estimated size of `docs`. With `seams`, a longer
+    text is cut into pieces, each of which is a shard with a negative number.
     """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int, shards_per_volume: int | None = None):
+    def __init__(
+        self,
+        docs: DataFrame,
+        shard_bytes: int,
+        shards_per_volume: int | None = None,
+        seams: Seams | None = None,
+    ):
         spark = self.spark = docs.sparkSession
         ship_library(spark)
         self._columns, self._table_buckets = docs.columns, table_buckets(spark)
@@ -75,10 +93,14 @@ class ShardedDocuments:
                 "place": F.monotonically_increasing_id(),
             }
         )
-        stored = materialize_bucketed(placed.withColumn("stored_volume", self._volume), "stored_volume")
-        # A union forgets the partitioning of a column that still bears its table's name.
-        self._stored = stored.withColumnRenamed("stored_volume", "volume")
-        self.total_bytes = self._stored.agg(F.sum("size")).first()[0] or 0
+        self._stored, self._pieces = self._store(placed), None
+        is_long = F.col("size") > shard_bytes + _ROW_BYTES
+        total_bytes, any_long = self._stored.agg(F.sum("size"), F.bool_or(is_long)).first()
+        self.total_bytes = total_bytes or 0
+        if seams and any_long:
+            pieces = seams.cut(self._stored.where(is_long), shard_bytes)
+            self._pieces = self._store(pieces.withColumn("shard", -1 - F.monotonically_increasing_id()))
+            self._stored = self._stored.where(~is_long)
 
     def send(
         self, compute: Callable[[Shard], Columns], fields: str, parcels: DataFrame | None = None
@@ -91,11 +113,16 @@ class ShardedDocuments:
             shard = _shard(_documents(rows), rows)
             return pack_for_reducers(compute(shard), shard.number, reducers, schema)
 
-        sent = self._with_parcels(self._stored.drop("others"), parcels).applyInArrow(outgoing, columns)
+        sent = union_all([own.applyInArrow(outgoing, columns) for own in self._shards(parcels, "others")])
         return _divided(sent.repartitionById(reducers, "reducer"), StructType.fromDDL(fields).names)
 
-    def rewrite(self, compute: Callable[[Shard], Columns], columns: str, parcels: DataFrame) -> DataFrame:
-        """The documents with the ``text``, unless it was null, and the `columns` that `compute` gives."""
+    def rewrite(
+        self, compute: Callable[[Shard], Columns], columns: str, parcels: DataFrame, ranges: Ranges
+    ) -> DataFrame:
+        """The documents with the ``text``, unless it was null, and the `columns` that `compute` gives.
+
+        For a piece, `compute` describes only its own tokens, and counts its `ranges` from the first of them.
+        """
         computed = f"text string, {columns}"
         schema = arrow_schema(computed)
 
@@ -103,23 +130,37 @@ class ShardedDocuments:
             docs = _documents(rows)
             results = pa.table(record_batch(compute(_shard(docs, rows)), schema))
             text = pc.if_else(docs["text"].is_valid(), results["text"], None)
-            return results.set_column(0, "text", text).append_column("others", docs["others"])
-
-        results = self._with_parcels(self._stored, parcels).applyInArrow(
-            rewritten, StructType.fromDDL(computed).add(self._stored.schema["others"])
-        )
+            results = results.set_column(0, "text", text).append_column("others", docs["others"])
+            if "piece" not in docs.column_names:
+                return results
+            return results.append_column("place", docs["place"]).append_column("piece", docs["piece"])
+
+        of_text = StructType.fromDDL(computed).add(self._stored.schema["others"])
+        of_piece = StructType([*of_text, *StructType.fromDDL("place long, piece int")])
+        texts, *pieces = self._shards(parcels)
+        rejoined = (rejoin(own.applyInArrow(rewritten, of_piece), ranges) for own in pieces)
+        results = union_all([texts.applyInArrow(rewritten, of_text), *rejoined])
         added = schema.names[1:]
         whole = results.withColumn("others", F.col("others").withField("text", F.col("text")))
         return whole.select(*columns_except(self._columns, added, "others"), *added)
 
-    def _with_parcels(self, docs: DataFrame, parcels: DataFrame | None) -> GroupedData:
-        """One group of rows per shard: its documents, and the parcels addressed to it."""
-        rows = docs.drop("size")
-        if parcels is not None:
-            # Spark stacks two sides that are partitioned alike without another shuffle.
-            delivered = parcels.withColumn("volume", self._volume).repartition(self._table_buckets, "volume")
-            rows = rows.unionByName(delivered, allowMissingColumns=True)
-        return rows.groupBy("volume", "shard")
+    def _store(self, placed: DataFrame) -> DataFrame:
+        stored = materialize_bucketed(placed.withColumn("stored_volume", self._volume), "stored_volume")
+        # A union forgets the partitioning of a column that still bears its table's name.
+        return stored.withColumnRenamed("stored_volume", "volume")
+
+    def _shards(self, parcels: DataFrame | None, *unread: str) -> Iterator[GroupedData]:
+        """The whole texts, and then any pieces, in one group per shard with the parcels addressed to it."""
+        for docs, is_addressed in ((self._stored, "shard >= 0"), (self._pieces, "shard < 0")):
+            if docs is None:
+                continue
+            rows = docs.drop("size", *unread)
+            if parcels is not None:
+                addressed = parcels.where(is_addressed).withColumn("volume", self._volume)
+                # Spark stacks two sides that are partitioned alike without another shuffle.
+                delivered = addressed.repartition(self._table_buckets, "volume")
+                rows = rows.unionByName(delivered, allowMissingColumns=True)
+            yield rows.groupBy("volume", "shard")
 
 
 def volume_shards(corpus_bytes: int, shard_bytes: int, tasks: int) -> int:
@@ -191,12 +232,14 @@ def _documents(rows: pa.Table) -> pa.Table:
 
 
 def _shard(docs: pa.Table, rows: pa.Table) -> Shard:
+    is_piece = "piece" in docs.column_names
     return Shard(
         number=docs["shard"][0].as_py(),
         doc_ids=docs["doc_id"].fill_null(0).to_numpy(),
         has_id=docs["doc_id"].is_valid().to_numpy(),
         texts=docs["text"],
         received=_unpack(rows),
+        own=(docs["own_start"][0].as_py(), docs["own_end"][0].as_py()) if is_piece else None,
     )
 
 

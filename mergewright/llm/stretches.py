@@ -234,6 +234,14 @@ def covered_ranges(lost: np.ndarray, window: int, bounds: np.ndarray) -> tuple[n
     return docs[opens], starts[opens], ends[np.roll(opens, -1)]
 
 
+def ranges_within(
+    first: int, stop: int, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """What lies from `first` up to `stop` of some `covered_ranges`, counted from `first`."""
+    starts, ends = starts.clip(first, stop) - first, ends.clip(first, stop) - first
+    return texts[starts < ends], starts[starts < ends], ends[starts < ends]
+
+
 def without_ranges(data: bytes, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Each text of `data` without the given byte ranges, which are in order and each within one text."""
     kept = b"".join(data[start:end] for start, end in zip([0, *ends.tolist()], [*starts.tolist(), len(data)]))

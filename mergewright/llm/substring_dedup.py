@@ -7,6 +7,7 @@
 3. *Locate.* Every document is streamed through its shard's automata, which report every occurrence.
 """
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -29,8 +30,15 @@ from mergewright.llm.arrays import (
     true_runs,
 )
 from mergewright.llm.frames import lean_steps
+from mergewright.llm.long_texts import Ranges, Seams
 from mergewright.llm.shards import Shard, ShardedDocuments, answer
-from mergewright.llm.stretches import WindowRouting, covered_ranges, over_windows, without_ranges
+from mergewright.llm.stretches import (
+    WindowRouting,
+    covered_ranges,
+    over_windows,
+    ranges_within,
+    without_ranges,
+)
 from mergewright.workspace import materialize
 
 _RESULTS = "n_words long, n_removed long, passages array<struct<start: long, end: long, first_doc_id: long>>"
@@ -59,11 +67,13 @@ def remove_repeated_passages(
     share an id remove nothing from each other, and neither does a text that repeats itself. An empty table
     gives an empty one.
 
-    A task holds about `shard_bytes` of text or one longer text, `bucket_windows` windows, and an automaton
-    of `automaton_words`. None of them changes the result; on a large corpus, raise them as memory allows.
+    A task works on about `shard_bytes` of text, `bucket_windows` windows and an automaton of
+    `automaton_words`, and a longer text is shared out in overlapping pieces. None of these sizes changes the
+    result; on a large corpus, raise them as memory allows.
     """
     routing = WindowRouting(_Words, window, min(window, _ANCHOR_WORDS), bucket_windows)
-    shards = ShardedDocuments(docs, shard_bytes)
+    # A whole window of margin also tells whether the word after a seam goes, and the space before it.
+    shards = ShardedDocuments(docs, shard_bytes, seams=Seams(_skip_words, window))
     stretches = routing.send(shards, routing.recurring_anchors(shards))
     confirmed = answer(
         stretches, lambda rows: _confirm(rows, window), "start int, windows int, first_doc long"
@@ -78,6 +88,12 @@ def remove_repeated_passages(
         owners, starts, ends = covered_ranges(
             recurs & (first_docs < shard.doc_ids[texts]), window, words.bounds
         )
+        if shard.own:
+            first, stop = map(words.count_before, shard.own)
+            runs_on = np.any((starts < stop) & (stop < ends))
+            owners, starts, ends = ranges_within(first, stop, owners, starts, ends)
+            recurs, first_docs, texts = recurs[first:stop], first_docs[first:stop], texts[first:stop]
+            words = _Words(pa.array([shard.own_text.rstrip() if runs_on else shard.own_text]))
         runs, lengths = equal_runs(recurs, first_docs, texts)
         runs, lengths = runs[recurs[runs]], lengths[recurs[runs]]
         offsets = runs - words.bounds[texts[runs]]
@@ -89,7 +105,8 @@ def remove_repeated_passages(
             "passages": struct_lists(texts[runs], len(shard.texts), **found),
         }
 
-    return shards.rewrite(cut, _RESULTS, passages)
+    located = Ranges("passages", "n_words", overlap=window - 1, alike=("first_doc_id",))
+    return shards.rewrite(cut, _RESULTS, passages, located)
 
 
 class _Words:
@@ -116,6 +133,10 @@ class _Words:
         limits = zip(self._starts[starts].tolist(), self._ends[ends - 1].tolist())
         return [self._spaced[start:end] for start, end in limits]
 
+    def count_before(self, position: int) -> int:
+        """How many words start before a byte `position` of the first text."""
+        return int(np.searchsorted(self._starts, position))
+
     def spelling(self) -> tuple[str, int]:
         """All words in a code whose letters also tell their place in a word, and its letters per word."""
         width = max(1, -(-len(self._vocabulary).bit_length() // _LETTER_BITS))
@@ -132,6 +153,11 @@ class _Words:
         return without_ranges(b"".join(self._texts), bounds, *cuts)
 
 
+def _skip_words(text: memoryview, position: int, count: int) -> int:
+    """The start of the word that follows the one at `position` and `count` more."""
+    return re.compile(rb"\S*+\s*+(?:\S++\s*+){0,%d}" % count).match(text, position).end()
+
+
 def _confirm(stretches: Columns, window: int) -> Columns:
     """The passages of one bucket, each as a place in the shard that sent it, with its first document."""
     words = _Words(stretches["content"])

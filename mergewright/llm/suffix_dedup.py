@@ -19,8 +19,9 @@ from mergewright.llm.arrays import (
     struct_lists,
 )
 from mergewright.llm.frames import lean_steps
+from mergewright.llm.long_texts import Ranges, Seams
 from mergewright.llm.shards import Shard, ShardedDocuments, answer
-from mergewright.llm.stretches import Folding, WindowRouting, covered_ranges, without_ranges
+from mergewright.llm.stretches import Folding, WindowRouting, covered_ranges, ranges_within, without_ranges
 from mergewright.workspace import materialize
 
 _RESULTS = "n_bytes long, removed array<struct<start: long, end: long>>, kept_bytes binary"
@@ -39,11 +40,11 @@ def remove_repeated_bytes(
     share an id remove nothing from each other, and neither does a text that repeats itself. An empty table
     gives an empty one.
 
-    A task holds about `shard_bytes` of text, or one longer text, or `bucket_windows` suffixes. Neither
-    changes the result; on a large corpus, raise both as far as the executors' memory allows.
+    A task works on about `shard_bytes` of text or `bucket_windows` suffixes, and a longer text is shared out
+    in overlapping pieces. Neither size changes the result; on a large corpus, raise both as memory allows.
     """
     routing = WindowRouting(_Bytes, window, (window + 1) // 2, bucket_windows)
-    shards = ShardedDocuments(docs, shard_bytes)
+    shards = ShardedDocuments(docs, shard_bytes, seams=Seams(_skip_bytes, window - 1))
     recurring = routing.recurring_anchors(shards)
     stretches = routing.send(shards, recurring)
     with lean_steps(docs.sparkSession):
@@ -58,6 +59,9 @@ def remove_repeated_bytes(
         for folding in reversed(routing.outgoing(shard, text)[1]):
             _unfold(is_lost, folding)
         owners, starts, ends = covered_ranges(is_lost, window, text.bounds)
+        if shard.own:
+            owners, starts, ends = ranges_within(*shard.own, owners, starts, ends)
+            text = _Bytes(pa.array([shard.own_text]))
         origins = text.bounds[owners]
         return {
             "text": without_ranges(text.data, text.bounds, *text.whole_characters(owners, starts, ends)),
@@ -66,7 +70,8 @@ def remove_repeated_bytes(
             "kept_bytes": without_ranges(text.data, text.bounds, starts, ends),
         }
 
-    return shards.rewrite(cut, _RESULTS, lost.unionByName(recurring.parcels, allowMissingColumns=True))
+    parcels = lost.unionByName(recurring.parcels, allowMissingColumns=True)
+    return shards.rewrite(cut, _RESULTS, parcels, Ranges("removed", "n_bytes"))
 
 
 def sort_suffixes(data: bytes, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +117,14 @@ class _Bytes:
         return [starts[starts < ends], ends[starts < ends]]
 
 
+def _skip_bytes(text: memoryview, position: int, count: int) -> int:
+    """The start of the first character that lies `count` bytes or more after `position`."""
+    position = min(position + count, len(text))
+    for _ in range(3):
+        position += position < len(text) and text[position] >> 6 == 0b10
+    return position
+
+
 def _lost_windows(stretches: Columns, window: int) -> Columns:
     """The runs of windows in one bucket's stretches that a lower document holds too."""
     data, bounds = joined_bytes(stretches["content"])

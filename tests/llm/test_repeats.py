@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mergewright.llm import shards, suffix_dedup
+from mergewright.llm import shards, substring_dedup, suffix_dedup
 from mergewright.llm.frames import arrow_schema
+from mergewright.llm.long_texts import Seams
 from mergewright.llm.shards import ShardedDocuments, pack_for_reducers, volume_shards
 from mergewright.llm.stretches import WindowRouting
 from mergewright.llm.substring_dedup import remove_repeated_passages
@@ -123,6 +124,14 @@ class TestBothRemovers:
 
         assert result(1) == result(5)
 
+    @pytest.mark.parametrize("window", [1, 9])
+    def test_cutting_texts_into_pieces_changes_no_row(self, spark, remove, window):
+        unbroken = [(8000, "é" * 900), (8001, " " * 900), (8002, f"  {'𝄞' * 200} a {'𝄞' * 200}\n")]
+        docs = with_clashing_columns(documents(spark, tangled_corpus(2)[25:] + unbroken * 2), "own_start")
+        whole, pieced = (remove(docs, window=window, shard_bytes=size) for size in (2**20, 301))
+        assert whole.dtypes == pieced.dtypes
+        assert Counter(map(repr, whole.collect())) == Counter(map(repr, pieced.collect()))
+
     def test_the_end_of_a_very_long_text_counts(self, spark, remove):
         rng = random.Random(0)
         ending, filler = prose(rng, 60), " ".join(f"w{number}" for number in range(300_000)) + " a" * 300_000
@@ -130,6 +139,16 @@ class TestBothRemovers:
         assert result.where("doc_id = 2").first().text == f"{filler} "
 
 
+@pytest.mark.parametrize("skip", [suffix_dedup._skip_bytes, substring_dedup._skip_words])
+def test_no_shard_holds_much_more_than_its_share_of_a_long_text(spark, skip):
+    docs = documents(spark, [(1, prose(random.Random(0), 50_000)), (2, "short")])
+    sent = ShardedDocuments(docs, 2**14, seams=Seams(skip, 49)).send(
+        lambda shard: {"bucket": np.array([0]), "held": np.array([shard.texts.nbytes])}, "held long"
+    )
+    held = [size for row in sent.collect() for size in row.held]
+    assert len(held) > 15 and max(held) < 1.1 * 2**14
+
+
 def test_the_radix_sort_orders_suffixes_and_groups_exactly_the_repeated_windows():
     data, depth = bytes(random.Random(0).choices(b"\x00\xff", k=6000)), 13
     suffixes = np.arange(len(data) - depth + 1)
