@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergewright.llm.bidiagonal import EPSILON, Bidiagonal
@@ -85,6 +85,21 @@ class Whitening:
         centred = matrix_of(vectors, len(self.origin), self.padding) - self.origin - self.offset
         return centred @ self.directions.T / np.sqrt(self.variances)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new Parquet `folder`, so that later vectors can be put in the same space."""
+        parts = [[self.count, self.total_variance, self.padding], self.origin, self.offset, self.variances]
+        numbers = [np.asarray(part, np.float64) for part in (*parts, *self.directions)]
+        table = pa.table({"part": np.arange(len(numbers)), "numbers": numbers})
+        spark.createDataFrame(table).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The model that was saved to `folder`, to the last bit."""
+        numbers = spark.read.parquet(folder).toArrow().sort_by("part")["numbers"].to_numpy()
+        (count, total_variance, padding), origin, offset, variances, *directions = numbers
+        directions = np.reshape(directions, (len(variances), len(origin)))
+        return cls(int(count), origin, offset, directions, variances, float(total_variance), float(padding))
+
 
 def fit_whitening(
     rows: DataFrame, column: str = "embedding", *, components: int | None = None, padding: float = 0.0
