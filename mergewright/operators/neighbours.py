@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mergewright.functions.vectors import dot_product, unit_vector
 from mergewright.operators.coded_search import CodedCells
 from mergewright.operators.ordering import top_per_group
+from mergewright.operators.sparse_search import SparseLists
 from mergewright.operators.subcells import SubdividedCells, are_outgrown
 from mergewright.operators.vector_cells import VectorCells, nearest_first
 from mergewright.operators.vector_codes import Leaders, Quantizer, cosines
@@ -40,6 +41,10 @@ _FIRST_CELLS = 4
 # Vectors of up to so many dimensions take less room than their shortlists would, and travel as they are.
 MAX_UNCODED_DIMENSIONS = 128
 
+# Wide vectors are sparse if at most this share of their numbers is not zero. Up to so many of them fill so
+# few regions of cells that a query can afford to visit all.
+_SPARSE_SHARE, MAX_SPARSE_IN_CELLS = 1 / 4, 8192
+
 
 def exact_neighbours(
     queries: DataFrame, points: DataFrame, k: int, *, exclude_self: bool = True
@@ -105,7 +110,15 @@ def approximate_neighbours(
     Wide vectors are searched as codes, through subcells if there are very many, and a shortlist is re-ranked
     exactly. The same sample decides the number of subcells and the length of the shortlist, so that each of
     these steps loses an equal part of what `recall` allows.
+
+    Many sparse vectors are searched through `SparseLists`, and the sample decides how many lists each joins.
     """
+    if dimensions := _sparse_dimensions(points):
+        lists = SparseLists(points, k, dimensions)
+        tail = lists.tail_allowed(calibration_sample(lists.rows, calibration_queries), recall)
+        log.info("listing each point under its rarest dimensions, down to a tail of %.3f", tail)
+        return lists.search(tail)
+
     # Ties go to the lower id, so of the points with one direction only k + 1 can be anyone's neighbour.
     direction = F.xxhash64(unit_vector(F.col("vector")).cast("array<float>"))
     first_copies = top_per_group(points.withColumn("direction", direction), ["direction"], ["id"], k + 1)
@@ -145,6 +158,15 @@ def calibration_sample(points: DataFrame, size: int) -> DataFrame:
     return points.orderBy(F.xxhash64("id")).limit(size)
 
 
+def _sparse_dimensions(points: DataFrame) -> int | None:
+    """The width of the vectors, if they are wide, too many for cells, and sparse as far as the first show."""
+    shapes = points.selectExpr("size(vector)", "size(array_remove(vector, 0))").take(MAX_SPARSE_IN_CELLS + 1)
+    if len(shapes) <= MAX_SPARSE_IN_CELLS:
+        return None
+    width, filled = np.mean(shapes, axis=0)
+    return int(width) if width > MAX_UNCODED_DIMENSIONS and filled <= _SPARSE_SHARE * width else None
+
+
 def _scan(
     sample: pa.Table, points: DataFrame, units: Callable[[pa.RecordBatch], np.ndarray], k: int
 ) -> DataFrame:

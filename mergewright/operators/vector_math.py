@@ -116,6 +116,12 @@ def highest(values: np.ndarray, count: int) -> np.ndarray:
     return mask
 
 
+def leading(query: np.ndarray, neighbour: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's `k` highest scores, ties going to the lower neighbour."""
+    order = np.lexsort((neighbour, -score, query))
+    return order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+
+
 def best_matches(
     queries: pa.Table,
     points: pa.Table,
@@ -178,6 +184,5 @@ def _holds(tags: pa.ListArray, wanted: np.ndarray) -> np.ndarray:
 def _first_per_query(
     query: np.ndarray, neighbour: np.ndarray, score: np.ndarray, k: int
 ) -> tuple[np.ndarray, ...]:
-    order = np.lexsort((neighbour, -score, query))
-    kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    kept = leading(query, neighbour, score, k)
     return query[kept], neighbour[kept], score[kept]
