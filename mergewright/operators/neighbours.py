@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.vectors import dot_product, unit_vector
 from mergewright.operators.coded_search import CodedCells
+from mergewright.operators.exact_scan import scan_cells
 from mergewright.operators.ordering import top_per_group
 from mergewright.operators.sparse_search import SparseLists
 from mergewright.operators.subcells import SubdividedCells, are_outgrown
@@ -35,9 +36,6 @@ log = logging.getLogger(__name__)
 # Up to this many queries are written into the plan of one scan; more are shuffled to meet the points.
 MAX_SCANNED_QUERIES = 64
 
-# So many of a query's most promising cells give it a first floor under its k-th score.
-_FIRST_CELLS = 4
-
 # Vectors of up to so many dimensions take less room than their shortlists would, and travel as they are.
 MAX_UNCODED_DIMENSIONS = 128
 
@@ -52,7 +50,8 @@ def exact_neighbours(
     """The `k` points nearest to each query."""
     few = queries.select("id", unit_vector(F.col("vector"))).limit(MAX_SCANNED_QUERIES + 1).collect()
     if len(few) > MAX_SCANNED_QUERIES:
-        return best_scoring(_plain(queries), _plain(points), k, exclude_self=exclude_self)
+        best = best_scoring(_plain(queries), _plain(points), k, exclude_self=exclude_self)
+        return best.drop("cosine", "held")
     if not few:
         log.warning("no query has a usable vector; is spark.mergewright.embeddingDimensions right?")
     listed = ", ".join(f"struct({key}L, array({', '.join(f'{x!r}D' for x in unit)}))" for key, unit in few)
@@ -71,24 +70,16 @@ def best_scoring(
     tag_weights: Sequence[float] = (),
     groups: int = 1,
     exclude_self: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Exactly the `k` best points for each query by the score of `VectorCells`; either vector may be null.
 
-    A query has one tag for each of the non-negative `tag_weights`. Its most promising cells give it a floor
-    under its k-th score, and then only the cells whose bound reaches that floor are searched.
+    A query has one tag for each of the non-negative `tag_weights`, and searches only the cells whose bound
+    reaches its k-th score so far. A match also has the pair's ``cosine``, the tags that the point ``held`` as
+    bits from the lowest, and the point's `carried` columns, so that neither side need be joined to it again.
     """
-    cells, queries = VectorCells(points, groups=groups), queries.repartition(heavy_tasks(queries))
-    options = {"exclude_self": exclude_self, "tag_weights": tag_weights}
-    first = cells.search(
-        queries, lambda own, asked: highest(own.promise(asked, tag_weights), _FIRST_CELLS), k, **options
-    )
-    floors = first.where(F.col("position") == k).selectExpr("query_id AS id", "similarity AS floor")
-    floored = queries.join(floors, "id", "left").fillna(float("-inf"), ["floor"])
-
-    def may_win(own: CellSummaries, asked: pa.RecordBatch) -> np.ndarray:
-        return own.bounds(asked, tag_weights) >= np.asarray(asked["floor"])[:, None]
-
-    return cells.search(floored, may_win, k, **options)
+    cells = VectorCells(points, groups=groups)
+    return scan_cells(cells, queries, k, exclude_self=exclude_self, tag_weights=tag_weights, carried=carried)
 
 
 def approximate_neighbours(

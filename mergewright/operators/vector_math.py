@@ -43,14 +43,13 @@ class CellSummaries:
         matrix = unit_rows(queries["vector"], self.centres.shape[1])
         return matrix @ self.centres.T + self._extras(queries, tag_weights)
 
-    def bounds(self, queries: Batch, tag_weights: Sequence[float]) -> np.ndarray:
-        """For each query and cell, a score that none of its points exceeds."""
-        matrix = unit_rows(queries["vector"], self.centres.shape[1])
+    def bounds(self, matrix: np.ndarray) -> np.ndarray:
+        """For each unit row and cell, a cosine that none of its points exceeds."""
         angles = np.arccos((matrix @ self.centres.T).clip(-1, 1))
         cosines = np.cos((angles - self.radii).clip(0)) * np.outer(
             matrix.any(axis=1), self.centres.any(axis=1)
         )
-        return cosines + self._extras(queries, tag_weights) + _BOUND_MARGIN
+        return cosines + _BOUND_MARGIN
 
     def visits(self, wanted: np.ndarray) -> pa.Array:
         """For each row of a mask over the cells, a list of each ``region`` to visit with its ``cells``."""
@@ -60,8 +59,14 @@ class CellSummaries:
         visits = pa.StructArray.from_arrays([self.regions[columns[firsts]], cells], ["region", "cells"])
         return pa.ListArray.from_arrays(np.searchsorted(rows[firsts], np.arange(len(wanted) + 1)), visits)
 
+    def of_cells(self, cells: np.ndarray) -> "CellSummaries":
+        """The entries of just these cells, in their order."""
+        own = np.asarray(pc.index_in(pa.array(cells), pa.array(self.cells)))
+        by_cell = {name: values[own] for name, values in vars(self).items() if name != "has_tag"}
+        return CellSummaries(**by_cell, has_tag=self.has_tag[:, own])
+
     def _extras(self, queries: Batch, tag_weights: Sequence[float]) -> np.ndarray:
-        slots = _tag_rows(queries, len(tag_weights)) % TAG_SLOTS
+        slots = tag_rows(queries, len(tag_weights)) % TAG_SLOTS
         return self.bonuses + sum(weight * self.has_tag[slots[:, n]] for n, weight in enumerate(tag_weights))
 
 
@@ -136,7 +141,7 @@ def best_matches(
     point_ids, point_matrix = np.asarray(points["id"]), unit_rows(points["vector"], dimensions)
     point_cells, bonuses = np.asarray(points["cell"]), np.asarray(points["bonus"])
     tags = points["tags"].combine_chunks()
-    wanted_tags, wanted_cells = _tag_rows(queries, len(tag_weights)), queries["cells"].combine_chunks()
+    wanted_tags, wanted_cells = tag_rows(queries, len(tag_weights)), queries["cells"].combine_chunks()
     order = np.argsort(wanted_cells.flatten(), kind="stable")
     cells, firsts = np.unique(np.asarray(wanted_cells.flatten())[order], return_index=True)
     askers = np.split(np.asarray(wanted_cells.value_parent_indices())[order], firsts[1:])
@@ -168,7 +173,7 @@ def chunks(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def _tag_rows(queries: Batch, width: int) -> np.ndarray:
+def tag_rows(queries: Batch, width: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(queries["tags"])).reshape(len(queries), width)
 
 

@@ -8,12 +8,11 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergewright.functions.text import split_list
 from mergewright.operators.ordering import top_per_group
-from mergewright.operators.skew import salted_join
 from mergewright.plans.profiles import views
 from mergewright.plans.profiles.matching import meaning
 from mergewright.workspace import materialize, materialize_measured
@@ -38,32 +37,27 @@ _PRIOR_HIRES = 50
 _WEIGHT_DECIMALS, _SCORE_DECIMALS = 2, 9
 
 
-def with_signals(shortlists: DataFrame, executives: DataFrame, job_openings: DataFrame) -> DataFrame:
-    """The rows of `matching.rank_candidates` with all ``signals``; without vectors, no ``similarity``."""
+def offered(executives: DataFrame) -> Column:
+    """The detail of an executive that `with_signals` needs on each shortlist."""
+    return _details(executives, F.get(split_list(F.col("industries_experience")), 0)).alias("offered")
 
-    def details(rows: DataFrame, key: Column, industry: Column, name: str) -> DataFrame:
-        known = F.struct(
-            "created_at",
-            F.coalesce(views.has_vector(rows), F.lit(False)).alias("has_vector"),
-            meaning(F.col("chair")).alias("chair"),
-            meaning(industry).alias("industry"),
-        )
-        return rows.select(key, known.alias(name))
 
-    first_industry = F.get(split_list(F.col("industries_experience")), 0)
-    offered = details(executives, F.col("id").alias("exec_id"), first_industry, "offered")
-    asked = details(job_openings, F.col("opening_id"), F.col("industry"), "asked")
-    pairs = salted_join(materialize(shortlists), offered, ["exec_id"], spread_by=["opening_id"])
+def with_signals(shortlists: DataFrame, job_openings: DataFrame) -> DataFrame:
+    """The rows of `matching.rank_candidates` with all ``signals``; without vectors, no ``similarity``.
+
+    They come with what each executive `offered`, so they stay grouped by opening and are not shuffled here.
+    """
+    asked = job_openings.select("opening_id", _details(job_openings, F.col("industry")).alias("asked"))
     derived = {
         "main_industry": "offered.industry = asked.industry",
         "signed_up_in_time": "offered.created_at <= asked.created_at",
-        "lacks_chair": "offered.chair IS NULL AND asked.chair IS NOT NULL",
+        "lacks_chair": "asked.has_chair AND NOT offered.has_chair",
         "lacks_industries": "offered.industry IS NULL AND asked.industry IS NOT NULL",
         "lacks_vector": "asked.has_vector AND NOT offered.has_vector",
     }
     signals = ", ".join(f"coalesce(double({derived.get(name, name)}), 0D)" for name in PRIOR_WEIGHTS)
     return materialize(
-        pairs.join(asked, "opening_id").selectExpr(
+        shortlists.join(asked, "opening_id").selectExpr(
             "opening_id",
             "exec_id",
             "IF(asked.has_vector AND offered.has_vector, similarity, NULL) AS similarity",
@@ -74,10 +68,11 @@ def with_signals(shortlists: DataFrame, executives: DataFrame, job_openings: Dat
 
 def train(candidates: DataFrame, past_openings: DataFrame) -> dict[str, float]:
     """The weight of each signal, from the `past_openings` whose hire is among their `candidates`."""
-    hired = candidates.join(_hires(past_openings), ["opening_id", "exec_id"]).selectExpr(
-        "opening_id", "exec_id AS hired_id", "signals AS hired_signals"
-    )
-    rivals = candidates.join(hired, "opening_id")
+    filled = candidates.join(_hires(past_openings).withColumnRenamed("exec_id", "hired_id"), "opening_id")
+    of_hire = F.when(F.col("exec_id") == F.col("hired_id"), F.col("signals"))
+    # A window holds one shortlist.
+    hired = F.first(of_hire, ignorenulls=True).over(Window.partitionBy("opening_id"))
+    rivals = filled.withColumn("hired_signals", hired).where("hired_signals IS NOT NULL")
     # Half of the differences are turned round, as a regression needs both outcomes.
     label = F.pmod(F.hash("opening_id", "exec_id"), F.lit(2))
     advantage = F.zip_with("hired_signals", "signals", lambda hire, rival: (hire - rival) * (2 * label - 1))
@@ -117,5 +112,14 @@ def evaluate(ranked: DataFrame, openings: DataFrame, pool: DataFrame) -> dict[st
     return quality.first().asDict()
 
 
+def _details(rows: DataFrame, industry: Column) -> Column:
+    return F.struct(
+        "created_at",
+        F.coalesce(views.has_vector(rows), F.lit(False)).alias("has_vector"),
+        meaning(F.col("chair")).isNotNull().alias("has_chair"),
+        meaning(industry).alias("industry"),
+    )
+
+
 def _hires(openings: DataFrame) -> DataFrame:
     return openings.select("opening_id", F.col("hired_exec_id").alias("exec_id")).dropna()

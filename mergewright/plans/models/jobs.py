@@ -58,8 +58,14 @@ def rank_candidates_for_openings(
     """
     executives, openings = read_tables(spark, data_dir, "executives", "job_openings").values()
     is_history = F.col("created_at") < wall_clock(history_end)
-    shortlists = rank_candidates(executives, openings, keep=max(shortlist, keep), available_only=True)
-    candidates = hires.with_signals(shortlists, executives, openings)
+    shortlists = rank_candidates(
+        executives,
+        openings,
+        keep=max(shortlist, keep),
+        available_only=True,
+        details=[hires.offered(executives)],
+    )
+    candidates = hires.with_signals(shortlists, openings)
     weights = hires.train(candidates, openings.where(is_history))
     draft = Target(spark, target_dir).draft()
     draft.properties[hires.MODEL_NAME] = {"weights": weights}

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from mergewright.functions.portuguese import unaccented
 from mergewright.functions.text import split_list, words
-from mergewright.functions.vectors import dot_product, is_usable, mean_vector, unit_vector
+from mergewright.functions.vectors import is_usable, mean_vector, unit_vector
 from mergewright.operators.neighbours import best_scoring, exact_neighbours
 from mergewright.operators.ordering import number_rows
-from mergewright.operators.skew import salted_join
 from mergewright.operators.text_search import hits, query_words
 from mergewright.plans.profiles import search, views
 from mergewright.sources.schemas import embedding_dimensions
@@ -81,12 +80,19 @@ def hybrid_search(executives: DataFrame, brief: Brief) -> DataFrame:
 
 
 def rank_candidates(
-    executives: DataFrame, job_openings: DataFrame, *, keep: int = 10, available_only: bool = False
+    executives: DataFrame,
+    job_openings: DataFrame,
+    *,
+    keep: int = 10,
+    available_only: bool = False,
+    details: Sequence[Column] = (),
 ) -> DataFrame:
     """Exactly the `keep` executives with the highest ``fit`` for each opening, with the signals behind it.
 
     A missing or unusable vector on either side gives a similarity of 0. Texts are compared without case,
-    accents or padding. Being available is a signal, and with `available_only` a condition.
+    accents or padding. Being available is a signal, and with `available_only` a condition. The `details`,
+    named columns of an executive, are added to the rows. Every action searches again, so store the result
+    before using it twice.
     """
 
     def vector(rows: DataFrame) -> Column:
@@ -114,30 +120,30 @@ def rank_candidates(
         held_tags.alias("tags"),
         _holds(views.is_active() & ~F.col("is_deleted")).alias("available"),
         F.expr("least(greatest(double(quality_score) / 100, 0D), 1D)").alias("quality"),
+        *details,
     )
-    openings, pool = materialize(openings), materialize(pool)
+    detail_names = executives.select(*details).columns
 
     # The search's score is the fit in units of the similarity's weight.
     relative = {signal: weight / FIT_WEIGHTS["similarity"] for signal, weight in FIT_WEIGHTS.items()}
     bonus = _weighted_sum({signal: relative[signal] for signal in ("available", "quality")})
-    points = pool.select("id", "vector", "tags", bonus.alias("bonus"))
     best = best_scoring(
-        openings, points, keep, tag_weights=[relative[signal] for signal in asked], groups=_CHAIR_GROUPS
+        materialize(openings),
+        pool.withColumn("bonus", bonus),
+        keep,
+        tag_weights=[relative[signal] for signal in asked],
+        groups=_CHAIR_GROUPS,
+        carried=["available", "quality", *detail_names],
     )
-
-    wanted = openings.toDF("query_id", "wanted_vector", "wanted_tags")
-    pairs = materialize(best.withColumnRenamed("neighbor_id", "id")).join(wanted, "query_id")
-    signals = salted_join(pairs, pool, ["id"], spread_by=["query_id"]).select(
+    signals = best.select(
         F.col("query_id").alias("opening_id"),
         "position",
-        F.col("id").alias("exec_id"),
-        F.coalesce(dot_product(F.col("vector"), F.col("wanted_vector")), F.lit(0.0)).alias("similarity"),
+        F.col("neighbor_id").alias("exec_id"),
+        F.col("cosine").alias("similarity"),
         "available",
-        *(
-            F.array_contains("tags", F.col("wanted_tags")[place]).alias(signal)
-            for place, signal in enumerate(asked)
-        ),
+        *((F.getbit("held", F.lit(place)) == 1).alias(signal) for place, signal in enumerate(asked)),
         "quality",
+        *detail_names,
     )
     return signals.withColumn("fit", F.round(_weighted_sum(FIT_WEIGHTS), 9))
 
