@@ -55,7 +55,8 @@ def ancestors(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     reach = 1
     while longest:
         # A shortest path beyond the reach starts with one of exactly that length.
-        extended = _with_onward(paths.where(F.col("depth") == reach), paths, scope, "inner").select(
+        frontier = paths.where(F.col("depth") == reach)
+        extended = _with_onward(frontier, paths, scope, "inner", may_broadcast=False).select(
             *scope, "node", "onward.parent", (F.col("onward.depth") + reach).alias("depth")
         )
         reach *= 2
@@ -125,11 +126,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots.select("node", F.col("root").alias("component"))
 
 
-def _with_onward(walks: DataFrame, known: DataFrame, scope: Sequence[str], how: str) -> DataFrame:
+def _with_onward(
+    walks: DataFrame, known: DataFrame, scope: Sequence[str], how: str, *, may_broadcast: bool = True
+) -> DataFrame:
     """Pair each walk with the known walks that start where it ends, as the struct ``onward``."""
     details = [name for name in known.columns if name not in (*scope, "node")]
     onward = known.select(*scope, F.col("node").alias("parent"), F.struct(*details).alias("onward"))
-    return salted_join(walks, onward, [*scope, "parent"], how, spread_by=["node"])
+    keys = [*scope, "parent"]
+    return salted_join(walks, onward, keys, how, spread_by=["node"], may_broadcast=may_broadcast)
 
 
 def _downhill(links: DataFrame) -> tuple[DataFrame, int]:

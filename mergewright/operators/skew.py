@@ -35,6 +35,7 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     hot: Sequence[int] | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left, left semi or left anti join in which no key of `left` is confined to one task.
 
@@ -42,10 +43,15 @@ def salted_join(
     and only that key's right rows are copied to meet them. A right side small enough for Spark to
     broadcast needs none of this. The key columns must have the same types on both sides. To join
     one `left` many times, pass its `hot_key_hashes` as `hot`.
+
+    Spark judges a side by the size of its files. Turn `may_broadcast` off for a right side that grows with
+    the input and compresses so well that millions of its rows would pass through the driver.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
-    if fits_broadcast(right) or not (hot := hot_key_hashes(left, on) if hot is None else hot):
+    is_broadcast = may_broadcast and fits_broadcast(right)
+    right = right if may_broadcast else right.hint("merge")
+    if is_broadcast or not (hot := hot_key_hashes(left, on) if hot is None else hot):
         return left.join(right, list(on), how)
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"the types of {', '.join(on)} differ between the two sides")

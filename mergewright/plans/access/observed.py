@@ -2,6 +2,9 @@
 
 Statements are not parsed, only searched for a table's name after a keyword. That also finds it in quotes and
 comments, which errs towards calling a grant needed. No statement text is ever shuffled or stored.
+
+No join here is broadcast. Every side grows with the number of databases, and their names repeat so much that
+the files look small to Spark however many rows they hold.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +42,7 @@ def review(db_sessions: DataFrame, db_catalog: DataFrame) -> DataFrame:
     tables = db_catalog.where(is_object("main", "table")).select(
         "db_id", F.col("object_name").alias("table_name")
     )
-    used = sighted.join(tables.distinct(), ["db_id", "table_name"], "left_semi")
+    used = sighted.join(tables.distinct().hint("merge"), ["db_id", "table_name"], "left_semi")
     held = _held(db_catalog, sighted.select(*_ROLE).distinct()).withColumn("held", F.lit(True))
     verdict = F.when(F.isnull("held"), "ungranted").when(F.isnull("sightings"), "unused").otherwise("needed")
     return used.join(held, _ACCESS, "full").select(
@@ -78,13 +81,12 @@ def _held(catalog: DataFrame, roles: DataFrame) -> DataFrame:
     inherited = inherited_roles(catalog).selectExpr(
         "db_id", "member_name AS role_name", "role_name AS grantee"
     )
-    grantees = union_all(
-        [roles.withColumn("grantee", F.col("role_name")), inherited.join(roles, _ROLE, "left_semi")]
-    )
+    inherited = inherited.join(roles.hint("merge"), _ROLE, "left_semi")
+    grantees = union_all([roles.withColumn("grantee", F.col("role_name")), inherited])
     granted = grants(catalog).where(F.col("privilege").isin(*PRIVILEGES))
     per_table = granted.select(
         "db_id", "grantee", F.col("object_name").alias("table_name"), "privilege"
     ).distinct()
     return salted_join(
-        per_table, grantees, ["db_id", "grantee"], spread_by=["table_name"]
+        per_table, grantees, ["db_id", "grantee"], spread_by=["table_name"], may_broadcast=False
     ).select(*_ACCESS).distinct()
