@@ -12,6 +12,7 @@ from mergewright.plans.profiles.text_vectors import text_vectors
 from mergewright.plans.settings import AS_OF
 from mergewright.sources.tables import read_table, read_tables
 from mergewright.sources.target import Target
+from mergewright.workspace import materialize
 
 FINANCE_INDUSTRIES = ("Fintech", "Serviços Financeiros")
 FINANCE_TITLES = ("CFO", "Diretor Financeiro")
@@ -85,7 +86,7 @@ def shortlist_candidates(
 ) -> DataFrame:
     """Find exactly the executives who fit each job opening best by fixed weights, and show the signals."""
     tables = read_tables(spark, data_dir, "executives", "job_openings")
-    return matching.rank_candidates(**tables, keep=keep, available_only=available_only)
+    return materialize(matching.rank_candidates(**tables, keep=keep, available_only=available_only))
 
 
 def fuzzy_duplicate_names(

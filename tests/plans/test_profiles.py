@@ -1,7 +1,7 @@
 from datetime import date
 
 from mergewright.plans.profiles import jobs, matching, search, views
-from tests.support import assert_rows, table, write_tables
+from tests.support import assert_rows, physical_plan, table, write_tables
 
 AVAILABLE = {"status": "active", "is_deleted": False}
 
@@ -100,3 +100,14 @@ def test_scores_reward_content_and_recent_interest_and_keep_one_snapshot_a_day(s
             (later, 2, 0, "thin", 0.0, "unseen"),
         ],
     )
+
+
+def test_a_shortlist_gets_its_signals_without_joining_the_vectors_again(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        executives=[AVAILABLE | {"id": 1, "chair": "CFO", "embedding": direction(3, 4), "quality_score": 50}],
+        job_openings=[{"opening_id": 7, "chair": "cfo", "embedding": direction(1, 0)}],
+    )
+    shortlist = jobs.shortlist_candidates(spark, data_dir)
+    assert_rows(shortlist, [(7, 1, 1, 0.6, True, True, False, False, 0.5, 0.615)])
+    assert "vector" not in physical_plan(shortlist)
