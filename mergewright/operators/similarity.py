@@ -57,35 +57,44 @@ def hashed_sets(sets: DataFrame) -> DataFrame:
 
 
 def signature_sides(hashed: DataFrame, threshold: Fraction, mask_bits: int) -> tuple[DataFrame, DataFrame]:
-    """Each set's signatures as the smaller and as the larger of a pair; the larger decides the parts."""
+    """Each set's signatures as the smaller and as the larger of a pair; the smaller decides the parts.
+
+    As the smaller, a set must allow for its most distant partners, and every further bit doubles the masks
+    of a part. So it is in that role that it signs for one number of parts only.
+    """
     if not 0 < threshold <= 1 or not 0 < mask_bits <= _MAX_MASK_BITS:
         raise ValueError(f"the threshold must be in (0, 1], and a mask have 1 to {_MAX_MASK_BITS} bits")
     size = F.size("hashes")
 
-    def parts(larger: Column) -> Column:
-        needed = F.ceil((_most_unshared(2 * larger, threshold) + 1) / mask_bits)
+    def largest_partner(smaller: Column) -> Column:
+        return _rounded_down(smaller, 1 / threshold)
+
+    def parts(smaller: Column) -> Column:
+        needed = F.ceil((largest_partner(smaller) - smaller + 1) / mask_bits)
         return F.floor(F.pow(_PARTS_RATIO, F.ceil(F.log(_PARTS_RATIO, needed)))).cast("int")
 
     # Of the partners with one number of parts, the largest may differ the most and stands for all.
-    largest = _rounded_down(size, 1 / threshold)
-    partners = F.filter(
-        F.sequence(size, largest), lambda own: (own == largest) | (parts(own) != parts(own + 1))
+    smaller_partners = F.filter(
+        F.sequence(size - _rounded_down(size, 1 - threshold), size),
+        lambda other: (other == size) | (parts(other) != parts(other + 1)),
     )
 
-    def side(larger: Column) -> DataFrame:
-        paired = hashed.select("id", "hashes", "bits", size.alias("size"), F.explode(larger).alias("larger"))
-        total_bits = _most_unshared(size + F.col("larger"), threshold) + 1
+    def side(partners: Column) -> DataFrame:
+        paired = hashed.select("id", "hashes", "bits", size.alias("size"), F.explode(partners).alias("other"))
+        total_bits = _most_unshared(size + F.col("other"), threshold) + 1
         return _signatures(
-            paired.withColumns({"parts": parts(F.col("larger")), "total": total_bits}), mask_bits
+            paired.withColumns({"parts": parts(F.least("size", "other")), "total": total_bits}), mask_bits
         )
 
-    return side(partners), side(F.array(size))
+    return side(F.array(largest_partner(size))), side(smaller_partners)
 
 
 def _signatures(sets: DataFrame, mask_bits: int) -> DataFrame:
     """One row per mask of each of the ``parts``, among which ``total`` bits are shared out evenly.
 
     The tokens that a mask keeps are hashed by XOR. As that is linear, it need only be done for single bits.
+    A signature does not compress, so it has only 32 bits. A collision merely adds a meeting, and is far rarer
+    than two unrelated sets that agree under a mask.
     """
     in_parts = sets.withColumn("part", F.expr("explode(sequence(0, least(parts, total) - 1))")).selectExpr(
         "*",
@@ -99,24 +108,22 @@ def _signatures(sets: DataFrame, mask_bits: int) -> DataFrame:
         "mask", F.expr("explode(sequence(1, shiftleft(1, size(basis)) - 1))")
     )
     kept = " ^ ".join(f"if(getbit(mask, {bit}) = 1, basis[{bit}], 0L)" for bit in range(mask_bits))
-    return masked.selectExpr(f"xxhash64(parts, part, mask, {kept}) AS signature", "id", "size", "bits")
+    return masked.selectExpr(f"hash(parts, part, mask, {kept}) AS signature", "id", "size", "bits")
 
 
 def _candidates(hashed: DataFrame, threshold: Fraction, mask_bits: int) -> DataFrame:
     """The plausible pairs that share a signature. A crowded signature is spread over many tasks."""
     small, large = (
-        side.select("signature", F.struct("id", "size", "bits").alias(name))
+        side.selectExpr("signature", f"bits AS {name}_bits", f"id AS {name}_id", f"size AS {name}_size")
         for name, side in zip(("small", "large"), signature_sides(hashed, threshold, mask_bits), strict=True)
     )
-    unshared_at_least = F.greatest(
-        F.bit_count(F.col("small.bits").bitwiseXOR(F.col("large.bits"))), F.expr("large.size - small.size")
-    )
-    is_close = unshared_at_least <= _most_unshared(F.col("small.size") + F.col("large.size"), threshold)
-    in_order = F.expr("small.size < large.size OR small.size = large.size AND small.id < large.id")
+    unshared_at_least = F.expr("greatest(bit_count(small_bits ^ large_bits), large_size - small_size)")
+    is_close = unshared_at_least <= _most_unshared(F.col("small_size") + F.col("large_size"), threshold)
+    in_order = F.expr("small_size < large_size OR small_size = large_size AND small_id < large_id")
     # Spark's size estimates ignore exploding, so without the hint it might broadcast the signatures.
-    met = salted_join(large.hint("merge"), small, ["signature"], spread_by=["large.id"])
+    met = salted_join(large.hint("merge"), small, ["signature"], spread_by=["large_id"])
     return met.where(is_close & in_order).select(
-        F.least("small.id", "large.id").alias("left_id"), F.greatest("small.id", "large.id").alias("right_id")
+        F.least("small_id", "large_id").alias("left_id"), F.greatest("small_id", "large_id").alias("right_id")
     ).distinct()
 
 

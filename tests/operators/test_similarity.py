@@ -63,6 +63,33 @@ def test_signatures_depend_on_their_own_set_alone_and_unrelated_sets_rarely_meet
     assert meetings.where("other < id").count() < 2000 * 1999 / 2 / 1000
 
 
+def test_a_set_signs_for_one_number_of_parts_as_the_smaller_and_signatures_are_narrow(spark):
+    hashed = similarity.hashed_sets(table_of(spark, [range(25)]))
+    small, large = similarity.signature_sides(hashed, Fraction("0.7"), 6)
+    # It can differ from a larger set in ten tokens, and from one that is not larger in eight.
+    assert (small.count(), large.count()) == (2**6 - 1 + 2**5 - 1, 2**5 - 1 + 2**4 - 1)
+    assert dict(small.dtypes)["signature"] == dict(large.dtypes)["signature"] == "int"
+
+
+def test_a_set_finds_its_smallest_and_its_largest_partner_at_every_size(spark):
+    sets, expected = [], []
+    for size in range(1, 100):
+        for other in (size * 10 // 7, size * 10 // 7 + 1):
+            tokens = [f"{len(sets)}:{n}" for n in range(other)]
+            if 10 * size >= 7 * other:
+                expected.append((len(sets), len(sets) + 1, size / other))
+            sets += [tokens, tokens[:size]]
+    assert_rows(similarity.similar_sets(table_of(spark, sets), Fraction("0.7")), expected)
+
+
+def test_null_and_empty_sets_pair_with_nothing_and_a_repeated_row_repeats_its_pairs(spark):
+    tokens = list("abcdefgh")
+    rows = [(1, tokens), (1, tokens), (2, tokens[:6]), (None, tokens), (3, None), (4, None), (5, []), (6, [])]
+    sets = small_table(spark, rows, "id bigint, tokens array<string>")
+    found = similarity.similar_sets(sets, Fraction("0.7"))
+    assert_rows(found.where("left_id != right_id"), [(1, 2, 0.75)] * 2)
+
+
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("broadcast_terms", [0, 10, 1000])
 def test_substring_join_equals_trying_every_term(spark, monkeypatch, broadcast_terms):
